@@ -19,7 +19,7 @@ def constant(value: Any, data_type: str) -> Column:
 
 def lookup(values: Mapping[Any, Any], key: Column | str, value_type: str) -> Column:
     """The value that a model-sized mapping holds for each row's key; null for other keys."""
-    text_key = (F.col(key) if isinstance(key, str) else key).cast("string")
+    text_key = F.expr(f"string(`{key}`)") if isinstance(key, str) else key.cast("string")
     return F.try_element_at(constant(dict(values), f"map<string,{value_type}>"), text_key)
 
 
@@ -28,15 +28,18 @@ def stable_uniform(key: str, seed: int) -> Column:
     return F.expr(f"pmod(xxhash64({seed}L, `{key}`), {_HASH_RANGE}) / {_HASH_RANGE}")
 
 
+def _total(terms: Column) -> Column:
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
 def dot(left: Column | str, right: Column | str) -> Column:
     """The dot product of two vectors."""
-    return F.aggregate(F.zip_with(left, right, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    return _total(F.zip_with(left, right, lambda x, y: x * y))
 
 
-def squared_distance(left: Column | str, right: Column | str) -> Column:
-    """The squared Euclidean distance between two vectors."""
-    gaps = F.zip_with(left, right, lambda x, y: x - y)
-    return F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap)
+def distance(left: Column | str, right: Column | str) -> Column:
+    """The Euclidean distance between two vectors."""
+    return F.sqrt(_total(F.zip_with(left, right, lambda x, y: F.pow(x - y, 2))))
 
 
 def elementwise(formula: str, width: int) -> Column:

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from itertools import batched
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.functions.vectors import elementwise, lookup, squared_distance
-from adstrata.runtime import collect_bounded
+from adstrata.functions import arrays
+from adstrata.functions.vectors import distance, lookup
+from adstrata.runtime import collect_bounded, in_parallel
 
 # Segments are a model that people read, so a column with more of them than this is taken for a mistake.
 MAX_SEGMENTS = 50_000
@@ -18,10 +22,9 @@ Centres = Mapping[str, Mapping[int, Sequence[float]]]
 
 
 class Segment(NamedTuple):
-    """A segment's rows, smallest id, mean, and summed squared distance from that mean."""
+    """A segment's rows, their mean, and their summed squared distance from that mean."""
 
     size: int
-    first_id: str
     centre: list[float]
     scatter: float
 
@@ -38,15 +41,16 @@ def measure_segments(
 ) -> dict[str, dict[str, dict[int, Segment]]]:
     """The segments of several label columns in one pass, by labelling, cohort and segment number."""
     measured = (
-        stack_labels(rows, labellings, "cohort", "id", "vec")
-        .groupBy("labelling", "cohort", "segment")
-        .agg(F.count("*"), F.min("id"), elementwise("avg(vec[{i}])", width), elementwise("var_pop(vec[{i}])", width))
+        stack_labels(rows, labellings, "cohort", "vec")
+        .selectExpr("labelling", "cohort", "segment", "posexplode(vec)")
+        .groupBy("labelling", "cohort", "segment", "pos")
+        .agg(*map(F.expr, ("count(*)", "avg(col)", "var_pop(col)")))
     )
     found = {name: {} for name in labellings}
-    for name, cohort, number, size, first_id, centre, variances in sorted(
-        collect_bounded(measured, MAX_SEGMENTS, "segments")
-    ):
-        found[name].setdefault(cohort, {})[number] = Segment(size, first_id, centre, size * sum(variances))
+    for per_feature in batched(sorted(collect_bounded(measured, MAX_SEGMENTS * width, "segment means")), width):
+        name, cohort, number, _, size, *_ = per_feature[0]
+        centre, variances = zip(*(row[-2:] for row in per_feature))
+        found[name].setdefault(cohort, {})[number] = Segment(size, list(centre), size * sum(variances))
     return found
 
 
@@ -57,33 +61,40 @@ def centres_of(segments: Mapping[str, Mapping[int, Segment]]) -> Centres:
 
 def nearest_segment(centres: Centres) -> Column:
     """The segment of a row's cohort whose centre is nearest to its ``vec``; ties go to the lowest number."""
-    choices = {
-        cohort: [{"segment": int(number), "centre": list(centre)} for number, centre in found.items()]
-        for cohort, found in centres.items()
-    }
-    candidates = lookup(choices, "cohort", "array<struct<segment:int,centre:array<double>>>")
-    ranked = F.transform(candidates, lambda c: F.struct(squared_distance("vec", c.centre), c.segment.alias("n")))
-    return F.array_min(ranked)["n"]
+    known = {cohort: sorted(found.items()) for cohort, found in centres.items()}
 
+    @F.arrow_udf("int")
+    def nearest(cohorts: pa.Array, vectors: pa.Array) -> pa.Array:
+        numbers, unknown = np.zeros(len(cohorts), np.int32), np.ones(len(cohorts), bool)
+        batch = pa.record_batch({"cohort": cohorts, "vec": vectors, "row": np.arange(len(cohorts))})
+        for cohort, rows in arrays.split_by(batch, "cohort"):
+            if cohort in known:
+                points, places = arrays.matrix(rows["vec"]), rows["row"].to_numpy()
+                best = np.argmin([arrays.squared_norms(points - centre) for _, centre in known[cohort]], axis=0)
+                numbers[places], unknown[places] = np.array([n for n, _ in known[cohort]])[best], False
+        return pa.array(numbers, mask=unknown)
+
+    return nearest("cohort", "vec")
 
-def centre_distance(centres: Centres, segment: Column | str) -> Column:
-    """The distance from a row's ``vec`` to the centre of the given segment of its cohort."""
-    known = lookup({cohort: dict(found) for cohort, found in centres.items()}, "cohort", "map<string,array<double>>")
-    number = (F.col(segment) if isinstance(segment, str) else segment).cast("string")
-    return F.sqrt(squared_distance("vec", F.try_element_at(known, number)))
 
+def centre_distance(centres: Centres, segment: str) -> Column:
+    """The distance from a row's ``vec`` to the centre of the given segment of its cohort."""
+    known = lookup(centres, "cohort", "map<string,array<double>>")
+    return distance("vec", F.try_element_at(known, F.col(segment).cast("string")))
 
-def settle_segments(
-    rows: DataFrame, label: str, width: int
-) -> tuple[DataFrame, dict[str, dict[int, Segment]]]:
-    """Renumber a label column by descending size, then smallest id, and fill its nulls by nearest mean.
 
-    Rows that are attached in this way move no mean and count toward no size.
-    """
+def number_segments(rows: DataFrame, label: str, width: int) -> tuple[DataFrame, dict[str, dict[int, Segment]]]:
+    """Renumber a label column from 0 by descending size, then smallest id, and measure its segments."""
+    smallest_ids = rows.groupBy("cohort", label).agg(F.min("id"))
+    measured, first_ids = in_parallel(
+        rows.sparkSession,
+        lambda: measure_segments(rows, [label], width)[label],
+        lambda: {row[:2]: row[2] for row in collect_bounded(smallest_ids, MAX_SEGMENTS, "segments")},
+    )
     numbers, segments = {}, {}
-    for cohort, found in measure_segments(rows, [label], width)[label].items():
-        order = sorted(found, key=lambda old: (-found[old].size, found[old].first_id))
+    for cohort, found in measured.items():
+        order = [old for *_, old in sorted((-found[old].size, first_ids[cohort, old], old) for old in found)]
         numbers[cohort] = {old: new for new, old in enumerate(order)}
         segments[cohort] = {new: found[old] for new, old in enumerate(order)}
     renumbered = F.try_element_at(lookup(numbers, "cohort", "map<string,int>"), F.col(label).cast("string"))
-    return rows.withColumn(label, F.coalesce(renumbered, nearest_segment(centres_of(segments)))), segments
+    return rows.withColumn(label, renumbered), segments

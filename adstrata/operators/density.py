@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
@@ -23,13 +23,14 @@ from adstrata.functions.vectors import lookup, stable_uniform
 from adstrata.operators import cells
 from adstrata.operators.cells import CellSettings
 from adstrata.operators.components import connected_components
-from adstrata.operators.neighbours import NEIGHBOURS, neighbour_graph, point_counts
+from adstrata.operators.neighbours import NEIGHBOURS, neighbour_graph
 from adstrata.operators.points import TOLERANCE, Points
-from adstrata.operators.ranking import percentiles, value_distribution, with_positions
-from adstrata.runtime import in_parallel, materialize
+from adstrata.operators.ranking import percentiles, value_distribution
+from adstrata.runtime import materialize
 
 ELBOW = None
 RADIUS_SAMPLE_ROWS = 20_000
+CURVE_PIECE_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -90,20 +91,23 @@ def _k_distances(graph: DataFrame) -> DataFrame:
     return graph.where("id = neighbour").selectExpr("cohort", "id", "weight", "k_distance AS value")
 
 
-def _edges_with_neighbour_density(graph: DataFrame) -> DataFrame:
-    density = _k_distances(graph).selectExpr("cohort", "id AS neighbour", "value AS neighbour_k_distance")
-    return graph.join(density, ["neighbour", "cohort"], "left")
+def _reach(graph: DataFrame, of: DataFrame) -> DataFrame:
+    """For the points whose edges are in ``of``, the least radius at which they have a core neighbour.
 
-
-def _reach(graph: DataFrame) -> DataFrame:
-    """The least radius at which a point has a core neighbour; one that was skipped is known to be core."""
+    A neighbour that is not in the graph was skipped as certainly core, and counts by its distance alone.
+    """
+    neighbours = _k_distances(graph).selectExpr("cohort", "id AS neighbour", "value AS neighbour_k_distance")
     return (
-        _edges_with_neighbour_density(graph)
+        of.join(neighbours, ["neighbour", "cohort"], "left")
         .groupBy("cohort", "id", "weight", "k_distance")
         .agg(F.expr("min(greatest(distance, neighbour_k_distance)) AS reach"))
     )
 
 
+def _distribution(points: Points, k_distances: DataFrame) -> DataFrame:
+    return value_distribution(k_distances, ["cohort"], "weight", max(points.counts.values(), default=0))
+
+
 class Density:
     """The neighbour graph of some points, and everything that DBSCAN derives from it.
 
@@ -114,35 +118,33 @@ class Density:
         self.points = _large_enough(points, settings)
         self.settings = settings
         self.graph = materialize(neighbour_graph(self.points, settings.min_points, settings.cells))
-        self.reach, self.distribution = in_parallel(
-            self.graph.sparkSession,
-            lambda: materialize(_reach(self.graph)),
-            lambda: materialize(value_distribution(_k_distances(self.graph), ["cohort"], "weight")),
-        )
+
+    @cached_property
+    def distribution(self) -> DataFrame:
+        """The distinct k-distances in ascending order, weighted by their rows."""
+        return _distribution(self.points, _k_distances(self.graph))
 
     def _elbows(self) -> DataFrame:
-        """Where each descending k-distance curve sags furthest below the line between its ends."""
-        ends = self.distribution.groupBy("cohort").agg(F.expr("max(value) top"), F.expr("min(value) bottom"))
+        """Where each descending k-distance curve first sags furthest below the line between its ends."""
+        ends = _k_distances(self.graph).groupBy("cohort").agg(F.expr("max(value) top"), F.expr("min(value) bottom"))
         # A run of equal values sags most at its first position, so runs stand in for their rows.
-        sags = (
-            self.distribution.join(F.broadcast(ends), "cohort")
-            .withColumn("first", F.expr("total - position - weight"))
-            .withColumn("sag", F.expr("top + (bottom - top) * first / greatest(total - 1, 1) - value"))
-        )
-        deepest = sags.groupBy("cohort").agg(F.max("sag").alias("deepest"))
-        return (
-            sags.join(F.broadcast(deepest), "cohort")
-            .where(f"sag >= deepest - {TOLERANCE}")
-            .groupBy("cohort")
-            .agg(F.min("first").alias("elbow_position"), F.max("value").alias("elbow_value"))
-        )
+        first = "(total - position - weight)"
+        sag = f"top + (bottom - top) * {first} / greatest(total - 1, 1) - value"
+        deepest = f"max(struct(rint(({sag}) / {TOLERANCE}), value AS elbow_value, {first} AS elbow_position))"
+        elbows = self.distribution.join(F.broadcast(ends), "cohort").groupBy("cohort").agg(F.expr(f"{deepest} AS at"))
+        return elbows.select("cohort", "at.elbow_value", "at.elbow_position")
 
     def curve(self) -> DataFrame:
         """Every row's k-distance in descending order, with the elbow marked."""
-        members = self.points.spread(_k_distances(self.graph)).select("cohort", "id", "value")
-        ranked = with_positions(members, [F.desc("value"), "id"], ["cohort"])
-        return ranked.join(F.broadcast(self._elbows()), "cohort").selectExpr(
-            "cohort", "position AS curve_position", "value AS k_distance", "position = elbow_position is_elbow"
+        # Runs are unrolled in pieces, so that a huge group of copies is spread over many tasks.
+        pieces = self.distribution.selectExpr("*", f"explode(sequence(0L, weight - 1, {CURVE_PIECE_ROWS})) AS skip")
+        places = f"explode(sequence(skip, least(weight, skip + {CURVE_PIECE_ROWS}) - 1)) AS place"
+        return (
+            pieces.repartition("position", "skip")
+            .selectExpr("*", places)
+            .selectExpr("cohort", "total - position - weight + place AS curve_position", "value AS k_distance")
+            .join(F.broadcast(self._elbows()), "cohort")
+            .selectExpr("cohort", "curve_position", "k_distance", "curve_position = elbow_position AS is_elbow")
         )
 
     def trials(self) -> dict[str, dict[int | None, Trial]]:
@@ -152,7 +154,8 @@ class Density:
             self._elbows().selectExpr("cohort", "int(NULL) AS level", "elbow_value AS eps")
         )
         counted = (
-            self.reach.join(F.broadcast(radii), "cohort")
+            _reach(self.graph, self.graph)
+            .join(F.broadcast(radii), "cohort")
             .groupBy("cohort", "level", "eps")
             .agg(
                 F.expr(f"sum(if(k_distance <= eps + {TOLERANCE}, weight, 0))"),
@@ -176,7 +179,7 @@ class Density:
 
     def flags(self, eps: Mapping[str, float]) -> DataFrame:
         """Every row with its cohort's ``eps``, and ``is_outlier`` 1 if no core point lies within it."""
-        return _flagged(self.points, self.reach, eps)
+        return _flagged(self.points, self.graph, eps)
 
     def clusters(self, eps: Mapping[str, float]) -> DataFrame:
         """Every row with its ``point_kind``, and as ``cluster_label`` its cluster's smallest core id.
@@ -185,10 +188,10 @@ class Density:
         shuffled, however dense the neighbourhoods are.
         """
         limit = lookup(eps, "cohort", "double") + TOLERANCE
-        core_ids = self.reach.where(F.col("k_distance") <= limit).select("cohort", "id")
+        core_ids = _k_distances(self.graph).where(F.col("value") <= limit).select("cohort", "id")
         links = cells.search(
             self.points.frame.join(core_ids, ["cohort", "id"], "left_semi"),
-            point_counts(self.points),
+            self.points.counts,
             self.settings.cells,
             prepare=partial(_link_at_home, dict(eps)),
             prepared_columns="radius double, leader string",
@@ -213,9 +216,11 @@ class Density:
         return self.points.spread(labelled.withColumn("point_kind", F.expr(kind)))
 
 
-def _flagged(points: Points, reach: DataFrame, eps: Mapping[str, float]) -> DataFrame:
+def _flagged(points: Points, graph: DataFrame, eps: Mapping[str, float]) -> DataFrame:
     radius = lookup(eps, "cohort", "double")
-    noise = reach.where(F.col("reach") > radius + TOLERANCE).selectExpr("cohort", "id AS point", "true noise")
+    limit = radius + TOLERANCE
+    not_core = _reach(graph, graph.where(F.col("k_distance") > limit))
+    noise = not_core.where(F.col("reach") > limit).selectExpr("cohort", "id AS point", "true AS noise")
     marked = points.members().join(noise, ["cohort", "point"], "left")
     return marked.withColumns({"is_outlier": flag(F.col("noise")), "eps": radius}).drop("noise", "point")
 
@@ -270,7 +275,7 @@ def estimated_flags(
     sample = _k_distances(neighbour_graph(points, settings.min_points, settings.cells, unless_drawn))
     # Ranks are whole numbers, so the sampling weights are counted in thousandths.
     reweighted = sample.withColumn("weight", F.round(1000 * F.col("weight") / chance).cast("bigint"))
-    found = percentiles(value_distribution(reweighted, ["cohort"], "weight"), ["cohort"], [level])
+    found = percentiles(_distribution(points, reweighted), ["cohort"], [level])
     eps = {row.cohort: row.value for row in found.collect()}
     doubtful = neighbour_graph(points, settings.min_points, settings.cells, lookup(eps, "cohort", "double"))
-    return _flagged(points, _reach(materialize(doubtful)), eps)
+    return _flagged(points, materialize(doubtful), eps)

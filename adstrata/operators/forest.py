@@ -6,7 +6,9 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -24,69 +26,85 @@ Ranking = list[tuple[str, float]]
 
 @dataclass(frozen=True)
 class ForestSettings:
+    """A forest's shape. Its trees are grown in ``groves`` equal batches, which run at the same time."""
+
     trees: int
     depth: int
-    bins: int = 64
+    groves: int = 1
+    bins: int = 32
     seed: int = 42
 
 
-OVERALL_FOREST = ForestSettings(trees=200, depth=6)
+OVERALL_FOREST = ForestSettings(trees=200, depth=6, groves=4)
 SEGMENT_FOREST = ForestSettings(trees=100, depth=4)
 
 
-def _training_set(rows: DataFrame, labellings: Labellings) -> DataFrame:
-    """Rows in an arrangement that depends on the data alone, since MLlib seeds its draws per partition.
+class _Target(NamedTuple):
+    """What one forest learns: a class from 0 up to ``classes``, or null for rows that take no part."""
 
-    Single precision keeps rounding noise in the features from moving the bin edges.
-    """
-    count = max(sum(segment.size for segment in segments.values()) for segments in labellings.values())
-    arranged = rows.repartition(min(MAX_TASKS, math.ceil(count / ROWS_PER_TASK)), "id").sortWithinPartitions("id")
-    vector = array_to_vector(F.col("vec").cast("array<float>"))
-    return materialize(arranged.select(*labellings, vector.alias("features")))
-
-
-def _rank_features(
-    training: DataFrame, label: Column, classes: int, features: Sequence[str], settings: ForestSettings
-) -> Ranking:
-    """Features by descending importance, ties in feature order."""
-    # Declaring the number of classes spares MLlib a pass to find it.
-    declared = label.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": max(2, classes)}})
-    forest = RandomForestClassifier(
-        numTrees=settings.trees,
-        maxDepth=settings.depth,
-        maxBins=settings.bins,
-        featureSubsetStrategy="sqrt",
-        seed=settings.seed,
-    )
-    model = forest.fit(training.select("features", declared).where("label IS NOT NULL"))
-    return sorted(zip(features, model.featureImportances.toArray().tolist()), key=lambda pair: -pair[1])
+    label: Column
+    classes: int
 
 
 def overall_importance(
     rows: DataFrame, labellings: Labellings, features: Sequence[str], settings: ForestSettings = OVERALL_FOREST
 ) -> dict[str, Ranking]:
     """For each labelling, how much each feature helps a forest to tell all its segments apart."""
-    if not labellings:
-        return {}
-    training = _training_set(rows, labellings)
-    fits = [
-        partial(_rank_features, training, _class_of(name, segments), len(segments), features, settings)
+    targets = {
+        name: _Target(lookup({number: i for i, number in enumerate(segments)}, name, "int"), len(segments))
         for name, segments in labellings.items()
-    ]
-    return dict(zip(labellings, in_parallel(rows.sparkSession, *fits)))
-
-
-def _class_of(labelling: str, segments: Mapping[int, object]) -> Column:
-    return lookup({number: index for index, number in enumerate(segments)}, labelling, "int")
+    }
+    return _rankings(rows, labellings, targets, features, settings)
 
 
 def segment_importance(
     rows: DataFrame, labellings: Labellings, features: Sequence[str], settings: ForestSettings = SEGMENT_FOREST
 ) -> dict[tuple[str, int], Ranking]:
     """For each segment, how much each feature helps a forest to tell it from all the others."""
-    if not labellings:
+    targets = {(name, n): _Target(F.col(name) == n, 2) for name, segments in labellings.items() for n in segments}
+    return _rankings(rows, labellings, targets, features, settings)
+
+
+def _rankings(
+    rows: DataFrame, labellings: Labellings, targets: Mapping, features: Sequence[str], settings: ForestSettings
+) -> dict:
+    """For each target, the features by descending importance, ties in feature order."""
+    if not targets:
         return {}
     training = _training_set(rows, labellings)
-    targets = [(name, number) for name, segments in labellings.items() for number in segments]
-    fits = [partial(_rank_features, training, F.col(name) == number, 2, features, settings) for name, number in targets]
-    return dict(zip(targets, in_parallel(rows.sparkSession, *fits)))
+    groves = [
+        partial(_grow_grove, training, target, settings, number)
+        for target in targets.values()
+        for number in range(settings.groves)
+    ]
+    grown = np.reshape(in_parallel(rows.sparkSession, *groves), (len(targets), settings.groves, len(features)))
+    return {
+        key: sorted(zip(features, (totals / (totals.sum() or 1)).tolist()), key=lambda pair: -pair[1])
+        for key, totals in zip(targets, grown.sum(axis=1))
+    }
+
+
+def _training_set(rows: DataFrame, labellings: Labellings) -> DataFrame:
+    """Rows in an arrangement that depends on the data alone, since MLlib seeds its draws per partition.
+
+    Single precision keeps rounding noise in the features from moving the bin edges.
+    """
+    count = max(sum(segment.size for segment in segments.values()) for segments in labellings.values())
+    vectors = rows.select("id", *labellings, array_to_vector(F.col("vec").cast("array<float>")).alias("features"))
+    arranged = vectors.repartition(min(MAX_TASKS, math.ceil(count / ROWS_PER_TASK)), "id")
+    return materialize(arranged.sortWithinPartitions("id").drop("id"))
+
+
+def _grow_grove(training: DataFrame, target: _Target, settings: ForestSettings, number: int) -> list[float]:
+    # Declaring the number of classes spares MLlib a pass to find it.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, target.classes)}}
+    examples = training.select("features", target.label.cast("double").alias("label", metadata=classes))
+    grove = RandomForestClassifier(
+        numTrees=math.ceil(settings.trees / settings.groves),
+        maxDepth=settings.depth,
+        maxBins=settings.bins,
+        featureSubsetStrategy="sqrt",
+        seed=settings.seed + number * MAX_TASKS,
+    )
+    # ``fit`` would go on to wrap every tree in a Python object, which takes longer than a small training.
+    return list(grove._fit_java(examples.where("label IS NOT NULL")).featureImportances().toArray())

@@ -22,11 +22,6 @@ NEIGHBOURS = 5
 _EDGES = "cohort string, id string, weight bigint, neighbour string, neighbour_weight bigint, distance double"
 
 
-def point_counts(points: Points) -> dict[str, int]:
-    """The number of distinct points in each cohort."""
-    return {cohort: size.points for cohort, size in points.sizes.items()}
-
-
 def neighbour_graph(
     points: Points,
     count: int = NEIGHBOURS,
@@ -42,7 +37,7 @@ def neighbour_graph(
     frame = points.frame.withColumn("skip_within", F.lit(-1.0) if skip_within is None else skip_within)
     candidates = cells.search(
         frame,
-        point_counts(points),
+        points.counts,
         settings,
         prepare=partial(_radius_at_home, count),
         meet=partial(_nearest_residents, count),
@@ -133,7 +128,7 @@ def nearest_neighbours(
 
 def approximate_settings(points: Points, settings: CellSettings = CellSettings()) -> CellSettings:
     """Settings under which a point visits only its closest cells, about log2 of all cells."""
-    largest = max(point_counts(points).values(), default=1)
+    largest = max(points.counts.values(), default=1)
     return replace(settings, max_visits=max(2, math.ceil(math.log2(settings.cell_count(largest)))))
 
 
@@ -160,7 +155,7 @@ def radius_counts(
     points = points.only(eps)
     visits = cells.search(
         points.frame,
-        point_counts(points),
+        points.counts,
         settings,
         prepare=prepare,
         meet=meet,

@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.functions.vectors import dot, lookup, stable_uniform
+from adstrata.functions.vectors import lookup, stable_uniform
 from adstrata.runtime import collect_bounded, materialize
 from adstrata.schema import STATE
 
@@ -24,8 +24,14 @@ MAX_COHORTS = 1_000
 # Distances this close count as equal, so that rounding cannot decide a tie or a boundary case.
 TOLERANCE = 1e-9
 
-# Rows are copies if they agree to 11 decimals; summing in another order changes far less than that.
-_PLACE = "transform(vec, x -> rint(x * 1e11)) AS place"
+# Rows are copies if they agree to 11 decimals, as summing in another order changes far less than that.
+# They are matched by a 128-bit digest, which sorts and joins several times faster than the vector.
+_DIGEST = {f"place_{seed}": f"xxhash64({seed}, transform(vec, x -> rint(x * 1e11)))" for seed in (1, 2)}
+_SQUARED_LENGTH = "aggregate(vec, 0D, (total, x) -> total + x * x)"
+
+
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", *(f"{formula} AS {name}" for name, formula in _DIGEST.items()))
 
 
 def cohort_of(frame: DataFrame) -> Column:
@@ -57,24 +63,26 @@ class Points:
     @classmethod
     def of(cls, rows: DataFrame) -> Points:
         """Collapse rows with ``cohort``, ``id`` and ``vec``, where ids are unique within a cohort."""
-        distinct = (
-            rows.selectExpr("cohort", "id", "vec", _PLACE)
-            .groupBy("cohort", "place")
-            .agg(F.expr("min(id) AS id"), F.expr("count(*) AS weight"), F.expr("min_by(vec, id) AS vec"))
+        distinct = _with_digest(rows).groupBy(*_DIGEST, "cohort").agg(
+            F.expr("min(id) AS id"), F.expr("count(*) AS weight"), F.expr("min_by(vec, id) AS vec")
         )
-        return cls.weighted(distinct.drop("place"), rows)
+        return cls.weighted(distinct.drop(*_DIGEST), rows)
 
     @classmethod
     def weighted(cls, points: DataFrame, rows: DataFrame | None = None) -> Points:
         """Wrap distinct points that carry their weights; without ``rows`` they stand for themselves."""
         frame = materialize(points)
-        totals = frame.groupBy("cohort").agg(
-            F.count("*"), F.sum("weight"), F.sum(F.col("weight") * dot("vec", "vec")), F.max(F.size("vec"))
-        )
+        figures = ("count(*)", "sum(weight)", f"sum(weight * {_SQUARED_LENGTH})", "max(size(vec))")
+        totals = frame.groupBy("cohort").agg(*map(F.expr, figures))
         found = collect_bounded(totals, MAX_COHORTS, "cohorts")
         sizes = {cohort: CohortSize(*size) for cohort, *size, _ in sorted(found)}
         return cls(frame, frame if rows is None else rows, sizes, max((row[-1] for row in found), default=1))
 
+    @property
+    def counts(self) -> dict[str, int]:
+        """The number of distinct points in each cohort."""
+        return {cohort: size.points for cohort, size in self.sizes.items()}
+
     def only(self, cohorts: Iterable[str]) -> Points:
         """The same points without the other cohorts."""
         sizes = {cohort: self.sizes[cohort] for cohort in cohorts}
@@ -85,9 +93,9 @@ class Points:
 
     def members(self) -> DataFrame:
         """Every row, with the id of its distinct point as ``point``."""
-        copied = self.frame.where("weight > 1").selectExpr("cohort", _PLACE, "id AS point")
-        placed = self.rows.selectExpr("*", _PLACE).join(copied, ["cohort", "place"], "left")
-        return placed.withColumn("point", F.coalesce("point", "id")).drop("place")
+        copied = _with_digest(self.frame.where("weight > 1")).selectExpr(*_DIGEST, "cohort", "id AS point")
+        placed = _with_digest(self.rows).join(copied, [*_DIGEST, "cohort"], "left")
+        return placed.selectExpr(f"* EXCEPT (point, {', '.join(_DIGEST)})", "coalesce(point, id) AS point")
 
     def spread(self, results: DataFrame) -> DataFrame:
         """Give every row the results of its distinct point, which are keyed by ``cohort`` and ``id``."""
@@ -103,7 +111,10 @@ class Points:
             cohort: [size / 3 / total if total else 0.0 for total in totals]
             for cohort, totals in self.sizes.items()
         }
-        share = lookup(shares, "cohort", "array<double>")
-        chance = F.least(F.lit(1.0), share[0] + F.col("weight") * (share[1] + share[2] * dot("vec", "vec")))
-        drawn = self.frame.where(stable_uniform("id", seed) < chance)
-        return drawn.withColumn("weight", F.col("weight") / chance)
+        chance = f"least(1, share[0] + weight * (share[1] + share[2] * {_SQUARED_LENGTH})) AS chance"
+        return (
+            self.frame.withColumn("share", lookup(shares, "cohort", "array<double>"))
+            .selectExpr("*", chance)
+            .where(stable_uniform("id", seed) < F.col("chance"))
+            .selectExpr("cohort", "id", "weight / chance AS weight", "vec")
+        )

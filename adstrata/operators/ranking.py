@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Sequence
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,42 +18,54 @@ from adstrata.functions.vectors import constant
 from adstrata.runtime import collect_bounded, materialize, small_frame
 
 MAX_SLICES = 1_000_000
+ROWS_PER_SLICE = 100_000
 
 
 def with_positions(
-    frame: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), weight: str = "1"
+    frame: DataFrame,
+    order: Sequence[Column | str],
+    by: Sequence[str] = (),
+    weight: str = "1",
+    largest_group: int | None = None,
 ) -> DataFrame:
     """Add ``position``, the weight that sorts before a row in its group, and the group's ``total``.
 
-    ``by`` names a few groups of any size, and ``weight`` is a whole-number SQL expression.
+    ``by`` names a few groups of any size, and ``weight`` is a whole-number SQL expression. If the caller
+    has counted the ``largest_group`` and it fits one slice, the groups serve as slices.
     """
+    size = F.expr(f"sum({weight})")
+    if by and largest_group is not None and largest_group <= ROWS_PER_SLICE:
+        piece = Window.partitionBy(*by)
+        sliced = frame.withColumns({"slice_start": F.lit(0), "total": size.over(piece)})
+    else:
+        piece = Window.partitionBy("slice", *by)
+        sliced = _in_slices(frame, order, by, size)
+    so_far = size.over(piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    return sliced.withColumn("position", F.expr(f"slice_start - {weight}") + so_far).drop("slice", "slice_start")
+
+
+def _in_slices(frame: DataFrame, order: Sequence[Column | str], by: Sequence[str], size: Column) -> DataFrame:
+    """Add ``slice``, ``slice_start`` and ``total``. Range bounds are sampled, so the slices are stored."""
     sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id()))
-    slice_weights = sliced.groupBy(*by, "slice").agg(F.expr(f"sum({weight})"))
-    totals, starts = Counter(), []
-    for *group, number, size in sorted(collect_bounded(slice_weights, MAX_SLICES, "slices"), key=_slice_of):
-        starts.append((tuple(group), number, totals[tuple(group)]))
-        totals[tuple(group)] += size
+    sizes = collect_bounded(sliced.groupBy("slice", *by).agg(size), MAX_SLICES, "slices")
+    totals, starts = Counter(), {}
+    for row in sorted(sizes, key=itemgetter(0)):
+        starts[row[:-1]] = totals[row[1:-1]]
+        totals[row[1:-1]] += row[-1]
     offsets = small_frame(
         frame.sparkSession,
-        [(*group, number, start, totals[group]) for group, number, start in starts],
-        f"{sliced.select(*by, 'slice').schema.toDDL()}, slice_start bigint, total bigint",
-    )
-    in_slice = Window.partitionBy("slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sliced.join(F.broadcast(offsets), [*by, "slice"])
-        .withColumn("position", F.expr(f"slice_start - {weight}") + F.expr(f"sum({weight})").over(in_slice))
-        .drop("slice", "slice_start")
+        [(*key, start, totals[key[1:]]) for key, start in starts.items()],
+        f"{sliced.select('slice', *by).schema.toDDL()}, slice_start bigint, total bigint",
     )
+    return sliced.join(F.broadcast(offsets), [*by, "slice"])
 
 
-def _slice_of(row) -> int:
-    return row["slice"]
-
-
-def value_distribution(values: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
+def value_distribution(
+    values: DataFrame, by: Sequence[str], weight: str = "1", largest_group: int | None = None
+) -> DataFrame:
     """Each group's distinct non-null ``value``s, with their ``weight``, ascending position and total."""
     counted = values.where("value IS NOT NULL").groupBy(*by, "value").agg(F.expr(f"sum({weight}) AS weight"))
-    return with_positions(counted, ["value"], by, "weight")
+    return with_positions(counted, ["value"], by, "weight", largest_group)
 
 
 def percentiles(distribution: DataFrame, by: Sequence[str], percents: Sequence[float]) -> DataFrame:

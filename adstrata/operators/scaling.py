@@ -124,6 +124,11 @@ class Scaler:
                 fitted.deviations.append(row.deviation if row.deviation >= MIN_DEVIATION else 0.0)
         return cls(features, moments, medians)
 
+    @property
+    def width(self) -> int:
+        """The length of a scaled vector."""
+        return len(self.features)
+
     def vectorize(self, frame: DataFrame, key: str = ADVERTISER) -> DataFrame:
         """Add ``cohort``, ``id`` and the scaled ``vec``. Cohorts that had no row to fit on are left out."""
         parameters = {

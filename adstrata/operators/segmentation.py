@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from adstrata.operators import ward
 from adstrata.operators.cells import CellSettings
-from adstrata.operators.centroids import Segment, nearest_segment, settle_segments
+from adstrata.operators.centroids import Segment, centres_of, nearest_segment, number_segments
 from adstrata.operators.kmeans import KMeansSettings, Partition, fit_kmeans
 from adstrata.operators.points import Points
 from adstrata.operators.scaling import Scaler
@@ -22,6 +22,7 @@ from adstrata.operators.validity import balance
 from adstrata.runtime import materialize
 
 IS_CLEAN = "is_outlier = 0"
+_IS_NOT_CLEAN = "is_outlier IS DISTINCT FROM 0"
 DEFAULT_WARD_K = 5
 DENDROGRAM_GROUPS = 40
 
@@ -82,14 +83,19 @@ class CleanSpace(NamedTuple):
 
 
 class Segmentation(NamedTuple):
-    """Scaled rows with their ``segment``, and each cohort's segments as measured on the non-outliers."""
+    """All scaled rows with their ``segment``, the non-outliers alone, and the segments that those form."""
 
     rows: DataFrame
+    clean: DataFrame
     segments: dict[str, dict[int, Segment]]
 
 
 def _settled(space: CleanSpace, labelled: DataFrame) -> Segmentation:
-    return Segmentation(*settle_segments(materialize(labelled), "segment", len(space.scaler.features)))
+    """Number the segments, and attach each outlier to the nearest mean, which it does not move."""
+    rows, segments = number_segments(materialize(labelled), "segment", space.scaler.width)
+    clean = rows.where(IS_CLEAN)
+    attached = rows.where(_IS_NOT_CLEAN).withColumn("segment", nearest_segment(centres_of(segments)))
+    return Segmentation(clean.unionByName(attached), clean, segments)
 
 
 def _rescaled(values: Sequence[float]) -> np.ndarray:
@@ -153,7 +159,7 @@ def ward_segments(
     """Ward's k clusters of one region, and the last merges of the hierarchy that they were cut from."""
     hierarchy = ward.Hierarchy.build(space.points, settings) if exact else ward.Hierarchy.approximate(space.points)
     clean = hierarchy.cut([k]).selectExpr("* EXCEPT (clusters)", "clusters[0] AS segment")
-    labelled = clean.unionByName(space.rows.where(f"({IS_CLEAN}) IS NOT TRUE"), allowMissingColumns=True)
+    labelled = clean.unionByName(space.rows.where(_IS_NOT_CLEAN), allowMissingColumns=True)
     return _settled(space, labelled), hierarchy.last_merges(DENDROGRAM_GROUPS - 1)
 
 

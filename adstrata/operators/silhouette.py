@@ -12,7 +12,8 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions import arrays
@@ -31,6 +32,11 @@ Slot = tuple[str, int]
 Sizes = Mapping[str, Mapping[Slot, int]]
 Means = dict[tuple[str, str], float | None]
 
+_SCORES = (
+    "cohort string, id string, weight double, labelling string, segment int, own_distance double,"
+    " other_distance double, silhouette double"
+)
+
 
 class Silhouettes:
     """Rows with ``cohort``, ``id``, ``vec``, one integer column per labelling and perhaps a ``weight``."""
@@ -84,7 +90,7 @@ class Silhouettes:
 
     def exact_means(self) -> Means:
         """The mean Euclidean silhouette by cohort and labelling."""
-        return _mean_scores(self.exact_scores(), F.col("weight")) if self.sizes else {}
+        return _mean_scores(self.exact_scores()) if self.sizes else {}
 
     def estimated_means(self, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> Means:
         """The mean Euclidean silhouette by cohort and labelling, within about 0.002, in linear time.
@@ -103,7 +109,7 @@ class Silhouettes:
         both = exact.withColumn("weight", represents).unionByName(
             stand_in.withColumn("weight", F.col("weight") - represents)
         )
-        return _mean_scores(self._scores(both), F.col("weight"))
+        return _mean_scores(self._scores(both))
 
     def means(self, exact: bool = True) -> Means:
         """`exact_means` or `estimated_means`."""
@@ -137,31 +143,46 @@ class Silhouettes:
 
     def _scores(self, summed: DataFrame) -> DataFrame:
         """Turn ``sums``, a row's total distance to each slot of its cohort, into its scores."""
-        layout = {
-            cohort: [{"labelling": name, "segment": n, "size": size} for (name, n), size in slots.items()]
-            for cohort, slots in self.sizes.items()
-        }
-        least_mean = (
-            "array_min(zip_with(slots, sums, (slot, total) -> if(slot.labelling = labelling"
-            " AND slot.segment {} segment, try_divide(total, slot.size - {}), NULL)))"
-        )
-        own, other = least_mean.format("=", 1), least_mean.format("!=", 0)
-        score = """CASE WHEN other_distance IS NULL THEN NULL
-                        WHEN own_distance IS NULL OR greatest(own_distance, other_distance) = 0 THEN 0
-                        ELSE (other_distance - own_distance) / greatest(own_distance, other_distance) END"""
-        return (
-            stack_labels(summed, self.labellings, "cohort", "id", "weight", "sums")
-            .withColumn("slots", lookup(layout, "cohort", "array<struct<labelling:string,segment:int,size:bigint>>"))
-            .selectExpr("* EXCEPT (slots, sums)", f"{own} AS own_distance", f"{other} AS other_distance")
-            .selectExpr("*", f"{score} AS silhouette")
-        )
+        return summed.mapInArrow(partial(_score_rows, self.sizes), _SCORES)
 
 
-def _mean_scores(scores: DataFrame, weight: Column) -> Means:
-    means = scores.groupBy("cohort", "labelling").agg(F.sum(weight * F.col("silhouette")) / F.sum(weight))
+def _mean_scores(scores: DataFrame) -> Means:
+    means = scores.groupBy("cohort", "labelling").agg(F.expr("sum(weight * silhouette) / sum(weight)"))
     return {(cohort, name): mean and max(-1.0, min(1.0, mean)) for cohort, name, mean in means.collect()}
 
 
+def _score_rows(sizes: Sizes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for cohort, rows in arrays.split_by(batch, "cohort"):
+            scored = (_score_segment(rows.filter(pc.equal(rows[name], number)), (name, number), sizes[cohort]) for name, number in sizes[cohort])
+            yield from filter(None, scored)
+
+
+def _score_segment(members: pa.RecordBatch, slot: Slot, sizes: Mapping[Slot, int]) -> pa.RecordBatch | None:
+    """The score is null without another segment, and 0 for a lone row or if both distances are 0."""
+    if not len(members):
+        return None
+    totals = dict(zip(sizes, arrays.matrix(members["sums"]).T))
+    rivals = [totals[other] / sizes[other] for other in sizes if other[0] == slot[0] and other != slot]
+    nothing = pa.nulls(len(members), pa.float64())
+    own = totals[slot] / (sizes[slot] - 1) if sizes[slot] > 1 else nothing
+    other, score = (np.min(rivals, axis=0), np.zeros(len(members))) if rivals else (nothing, nothing)
+    if rivals and own is not nothing:
+        np.divide(other - own, np.maximum(own, other), out=score, where=own + other > 0)
+    return pa.record_batch(
+        {
+            "cohort": members["cohort"],
+            "id": members["id"],
+            "weight": members["weight"].cast("double"),
+            "labelling": pa.repeat(slot[0], len(members)),
+            "segment": members[slot[0]].cast("int32"),
+            "own_distance": own,
+            "other_distance": other,
+            "silhouette": score,
+        }
+    )
+
+
 def _memberships(rows: pa.Table | pa.RecordBatch, slots: Sequence[Slot]) -> np.ndarray:
     """Each row's weight under the slots that it belongs to, and 0 under the others."""
     labels = {name: rows[name].to_numpy(zero_copy_only=False) for name, _ in slots}

@@ -6,7 +6,8 @@ Every phase returns a small report that can be saved as JSON.
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from adstrata.operators.creatives import attributed, region_ads
 from adstrata.operators.features import FeatureInputs, build_features
 from adstrata.operators.points import ONLY_COHORT
 from adstrata.operators.scaling import Scaler
-from adstrata.operators.segmentation import IS_CLEAN, CleanSpace, Segmentation
+from adstrata.operators.segmentation import IS_CLEAN, Candidate, CleanSpace, Segmentation
 from adstrata.plans.settings import (
     DASHBOARD_CSV,
     FEATURE_TABLE,
@@ -109,24 +110,37 @@ def _store_segments(run: TableStore, prefix: str, found: Segmentation, summary:
     run.merge_columns(FEATURE_TABLE, results, "advertiser_id")
 
 
-def kmeans_phase(run: TableStore, settings: RunSettings = RunSettings()) -> Report:
+def clean_space(run: TableStore) -> CleanSpace:
+    """The scaled advertisers that both clustering phases start from; a caller may share it between them."""
+    return CleanSpace.of(_flagged_features(run))
+
+
+def _known_silhouette(found: Segmentation, candidates: Sequence[Candidate]) -> float | None:
+    """The further starts often end in the very partition that was scored when k was chosen."""
+    segments = found.segments.get(ONLY_COHORT, {}).values()
+    sizes, inertia = [segment.size for segment in segments], sum(segment.scatter for segment in segments)
+    same = (c for c in candidates if c.cluster_sizes == sizes and math.isclose(c.inertia, inertia, rel_tol=1e-11))
+    return next((candidate.silhouette for candidate in same), None)
+
+
+def kmeans_phase(run: TableStore, settings: RunSettings = RunSettings(), space: CleanSpace | None = None) -> Report:
     """Choose k, segment by K-Means, name the segments, and store them with a summary document."""
-    space = CleanSpace.of(_flagged_features(run))
+    space = space or clean_space(run)
     candidates = segmentation.score_candidates(space.points, settings.selection, settings.exact)
     if not candidates:
         log.warning("too few distinct advertisers for K-Means; its columns stay null")
     ks = {cohort: segmentation.chosen(scored).k for cohort, scored in candidates.items()}
     found = segmentation.kmeans_segments(space, ks, settings.selection)
-    summary = Summary.of(found, space.scaler.features, archetypes.FULL_WORDING, settings)
+    scored = candidates.get(ONLY_COHORT, [])
+    summary = Summary.of(found, space.scaler.features, archetypes.FULL_WORDING, settings, _known_silhouette(found, scored))
     _store_segments(run, "kmeans", found, summary)
     document = summary.document(
         method="K-Means", k_selection=settings.selection.describe(), k_min_floor=min(settings.selection.ks)
     )
     files.write_json(run.spark, run.path(KMEANS_SUMMARY), document)
     return {
-        "k": len(summary.clean_sizes) or None,
-        "silhouette": summary.silhouette,
-        "candidates": [candidate._asdict() for candidate in candidates.get(ONLY_COHORT, [])],
+        "quality": summary.quality,
+        "candidates": [candidate._asdict() for candidate in scored],
     }
 
 
@@ -138,19 +152,17 @@ def _ward_k(table: DataFrame, settings: RunSettings) -> int:
     return table.agg(F.count_distinct("kmeans_cluster")).first()[0] or segmentation.DEFAULT_WARD_K
 
 
-def ward_phase(run: TableStore, settings: RunSettings = RunSettings()) -> Report:
+def ward_phase(run: TableStore, settings: RunSettings = RunSettings(), space: CleanSpace | None = None) -> Report:
     """Segment by Ward's method at the caller's k, else that of K-Means, else 5; otherwise as K-Means."""
-    table = _flagged_features(run)
-    space, k = in_parallel(run.spark, lambda: CleanSpace.of(table), lambda: _ward_k(table, settings))
+    space, k = space or clean_space(run), _ward_k(run.read(FEATURE_TABLE), settings)
     found, last_merges = segmentation.ward_segments(space, k, settings.density.cells, settings.exact)
     summary = Summary.of(found, space.scaler.features, archetypes.BRIEF_WORDING, settings)
-    if summary.separation and summary.separation.degenerate:
+    if summary.quality.get("degenerate"):
         log.warning("degenerate split: the smallest Ward cluster has %d members", min(summary.clean_sizes.values()))
     _store_segments(run, "hier", found, summary)
     files.write_json(run.spark, run.path(WARD_SUMMARY), summary.document(method="Agglomerative (Ward)"))
     return {
-        "k": len(summary.clean_sizes) or None,
-        "silhouette": summary.silhouette,
+        "quality": summary.quality,
         "dendrogram": segmentation.dendrogram(last_merges, k),
     }
 
@@ -159,30 +171,22 @@ def validate(
     run: TableStore,
     settings: RunSettings = RunSettings(),
     methods: Mapping[str, str] = METHOD_COLUMNS,
-    known_silhouettes: Mapping[str, float | None] | None = None,
+    known_quality: Mapping[str, Report] | None = None,
 ) -> Report:
     """Score the stored segmentations over the non-outliers that they label, and measure their agreement.
 
-    ``methods`` names up to two label columns; an absent one is skipped. Silhouettes are the costly part,
-    so those that the caller already knows, by column, are not computed again.
+    ``methods`` names up to two label columns; an absent one is skipped. Scoring is the costly part, so a
+    method whose quality the caller already knows is not scored again.
     """
     table = dashboard.with_default_flags(run.read(FEATURE_TABLE))
-    columns = [column for column in methods.values() if column in table.columns]
-    scored = table.where(IS_CLEAN).dropna(how="all", subset=columns) if columns else table.limit(0)
-    scaler = Scaler.fit(scored)
-    rows, width, known = scaler.vectorize(scored), len(scaler.features), known_silhouettes or {}
-    labellings = validity.measure_labellings(rows, columns, width)
-    unknown = {column: segments for column, segments in labellings.items() if column not in known}
-    silhouettes, separation, overlaps = in_parallel(
-        run.spark,
-        lambda: {**known, **validity.silhouettes(rows, unknown, width, settings.exact)},
-        lambda: validity.separation(rows, labellings),
-        lambda: Overlaps.count(scored, *labellings) if len(labellings) == 2 else None,
-    )
-    metrics = {
-        method: {"silhouette": silhouettes[column], **separation[column]._asdict()} if column in labellings else {}
-        for method, column in methods.items()
-    }
+    stored = {method: column for method, column in methods.items() if column in table.columns}
+    scored = table.where(IS_CLEAN).dropna(how="all", subset=list(stored.values()))
+    metrics = {**{method: {} for method in methods}, **(known_quality or {})}
+    if unscored := {column: method for method, column in stored.items() if not metrics[method]}:
+        for column, quality in _score(scored, list(unscored), settings.exact).items():
+            metrics[unscored[column]] = quality
+    compared = [column for method, column in stored.items() if metrics[method]]
+    overlaps = Overlaps.count(scored, *compared) if len(compared) == 2 else None
     metrics["ari"] = overlaps and overlaps.adjusted_rand()
     metrics["verdict"] = overlaps and overlaps.verdict()
     metrics["pct_agreement"] = overlaps and overlaps.agreement()
@@ -190,6 +194,18 @@ def validate(
     return metrics
 
 
+def _score(features: DataFrame, columns: Sequence[str], exact: bool) -> dict[str, Report]:
+    scaler = Scaler.fit(features)
+    rows = scaler.vectorize(features)
+    labellings = validity.measure_labellings(rows, columns, scaler.width)
+    silhouettes, separation = in_parallel(
+        rows.sparkSession,
+        lambda: validity.silhouettes(rows, labellings, scaler.width, exact),
+        lambda: validity.separation(rows, labellings),
+    )
+    return {name: {"silhouette": silhouettes[name], **separation[name]._asdict()} for name in labellings}
+
+
 def export_dashboard(run: TableStore) -> DataFrame:
     """Store the agreement and display columns with the features, and export the dashboard's table."""
     table = dashboard.with_display_columns(dashboard.with_agreement(_flagged_features(run)))

@@ -72,7 +72,7 @@ class SegmentModel(NamedTuple):
         """Learn from the rows whose label is set."""
         labelled = features.dropna(subset=label)
         scaler = Scaler.fit(labelled, reusable=True)
-        segments = measure_segments(scaler.vectorize(labelled), [label], len(scaler.features))[label]
+        segments = measure_segments(scaler.vectorize(labelled), [label], scaler.width)[label]
         return cls(scaler, centres_of(segments))
 
     def save(self, run: TableStore) -> None:

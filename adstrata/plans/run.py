@@ -5,12 +5,15 @@ from __future__ import annotations
 import logging
 import time
 import uuid
+from collections.abc import Callable
+from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.operators.dashboard import dashboard_view
 from adstrata.operators.features import FeatureInputs
+from adstrata.operators.segmentation import CleanSpace
 from adstrata.plans import phases
 from adstrata.plans.settings import FEATURE_TABLE, RunSettings
 from adstrata.runtime import in_parallel, small_frame
@@ -51,8 +54,9 @@ class Run:
 
     def resume(self, stop_after: str = PHASES[-1]) -> Run:
         """Run the phases that are not finished yet."""
+        shared_space = cache(partial(phases.clean_space, self.store))
         for name in PHASES[len(self.finished()) : PHASES.index(stop_after) + 1]:
-            self.run_phase(name)
+            self._run(name, shared_space)
         return self
 
     def finished(self) -> dict[str, dict[str, Any]]:
@@ -67,11 +71,14 @@ class Run:
 
     def run_phase(self, name: str) -> phases.Report:
         """Run one phase on what is stored, replacing its earlier columns and files."""
+        return self._run(name, partial(phases.clean_space, self.store))
+
+    def _run(self, name: str, space: Callable[[], CleanSpace]) -> phases.Report:
         steps = {
             "features": lambda: phases.feature_phase(self.tables, self.store, self.settings),
             "outliers": lambda: phases.outlier_phase(self.store, self.settings),
-            "kmeans": lambda: phases.kmeans_phase(self.store, self.settings),
-            "ward": lambda: phases.ward_phase(self.store, self.settings),
+            "kmeans": lambda: phases.kmeans_phase(self.store, self.settings, space()),
+            "ward": lambda: phases.ward_phase(self.store, self.settings, space()),
             "validation": self._validate_and_export,
         }
         basis, started = self._basis(name), time.perf_counter()
@@ -91,6 +98,7 @@ class Run:
         """The run in one row; the figures of unfinished phases are null."""
         finished = self.finished()
         features, outliers, kmeans, ward, validation = (finished.get(n, {}).get("report", {}) for n in PHASES)
+        kmeans, ward = kmeans.get("quality", {}), ward.get("quality", {})
         figures = (
             features.get("advertisers"),
             outliers.get("outliers"),
@@ -106,11 +114,11 @@ class Run:
 
     def _validate_and_export(self) -> phases.Report:
         finished = self.finished()
-        columns = {"kmeans": "kmeans_cluster", "ward": "hier_cluster"}
-        known = {columns[name]: finished[name]["report"]["silhouette"] for name in columns if name in finished}
+        methods = {"kmeans": "kmeans", "ward": "hierarchical"}
+        known = {methods[name]: finished[name]["report"]["quality"] for name in methods if name in finished}
         metrics, _ = in_parallel(
             self.spark,
-            lambda: phases.validate(self.store, self.settings, known_silhouettes=known),
+            lambda: phases.validate(self.store, self.settings, known_quality=known),
             lambda: phases.export_dashboard(self.store),
         )
         return metrics

@@ -11,7 +11,6 @@ from adstrata.operators import archetypes, validity
 from adstrata.operators.archetypes import Archetype, Wording
 from adstrata.operators.points import ONLY_COHORT
 from adstrata.operators.segmentation import IS_CLEAN, Segmentation
-from adstrata.operators.validity import Separation
 from adstrata.plans.settings import RunSettings
 from adstrata.runtime import in_parallel, small_frame
 
@@ -34,34 +33,43 @@ class Summary(NamedTuple):
     """Everything that is said about one region's segmentation."""
 
     features: Sequence[str]
-    silhouette: float | None
-    separation: Separation | None
+    quality: dict[str, Any]
     archetypes: dict[int, Archetype]
     clean_sizes: dict[int, int]
     outliers: dict[int | None, int]
     top_spenders: dict[int, list[dict[str, Any]]]
 
     @classmethod
-    def of(cls, found: Segmentation, features: Sequence[str], wording: Wording, settings: RunSettings) -> Summary:
-        """Score and name the segments; the parts are independent and run at the same time."""
-        clean, segments = found.rows.where(IS_CLEAN), found.segments.get(ONLY_COHORT, {})
+    def of(
+        cls,
+        found: Segmentation,
+        features: Sequence[str],
+        wording: Wording,
+        settings: RunSettings,
+        silhouette: float | None = None,
+    ) -> Summary:
+        """Score and name the segments, all parts at the same time. A known ``silhouette`` is kept."""
+        clean, segments = found.clean, found.segments.get(ONLY_COHORT, {})
         labellings = {"segment": segments} if segments else {}
+        unscored = labellings if silhouette is None else {}
         names, silhouettes, separation, outliers, spenders = in_parallel(
             clean.sparkSession,
             lambda: archetypes.name_segments(
                 clean, "segment", labellings, features, wording, settings.region, settings.forest
             ),
-            lambda: validity.silhouettes(clean, labellings, len(features), settings.exact),
+            lambda: validity.silhouettes(clean, unscored, len(features), settings.exact),
             lambda: validity.separation(clean, labellings),
             lambda: dict(found.rows.where(f"NOT {IS_CLEAN}").groupBy("segment").count().collect()),
             lambda: _top_spenders(clean),
         )
         sizes = {number: segment.size for number, segment in segments.items()}
-        return cls(features, silhouettes.get("segment"), separation.get("segment"), names, sizes, outliers, spenders)
+        silhouette = silhouettes.get("segment", silhouette)
+        quality = {"silhouette": silhouette, **separation["segment"]._asdict()} if segments else {}
+        return cls(features, quality, names, sizes, outliers, spenders)
 
     def document(self, **about: Any) -> dict[str, Any]:
         """The nested summary: metadata, which begins with ``about``, and one entry per cluster."""
-        quality = {"silhouette": self.silhouette, **(self.separation._asdict() if self.separation else {})}
+        quality = self.quality
         metadata = {
             **about,
             "k": len(self.clean_sizes),

@@ -33,7 +33,7 @@ def _stored_segments(run: TableStore, prefix: str) -> DataFrame:
 def kmeans_fixed_k(spark: SparkSession, folder: str) -> DataFrame:
     """All advertisers in five K-Means segments, with each one's distance to its segment's mean."""
     space = CleanSpace.of(with_default_flags(feature_table(spark, folder)))
-    rows, segments = segmentation.kmeans_segments(space, dict.fromkeys(space.points.sizes, FIXED_K))
+    rows, _, segments = segmentation.kmeans_segments(space, dict.fromkeys(space.points.sizes, FIXED_K))
     distance = centre_distance(centres_of(segments), "segment")
     return rows.select(ADVERTISER, F.col("segment").alias("kmeans_cluster"), distance.alias("centre_distance"))
 

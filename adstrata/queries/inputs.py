@@ -88,7 +88,7 @@ class LabelledSpace(NamedTuple):
 
     @property
     def width(self) -> int:
-        return len(self.scaler.features)
+        return self.scaler.width
 
     def segments(self, *labellings: str) -> validity.Labellings:
         return validity.measure_labellings(self.rows, labellings, self.width)
