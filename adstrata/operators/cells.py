@@ -30,7 +30,6 @@ from pyspark.sql import functions as F
 from adstrata.functions import arrays
 from adstrata.functions.vectors import lookup, stable_uniform
 
-MAX_CELLS = 8_192
 SAMPLE_PER_CELL = 32
 MIN_SAMPLE = 1_024
 PIVOT_STEPS = 8
@@ -46,11 +45,12 @@ class CellSettings:
     """How space is divided. Only ``max_visits`` affects results: it makes a search approximate."""
 
     cell_points: int = 2_048
+    max_cells: int = 8_192
     seed: int = 0
     max_visits: int | None = None
 
     def cell_count(self, points: int) -> int:
-        return min(MAX_CELLS, max(1, round(points / self.cell_points)))
+        return min(self.max_cells, max(1, round(points / self.cell_points)))
 
 
 class _Cells(NamedTuple):

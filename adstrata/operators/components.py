@@ -7,11 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.runtime import materialize_counting
+from adstrata.runtime import store_observing, write_aside
 
 HOPS_PER_PASS = 3
 
 
+def _stored(frame: DataFrame, condition: str) -> tuple[DataFrame, int]:
+    return store_observing(frame, f"count_if({condition})", write_aside)
+
+
 def _renamed(frame: DataFrame, column: str, links: DataFrame) -> DataFrame:
     """Replace the nodes in a column by their parents, and note in ``linked`` which had one."""
     parents = links.selectExpr("cohort", f"id AS {column}", "parent AS successor")
@@ -26,12 +30,12 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     Roots have no row. Every pass multiplies the distance that a link spans, and links that have arrived
     are set aside, so the few roots do not become hot join keys pass after pass.
     """
-    links, moving = materialize_counting(links.withColumn("linked", F.lit(True)), "linked")
+    links, moving = _stored(links.withColumn("linked", F.lit(True)), "linked")
     while moving:
         jumped = links.where("linked")
         for _ in range(HOPS_PER_PASS):
             jumped = _renamed(jumped, "parent", links)
-        links, moving = materialize_counting(jumped.unionByName(links.where("NOT linked")), "linked")
+        links, moving = _stored(jumped.unionByName(links.where("NOT linked")), "linked")
     return links.select("cohort", "id", "parent")
 
 
@@ -46,7 +50,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         downward = edges.where("source != target").selectExpr(
             "cohort", "greatest(source, target) AS source", "least(source, target) AS target"
         )
-        edges, remaining = materialize_counting(downward.distinct(), "true")
+        edges, remaining = _stored(downward.distinct(), "true")
         if not remaining:
             break
         hooks = edges.groupBy("cohort", F.col("source").alias("id")).agg(F.min("target").alias("parent"))

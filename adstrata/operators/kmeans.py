@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -24,6 +25,8 @@ from adstrata.operators.points import Points
 
 log = logging.getLogger(__name__)
 
+SPARE_CENTRES = 3
+
 
 @dataclass(frozen=True)
 class KMeansSettings:
@@ -99,16 +102,39 @@ def _advance(start: _Start, sums: np.ndarray, settings: KMeansSettings) -> Parti
 
 def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
     """Greedy k-means++: draw a few points by squared distance, and keep the one that helps most."""
-    centres = [vectors[random.choice(len(vectors), p=weights / weights.sum())]]
-    squares = arrays.squared_norms(vectors - centres[0])
     norms = arrays.squared_norms(vectors)
-    while len(centres) < k and squares.any():
+    squares, odds, chosen = np.inf, weights, []
+    while len(chosen) < k and odds.any():
+        ladder = odds.cumsum()
+        drawn = ladder.searchsorted(random.random(2 + int(np.log(k)) if chosen else 1) * ladder[-1], "right")
+        trials = np.minimum(norms + norms[drawn, None] - 2 * vectors[drawn] @ vectors.T, squares)
+        best = (trials @ weights).astype(np.float32).argmin()
+        chosen.append(drawn[best])
+        squares = np.where(trials[best] > 1e-13 * norms, trials[best], 0)
         odds = weights * squares
-        drawn = random.choice(len(vectors), 2 + int(np.log(k)), p=odds / odds.sum())
-        trials = norms + norms[drawn, None] - 2 * vectors[drawn] @ vectors.T
-        centres.append(vectors[drawn[(np.minimum(trials, squares) @ weights).round(6).argmin()]])
-        squares = np.minimum(squares, arrays.squared_norms(vectors - centres[-1]))
-    return np.array(centres)
+    return vectors[chosen]
+
+
+def _thinned_out(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray, k: int) -> np.ndarray:
+    """Reduce spare centres to k, each time merging the two clusters whose union adds least inertia."""
+    moments = np.column_stack([vectors, np.ones(len(vectors))]) * weights[:, None]
+    sums = arrays.group_sums(moments, arrays.nearest_rows(vectors, centres), len(centres))
+    sums = sums[sums[:, -1] > 0]
+    while len(sums) > k:
+        means, inverse = sums[:, :-1] / sums[:, -1:], 1 / sums[:, -1]
+        added = np.square(means[:, None] - means).sum(axis=2) / np.add.outer(inverse, inverse)
+        np.fill_diagonal(added, np.inf)
+        kept, merged = np.unravel_index(added.round(9).argmin(), added.shape)
+        sums[kept] += sums[merged]
+        sums = np.delete(sums, merged, axis=0)
+    return sums[:, :-1] / sums[:, -1:]
+
+
+def _settle_start(vectors: np.ndarray, weights: np.ndarray, k: int, number: int, settings: KMeansSettings) -> np.ndarray:
+    """Every other start begins with spare centres, which avoids optima that plain seeding gets stuck in."""
+    random = np.random.default_rng([settings.seed, k, number])
+    seeds = _spread_out(vectors, weights, k * SPARE_CENTRES if number % 2 else k, random)
+    return arrays.lloyd(vectors, weights, _thinned_out(vectors, weights, seeds, k), settings.max_passes)
 
 
 def _seed_starts(
@@ -116,17 +142,16 @@ def _seed_starts(
 ) -> list[_Start]:
     """Settle every start on its cohort's coreset, spread over lanes; starts that end alike count once."""
     tasks = points.frame.sparkSession.sparkContext.defaultParallelism
-    lanes = max(1, min(starts, tasks // len(ks)))
+    lanes = min(starts, tasks)
 
     def settle(lane: pa.Table) -> pa.Table:
-        lane = lane.sort_by("id")
-        cohort, vectors, weights = lane["cohort"][0].as_py(), arrays.matrix(lane["vec"]), lane["weight"].to_numpy()
-        found = []
-        for k, number in [(k, n) for k in ks[cohort] for n in range(starts)][lane["lane"][0].as_py() % lanes :: lanes]:
-            seeds = _spread_out(vectors, weights, k, np.random.default_rng([settings.seed, k, number]))
-            centres = arrays.lloyd(vectors, weights, seeds, settings.max_passes)
-            found.append({"cohort": cohort, "k": k, "number": number, "centres": centres.ravel()})
-        return pa.Table.from_pylist(found)
+        cohort, own, lane = lane["cohort"][0].as_py(), lane["lane"][0].as_py() % lanes, lane.sort_by("id")
+        vectors, weights = arrays.matrix(lane["vec"]), lane["weight"].to_numpy()
+        found = [
+            (cohort, k, number, _settle_start(vectors, weights, k, number, settings).ravel())
+            for k, number in list(product(ks[cohort], range(starts)))[own::lanes]
+        ]
+        return pa.table(list(zip(*found)), ["cohort", "k", "number", "centres"])
 
     lanes_of = {cohort: list(range(i * lanes, (i + 1) * lanes)) for i, cohort in enumerate(ks)}
     settled = (

@@ -29,7 +29,7 @@ from adstrata.operators.cells import CellSettings
 from adstrata.operators.components import follow_to_roots
 from adstrata.operators.points import TOLERANCE, Points
 from adstrata.operators.ranking import with_positions
-from adstrata.runtime import materialize, materialize_counting
+from adstrata.runtime import materialize, store_observing
 
 log = logging.getLogger(__name__)
 
@@ -203,7 +203,7 @@ def _merge_all(points: Points, settings: CellSettings) -> DataFrame:
             log.debug("Ward sweep %d starts from %d clusters", len(merges), count)
             swept = _sweep(clusters, cohort, count, replace(settings, seed=settings.seed + len(merges)))
             slim = swept.withColumn("vec", F.expr("if(left_id IS NULL, vec, NULL)"))
-            outcomes, count = materialize_counting(slim, "left_id IS NULL")
+            outcomes, count = store_observing(slim, "count_if(left_id IS NULL)")
             merges.append(outcomes.where("left_id IS NOT NULL"))
             clusters = outcomes.where("left_id IS NULL").select(*clusters.columns)
     return reduce(DataFrame.unionByName, merges).selectExpr(*_MERGE_COLUMNS)

@@ -64,15 +64,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def _materialize_observing(frame: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
-    observation = Observation()
-    stored = materialize(frame.observe(observation, F.expr(f"{aggregate} AS result")))
-    return stored, observation.get["result"] or 0
+def write_aside(frame: DataFrame) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, so that the optimizer knows its real size.
+
+    A checkpoint inherits the size estimate of its plan, and each join multiplies such estimates. In a loop
+    of self-joins they soon have millions of digits, and planning grinds to a halt.
+    """
+    folder = fresh_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_counting(frame: DataFrame, condition: str) -> tuple[DataFrame, int]:
-    """`materialize` a frame and, in the same pass, count the rows that meet a SQL condition."""
-    return _materialize_observing(frame, f"count_if({condition})")
+def store_observing(
+    frame: DataFrame, total: str, store: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, int]:
+    """Store a frame and, in the same pass, compute a whole-number SQL aggregate over it."""
+    observation = Observation()
+    stored = store(frame.observe(observation, F.expr(f"{total} AS total")))
+    return stored, observation.get["total"] or 0
 
 
 def key_set(frame: DataFrame, key: str) -> DataFrame:
@@ -82,7 +91,7 @@ def key_set(frame: DataFrame, key: str) -> DataFrame:
     is left to a shuffle join, whose hot keys adaptive execution splits.
     """
     distinct = frame.select(key).where(F.isnotnull(key)).distinct()
-    keys, size = _materialize_observing(distinct, f"sum(octet_length(`{key}`) + {_ROW_OVERHEAD_BYTES})")
+    keys, size = store_observing(distinct, f"sum(octet_length(`{key}`) + {_ROW_OVERHEAD_BYTES})")
     return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.hint("merge")
 
 

@@ -29,7 +29,7 @@ NULL_WORDS = (
 WHOLE_FILE_BYTES = 16 << 20
 MAX_LARGE_FILES = 1_000_000
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _WANTED = {source: schema.names for source, schema in REPORT_SOURCES.items()}
@@ -120,14 +120,14 @@ class Export(NamedTuple):
 
     def header_audit(self) -> DataFrame:
         """For each source and column name, how many files have it and what the load will do with it."""
+        in_header = "array_contains(header, column_name)"
         counted = (
             _of_report(self.files)
             .withColumn("column_name", F.explode(F.array_union(_wanted(), "header")))
             .groupBy("source_name", "column_name")
-            .agg(
-                F.count("*").alias("files_total"),
-                F.expr("count_if(array_contains(header, column_name)) AS files_with_column"),
-            )
+            .agg(F.count("*").alias("files_total"), F.expr(f"count_if({in_header}) AS files_with_column"))
+            # Every file lists the wanted columns, so the greatest count is that of the source's files.
+            .withColumn("files_total", F.max("files_total").over(Window.partitionBy("source_name")))
         )
         verdict = (
             F.when(~F.array_contains(_wanted(), F.col("column_name")), "dropped")

@@ -20,11 +20,6 @@ def small_tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture(scope="session")
-def tiny_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-
-
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))

@@ -10,17 +10,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from adstrata.schema import INPUT_TABLES
 
-ODD_NUMBERS = [None, "", "0", "-0", " 40 ", "+7.5", "-3", "1.2e+04", "5.", ".5", " 12\t", "7\n", "1,200", "$5"]
+ODD_NUMBERS = [None, "", "0", "-0", " 40 ", "+7.5", "-3", "1.2e+04", "5.", ".5", "\u00a012\t", "7\n", "1,200", "$5"]
 ODD_NUMBERS += ["4d", "1_000", "NaN", "inf", "1e999", "0x10", "٤٢", "1 2"]
 IMPRESSIONS = [None, "", "0", "0-0", "500 - 1500", "≥10000000", ">= 4000", "≥≥900", "≥ =5", "≥-5", "2e4", "-70"]
-IMPRESSIONS += ["1-5-9", "3e-2", "12,000", ">5000", "8000-", " 7000-8000\t", "+1-+3", "1e999-1", "10k-100k"]
+IMPRESSIONS += ["1-5-9", "3e-2", "12,000", ">5000", "8000-", "\u00a07000-8000\t", "+1-+3", "1e999-1", "10k-100k"]
 AGES = [None, "", "Not targeted", "Not targeted ", "Unknown age", "18-24, 25-34, Unknown age", "18-24,18-24"]
 AGES += ["35-44, 55-64, ≥65", "18-24, 45-54, 65+", " 55-64 ,\t≥65", "25-34,35-44,", "18-24; 25-34", ",,"]
-GENDERS = [None, "", "Not targeted", "Male", "Female", "female", "Male,Male", "Female, Male", " Female\t"]
+GENDERS = [None, "", "Not targeted", "Male", "Female", "female", "Male,Male", "Female,\u00a0Male", " Female\t"]
 GENDERS += ["Female, Unknown gender", "Not Male"]
 PLACES = ["California,United States", "CALIFORNIA", "Baja california,Mexico", "California,,", "CA-,CA- (x),California"]
-PLACES += ["CA-3 (old map), CA-3 ,CA-03,ca-3,California", "CA-1 (a, CA-2),California,TX-9,Texas"]
-PLACES += [None, "", " ", "Califórnia", "CALİFORNIA", "West Virginia,VA-2", "Arkansas", "Kansas", "Guam"]
+PLACES += ["CA-3 (old map),\u00a0CA-3 ,CA-03,ca-3,California", "CA-1 (a, CA-2),California,TX-9,Texas"]
+PLACES += [None, "", " ", "Califórnia", "CALİFORNIA", "West Virginia,VA-2", "Arkansas", "\u212aansas", "Guam"]
 WEEKS = ["2024-01-01", "2024-01-03", "2024-01-07", "2024-01-08", "2024-02-29", "2023-02-29", "2024-1-8", None]
 WEEKS += ["", "01/08/2024", " 2024-01-08", "2024-01-08 00:00:00"]
 NAMES = [None, " padded ", 'Quote "and", comma', "Line\nbreak", "Back\\slash\\", "Café 東京", "Shared", "Shared"]
