@@ -43,18 +43,20 @@ def rounding_slack(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return 1e-13 * (squared_norms(left) + squared_norms(right).max())
 
 
-def squared_distance_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+def squared_distance_chunks(
+    left: np.ndarray, right: np.ndarray, precision: type = np.float64
+) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances from successive left rows to all right rows, by one matrix product per chunk.
 
-    The product is fast but rounds, so callers that compare distances shortlist with `rounding_slack`
-    and then measure the shortlist directly. Rounding leans downward: equal points never get a positive
-    value. Each chunk is overwritten by the next.
+    The product is fast but rounds, and is made to err downward: a value is never above the truth, and
+    equal points never get a positive one. Callers that compare distances draw up a shortlist and measure
+    that directly. Each chunk is overwritten by the next.
     """
-    lean = 1 - 4e-15
-    wide_left = np.column_stack([left, squared_norms(left) * lean, np.ones(len(left))])
-    wide_right = np.vstack([-2 * right.T, np.ones(len(right)), squared_norms(right) * lean])
+    lean = 1 - (left.shape[1] + 6) * float(np.finfo(precision).eps)
+    wide_left = np.column_stack([left, squared_norms(left) * lean, np.ones(len(left))]).astype(precision)
+    wide_right = np.vstack([-2 * right.T, np.ones(len(right)), squared_norms(right) * lean]).astype(precision)
     step = max(MIN_CHUNK_ROWS, CHUNK_PAIRS // len(right))
-    buffer = np.empty((min(step, len(left)), len(right)))
+    buffer = np.empty((min(step, len(left)), len(right)), precision)
     for start in range(0, len(left), step):
         rows = slice(start, min(start + step, len(left)))
         yield rows, np.matmul(wide_left[rows], wide_right, out=buffer[: rows.stop - start])

@@ -7,7 +7,7 @@ order, and the tree is the greedy one (Murtagh, 1983).
 Each sweep divides the clusters into blocks and uses the spatial self-join to find, for every cluster, a
 height below which nothing *outside* its block can claim it. Blocks then merge on their own, level upon
 level, for as long as those bounds prove the merges right, and mutual pairs that straddle two blocks are
-merged afterwards. A sweep typically leaves a third of the clusters.
+merged afterwards. A sweep typically leaves a third to a half of the clusters.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,67 +30,88 @@ from adstrata.operators.cells import CellSettings
 from adstrata.operators.components import follow_to_roots
 from adstrata.operators.points import TOLERANCE, Points
 from adstrata.operators.ranking import with_positions
-from adstrata.runtime import materialize, store_observing
+from adstrata.runtime import materialize, small_frame, store_observing
 
 log = logging.getLogger(__name__)
 
 # Heights that agree to 11 decimals tie, and the pair with the smaller ids goes first.
 LEVELS_PER_UNIT = 1e11
 # A cluster looks this many times its nearest height beyond its block, to clear later merges as well.
-LOOK_AHEAD = 3.0
+LOOK_AHEAD = 2.0
+# Borders between cells hold merges up, so cells grow to this multiple while every core still has one.
+MAX_CELL_GROWTH = 4
 MICRO_CLUSTERS = 2_048
 
 _SIGHTINGS = "home int, cohort string, id string, weight bigint, vec array<double>, outside double, rival string"
 # After a sweep a cluster either lives on with a ``vec``, or was absorbed by ``left_id`` at some ``height``.
 _OUTCOMES = (
-    "cohort string, id string, weight bigint, vec array<double>, rival string,"
+    "home int, cohort string, id string, weight bigint, vec array<double>, rival string,"
     " left_id string, left_size bigint, height double"
 )
-_MERGE_COLUMNS = ("cohort", "left_id", "id AS right_id", "height", "left_size", "weight AS right_size")
+_MERGES = "cohort string, left_id string, right_id string, height double, left_size bigint, right_size bigint, site string"
 
 
 def _level(heights: np.ndarray) -> np.ndarray:
     return np.rint(heights * LEVELS_PER_UNIT)
 
 
-def _nearest(
-    means: np.ndarray, sizes: np.ndarray, other_means: np.ndarray, other_sizes: np.ndarray, own: np.ndarray | None
-) -> tuple[np.ndarray, np.ndarray]:
-    """For each cluster the first other cluster of least height, not counting its ``own`` index there."""
-    slack = arrays.rounding_slack(means, other_means) * sizes
-    shortlist = []
-    for rows, costs in arrays.squared_distance_chunks(means, other_means):
-        costs /= np.add.outer(0.5 / sizes[rows], 0.5 / other_sizes)
-        if own is not None:
-            costs[np.arange(len(costs)), own[rows]] = np.inf
-        limit = (np.sqrt(costs.min(axis=1).clip(0) + 4 * slack[rows]) + TOLERANCE) ** 2
-        shortlist.append(np.flatnonzero(costs <= limit[:, None]) + rows.start * len(other_means))
-    near, far = np.divmod(np.concatenate(shortlist), len(other_means))
-    squares = arrays.squared_norms(means[near] - other_means[far])
-    heights = np.sqrt(squares / (0.5 / sizes[near] + 0.5 / other_sizes[far]))
-    if own is not None:
-        heights[far == own[near]] = np.inf
-    order = np.lexsort((far, _level(heights), near))
-    best = order[np.searchsorted(near[order], np.arange(len(means)))]
-    return far[best], heights[best]
-
-
-def _means_and_sizes(clusters: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    return arrays.matrix(clusters["vec"]).copy(), clusters["weight"].to_numpy().astype(float)
+class _Clusters(NamedTuple):
+    """The means and sizes of some clusters of one block."""
+
+    means: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, rows: pa.Table | pa.RecordBatch) -> _Clusters:
+        return cls(arrays.matrix(rows["vec"]).copy(), rows["weight"].to_numpy().astype(float))
+
+    def at(self, index: np.ndarray | slice) -> _Clusters:
+        return _Clusters(self.means[index], self.sizes[index])
+
+    def heights_to(self, partners: _Clusters) -> np.ndarray:
+        return np.sqrt(arrays.squared_norms(self.means - partners.means) / (0.5 / self.sizes + 0.5 / partners.sizes))
+
+    def nearest(self, others: _Clusters, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """For each cluster the first of the others of least height, not counting its ``own`` index there.
+
+        Single-precision lower bounds pick a favourite. Only if the runner-up's bound comes near the
+        favourite's true height are all contenders measured.
+        """
+        if own is not None and len(others.sizes) == 1:
+            return own, np.full(len(own), np.inf)
+        best, heights = np.empty(len(self.sizes), int), np.empty(len(self.sizes))
+        origin = np.median(others.means[:64], axis=0)
+        mine, theirs = ((0.5 / side.sizes).astype(np.float32) for side in (self, others))
+        for rows, bounds in arrays.squared_distance_chunks(self.means - origin, others.means - origin, np.float32):
+            each = np.arange(len(bounds))
+            bounds /= np.add.outer(mine[rows], theirs)
+            if own is not None:
+                bounds[each, own[rows]] = np.inf
+            best[rows] = bounds.argmin(axis=1)
+            heights[rows] = self.at(rows).heights_to(others.at(best[rows]))
+            limits = (heights[rows] * (1 + 1e-6) + TOLERANCE) ** 2
+            bounds[each, best[rows]] = np.inf
+            for close in np.flatnonzero(bounds.min(axis=1) <= limits):
+                row = rows.start + close
+                contenders = np.sort(np.append(np.flatnonzero(bounds[close] <= limits[close]), best[row]))
+                measured = self.at(row).heights_to(others.at(contenders))
+                winner = _level(measured).argmin()
+                best[row], heights[row] = contenders[winner], measured[winner]
+        return best, heights
 
 
 def _horizon(block: pa.RecordBatch) -> dict[str, np.ndarray]:
     """How high each cluster looks, and the distance at which a single point would be that high."""
-    means, sizes = _means_and_sizes(block)
-    horizon = LOOK_AHEAD * _nearest(means, sizes, means, sizes, np.arange(len(means)))[1] + TOLERANCE
-    return {"radius": horizon * np.sqrt(0.5 / sizes + 0.5), "horizon": horizon}
+    clusters = _Clusters.of(block)
+    horizon = LOOK_AHEAD * clusters.nearest(clusters, own=np.arange(len(block)))[1] + TOLERANCE
+    return {"radius": horizon * np.sqrt(0.5 / clusters.sizes + 0.5), "horizon": horizon}
 
 
 def _sight_rivals(residents: pa.RecordBatch, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """At home, each cluster with its horizon; on a visit, its nearest resident if that is lower."""
     vectors, outside, rivals = visitors["vec"], visitors["horizon"], pa.nulls(len(visitors), pa.string())
     if visitors is not residents:
-        nearest, outside = _nearest(*_means_and_sizes(visitors), *_means_and_sizes(residents), None)
+        nearest, outside = _Clusters.of(visitors).nearest(_Clusters.of(residents))
         vectors, rivals = pa.nulls(len(visitors), vectors.type), residents["id"].take(nearest)
     columns = {name: visitors[name] for name in ("home", "cohort", "id", "weight")}
     sightings = pa.record_batch({**columns, "vec": vectors, "outside": outside, "rival": rivals})
@@ -99,7 +121,7 @@ def _sight_rivals(residents: pa.RecordBatch, visitors: pa.RecordBatch) -> Iterat
 def _merge_block(block: pa.Table) -> pa.Table:
     """Merge a block's mutual nearest neighbours for as long as nothing ``outside`` could be lower."""
     block = block.sort_by("id")
-    means, sizes = _means_and_sizes(block)
+    means, sizes = clusters = _Clusters.of(block)
     outside = block["outside"].to_numpy().copy()
     # On equal heights a neighbour beats the outside rival if its index is below the rival's place here.
     has_rival = block["rival"].is_valid().to_numpy(zero_copy_only=False)
@@ -108,9 +130,7 @@ def _merge_block(block: pa.Table) -> pa.Table:
     absorber, left_sizes = np.full(len(block), -1), np.zeros(len(block), np.int64)
     alive = stale = np.arange(len(block))
     while True:
-        found, heights[stale] = _nearest(
-            means[stale], sizes[stale], means[alive], sizes[alive], np.searchsorted(alive, stale)
-        )
+        found, heights[stale] = clusters.at(stale).nearest(clusters.at(alive), own=np.searchsorted(alive, stale))
         nearest[stale] = alive[found]
         levels, limits = _level(heights), _level(outside)
         safe = (levels < limits) | ((levels == limits) & has_rival & (nearest < rival_place))
@@ -128,8 +148,7 @@ def _merge_block(block: pa.Table) -> pa.Table:
     living = absorber < 0
     return pa.table(
         {
-            "cohort": block["cohort"],
-            "id": block["id"],
+            **{name: block[name] for name in ("home", "cohort", "id")},
             "weight": sizes.astype(np.int64),
             "vec": arrays.vector_column(means),
             "rival": block["rival"].take(pa.array(np.arange(len(block)), mask=~(living & has_rival & ~safe))),
@@ -140,7 +159,9 @@ def _merge_block(block: pa.Table) -> pa.Table:
     )
 
 
-def _merged_bound(a: np.ndarray, b: np.ndarray, bound_a: np.ndarray, bound_b: np.ndarray, height: np.ndarray) -> np.ndarray:
+def _merged_bound(
+    a: np.ndarray, b: np.ndarray, bound_a: np.ndarray, bound_b: np.ndarray, height: np.ndarray
+) -> np.ndarray:
     """The least height from a merged cluster to the outside, by the Lance-Williams formula.
 
     The formula is monotone in the outsider's unknown size, so its extremes are size 1 and the limit.
@@ -156,6 +177,7 @@ def _merge_across_blocks(outcomes: DataFrame) -> DataFrame:
     cluster = F.struct("id", "weight", "vec")
     pull = "right.weight / (weight + right.weight)"
     return outcomes.withColumns({"left": F.lag(cluster).over(pair), "right": F.lead(cluster).over(pair)}).selectExpr(
+        "home",
         "cohort",
         "id",
         "weight + coalesce(right.weight, 0) AS weight",
@@ -166,11 +188,17 @@ def _merge_across_blocks(outcomes: DataFrame) -> DataFrame:
     )
 
 
+def _finish(clusters: DataFrame) -> DataFrame:
+    """The last few clusters form one block, which has no outside."""
+    alone = clusters.selectExpr("*", "0 AS home", "double('inf') AS outside", "string(NULL) AS rival")
+    return alone.groupBy("cohort").applyInArrow(_merge_block, _OUTCOMES).drop("rival")
+
+
 def _sweep(clusters: DataFrame, cohort: str, count: int, settings: CellSettings) -> DataFrame:
-    """One outcome row per cluster. The last few clusters form one block, which has no outside."""
-    if settings.cell_count(count) == 1:
-        alone = clusters.selectExpr("*", "double('inf') AS outside", "string(NULL) AS rival")
-        return alone.groupBy("cohort").applyInArrow(_merge_block, _OUTCOMES).drop("rival")
+    """One outcome row per cluster."""
+    per_core = count // clusters.sparkSession.sparkContext.defaultParallelism
+    cell_points = min(max(per_core, settings.cell_points), MAX_CELL_GROWTH * settings.cell_points)
+    settings = replace(settings, cell_points=cell_points)
     sightings = cells.search(
         clusters,
         {cohort: count},
@@ -197,16 +225,32 @@ def _merge_all(points: Points, settings: CellSettings) -> DataFrame:
     if len(points.sizes) > 1:
         raise ValueError("a hierarchy is built for one cohort at a time")
     clusters = points.frame.select("cohort", "id", "weight", "vec")
-    merges = [clusters.limit(0).selectExpr("*", "id AS left_id", "weight AS left_size", "0D AS height")]
-    for cohort, (count, *_) in points.sizes.items():
+    merges = [small_frame(clusters.sparkSession, [], _MERGES)]
+    for cohort, count in points.counts.items():
+        last_block = settings.cell_points
         while count > 1:
-            log.debug("Ward sweep %d starts from %d clusters", len(merges), count)
-            swept = _sweep(clusters, cohort, count, replace(settings, seed=settings.seed + len(merges)))
+            number = len(merges)
+            log.debug("Ward sweep %d starts from %d clusters", number, count)
+            if count <= last_block:
+                swept = _finish(clusters)
+            else:
+                swept = _sweep(clusters, cohort, count, replace(settings, seed=settings.seed + number))
             slim = swept.withColumn("vec", F.expr("if(left_id IS NULL, vec, NULL)"))
             outcomes, count = store_observing(slim, "count_if(left_id IS NULL)")
-            merges.append(outcomes.where("left_id IS NOT NULL"))
+            made = ("cohort", "left_id", "id", "height", "left_size", "weight", f"concat('{number}/', home)")
+            merges.append(outcomes.where("left_id IS NOT NULL").selectExpr(*made))
             clusters = outcomes.where("left_id IS NULL").select(*clusters.columns)
-    return reduce(DataFrame.unionByName, merges).selectExpr(*_MERGE_COLUMNS)
+            last_block = cells.CELLS_PER_BLOCK * settings.cell_points
+    return reduce(DataFrame.union, merges)
+
+
+def _shortcut(merges: pa.Table) -> pa.Table:
+    """Link every cluster that one block absorbed straight to the cluster that it ended up in there."""
+    ends = np.concatenate([merges["right_id"].to_numpy(), merges["left_id"].to_numpy()])
+    names, numbers = np.unique(ends, return_inverse=True)
+    right, left = np.split(numbers, 2)
+    parents = names[arrays.merge_labels(np.arange(len(names)), left, right)[right]]
+    return pa.table({"cohort": merges["cohort"], "id": merges["right_id"], "parent": parents})
 
 
 @dataclass(frozen=True)
@@ -214,6 +258,7 @@ class Hierarchy:
     """The Ward tree of one cohort. A cluster is named by its smallest id.
 
     ``members`` has every row with its leaf as ``point``, and ``merges`` joins the leaves into one cluster.
+    A merge's ``site`` names the sweep and block that made it.
     """
 
     members: DataFrame
@@ -258,7 +303,7 @@ class Hierarchy:
         numbered = with_positions(copies, ["point", "id"])
         firsts = numbered.groupBy("point").agg(F.min("position").alias("first"))
         joined = numbered.join(firsts, "point").selectExpr(
-            "cohort", "point", "id", "0D", "position - first + 1", "1L"
+            "cohort", "point", "id", "0D", "position - first + 1", "1L", "NULL"
         )
         return self.merges.union(joined)
 
@@ -271,10 +316,11 @@ class Hierarchy:
     def cut(self, ks: Sequence[int]) -> DataFrame:
         """Every row with ``clusters``: its cluster at each k, numbered by descending size, then by name."""
         undone = self.last_merges(max(ks) - 1)
-        split_off = F.col("id").isin([merge.right_id for merge in undone])
-        links = self.merges.selectExpr("cohort", "right_id AS id", "left_id AS parent").where(~split_off)
+        split_off = [merge.right_id for merge in undone]
+        kept = self.merges.where(~F.col("right_id").isin(split_off))
+        links = kept.groupBy("site").applyInArrow(_shortcut, "cohort string, id string, parent string")
         roots = follow_to_roots(links).withColumnRenamed("id", "point")
-        root = F.when(split_off, F.col("id")).otherwise(F.coalesce("parent", "point"))
+        root = F.when(F.col("id").isin(split_off), F.col("id")).otherwise(F.coalesce("parent", "point"))
         numbers = lookup(_cluster_numbers(undone, ks), root, "array<int>") if undone else F.lit([0] * len(ks))
         rooted = self.members.join(roots, ["point", "cohort"], "left")
         return rooted.withColumn("clusters", numbers).drop("parent", "point")
