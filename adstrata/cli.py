@@ -124,7 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     commands[_run].add_argument("--ward-k", type=int, help="Ward's k, instead of the one that K-Means chose")
     commands[_run].add_argument("--figures", action="store_true", help="also store the data behind the plots")
     commands[_stream].add_argument("job", choices=STREAM_FEEDS)
-    commands[_stream].add_argument("--every", help="poll at this interval, such as '1 minute', instead of draining once")
+    commands[_stream].add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     commands[_stream].add_argument("--files-per-batch", type=int)
     return parser
 

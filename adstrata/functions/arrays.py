@@ -92,17 +92,19 @@ def lloyd(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, max_step
 
     A centre left without points takes over the point that is farthest from its own centre.
     """
-    moments = np.column_stack([points * weights[:, None], weights])
-    owners = None
+    count, moments = len(centres), np.column_stack([points * weights[:, None], weights])
+    owners = nearest_rows(points, centres)
+    sums = group_sums(moments, owners, count)
     for _ in range(max_steps):
-        previous, owners = owners, nearest_rows(points, centres)
-        if np.array_equal(previous, owners):
-            break
-        sums = group_sums(moments, owners, len(centres))
-        idle = sums[:, -1] == 0
-        centres = np.where(idle[:, None], centres, sums[:, :-1] / np.where(idle, 1, sums[:, -1])[:, None])
+        idle = np.bincount(owners, minlength=count) == 0
+        centres = np.divide(sums[:, :-1], sums[:, -1:], out=centres.copy(), where=~idle[:, None])
         if idle.any():
             centres[idle.argmax()] = points[squared_norms(points - centres[owners]).argmax()]
+        previous, owners = owners, nearest_rows(points, centres)
+        moved = np.flatnonzero(previous != owners)
+        if not len(moved):
+            break
+        sums += group_sums(moments[moved], owners[moved], count) - group_sums(moments[moved], previous[moved], count)
     return centres
 
 

@@ -75,14 +75,16 @@ class Overlaps:
         options = firsts + [None] * (len(seconds) - len(firsts))
         # Overlap is the leading digit of a cost, and each partner's rank is one of the digits after it.
         base = len(firsts) + 1
+        leading = base ** len(seconds)
         costs = [
             [
-                min(rank, len(firsts)) * base ** (len(seconds) - place) - self.counts.get((a, b), 0) * base ** len(seconds)
+                min(rank, len(firsts)) * leading // base**place - self.counts.get((a, b), 0) * leading
                 for rank, a in enumerate(options)
             ]
             for place, b in enumerate(seconds, 1)
         ]
-        return {seconds[row]: firsts[column] for column, row in _cheapest_matching(costs).items() if column < len(firsts)}
+        matched = _cheapest_matching(costs)
+        return {seconds[row]: firsts[column] for column, row in matched.items() if column < len(firsts)}
 
     def agreement(self) -> float | None:
         """The share of rows whose two labels are partners."""

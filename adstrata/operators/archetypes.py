@@ -95,7 +95,8 @@ class Archetype(NamedTuple):
 
 def feature_profile(rows: DataFrame, label: str, features: Sequence[str], region: Region = CALIFORNIA) -> DataFrame:
     """Each segment's mean of each unscaled feature, set against the mean over all labelled rows."""
-    feature = Window.partitionBy("feature")
+    feature, ratio = Window.partitionBy("feature"), F.col("ratio")
+    direction = F.when(ratio > HIGH_RATIO, "HIGH").when(ratio < LOW_RATIO, "LOW").otherwise("AVERAGE")
     return (
         rows.where(F.isnotnull(label))
         .unpivot(F.col(label).alias("segment"), list(features), "feature", "value")
@@ -109,9 +110,7 @@ def feature_profile(rows: DataFrame, label: str, features: Sequence[str], region
             F.try_divide(F.sum("total").over(feature), F.sum("size").over(feature)).alias("overall_mean"),
         )
         .selectExpr("*", "coalesce(try_divide(segment_mean, overall_mean), 1) AS ratio")
-        .selectExpr(
-            "*", f"CASE WHEN ratio > {HIGH_RATIO} THEN 'HIGH' WHEN ratio < {LOW_RATIO} THEN 'LOW' ELSE 'AVERAGE' END AS direction"
-        )
+        .withColumn("direction", direction)
     )
 
 
@@ -141,7 +140,9 @@ def name_segments(
     }
 
 
-def heatmap(rows: DataFrame, label: str, ranking: forest.Ranking, features: Sequence[str], limit: int = 10) -> DataFrame:
+def heatmap(
+    rows: DataFrame, label: str, ranking: forest.Ranking, features: Sequence[str], limit: int = 10
+) -> DataFrame:
     """Each segment's ratio to the average on the most important features."""
     ranks = {feature: rank for rank, (feature, _) in enumerate(ranking[:limit], 1)}
     ranked = feature_profile(rows, label, features).withColumn("importance_rank", lookup(ranks, "feature", "int"))

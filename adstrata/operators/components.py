@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adstrata.functions.arrays import merge_labels
 from adstrata.runtime import store_observing, write_aside
 
 HOPS_PER_PASS = 3
+EDGES_PER_TASK = 100_000
 
 
 def _stored(frame: DataFrame, condition: str) -> tuple[DataFrame, int]:
@@ -39,22 +43,35 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     return links.select("cohort", "id", "parent")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def link_within(edges: DataFrame, *groups: str) -> DataFrame:
+    """`connected_components` of each group of edges on its own, for groups that are known to be small."""
+
+    def link(group: pa.Table) -> pa.Table:
+        ends = np.concatenate([group["source"].to_numpy(), group["target"].to_numpy()])
+        names, numbers = np.unique(ends, return_inverse=True)
+        parents = names[merge_labels(np.arange(len(names)), *np.split(numbers, 2))]
+        links = pa.table({"cohort": pa.repeat(group["cohort"][0], len(names)), "id": names, "parent": parents})
+        return links.filter(parents != names)
+
+    return edges.groupBy("cohort", *groups).applyInArrow(link, "cohort string, id string, parent string")
+
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Link each node of a graph (``cohort``, ``source``, ``target``) to its component's smallest node.
 
-    Nodes hook onto their smallest smaller neighbour, the resulting trees are contracted, and the process
-    repeats on what is left. The smallest node of a component gets no row.
+    Nodes hook onto their smallest smaller neighbour and the resulting trees are contracted, until the
+    edges that are left fit one task. The smallest node of a component gets no row.
     """
-    layers = [edges.limit(0).selectExpr("cohort", "source AS id", "target AS parent")]
+    layers = []
     while True:
         downward = edges.where("source != target").selectExpr(
             "cohort", "greatest(source, target) AS source", "least(source, target) AS target"
         )
         edges, remaining = _stored(downward.distinct(), "true")
-        if not remaining:
+        if remaining <= edges_per_task:
             break
         hooks = edges.groupBy("cohort", F.col("source").alias("id")).agg(F.min("target").alias("parent"))
         layers.append(follow_to_roots(hooks))
         edges = _renamed(_renamed(edges, "source", layers[-1]), "target", layers[-1])
-    links = reduce(DataFrame.unionByName, layers)
-    return follow_to_roots(links) if len(layers) > 2 else links
+    links = reduce(DataFrame.unionByName, layers, link_within(edges))
+    return follow_to_roots(links) if layers else links

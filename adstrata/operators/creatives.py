@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from adstrata.functions import ads as ad
 from adstrata.functions import text
 from adstrata.functions.numeric import flag, or_zero, ratio_or_zero
+from adstrata.functions.vectors import constant
 from adstrata.schema import ADVERTISER, CALIFORNIA, STATE, Region
 
 PLACES = "geo_targeting_included"
@@ -27,14 +28,11 @@ def attributed(rows: DataFrame) -> DataFrame:
 
 def ads_by_region(ads: DataFrame, regions: Sequence[Region]) -> DataFrame:
     """One row per ad and region that it mentions, under ``state_code``, found in a single scan."""
-    folded = F.col("folded_places")
-    hits = [F.when(folded.contains(text.ascii_lower(F.lit(name))), code) for code, name in regions]
-    return (
-        ads.withColumn("folded_places", text.ascii_lower(F.col(PLACES)))
-        .withColumn(STATE, F.explode(F.array(*hits).cast("array<string>")))
-        .where(F.col(STATE).isNotNull())
-        .drop("folded_places")
-    )
+    names = [{"code": code, "name": name.encode().lower().decode()} for code, name in regions]
+    known = constant(names, "array<struct<code:string,name:string>>")
+    mentioned = F.filter(known, lambda region: F.col("folded_places").contains(region["name"]))
+    folded = ads.withColumn("folded_places", text.ascii_lower(F.col(PLACES)))
+    return folded.withColumn(STATE, F.explode(mentioned["code"])).drop("folded_places")
 
 
 def with_cost_metrics(ads: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from adstrata.operators.components import connected_components
 from adstrata.operators.neighbours import NEIGHBOURS, neighbour_graph
 from adstrata.operators.points import TOLERANCE, Points
 from adstrata.operators.ranking import percentiles, value_distribution
-from adstrata.runtime import materialize
+from adstrata.runtime import broadcast_if_few, materialize
 
 ELBOW = None
 RADIUS_SAMPLE_ROWS = 20_000
@@ -91,14 +91,14 @@ def _k_distances(graph: DataFrame) -> DataFrame:
     return graph.where("id = neighbour").selectExpr("cohort", "id", "weight", "k_distance AS value")
 
 
-def _reach(graph: DataFrame, of: DataFrame) -> DataFrame:
+def _reach(points: Points, graph: DataFrame, of: DataFrame) -> DataFrame:
     """For the points whose edges are in ``of``, the least radius at which they have a core neighbour.
 
     A neighbour that is not in the graph was skipped as certainly core, and counts by its distance alone.
     """
     neighbours = _k_distances(graph).selectExpr("cohort", "id AS neighbour", "value AS neighbour_k_distance")
     return (
-        of.join(neighbours, ["neighbour", "cohort"], "left")
+        of.join(broadcast_if_few(neighbours, points.total), ["neighbour", "cohort"], "left")
         .groupBy("cohort", "id", "weight", "k_distance")
         .agg(F.expr("min(greatest(distance, neighbour_k_distance)) AS reach"))
     )
@@ -154,7 +154,7 @@ class Density:
             self._elbows().selectExpr("cohort", "int(NULL) AS level", "elbow_value AS eps")
         )
         counted = (
-            _reach(self.graph, self.graph)
+            _reach(self.points, self.graph, self.graph)
             .join(F.broadcast(radii), "cohort")
             .groupBy("cohort", "level", "eps")
             .agg(
@@ -219,9 +219,9 @@ class Density:
 def _flagged(points: Points, graph: DataFrame, eps: Mapping[str, float]) -> DataFrame:
     radius = lookup(eps, "cohort", "double")
     limit = radius + TOLERANCE
-    not_core = _reach(graph, graph.where(F.col("k_distance") > limit))
+    not_core = _reach(points, graph, graph.where(F.col("k_distance") > limit))
     noise = not_core.where(F.col("reach") > limit).selectExpr("cohort", "id AS point", "true AS noise")
-    marked = points.members().join(noise, ["cohort", "point"], "left")
+    marked = points.members().join(broadcast_if_few(noise, points.total), ["cohort", "point"], "left")
     return marked.withColumns({"is_outlier": flag(F.col("noise")), "eps": radius}).drop("noise", "point")
 
 

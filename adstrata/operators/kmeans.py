@@ -130,7 +130,9 @@ def _thinned_out(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray,
     return sums[:, :-1] / sums[:, -1:]
 
 
-def _settle_start(vectors: np.ndarray, weights: np.ndarray, k: int, number: int, settings: KMeansSettings) -> np.ndarray:
+def _settle_start(
+    vectors: np.ndarray, weights: np.ndarray, k: int, number: int, settings: KMeansSettings
+) -> np.ndarray:
     """Every other start begins with spare centres, which avoids optima that plain seeding gets stuck in."""
     random = np.random.default_rng([settings.seed, k, number])
     seeds = _spread_out(vectors, weights, k * SPARE_CENTRES if number % 2 else k, random)

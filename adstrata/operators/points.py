@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.vectors import lookup, stable_uniform
-from adstrata.runtime import collect_bounded, materialize
+from adstrata.runtime import broadcast_if_few, collect_bounded, materialize
 from adstrata.schema import STATE
 
 ONLY_COHORT = ""
@@ -83,6 +83,11 @@ class Points:
         """The number of distinct points in each cohort."""
         return {cohort: size.points for cohort, size in self.sizes.items()}
 
+    @property
+    def total(self) -> int:
+        """The number of distinct points in all cohorts."""
+        return sum(self.counts.values())
+
     def only(self, cohorts: Iterable[str]) -> Points:
         """The same points without the other cohorts."""
         sizes = {cohort: self.sizes[cohort] for cohort in cohorts}
@@ -94,12 +99,14 @@ class Points:
     def members(self) -> DataFrame:
         """Every row, with the id of its distinct point as ``point``."""
         copied = _with_digest(self.frame.where("weight > 1")).selectExpr(*_DIGEST, "cohort", "id AS point")
-        placed = _with_digest(self.rows).join(copied, [*_DIGEST, "cohort"], "left")
+        copies = sum(min(size.points, size.rows - size.points) for size in self.sizes.values())
+        placed = _with_digest(self.rows).join(broadcast_if_few(copied, copies), [*_DIGEST, "cohort"], "left")
         return placed.selectExpr(f"* EXCEPT (point, {', '.join(_DIGEST)})", "coalesce(point, id) AS point")
 
     def spread(self, results: DataFrame) -> DataFrame:
         """Give every row the results of its distinct point, which are keyed by ``cohort`` and ``id``."""
-        return self.members().join(results.withColumnRenamed("id", "point"), ["cohort", "point"])
+        by_point = broadcast_if_few(results.withColumnRenamed("id", "point"), self.total)
+        return self.members().join(by_point, ["cohort", "point"])
 
     def coreset(self, size: int, seed: int) -> DataFrame:
         """About ``size`` points per cohort at most, reweighted to stand for all, to start a model from.

@@ -102,7 +102,9 @@ def _rescaled(values: Sequence[float]) -> np.ndarray:
     return (np.array(values) - min(values)) / (max(values) - min(values) + _RANGE_GUARD)
 
 
-def _weigh_up(partitions: Sequence[Partition], silhouettes: Sequence[float], settings: SelectionSettings) -> list[Candidate]:
+def _weigh_up(
+    partitions: Sequence[Partition], silhouettes: Sequence[float], settings: SelectionSettings
+) -> list[Candidate]:
     balances = [balance(partition.sizes) for partition in partitions]
     rewards = _rescaled([math.log(k) for k in settings.ks])
     scores = (
@@ -122,20 +124,20 @@ def score_candidates(
     points: Points, settings: SelectionSettings = SelectionSettings(), exact: bool = True
 ) -> dict[str, list[Candidate]]:
     """Try every k on each cohort that has more distinct points than the largest k."""
-    points = points.only(cohort for cohort, size in points.sizes.items() if size.points > max(settings.ks))
-    fits = fit_kmeans(points, dict.fromkeys(points.sizes, settings.ks), settings.trial_starts, settings.kmeans)
+    ks = settings.ks
+    cohorts = [cohort for cohort, count in points.counts.items() if count > max(ks)]
+    fits = fit_kmeans(points, dict.fromkeys(cohorts, ks), settings.trial_starts, settings.kmeans)
     labels = {
-        f"k{k}": nearest_segment({cohort: dict(enumerate(fits[cohort, k].centres)) for cohort in points.sizes})
-        for k in settings.ks
+        f"k{k}": nearest_segment({cohort: dict(enumerate(fits[cohort, k].centres)) for cohort in cohorts}) for k in ks
     }
     sizes = {
-        cohort: {(f"k{k}", n): size for k in settings.ks for n, size in enumerate(fits[cohort, k].sizes)}
-        for cohort in points.sizes
+        cohort: {(f"k{k}", number): size for k in ks for number, size in enumerate(fits[cohort, k].sizes)}
+        for cohort in cohorts
     }
     means = Silhouettes(points.frame.withColumns(labels), list(labels), sizes, points.width).means(exact)
     return {
-        cohort: _weigh_up([fits[cohort, k] for k in settings.ks], [means[cohort, f"k{k}"] for k in settings.ks], settings)
-        for cohort in points.sizes
+        cohort: _weigh_up([fits[cohort, k] for k in ks], [means[cohort, f"k{k}"] for k in ks], settings)
+        for cohort in cohorts
     }
 
 

@@ -12,7 +12,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -154,31 +153,31 @@ def _mean_scores(scores: DataFrame) -> Means:
 def _score_rows(sizes: Sizes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for cohort, rows in arrays.split_by(batch, "cohort"):
-            scored = (_score_segment(rows.filter(pc.equal(rows[name], number)), (name, number), sizes[cohort]) for name, number in sizes[cohort])
-            yield from filter(None, scored)
+            for labelling in {name for name, _ in sizes[cohort]}:
+                if len(labelled := rows.filter(rows[labelling].is_valid())):
+                    yield _score_labelling(labelled, labelling, sizes[cohort])
 
 
-def _score_segment(members: pa.RecordBatch, slot: Slot, sizes: Mapping[Slot, int]) -> pa.RecordBatch | None:
+def _score_labelling(rows: pa.RecordBatch, labelling: str, sizes: Mapping[Slot, int]) -> pa.RecordBatch:
     """The score is null without another segment, and 0 for a lone row or if both distances are 0."""
-    if not len(members):
-        return None
-    totals = dict(zip(sizes, arrays.matrix(members["sums"]).T))
-    rivals = [totals[other] / sizes[other] for other in sizes if other[0] == slot[0] and other != slot]
-    nothing = pa.nulls(len(members), pa.float64())
-    own = totals[slot] / (sizes[slot] - 1) if sizes[slot] > 1 else nothing
-    other, score = (np.min(rivals, axis=0), np.zeros(len(members))) if rivals else (nothing, nothing)
-    if rivals and own is not nothing:
-        np.divide(other - own, np.maximum(own, other), out=score, where=own + other > 0)
+    slots = [(place, number, sizes[name, number]) for place, (name, number) in enumerate(sizes) if name == labelling]
+    places, numbers, members = np.array(slots).T
+    sums, is_own = arrays.matrix(rows["sums"])[:, places], rows[labelling].to_numpy()[:, None] == numbers
+    mates = is_own @ members - 1
+    own, other = sums[is_own] / mates.clip(1), np.where(is_own, np.inf, sums / members).min(axis=1)
+    unrivalled = np.isinf(other)
+    defined = (mates > 0) & ~unrivalled & (own + other > 0)
+    score = np.divide(other - own, np.maximum(own, other), out=np.zeros(len(rows)), where=defined)
     return pa.record_batch(
         {
-            "cohort": members["cohort"],
-            "id": members["id"],
-            "weight": members["weight"].cast("double"),
-            "labelling": pa.repeat(slot[0], len(members)),
-            "segment": members[slot[0]].cast("int32"),
-            "own_distance": own,
-            "other_distance": other,
-            "silhouette": score,
+            "cohort": rows["cohort"],
+            "id": rows["id"],
+            "weight": rows["weight"].cast("double"),
+            "labelling": pa.repeat(labelling, len(rows)),
+            "segment": rows[labelling].cast("int32"),
+            "own_distance": pa.array(own, mask=mates == 0),
+            "other_distance": pa.array(other, mask=unrivalled),
+            "silhouette": pa.array(score, mask=unrivalled),
         }
     )
 

@@ -27,7 +27,7 @@ from adstrata.functions import arrays
 from adstrata.functions.vectors import elementwise, lookup
 from adstrata.operators import cells
 from adstrata.operators.cells import CellSettings
-from adstrata.operators.components import follow_to_roots
+from adstrata.operators.components import follow_to_roots, link_within
 from adstrata.operators.points import TOLERANCE, Points
 from adstrata.operators.ranking import with_positions
 from adstrata.runtime import materialize, small_frame, store_observing
@@ -48,7 +48,9 @@ _OUTCOMES = (
     "home int, cohort string, id string, weight bigint, vec array<double>, rival string,"
     " left_id string, left_size bigint, height double"
 )
-_MERGES = "cohort string, left_id string, right_id string, height double, left_size bigint, right_size bigint, site string"
+_MERGES = (
+    "cohort string, left_id string, right_id string, height double, left_size bigint, right_size bigint, site string"
+)
 
 
 def _level(heights: np.ndarray) -> np.ndarray:
@@ -244,15 +246,6 @@ def _merge_all(points: Points, settings: CellSettings) -> DataFrame:
     return reduce(DataFrame.union, merges)
 
 
-def _shortcut(merges: pa.Table) -> pa.Table:
-    """Link every cluster that one block absorbed straight to the cluster that it ended up in there."""
-    ends = np.concatenate([merges["right_id"].to_numpy(), merges["left_id"].to_numpy()])
-    names, numbers = np.unique(ends, return_inverse=True)
-    right, left = np.split(numbers, 2)
-    parents = names[arrays.merge_labels(np.arange(len(names)), left, right)[right]]
-    return pa.table({"cohort": merges["cohort"], "id": merges["right_id"], "parent": parents})
-
-
 @dataclass(frozen=True)
 class Hierarchy:
     """The Ward tree of one cohort. A cluster is named by its smallest id.
@@ -276,7 +269,7 @@ class Hierarchy:
         Every point joins the nearest of a bounded sample, and the groups enter the hierarchy with their
         true sizes and means.
         """
-        if sum(size.points for size in points.sizes.values()) <= leaves:
+        if points.total <= leaves:
             return cls.build(points)
         seeds = arrays.matrix(points.coreset(leaves, seed).toArrow().sort_by("id")["vec"])
 
@@ -318,7 +311,7 @@ class Hierarchy:
         undone = self.last_merges(max(ks) - 1)
         split_off = [merge.right_id for merge in undone]
         kept = self.merges.where(~F.col("right_id").isin(split_off))
-        links = kept.groupBy("site").applyInArrow(_shortcut, "cohort string, id string, parent string")
+        links = link_within(kept.selectExpr("site", "cohort", "left_id AS source", "right_id AS target"), "site")
         roots = follow_to_roots(links).withColumnRenamed("id", "point")
         root = F.when(F.col("id").isin(split_off), F.col("id")).otherwise(F.coalesce("parent", "point"))
         numbers = lookup(_cluster_numbers(undone, ks), root, "array<int>") if undone else F.lit([0] * len(ks))

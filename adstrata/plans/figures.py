@@ -94,8 +94,8 @@ class Figures:
         labellings = validity.measure_labellings(clean, list(METHOD_COLUMNS.values()), len(features))
         rankings = forest.overall_importance(clean, labellings, features)
         maps = (
-            archetypes.heatmap(clean, column, rankings.get(column, []), features).selectExpr(f"'{column}' AS labelling", "*")
-            for column in METHOD_COLUMNS.values()
+            archetypes.heatmap(clean, name, rankings.get(name, []), features).selectExpr(f"'{name}' AS labelling", "*")
+            for name in METHOD_COLUMNS.values()
         )
         return reduce(DataFrame.unionByName, maps)
 

@@ -132,7 +132,8 @@ def kmeans_phase(run: TableStore, settings: RunSettings = RunSettings(), space:
     ks = {cohort: segmentation.chosen(scored).k for cohort, scored in candidates.items()}
     found = segmentation.kmeans_segments(space, ks, settings.selection)
     scored = candidates.get(ONLY_COHORT, [])
-    summary = Summary.of(found, space.scaler.features, archetypes.FULL_WORDING, settings, _known_silhouette(found, scored))
+    silhouette = _known_silhouette(found, scored)
+    summary = Summary.of(found, space.scaler.features, archetypes.FULL_WORDING, settings, silhouette)
     _store_segments(run, "kmeans", found, summary)
     document = summary.document(
         method="K-Means", k_selection=settings.selection.describe(), k_min_floor=min(settings.selection.ks)

@@ -14,7 +14,7 @@ from adstrata.operators.ward import Hierarchy
 from adstrata.plans import phases, states
 from adstrata.plans.figures import Figures
 from adstrata.plans.run import Run
-from adstrata.plans.settings import FEATURE_TABLE, KMEANS_SUMMARY, WARD_SUMMARY
+from adstrata.plans.settings import FEATURE_TABLE, KMEANS_SUMMARY, WARD_SUMMARY, RunSettings
 from adstrata.plans.summaries import summary_table
 from adstrata.queries.inputs import advertiser_points, feature_table, run_with_outliers, scratch_store
 from adstrata.runtime import fresh_folder, small_frame
@@ -101,8 +101,8 @@ def ward_summary_document(spark: SparkSession, folder: str) -> DataFrame:
     return summary_table(spark, read_json(spark, run.path(WARD_SUMMARY))).drop("size_with_outliers")
 
 
-def _full_run(spark: SparkSession, folder: str) -> Run:
-    return Run(spark, folder, fresh_folder(spark, "run")).start()
+def _full_run(spark: SparkSession, folder: str, settings: RunSettings = RunSettings()) -> Run:
+    return Run(spark, folder, fresh_folder(spark, "run"), settings).start()
 
 
 def full_run_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,6 +115,11 @@ def full_run_summary(spark: SparkSession, folder: str) -> DataFrame:
     return _full_run(spark, folder).summary()
 
 
+def full_run_summary_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """`full_run_summary` for very many advertisers: silhouettes are estimated, and Ward joins micro-clusters."""
+    return _full_run(spark, folder, RunSettings(exact=False)).summary()
+
+
 def full_run_heatmaps(spark: SparkSession, folder: str) -> DataFrame:
     """Run all five phases, and return the profile heatmap of each method's learned segments."""
     return Figures(_full_run(spark, folder)).cluster_heatmap()

@@ -101,7 +101,6 @@ def median_imputed_features(spark: SparkSession, folder: str) -> DataFrame:
     """The weekly and geographic model features, with medians instead of zeros where data is lacking."""
     gappy = ("spend_consistency", "pct_spend_in_peak_week", "pct_spend_ca", "geo_hhi")
     gaps = " + ".join(f"int({name} IS NULL)" for name in gappy)
-    with_gaps = materialize(
-        features.features_with_gaps(feature_inputs(spark, folder)).selectExpr(ADVERTISER, *gappy, f"{gaps} AS imputed_count")
-    )
+    unfilled = features.features_with_gaps(feature_inputs(spark, folder))
+    with_gaps = materialize(unfilled.selectExpr(ADVERTISER, *gappy, f"{gaps} AS imputed_count"))
     return scaling.impute(with_gaps, gappy, scaling.feature_medians(with_gaps, gappy))

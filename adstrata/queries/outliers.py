@@ -48,7 +48,10 @@ def eps_noise_scan(spark: SparkSession, folder: str) -> DataFrame:
     """What share of advertisers each candidate radius would flag."""
     trials = Density(advertiser_points(spark, folder)).trials()
     rows = [(level, *trial) for tried in trials.values() for level, trial in tried.items() if level != density.ELBOW]
-    schema = "percentile_level int, eps double, core_count bigint, noise_count bigint, noise_share double, acceptable boolean"
+    schema = (
+        "percentile_level int, eps double, core_count bigint, noise_count bigint, noise_share double,"
+        " acceptable boolean"
+    )
     return small_frame(spark, sorted(rows), schema)
 
 

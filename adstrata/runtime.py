@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
+MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 64 << 20
 _ROW_OVERHEAD_BYTES = 24
 
@@ -95,6 +96,11 @@ def key_set(frame: DataFrame, key: str) -> DataFrame:
     return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.hint("merge")
 
 
+def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
+    """Broadcast a narrow frame that is known to have at most ``rows`` rows, if that is few enough."""
+    return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else frame
+
+
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a model-sized result, refusing rather than truncating one that is too large."""
     rows = frame.limit(limit + 1).collect()

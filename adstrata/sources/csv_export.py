@@ -27,6 +27,7 @@ NULL_WORDS = (
 
 # A larger file is read in splits, not as one value.
 WHOLE_FILE_BYTES = 16 << 20
+TASK_BYTES = 64 << 20
 MAX_LARGE_FILES = 1_000_000
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -70,17 +71,21 @@ class Export(NamedTuple):
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Export:
         """From the ``.csv`` files under a folder; see `source_of` for how they are named."""
-        listing = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(folder)
-        small = listing.where(F.col("length") <= whole_file_bytes).select(
+        reader = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True)
+        listing, cores = reader.load(folder), spark.sparkContext.defaultParallelism
+        is_small = F.col("length") <= whole_file_bytes
+        sizes = listing.select("path", "length").coalesce(cores)
+        small_bytes, large_files = sizes.agg(F.sum(F.when(is_small, F.col("length"))), F.count_if(~is_small)).first()
+        small = listing.where(is_small).select(
             "path",
             source_of(F.col("_metadata.file_path")).alias("source_name"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
         )
-        export = cls.from_texts(small, "path")
-        large = listing.where(F.col("length") > whole_file_bytes).select("path")
-        paths = [row.path for row in collect_bounded(large, MAX_LARGE_FILES, "large files")]
-        if not paths:
+        # Spark would plan a task for every few dozen tiny files, and each would write a tiny table file.
+        export = cls.from_texts(small.coalesce(max(cores, (small_bytes or 0) // TASK_BYTES)), "path")
+        if not large_files:
             return export
+        paths = [row.path for row in collect_bounded(sizes.where(~is_small), MAX_LARGE_FILES, "large files")]
         return cls(*map(DataFrame.unionByName, export, _read_in_splits(spark, paths)))
 
     def layouts(self) -> dict[str, SourceLayout]:
@@ -232,4 +237,5 @@ def _read_in_splits(spark: SparkSession, paths: list[str]) -> Export:
         .withColumns({"source_name": source_of(F.col("file")), "header": _header(F.col("head.record"))})
     )
     columns = ["file", "source_name", "header"]
-    return Export(heads.select(*columns), records.join(heads, "file").where("place > head.place").select(*columns, "record"))
+    after_header = records.join(heads, "file").where("place > head.place")
+    return Export(heads.select(*columns), after_header.select(*columns))

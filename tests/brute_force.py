@@ -162,7 +162,8 @@ def forest_importance(matrix: np.ndarray, labels: np.ndarray, trees: int, depth:
                 grow(half, levels - 1, gains)
         return gains
 
-    grown = [grow(random.integers(len(matrix), size=len(matrix)), depth, np.zeros(matrix.shape[1])) for _ in range(trees)]
+    draws = random.integers(len(matrix), size=(trees, len(matrix)))
+    grown = [grow(rows, depth, np.zeros(matrix.shape[1])) for rows in draws]
     return np.mean([gains / gains.sum() for gains in grown if gains.any()], axis=0)
 
 

@@ -70,7 +70,10 @@ def odd_rows(seed: int = 11) -> dict[str, list[dict]]:
     ads = [ad() for _ in range(700)]
     ads += [{"ad_id": f"CR{i}", "advertiser_id": i, "geo_targeting_included": "California"} for i in idle]
     ads += [{**ad(), "advertiser_id": i, "geo_targeting_included": "Ohio"} for i in active[:3]]
-    weekly = [{"advertiser_id": advertiser(), "week_start_date": draw.choice(WEEKS), "spend_usd": figure()} for _ in range(250)]
+    weekly = [
+        {"advertiser_id": advertiser(), "week_start_date": draw.choice(WEEKS), "spend_usd": figure()}
+        for _ in range(250)
+    ]
     geo = [
         {
             "advertiser_id": advertiser(),

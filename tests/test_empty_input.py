@@ -22,6 +22,7 @@ FIXED_ROWS = {
     "us_state_coverage": 1,
     "region_parse_quality": 1,
     "full_run_summary": 1,
+    "full_run_summary_approx": 1,
     "adjusted_rand_agreement": 1,
 }
 
@@ -37,7 +38,8 @@ def test_empty_tables(spark, empty_tables, query):
 
 
 def test_inspection_reports_what_is_absent(spark, odd_tables, tmp_path):
-    TableStore(spark, tmp_path).replace("advertiser_stats", TableStore(spark, odd_tables).read("advertiser_stats").drop("elections"))
+    stats = TableStore(spark, odd_tables).read("advertiser_stats")
+    TableStore(spark, tmp_path).replace("advertiser_stats", stats.drop("elections"))
     reports = inspect_tables(spark, str(tmp_path), str(tmp_path / "reports"))
     assert {("advertiser_stats", "elections"), ("creative_stats", "ad_id")} <= set(reports["absent_columns"].collect())
     assert {row.column_name for row in reports["text_profile"].collect()} == {"advertiser_name", "regions"}

@@ -16,22 +16,33 @@ from adstrata.schema import REPORT_SOURCES
 from adstrata.sources.csv_export import NULL_WORDS, Export, source_of
 from adstrata.sources.store import TableStore
 
-AWKWARD_FIELDS = ["plain", "", " padded ", "a,b", 'say "hi"', '"', '""', "line\nbreak", "crlf\r\nbreak", "\n\n", "back\\", '\\"']
+AWKWARD_FIELDS = ["plain", "", " padded ", "a,b", 'say "hi"', '"', '""', "line\nbreak"]
+AWKWARD_FIELDS += ["crlf\r\nbreak", "\n\n", "back\\", '\\"']
 AWKWARD_FIELDS += ["N/A", " N/A", "null", "#comment", "東京", 'x",\n"y', "\t", "'"]
 
 
 def parse_with_python(text: str, source: str):
     """The accepted records of one file as tuples of wanted columns, and the number of rejected ones."""
-    header, *records = [record for record in csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline="")) if record] or [[]]
+    reader = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
+    header, *records = [record for record in reader if record] or [[]]
     names = [name.lower().replace(" ", "_").replace("(", "").replace(")", "") for name in header]
-    fitting = [dict(zip(names, record)) for record in records if len(record) <= len(names)]
-    rows = [tuple(None if row.get(name) in ("", *NULL_WORDS) else row.get(name) for name in REPORT_SOURCES[source].names) for row in fitting]
+    fitting = [
+        {name: field for name, field in zip(names, record) if field not in ("", *NULL_WORDS)}
+        for record in records
+        if len(record) <= len(names)
+    ]
+    rows = [tuple(map(row.get, REPORT_SOURCES[source].names)) for row in fitting]
     return rows, len(records) - len(fitting)
 
 
+def export_of(spark, rows) -> Export:
+    return Export.from_texts(small_frame(spark, rows, "file_id bigint, source_name string, csv_text string"))
+
+
 def awkward_file(seed: int) -> str:
     draw = random.Random(seed)
-    header = draw.sample(["Advertiser_ID", "ADVERTISER_NAME", "Week Start Date", "Spend_(USD)", "Spend, EUR"], draw.randint(2, 5))
+    columns = ["Advertiser_ID", "ADVERTISER_NAME", "Week Start Date", "Spend_(USD)", "Spend, EUR"]
+    header = draw.sample(columns, draw.randint(2, 5))
     ending = draw.choice(["\n", "\r\n"])
     out = io.StringIO(newline="")
     out.write(draw.choice(["", "\ufeff", ending, f"\ufeff{ending}"]))
@@ -51,7 +62,7 @@ def test_awkward_files_round_trip(spark, tmp_path, route):
     try:
         if route == "table":
             rows = [(number, "weekly_spend", text) for number, text in enumerate(texts)]
-            export = Export.from_texts(small_frame(spark, rows, "file_id bigint, source_name string, csv_text string"))
+            export = export_of(spark, rows)
         else:
             export = Export.from_folder(spark, str(tmp_path), whole_file_bytes=100 if route == "splits" else 10**6)
         accepted = export.accepted("weekly_spend", export.layouts()["weekly_spend"].width).drop("file").collect()
@@ -79,10 +90,12 @@ def test_files_are_assigned_to_sources_by_name_or_folder(spark):
 
 def test_ad_files_of_the_given_export(spark, small_tables):
     files = pq.read_table(f"{small_tables}/export_files.parquet").to_pylist()
-    expected = [row for file in files if file["source_name"] == "creative_stats" for row in parse_with_python(file["csv_text"], "creative_stats")[0]]
+    texts = [file["csv_text"] for file in files if file["source_name"] == "creative_stats"]
+    expected = [row for text in texts for row in parse_with_python(text, "creative_stats")[0]]
     found = loading.load_creative_files(spark, small_tables).collect()
     assert Counter(row[:-2] for row in found) == Counter(row[:-2] for row in expected)
-    plain = Counter((row[0], int(row[-2]), int(row[-1])) for row in expected if all(bound and bound.isdigit() for bound in row[-2:]))
+    with_digits = (row for row in expected if all(bound and bound.isdigit() for bound in row[-2:]))
+    plain = Counter((row[0], int(row[-2]), int(row[-1])) for row in with_digits)
     assert plain and plain <= Counter((row[0], *row[-2:]) for row in found)
 
 
@@ -93,7 +106,7 @@ def test_header_audit(spark):
         (3, "last_updated", ""),
         (4, "keywords", "Keyword\n"),
     ]
-    audit = Export.from_texts(small_frame(spark, rows, "file_id bigint, source_name string, csv_text string")).header_audit()
+    audit = export_of(spark, rows).header_audit()
     assert sorted(audit.collect()) == [
         ("last_updated", "report_data_updated_time_pt", 1, 0, "missing"),
         ("weekly_spend", "advertiser_id", 2, 2, "kept"),
@@ -121,7 +134,8 @@ def test_loading_twice_replaces_the_tables_and_extends_the_log(spark, tmp_path,
     assert set(store.read("advertiser_stats").collect()) == {("a", "5"), ("b", None), (None, "7")}
     (rejected,) = store.read(load.REJECTED_RECORDS).collect()
     assert rejected.record == "1,c," and rejected.file.endswith("ads-advertiser-stats.csv")
-    assert [row[::2] for row in sorted(load.snapshot_log(store).collect())] == [(n, "2025-02-23 06:15:00") for n in (1, 2)]
+    logged = [row[::2] for row in sorted(load.snapshot_log(store).collect())]
+    assert logged == [(number, "2025-02-23 06:15:00") for number in (1, 2)]
 
 
 def test_snapshot_log(spark, odd_tables):

@@ -91,7 +91,8 @@ def test_every_state_is_segmented_on_its_own(spark, small_tables):
         scaled, labels = brute.standardized(raw(state), clean), state.kmeans_cluster.to_numpy(int)
         (k,) = state.k.unique()
         brute.assert_kmeans_laws(scaled[clean], labels[clean], int(k))
-        assert (labels[~clean] == brute.nearest_mean(scaled[~clean], brute.means_of(scaled[clean], labels[clean]))).all()
+        means = brute.means_of(scaled[clean], labels[clean])
+        assert (labels[~clean] == brute.nearest_mean(scaled[~clean], means)).all()
 
 
 def test_overall_importance_is_near_that_of_an_exact_forest(spark, small_tables, labelled):
@@ -107,7 +108,8 @@ def test_segment_importance_is_near_that_of_exact_forests(spark, small_tables, l
     found = segments.forest_segment_top_features(spark, small_tables).toPandas()
     named = {row.segment: row.top_features for row in segments.segment_archetype_names(spark, small_tables).collect()}
     for segment, top in found.groupby("segment"):
-        exact = brute.forest_importance(brute.standardized(raw(labelled)), labelled.segment_a.to_numpy() == segment, 300, 4)
+        belongs = labelled.segment_a.to_numpy() == segment
+        exact = brute.forest_importance(brute.standardized(raw(labelled)), belongs, 300, 4)
         places = [MODEL_FEATURES.index(feature) for feature in top.feature]
         assert top.importance.tolist() == pytest.approx(exact[places], abs=0.15)
         assert len(set(places) & set(np.argsort(-exact)[:6])) >= 3
@@ -129,8 +131,8 @@ def test_sketches_stay_within_their_errors(spark, small_tables, features):
 
 
 def test_archetype_texts():
-    figures = {"a": (1.0, "AVERAGE"), "b": (2.0, "HIGH"), "c": (0.495, "LOW"), "d": (1.37499, "HIGH"), "e": (9.0, "HIGH")}
-    traits = [Trait(name, name * 2, 0, 0, *figure, 0) for name, figure in figures.items()]
+    figures = [(1.0, "AVERAGE"), (2.0, "HIGH"), (0.495, "LOW"), (1.37499, "HIGH"), (9.0, "HIGH")]
+    traits = [Trait(name, name * 2, 0, 0, *figure, 0) for name, figure in zip("abcde", figures)]
     assert Archetype.of(3, traits)[:3] == (
         "High bb · Low cc",
         "Advertisers characterized by high bb (2.0x avg), low cc (0.49x avg), high dd (1.37x avg).",
@@ -152,4 +154,5 @@ def test_own_rules_and_absent_features(spark):
         Rule("three", [Check("size", 2), Check("size", 4, lambda value, bound: value < bound)]),
     ]
     hits = table.withColumn("hits", outlier_rules.rule_hits(table, rules, Region("TX", "Texas")))
-    assert sorted(hits.selectExpr("size", "inline(hits)").collect()) == [(3, 3, "three"), (8, 2, "large for TX"), (9, 2, "large for TX")]
+    found = sorted(hits.selectExpr("size", "inline(hits)").collect())
+    assert found == [(3, 3, "three"), (8, 2, "large for TX"), (9, 2, "large for TX")]

@@ -30,7 +30,8 @@ def test_numbers(check):
 def test_whole_numbers(check):
     whole = {"100": 100, "100.0": 100, "1e3": 1000, " -7 ": -7, "0e999999999": 0, str(2**63 - 1): 2**63 - 1}
     whole |= {str(-(2**63)): -(2**63), "9007199254740993": 9007199254740993, "1e18": 10**18}
-    check(text.to_whole_number, whole | dict.fromkeys([None, "x", "1.5", "1e-30", str(2**63), "9007199254740993.5", "1e300", "1e999999999"]))
+    others = [None, "x", "1.5", "1e-30", str(2**63), "9007199254740993.5", "1e300", "1e999999999"]
+    check(text.to_whole_number, whole | dict.fromkeys(others))
 
 
 def test_truncation(check):
@@ -39,14 +40,17 @@ def test_truncation(check):
 
 
 def test_impressions(check):
-    readable = {"6000-7000": 6500, "10 - 21": 15.5, "≥10000000": 1.5e7, ">= 200": 300, "≥≥5": 7.5, " 1200 ": 1200, "1e3": 1000}
-    others = [None, "", "n/k", "-5", "5-", "1-2-3", "1,000", "1e-5", "1-2e-5", "1e-5-2", ">5000", "2000–3000", "≥", "≥ =5"]
+    readable = {"6000-7000": 6500, "10 - 21": 15.5, "≥10000000": 1.5e7, ">= 200": 300, "≥≥5": 7.5}
+    readable |= {" 1200 ": 1200, "1e3": 1000}
+    others = [None, "", "n/k", "-5", "5-", "1-2-3", "1,000", "1e-5", "1-2e-5", "1e-5-2"]
+    others += [">5000", "2000–3000", "≥", "≥ =5"]
     check(ads.impressions_midpoint, readable | dict.fromkeys(others))
 
 
 def test_places(check):
     check(ads.geo_target_count, {None: 0, "": 0, " ": 1, "a,b,": 3, "CA-1 (a, b)": 2})
-    districts = {None: 0, "California": 0, "CA-12 (US),CA-14 (US),CA-12 (US)": 2, " CA-3 (old map),CA-3,CA-03,ca-3": 2, "x CA-3": 0}
+    districts = {None: 0, "California": 0, "CA-12 (US),CA-14 (US),CA-12 (US)": 2}
+    districts |= {" CA-3 (old map),CA-3,CA-03,ca-3": 2, "x CA-3": 0}
     check(lambda given: ads.district_count(given, F.lit("CA")), districts)
 
 
@@ -58,8 +62,9 @@ def test_region_names_ignore_ascii_case_only(check):
 
 
 def test_spend_buckets(check):
-    buckets = {"0": "0", "-1": "1 - <10k", "9999": "1 - <10k", "1e4": "10k - 100k", "1e5": "100k - 1M", "1e6": "1M - 10M"}
-    check(lambda given: ads.spend_bucket(text.to_number(given)), buckets | {"1e7": "> 10M", None: "> 10M"})
+    buckets = {"0": "0", "-1": "1 - <10k", "9999": "1 - <10k", "1e4": "10k - 100k", "1e5": "100k - 1M"}
+    buckets |= {"1e6": "1M - 10M", "1e7": "> 10M", None: "> 10M"}
+    check(lambda given: ads.spend_bucket(text.to_number(given)), buckets)
 
 
 def test_weeks(check):

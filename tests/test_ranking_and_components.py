@@ -28,7 +28,11 @@ def test_positions_run_on_across_slices(spark, many_slices):
 
 def test_percentiles_interpolate_like_numpy(spark, many_slices):
     draw = random.Random(1)
-    groups = {"ties": [float(draw.randrange(9)) for _ in range(401)], "wide": [draw.gauss(0, 1e6) for _ in range(50)], "one": [2.5]}
+    groups = {
+        "ties": [float(draw.randrange(9)) for _ in range(401)],
+        "wide": [draw.gauss(0, 1e6) for _ in range(50)],
+        "one": [2.5],
+    }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     distribution = value_distribution(small_frame(spark, rows, "g string, value double"), ["g"])
     found = percentiles(distribution, ["g"], [0, 1, 50, 99.5, 100]).collect()
@@ -37,10 +41,12 @@ def test_percentiles_interpolate_like_numpy(spark, many_slices):
         assert value == pytest.approx(np.percentile(groups[name], percent), rel=1e-12)
 
 
-def test_components_of_a_long_path_a_star_and_a_ring(spark):
+@pytest.mark.parametrize("edges_per_task", [20, 1000])
+def test_components_of_a_long_path_a_star_and_a_ring(spark, edges_per_task):
     path = [f"a{n:03d}" for n in random.Random(2).sample(range(400), 400)]
     edges = [("x", *pair) for pair in zip(path, path[1:])]
     edges += [("x", "b99", f"b{n}") for n in range(10, 60)] + [("x", "c", "c")]
     edges += [("y", f"a{n + 100}", f"a{(n + 1) % 30 + 100}") for n in range(30)]
-    links = connected_components(small_frame(spark, edges, "cohort string, source string, target string"))
-    assert sorted(links.groupBy("cohort", "parent").count().collect()) == [("x", "a000", 399), ("x", "b10", 50), ("y", "a100", 29)]
+    graph = small_frame(spark, edges, "cohort string, source string, target string")
+    sizes = connected_components(graph, edges_per_task).groupBy("cohort", "parent").count()
+    assert sorted(sizes.collect()) == [("x", "a000", 399), ("x", "b10", 50), ("y", "a100", 29)]

@@ -95,8 +95,9 @@ def test_summary_row(run, table, clean, matrix):
     summary = run.summary().first()
     assert (summary.advertisers, summary.outliers) == (len(table), (~clean).sum())
     assert summary.kmeans_k == summary.hier_k == table.hier_cluster.nunique()
-    for found, labels in [(summary.kmeans_silhouette, table.kmeans_cluster), (summary.hier_silhouette, table.hier_cluster)]:
-        assert found == pytest.approx(brute.silhouettes(matrix[clean], labels[clean].to_numpy()).mean())
+    for prefix in ("kmeans", "hier"):
+        scores = brute.silhouettes(matrix[clean], table[f"{prefix}_cluster"][clean].to_numpy())
+        assert summary[f"{prefix}_silhouette"] == pytest.approx(scores.mean())
     assert summary.pct_agreement == pytest.approx(table.methods_agree[clean].mean())
     assert read_json(run, names.VALIDATION_METRICS)["ari"] == summary.ari
 
@@ -119,7 +120,8 @@ def test_summary_documents(spark, run, table, clean, prefix, name):
 def test_csv_exports_read_back(run, table, clean):
     dashboard = read_csv(run, names.DASHBOARD_CSV)
     assert tuple(dashboard[0]) == DASHBOARD_COLUMNS
-    assert {row["advertiser_id"]: row["advertiser_name"] for row in dashboard} == dict(zip(table.advertiser_id, table.advertiser_name.fillna("")))
+    exported_names = {row["advertiser_id"]: row["advertiser_name"] for row in dashboard}
+    assert exported_names == dict(zip(table.advertiser_id, table.advertiser_name.fillna("")))
     assert tuple(read_csv(run, names.FEATURES_CSV)[0]) == FEATURE_COLUMNS
     spends = [float(row["total_spend"]) for row in read_csv(run, names.OUTLIERS_CSV)]
     assert spends == sorted(table.total_spend[~clean], reverse=True)
@@ -176,7 +178,7 @@ def test_later_phases_cope_with_absent_columns(spark, run, tmp_path, caplog):
     assert "no outlier flags" in caplog.text
     metrics = phases.validate(store)
     assert (metrics["kmeans"], metrics["hierarchical"]["k"], metrics["ari"]) == ({}, 3, None)
-    exported = phases.export_dashboard(store).select("is_outlier", "outlier_reasons", "methods_agree", "display_cluster")
-    assert exported.distinct().collect() == [(0, "", 1, None)]
+    defaults = ("is_outlier", "outlier_reasons", "methods_agree", "display_cluster")
+    assert phases.export_dashboard(store).select(*defaults).distinct().collect() == [(0, "", 1, None)]
     assert phases.outlier_phase(store)["outliers"] == store.read(FEATURE_TABLE).where("is_outlier = 1").count() > 0
     assert files.exists(spark, store.path(names.OUTLIERS_CSV))

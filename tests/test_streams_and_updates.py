@@ -83,8 +83,9 @@ def test_updates_may_come_in_any_order_and_twice(spark, tmp_path, odd_tables):
 def test_a_failed_replacement_leaves_the_table_intact(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.replace("numbers", spark.range(10))
+    fails_late = F.isnull(F.assert_true(F.col("id") < 8, "stopped halfway"))
     with pytest.raises(Exception, match="stopped halfway"):
-        store.replace("numbers", store.read("numbers").where(F.isnull(F.assert_true(F.col("id") < 8, "stopped halfway"))))
+        store.replace("numbers", store.read("numbers").where(fails_late))
     assert store.read("numbers").count() == 10
     store.replace("numbers", store.read("numbers").where("id < 3"))
     TableStore(spark, tmp_path).discard_superseded("numbers", keep=1)

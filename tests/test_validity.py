@@ -61,7 +61,13 @@ def test_nearest_segment_prefers_the_lowest_number(spark):
 
 @pytest.mark.parametrize(
     ("sizes", "balance", "degenerate"),
-    [([5, 5], 1.0, False), ([5, 4], 0.25, True), ([970, 30], 1.0, False), ([971, 29], 0.25, False), ([991, 9], 0.25, True)],
+    [
+        ([5, 5], 1.0, False),
+        ([5, 4], 0.25, True),
+        ([970, 30], 1.0, False),
+        ([971, 29], 0.25, False),
+        ([991, 9], 0.25, True),
+    ],
 )
 def test_balance_and_degeneracy(sizes, balance, degenerate):
     assert (validity.balance(sizes), validity.is_degenerate(sizes)) == (balance, degenerate)
@@ -93,5 +99,6 @@ def test_adjusted_rand_counts_pairs(pairs):
 
 def test_adjusted_rand_beyond_64_bits():
     overlaps = overlaps_of([(0, 0)] * 9 + [(0, 1), (1, 0)] + [(1, 1)] * 9, factor=10**11)
-    assert (overlaps.adjusted_rand(), overlaps.verdict(), overlaps.agreement()) == (pytest.approx(0.64), "MODERATE", 0.9)
+    assert (overlaps.adjusted_rand(), overlaps.verdict()) == (pytest.approx(0.64), "MODERATE")
+    assert overlaps.agreement() == 0.9
     assert (Overlaps({}).adjusted_rand(), Overlaps({}).agreement()) == (1.0, None)

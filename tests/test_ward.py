@@ -1,5 +1,7 @@
 """The distributed Ward hierarchy against the greedy definition."""
 
+from itertools import combinations
+
 import numpy as np
 import pytest
 
@@ -69,5 +71,5 @@ def test_approximate_tree_is_nested_and_nearly_as_tight(spark):
         assert (brute.numbered(labels) == labels).all() and labels.max() == k - 1
         assert brute.inertia(matrix, labels) <= 1.15 * brute.inertia(matrix, brute.ward_labels(exact, k))
     for coarse, fine in zip(partitions, partitions[1:]):
-        joined = [brute.numbered(np.where(fine == b, a, fine)) for a in range(fine.max()) for b in range(a + 1, fine.max() + 1)]
+        joined = [brute.numbered(np.where(fine == b, a, fine)) for a, b in combinations(set(fine), 2)]
         assert (coarse == min(joined, key=lambda labels: brute.inertia(matrix, labels))).all()
