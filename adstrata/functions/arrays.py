@@ -38,9 +38,14 @@ def squared_norms(rows: np.ndarray) -> np.ndarray:
     return np.square(rows).sum(axis=1)
 
 
+def _relative_error(points: np.ndarray, precision: type) -> float:
+    """A bound on the rounding error of a squared distance, as a share of the two squared lengths."""
+    return (points.shape[1] + 6) * float(np.finfo(precision).eps)
+
+
 def rounding_slack(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each left row, how far `squared_distance_chunks` can be from the truth."""
-    return 1e-13 * (squared_norms(left) + squared_norms(right).max())
+    """For each left row, how far `squared_distance_chunks` can fall short of the truth."""
+    return 4 * _relative_error(left, np.float64) * (squared_norms(left) + squared_norms(right).max())
 
 
 def squared_distance_chunks(
@@ -48,11 +53,11 @@ def squared_distance_chunks(
 ) -> Iterator[tuple[slice, np.ndarray]]:
     """Squared distances from successive left rows to all right rows, by one matrix product per chunk.
 
-    The product is fast but rounds, and is made to err downward: a value is never above the truth, and
+    The product is fast but inexact, and is made to err downward: a value is never above the truth, and
     equal points never get a positive one. Callers that compare distances draw up a shortlist and measure
     that directly. Each chunk is overwritten by the next.
     """
-    lean = 1 - (left.shape[1] + 6) * float(np.finfo(precision).eps)
+    lean = 1 - _relative_error(left, precision)
     wide_left = np.column_stack([left, squared_norms(left) * lean, np.ones(len(left))]).astype(precision)
     wide_right = np.vstack([-2 * right.T, np.ones(len(right)), squared_norms(right) * lean]).astype(precision)
     step = max(MIN_CHUNK_ROWS, CHUNK_PAIRS // len(right))
@@ -62,16 +67,35 @@ def squared_distance_chunks(
         yield rows, np.matmul(wide_left[rows], wide_right, out=buffer[: rows.stop - start])
 
 
+def lower_bound_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """`squared_distance_chunks` in single precision, twice as fast, around a nearby origin to stay tight."""
+    origin = _origin(right)
+    return squared_distance_chunks(left - origin, right - origin, np.float32)
+
+
+def _origin(points: np.ndarray) -> np.ndarray:
+    return np.median(points[:64], axis=0)
+
+
 def within_chunks(left: np.ndarray, right: np.ndarray, radius: float) -> Iterator[tuple[slice, np.ndarray]]:
     """Which right rows lie within a radius of successive left rows; borderline pairs are re-measured."""
-    slack = rounding_slack(left, right).max(initial=0)
-    for rows, squares in squared_distance_chunks(left, right):
-        inside = squares <= radius**2 + slack
-        near, far = np.divmod(np.flatnonzero(inside & (squares >= radius**2 - slack)), len(right))
+    farthest_partner = np.sqrt(squared_norms(left - _origin(right))) + radius
+    possibly = np.float32(radius**2 * (1 + 1e-6))
+    certainly = (radius**2 - 5 * _relative_error(left, np.float32) * farthest_partner**2).astype(np.float32)
+    for rows, bounds in lower_bound_chunks(left, right):
+        inside = bounds <= possibly
+        near, far = np.divmod(np.flatnonzero(inside & (bounds > certainly[rows, None])), len(right))
         inside[near, far] = np.sqrt(squared_norms(left[rows][near] - right[far])) <= radius
         yield rows, inside
 
 
+def weighted_counts(marks: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``marks @ weights`` for a boolean matrix, quickly when most weights are 1."""
+    heavy = np.flatnonzero(weights > 1)
+    narrowest = np.min_scalar_type(len(weights))
+    return marks.view(np.uint8).sum(axis=1, dtype=narrowest) + marks[:, heavy] @ (weights[heavy] - 1)
+
+
 def nearest_rows(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """The index of the centre nearest to each point."""
     half_norms = squared_norms(centres) / 2

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 
 from adstrata.functions import arrays
 from adstrata.functions.vectors import lookup, stable_uniform
+from adstrata.runtime import task_slots
 
 SAMPLE_PER_CELL = 32
 MIN_SAMPLE = 1_024
 PIVOT_STEPS = 8
 CELLS_PER_BLOCK = 3
-CELLS_PER_TASK = 8
+ROWS_PER_TASK = 16_384
+MAX_CELL_GROWTH = 4
 
 Prepare = Callable[[pa.RecordBatch], Mapping[str, np.ndarray | pa.Array]]
 Meet = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[pa.RecordBatch]]
@@ -52,6 +54,11 @@ class CellSettings:
     def cell_count(self, points: int) -> int:
         return min(self.max_cells, max(1, round(points / self.cell_points)))
 
+    def coarsened(self, points: int, cells: int) -> CellSettings:
+        """Larger cells for searches that reach far, as long as the points still fill that many."""
+        largest = MAX_CELL_GROWTH * self.cell_points
+        return replace(self, cell_points=min(max(points // cells, self.cell_points), largest))
+
 
 class _Cells(NamedTuple):
     """One cohort's pivots; cell ``c`` owns the blocks from ``bounds[c]`` up to ``bounds[c + 1]``."""
@@ -72,6 +79,7 @@ def search(
     prepared_columns: str = "radius double",
     meet: Meet,
     schema: str,
+    one_way: bool = False,
 ) -> DataFrame:
     """Bring every point together with all points within its radius.
 
@@ -79,18 +87,19 @@ def search(
     sees each block, sorted by id, and returns the ``prepared_columns``; a negative ``radius`` keeps a
     point at home. ``meet(residents, visitors)`` yields batches of ``schema``. It is called once with the
     residents as their own visitors, and then for each batch of visitors from other blocks. Rows carry
-    the number of their ``home`` block.
+    the number of their ``home`` block. If all radii are equal, ``one_way`` lets two points of different
+    blocks meet only once.
     """
     layout = _lay_out(points, counts, settings)
     blocks = max((int(cells.bounds[-1]) for cells in layout.values()), default=1)
-    tasks = task_count(points, blocks, sum(counts.values()), settings)
+    tasks = task_count(points, blocks, sum(counts.values()))
     if blocks <= len(layout):
         homes = {cohort: int(cells.bounds[0]) for cohort, cells in layout.items()}
         placed = points.withColumn("home", lookup(homes, "cohort", "int"))
     else:
         hashed = points.withColumn("home", F.hash("id", F.lit(settings.seed)))
         placed = hashed.mapInArrow(partial(_place, layout), hashed.schema)
-    send_out = partial(_send_out, layout, prepare, settings.max_visits)
+    send_out = partial(_send_out, layout, prepare, settings.max_visits, one_way)
     return (
         placed.repartitionById(tasks, "home")
         .sortWithinPartitions("home", "id")
@@ -101,10 +110,10 @@ def search(
     )
 
 
-def task_count(points: DataFrame, blocks: int, rows: int, settings: CellSettings) -> int:
+def task_count(points: DataFrame, blocks: int, rows: int) -> int:
     """Tasks for a stage over blocks. It is set here, as adaptive execution sizes by bytes, not by work."""
-    full_tasks = math.ceil(rows / (CELLS_PER_TASK * settings.cell_points))
-    return min(blocks, max(points.sparkSession.sparkContext.defaultParallelism, full_tasks))
+    full_tasks = math.ceil(rows / ROWS_PER_TASK)
+    return min(blocks, max(task_slots(points), full_tasks))
 
 
 def _lay_out(points: DataFrame, counts: Mapping[str, int], settings: CellSettings) -> _Layout:
@@ -166,7 +175,7 @@ def _with_stop(rows: pa.RecordBatch, block: int, visiting: bool) -> pa.RecordBat
 
 
 def _send_out(
-    layout: _Layout, prepare: Prepare, max_visits: int | None, batches: Iterator[pa.RecordBatch]
+    layout: _Layout, prepare: Prepare, max_visits: int | None, one_way: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Prepare each block, then emit its residents and a copy for every other block that they visit."""
     for home, pieces in _runs(batches, "home"):
@@ -181,7 +190,8 @@ def _send_out(
         for cell in np.flatnonzero(reached.any(axis=0)):
             visitors = block.filter(reached[:, cell])
             for target in range(bounds[cell], bounds[cell + 1]):
-                if target != home:
+                # Between two blocks the direction alternates, so that all blocks get visitors alike.
+                if target != home and not (one_way and (target < home) == (target + home) % 2):
                     yield _with_stop(visitors, target, visiting=True)
 
 

@@ -26,7 +26,7 @@ from adstrata.operators.components import connected_components
 from adstrata.operators.neighbours import NEIGHBOURS, neighbour_graph
 from adstrata.operators.points import TOLERANCE, Points
 from adstrata.operators.ranking import percentiles, value_distribution
-from adstrata.runtime import broadcast_if_few, materialize
+from adstrata.runtime import broadcast_if_few, materialize, task_slots
 
 ELBOW = None
 RADIUS_SAMPLE_ROWS = 20_000
@@ -192,11 +192,12 @@ class Density:
         links = cells.search(
             self.points.frame.join(core_ids, ["cohort", "id"], "left_semi"),
             self.points.counts,
-            self.settings.cells,
+            self.settings.cells.coarsened(self.points.total, task_slots(self.graph)),
             prepare=partial(_link_at_home, dict(eps)),
             prepared_columns="radius double, leader string",
             meet=_link_leaders,
             schema="cohort string, id string, source string, target string",
+            one_way=True,
         )
         links = materialize(links)
         roots = connected_components(links.where("id IS NULL")).withColumnRenamed("id", "source")

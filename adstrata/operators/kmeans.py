@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from adstrata.functions import arrays
 from adstrata.functions.vectors import elementwise, lookup
 from adstrata.operators.points import Points
+from adstrata.runtime import task_slots
 
 log = logging.getLogger(__name__)
 
@@ -143,7 +144,7 @@ def _seed_starts(
     points: Points, ks: Mapping[str, Sequence[int]], starts: int, settings: KMeansSettings
 ) -> list[_Start]:
     """Settle every start on its cohort's coreset, spread over lanes; starts that end alike count once."""
-    tasks = points.frame.sparkSession.sparkContext.defaultParallelism
+    tasks = task_slots(points.frame)
     lanes = min(starts, tasks)
 
     def settle(lane: pa.Table) -> pa.Table:

@@ -16,6 +16,7 @@ from adstrata.functions import arrays
 from adstrata.operators import cells
 from adstrata.operators.cells import CellSettings
 from adstrata.operators.points import TOLERANCE, Points
+from adstrata.runtime import task_slots
 
 NEIGHBOURS = 5
 
@@ -144,21 +145,24 @@ def radius_counts(
         return {"radius": np.full(len(block), eps[block["cohort"][0].as_py()] + TOLERANCE)}
 
     def meet(residents: pa.RecordBatch, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        weights = residents["weight"].to_numpy()
-        heavy = np.flatnonzero(weights > 1)
         here, there = arrays.matrix(residents["vec"]), arrays.matrix(visitors["vec"])
-        found = np.empty(len(there), np.int64)
+        weights_here, weights_there = residents["weight"].to_numpy(), visitors["weight"].to_numpy()
+        found_here, found_there = np.zeros_like(weights_here), np.zeros_like(weights_there)
         for rows, inside in arrays.within_chunks(there, here, visitors["radius"][0].as_py()):
-            found[rows] = inside.sum(axis=1, dtype=np.int32) + inside[:, heavy] @ (weights[heavy] - 1)
-        yield visitors.select(["cohort", "id"]).append_column("found", pa.array(found)).filter(found > 0)
+            found_there[rows] = arrays.weighted_counts(inside, weights_here)
+            if visitors is not residents:
+                found_here += arrays.weighted_counts(inside.T, weights_there[rows])
+        for side, found in ((visitors, found_there), (residents, found_here)):
+            yield side.select(["cohort", "id"]).append_column("found", pa.array(found)).filter(found > 0)
 
     points = points.only(eps)
     visits = cells.search(
         points.frame,
         points.counts,
-        settings,
+        settings.coarsened(points.total, task_slots(points.frame)),
         prepare=prepare,
         meet=meet,
         schema="cohort string, id string, found bigint",
+        one_way=True,
     )
     return visits.groupBy("cohort", "id").agg(F.sum("found").alias("neighbours"))

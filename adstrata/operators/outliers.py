@@ -192,7 +192,7 @@ def by_descending_spend() -> list[Column]:
 
 
 def spend_list(flagged: DataFrame) -> DataFrame:
-    """All outliers with their ``spend_rank``, for review."""
+    """All outliers with their ``spend_rank``."""
     outliers = flagged.where("is_outlier = 1").select(ADVERTISER, *SPEND_LIST_COLUMNS)
     ranked = with_positions(outliers, by_descending_spend())
     return ranked.selectExpr("position + 1 AS spend_rank", *outliers.columns)

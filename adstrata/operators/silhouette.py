@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from adstrata.functions import arrays
 from adstrata.functions.vectors import elementwise, lookup, stable_uniform
 from adstrata.operators.centroids import MAX_SEGMENTS, stack_labels
-from adstrata.runtime import collect_bounded
+from adstrata.runtime import collect_bounded, task_slots
 
 MIN_BLOCK_ROWS = 1_024
 MAX_BLOCK_ROWS = 65_536
@@ -63,7 +63,7 @@ class Silhouettes:
         rows. Rows are hashed into bounded blocks, each pair of blocks is one tile, and a tile returns one
         short row of sums per point. No pair is ever shuffled.
         """
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        cores = task_slots(self.rows)
         grids, tiles, full_tasks = {}, 0, 0.0
         for cohort, count in self.counts.items():
             for_all_cores = min(math.isqrt(2 * TILES_PER_CORE * cores), count // MIN_BLOCK_ROWS)
@@ -115,7 +115,7 @@ class Silhouettes:
         return self.exact_means() if exact else self.estimated_means()
 
     def _spread_over_cores(self) -> DataFrame:
-        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        cores = task_slots(self.rows)
         return self.rows.repartition(max(cores, int(sum(self.counts.values()) // MAX_BLOCK_ROWS)), "id")
 
     def _sums_schema(self) -> str:

@@ -38,8 +38,7 @@ log = logging.getLogger(__name__)
 LEVELS_PER_UNIT = 1e11
 # A cluster looks this many times its nearest height beyond its block, to clear later merges as well.
 LOOK_AHEAD = 2.0
-# Borders between cells hold merges up, so cells grow to this multiple while every core still has one.
-MAX_CELL_GROWTH = 4
+FEWEST_CELLS = 3
 MICRO_CLUSTERS = 2_048
 
 _SIGHTINGS = "home int, cohort string, id string, weight bigint, vec array<double>, outside double, rival string"
@@ -82,9 +81,8 @@ class _Clusters(NamedTuple):
         if own is not None and len(others.sizes) == 1:
             return own, np.full(len(own), np.inf)
         best, heights = np.empty(len(self.sizes), int), np.empty(len(self.sizes))
-        origin = np.median(others.means[:64], axis=0)
         mine, theirs = ((0.5 / side.sizes).astype(np.float32) for side in (self, others))
-        for rows, bounds in arrays.squared_distance_chunks(self.means - origin, others.means - origin, np.float32):
+        for rows, bounds in arrays.lower_bound_chunks(self.means, others.means):
             each = np.arange(len(bounds))
             bounds /= np.add.outer(mine[rows], theirs)
             if own is not None:
@@ -197,10 +195,8 @@ def _finish(clusters: DataFrame) -> DataFrame:
 
 
 def _sweep(clusters: DataFrame, cohort: str, count: int, settings: CellSettings) -> DataFrame:
-    """One outcome row per cluster."""
-    per_core = count // clusters.sparkSession.sparkContext.defaultParallelism
-    cell_points = min(max(per_core, settings.cell_points), MAX_CELL_GROWTH * settings.cell_points)
-    settings = replace(settings, cell_points=cell_points)
+    """One outcome row per cluster. Borders between cells hold merges up, so the cells are large."""
+    settings = settings.coarsened(count, FEWEST_CELLS)
     sightings = cells.search(
         clusters,
         {cohort: count},
@@ -212,7 +208,7 @@ def _sweep(clusters: DataFrame, cohort: str, count: int, settings: CellSettings)
     )
     lowest = f"min(struct(rint(outside * {LEVELS_PER_UNIT}), rival, outside)) AS lowest"
     return (
-        sightings.repartitionById(cells.task_count(clusters, settings.cell_count(count), count, settings), "home")
+        sightings.repartitionById(cells.task_count(clusters, settings.cell_count(count), count), "home")
         .groupBy("home", "id", "cohort", "weight")
         .agg(F.first("vec", ignorenulls=True).alias("vec"), F.expr(lowest))
         .select("home", "cohort", "id", "weight", "vec", "lowest.outside", "lowest.rival")

@@ -59,6 +59,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def task_slots(frame: DataFrame) -> int:
+    """How many tasks the frame's cluster runs at a time."""
+    return frame.sparkSession.sparkContext.defaultParallelism
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once and keep it in the shared folder, where it outlives any executor."""
     shared_folder(frame.sparkSession)

@@ -6,7 +6,7 @@ import pytest
 from adstrata.operators import outliers as outlier_rules
 from adstrata.operators.archetypes import BRIEF_WORDING, Archetype, Trait
 from adstrata.operators.outliers import Check, Percentile, Rule
-from adstrata.queries import clustering, features_sql, inspection, outliers, outliers_sql, segments, segments_sql
+from adstrata.queries import clustering, features_sql, inspection, outliers, outliers_sql, segments
 from adstrata.schema import MODEL_FEATURES, Region
 from tests import brute_force as brute
 from tests.comparing import run_sql
