@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adstrata.plans import refresh, states
+from adstrata.plans import states
 from adstrata.plans.figures import Figures
 from adstrata.plans.inspection import inspect_tables
 from adstrata.plans.load import load_export
@@ -79,12 +79,9 @@ def _states(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply the table creative_updates to a run's features and ads."""
-    tables, store = TableStore(spark, args.input), TableStore(spark, args.output)
-    updates = tables.input("creative_updates")
-    refreshed = refresh.refresh_stored_features(tables, store, updates, Region(*args.region))
-    refresh.apply_ad_updates(tables, store, updates)
-    _show({"advertisers": refreshed.groupBy("touched").count()})
+    """Merge the table creative_updates into the loaded ads and a run's features; follow with run --resume."""
+    run = Run(spark, args.input, args.output, _settings(args))
+    print(run.apply_updates(run.tables.input("creative_updates")))
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -109,12 +106,12 @@ def _parser() -> argparse.ArgumentParser:
     commands = {}
     for action in (_audit, _load, _inspect, _run, _states, _refresh, _stream):
         command = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
-        command.set_defaults(action=action, ward_k=None)
+        command.set_defaults(action=action, ward_k=None, approximate=False, region=CALIFORNIA)
         command.add_argument("input", help="the folder to read")
         if action is not _audit:
             command.add_argument("output", help="the folder to store results in")
-        if action not in (_audit, _load):
-            command.add_argument("--region", nargs=2, metavar=("CODE", "NAME"), default=CALIFORNIA)
+        if action not in (_audit, _load, _states):
+            command.add_argument("--region", nargs=2, metavar=("CODE", "NAME"), help="default: CA California")
         if action in (_run, _states):
             command.add_argument("--approximate", action="store_true", help="use the linear-time silhouette and Ward")
         commands[action] = command

@@ -27,6 +27,7 @@ from adstrata.runtime import task_slots
 log = logging.getLogger(__name__)
 
 SPARE_CENTRES = 3
+_NO_SHIFT = 1e-22
 
 
 @dataclass(frozen=True)
@@ -49,12 +50,11 @@ class Partition(NamedTuple):
 
 
 class _Start(NamedTuple):
-    """Centres that are about to be tried, and the partition whose means they are."""
+    """One start for a cohort and k: its latest partition, and the centres to try next unless it has settled."""
 
-    cohort: str
-    k: int
-    centres: np.ndarray
-    origin: Partition | None = None
+    goal: tuple[str, int]
+    centres: np.ndarray | None
+    partition: Partition | None = None
 
 
 def fit_kmeans(
@@ -65,40 +65,38 @@ def fit_kmeans(
     A cohort with fewer than k distinct points gets one cluster per point.
     """
     points = points.only(ks)
-    running = _seed_starts(points, ks, starts, settings) if ks else []
-    best: dict[tuple[str, int], Partition] = {}
+    settled, running = [], _seed_starts(points, ks, starts, settings) if ks else []
     for number in range(1, settings.max_passes + 1):
         if not running:
             break
         log.debug("K-Means pass %d advances %d starts", number, len(running))
-        advanced = []
-        for start, sums in zip(running, _cluster_sums(points, running)):
-            outcome = _advance(start, sums, settings)
-            if isinstance(outcome, _Start) and number < settings.max_passes:
-                advanced.append(outcome)
-                continue
-            settled, key = outcome.origin if isinstance(outcome, _Start) else outcome, start[:2]
-            if key not in best or settled.inertia < best[key].inertia * (1 - 1e-10):
-                best[key] = settled
-        leading = defaultdict(lambda: np.inf, {key: partition.inertia for key, partition in best.items()})
-        for start in advanced:
-            leading[start[:2]] = min(leading[start[:2]], start.origin.inertia)
-        allowed = 1 + settings.max_excess_inertia / number
-        running = [start for start in advanced if start.origin.inertia <= leading[start[:2]] * allowed]
-    return best
-
-
-def _advance(start: _Start, sums: np.ndarray, settings: KMeansSettings) -> Partition | _Start:
-    """The finished partition if a start has settled, else the start with its next centres."""
+        advanced = [_advance(start, sums, settings) for start, sums in zip(running, _cluster_sums(points, running))]
+        contenders = _near_the_lead(settled + advanced, settings.max_excess_inertia / number)
+        settled = [start for start in contenders if start.centres is None]
+        running = [start for start in contenders if start.centres is not None]
+    # Inertias that differ by rounding alone tie, and the earliest start wins.
+    return {start.goal: start.partition for start in reversed(_near_the_lead(settled + running, 1e-10))}
+
+
+def _near_the_lead(starts: Sequence[_Start], margin: float) -> list[_Start]:
+    """The starts whose inertia is within a relative margin of the least one for their cohort and k."""
+    least = {}
+    for goal, _, partition in starts:
+        least[goal] = min(partition.inertia, least.get(goal, np.inf))
+    return [start for start in starts if start.partition.inertia <= least[start.goal] * (1 + margin)]
+
+
+def _advance(start: _Start, sums: np.ndarray, settings: KMeansSettings) -> _Start:
+    """Take one Lloyd step. The rows that moved are those that had a nearer mean in the last partition."""
     sizes, squares, moved = sums[:, -3:].T
-    if start.origin and (moved.sum() <= settings.max_unsettled_share * sizes.sum() or not sizes.all()):
-        return start.origin
     used = sizes > 0
+    if start.partition and (moved.sum() <= settings.max_unsettled_share * sizes.sum() or not used.all()):
+        return start._replace(centres=None)
     centres, means = start.centres[used], sums[used, :-3] / sizes[used, None]
     shifts = arrays.squared_norms(means - centres)
     inertia = max(0.0, float(squares.sum() - sizes[used] @ shifts))
     partition = Partition(centres, [round(size) for size in sizes[used]], inertia)
-    return partition if shifts.max() < 1e-22 else start._replace(centres=means, origin=partition)
+    return _Start(start.goal, means if shifts.max() > _NO_SHIFT else None, partition)
 
 
 def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -168,15 +166,15 @@ def _seed_starts(
     for row in sorted(settled.collect()):
         centres = np.reshape(row.centres, (-1, points.width))
         outcome = (row.cohort, row.k, *np.sort(centres.round(8), axis=0).ravel())
-        distinct.setdefault(outcome, _Start(row.cohort, row.k, centres))
+        distinct.setdefault(outcome, _Start((row.cohort, row.k), centres))
     return list(distinct.values())
 
 
 def _cluster_sums(points: Points, starts: Sequence[_Start]) -> list[np.ndarray]:
     """One pass over all points. Per start and cluster: vector sum, rows, squared error and newcomers."""
     by_cohort = defaultdict(dict)
-    for index, start in enumerate(starts):
-        by_cohort[start.cohort][index] = (start.centres, start.origin.centres if start.origin else None)
+    for index, ((cohort, _), centres, partition) in enumerate(starts):
+        by_cohort[cohort][index] = (centres, partition.centres if partition else None)
     totals = (
         points.frame.select("cohort", "weight", "vec")
         .mapInArrow(partial(_partial_sums, by_cohort), "start bigint, cluster bigint, sums array<double>")

@@ -23,7 +23,7 @@ from adstrata.runtime import collect_bounded, task_slots
 MIN_BLOCK_ROWS = 1_024
 MAX_BLOCK_ROWS = 65_536
 TILES_PER_CORE = 4
-STRIP_ROWS = 1_024
+STRIP_ROWS = 512
 SAMPLE_ROWS = 4_096
 
 # A slot is a labelling and one of its segments. Sizes holds the rows of every slot of every cohort.
@@ -189,6 +189,12 @@ def _memberships(rows: pa.Table | pa.RecordBatch, slots: Sequence[Slot]) -> np.n
     return belongs * rows["weight"].to_numpy()[:, None].astype(float)
 
 
+def _add_distances(sums: np.ndarray, distances: np.ndarray, members: np.ndarray) -> None:
+    """Add up distances by slot. Rows that are sorted by their labels occupy only a few slots at a time."""
+    occupied = np.flatnonzero(members.any(axis=0))
+    sums[:, occupied] += distances @ members[:, occupied]
+
+
 def _distance_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     floor = np.zeros(len(right))
     for rows, squares in arrays.squared_distance_chunks(left, right):
@@ -201,19 +207,19 @@ def _with_sums(rows: pa.Table | pa.RecordBatch, sums: np.ndarray) -> pa.Table |
 
 def _tile_sums(sizes: Sizes, tile: pa.Table) -> pa.Table:
     """Distance sums between the two blocks of a tile, or within its only block; each pair is met once."""
-    tile = tile.sort_by("block")
-    vectors = arrays.matrix(tile["vec"])
-    members = _memberships(tile, list(sizes[tile["cohort"][0].as_py()]))
+    slots = list(sizes[tile["cohort"][0].as_py()])
+    tile = tile.sort_by([(name, "ascending") for name in ("block", *dict(slots))])
+    vectors, members = arrays.matrix(tile["vec"]), _memberships(tile, slots)
     second_block = int(np.searchsorted(tile["block"].to_numpy(), tile["block"][-1].as_py()))
     sums = np.zeros_like(members)
     for start in range(second_block, len(vectors), STRIP_ROWS):
         strip = slice(start, start + STRIP_ROWS)
         for rows, distances in _distance_chunks(vectors[: second_block or start], vectors[strip]):
-            sums[rows] += distances @ members[strip]
-            sums[strip] += distances.T @ members[rows]
+            _add_distances(sums[rows], distances, members[strip])
+            _add_distances(sums[strip], distances.T, members[rows])
         if not second_block:
             for rows, distances in _distance_chunks(vectors[strip], vectors[strip]):
-                sums[strip][rows] += distances @ members[strip]
+                _add_distances(sums[strip][rows], distances, members[strip])
     return _with_sums(tile.drop_columns(["block", "tile"]), sums)
 
 

@@ -30,7 +30,7 @@ from adstrata.operators.cells import CellSettings
 from adstrata.operators.components import follow_to_roots, link_within
 from adstrata.operators.points import TOLERANCE, Points
 from adstrata.operators.ranking import with_positions
-from adstrata.runtime import materialize, small_frame, store_observing
+from adstrata.runtime import materialize, small_frame, store_observing, task_slots
 
 log = logging.getLogger(__name__)
 
@@ -194,18 +194,18 @@ def _finish(clusters: DataFrame) -> DataFrame:
     return alone.groupBy("cohort").applyInArrow(_merge_block, _OUTCOMES).drop("rival")
 
 
-def _sweep(clusters: DataFrame, cohort: str, count: int, settings: CellSettings) -> DataFrame:
-    """One outcome row per cluster. Borders between cells hold merges up, so the cells are large."""
-    settings = settings.coarsened(count, FEWEST_CELLS)
+def _sweep(clusters: DataFrame, counts: dict[str, int], settings: CellSettings) -> DataFrame:
+    """One outcome row per cluster."""
     sightings = cells.search(
         clusters,
-        {cohort: count},
+        counts,
         settings,
         prepare=_horizon,
         prepared_columns="radius double, horizon double",
         meet=_sight_rivals,
         schema=_SIGHTINGS,
     )
+    count = sum(counts.values())
     lowest = f"min(struct(rint(outside * {LEVELS_PER_UNIT}), rival, outside)) AS lowest"
     return (
         sightings.repartitionById(cells.task_count(clusters, settings.cell_count(count), count), "home")
@@ -224,21 +224,24 @@ def _merge_all(points: Points, settings: CellSettings) -> DataFrame:
         raise ValueError("a hierarchy is built for one cohort at a time")
     clusters = points.frame.select("cohort", "id", "weight", "vec")
     merges = [small_frame(clusters.sparkSession, [], _MERGES)]
-    for cohort, count in points.counts.items():
-        last_block = settings.cell_points
-        while count > 1:
-            number = len(merges)
-            log.debug("Ward sweep %d starts from %d clusters", number, count)
-            if count <= last_block:
-                swept = _finish(clusters)
-            else:
-                swept = _sweep(clusters, cohort, count, replace(settings, seed=settings.seed + number))
-            slim = swept.withColumn("vec", F.expr("if(left_id IS NULL, vec, NULL)"))
-            outcomes, count = store_observing(slim, "count_if(left_id IS NULL)")
-            made = ("cohort", "left_id", "id", "height", "left_size", "weight", f"concat('{number}/', home)")
-            merges.append(outcomes.where("left_id IS NOT NULL").selectExpr(*made))
-            clusters = outcomes.where("left_id IS NULL").select(*clusters.columns)
-            last_block = cells.CELLS_PER_BLOCK * settings.cell_points
+    count, last_block, parallel_cells = points.total, settings.cell_points, task_slots(clusters)
+    while count > 1:
+        number = len(merges)
+        log.debug("Ward sweep %d starts from %d clusters", number, count)
+        if count <= last_block:
+            swept = _finish(clusters)
+        else:
+            redrawn = replace(settings, seed=settings.seed + number).coarsened(count, parallel_cells)
+            swept = _sweep(clusters, dict.fromkeys(points.sizes, count), redrawn)
+        slim = swept.withColumn("vec", F.expr("if(left_id IS NULL, vec, NULL)"))
+        outcomes, survivors = store_observing(slim, "count_if(left_id IS NULL)")
+        if survivors == count:
+            raise ValueError("no two clusters can be merged; the points are not all finite")
+        made = ("cohort", "left_id", "id", "height", "left_size", "weight", f"concat('{number}/', home)")
+        merges.append(outcomes.where("left_id IS NOT NULL").selectExpr(*made))
+        clusters, count = outcomes.where("left_id IS NULL").select(*clusters.columns), survivors
+        # From now on it is mostly the borders between cells that hold merges up, so cells get larger.
+        last_block, parallel_cells = cells.CELLS_PER_BLOCK * settings.cell_points, FEWEST_CELLS
     return reduce(DataFrame.union, merges)
 
 

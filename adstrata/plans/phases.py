@@ -70,6 +70,7 @@ def feature_phase(tables: TableStore, run: TableStore, settings: RunSettings = R
         lambda: dict(profiling.null_counts(ads).collect()),
         lambda: regional.parse_quality(ads, settings.region).first().asDict(),
     )
+    log.info("nulls among the region's ads: %s; nulls left in the features: %s", input_nulls, built["nulls_left"])
     if quality["impressions_unparsed"]:
         log.warning("%(impressions_unparsed)d ads have unreadable impressions: %(unparsed_examples)s", quality)
     return {**built, "input_nulls": input_nulls, "input_quality": quality}

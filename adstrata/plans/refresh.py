@@ -20,16 +20,12 @@ SCALER_DOCUMENT = "models/scaler.json"
 CENTRES_DOCUMENT = "models/segment_centres.json"
 
 
-def _current_ads(tables: TableStore, run: TableStore) -> DataFrame:
-    return run.read(AD_TABLE) if run.exists(AD_TABLE) else tables.input(AD_TABLE)
-
-
-def apply_ad_updates(tables: TableStore, run: TableStore, updates: DataFrame) -> DataFrame:
-    """Merge updates into the run's ad table, which starts as the loaded one.
+def apply_ad_updates(tables: TableStore, updates: DataFrame, target: TableStore | None = None) -> DataFrame:
+    """Merge updates into the loaded ad table, or into a copy of it in another store.
 
     The earlier table stays in force until the merged one is complete.
     """
-    return run.replace(AD_TABLE, AdMerge(_current_ads(tables, run), updates).merged())
+    return (target or tables).replace(AD_TABLE, AdMerge(tables.read(AD_TABLE), updates).merged())
 
 
 def refresh_stored_features(
@@ -39,7 +35,7 @@ def refresh_stored_features(
 
     Call it before `apply_ad_updates`, which forgets whose ads were replaced. Either can be repeated.
     """
-    merge = AdMerge(_current_ads(tables, run), updates)
+    merge = AdMerge(tables.read(AD_TABLE), updates)
     refreshed = refresh_features(run.read(FEATURE_TABLE), FeatureInputs.read(tables), merge, region)
     return run.replace(FEATURE_TABLE, refreshed)
 

@@ -14,15 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from adstrata.operators.dashboard import dashboard_view
 from adstrata.operators.features import FeatureInputs
 from adstrata.operators.segmentation import CleanSpace
-from adstrata.plans import phases
-from adstrata.plans.settings import FEATURE_TABLE, RunSettings
+from adstrata.plans import phases, refresh
+from adstrata.plans.settings import FEATURE_TABLE, FEATURES_CSV, RUN_SUMMARY, RunSettings
 from adstrata.runtime import in_parallel, small_frame
 from adstrata.sources import files
 from adstrata.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-PHASES = ("features", "outliers", "kmeans", "ward", "validation")
+# The phases in order, each with the settings that its result depends on.
+_SETTINGS_OF = {
+    "features": ("region",),
+    "outliers": ("density", "rules"),
+    "kmeans": ("selection", "forest", "exact"),
+    "ward": ("ward_k", "forest", "exact"),
+    "validation": ("exact",),
+}
+PHASES = tuple(_SETTINGS_OF)
 
 _SUMMARY_SCHEMA = (
     "advertisers bigint, outliers bigint, eps double, kmeans_k int, hier_k int, kmeans_silhouette double,"
@@ -56,7 +64,7 @@ class Run:
         """Run the phases that are not finished yet."""
         shared_space = cache(partial(phases.clean_space, self.store))
         for name in PHASES[len(self.finished()) : PHASES.index(stop_after) + 1]:
-            self._run(name, shared_space)
+            self._execute(name, self._steps(shared_space)[name])
         return self
 
     def finished(self) -> dict[str, dict[str, Any]]:
@@ -71,46 +79,55 @@ class Run:
 
     def run_phase(self, name: str) -> phases.Report:
         """Run one phase on what is stored, replacing its earlier columns and files."""
-        return self._run(name, partial(phases.clean_space, self.store))
+        return self._execute(name, self._steps(partial(phases.clean_space, self.store))[name])
 
-    def _run(self, name: str, space: Callable[[], CleanSpace]) -> phases.Report:
-        steps = {
+    def apply_updates(self, updates: DataFrame) -> phases.Report:
+        """Merge ad updates into the loaded tables and the stored features; `resume` then redoes the rest."""
+
+        def step() -> phases.Report:
+            features = refresh.refresh_stored_features(self.tables, self.store, updates, self.settings.region)
+            refresh.apply_ad_updates(self.tables, updates)
+            files.write_csv(features.drop("touched"), self.store.path(FEATURES_CSV))
+            return features.selectExpr("count(*) AS advertisers", "count_if(touched) AS touched").first().asDict()
+
+        if not self.finished():
+            raise ValueError(f"{self.store.root} holds no features of these tables and this region")
+        return self._execute("features", step)
+
+    def dashboard(self) -> DataFrame:
+        """The dashboard's table, as stored."""
+        return dashboard_view(self.store.read(FEATURE_TABLE))
+
+    def summary(self) -> DataFrame:
+        """The run in one row; the figures of unfinished phases are null."""
+        return small_frame(self.spark, [tuple(_key_figures(self.finished()).values())], _SUMMARY_SCHEMA)
+
+    def _steps(self, space: Callable[[], CleanSpace]) -> dict[str, Callable[[], phases.Report]]:
+        return {
             "features": lambda: phases.feature_phase(self.tables, self.store, self.settings),
             "outliers": lambda: phases.outlier_phase(self.store, self.settings),
             "kmeans": lambda: phases.kmeans_phase(self.store, self.settings, space()),
             "ward": lambda: phases.ward_phase(self.store, self.settings, space()),
             "validation": self._validate_and_export,
         }
-        basis, started = self._basis(name), time.perf_counter()
+
+    def _execute(self, name: str, step: Callable[[], phases.Report]) -> phases.Report:
+        started = time.perf_counter()
         files.write_json(self.spark, self._record_path(name), {})
-        report = steps[name]()
+        report = step()
         seconds = time.perf_counter() - started
-        record = {"execution": uuid.uuid4().hex, "basis": basis, "seconds": seconds, "report": report}
+        record = {"execution": uuid.uuid4().hex, "basis": self._basis(name), "seconds": seconds, "report": report}
         files.write_json(self.spark, self._record_path(name), record)
         log.info("phase %s took %.1f s", name, seconds)
+        if name == PHASES[-1]:
+            self._publish_summary()
         return report
 
-    def dashboard(self) -> DataFrame:
-        """The dashboard's table, as stored."""
-        return dashboard_view(self.store.read(FEATURE_TABLE))
-
-    def summary(self) -> DataFrame:
-        """The run in one row; the figures of unfinished phases are null."""
+    def _publish_summary(self) -> None:
         finished = self.finished()
-        features, outliers, kmeans, ward, validation = (finished.get(n, {}).get("report", {}) for n in PHASES)
-        kmeans, ward = kmeans.get("quality", {}), ward.get("quality", {})
-        figures = (
-            features.get("advertisers"),
-            outliers.get("outliers"),
-            outliers.get("eps"),
-            kmeans.get("k"),
-            ward.get("k"),
-            kmeans.get("silhouette"),
-            ward.get("silhouette"),
-            validation.get("ari"),
-            validation.get("pct_agreement"),
-        )
-        return small_frame(self.spark, [figures], _SUMMARY_SCHEMA)
+        summary = {**_key_figures(finished), "seconds": {name: record["seconds"] for name, record in finished.items()}}
+        files.write_json(self.spark, self.store.path(RUN_SUMMARY), summary)
+        log.info("run finished: %s", summary)
 
     def _validate_and_export(self) -> phases.Report:
         finished = self.finished()
@@ -130,10 +147,26 @@ class Run:
             source = self._record(PHASES[place - 1]).get("execution")
         else:
             source = [self.tables.location(table) for table in FeatureInputs._fields]
-        return {"settings": repr(self.settings), "source": source}
+        return {"settings": {key: repr(getattr(self.settings, key)) for key in _SETTINGS_OF[name]}, "source": source}
 
     def _record(self, name: str) -> dict[str, Any]:
         return files.read_json(self.spark, self._record_path(name)) or {}
 
     def _record_path(self, name: str) -> str:
         return self.store.path(f"phases/{name}.json")
+
+
+def _key_figures(finished: dict[str, dict[str, Any]]) -> dict[str, Any]:
+    features, outliers, kmeans, ward, validation = (finished.get(name, {}).get("report", {}) for name in PHASES)
+    kmeans, ward = kmeans.get("quality", {}), ward.get("quality", {})
+    return {
+        "advertisers": features.get("advertisers"),
+        "outliers": outliers.get("outliers"),
+        "eps": outliers.get("eps"),
+        "kmeans_k": kmeans.get("k"),
+        "hier_k": ward.get("k"),
+        "kmeans_silhouette": kmeans.get("silhouette"),
+        "hier_silhouette": ward.get("silhouette"),
+        "ari": validation.get("ari"),
+        "pct_agreement": validation.get("pct_agreement"),
+    }

@@ -18,6 +18,7 @@ DASHBOARD_CSV = "exports/dashboard.csv"
 KMEANS_SUMMARY = "exports/kmeans_cluster_summary.json"
 WARD_SUMMARY = "exports/hierarchical_cluster_summary.json"
 VALIDATION_METRICS = "exports/validation_metrics.json"
+RUN_SUMMARY = "exports/run_summary.json"
 
 
 @dataclass(frozen=True)

@@ -27,7 +27,7 @@ def segment_label_writeback(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_creative_updates(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ad table after later versions replaced known ads and added new ones."""
     tables = TableStore(spark, folder)
-    merged = refresh.apply_ad_updates(tables, scratch_store(spark, "run"), tables.input("creative_updates"))
+    merged = refresh.apply_ad_updates(tables, tables.input("creative_updates"), scratch_store(spark, "tables"))
     return merged.drop("reported_at")
 
 

@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from adstrata.runtime import in_parallel
 from adstrata.schema import INPUT_TABLES
@@ -25,7 +26,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._written: dict[str, list[str]] = {}
+        self._written: dict[str, dict[str, StructType]] = {}
 
     def path(self, name: str) -> str:
         """The path of anything kept under the root."""
@@ -44,7 +45,9 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table with the columns that it was stored with."""
-        return self.spark.read.parquet(self.location(name))
+        location = self.location(name)
+        known = self._written.get(name, {}).get(location)
+        return (self.spark.read.schema(known) if known else self.spark.read).parquet(location)
 
     def input(self, name: str) -> DataFrame:
         """An input table under its declared schema; a column that was not loaded reads as null."""
@@ -55,7 +58,7 @@ class TableStore:
         latest = max((int(version[1:]) for version in self._versions(name)), default=0)
         target = self.path(f"{name}/v{latest + 1:08d}")
         frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target)
-        self._written.setdefault(name, []).append(target)
+        self._written.setdefault(name, {})[target] = frame.schema
         return self.spark.read.schema(frame.schema).parquet(target)
 
     def replace_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
@@ -70,9 +73,10 @@ class TableStore:
 
     def discard_superseded(self, name: str, keep: int = 3) -> None:
         """Remove older versions that this very object wrote, keeping the last few for their readers."""
-        written = self._written.get(name, [])
-        while len(written) > max(1, keep):
-            files.remove_folder(self.spark, written.pop(0))
+        written = self._written.get(name, {})
+        for folder in list(written)[: -max(1, keep)]:
+            files.remove_folder(self.spark, folder)
+            del written[folder]
 
     def _versions(self, name: str) -> list[str]:
         return [child for child in files.child_names(self.spark, self.path(name)) if _VERSION.fullmatch(child)]

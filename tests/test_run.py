@@ -17,11 +17,13 @@ from adstrata.plans.figures import FIGURES, Figures
 from adstrata.plans.run import PHASES, Run
 from adstrata.plans.settings import FEATURE_TABLE, RunSettings
 from adstrata.plans.summaries import summary_table
-from adstrata.schema import MODEL_FEATURES
+from adstrata.queries import updates_sql
+from adstrata.schema import MODEL_FEATURES, Region
 from adstrata.sources import files
 from adstrata.sources.store import TableStore
 from tests import brute_force as brute
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, run_sql
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="module")
@@ -162,7 +164,8 @@ def test_a_crashed_run_resumes_to_the_same_result(spark, run, small_tables, tmp_
 
 def test_repeating_a_phase_or_changing_settings_reopens_what_follows(spark, run, small_tables, tmp_path):
     folder = str(shutil.copytree(run.store.root, tmp_path / "copy"))
-    assert Run(spark, small_tables, folder, RunSettings(exact=False)).finished() == {}
+    assert tuple(Run(spark, small_tables, folder, RunSettings(ward_k=3)).finished()) == PHASES[:3]
+    assert Run(spark, small_tables, folder, RunSettings(region=Region("TX", "Texas"))).finished() == {}
     copy = Run(spark, small_tables, folder)
     copy.run_phase("outliers")
     assert tuple(copy.finished()) == PHASES[:2]
@@ -171,6 +174,17 @@ def test_repeating_a_phase_or_changing_settings_reopens_what_follows(spark, run,
     assert_same_rows(copy.dashboard().toArrow(), run.dashboard().toArrow())
 
 
+def test_ad_updates_keep_the_features_finished_and_reopen_the_rest(spark, tmp_path):
+    tables = write_odd_tables(tmp_path / "tables")
+    updated = Run(spark, tables, str(tmp_path / "run"))
+    updates = updated.tables.input("creative_updates")
+    with pytest.raises(ValueError, match="holds no features"):
+        updated.apply_updates(updates)
+    updated.start(stop_after="outliers").apply_updates(updates)
+    assert tuple(updated.finished()) == PHASES[:1]
+    assert_same_rows(updated.store.read(FEATURE_TABLE).toArrow(), run_sql(tables, updates_sql.REFRESHED_FEATURES))
+
+
 def test_later_phases_cope_with_absent_columns(spark, run, tmp_path, caplog):
     store = TableStore(spark, tmp_path)
     store.replace(FEATURE_TABLE, run.dashboard().select("advertiser_id", "pct_video", "geo_hhi", "ca_ad_count"))

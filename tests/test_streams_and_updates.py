@@ -12,7 +12,7 @@ from adstrata.sources.store import TableStore
 from adstrata.streaming import ingest, measures, upserts
 from adstrata.streaming.feeds import read_feed
 from tests.comparing import assert_same_rows, run_sql
-from tests.odd_tables import odd_rows, write_rows
+from tests.odd_tables import odd_rows, write_odd_tables, write_rows
 from tests.test_loading import awkward_file, parse_with_python
 
 
@@ -69,12 +69,12 @@ def test_each_file_is_ingested_once(spark, tmp_path):
 
 
 def test_updates_may_come_in_any_order_and_twice(spark, tmp_path, odd_tables):
-    tables, run = TableStore(spark, odd_tables), TableStore(spark, tmp_path)
+    tables, run = TableStore(spark, write_odd_tables(tmp_path / "tables")), TableStore(spark, tmp_path / "run")
     updates = tables.input("creative_updates")
     phases.store_features(tables, run)
     for delivery in (updates.where("day(reported_at) >= 2"), updates.where("day(reported_at) <= 2")):
         features = refresh.refresh_stored_features(tables, run, delivery)
-        ads = refresh.apply_ad_updates(tables, run, delivery)
+        ads = refresh.apply_ad_updates(tables, delivery)
     assert_same_rows(ads.drop("reported_at").toArrow(), run_sql(odd_tables, updates_sql.UPDATED_ADS))
     expected = run_sql(odd_tables, updates_sql.REFRESHED_FEATURES).drop_columns("touched")
     assert_same_rows(features.drop("touched").toArrow(), expected)
