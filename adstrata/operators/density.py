@@ -104,10 +104,6 @@ def _reach(points: Points, graph: DataFrame, of: DataFrame) -> DataFrame:
     )
 
 
-def _distribution(points: Points, k_distances: DataFrame) -> DataFrame:
-    return value_distribution(k_distances, ["cohort"], "weight", max(points.counts.values(), default=0))
-
-
 class Density:
     """The neighbour graph of some points, and everything that DBSCAN derives from it.
 
@@ -122,7 +118,7 @@ class Density:
     @cached_property
     def distribution(self) -> DataFrame:
         """The distinct k-distances in ascending order, weighted by their rows."""
-        return _distribution(self.points, _k_distances(self.graph))
+        return value_distribution(_k_distances(self.graph), ["cohort"], "weight")
 
     def _elbows(self) -> DataFrame:
         """Where each descending k-distance curve first sags furthest below the line between its ends."""
@@ -276,7 +272,7 @@ def estimated_flags(
     sample = _k_distances(neighbour_graph(points, settings.min_points, settings.cells, unless_drawn))
     # Ranks are whole numbers, so the sampling weights are counted in thousandths.
     reweighted = sample.withColumn("weight", F.round(1000 * F.col("weight") / chance).cast("bigint"))
-    found = percentiles(_distribution(points, reweighted), ["cohort"], [level])
+    found = percentiles(value_distribution(reweighted, ["cohort"], "weight"), ["cohort"], [level])
     eps = {row.cohort: row.value for row in found.collect()}
     doubtful = neighbour_graph(points, settings.min_points, settings.cells, lookup(eps, "cohort", "double"))
     return _flagged(points, materialize(doubtful), eps)

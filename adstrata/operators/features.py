@@ -15,32 +15,34 @@ from pyspark.sql import functions as F
 from adstrata.functions.numeric import or_zero, ratio_or_zero
 from adstrata.functions.text import to_number
 from adstrata.operators import creatives
+from adstrata.operators.points import MAX_COHORTS
 from adstrata.runtime import small_frame
 from adstrata.schema import ADVERTISER, CALIFORNIA, STATE, Region
 from adstrata.sources.store import TableStore
 
 SUBDIVISION = "country_subdivision_primary"
 
-AD_MEASURES = {
-    "ca_ad_count": "count(ad_id)",
-    "avg_ad_spend": "avg(spend_midpoint_usd)",
-    "avg_impressions": "avg(impressions_midpoint)",
-    "avg_cpi": "avg(cost_per_impression)",
-    "avg_ad_duration": "avg(duration_days)",
-    "pct_video": "avg(int(ad_type <=> 'VIDEO'))",
-    "pct_text": "avg(int(ad_type <=> 'TEXT'))",
-    "pct_image": "avg(int(ad_type <=> 'IMAGE'))",
-    "avg_geo_targets": "avg(geo_targets)",
-    "pct_age_targeted": "avg(age_targeted)",
-    "pct_gender_targeted": "avg(gender_targeted)",
-    "avg_pct_target_young": "avg(pct_target_young)",
-    "avg_pct_target_middle": "avg(pct_target_middle)",
-    "avg_pct_target_older": "avg(pct_target_older)",
-    "pct_female_only": "avg(female_only)",
-    "pct_male_only": "avg(male_only)",
-    "avg_ca_districts": "avg(ca_districts)",
-    "has_district_targeting": "avg(int(ca_districts > 0))",
+_AD_MEANS = {
+    "avg_ad_spend": "spend_midpoint_usd",
+    "avg_impressions": "impressions_midpoint",
+    "avg_cpi": "cost_per_impression",
+    "avg_ad_duration": "double(duration_days)",
+    "pct_video": "int(ad_type <=> 'VIDEO')",
+    "pct_text": "int(ad_type <=> 'TEXT')",
+    "pct_image": "int(ad_type <=> 'IMAGE')",
+    "avg_geo_targets": "geo_targets",
+    "pct_age_targeted": "age_targeted",
+    "pct_gender_targeted": "gender_targeted",
+    "avg_pct_target_young": "pct_target_young",
+    "avg_pct_target_middle": "pct_target_middle",
+    "avg_pct_target_older": "pct_target_older",
+    "pct_female_only": "female_only",
+    "pct_male_only": "male_only",
+    "avg_ca_districts": "ca_districts",
+    "has_district_targeting": "int(ca_districts > 0)",
 }
+# The means share one count; ``avg`` would shuffle a count for each of them.
+AD_MEASURES = {"ca_ad_count": "count(ad_id)"} | {name: f"sum({x}) / count(*)" for name, x in _AD_MEANS.items()}
 WEEKLY_MEASURES = {
     "weeks_active": "count_if(spend > 0)",
     "spend_consistency": "if(count(*) > 1 AND avg(spend) > 0, stddev_samp(spend) / avg(spend), 0)",
@@ -145,6 +147,8 @@ def build_features(inputs: FeatureInputs, region: Region = CALIFORNIA) -> DataFr
 
 def build_features_by_region(inputs: FeatureInputs, regions: Sequence[Region]) -> DataFrame:
     """The feature tables of many regions at once, told apart by ``state_code``."""
+    if len(regions) > MAX_COHORTS:
+        raise ValueError(f"more than {MAX_COHORTS} regions")
     geo = with_spend(inputs.advertiser_geo_spend)
     spellings = small_frame(
         geo.sparkSession,

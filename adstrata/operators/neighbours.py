@@ -16,7 +16,7 @@ from adstrata.functions import arrays
 from adstrata.operators import cells
 from adstrata.operators.cells import CellSettings
 from adstrata.operators.points import TOLERANCE, Points
-from adstrata.runtime import task_slots
+from adstrata.runtime import broadcast_if_few, task_slots
 
 NEIGHBOURS = 5
 
@@ -101,29 +101,37 @@ def nearest_neighbours(
     points: Points, count: int = NEIGHBOURS, settings: CellSettings = CellSettings()
 ) -> DataFrame:
     """For every row its ``count`` nearest rows: itself first, then by distance, ties by id."""
-    members = points.members().select("cohort", "point", "id")
     # Only the first ids of a group of copies can ever be listed; Spark applies this limit map-side.
     listable = (
-        members.withColumn("place", F.row_number().over(Window.partitionBy("point", "cohort").orderBy("id")))
+        points.members(only_copies=True)
+        .withColumn("place", F.row_number().over(Window.partitionBy("point", "cohort").orderBy("id")))
         .where(F.col("place") <= count)
         .selectExpr("cohort", "point AS neighbour", "id AS neighbour_id")
     )
     by_distance = Window.partitionBy("id", "cohort").orderBy("distance")
     nearest = (
         neighbour_graph(points, count, settings)
-        .join(listable, ["neighbour", "cohort"])
+        .join(broadcast_if_few(listable, count * points.copy_groups), ["neighbour", "cohort"], "left")
+        .withColumn("neighbour_id", F.coalesce("neighbour_id", "neighbour"))
         .withColumn("step", F.col("distance") - F.lag("distance").over(by_distance))
         .withColumn("tier", F.count_if(F.col("step") > TOLERANCE).over(by_distance))
         .groupBy("id", "cohort")
-        .agg(F.expr("array_sort(collect_list(struct(tier, neighbour_id, distance))) AS nearest"))
-        .withColumnRenamed("id", "point")
+        .agg(F.expr(f"slice(sort_array(collect_list(struct(tier, neighbour_id, distance))), 1, {count}) AS nearest"))
     )
-    itself = "array(named_struct('tier', 0L, 'neighbour_id', id, 'distance', 0D))"
-    others = f"slice(filter(nearest, other -> other.neighbour_id != id), 1, {count - 1})"
+    # Copies share one list. Each moves itself to the front, or takes the last place if it is not listed.
+    own_place = f"coalesce(nullif(array_position(nearest.neighbour_id, id), 0), {count}) - 1 AS own"
     return (
-        members.join(nearest, ["point", "cohort"])
-        .selectExpr("cohort", "id", f"posexplode(concat({itself}, {others})) AS (place, found)")
-        .selectExpr("cohort", "id", "place + 1 AS neighbour_rank", "found.neighbour_id", "found.distance")
+        points.members()
+        .join(nearest.withColumnRenamed("id", "point"), ["point", "cohort"])
+        .selectExpr("cohort", "id", "nearest", own_place)
+        .selectExpr("cohort", "id", "own", "posexplode(nearest) AS (place, found)")
+        .selectExpr(
+            "cohort",
+            "id",
+            "CASE WHEN place = own THEN 1 WHEN place < own THEN place + 2 ELSE place + 1 END AS neighbour_rank",
+            "if(place = own, id, found.neighbour_id) AS neighbour_id",
+            "if(place = own, 0, found.distance) AS distance",
+        )
     )
 
 

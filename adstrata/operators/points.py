@@ -96,11 +96,17 @@ class Points:
         kept = F.col("cohort").isin(list(sizes))
         return replace(self, frame=self.frame.where(kept), rows=self.rows.where(kept), sizes=sizes)
 
-    def members(self) -> DataFrame:
-        """Every row, with the id of its distinct point as ``point``."""
+    @property
+    def copy_groups(self) -> int:
+        """An upper bound on the number of points that stand for several rows."""
+        return sum(min(size.points, size.rows - size.points) for size in self.sizes.values())
+
+    def members(self, only_copies: bool = False) -> DataFrame:
+        """Every row, or every row that has a copy, with the id of its distinct point as ``point``."""
         copied = _with_digest(self.frame.where("weight > 1")).selectExpr(*_DIGEST, "cohort", "id AS point")
-        copies = sum(min(size.points, size.rows - size.points) for size in self.sizes.values())
-        placed = _with_digest(self.rows).join(broadcast_if_few(copied, copies), [*_DIGEST, "cohort"], "left")
+        placed = _with_digest(self.rows).join(
+            broadcast_if_few(copied, self.copy_groups), [*_DIGEST, "cohort"], "inner" if only_copies else "left"
+        )
         return placed.selectExpr(f"* EXCEPT (point, {', '.join(_DIGEST)})", "coalesce(point, id) AS point")
 
     def spread(self, results: DataFrame) -> DataFrame:

@@ -15,30 +15,25 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.vectors import constant
-from adstrata.runtime import collect_bounded, materialize, small_frame
+from adstrata.runtime import collect_bounded, materialize, small_frame, store_observing
 
 MAX_SLICES = 1_000_000
-ROWS_PER_SLICE = 100_000
+ROWS_PER_SLICE = 50_000
 
 
 def with_positions(
-    frame: DataFrame,
-    order: Sequence[Column | str],
-    by: Sequence[str] = (),
-    weight: str = "1",
-    largest_group: int | None = None,
+    frame: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), weight: str = "1"
 ) -> DataFrame:
     """Add ``position``, the weight that sorts before a row in its group, and the group's ``total``.
 
-    ``by`` names a few groups of any size, and ``weight`` is a whole-number SQL expression. If the caller
-    has counted the ``largest_group`` and it fits one slice, the groups serve as slices.
+    ``by`` names a few groups of any size, and ``weight`` is a whole-number SQL expression. The rows are
+    counted first, and are only cut into ranges if they do not fit one slice.
     """
-    size = F.expr(f"sum({weight})")
-    if by and largest_group is not None and largest_group <= ROWS_PER_SLICE:
-        piece = Window.partitionBy(*by)
+    size, piece = F.expr(f"sum({weight})"), Window.partitionBy("slice", *by)
+    frame, rows = store_observing(frame.withColumn("slice", F.lit(0)), "count(*)")
+    if rows <= ROWS_PER_SLICE:
         sliced = frame.withColumns({"slice_start": F.lit(0), "total": size.over(piece)})
     else:
-        piece = Window.partitionBy("slice", *by)
         sliced = _in_slices(frame, order, by, size)
     so_far = size.over(piece.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     return sliced.withColumn("position", F.expr(f"slice_start - {weight}") + so_far).drop("slice", "slice_start")
@@ -60,12 +55,10 @@ def _in_slices(frame: DataFrame, order: Sequence[Column | str], by: Sequence[str
     return sliced.join(F.broadcast(offsets), [*by, "slice"])
 
 
-def value_distribution(
-    values: DataFrame, by: Sequence[str], weight: str = "1", largest_group: int | None = None
-) -> DataFrame:
+def value_distribution(values: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:
     """Each group's distinct non-null ``value``s, with their ``weight``, ascending position and total."""
     counted = values.where("value IS NOT NULL").groupBy(*by, "value").agg(F.expr(f"sum({weight}) AS weight"))
-    return with_positions(counted, ["value"], by, "weight", largest_group)
+    return with_positions(counted, ["value"], by, "weight")
 
 
 def percentiles(distribution: DataFrame, by: Sequence[str], percents: Sequence[float]) -> DataFrame:

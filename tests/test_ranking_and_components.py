@@ -12,7 +12,8 @@ from adstrata.runtime import small_frame
 
 
 @pytest.fixture
-def many_slices(spark):
+def many_slices(spark, monkeypatch):
+    monkeypatch.setattr("adstrata.operators.ranking.ROWS_PER_SLICE", 10)
     setting = "spark.sql.adaptive.coalescePartitions.enabled"
     spark.conf.set(setting, "false")
     yield
