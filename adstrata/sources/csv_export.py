@@ -238,4 +238,4 @@ def _read_in_splits(spark: SparkSession, paths: list[str]) -> Export:
     )
     columns = ["file", "source_name", "header"]
     after_header = records.join(heads, "file").where("place > head.place")
-    return Export(heads.select(*columns), after_header.select(*columns))
+    return Export(heads.select(*columns), after_header.select(*columns, "record"))

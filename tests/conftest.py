@@ -1,6 +1,7 @@
 """Shared fixtures. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -10,13 +11,7 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {
-        "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        # The tests' jobs are too short to repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 
@@ -29,3 +24,29 @@ def small_tables():
 @pytest.fixture(scope="session")
 def odd_tables(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module")
+def _running_queries(spark, request):
+    """Start all of a module's selected queries, a few at a time; one alone leaves most cores idle."""
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and "query_result" in item.fixturenames
+    ]
+
+    def run(query, folder):
+        return query(spark, folder).toArrow()
+
+    pool = ThreadPoolExecutor(5)
+    yield {
+        (case["query"], case["tables"]): pool.submit(run, case["query"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def query_result(_running_queries, query, tables):
+    """The rows of a test's ``query`` over the folder that the fixture named by ``tables`` provides."""
+    return _running_queries[query, tables].result()

@@ -33,8 +33,9 @@ def empty_tables(tmp_path_factory):
 
 
 @pytest.mark.parametrize("query", QUERIES, ids=lambda query: query.__name__)
-def test_empty_tables(spark, empty_tables, query):
-    assert len(query(spark, empty_tables).collect()) == FIXED_ROWS.get(query.__name__, 0)
+@pytest.mark.parametrize("tables", ["empty_tables"])
+def test_empty_tables(query, query_result):
+    assert query_result.num_rows == FIXED_ROWS.get(query.__name__, 0)
 
 
 def test_inspection_reports_what_is_absent(spark, odd_tables, tmp_path):

@@ -78,8 +78,7 @@ STATEMENTS = {
 
 @pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, request, query, tables):
-    folder = request.getfixturevalue(tables)
-    expected = run_sql(folder, STATEMENTS[query])
+def test_query_matches_its_sql(request, query, tables, query_result):
+    expected = run_sql(request.getfixturevalue(tables), STATEMENTS[query])
     assert expected.num_rows > 0
-    assert_same_rows(query(spark, folder).toArrow(), expected)
+    assert_same_rows(query_result, expected)
