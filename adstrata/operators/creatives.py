@@ -42,12 +42,14 @@ def with_cost_metrics(ads: DataFrame) -> DataFrame:
         {
             "duration_days": text.to_number(F.col("num_of_days")),
             "spend_midpoint_usd": (low + high) / 2,
-            "impressions_midpoint": or_zero(ad.impressions_midpoint(F.col("impressions"))),
+            "impressions_midpoint": ad.impressions_midpoint(F.col("impressions")),
         }
     )
     return parsed.withColumns(
         {
             "duration_days": or_zero(text.truncate_to_bigint(F.col("duration_days"))),
+            "impressions_readable": F.isnotnull("impressions_midpoint"),
+            "impressions_midpoint": or_zero("impressions_midpoint"),
             "cost_per_impression": ratio_or_zero(F.col("spend_midpoint_usd"), F.col("impressions_midpoint")),
         }
     )

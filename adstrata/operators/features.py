@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adstrata.functions.numeric import or_zero, ratio_or_zero
@@ -43,6 +43,14 @@ _AD_MEANS = {
 }
 # The means share one count; ``avg`` would shuffle a count for each of them.
 AD_MEASURES = {"ca_ad_count": "count(ad_id)"} | {name: f"sum({x}) / count(*)" for name, x in _AD_MEANS.items()}
+_AD_QUALITY = {
+    "ads": "count(*)",
+    "impressions_unreadable": "sum(int(NOT impressions_readable))",
+    "unreadable_example": "max(if(impressions_readable, NULL, impressions))",
+    "age_targeted_ads": "sum(age_targeted)",
+    "gender_targeted_ads": "sum(gender_targeted)",
+    "district_targeted_ads": "sum(int(ca_districts > 0))",
+}
 WEEKLY_MEASURES = {
     "weeks_active": "count_if(spend > 0)",
     "spend_consistency": "if(count(*) > 1 AND avg(spend) > 0, stddev_samp(spend) / avg(spend), 0)",
@@ -88,19 +96,30 @@ def with_spend(rows: DataFrame) -> DataFrame:
     return creatives.attributed(rows).withColumn("spend", or_zero(to_number(F.col("spend_usd"))))
 
 
-def _roll_up(ads: DataFrame, state_code: Column, *keys: str) -> DataFrame:
-    measured = (
+def _measured(ads: DataFrame, state_code: Column) -> DataFrame:
+    return (
         creatives.attributed(ads)
         .transform(creatives.with_cost_metrics)
         .transform(creatives.with_audience_targeting)
         .transform(creatives.with_geo_targeting, state_code)
     )
-    return measured.groupBy(*keys).agg(*_aggregates(AD_MEASURES))
 
 
-def creative_rollup(ads: DataFrame, region: Region = CALIFORNIA) -> DataFrame:
-    """Spend, format and targeting measures over each advertiser's ads in the region; batch or stream."""
-    return _roll_up(creatives.region_ads(ads, region), F.lit(region.code), ADVERTISER)
+def _watched(measured: DataFrame, raw_columns: Sequence[str], quality: Observation) -> DataFrame:
+    nulls = ", ".join(f"'{name}', count(*) - count({name})" for name in raw_columns)
+    return measured.observe(quality, *_aggregates({**_AD_QUALITY, "nulls": f"map({nulls})"}))
+
+
+def creative_rollup(ads: DataFrame, region: Region = CALIFORNIA, quality: Observation | None = None) -> DataFrame:
+    """Spend, format and targeting measures over each advertiser's ads in the region; batch or stream.
+
+    A ``quality`` observation counts those ads' nulls, unreadable impressions and targeting in passing,
+    which spares a second scan of the largest table.
+    """
+    measured = _measured(creatives.region_ads(ads, region), F.lit(region.code))
+    if quality is not None:
+        measured = _watched(measured, ads.columns, quality)
+    return measured.groupBy(ADVERTISER).agg(*_aggregates(AD_MEASURES))
 
 
 def weekly_cadence(weekly: DataFrame) -> DataFrame:
@@ -129,10 +148,12 @@ def advertiser_totals(stats: DataFrame) -> DataFrame:
     )
 
 
-def features_with_gaps(inputs: FeatureInputs, region: Region = CALIFORNIA) -> DataFrame:
+def features_with_gaps(
+    inputs: FeatureInputs, region: Region = CALIFORNIA, quality: Observation | None = None
+) -> DataFrame:
     """The feature table, with nulls where an advertiser has no weekly or no geographic rows."""
     return (
-        creative_rollup(inputs.creative_stats, region)
+        creative_rollup(inputs.creative_stats, region, quality)
         .join(advertiser_totals(inputs.advertiser_stats), ADVERTISER)
         .join(weekly_cadence(inputs.weekly_spend), ADVERTISER, "left")
         .join(geo_concentration(inputs.advertiser_geo_spend, region), ADVERTISER, "left")
@@ -140,9 +161,9 @@ def features_with_gaps(inputs: FeatureInputs, region: Region = CALIFORNIA) -> Da
     )
 
 
-def build_features(inputs: FeatureInputs, region: Region = CALIFORNIA) -> DataFrame:
+def build_features(inputs: FeatureInputs, region: Region = CALIFORNIA, quality: Observation | None = None) -> DataFrame:
     """One feature row per registered advertiser that has an ad in the region."""
-    return features_with_gaps(inputs, region).fillna(0, [*WEEKLY_MEASURES, *GEO_MEASURES])
+    return features_with_gaps(inputs, region, quality).fillna(0, [*WEEKLY_MEASURES, *GEO_MEASURES])
 
 
 def build_features_by_region(inputs: FeatureInputs, regions: Sequence[Region]) -> DataFrame:
@@ -161,7 +182,9 @@ def build_features_by_region(inputs: FeatureInputs, regions: Sequence[Region]) -
         .agg(F.sum("spend").alias("region_spend"))
     )
     return (
-        _roll_up(creatives.ads_by_region(inputs.creative_stats, regions), F.col(STATE), STATE, ADVERTISER)
+        _measured(creatives.ads_by_region(inputs.creative_stats, regions), F.col(STATE))
+        .groupBy(STATE, ADVERTISER)
+        .agg(*_aggregates(AD_MEASURES))
         .join(region_spend, [STATE, ADVERTISER], "left")
         .join(advertiser_totals(inputs.advertiser_stats), ADVERTISER)
         .join(weekly_cadence(inputs.weekly_spend), ADVERTISER, "left")

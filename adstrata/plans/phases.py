@@ -10,13 +10,12 @@ import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adstrata.functions.vectors import lookup
-from adstrata.operators import archetypes, dashboard, outliers, profiling, regional, segmentation, validity
+from adstrata.operators import archetypes, dashboard, outliers, profiling, segmentation, validity
 from adstrata.operators.agreement import Overlaps
-from adstrata.operators.creatives import attributed, region_ads
 from adstrata.operators.features import FeatureInputs, build_features
 from adstrata.operators.points import ONLY_COHORT
 from adstrata.operators.scaling import Scaler
@@ -43,37 +42,35 @@ Report = dict[str, Any]
 METHOD_COLUMNS = {"kmeans": "kmeans_cluster", "hierarchical": "hier_cluster"}
 
 
-def store_features(tables: TableStore, run: TableStore, settings: RunSettings = RunSettings()) -> DataFrame:
+def store_features(
+    tables: TableStore, run: TableStore, settings: RunSettings = RunSettings(), quality: Observation | None = None
+) -> DataFrame:
     """Replace the run's feature table by a fresh one, without reports or exports."""
-    return run.replace(FEATURE_TABLE, build_features(FeatureInputs.read(tables), settings.region))
+    return run.replace(FEATURE_TABLE, build_features(FeatureInputs.read(tables), settings.region, quality))
 
 
 def feature_phase(tables: TableStore, run: TableStore, settings: RunSettings = RunSettings()) -> Report:
-    """Build, store and export the region's feature table, and report on the quality of its input."""
-    ads = attributed(region_ads(tables.input("creative_stats"), settings.region))
-
-    def build() -> Report:
-        features = store_features(tables, run, settings)
-        (advertisers, with_share), nulls, _ = in_parallel(
-            run.spark,
-            lambda: features.selectExpr("count(*)", "count_if(pct_spend_ca != 0)").first(),
-            lambda: dict(profiling.null_counts(features).collect()),
-            lambda: files.write_csv(features, run.path(FEATURES_CSV)),
-        )
-        if not with_share:
-            log.warning("pct_spend_ca is 0 for every advertiser; check how the geographic spend names states")
-        return {"advertisers": advertisers, "advertisers_with_region_spend": with_share, "nulls_left": nulls}
-
-    built, input_nulls, quality = in_parallel(
+    """Build, store and export the region's feature table, and report on the quality of its input.
+
+    The input figures are gathered in passing, so they may count the rows of a repeated task twice. The
+    inspection operators give them exactly.
+    """
+    quality = Observation()
+    features = store_features(tables, run, settings, quality)
+    (advertisers, with_share), nulls_left, _ = in_parallel(
         run.spark,
-        build,
-        lambda: dict(profiling.null_counts(ads).collect()),
-        lambda: regional.parse_quality(ads, settings.region).first().asDict(),
+        lambda: features.selectExpr("count(*)", "count_if(pct_spend_ca != 0)").first(),
+        lambda: dict(profiling.null_counts(features).collect()),
+        lambda: files.write_csv(features, run.path(FEATURES_CSV)),
     )
-    log.info("nulls among the region's ads: %s; nulls left in the features: %s", input_nulls, built["nulls_left"])
-    if quality["impressions_unparsed"]:
-        log.warning("%(impressions_unparsed)d ads have unreadable impressions: %(unparsed_examples)s", quality)
-    return {**built, "input_nulls": input_nulls, "input_quality": quality}
+    # Spark drops an empty branch from the plan, and its observation with it.
+    ads = quality.get if advertisers else {}
+    log.info("nulls among the region's ads: %s; nulls left in the features: %s", ads.get("nulls"), nulls_left)
+    if ads.get("impressions_unreadable"):
+        log.warning("%(impressions_unreadable)d ads have unreadable impressions, such as %(unreadable_example)r", ads)
+    if not with_share:
+        log.warning("pct_spend_ca is 0 for every advertiser; check how the geographic spend names states")
+    return {"advertisers": advertisers, "with_region_spend": with_share, "nulls_left": nulls_left, "region_ads": ads}
 
 
 def outlier_phase(run: TableStore, settings: RunSettings = RunSettings()) -> Report:

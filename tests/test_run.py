@@ -17,7 +17,7 @@ from adstrata.plans.figures import FIGURES, Figures
 from adstrata.plans.run import PHASES, Run
 from adstrata.plans.settings import FEATURE_TABLE, RunSettings
 from adstrata.plans.summaries import summary_table
-from adstrata.queries import updates_sql
+from adstrata.queries import inspection_sql, updates_sql
 from adstrata.schema import MODEL_FEATURES, Region
 from adstrata.sources import files
 from adstrata.sources.store import TableStore
@@ -58,6 +58,15 @@ def read_json(run, name):
     return json.loads(Path(run.store.path(name)).read_text(encoding="utf-8"))
 
 
+def test_input_quality_is_reported(run, small_tables):
+    ads = run.finished()["features"]["report"]["region_ads"]
+    (expected,) = run_sql(small_tables, inspection_sql.REGION_PARSE_QUALITY).to_pylist()
+    assert ads["impressions_unreadable"] == expected["impressions_unparsed"]
+    assert all(ads[name] == expected[name] for name in expected if name.endswith("ads"))
+    nulls = run_sql(small_tables, inspection_sql.REGION_NULL_COUNTS).to_pydict()
+    assert {name: count for name, count in ads["nulls"].items() if count} == dict(zip(*nulls.values()))
+
+
 def test_segments_follow_their_definitions(table, clean, matrix):
     kmeans, ward = table.kmeans_cluster.to_numpy(), table.hier_cluster.to_numpy()
     k = kmeans.max() + 1
