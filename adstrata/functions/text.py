@@ -55,11 +55,13 @@ def to_number(text: Column) -> Column:
 
 def to_whole_number(text: Column) -> Column:
     """The whole 64-bit number that a text spells (``1e3`` and ``7.0`` too), else null."""
-    number = to_number(text)
-    precise = captured(text, NUMBER).try_cast("decimal(38,18)")
-    return F.when(
-        F.abs(number) < _LARGEST_EXACT_DOUBLE, F.when(number % 1 == 0, number.cast("bigint"))
-    ).when(precise % 1 == 0, precise.try_cast("bigint"))
+    numeral = captured(text, NUMBER)
+    rough, precise = numeral.cast("double"), numeral.try_cast("decimal(38,18)")
+    return (
+        F.when(text.rlike(rf"\A{DIGITS}\z"), text.cast("bigint"))
+        .when(F.abs(rough) < _LARGEST_EXACT_DOUBLE, F.when(rough % 1 == 0, rough.cast("bigint")))
+        .when(precise % 1 == 0, precise.try_cast("bigint"))
+    )
 
 
 def truncate_to_bigint(number: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from adstrata.functions.text import ascii_lower, to_whole_number
+from adstrata.functions.text import ascii_lower, list_length, to_whole_number
 from adstrata.functions.vectors import lookup
 from adstrata.runtime import collect_bounded, materialize
 from adstrata.schema import REPORT_SOURCES
@@ -28,12 +28,15 @@ NULL_WORDS = (
 # A larger file is read in splits, not as one value.
 WHOLE_FILE_BYTES = 16 << 20
 TASK_BYTES = 64 << 20
-MAX_LARGE_FILES = 1_000_000
+MAX_LARGE_FILES = 250_000
 
 _BYTE_ORDER_MARK = "\ufeff"
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
+_QUOTED = '"[^"]*+"'
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _WANTED = {source: schema.names for source, schema in REPORT_SOURCES.items()}
+_FILE_COLUMNS = ("file", "source_name", "header")
+_PER_FILE = ("file", "source_name", "header_fields", "places")
 
 
 class SourceLayout(NamedTuple):
@@ -47,7 +50,8 @@ class Export(NamedTuple):
     """An export cut into records.
 
     ``files`` has one row per file: ``file``, ``source_name`` and the cleaned ``header``. ``records`` has the
-    same columns and the raw ``record``, for every record after the header.
+    raw ``record`` of every record after a header, with the number of ``header_fields`` of its ``file`` and the
+    ``places`` of the wanted columns among them.
     """
 
     files: DataFrame
@@ -61,12 +65,9 @@ class Export(NamedTuple):
             "source_name",
             _without_mark(F.col("csv_text")).alias("text"),
         )
-        headed = split.withColumn("header", _header(F.regexp_substr("text", F.lit(_RECORD))))
+        headed = _with_header(split, F.regexp_substr("text", F.lit(_RECORD)))
         records = headed.select("*", F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)))
-        return cls(
-            headed.drop("text"),
-            records.where("pos > 0").selectExpr("file", "source_name", "header", "col AS record"),
-        )
+        return cls(headed.select(*_FILE_COLUMNS), records.where("pos > 0").selectExpr(*_PER_FILE, "col AS record"))
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Export:
@@ -103,25 +104,26 @@ class Export(NamedTuple):
 
     def accepted(self, source: str, width: int) -> DataFrame:
         """A source's records under its declared schema, with their ``file``. Absent fields are null."""
-        fitting = _with_field_count(self.records.where(F.col("source_name") == source))
-        # Padding every record to one width keeps the parser off its slow path for malformed input.
-        padded = F.concat("record", F.repeat(F.lit(","), width + 1 - F.col("field_count")))
+        counted = _with_field_count(self.records.where(F.col("source_name") == source))
+        # Padding narrower files to one width keeps the parser off its slow path for malformed input.
+        padded = F.expr(f"concat(record, repeat(',', {width} + 1 - header_fields))")
         parsed = F.from_csv(padded, ", ".join(f"c{i} string" for i in range(width + 1)), CSV_DIALECT)
-        picked = (
-            fitting.where("field_count <= size(header)")
-            .select("file", "header", parsed.alias("parsed"))
-            .selectExpr("file", "header", "array(parsed.*) AS fields")
-            .selectExpr("file", *(f"get(fields, int(array_position(header, '{n}')) - 1) {n}" for n in _WANTED[source]))
-        )
         null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
-        texts = picked.selectExpr("file", *(f"if({n} IN ({null_words}), NULL, {n}) AS {n}" for n in _WANTED[source]))
-        whole = [field.name for field in REPORT_SOURCES[source] if field.dataType == LongType()]
+        picked = f"transform(places, i -> if(get(fields, i) IN ({null_words}), NULL, get(fields, i))) AS picked"
+        texts = (
+            counted.where("field_count <= header_fields")
+            .select("file", "places", parsed.alias("parsed"))
+            .selectExpr("file", "places", "array(parsed.*) AS fields")
+            .selectExpr("file", picked)
+            .selectExpr("file", *(f"picked[{i}] AS {name}" for i, name in enumerate(_WANTED[source])))
+        )
+        whole = [column.name for column in REPORT_SOURCES[source] if column.dataType == LongType()]
         return texts.withColumns({name: to_whole_number(F.col(name)) for name in whole})
 
     def rejected(self) -> DataFrame:
         """The records of report sources that have more fields than their header, with their ``file``."""
-        too_long = _with_field_count(_of_report(self.records)).where("field_count > size(header)")
-        return too_long.selectExpr("file", "source_name", "size(header) AS header_fields", "field_count", "record")
+        too_long = _with_field_count(_of_report(self.records)).where("field_count > header_fields")
+        return too_long.select("file", "source_name", "header_fields", "field_count", "record")
 
     def header_audit(self) -> DataFrame:
         """For each source and column name, how many files have it and what the load will do with it."""
@@ -167,75 +169,81 @@ def _without_mark(text: Column) -> Column:
     return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
 
 
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
-
-
-def _header(record: Column) -> Column:
-    """Header names, cleaned: no quotes or parentheses, '_' for spaces, lower case. Empty for no record."""
+def _with_header(files: DataFrame, record: Column) -> DataFrame:
+    """Read each file's first record, if any. Names lose quotes and parentheses, and become snake case."""
 
     def clean(name: Column) -> Column:
         unquoted = F.replace(F.regexp_replace(name, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
         return ascii_lower(F.translate(unquoted, " ()", "_"))
 
-    return F.coalesce(F.transform(_raw_fields(record), clean), F.array())
+    names = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+    places = F.transform(_wanted(), lambda name: F.array_position("header", name).cast("int") - 1)
+    headed = files.withColumn("header", F.coalesce(F.transform(names, clean), F.array()))
+    return headed.withColumns({"header_fields": F.size("header"), "places": places})
 
 
 def _with_field_count(records: DataFrame) -> DataFrame:
-    return records.withColumn("field_count", F.size(_raw_fields(F.col("record"))))
+    return records.withColumn("field_count", list_length(F.regexp_replace("record", _QUOTED, "")))
 
 
-def _read_in_splits(spark: SparkSession, paths: list[str]) -> Export:
-    """Cut large files into records in parallel.
+def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Each line with its ``place`` in its file, and the file's ``flips`` up to and including it.
 
-    A line break is inside a field exactly if an odd number of quotes precede it in the file. Each split
-    therefore needs one number from the splits before it, and only the lines of multi-line records are
-    brought together.
+    A line with an odd number of quotes is a ``flip``: it enters or leaves a quoted field. To know where its
+    records begin, a split therefore needs just one count from the splits before it.
     """
     lines = spark.read.text(paths, lineSep="\n").selectExpr(
         "_metadata.file_path AS file",
         "_metadata.file_block_start AS split",
         "monotonically_increasing_id() AS line_no",
         "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flips""",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flip""",
     )
     earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     split_starts = (
         lines.groupBy("file", "split")
-        .agg(F.sum("flips").alias("flips"))
+        .agg(F.sum("flip").alias("flips"))
         .select("file", "split", F.sum("flips").over(earlier_splits).alias("earlier_flips"))
     )
     in_split = Window.partitionBy("file", "split").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
     opens_file = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
-    placed = materialize(
-        lines.join(split_starts, ["file", "split"]).select(
-            "file",
-            "flips",
-            F.struct("split", "line_no").alias("place"),
-            F.when(opens_file, _without_mark(F.col("line"))).otherwise(F.col("line")).alias("line"),
-            (F.zeroifnull("earlier_flips") + F.sum("flips").over(in_split)).alias("flips_so_far"),
-        )
+    return lines.join(split_starts, ["file", "split"]).select(
+        "file",
+        F.struct("split", "line_no").alias("place"),
+        F.when(opens_file, _without_mark(F.col("line"))).otherwise(F.col("line")).alias("line"),
+        "flip",
+        (F.zeroifnull("earlier_flips") + F.sum("flip").over(in_split)).alias("flips"),
+        # A header can only follow empty lines, or a line that holds just the byte order mark.
+        (F.count_if(~F.col("line").isin("", "\r")).over(in_split) <= 2).alias("may_be_header"),
     )
-    is_whole = "flips = 0 AND flips_so_far % 2 = 0"
+
+
+def _read_in_splits(spark: SparkSession, paths: list[str]) -> Export:
+    """Cut large files into records in parallel; only the lines of multi-line records are brought together."""
+    lines = materialize(_numbered_lines(spark, paths))
+    is_whole = "flip = 0 AND flips % 2 = 0"
     rejoined = (
-        placed.where(f"NOT ({is_whole})")
-        .groupBy("file", F.expr("(flips_so_far + 1) DIV 2"))
+        lines.where(f"NOT ({is_whole})")
+        .groupBy("file", F.expr("(flips + 1) DIV 2"))
         .agg(
             F.min("place").alias("place"),
-            F.array_join(F.array_sort(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("line"),
+            F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("line"),
+            F.bool_or("may_be_header").alias("may_be_header"),
         )
     )
     records = (
-        placed.where(is_whole)
-        .unionByName(rejoined, allowMissingColumns=True)
-        .select("file", "place", F.regexp_replace("line", r"\r\z", "").alias("record"))
-        .where("record != ''")
+        lines.where(is_whole)
+        .unionByName(materialize(rejoined), allowMissingColumns=True)
+        .where(~F.col("line").isin("", "\r"))
+        .withColumn("record", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
     )
     heads = materialize(
-        records.groupBy("file")
+        records.where("may_be_header")
+        .groupBy("file")
         .agg(F.min(F.struct("place", "record")).alias("head"))
-        .withColumns({"source_name": source_of(F.col("file")), "header": _header(F.col("head.record"))})
+        .withColumn("source_name", source_of(F.col("file")))
+        .transform(_with_header, F.col("head.record"))
     )
-    columns = ["file", "source_name", "header"]
-    after_header = records.join(heads, "file").where("place > head.place")
-    return Export(heads.select(*columns), after_header.select(*columns, "record"))
+    # One row per large file, and those were counted. A shuffle would send each file to a single task.
+    after_header = records.join(F.broadcast(heads), "file").where("place > head.place")
+    return Export(heads.select(*_FILE_COLUMNS), after_header.select(*_PER_FILE, "record"))
