@@ -23,10 +23,11 @@ from adstrata.functions.vectors import lookup, stable_uniform
 from adstrata.operators import cells
 from adstrata.operators.cells import CellSettings
 from adstrata.operators.components import connected_components
+from adstrata.operators.joins import lookup_side
 from adstrata.operators.neighbours import NEIGHBOURS, neighbour_graph
 from adstrata.operators.points import TOLERANCE, Points
 from adstrata.operators.ranking import percentiles, value_distribution
-from adstrata.runtime import broadcast_if_few, materialize, task_slots
+from adstrata.runtime import materialize, task_slots
 
 ELBOW = None
 RADIUS_SAMPLE_ROWS = 20_000
@@ -98,7 +99,7 @@ def _reach(points: Points, graph: DataFrame, of: DataFrame) -> DataFrame:
     """
     neighbours = _k_distances(graph).selectExpr("cohort", "id AS neighbour", "value AS neighbour_k_distance")
     return (
-        of.join(broadcast_if_few(neighbours, points.total), ["neighbour", "cohort"], "left")
+        of.join(lookup_side(neighbours, points.total), ["neighbour", "cohort"], "left")
         .groupBy("cohort", "id", "weight", "k_distance")
         .agg(F.expr("min(greatest(distance, neighbour_k_distance)) AS reach"))
     )
@@ -123,7 +124,8 @@ class Density:
     def _elbows(self) -> DataFrame:
         """Where each descending k-distance curve first sags furthest below the line between its ends."""
         ends = _k_distances(self.graph).groupBy("cohort").agg(F.expr("max(value) top"), F.expr("min(value) bottom"))
-        # A run of equal values sags most at its first position, so runs stand in for their rows.
+        # The broadcasts here have a row per cohort. A run of equal values sags most at its first position, so
+        # runs stand in for their rows.
         first = "(total - position - weight)"
         sag = f"top + (bottom - top) * {first} / greatest(total - 1, 1) - value"
         deepest = f"max(struct(rint(({sag}) / {TOLERANCE}), value AS elbow_value, {first} AS elbow_position))"
@@ -217,8 +219,7 @@ def _flagged(points: Points, graph: DataFrame, eps: Mapping[str, float]) -> Data
     radius = lookup(eps, "cohort", "double")
     limit = radius + TOLERANCE
     not_core = _reach(points, graph, graph.where(F.col("k_distance") > limit))
-    noise = not_core.where(F.col("reach") > limit).selectExpr("cohort", "id AS point", "true AS noise")
-    marked = points.members().join(broadcast_if_few(noise, points.total), ["cohort", "point"], "left")
+    marked = points.spread(not_core.where(F.col("reach") > limit).selectExpr("cohort", "id", "true AS noise"), "left")
     return marked.withColumns({"is_outlier": flag(F.col("noise")), "eps": radius}).drop("noise", "point")
 
 

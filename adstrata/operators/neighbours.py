@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from adstrata.functions import arrays
 from adstrata.operators import cells
 from adstrata.operators.cells import CellSettings
+from adstrata.operators.joins import lookup_side
 from adstrata.operators.points import TOLERANCE, Points
-from adstrata.runtime import broadcast_if_few, task_slots
+from adstrata.runtime import task_slots
 
 NEIGHBOURS = 5
 
@@ -111,7 +112,7 @@ def nearest_neighbours(
     by_distance = Window.partitionBy("id", "cohort").orderBy("distance")
     nearest = (
         neighbour_graph(points, count, settings)
-        .join(broadcast_if_few(listable, count * points.copy_groups), ["neighbour", "cohort"], "left")
+        .join(lookup_side(listable, count * points.copy_groups), ["neighbour", "cohort"], "left")
         .withColumn("neighbour_id", F.coalesce("neighbour_id", "neighbour"))
         .withColumn("step", F.col("distance") - F.lag("distance").over(by_distance))
         .withColumn("tier", F.count_if(F.col("step") > TOLERANCE).over(by_distance))
@@ -122,7 +123,7 @@ def nearest_neighbours(
     own_place = f"coalesce(nullif(array_position(nearest.neighbour_id, id), 0), {count}) - 1 AS own"
     return (
         points.members()
-        .join(nearest.withColumnRenamed("id", "point"), ["point", "cohort"])
+        .join(lookup_side(nearest.withColumnRenamed("id", "point"), count * points.total), ["point", "cohort"])
         .selectExpr("cohort", "id", "nearest", own_place)
         .selectExpr("cohort", "id", "own", "posexplode(nearest) AS (place, found)")
         .selectExpr(

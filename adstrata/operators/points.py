@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.vectors import lookup, stable_uniform
-from adstrata.runtime import broadcast_if_few, collect_bounded, materialize
+from adstrata.operators.joins import lookup_side
+from adstrata.runtime import collect_bounded, materialize
 from adstrata.schema import STATE
 
 ONLY_COHORT = ""
@@ -59,6 +60,7 @@ class Points:
     rows: DataFrame
     sizes: dict[str, CohortSize]
     width: int
+    copy_groups: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> Points:
@@ -72,11 +74,20 @@ class Points:
     def weighted(cls, points: DataFrame, rows: DataFrame | None = None) -> Points:
         """Wrap distinct points that carry their weights; without ``rows`` they stand for themselves."""
         frame = materialize(points)
-        figures = ("count(*)", "sum(weight)", f"sum(weight * {_SQUARED_LENGTH})", "max(size(vec))")
-        totals = frame.groupBy("cohort").agg(*map(F.expr, figures))
-        found = collect_bounded(totals, MAX_COHORTS, "cohorts")
-        sizes = {cohort: CohortSize(*size) for cohort, *size, _ in sorted(found)}
-        return cls(frame, frame if rows is None else rows, sizes, max((row[-1] for row in found), default=1))
+        figures = ("count(*)", "sum(weight)", f"sum(weight * {_SQUARED_LENGTH})")
+        totals = frame.groupBy("cohort").agg(
+            F.struct(*map(F.expr, figures)).alias("size"),
+            F.expr("max(size(vec)) AS width"),
+            F.expr("count_if(weight > 1) AS copy_groups"),
+        )
+        found = sorted(collect_bounded(totals, MAX_COHORTS, "cohorts"))
+        return cls(
+            frame,
+            frame if rows is None else rows,
+            sizes={row.cohort: CohortSize(*row.size) for row in found},
+            width=max((row.width for row in found), default=1),
+            copy_groups=sum(row.copy_groups for row in found),
+        )
 
     @property
     def counts(self) -> dict[str, int]:
@@ -96,23 +107,18 @@ class Points:
         kept = F.col("cohort").isin(list(sizes))
         return replace(self, frame=self.frame.where(kept), rows=self.rows.where(kept), sizes=sizes)
 
-    @property
-    def copy_groups(self) -> int:
-        """An upper bound on the number of points that stand for several rows."""
-        return sum(min(size.points, size.rows - size.points) for size in self.sizes.values())
-
     def members(self, only_copies: bool = False) -> DataFrame:
         """Every row, or every row that has a copy, with the id of its distinct point as ``point``."""
         copied = _with_digest(self.frame.where("weight > 1")).selectExpr(*_DIGEST, "cohort", "id AS point")
         placed = _with_digest(self.rows).join(
-            broadcast_if_few(copied, self.copy_groups), [*_DIGEST, "cohort"], "inner" if only_copies else "left"
+            lookup_side(copied, self.copy_groups), [*_DIGEST, "cohort"], "inner" if only_copies else "left"
         )
         return placed.selectExpr(f"* EXCEPT (point, {', '.join(_DIGEST)})", "coalesce(point, id) AS point")
 
-    def spread(self, results: DataFrame) -> DataFrame:
+    def spread(self, results: DataFrame, how: str = "inner") -> DataFrame:
         """Give every row the results of its distinct point, which are keyed by ``cohort`` and ``id``."""
-        by_point = broadcast_if_few(results.withColumnRenamed("id", "point"), self.total)
-        return self.members().join(by_point, ["cohort", "point"])
+        by_point = lookup_side(results.withColumnRenamed("id", "point"), self.total)
+        return self.members().join(by_point, ["cohort", "point"], how)
 
     def coreset(self, size: int, seed: int) -> DataFrame:
         """About ``size`` points per cohort at most, reweighted to stand for all, to start a model from.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.operators.features import FEATURE_COLUMNS, FeatureInputs, build_features
-from adstrata.runtime import key_set
+from adstrata.operators.joins import KeySet
 from adstrata.schema import ADVERTISER, CALIFORNIA, Region
 
 AD = "ad_id"
@@ -27,28 +27,32 @@ class AdMerge:
 
     def __init__(self, ads: DataFrame, updates: DataFrame):
         ads = ads.unionByName(updates.limit(0), allowMissingColumns=True)
-        updated = key_set(updates, AD)
-        self.kept = ads.join(updated, AD, "left_anti")
-        self.replaced = ads.join(updated, AD, "left_semi")
+        updated = KeySet.of(updates, AD)
+        self.kept = updated.drop(ads)
+        self.replaced = updated.keep(ads)
         self.winners = latest_versions(self.replaced.where("update_id IS NOT NULL").unionByName(updates))
 
     def merged(self) -> DataFrame:
         """The whole table afterwards; ``update_id`` and ``reported_at`` are null on original rows."""
         return self.kept.unionByName(self.winners)
 
-    def touched_advertisers(self) -> DataFrame:
-        """The advertisers that gain or lose an ad row, ready for a semi or anti join."""
-        return key_set(self.winners.select(ADVERTISER).union(self.replaced.select(ADVERTISER)), ADVERTISER)
+    def touched_advertisers(self) -> KeySet:
+        """The advertisers that gain or lose an ad row."""
+        return KeySet.of(self.winners.select(ADVERTISER).union(self.replaced.select(ADVERTISER)), ADVERTISER)
 
 
 def refresh_features(
     stored: DataFrame, inputs: FeatureInputs, merge: AdMerge, region: Region = CALIFORNIA
 ) -> DataFrame:
-    """The feature table after a merge. Only advertisers marked ``touched`` are parsed and rolled up again."""
+    """The feature table after a merge. Only the rows marked ``touched`` differ from the stored ones."""
     touched = merge.touched_advertisers()
     current = inputs._replace(creative_stats=merge.merged())
-    rebuilt = build_features(FeatureInputs(*(t.join(touched, ADVERTISER, "left_semi") for t in current)), region)
-    unchanged = stored.select(*FEATURE_COLUMNS).join(touched, ADVERTISER, "left_anti")
+    if touched.is_small:
+        rebuilt = build_features(FeatureInputs(*map(touched.keep, current)), region)
+    else:
+        # Filtering first would shuffle raw rows by advertiser, which costs more than it saves and has hot keys.
+        rebuilt = touched.keep(build_features(current, region))
+    unchanged = touched.drop(stored.select(*FEATURE_COLUMNS))
     return unchanged.withColumn("touched", F.lit(False)).unionByName(rebuilt.withColumn("touched", F.lit(True)))
 
 

@@ -28,6 +28,7 @@ from adstrata.functions.vectors import elementwise, lookup
 from adstrata.operators import cells
 from adstrata.operators.cells import CellSettings
 from adstrata.operators.components import follow_to_roots, link_within
+from adstrata.operators.joins import lookup_side
 from adstrata.operators.points import TOLERANCE, Points
 from adstrata.operators.ranking import with_positions
 from adstrata.runtime import materialize, small_frame, store_observing, task_slots
@@ -250,16 +251,17 @@ class Hierarchy:
     """The Ward tree of one cohort. A cluster is named by its smallest id.
 
     ``members`` has every row with its leaf as ``point``, and ``merges`` joins the leaves into one cluster.
-    A merge's ``site`` names the sweep and block that made it.
+    A merge's ``site`` names the sweep and block that made it. ``shared_leaves`` have several rows each.
     """
 
     members: DataFrame
     merges: DataFrame
+    shared_leaves: int
 
     @classmethod
     def build(cls, points: Points, settings: CellSettings = CellSettings()) -> Hierarchy:
         """The exact tree, whose leaves are the distinct points."""
-        return cls(points.members(), _merge_all(points, settings))
+        return cls(points.members(), _merge_all(points, settings), points.copy_groups)
 
     @classmethod
     def approximate(cls, points: Points, leaves: int = MICRO_CLUSTERS, seed: int = 42) -> Hierarchy:
@@ -285,15 +287,15 @@ class Hierarchy:
                 elementwise("sum(weight * vec[{i}]) / sum(weight)", points.width).alias("vec"),
             )
         )
-        leaf_of = gathered.join(F.broadcast(groups.frame.selectExpr("seed", "id AS leaf")), "seed")
+        leaf_of = gathered.join(lookup_side(groups.frame.selectExpr("seed", "id AS leaf"), groups.total), "seed")
         members = points.spread(leaf_of.select("cohort", "id", "leaf")).drop("point")
-        return cls(members.withColumnRenamed("leaf", "point"), _merge_all(groups, CellSettings()))
+        return cls(members.withColumnRenamed("leaf", "point"), _merge_all(groups, CellSettings()), groups.copy_groups)
 
     def all_merges(self) -> DataFrame:
         """The tree over all rows: the copies of each point first join it in id order, at height 0."""
         copies = self.members.where("id != point").select("cohort", "point", "id")
         numbered = with_positions(copies, ["point", "id"])
-        firsts = numbered.groupBy("point").agg(F.min("position").alias("first"))
+        firsts = lookup_side(numbered.groupBy("point").agg(F.min("position").alias("first")), self.shared_leaves)
         joined = numbered.join(firsts, "point").selectExpr(
             "cohort", "point", "id", "0D", "position - first + 1", "1L", "NULL"
         )

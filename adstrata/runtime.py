@@ -17,9 +17,6 @@ from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_ACTIONS = 8
-MAX_BROADCAST_ROWS = 250_000
-MAX_BROADCAST_BYTES = 64 << 20
-_ROW_OVERHEAD_BYTES = 24
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -90,22 +87,6 @@ def store_observing(
     return stored, observation.get["total"] or 0
 
 
-def key_set(frame: DataFrame, key: str) -> DataFrame:
-    """A column's distinct non-null values, for a semi or anti join.
-
-    They are measured: a small set is broadcast, so that the large side is not shuffled, and a large one
-    is left to a shuffle join, whose hot keys adaptive execution splits.
-    """
-    distinct = frame.select(key).where(F.isnotnull(key)).distinct()
-    keys, size = store_observing(distinct, f"sum(octet_length(`{key}`) + {_ROW_OVERHEAD_BYTES})")
-    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys.hint("merge")
-
-
-def broadcast_if_few(frame: DataFrame, rows: int) -> DataFrame:
-    """Broadcast a narrow frame that is known to have at most ``rows`` rows, if that is few enough."""
-    return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else frame
-
-
 def collect_bounded(frame: DataFrame, limit: int, what: str) -> list[Row]:
     """Collect a model-sized result, refusing rather than truncating one that is too large."""
     rows = frame.limit(limit + 1).collect()

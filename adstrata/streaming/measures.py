@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adstrata.functions.text import week_start
 from adstrata.operators import features
 from adstrata.operators.creatives import region_ads
-from adstrata.runtime import key_set
+from adstrata.operators.joins import KeySet
 from adstrata.schema import ADVERTISER, CALIFORNIA, Region
 from adstrata.sources.store import TableStore
 from adstrata.streaming.feeds import keep_current
@@ -50,8 +50,8 @@ def track_region_weekly_spend(
 ) -> StreamingQuery:
     """Keep one row per week with the spend of the advertisers that the fixed ``ads`` place in the region."""
     totals = (
-        features.with_spend(weekly)
-        .join(key_set(region_ads(ads, region), ADVERTISER), ADVERTISER, "left_semi")
+        KeySet.of(region_ads(ads, region), ADVERTISER)
+        .keep(features.with_spend(weekly))
         .groupBy(week_start(F.col("week_start_date")).alias("week_start"))
         .agg(F.count("*").alias("report_rows"), F.sum("spend").alias("spend_usd"))
     )
