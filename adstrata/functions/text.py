@@ -80,12 +80,15 @@ def list_length(text: Column) -> Column:
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(","))) + 1
 
 
+def _item(values: Iterable[str]) -> str:
+    return rf"{BLANKS}(?:{'|'.join(map(re.escape, values))}){BLANKS}(?![^,])"
+
+
 def count_items(text: Column, values: Iterable[str]) -> Column:
     """How many items of a comma list, once stripped, equal one of the values."""
-    item = rf",{BLANKS}(?:{'|'.join(map(re.escape, values))}){BLANKS}(?![^,])"
-    return F.regexp_count(F.concat(F.lit(","), text), F.lit(item))
+    return F.regexp_count(F.concat(F.lit(","), text), F.lit(f",{_item(values)}"))
 
 
 def has_item(text: Column, value: str) -> Column:
     """Whether a comma list has an item that, once stripped, equals the value."""
-    return text.contains(value) & (count_items(text, [value]) > 0)
+    return text.contains(value) & text.rlike(rf"(?<![^,]){_item([value])}")

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.vectors import lookup
@@ -62,11 +62,42 @@ def feature_medians(frame: DataFrame, features: Sequence[str]) -> Medians:
     }
 
 
+def _per_feature(values: Mapping[str, Sequence[float]], features: Sequence[str], cohort: Column) -> Column:
+    """A struct of each cohort's value per feature; fields compile to much less code than array lookups."""
+    named = {key: dict(zip(features, found)) for key, found in values.items()}
+    return lookup(named, cohort, f"struct<{','.join(f'`{name}`:double' for name in features)}>")
+
+
 def impute(frame: DataFrame, features: Sequence[str], medians: Medians) -> DataFrame:
     """Replace missing feature values by their cohort's medians."""
-    filled = {name: F.expr(f"coalesce({_raw(name)}, medians[{i}], 0)") for i, name in enumerate(features)}
-    with_medians = frame.withColumn("medians", lookup(medians, cohort_of(frame), "array<double>"))
-    return with_medians.withColumns(filled).drop("medians")
+    filled = {name: F.expr(f"coalesce({_raw(name)}, _median.`{name}`, 0)") for name in features}
+    with_medians = frame.withColumn("_median", _per_feature(medians, features, cohort_of(frame)))
+    return with_medians.withColumns(filled).drop("_median")
+
+
+def _moments(frame: DataFrame, features: Sequence[str], on: str) -> dict[str, Moments] | None:
+    """The moments of the rows that meet a condition, in one pass; ``None`` if any row has a gap."""
+    summary = (
+        _long_form(frame, [*map(_logged, features)], f"({on}) AS fitted")
+        .groupBy("cohort", "feature_no")
+        .agg(
+            F.expr("count_if(value IS NULL) AS gaps"),
+            F.expr("count_if(fitted) AS size"),
+            F.expr("avg(value) FILTER (WHERE fitted) AS mean"),
+            F.expr("stddev_pop(value) FILTER (WHERE fitted) AS deviation"),
+            F.expr("min(value) FILTER (WHERE fitted) AS least"),
+        )
+    )
+    moments = {}
+    for row in sorted(collect_bounded(summary, MAX_COHORTS * len(features), "scaler parameters")):
+        if row.gaps:
+            return None
+        if row.size:
+            fitted = moments.setdefault(row.cohort, Moments(row.size, [], []))
+            # The computed mean of a constant can be off by rounding; its value scales to exactly 0.
+            fitted.means.append(row.mean if row.deviation else row.least)
+            fitted.deviations.append(row.deviation if row.deviation >= MIN_DEVIATION else 0.0)
+    return moments
 
 
 @dataclass(frozen=True)
@@ -98,30 +129,12 @@ class Scaler:
         features = tuple(features or model_features_in(frame.columns))
         if not features:
             raise ValueError("the table has no model feature")
-        medians = None
-        if reusable:
-            medians = feature_medians(frame.where(on), features)
-            frame = impute(frame, features, medians)
-        summary = (
-            _long_form(frame, [*map(_logged, features)], f"({on}) AS fitted")
-            .groupBy("cohort", "feature_no")
-            .agg(
-                F.expr("count_if(value IS NULL) AS gaps"),
-                F.expr("count_if(fitted) AS size"),
-                F.expr("avg(value) FILTER (WHERE fitted) AS mean"),
-                F.expr("stddev_pop(value) FILTER (WHERE fitted) AS deviation"),
-                F.expr("min(value) FILTER (WHERE fitted) AS least"),
-            )
-        )
-        rows = sorted(collect_bounded(summary, MAX_COHORTS * len(features), "scaler parameters"))
-        if any(row.gaps for row in rows):
-            return cls.fit(frame, features, on=on, reusable=True)
-        moments = {}
-        for row in rows:
-            if row.size:
-                fitted = moments.setdefault(row.cohort, Moments(row.size, [], []))
-                fitted.means.append(row.mean if row.deviation else row.least)
-                fitted.deviations.append(row.deviation if row.deviation >= MIN_DEVIATION else 0.0)
+        moments = _moments(frame, features, on)
+        if moments is not None and not reusable:
+            return cls(features, moments)
+        medians = feature_medians(frame.where(on), features)
+        if moments is None:
+            moments = _moments(impute(frame, features, medians), features, on)
         return cls(features, moments, medians)
 
     @property
@@ -131,18 +144,20 @@ class Scaler:
 
     def vectorize(self, frame: DataFrame, key: str = ADVERTISER) -> DataFrame:
         """Add ``cohort``, ``id`` and the scaled ``vec``. Cohorts that had no row to fit on are left out."""
-        parameters = {
-            cohort: [fitted.means, [deviation or 1.0 for deviation in fitted.deviations]]
-            for cohort, fitted in self.moments.items()
-        }
         if self.medians is not None:
             frame = impute(frame, self.features, self.medians)
         cohort = cohort_of(frame)
-        scaled = (f"({_logged(name)} - fit[0][{i}]) / fit[1][{i}]" for i, name in enumerate(self.features))
+        means = {key: fitted.means for key, fitted in self.moments.items()}
+        factors = {key: [1 / (value or 1) for value in fitted.deviations] for key, fitted in self.moments.items()}
+        parameters = (
+            _per_feature(means, self.features, cohort).alias("_mean"),
+            _per_feature(factors, self.features, cohort).alias("_factor"),
+        )
+        scaled = ", ".join(f"({_logged(name)} - _mean.`{name}`) * _factor.`{name}`" for name in self.features)
         return (
-            frame.select("*", cohort, lookup(parameters, cohort, "array<array<double>>").alias("fit"))
-            .where("fit IS NOT NULL")
-            .selectExpr("* EXCEPT (fit)", f"`{key}` AS id", f"array({', '.join(scaled)}) AS vec")
+            frame.select("*", cohort, *parameters)
+            .where("_mean IS NOT NULL")
+            .selectExpr("* EXCEPT (_mean, _factor)", f"`{key}` AS id", f"array({scaled}) AS vec")
         )
 
     def unpack(self, vector: str = "vec") -> list[str]:
