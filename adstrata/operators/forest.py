@@ -31,7 +31,7 @@ class ForestSettings:
     trees: int
     depth: int
     groves: int = 1
-    bins: int = 32
+    bins: int = 64
     seed: int = 42
 
 
