@@ -53,7 +53,8 @@ def link_within(edges: DataFrame, *groups: str) -> DataFrame:
         links = pa.table({"cohort": pa.repeat(group["cohort"][0], len(names)), "id": names, "parent": parents})
         return links.filter(parents != names)
 
-    return edges.groupBy("cohort", *groups).applyInArrow(link, "cohort string, id string, parent string")
+    node = edges.schema["source"].dataType.simpleString()
+    return edges.groupBy("cohort", *groups).applyInArrow(link, f"cohort string, id {node}, parent {node}")
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
