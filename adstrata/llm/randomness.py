@@ -10,7 +10,7 @@ import pyarrow as pa
 
 from adstrata.llm.batches import Texts, list_column, owners_of, struct_column
 
-SCORES_TYPE = "array<struct<start: bigint, end: bigint, encoding: string, p_value: double>>"
+SCORES_TYPE = "array<struct<start: bigint, end: bigint, encoding: string, p_value: double, hash: bigint>>"
 
 # The encodings that keys are written in, narrowest first: the alphabet, and whether a token must have a digit.
 # Letters of one case without any digit are far more often a long word than a key.
@@ -40,7 +40,7 @@ _TAILS = 6
 
 
 def score_tokens(texts: Texts, min_length: int) -> pa.Array:
-    """For each text, its runs of key characters, with code point offsets, inferred encoding and p-value.
+    """For each text, its runs of key characters, with code point offsets, inferred encoding, p-value and hash.
 
     The p-value is about uniform for random tokens, and close to zero for words, names, paths and counters.
     """
@@ -53,8 +53,8 @@ def score_tokens(texts: Texts, min_length: int) -> pa.Array:
     origins = texts.offsets[tokens.owners]
     skipped = np.searchsorted(continuations, tokens.starts) - np.searchsorted(continuations, origins)
     starts = tokens.starts - origins - skipped
-    names = pa.array(list(ENCODINGS)).take(encodings)
-    scores = struct_column(start=starts, end=starts + tokens.lengths, encoding=names, p_value=p_values)
+    names, hashes = pa.array(list(ENCODINGS)).take(encodings), texts.hashes(tokens).view(np.int64)
+    scores = struct_column(start=starts, end=starts + tokens.lengths, encoding=names, p_value=p_values, hash=hashes)
     return list_column(tokens.offsets, scores)
 
 

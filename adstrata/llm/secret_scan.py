@@ -92,7 +92,7 @@ def passing_grades(tokens: DataFrame, false_discoveries: float) -> dict[str, int
     only once, so that one much-copied text cannot hide or expose the others.
     """
     token = F.col("token")
-    distinct = tokens.select(_stratum(token).alias("stratum"), _grade(token).alias("grade"), token["p_value"])
+    distinct = tokens.select(_stratum(token).alias("stratum"), _grade(token).alias("grade"), token["hash"])
     histogram = distinct.where(F.col("grade") < _FIRST_FAILING_GRADE).distinct().groupBy("stratum", "grade").count()
 
     def share_reaching(grade: Column) -> Column:

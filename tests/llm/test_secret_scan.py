@@ -95,6 +95,13 @@ def test_planted_keys_are_found_and_false_discoveries_stay_rare(spark):
     assert reported(0.9)[1] > 2 * false
 
 
+def test_many_keys_with_equal_p_values_each_count(spark):
+    keys = random_tokens("upper_hex", 16, 40_000)
+    docs = documents(spark, [" ".join(keys[start::100]) for start in range(100)])
+    found = find_secrets(docs).selectExpr("inline(secrets)").where("kind = 'random'")
+    assert found.count() > 0.98 * len(keys)
+
+
 def test_redaction_covers_overlaps_and_leaves_clean_texts_alone(spark):
     key, clean = random_tokens("hex", 40, 1)[0], prose(0, 50, "de")
     docs = documents(spark, [f'😀 token = "{key}" and {key}', key, clean, "", None]).selectExpr("*", "1 AS secrets")
