@@ -76,9 +76,11 @@ def learn_decision_list(
     kept if it is significantly more often right than wrong. Rows with a null label or feature are not used;
     without any row, the list accepts everything.
     """
-    examples = labelled.select(*(F.col(name).cast("double") for name in features), (~accepted).alias("rejected"))
-    sample = bounded_sample(examples.dropna().withColumn("draw", uniform_draw(seed, *examples.columns)), training_rows)
-    remaining = _Examples({name: sample[name].to_numpy() for name in features}, sample["rejected"].to_numpy())
+    places = {name: f"feature_{number}" for number, name in enumerate(features)}
+    values = (F.col(name).cast("double").alias(place) for name, place in places.items())
+    examples = labelled.select(*values, (~accepted).alias("rejected")).dropna()
+    sample = bounded_sample(examples.withColumn("draw", uniform_draw(seed, *examples.columns)), training_rows)
+    remaining = _Examples({name: sample[places[name]].to_numpy() for name in places}, sample["rejected"].to_numpy())
 
     random, rules, failures = np.random.default_rng(seed), [], 0
     while remaining.rejected.any() and len(rules) < max_rules and failures < _ATTEMPTS_PER_RULE:

@@ -120,7 +120,8 @@ def _families(items: DataFrame, forest: Forest) -> DataFrame:
 
 def _in_tiles(members: DataFrame, block_texts: int) -> DataFrame:
     """Cut each family into blocks of bounded size, and copy each block into one tile per partner block."""
-    needed = F.expr(f"ceil(greatest(count(*) / {block_texts}, sum(octet_length(text)) / {BLOCK_BYTES})) AS blocks")
+    by_size = f"sum(least(octet_length(text), {BLOCK_BYTES})) / {BLOCK_BYTES}"
+    needed = F.expr(f"ceil(greatest(count(*) / {block_texts}, {by_size})) AS blocks")
     large = lookup_table(members.groupBy("family").agg(needed).where("blocks > 1"))
     return (
         members.join(large, "family", "left")

@@ -53,8 +53,8 @@ def mix_sources(
 ) -> DataFrame:
     """Decide how often the mix takes each document, so that sources share the tokens by their ``weights``.
 
-    ``weights`` has one row per ``source`` with its ``weight``; null is a source like any other, and a source
-    without a weight gets none. ``size`` counts a document's tokens, by default its words. The sources share
+    ``weights`` gives each ``source`` its ``weight``, the greatest if several; null is a source like any other, and
+    one without a weight gets none. ``size`` counts a document's tokens, by default its words. The sources share
     ``budget_share`` of all tokens, but none gets more than ``max_copies`` times its own; the excess goes to the
     others by weight.
 
@@ -105,7 +105,7 @@ def _with_targets(histogram: DataFrame, weights: DataFrame, budget_share: float,
         F.expr("max(size) AS longest"),
         F.expr("sum(count) AS documents"),
     )
-    weighted = attach(totals, weights.select("source", "weight"), source=F.col("source"))
+    weighted = attach(totals, weights.groupBy("source").agg(F.max("weight").alias("weight")), source=F.col("source"))
     sources = write_aside(weighted.withColumn("weight", F.greatest(F.col("weight").cast("double"), F.lit(0.0))))
     capacity, level = max_copies * F.col("source_size"), 0.0
     while True:

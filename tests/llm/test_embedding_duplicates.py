@@ -53,7 +53,8 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
 def test_dense_clusters_are_counted_once_across_lists_and_tiles(spark):
     random = np.random.default_rng(1)
     centre = np.tile(unit_rows(random.normal(size=(1, 30))), (500, 1))
-    vectors = np.vstack([neighbours(centre, random.uniform(0.985, 1, 500), random), centre[:50], random.normal(size=(200, 30))])
+    cluster = neighbours(centre, random.uniform(0.985, 1, 500), random)
+    vectors = np.vstack([cluster, centre[:50], random.normal(size=(200, 30))])
     rows = [(number, vector.tolist(), min(number % 5, 1)) for number, vector in enumerate(vectors)]
     found = embedding_classes(spark.createDataFrame(rows, SCHEMA), tile_side=16)
     assert bag(found, "vec_id", "n_links", "class_id") == Counter(all_pairs(rows))

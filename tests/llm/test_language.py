@@ -32,7 +32,7 @@ def test_query_on_awkward_rows(spark, odd_corpus):
     found = queries.language_predictions(spark, odd_corpus).collect()
     assert len(found) == len(rows_of(odd_corpus))
     assert all(0 <= row.score <= 1 and row.held_out is not None for row in found)
-    assert {(row.doc_id, row.score) for row in found if row.lang_pred == "und"} == {(key, 0) for key in (1, 2, 3, 4, None)}
+    assert {row.doc_id: row.score for row in found if row.lang_pred == "und"} == dict.fromkeys((1, 2, 3, 4, None), 0)
     assert [row.lang_pred for row in found if row.doc_id == 2**62] == ["en"]
 
 

@@ -59,7 +59,7 @@ def test_own_weights_and_budget_hold_and_partitioning_does_not_matter(spark, ske
     mix = mix_sources(skewed, weights, budget_share=0.2, max_copies=4)
     taken = dict(mix.groupBy("source").agg(F.sum(F.col("size") * F.col("copies"))).collect())
     total = mix.agg(F.sum("size")).first()[0]
-    assert taken == pytest.approx({source: 0 for source in taken} | {"hot": total / 20, "s1": 3 * total / 20}, rel=0.005)
+    assert taken == pytest.approx(dict.fromkeys(taken, 0) | {"hot": total / 20, "s1": 3 * total / 20}, rel=0.005)
 
     documents = mixed_documents(skewed.repartition(13), weights, budget_share=0.2, max_copies=4)
     assert documents.dtypes == skewed.dtypes

@@ -58,9 +58,9 @@ def test_query_packs_every_piece_tightly(spark, corpus, tokenizer):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.integers(1, 40).flatmap(lambda size: st.tuples(st.just(size), st.dictionaries(st.integers(1, size), st.integers(1, 25)))))
-def test_the_plan_equals_placing_pieces_one_by_one(case):
-    capacity, counts = case
+@given(st.integers(1, 40), st.data())
+def test_the_plan_equals_placing_pieces_one_by_one(capacity, data):
+    counts = data.draw(st.dictionaries(st.integers(1, capacity), st.integers(1, 25)))
     places = {
         (step.length, step.first_rank + turn): (
             step.first_sequence + turn // step.per_sequence,

@@ -71,19 +71,21 @@ def texts_of(strings):
     return Texts.of(pa.array(strings, pa.string()))
 
 
-STRINGS = st.lists(st.one_of(st.text("ab", min_size=1, max_size=60), st.text("abc\0", min_size=1)), min_size=1, max_size=4)
+STRINGS = st.lists(st.text("ab", min_size=1, max_size=60) | st.text("abc\0", min_size=1), min_size=1, max_size=4)
 
 
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.tuples(STRINGS, STRINGS), min_size=1, max_size=3), st.integers(1, 30))
 def test_matching_statistics_equal_substring_search(collections, limit):
-    indexed, streamed = ([(n, text) for n, pair in enumerate(collections) for text in pair[side]] for side in (0, 1))
-    index = RunIndex(texts_of([text for _, text in indexed]), np.array([n for n, _ in indexed]))
-    found = index.matching_statistics(texts_of([text for _, text in streamed]), np.array([n for n, _ in streamed]), limit)
-    assert found.tolist() == [
-        max(len(part) for size in range(limit + 1) if (part := text[start : start + size]) in "|".join(collections[n][0]))
-        for n, text in streamed
-        for start in range(len(text))
+    def numbered(side):
+        return texts_of(sum(side, [])), np.repeat(np.arange(len(side)), list(map(len, side)))
+
+    indexed, streamed = map(numbered, zip(*collections))
+    assert RunIndex(*indexed).matching_statistics(*streamed, limit).tolist() == [
+        max(len(part) for size in range(limit + 1) if (part := pattern[start : start + size]) in "|".join(texts))
+        for texts, patterns in collections
+        for pattern in patterns
+        for start in range(len(pattern))
     ]
 
 
