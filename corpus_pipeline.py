@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.llm import language, mixing
+from adstrata.llm import language, mixing, packing
 from adstrata.llm.frames import read_table, unused_name
 from adstrata.llm.lsh_forest import drop_near_duplicates
-from adstrata.llm.queries import SOURCE_WEIGHT_CYCLE, packing_layout
+from adstrata.llm.queries import END_OF_DOCUMENT_ID, SOURCE_WEIGHT_CYCLE, default_encoder
 from adstrata.llm.secret_scan import redact_secrets
 from adstrata.runtime import write_aside
 
@@ -41,8 +41,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every document, each copy on its own, into sequences of 1,024 tokens; one row per piece."""
-    return packing_layout(docs)
+    """Lay every document, each copy on its own, into sequences of 1,024 tokens; one row per piece.
+
+    The rows hold the token ids, and `packing.assemble_sequences` joins them into one row per sequence.
+    """
+    placed = packing.place_pieces(packing.cut_pieces(docs, default_encoder(), END_OF_DOCUMENT_ID))
+    return placed.selectExpr("* EXCEPT (ids)", "ids")
 
 
 STAGES = [
