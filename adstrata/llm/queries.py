@@ -25,11 +25,6 @@ def default_encoder(folder: str | None = None) -> Encoder:
     return Encoder.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of the documents lies in the packed sequences, with a checksum in place of its ids."""
-    return packing.place_pieces(packing.cut_pieces(docs, default_encoder(), END_OF_DOCUMENT_ID).drop("ids"))
-
-
 def jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's class of near duplicates and number of links, at five words and a similarity of 0.8."""
     return jaccard_classes(read_table(spark, folder, "documents")).select("doc_id", "class_id", "n_links", "kept")
@@ -116,8 +111,9 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents packed into sequences of 1,024 tokens, as one row per piece."""
-    return packing_layout(read_table(spark, folder, "documents"))
+    """Where each piece of each document lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
+    pieces = packing.cut_pieces(read_table(spark, folder, "documents"), default_encoder(), END_OF_DOCUMENT_ID)
+    return packing.place_pieces(pieces.drop("ids"))
 
 
 def token_counts(spark: SparkSession, folder: str) -> DataFrame:
