@@ -1,8 +1,8 @@
 """K-Means, best of many starts, for several values of k and many cohorts in the same passes.
 
-MLlib would need one job sequence per cohort, k and start: 80 for a single region. Here the starts are
-seeded and settled side by side on a bounded coreset. Lloyd's algorithm then continues over all points,
-each pass advancing every unsettled start and shuffling only per-cluster sums.
+MLlib would need one job sequence per cohort, k and start: 80 for a single region. Here a bounded coreset
+only supplies each start's first centres. Lloyd's algorithm then runs every start over all points until no
+row moves, each pass advancing all unsettled starts and shuffling only per-cluster sums.
 """
 
 from __future__ import annotations
@@ -28,17 +28,16 @@ log = logging.getLogger(__name__)
 
 SPARE_CENTRES = 3
 _NO_SHIFT = 1e-22
+_EQUAL_INERTIA = 1e-10
 
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """When a start counts as settled, and when it trails the best start too far to be worth a pass."""
+    """The seed, the size of the coreset that starts are seeded on, and the passes that a start may take."""
 
     seed: int = 42
     coreset_points: int = 8_192
     max_passes: int = 300
-    max_unsettled_share: float = 0.002
-    max_excess_inertia: float = 0.01
 
 
 class Partition(NamedTuple):
@@ -49,7 +48,7 @@ class Partition(NamedTuple):
     inertia: float
 
 
-class _Start(NamedTuple):
+class Start(NamedTuple):
     """One start for a cohort and k: its latest partition, and the centres to try next unless it has settled."""
 
     goal: tuple[str, int]
@@ -65,38 +64,36 @@ def fit_kmeans(
     A cohort with fewer than k distinct points gets one cluster per point.
     """
     points = points.only(ks)
-    settled, running = [], _seed_starts(points, ks, starts, settings) if ks else []
+    everyone = seed_starts(points, ks, starts, settings) if ks else []
     for number in range(1, settings.max_passes + 1):
+        running = [place for place, start in enumerate(everyone) if start.centres is not None]
         if not running:
             break
         log.debug("K-Means pass %d advances %d starts", number, len(running))
-        advanced = [_advance(start, sums, settings) for start, sums in zip(running, _cluster_sums(points, running))]
-        contenders = _near_the_lead(settled + advanced, settings.max_excess_inertia / number)
-        settled = [start for start in contenders if start.centres is None]
-        running = [start for start in contenders if start.centres is not None]
-    # Inertias that differ by rounding alone tie, and the earliest start wins.
-    return {start.goal: start.partition for start in reversed(_near_the_lead(settled + running, 1e-10))}
-
-
-def _near_the_lead(starts: Sequence[_Start], margin: float) -> list[_Start]:
-    """The starts whose inertia is within a relative margin of the least one for their cohort and k."""
-    least = {}
-    for goal, _, partition in starts:
-        least[goal] = min(partition.inertia, least.get(goal, np.inf))
-    return [start for start in starts if start.partition.inertia <= least[start.goal] * (1 + margin)]
+        for place, found in zip(running, _cluster_sums(points, [everyone[place] for place in running])):
+            everyone[place] = _advance(everyone[place], *found)
+    if any(start.centres is not None for start in everyone):
+        log.warning("some K-Means starts have not settled in %d passes", settings.max_passes)
 
-
-def _advance(start: _Start, sums: np.ndarray, settings: KMeansSettings) -> _Start:
-    """Take one Lloyd step. The rows that moved are those that had a nearer mean in the last partition."""
-    sizes, squares, moved = sums[:, -3:].T
-    used = sizes > 0
-    if start.partition and (moved.sum() <= settings.max_unsettled_share * sizes.sum() or not used.all()):
-        return start._replace(centres=None)
-    centres, means = start.centres[used], sums[used, :-3] / sizes[used, None]
-    shifts = arrays.squared_norms(means - centres)
-    inertia = max(0.0, float(squares.sum() - sizes[used] @ shifts))
-    partition = Partition(centres, [round(size) for size in sizes[used]], inertia)
-    return _Start(start.goal, means if shifts.max() > _NO_SHIFT else None, partition)
+    # Inertias that differ by rounding alone tie, and the earliest start wins.
+    best = {}
+    for goal, _, partition in everyone:
+        if goal not in best or partition.inertia * (1 + _EQUAL_INERTIA) < best[goal].inertia:
+            best[goal] = partition
+    return best
+
+
+def _advance(start: Start, sums: np.ndarray, farthest: np.ndarray) -> Start:
+    """Take one Lloyd step. A centre without rows moves to the row that is farthest from its own centre."""
+    sizes, squares = sums[:, -2:].T
+    used, means = sizes > 0, start.centres.copy()
+    means[used] = sums[used, :-2] / sizes[used, None]
+    inertia = max(0.0, float(squares.sum() - sizes @ arrays.squared_norms(means - start.centres)))
+    if not used.all() and inertia > _NO_SHIFT:
+        means[used.argmin()] = farthest
+    has_moved = arrays.squared_norms(means - start.centres).max() > _NO_SHIFT
+    partition = Partition(start.centres[used], [round(size) for size in sizes[used]], inertia)
+    return Start(start.goal, means if has_moved else None, partition)
 
 
 def _spread_out(vectors: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
@@ -129,7 +126,7 @@ def _thinned_out(vectors: np.ndarray, weights: np.ndarray, centres: np.ndarray,
     return sums[:, :-1] / sums[:, -1:]
 
 
-def _settle_start(
+def _first_centres(
     vectors: np.ndarray, weights: np.ndarray, k: int, number: int, settings: KMeansSettings
 ) -> np.ndarray:
     """Every other start begins with spare centres, which avoids optima that plain seeding gets stuck in."""
@@ -138,10 +135,8 @@ def _settle_start(
     return arrays.lloyd(vectors, weights, _thinned_out(vectors, weights, seeds, k), settings.max_passes)
 
 
-def _seed_starts(
-    points: Points, ks: Mapping[str, Sequence[int]], starts: int, settings: KMeansSettings
-) -> list[_Start]:
-    """Settle every start on its cohort's coreset, spread over lanes; starts that end alike count once."""
+def seed_starts(points: Points, ks: Mapping[str, Sequence[int]], starts: int, settings: KMeansSettings) -> list[Start]:
+    """Every start's first centres, from its cohort's coreset; starts that would begin alike count once."""
     tasks = task_slots(points.frame)
     lanes = min(starts, tasks)
 
@@ -149,7 +144,7 @@ def _seed_starts(
         cohort, own, lane = lane["cohort"][0].as_py(), lane["lane"][0].as_py() % lanes, lane.sort_by("id")
         vectors, weights = arrays.matrix(lane["vec"]), lane["weight"].to_numpy()
         found = [
-            (cohort, k, number, _settle_start(vectors, weights, k, number, settings).ravel())
+            (cohort, k, number, _first_centres(vectors, weights, k, number, settings).ravel())
             for k, number in list(product(ks[cohort], range(starts)))[own::lanes]
         ]
         return pa.table(list(zip(*found)), ["cohort", "k", "number", "centres"])
@@ -166,43 +161,47 @@ def _seed_starts(
     for row in sorted(settled.collect()):
         centres = np.reshape(row.centres, (-1, points.width))
         outcome = (row.cohort, row.k, *np.sort(centres.round(8), axis=0).ravel())
-        distinct.setdefault(outcome, _Start((row.cohort, row.k), centres))
+        distinct.setdefault(outcome, Start((row.cohort, row.k), centres))
     return list(distinct.values())
 
 
-def _cluster_sums(points: Points, starts: Sequence[_Start]) -> list[np.ndarray]:
-    """One pass over all points. Per start and cluster: vector sum, rows, squared error and newcomers."""
+def _cluster_sums(points: Points, starts: Sequence[Start]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """One pass over all points. Per start: each cluster's vector sum, rows and squared error, and the worst row."""
     by_cohort = defaultdict(dict)
-    for index, ((cohort, _), centres, partition) in enumerate(starts):
-        by_cohort[cohort][index] = (centres, partition.centres if partition else None)
+    for index, ((cohort, _), centres, _) in enumerate(starts):
+        by_cohort[cohort][index] = centres
+    schema = "start bigint, cluster bigint, sums array<double>, worst array<double>"
     totals = (
         points.frame.select("cohort", "weight", "vec")
-        .mapInArrow(partial(_partial_sums, by_cohort), "start bigint, cluster bigint, sums array<double>")
+        .mapInArrow(partial(_partial_sums, by_cohort), schema)
         .groupBy("start", "cluster")
-        .agg(elementwise("sum(sums[{i}])", points.width + 3).alias("sums"))
+        .agg(elementwise("sum(sums[{i}])", points.width + 2).alias("sums"), F.max("worst").alias("worst"))
         .toArrow()
         .sort_by([("start", "ascending"), ("cluster", "ascending")])
     )
-    return np.split(arrays.matrix(totals["sums"]), np.cumsum([len(start.centres) for start in starts[:-1]], dtype=int))
+    firsts = np.flatnonzero(totals["cluster"].to_numpy() == 0)
+    return list(zip(np.split(arrays.matrix(totals["sums"]), firsts[1:]), arrays.matrix(totals["worst"])[firsts, 1:]))
 
 
 def _partial_sums(by_cohort: Mapping, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums = defaultdict(float)
+    sums, worst = defaultdict(float), defaultdict(tuple)
     for batch in batches:
         for cohort, rows in arrays.split_by(batch, "cohort"):
             vectors, weights = arrays.matrix(rows["vec"]), rows["weight"].to_numpy()
-            moments = np.column_stack([vectors, np.ones((len(vectors), 3))]) * weights[:, None]
-            for index, (centres, earlier) in by_cohort[cohort].items():
+            moments = np.column_stack([vectors, np.ones((len(vectors), 2))]) * weights[:, None]
+            for index, centres in by_cohort[cohort].items():
                 owners = arrays.nearest_rows(vectors, centres)
-                moments[:, -2] = weights * arrays.squared_norms(vectors - centres[owners])
-                if earlier is not None:
-                    moments[:, -1] = weights * (owners != arrays.nearest_rows(vectors, earlier))
+                errors = arrays.squared_norms(vectors - centres[owners])
+                moments[:, -1] = weights * errors
                 sums[index] += arrays.group_sums(moments, owners, len(centres))
+                worst[index] = max(worst[index], (errors.max(), *vectors[errors.argmax()]))
     if sums:
+        counts = [len(part) for part in sums.values()]
         yield pa.record_batch(
             {
-                "start": np.concatenate([np.full(len(part), index) for index, part in sums.items()]),
-                "cluster": np.concatenate([np.arange(len(part)) for part in sums.values()]),
+                "start": np.repeat(list(sums), counts),
+                "cluster": np.concatenate([np.arange(count) for count in counts]),
                 "sums": arrays.vector_column(np.concatenate(list(sums.values()))),
+                "worst": arrays.vector_column(np.repeat(list(worst.values()), counts, axis=0)),
             }
         )
