@@ -46,7 +46,6 @@ AD_MEASURES = {"ca_ad_count": "count(ad_id)"} | {name: f"sum({x}) / count(*)" fo
 _AD_QUALITY = {
     "ads": "count(*)",
     "impressions_unreadable": "sum(int(NOT impressions_readable))",
-    "unreadable_example": "max(if(impressions_readable, NULL, impressions))",
     "age_targeted_ads": "sum(age_targeted)",
     "gender_targeted_ads": "sum(gender_targeted)",
     "district_targeted_ads": "sum(int(ca_districts > 0))",
@@ -57,10 +56,19 @@ WEEKLY_MEASURES = {
     "max_weekly_spend": "max(spend)",
     "pct_spend_in_peak_week": "if(sum(spend) > 0, max(spend) / sum(spend), 0)",
 }
+
+
+def _squared_shares(scale: float) -> str:
+    scaled = f"(spend * {scale}D)"
+    return f"try_divide(try_divide(sum({scaled} * {scaled}), sum({scaled})), sum({scaled}))"
+
+
 _SPREAD_MEASURES = {
     "num_states": f"count(DISTINCT {SUBDIVISION})",
     "geo_total": "sum(spend)",
-    "geo_hhi": "if(sum(spend) = 0, 0, sum(spend * spend) / sum(spend) / sum(spend))",
+    # Squares are summed at three scales, so that one pass suffices and the fitting one cannot overflow or vanish.
+    "geo_hhi": f"""zeroifnull(CASE WHEN max(abs(spend)) > 1e100 THEN {_squared_shares(2.0**-664)}
+        WHEN max(abs(spend)) < 1e-100 THEN {_squared_shares(2.0**664)} ELSE {_squared_shares(1.0)} END)""",
 }
 GEO_MEASURES = ("num_states", "pct_spend_ca", "geo_hhi")
 FEATURE_COLUMNS = (
