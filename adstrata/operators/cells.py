@@ -110,6 +110,20 @@ def search(
     )
 
 
+def visits_needed(points: DataFrame, counts: Mapping[str, int], settings: CellSettings, pairs: pa.Table) -> list[int]:
+    """For some pairs (``cohort``, ``vec``, ``partner``), the least ``max_visits`` with which `search` finds each."""
+    layout, needed = _lay_out(points, counts, settings), []
+    for pair in pairs.to_pylist():
+        pivots, vectors = layout[pair["cohort"]].pivots, np.array([pair["vec"], pair["partner"]])
+        if pivots is None:
+            needed.append(0)
+            continue
+        own, other = arrays.nearest_rows(vectors, pivots)
+        to_plane = _to_planes(vectors[:1], pivots, own)[0]
+        needed.append(int((to_plane < to_plane[other]).sum()))
+    return needed
+
+
 def task_count(points: DataFrame, blocks: int, rows: int) -> int:
     """Tasks for a stage over blocks. It is set here, as adaptive execution sizes by bytes, not by work."""
     full_tasks = math.ceil(rows / ROWS_PER_TASK)
@@ -195,18 +209,22 @@ def _send_out(
                     yield _with_stop(visitors, target, visiting=True)
 
 
+def _to_planes(vectors: np.ndarray, pivots: np.ndarray, own: int) -> np.ndarray:
+    """How far points of one cell are from the plane that bisects its pivot and each other pivot."""
+    offsets = pivots - pivots[own]
+    gaps = np.sqrt(arrays.squared_norms(offsets))
+    return gaps / 2 - (vectors - pivots[own]) @ offsets.T / np.where(gaps > 0, gaps, 1)
+
+
 def _cells_in_reach(
     vectors: np.ndarray, radii: np.ndarray, pivots: np.ndarray, max_visits: int | None
 ) -> np.ndarray:
     """For each point of one block and each cell, whether the cell may reach into the point's radius."""
     own = arrays.nearest_rows(vectors.mean(axis=0, keepdims=True), pivots)[0]
-    directions = pivots - pivots[own]
-    gaps = np.sqrt(arrays.squared_norms(directions))
-    directions /= np.where(gaps > 0, gaps, 1)[:, None]
     reached = np.empty((len(vectors), len(pivots)), bool)
     step = max(arrays.MIN_CHUNK_ROWS, arrays.CHUNK_PAIRS // len(pivots))
     for rows in (slice(start, start + step) for start in range(0, len(vectors), step)):
-        to_plane = gaps / 2 - (vectors[rows] - pivots[own]) @ directions.T
+        to_plane = _to_planes(vectors[rows], pivots, own)
         limit = radii[rows, None] + 1e-6
         if max_visits is not None and max_visits < len(pivots):
             limit = np.minimum(limit, np.partition(to_plane, max_visits, axis=1)[:, [max_visits]])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Mapping
 from dataclasses import replace
 from functools import partial
@@ -13,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions import arrays
+from adstrata.functions.vectors import stable_uniform
 from adstrata.operators import cells
 from adstrata.operators.cells import CellSettings
 from adstrata.operators.joins import lookup_side
@@ -20,6 +20,7 @@ from adstrata.operators.points import TOLERANCE, Points
 from adstrata.runtime import task_slots
 
 NEIGHBOURS = 5
+CALIBRATION_POINTS = 1_000
 
 _EDGES = "cohort string, id string, weight bigint, neighbour string, neighbour_weight bigint, distance double"
 
@@ -136,10 +137,34 @@ def nearest_neighbours(
     )
 
 
-def approximate_settings(points: Points, settings: CellSettings = CellSettings()) -> CellSettings:
-    """Settings under which a point visits only its closest cells, about log2 of all cells."""
-    largest = max(points.counts.values(), default=1)
-    return replace(settings, max_visits=max(2, math.ceil(math.log2(settings.cell_count(largest)))))
+def approximate_settings(
+    points: Points, settings: CellSettings = CellSettings(), recall: float = 0.95, count: int = NEIGHBOURS
+) -> CellSettings:
+    """Settings under which a point visits only as many of its closest cells as a given recall takes.
+
+    That number is measured on about `CALIBRATION_POINTS`, whose true neighbours are found among all points.
+    """
+    located = points.frame.select("cohort", "id", "vec")
+    is_drawn = stable_uniform("id", settings.seed + 1) * points.total < CALIBRATION_POINTS
+    drawn = located.where(is_drawn).toArrow().combine_chunks().to_batches()
+    samples = dict(part for batch in drawn for part in arrays.split_by(batch, "cohort"))
+
+    def nearest_in_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cohort, rows in (part for batch in batches for part in arrays.split_by(batch, "cohort")):
+            if cohort not in samples:
+                continue
+            kept, sought = min(count, len(rows)), arrays.matrix(samples[cohort]["vec"])
+            for part, squares in arrays.squared_distance_chunks(sought, arrays.matrix(rows["vec"])):
+                best = squares.argpartition(kept - 1, axis=1)[:, :kept]
+                seekers = samples[cohort].take(np.arange(part.start, part.stop).repeat(kept))
+                found = seekers.append_column("partner", rows["vec"].take(best.ravel()))
+                yield found.append_column("square", pa.array(np.take_along_axis(squares, best, axis=1).ravel()))
+
+    nearest = located.mapInArrow(nearest_in_batch, f"{located.schema.toDDL()}, partner array<double>, square double")
+    place = F.row_number().over(Window.partitionBy("cohort", "id").orderBy("square", "partner"))
+    pairs = nearest.withColumn("place", place).where(F.col("place").between(2, count)).toArrow()
+    needed = cells.visits_needed(points.frame, points.counts, settings, pairs)
+    return replace(settings, max_visits=int(np.quantile(needed or [0], recall, method="higher")))
 
 
 def radius_counts(

@@ -87,10 +87,11 @@ def test_cohorts_do_not_see_each_other(spark):
         assert values == pytest.approx(np.sort(brute.k_distances(parts[cohort])))
 
 
-def test_approximate_neighbours_miss_few(spark):
-    matrix = np.random.default_rng(5).normal(size=(2000, 10))
+@pytest.mark.parametrize(("width", "cell_points"), [(10, 100), (20, 10)])
+def test_approximate_neighbours_miss_few(spark, width, cell_points):
+    matrix = np.random.default_rng(5).normal(size=(2000, width))
     points = brute.as_points(spark, matrix)
-    settings = neighbours.approximate_settings(points, CellSettings(cell_points=100))
+    settings = neighbours.approximate_settings(points, CellSettings(cell_points))
     found = neighbours.nearest_neighbours(points, settings=settings).toPandas().sort_values(["id", "neighbour_rank"])
     distances = found.distance.to_numpy().reshape(-1, 5)[:, 1:]
     assert 0.9 <= (distances <= brute.k_distances(matrix)[:, None] + 1e-9).mean() < 1
