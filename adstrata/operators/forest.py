@@ -106,5 +106,4 @@ def _grow_grove(training: DataFrame, target: _Target, settings: ForestSettings,
         featureSubsetStrategy="sqrt",
         seed=settings.seed + number * MAX_TASKS,
     )
-    # ``fit`` would go on to wrap every tree in a Python object, which takes longer than a small training.
-    return list(grove._fit_java(examples.where("label IS NOT NULL")).featureImportances().toArray())
+    return list(grove.fit(examples.where("label IS NOT NULL")).featureImportances.toArray())

@@ -270,7 +270,7 @@ class Hierarchy:
         Every point joins the nearest of a bounded sample, and the groups enter the hierarchy with their
         true sizes and means.
         """
-        if points.total <= leaves:
+        if not points.total:
             return cls.build(points)
         seeds = arrays.matrix(points.coreset(leaves, seed).toArrow().sort_by("id")["vec"])
 
