@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adstrata.functions.text import to_number
+from adstrata.functions.text import BLANKS, captured, to_number
 from adstrata.operators.ranking import percentiles, value_distribution
 from adstrata.runtime import materialize, small_frame
 from adstrata.schema import ADVERTISER
@@ -60,6 +60,29 @@ def table_overview(tables: Tables) -> DataFrame:
     return parts.groupBy("table_name").agg(*(F.max(name).alias(name) for name in figures))
 
 
+def column_types(tables: Tables) -> DataFrame:
+    """Each column's stored type, how many values are of each kind, and the narrowest type that fits them all."""
+    text = F.col("text")
+    kind = (
+        F.when(text.isNull(), "null")
+        .when(captured(text, f"{BLANKS}([+-]?[0-9]++){BLANKS}").try_cast("bigint").isNotNull(), "integer")
+        .when(to_number(text).isNotNull(), "other_number")
+        .otherwise("text")
+    )
+    kinds = _union(
+        _cells(table, table.columns).select(F.lit(name).alias("table_name"), "column_name", kind.alias("kind"))
+        for name, table in tables.items()
+    )
+    counts = kinds.groupBy(*COLUMN_KEY).agg(
+        *(F.expr(f"count_if(kind = '{name}') AS {name}_count") for name in ("null", "integer", "other_number", "text"))
+    )
+    columns = [(name, *column) for name, table in tables.items() for column in table.dtypes]
+    stored = small_frame(kinds.sparkSession, columns, "table_name string, column_name string, stored_type string")
+    narrowest = """CASE WHEN text_count > 0 THEN 'string' WHEN other_number_count > 0 THEN 'double'
+                        WHEN integer_count > 0 THEN 'bigint' END"""
+    return stored.join(counts, COLUMN_KEY, "left").fillna(0).withColumn("narrowest_type", F.expr(narrowest))
+
+
 def _presence(tables: Tables) -> DataFrame:
     """Each advertiser id with one flag per table that says whether it occurs there; a single shuffle."""
     sightings = _union(

@@ -72,6 +72,7 @@ def inspect_tables(
         "numeric_profile": lambda: profiling.numeric_profile(loaded, present(NUMERIC_COLUMNS)),
         "text_profile": lambda: profiling.text_profile(loaded, present(TEXT_COLUMNS)),
         "table_overview": lambda: profiling.table_overview(loaded),
+        "column_types": lambda: profiling.column_types(loaded),
         "absent_columns": lambda: small_frame(spark, absent, "table_name string, column_name string"),
         "state_coverage": lambda: profiling.state_coverage(declared("advertiser_geo_spend")),
         "value_counts": lambda: profiling.value_counts(ads, COUNTED_COLUMNS),

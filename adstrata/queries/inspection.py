@@ -11,6 +11,8 @@ from adstrata.operators.creatives import attributed
 from adstrata.plans.inspection import COUNTED_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS, inspect_tables
 from adstrata.queries.inputs import ads_in_region, table
 from adstrata.runtime import fresh_folder
+from adstrata.schema import REPORT_SOURCES
+from adstrata.sources.store import TableStore
 
 
 def _tables(spark: SparkSession, folder: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -22,6 +24,12 @@ def inspect_loaded_tables(spark: SparkSession, folder: str) -> DataFrame:
     return inspect_tables(spark, folder, fresh_folder(spark, "inspection"))["table_overview"]
 
 
+def column_type_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The inspection's report of each column's stored type and of the narrowest type that its values would fit."""
+    tables = TableStore(spark, folder)
+    return profiling.column_types({name: tables.read(name) for name in REPORT_SOURCES if tables.exists(name)})
+
+
 def numeric_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, distinct values, range, mean and median of the numeric columns that feed the models."""
     return profiling.numeric_profile(_tables(spark, folder, NUMERIC_COLUMNS), NUMERIC_COLUMNS)

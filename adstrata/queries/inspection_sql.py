@@ -1,7 +1,7 @@
 """DuckDB SQL that states the results of `adstrata.queries.inspection`, for the tests to compare with."""
 
 from adstrata.plans.inspection import NUMERIC_COLUMNS, TEXT_COLUMNS
-from adstrata.queries.features_sql import IN_CALIFORNIA, MIDPOINT, measured_ads, number
+from adstrata.queries.features_sql import IN_CALIFORNIA, MIDPOINT, measured_ads, number, stripped
 from adstrata.schema import REPORT_SOURCES
 
 _REGION_ADS = f"(SELECT * FROM creative_stats WHERE {IN_CALIFORNIA})"
@@ -29,6 +29,26 @@ def _overview(table: str, columns: list[str]) -> str:
 TABLE_OVERVIEW = " UNION ALL ".join(_overview(name, schema.names) for name, schema in REPORT_SOURCES.items())
 
 
+def _column_type(table: str, column: str, stored_type: str) -> str:
+    text = f"{column}::VARCHAR"
+    kind = f"""CASE WHEN {column} IS NULL THEN 0
+        WHEN regexp_full_match({stripped(text)}, '[+-]?[0-9]+') AND try_cast({stripped(text)} AS BIGINT) NOT NULL THEN 1
+        WHEN {number(text)} IS NOT NULL THEN 2 ELSE 3 END"""
+    return f"""
+    SELECT '{table}' AS table_name, '{column}' AS column_name, '{stored_type}' AS stored_type,
+        count(*) FILTER (kind = 0) AS null_count, count(*) FILTER (kind = 1) AS integer_count,
+        count(*) FILTER (kind = 2) AS other_number_count, count(*) FILTER (kind = 3) AS text_count,
+        ['bigint', 'double', 'string'][max(kind)] AS narrowest_type
+    FROM (SELECT {kind} AS kind FROM {table})"""
+
+
+COLUMN_TYPES = " UNION ALL ".join(
+    _column_type(name, field.name, field.dataType.simpleString())
+    for name, schema in REPORT_SOURCES.items()
+    for field in schema
+)
+
+
 def _nulls(table: str, column: str) -> str:
     nulls = f"count(*) FILTER ({column} IS NULL)"
     return f"""'{table}' AS table_name, '{column}' AS column_name, {nulls} AS null_count,

@@ -16,6 +16,7 @@ QUERIES = [
 FIXED_ROWS = {
     "snapshot_log_append": 3,
     "inspect_loaded_tables": 6,
+    "column_type_report": 35,
     "numeric_column_profile": 7,
     "text_column_profile": 12,
     "column_profile_approx": 15,

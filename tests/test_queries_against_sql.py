@@ -18,6 +18,7 @@ from tests.comparing import assert_same_rows, run_sql
 
 STATEMENTS = {
     inspection.inspect_loaded_tables: inspection_sql.TABLE_OVERVIEW,
+    inspection.column_type_report: inspection_sql.COLUMN_TYPES,
     inspection.numeric_column_profile: inspection_sql.NUMERIC_COLUMN_PROFILE,
     inspection.text_column_profile: inspection_sql.TEXT_COLUMN_PROFILE,
     inspection.us_state_coverage: inspection_sql.US_STATE_COVERAGE,
