@@ -23,13 +23,13 @@ def load_creative_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_export_records(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that a load would set aside, each with its file and its surplus of fields."""
+    """The records that a load would set aside, each with its file, its field count and the reason."""
     return Export.from_texts(table(spark, folder, "export_files")).rejected().withColumnRenamed("file", "file_id")
 
 
 def export_header_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Which columns of the export would be kept, dropped or missing, and in how many files."""
-    return Export.from_texts(table(spark, folder, "export_files")).header_audit()
+    return Export.from_texts(table(spark, folder, "export_files"), only_headers=True).header_audit()
 
 
 def snapshot_log_append(spark: SparkSession, folder: str) -> DataFrame:

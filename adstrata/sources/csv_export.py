@@ -1,8 +1,8 @@
 """Reading the report's CSV export, whose files differ in column order, width and cleanliness.
 
 Spark's CSV source applies one header to all files, cannot tell a short record from a long one, and reads
-a file with quoted line breaks in a single task. So records are cut out of the text first, each is parsed
-with ``from_csv``, and its fields are picked by the header of its own file.
+a file with quoted line breaks in a single task. So records are cut out of the text first (`csv_records`)
+and stored once. Each is then parsed with ``from_csv``, and its fields are picked by the header of its own file.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from adstrata.functions.text import ascii_lower, list_length, to_whole_number
+from adstrata.functions.text import ascii_lower, to_whole_number
 from adstrata.functions.vectors import lookup
-from adstrata.runtime import collect_bounded, materialize
+from adstrata.operators import joins
+from adstrata.runtime import store_observing
 from adstrata.schema import REPORT_SOURCES
-from adstrata.sources.files import CSV_DIALECT
+from adstrata.sources.csv_records import cut_splits, cut_texts
+from adstrata.sources.files import CSV_DIALECT, stored_bytes
 
 # The words that stand for a missing value, besides the empty field.
 NULL_WORDS = (
@@ -25,18 +27,13 @@ NULL_WORDS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-# A larger file is read in splits, not as one value.
-WHOLE_FILE_BYTES = 16 << 20
 TASK_BYTES = 64 << 20
-MAX_LARGE_FILES = 250_000
 
 _BYTE_ORDER_MARK = "\ufeff"
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+"?|\r(?!\n))++'
-_QUOTED = '"[^"]*+"'
+_HEAD_BYTES = 200
+_IS_REJECTED = "unclosed OR field_count > header_fields"
 _FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 _WANTED = {source: schema.names for source, schema in REPORT_SOURCES.items()}
-_FILE_COLUMNS = ("file", "source_name", "header")
-_PER_FILE = ("file", "source_name", "header_fields", "places")
 
 
 class SourceLayout(NamedTuple):
@@ -50,44 +47,47 @@ class Export(NamedTuple):
     """An export cut into records.
 
     ``files`` has one row per file: ``file``, ``source_name`` and the cleaned ``header``. ``records`` has the
-    raw ``record`` of every record after a header, with the number of ``header_fields`` of its ``file`` and the
-    ``places`` of the wanted columns among them.
+    raw ``record`` of every record after a header, with its ``field_count``, whether a quote in it is ``unclosed``,
+    the number of ``header_fields`` of its ``file`` and the ``places`` of the wanted columns among them.
     """
 
     files: DataFrame
     records: DataFrame
 
     @classmethod
-    def from_texts(cls, texts: DataFrame, file_column: str = "file_id") -> Export:
-        """From a table with one whole file per row, in ``source_name`` and ``csv_text``."""
-        split = texts.select(
-            F.col(file_column).alias("file"),
-            "source_name",
-            _without_mark(F.col("csv_text")).alias("text"),
-        )
-        headed = _with_header(split, F.regexp_substr("text", F.lit(_RECORD)))
-        records = headed.select("*", F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0)))
-        return cls(headed.select(*_FILE_COLUMNS), records.where("pos > 0").selectExpr(*_PER_FILE, "col AS record"))
+    def from_texts(cls, texts: DataFrame, only_headers: bool = False) -> Export:
+        """From a table with one whole file per row: ``file_id``, ``source_name`` and ``csv_text``."""
+        text = F.col("csv_text")
+        unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+        files = texts.select(F.col("file_id").alias("file"), "source_name", unmarked.alias("text"))
+        return cls._of_records(cut_texts(files, only_headers))
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> Export:
-        """From the ``.csv`` files under a folder; see `source_of` for how they are named."""
-        reader = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True)
-        listing, cores = reader.load(folder), spark.sparkContext.defaultParallelism
-        is_small = F.col("length") <= whole_file_bytes
-        sizes = listing.select("path", "length").coalesce(cores)
-        small_bytes, large_files = sizes.agg(F.sum(F.when(is_small, F.col("length"))), F.count_if(~is_small)).first()
-        small = listing.where(is_small).select(
-            "path",
-            source_of(F.col("_metadata.file_path")).alias("source_name"),
-            F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    def from_folder(cls, spark: SparkSession, folder: str, only_headers: bool = False) -> Export:
+        """From the ``.csv`` files under a folder, of any size and number; see `source_of` for their names."""
+        # The text source drops a byte order mark itself.
+        lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True).selectExpr(
+            "_metadata.file_path AS file", "'' AS source_name", "_metadata.file_block_start AS split", "value AS line"
         )
         # Spark would plan a task for every few dozen tiny files, and each would write a tiny table file.
-        export = cls.from_texts(small.coalesce(max(cores, (small_bytes or 0) // TASK_BYTES)), "path")
-        if not large_files:
-            return export
-        paths = [row.path for row in collect_bounded(sizes.where(~is_small), MAX_LARGE_FILES, "large files")]
-        return cls(*map(DataFrame.unionByName, export, _read_in_splits(spark, paths)))
+        tasks = max(spark.sparkContext.defaultParallelism, stored_bytes(spark, folder) // TASK_BYTES)
+        return cls._of_records(cut_splits(lines.coalesce(tasks), only_headers), source_of(F.col("file")))
+
+    @classmethod
+    def _of_records(cls, cut: DataFrame, source: Column | None = None) -> Export:
+        """Take each file's first record for its header, and hand that to the file's other records."""
+        first = F.min(F.when(F.col("number") == 0, F.struct("part", "record"))).alias("head")
+        heads = cut.where("number IS NULL OR number = 0").groupBy("file", "source_name").agg(first)
+        named = heads if source is None else heads.withColumn("source_name", source)
+        heads, size = store_observing(
+            _with_header(named, F.col("head.record")), f"sum(octet_length(string(file)) + {_HEAD_BYTES})"
+        )
+        per_file = heads.selectExpr("file", "source_name", "header_fields", "places", "head.part AS head_part")
+        # Both sides are stored, so that beyond the broadcast adaptive execution splits the key of a large file.
+        strategy = "broadcast" if size <= joins.MAX_BROADCAST_BYTES else "merge"
+        records = cut.where("record IS NOT NULL").drop("source_name").join(per_file.hint(strategy), "file")
+        after_header = records.where("part > head_part OR number > 0").drop("part", "number", "head_part")
+        return cls(heads.select("file", "source_name", "header"), after_header)
 
     def layouts(self) -> dict[str, SourceLayout]:
         """The layout of each report source that has files."""
@@ -104,14 +104,13 @@ class Export(NamedTuple):
 
     def accepted(self, source: str, width: int) -> DataFrame:
         """A source's records under its declared schema, with their ``file``. Absent fields are null."""
-        counted = _with_field_count(self.records.where(F.col("source_name") == source))
         # Padding narrower files to one width keeps the parser off its slow path for malformed input.
         padded = F.expr(f"concat(record, repeat(',', {width} + 1 - header_fields))")
         parsed = F.from_csv(padded, ", ".join(f"c{i} string" for i in range(width + 1)), CSV_DIALECT)
         null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
         picked = f"transform(places, i -> if(get(fields, i) IN ({null_words}), NULL, get(fields, i))) AS picked"
         texts = (
-            counted.where("field_count <= header_fields")
+            self.records.where((F.col("source_name") == source) & ~F.expr(_IS_REJECTED))
             .select("file", "places", parsed.alias("parsed"))
             .selectExpr("file", "places", "array(parsed.*) AS fields")
             .selectExpr("file", picked)
@@ -121,9 +120,10 @@ class Export(NamedTuple):
         return texts.withColumns({name: to_whole_number(F.col(name)) for name in whole})
 
     def rejected(self) -> DataFrame:
-        """The records of report sources that have more fields than their header, with their ``file``."""
-        too_long = _with_field_count(_of_report(self.records)).where("field_count > header_fields")
-        return too_long.select("file", "source_name", "header_fields", "field_count", "record")
+        """The records of report sources with more fields than their header or an unclosed quote, by ``file``."""
+        set_aside = _of_report(self.records).where(_IS_REJECTED)
+        reason = "if(unclosed, 'unclosed quote', 'too many fields') AS reason"
+        return set_aside.selectExpr("file", "source_name", "header_fields", "field_count", "record", reason)
 
     def header_audit(self) -> DataFrame:
         """For each source and column name, how many files have it and what the load will do with it."""
@@ -165,10 +165,6 @@ def _of_report(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("source_name").isin(list(REPORT_SOURCES)))
 
 
-def _without_mark(text: Column) -> Column:
-    return F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-
-
 def _with_header(files: DataFrame, record: Column) -> DataFrame:
     """Read each file's first record, if any. Names lose quotes and parentheses, and become snake case."""
 
@@ -180,70 +176,3 @@ def _with_header(files: DataFrame, record: Column) -> DataFrame:
     places = F.transform(_wanted(), lambda name: F.array_position("header", name).cast("int") - 1)
     headed = files.withColumn("header", F.coalesce(F.transform(names, clean), F.array()))
     return headed.withColumns({"header_fields": F.size("header"), "places": places})
-
-
-def _with_field_count(records: DataFrame) -> DataFrame:
-    return records.withColumn("field_count", list_length(F.regexp_replace("record", _QUOTED, "")))
-
-
-def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each line with its ``place`` in its file, and the file's ``flips`` up to and including it.
-
-    A line with an odd number of quotes is a ``flip``: it enters or leaves a quoted field. To know where its
-    records begin, a split therefore needs just one count from the splits before it.
-    """
-    lines = spark.read.text(paths, lineSep="\n").selectExpr(
-        "_metadata.file_path AS file",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS line_no",
-        "value AS line",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS flip""",
-    )
-    earlier_splits = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
-    split_starts = (
-        lines.groupBy("file", "split")
-        .agg(F.sum("flip").alias("flips"))
-        .select("file", "split", F.sum("flips").over(earlier_splits).alias("earlier_flips"))
-    )
-    in_split = Window.partitionBy("file", "split").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    opens_file = (F.col("split") == 0) & (F.row_number().over(in_split) == 1)
-    return lines.join(split_starts, ["file", "split"]).select(
-        "file",
-        F.struct("split", "line_no").alias("place"),
-        F.when(opens_file, _without_mark(F.col("line"))).otherwise(F.col("line")).alias("line"),
-        "flip",
-        (F.zeroifnull("earlier_flips") + F.sum("flip").over(in_split)).alias("flips"),
-        # A header can only follow empty lines, or a line that holds just the byte order mark.
-        (F.count_if(~F.col("line").isin("", "\r")).over(in_split) <= 2).alias("may_be_header"),
-    )
-
-
-def _read_in_splits(spark: SparkSession, paths: list[str]) -> Export:
-    """Cut large files into records in parallel; only the lines of multi-line records are brought together."""
-    lines = materialize(_numbered_lines(spark, paths))
-    is_whole = "flip = 0 AND flips % 2 = 0"
-    rejoined = (
-        lines.where(f"NOT ({is_whole})")
-        .groupBy("file", F.expr("(flips + 1) DIV 2"))
-        .agg(
-            F.min("place").alias("place"),
-            F.array_join(F.sort_array(F.collect_list(F.struct("place", "line")))["line"], "\n").alias("line"),
-            F.bool_or("may_be_header").alias("may_be_header"),
-        )
-    )
-    records = (
-        lines.where(is_whole)
-        .unionByName(materialize(rejoined), allowMissingColumns=True)
-        .where(~F.col("line").isin("", "\r"))
-        .withColumn("record", F.expr(r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"))
-    )
-    heads = materialize(
-        records.where("may_be_header")
-        .groupBy("file")
-        .agg(F.min(F.struct("place", "record")).alias("head"))
-        .withColumn("source_name", source_of(F.col("file")))
-        .transform(_with_header, F.col("head.record"))
-    )
-    # One row per large file, and those were counted. A shuffle would send each file to a single task.
-    after_header = records.join(F.broadcast(heads), "file").where("place > head.place")
-    return Export(heads.select(*_FILE_COLUMNS), after_header.select(*_PER_FILE, "record"))

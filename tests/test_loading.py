@@ -4,6 +4,7 @@ import csv
 import io
 import random
 from collections import Counter
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -14,6 +15,7 @@ from adstrata.queries import loading
 from adstrata.runtime import small_frame
 from adstrata.schema import REPORT_SOURCES
 from adstrata.sources.csv_export import NULL_WORDS, Export, source_of
+from adstrata.sources.csv_records import MAX_RECORD_LINES
 from adstrata.sources.store import TableStore
 
 AWKWARD_FIELDS = ["plain", "", " padded ", "a,b", 'say "hi"', '"', '""', "line\nbreak"]
@@ -21,11 +23,16 @@ AWKWARD_FIELDS += ["crlf\r\nbreak", "\n\n", "back\\", '\\"']
 AWKWARD_FIELDS += ["N/A", " N/A", "null", "#comment", "東京", 'x",\n"y', "\t", "'"]
 
 
-def parse_with_python(text: str, source: str):
-    """The accepted records of one file as tuples of wanted columns, and the number of rejected ones."""
+def read_with_python(text: str):
+    """The cleaned header and the records of one file."""
     reader = csv.reader(io.StringIO(text.removeprefix("\ufeff"), newline=""))
     header, *records = [record for record in reader if record] or [[]]
-    names = [name.lower().replace(" ", "_").replace("(", "").replace(")", "") for name in header]
+    return [name.lower().replace(" ", "_").replace("(", "").replace(")", "") for name in header], records
+
+
+def parse_with_python(text: str, source: str):
+    """The accepted records of one file as tuples of wanted columns, and the number of rejected ones."""
+    names, records = read_with_python(text)
     fitting = [
         {name: field for name, field in zip(names, record) if field not in ("", *NULL_WORDS)}
         for record in records
@@ -53,25 +60,54 @@ def awkward_file(seed: int) -> str:
     return out.getvalue().removesuffix(draw.choice(["", ending]))
 
 
-@pytest.mark.parametrize("route", ["table", "whole files", "splits"])
-def test_awkward_files_round_trip(spark, tmp_path, route):
-    texts = [awkward_file(seed) for seed in range(12)] + ["\n", "Advertiser_ID\n"]
-    for number, text in enumerate(texts):
-        (tmp_path / f"part {number} advertiser-weekly-spend.csv").write_bytes(text.encode())
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "700" if route == "splits" else "128m")
-    try:
-        if route == "table":
-            rows = [(number, "weekly_spend", text) for number, text in enumerate(texts)]
-            export = export_of(spark, rows)
+@pytest.fixture(params=["table", "whole files", "splits"])
+def load_weekly(request, spark, tmp_path):
+    """Reads files of weekly spend, given as bytes, by each route; gives the accepted and the rejected records."""
+
+    def read(session, contents):
+        for number, content in enumerate(contents):
+            (tmp_path / f"part {number} advertiser-weekly-spend.csv").write_bytes(content)
+        if request.param == "table":
+            rows = small_frame(session, enumerate(contents), "file_id bigint, content binary")
+            texts = rows.selectExpr("file_id", "'weekly_spend' AS source_name", "string(content) AS csv_text")
+            export = Export.from_texts(texts)
         else:
-            export = Export.from_folder(spark, str(tmp_path), whole_file_bytes=100 if route == "splits" else 10**6)
-        accepted = export.accepted("weekly_spend", export.layouts()["weekly_spend"].width).drop("file").collect()
-        rejected = export.rejected().count()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+            export = Export.from_folder(session, str(tmp_path))
+        accepted = export.accepted("weekly_spend", export.layouts()["weekly_spend"].width).drop("file")
+        return Counter(map(tuple, accepted.collect())), export.rejected().collect()
+
+    own_session = spark.newSession()
+    if request.param == "splits":
+        own_session.conf.set("spark.sql.files.maxPartitionBytes", 700)
+        own_session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 23)
+    return partial(read, own_session)
+
+
+def test_awkward_files_round_trip(load_weekly):
+    texts = [awkward_file(seed) for seed in range(12)] + ["\n", "Advertiser_ID\n", "\n" * 2000 + "Advertiser_ID\nlate"]
+    accepted, rejected = load_weekly([text.encode() for text in texts])
     expected = [parse_with_python(text, "weekly_spend") for text in texts]
-    assert Counter(map(tuple, accepted)) == Counter(row for rows, _ in expected for row in rows)
-    assert rejected == sum(count for _, count in expected) > 0
+    assert accepted == Counter(row for rows, _ in expected for row in rows)
+    assert len(rejected) == sum(count for _, count in expected) > 0
+
+
+def test_stray_quotes_and_bad_bytes_cost_no_record(load_weekly):
+    plain = [f"r{number},name,{number}".encode() for number in range(500)]
+    odd = [b'a,5" screen,1', *plain, b'b,7" and 9"" wide,2', b'c,x"y,"3,4"', *plain, b"d,caf\xe9,3\xe9", b'e,6",5']
+    content = b"\r\n".join([b"Advertiser_ID,Advertiser_Name,Spend_USD", *odd, b""])
+    accepted, rejected = load_weekly([content])
+    assert accepted == Counter(parse_with_python(content.decode(errors="replace"), "weekly_spend")[0])
+    assert accepted.total() == len(odd) and not rejected
+
+
+def test_an_unclosed_quote_rejects_its_own_line_only(load_weekly):
+    plain = [f"r{number},name,{number}" for number in range(MAX_RECORD_LINES)]
+    unclosed = ['a,"closed too late,1', 'c,"closed wrongly,3', 'f,"never closed,6']
+    lines = [unclosed[0], *plain, 'b,5",2', unclosed[1], 'd,"x, y",4', 'e,"Big" Deal,5', unclosed[2], "g,last,7"]
+    accepted, rejected = load_weekly(["\n".join(["Advertiser_ID,Advertiser_Name,Spend_USD", *lines]).encode()])
+    assert sorted((row.record, row.reason) for row in rejected) == [(line, "unclosed quote") for line in unclosed]
+    assert accepted.total() == len(lines) - len(unclosed)
+    assert {("b", "2"), ("d", "4"), ("e", "5"), ("g", "7")} < {(row[0], row[-1]) for row in accepted}
 
 
 def test_files_are_assigned_to_sources_by_name_or_folder(spark):
@@ -99,6 +135,21 @@ def test_ad_files_of_the_given_export(spark, small_tables):
     assert plain and plain <= Counter((row[0], *row[-2:]) for row in found)
 
 
+def test_rejects_and_headers_of_the_given_export(spark, small_tables):
+    files = pq.read_table(f"{small_tables}/export_files.parquet").to_pylist()
+    files = [file for file in files if file["source_name"] in REPORT_SOURCES]
+    too_long = Counter({file["file_id"]: parse_with_python(file["csv_text"], file["source_name"])[1] for file in files})
+    rejected = loading.rejected_export_records(spark, small_tables).collect()
+    assert Counter(row.file_id for row in rejected) == +too_long
+    assert all(row.field_count == len(next(csv.reader([row.record]))) > row.header_fields for row in rejected)
+
+    headers = [(file["source_name"], set(read_with_python(file["csv_text"])[0])) for file in files]
+    with_column = Counter((source, name) for source, header in headers for name in header)
+    audit = loading.export_header_audit(spark, small_tables).collect()
+    assert +Counter({(row.source_name, row.column_name): row.files_with_column for row in audit}) == with_column
+    assert {row.source_name: row.files_total for row in audit} == Counter(file["source_name"] for file in files)
+
+
 def test_header_audit(spark):
     rows = [
         (1, "weekly_spend", '\ufeff\n"Advertiser ID",Spend_USD,Spend_(EUR),Spend_USD\r\nx,1,2,3'),
