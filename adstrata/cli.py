@@ -8,6 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adstrata.operators.features import FeatureInputs, build_features
 from adstrata.plans import states
 from adstrata.plans.figures import Figures
 from adstrata.plans.inspection import inspect_tables
@@ -28,6 +29,7 @@ STREAM_FEEDS = {
     "weekly-spend": "weekly_spend",
     "upserts": "creative_updates",
 }
+SCORES = "segment_scores"
 SHOWN_ROWS = 100
 
 
@@ -43,7 +45,7 @@ def _settings(args: argparse.Namespace) -> RunSettings:
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show which columns of a folder of CSV files would be kept, dropped or missing."""
-    _show({"header_audit": Export.from_folder(spark, args.input).header_audit().orderBy(1, 2)})
+    _show({"header_audit": Export.from_folder(spark, args.input, only_headers=True).header_audit().orderBy(1, 2)})
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,6 +72,18 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     _show({"summary": run.summary()})
 
 
+def _dashboard(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Load a folder of CSV files and run the five phases on it."""
+    _show({"summary": Run.from_download(spark, args.input, args.output, _settings(args)).summary()})
+
+
+def _score(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Place the advertisers of the loaded tables in the K-Means segments of an earlier run."""
+    features = build_features(FeatureInputs.read(TableStore(spark, args.input)), Region(*args.region))
+    scores = TableStore(spark, args.output).replace(SCORES, Run(spark, args.input, args.run).score(features))
+    _show({SCORES: scores.groupBy("segment", "archetype").count().orderBy("segment")})
+
+
 def _states(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build features, outliers and K-Means segments for every state."""
     store = TableStore(spark, args.output)
@@ -104,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adstrata", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for action in (_audit, _load, _inspect, _run, _states, _refresh, _stream):
+    for action in (_audit, _load, _inspect, _run, _dashboard, _score, _states, _refresh, _stream):
         command = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action, ward_k=None, approximate=False, region=CALIFORNIA)
         command.add_argument("input", help="the folder to read")
@@ -112,7 +126,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("output", help="the folder to store results in")
         if action not in (_audit, _load, _states):
             command.add_argument("--region", nargs=2, metavar=("CODE", "NAME"), help="default: CA California")
-        if action in (_run, _states):
+        if action in (_run, _dashboard, _states):
             command.add_argument("--approximate", action="store_true", help="use the linear-time silhouette and Ward")
         commands[action] = command
     commands[_run].add_argument("--resume", action="store_true", help="keep the phases that are finished")
@@ -120,6 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     commands[_run].add_argument("--only", choices=PHASES, help="run one phase on what is stored")
     commands[_run].add_argument("--ward-k", type=int, help="Ward's k, instead of the one that K-Means chose")
     commands[_run].add_argument("--figures", action="store_true", help="also store the data behind the plots")
+    commands[_score].add_argument("--run", required=True, help="the output folder of the run whose model is used")
     commands[_stream].add_argument("job", choices=STREAM_FEEDS)
     commands[_stream].add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     commands[_stream].add_argument("--files-per-batch", type=int)

@@ -1,63 +1,73 @@
-"""How far two segmentations agree. Spark counts their overlaps, and all else follows from that table."""
+"""How far two segmentations agree.
+
+The contingency table and the adjusted Rand index stay in Spark, for any number of labels. Matching labels one to
+one is sequential work on a matrix of all label pairs, so that matrix is measured before it is built.
+"""
 
 from __future__ import annotations
 
-from collections import Counter, deque
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from math import comb
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from adstrata.functions.vectors import lookup
-from adstrata.runtime import collect_bounded
+from adstrata.operators.ranking import with_positions
+from adstrata.runtime import collect_bounded, materialize
 
-MAX_OVERLAPS = 250_000
+MAX_MATCHED_LABELS = 1_000
 
 # The verdict on an adjusted Rand index above each bound, and on any other.
 VERDICTS = {0.7: "STRONG", 0.4: "MODERATE"}
 WEAK_VERDICT = "WEAK"
 
 
-@dataclass(frozen=True)
-class Overlaps:
-    """The number of rows with each pair of a first and a second label that occurs."""
+def _overlap_counts(rows: DataFrame, first: str, second: str) -> DataFrame:
+    return rows.dropna(subset=[first, second]).groupBy(first, second).count()
 
-    counts: dict[tuple[int, int], int]
+
+def contingency(rows: DataFrame, first: str, second: str) -> DataFrame:
+    """The ``count`` of rows for every combination of a first and a second label that occur, zeros included.
+
+    The cells are numbered and look their labels up, so the work is spread by the size of the result.
+    """
+    counts = materialize(_overlap_counts(rows, first, second))
+    firsts, seconds = (with_positions(counts.select(name).distinct(), [name]) for name in (first, second))
+    width = seconds.count()
+    cells = rows.sparkSession.range(firsts.count() * width).selectExpr(f"id DIV {width} AS y", f"id % {width} AS x")
+    grid = cells.join(firsts.selectExpr(first, "position y"), "y").join(seconds.selectExpr(second, "position x"), "x")
+    return grid.join(counts, [first, second], "left").select(first, second, F.zeroifnull("count").alias("count"))
+
+
+class PairCounts(NamedTuple):
+    """The rows that have both labels, and the pairs of them that share the first label, the second, and both."""
+
+    rows: int
+    first: int
+    second: int
+    both: int
 
     @classmethod
-    def count(cls, rows: DataFrame, first: str, second: str) -> Overlaps:
-        """Count over the rows that have both labels."""
-        pairs = rows.dropna(subset=[first, second]).groupBy(first, second).count()
-        return cls({(a, b): n for a, b, n in collect_bounded(pairs, MAX_OVERLAPS, "label pairs")})
-
-    @property
-    def total(self) -> int:
-        return sum(self.counts.values())
-
-    def sizes(self, side: int) -> dict[int, int]:
-        """The rows under each label of the first (0) or second (1) labelling, by ascending label."""
-        sizes = Counter()
-        for pair, count in self.counts.items():
-            sizes[pair[side]] += count
-        return dict(sorted(sizes.items()))
-
-    def table(self) -> list[tuple[int, int, int]]:
-        """The full cross-tabulation, zeros included."""
-        firsts, seconds = self.sizes(0), self.sizes(1)
-        if len(firsts) * len(seconds) > MAX_OVERLAPS:
-            raise ValueError(f"more than {MAX_OVERLAPS} label pairs")
-        return [(a, b, self.counts.get((a, b), 0)) for a in firsts for b in seconds]
+    def of(cls, rows: DataFrame, first: str, second: str) -> PairCounts:
+        """Count in decimals, since the pairs of a few billion rows outgrow 64 bits."""
+        size = F.sum("count").cast("decimal(19, 0)").alias("size")
+        groups = _overlap_counts(rows, first, second).cube(first, second).agg(F.grouping_id().alias("kind"), size)
+        totals = groups.groupBy("kind").agg(F.sum("size"), F.expr("sum(size * (size - 1))")).collect()
+        if not totals:
+            return cls(0, 0, 0, 0)
+        by_both, by_first, by_second, _ = (int(twice) // 2 for _, _, twice in sorted(totals))
+        return cls(int(totals[0][1]), by_first, by_second, by_both)
 
     def adjusted_rand(self) -> float:
         """The adjusted Rand index, in unbounded integers until the last division."""
-        first, second, both = (
-            sum(comb(size, 2) for size in groups.values()) for groups in (self.sizes(0), self.sizes(1), self.counts)
-        )
+        rows, first, second, both = self
         if first == second == both:
             return 1.0
-        pairs = comb(self.total, 2)
+        pairs = comb(rows, 2)
         return 2 * (both * pairs - first * second) / ((first + second) * pairs - 2 * first * second)
 
     def verdict(self) -> str:
@@ -65,52 +75,86 @@ class Overlaps:
         index = self.adjusted_rand()
         return next((word for bound, word in VERDICTS.items() if index > bound), WEAK_VERDICT)
 
+
+@dataclass(frozen=True)
+class Overlaps:
+    """The number of rows with each pair of a first and a second label that occurs, for matching the labels."""
+
+    counts: dict[tuple[int, int], int]
+
+    @classmethod
+    def count(cls, rows: DataFrame, first: str, second: str) -> Overlaps:
+        """Count over the rows that have both labels."""
+        pairs = collect_bounded(_overlap_counts(rows, first, second), MAX_MATCHED_LABELS**2, "label pairs to match")
+        return cls({(a, b): n for a, b, n in pairs})
+
     @cached_property
     def partners(self) -> dict[int, int]:
         """For second labels, their first label in the one-to-one matching with the greatest overlap.
 
         Among equally good matchings, lower second labels get lower partners, and 'no partner' comes last.
         """
-        firsts, seconds = list(self.sizes(0)), list(self.sizes(1))
-        options = firsts + [None] * (len(seconds) - len(firsts))
-        # Overlap is the leading digit of a cost, and each partner's rank is one of the digits after it.
-        base = len(firsts) + 1
-        leading = base ** len(seconds)
-        costs = [
-            [
-                min(rank, len(firsts)) * leading // base**place - self.counts.get((a, b), 0) * leading
-                for rank, a in enumerate(options)
-            ]
-            for place, b in enumerate(seconds, 1)
-        ]
-        matched = _cheapest_matching(costs)
-        return {seconds[row]: firsts[column] for column, row in matched.items() if column < len(firsts)}
+        pairs = np.array(list(self.counts), np.int64).reshape(-1, 2)
+        (firsts, columns), (seconds, rows) = (np.unique(side, return_inverse=True) for side in pairs.T)
+        size = max(len(firsts), len(seconds))
+        if size > MAX_MATCHED_LABELS:
+            raise ValueError(f"more than {MAX_MATCHED_LABELS} labels to match")
+        costs = np.zeros((size, size), np.int64)
+        costs[rows, columns] = [-count for count in self.counts.values()]
+        matched = zip(seconds.tolist(), _first_matching(*_cheapest_matching(costs)))
+        return {second: int(firsts[column]) for second, column in matched if column < len(firsts)}
 
     def agreement(self) -> float | None:
         """The share of rows whose two labels are partners."""
         matched = sum(self.counts.get((a, b), 0) for b, a in self.partners.items())
-        return matched / self.total if self.counts else None
+        return matched / sum(self.counts.values()) if self.counts else None
 
     def aligned(self, second: str) -> Column:
         """The partner of each row's second label, or null."""
         return lookup(self.partners, second, "int")
 
 
-def _cheapest_matching(costs: Sequence[Sequence[int]]) -> dict[int, int]:
-    """The row of each used column, adding rows one by one along their cheapest chain of displacements."""
-    holders: dict[int, int] = {}
-    for row, own_costs in enumerate(costs):
-        prices, came_from, queue = list(own_costs), {}, deque(holders)
-        while queue:
-            taken = queue.popleft()
-            displaced = costs[holders[taken]]
-            for column, cost in enumerate(displaced):
-                if (price := prices[taken] - displaced[taken] + cost) < prices[column]:
-                    prices[column], came_from[column] = price, taken
-                    if column in holders and column not in queue:
-                        queue.append(column)
-        column = min((free for free in range(len(prices)) if free not in holders), key=prices.__getitem__)
-        while column in came_from:
-            holders[column], column = holders[came_from[column]], came_from[column]
-        holders[column] = row
-    return holders
+def _cheapest_matching(costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's column in one cheapest matching, and marks on the cells that all cheapest ones are made of.
+
+    Rows are added one by one along their cheapest chain of displacements (the Hungarian method).
+    """
+    size = len(costs)
+    row_prices, column_prices = np.zeros((2, size), np.int64)
+    columns, holders = np.full((2, size), -1)
+    for newcomer in range(size):
+        distances, via, passed = costs[newcomer] - column_prices, np.full(size, newcomer), np.zeros(size, bool)
+        while True:
+            waiting = np.flatnonzero(~passed)
+            column = waiting[(2 * distances[waiting] + (holders[waiting] >= 0)).argmin()]
+            if (displaced := holders[column]) < 0:
+                break
+            passed[column] = True
+            onward = distances[column] + costs[displaced] - row_prices[displaced] - column_prices
+            via[onward < distances] = displaced
+            distances = np.minimum(distances, onward)
+        gains = distances[column] - distances[passed]
+        row_prices[newcomer] = distances[column]
+        row_prices[holders[passed]] += gains
+        column_prices[passed] -= gains
+        while column >= 0:
+            row = holders[column] = via[column]
+            columns[row], column = column, columns[row]
+    return columns, costs == row_prices[:, None] + column_prices
+
+
+def _first_matching(columns: np.ndarray, usable: np.ndarray) -> np.ndarray:
+    """Give each row in turn the lowest usable column that the rows after it can vacate by moving on."""
+    columns = columns.copy()
+    for row in range(len(columns)):
+        next_columns, waiting, vacant = {}, np.arange(len(columns)) > row, [columns[row]]
+        for column in vacant:
+            movers = np.flatnonzero(waiting & usable[:, column])
+            waiting[movers] = False
+            next_columns.update((columns[mover], (mover, column)) for mover in movers)
+            vacant.extend(columns[movers])
+        taken = columns[row] = min(column for column in vacant if usable[row, column])
+        while taken in next_columns:
+            mover, taken = next_columns[taken]
+            columns[mover] = taken
+    return columns

@@ -20,6 +20,7 @@ HIGH_RATIO = 1.15
 LOW_RATIO = 0.85
 
 TOP_FEATURES = 5
+HEATMAP_FEATURES = 10
 TRAITS_IN_NAME = 2
 TRAITS_IN_TEXT = 3
 
@@ -141,7 +142,7 @@ def name_segments(
 
 
 def heatmap(
-    rows: DataFrame, label: str, ranking: forest.Ranking, features: Sequence[str], limit: int = 10
+    rows: DataFrame, label: str, ranking: forest.Ranking, features: Sequence[str], limit: int = HEATMAP_FEATURES
 ) -> DataFrame:
     """Each segment's ratio to the average on the most important features."""
     ranks = {feature: rank for rank, (feature, _) in enumerate(ranking[:limit], 1)}

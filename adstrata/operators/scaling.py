@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -137,6 +137,10 @@ class Scaler:
             moments = _moments(impute(frame, features, medians), features, on)
         return cls(features, moments, medians)
 
+    def with_medians(self, fitted_rows: DataFrame) -> Scaler:
+        """The same scaler, made reusable for rows with gaps by the medians of the rows that it was fitted on."""
+        return self if self.medians is not None else replace(self, medians=feature_medians(fitted_rows, self.features))
+
     @property
     def width(self) -> int:
         """The length of a scaled vector."""

@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from adstrata.operators import ward
-from adstrata.operators.cells import CellSettings
 from adstrata.operators.centroids import Segment, centres_of, nearest_segment, number_segments
 from adstrata.operators.kmeans import KMeansSettings, Partition, fit_kmeans
 from adstrata.operators.points import Points
 from adstrata.operators.scaling import Scaler
-from adstrata.operators.silhouette import Silhouettes
+from adstrata.operators.silhouette import SAMPLE_ROWS, Estimate, Means, Silhouettes
 from adstrata.operators.validity import balance
+from adstrata.operators.ward import Hierarchy
 from adstrata.runtime import materialize
 
 IS_CLEAN = "is_outlier = 0"
@@ -28,6 +28,8 @@ DENDROGRAM_GROUPS = 40
 
 # Added to a range before dividing by it, so that equal candidates all rescale to 0.
 _RANGE_GUARD = 1e-9
+# An estimated silhouette is trusted to within this many standard errors.
+_STANDARD_ERRORS = 4
 
 
 @dataclass(frozen=True)
@@ -120,30 +122,78 @@ def _weigh_up(
     ]
 
 
-def score_candidates(
-    points: Points, settings: SelectionSettings = SelectionSettings(), exact: bool = True
-) -> dict[str, list[Candidate]]:
-    """Try every k on each cohort that has more distinct points than the largest k."""
-    ks = settings.ks
-    cohorts = [cohort for cohort, count in points.counts.items() if count > max(ks)]
-    fits = fit_kmeans(points, dict.fromkeys(cohorts, ks), settings.trial_starts, settings.kmeans)
-    labels = {
-        f"k{k}": nearest_segment({cohort: dict(enumerate(fits[cohort, k].centres)) for cohort in cohorts}) for k in ks
-    }
-    sizes = {
-        cohort: {(f"k{k}", number): size for k in ks for number, size in enumerate(fits[cohort, k].sizes)}
-        for cohort in cohorts
-    }
-    means = Silhouettes(points.frame.withColumns(labels), list(labels), sizes, points.width).means(exact)
-    return {
-        cohort: _weigh_up([fits[cohort, k] for k in ks], [means[cohort, f"k{k}"] for k in ks], settings)
-        for cohort in cohorts
-    }
-
-
-def chosen(candidates: Sequence[Candidate]) -> Candidate:
-    """The winner among one cohort's candidates."""
-    return next(candidate for candidate in candidates if candidate.chosen)
+@dataclass(frozen=True)
+class Trials:
+    """K-Means at every candidate k, for each cohort that has more distinct points than the largest k."""
+
+    points: Points
+    settings: SelectionSettings
+    fits: dict[tuple[str, int], Partition]
+
+    @classmethod
+    def fit(cls, points: Points, settings: SelectionSettings) -> Trials:
+        points = points.only(cohort for cohort, count in points.counts.items() if count > max(settings.ks))
+        ks = dict.fromkeys(points.sizes, settings.ks)
+        return cls(points, settings, fit_kmeans(points, ks, settings.trial_starts, settings.kmeans))
+
+    def silhouettes(self, **also: Segmentation) -> Silhouettes:
+        """All trials, and any further segmentations under their keywords, to be scored from the same distances."""
+        cohorts, frame = list(self.points.sizes), self.points.frame
+        sizes = {cohort: {} for cohort in cohorts}
+        for name, found in also.items():
+            frame = frame.join(found.clean.selectExpr("cohort", "id", f"segment AS {name}"), ["cohort", "id"])
+            for cohort in cohorts:
+                sizes[cohort] |= {(name, number): segment.size for number, segment in found.segments[cohort].items()}
+        labels = {}
+        for k in self.settings.ks:
+            centres = {cohort: dict(enumerate(self.fits[cohort, k].centres)) for cohort in cohorts}
+            labels[f"k{k}"] = nearest_segment(centres)
+            for cohort in cohorts:
+                sizes[cohort] |= {(f"k{k}", number): size for number, size in enumerate(self.fits[cohort, k].sizes)}
+        return Silhouettes(frame.withColumns(labels), [*also, *labels], sizes, self.points.width)
+
+    def candidates(self, means: Means) -> dict[str, list[Candidate]]:
+        """How each k scores in each cohort, given the mean silhouettes."""
+        return {
+            cohort: self._weighed(cohort, [means[cohort, f"k{k}"] for k in self.settings.ks])
+            for cohort in self.points.sizes
+        }
+
+    def is_in_doubt(self, cohort: str, estimates: Mapping[tuple[str, str], Estimate]) -> bool:
+        """Whether the errors of the estimates could change which k wins."""
+        own = (estimates[cohort, f"k{k}"] for k in self.settings.ks)
+        extremes = ({mean - _STANDARD_ERRORS * error, mean + _STANDARD_ERRORS * error} for mean, error in own)
+        return len({_winner(self._weighed(cohort, means)) for means in product(*extremes)}) > 1
+
+    def _weighed(self, cohort: str, silhouettes: Sequence[float]) -> list[Candidate]:
+        return _weigh_up([self.fits[cohort, k] for k in self.settings.ks], silhouettes, self.settings)
+
+
+def _winner(candidates: Sequence[Candidate]) -> int:
+    return next(candidate.k for candidate in candidates if candidate.chosen)
+
+
+def winners(candidates: Mapping[str, Sequence[Candidate]]) -> dict[str, int]:
+    """The chosen k of each cohort."""
+    return {cohort: _winner(scored) for cohort, scored in candidates.items()}
+
+
+def score_candidates(points: Points, settings: SelectionSettings = SelectionSettings()) -> dict[str, list[Candidate]]:
+    """The exact score of every k, for each cohort that has more distinct points than the largest k."""
+    trials = Trials.fit(points, settings)
+    return trials.candidates(trials.silhouettes().exact_means())
+
+
+def choose_ks(
+    points: Points, settings: SelectionSettings, exact: bool = True, sample_rows: int = SAMPLE_ROWS
+) -> dict[str, int]:
+    """The winners of `score_candidates` from estimates. If ``exact``, all pairs settle the cohorts in doubt."""
+    trials = Trials.fit(points, settings)
+    estimates = trials.silhouettes().estimates(sample_rows)
+    means = {key: estimate.mean for key, estimate in estimates.items()}
+    if doubtful := [cohort for cohort in trials.points.sizes if exact and trials.is_in_doubt(cohort, estimates)]:
+        means |= replace(trials, points=trials.points.only(doubtful)).silhouettes().exact_means()
+    return winners(trials.candidates(means))
 
 
 def kmeans_segments(
@@ -155,14 +205,10 @@ def kmeans_segments(
     return _settled(space, space.rows.withColumn("segment", F.when(F.expr(IS_CLEAN), nearest_segment(centres))))
 
 
-def ward_segments(
-    space: CleanSpace, k: int = DEFAULT_WARD_K, settings: CellSettings = CellSettings(), exact: bool = True
-) -> tuple[Segmentation, list[Row]]:
-    """Ward's k clusters of one region, and the last merges of the hierarchy that they were cut from."""
-    hierarchy = ward.Hierarchy.build(space.points, settings) if exact else ward.Hierarchy.approximate(space.points)
+def ward_segments(space: CleanSpace, hierarchy: Hierarchy, k: int = DEFAULT_WARD_K) -> Segmentation:
+    """The k clusters into which the Ward hierarchy of one region's non-outliers is cut."""
     clean = hierarchy.cut([k]).selectExpr("* EXCEPT (clusters)", "clusters[0] AS segment")
-    labelled = clean.unionByName(space.rows.where(_IS_NOT_CLEAN), allowMissingColumns=True)
-    return _settled(space, labelled), hierarchy.last_merges(DENDROGRAM_GROUPS - 1)
+    return _settled(space, clean.unionByName(space.rows.where(_IS_NOT_CLEAN), allowMissingColumns=True))
 
 
 DENDROGRAM_SCHEMA = "merge_rank int, height double, left_size bigint, right_size bigint, cut_height double"

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 from adstrata.functions import arrays
 from adstrata.functions.vectors import elementwise, lookup, stable_uniform
 from adstrata.operators.centroids import MAX_SEGMENTS, stack_labels
+from adstrata.operators.joins import lookup_side
 from adstrata.runtime import collect_bounded, task_slots
 
 MIN_BLOCK_ROWS = 1_024
@@ -37,6 +39,13 @@ _SCORES = (
 )
 
 
+class Estimate(NamedTuple):
+    """An estimated mean and its standard error."""
+
+    mean: float | None
+    error: float
+
+
 class Silhouettes:
     """Rows with ``cohort``, ``id``, ``vec``, one integer column per labelling and perhaps a ``weight``."""
 
@@ -91,24 +100,34 @@ class Silhouettes:
         """The mean Euclidean silhouette by cohort and labelling."""
         return _mean_scores(self.exact_scores()) if self.sizes else {}
 
-    def estimated_means(self, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> Means:
-        """The mean Euclidean silhouette by cohort and labelling, within about 0.002, in linear time.
+    def estimates(self, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> dict[tuple[str, str], Estimate]:
+        """The mean Euclidean silhouette by cohort and labelling, within a few thousandths, in linear time.
 
-        Every row gets a stand-in score from its root mean squared distances. A sample of bounded size is
-        also scored exactly, against all rows, and corrects the stand-in's bias (a difference estimator).
+        Every row gets a stand-in score from its root mean squared distances. About ``sample_rows`` of each cohort
+        are also scored exactly, against all rows, and correct the stand-in's bias (a difference estimator).
         """
-        if max(self.counts.values(), default=0) <= 2 * sample_rows:
-            return self.exact_means()
+        if not self.sizes:
+            return {}
         chance = F.least(F.lit(1.0), F.col("weight") * sample_rows / lookup(self.counts, "cohort", "double"))
-        drawn = stable_uniform("id", seed) < chance
-        against_all = partial(_sample_sums, self.sizes, self.rows.where(drawn).toArrow())
-        exact = self._added_up(self._spread_over_cores().mapInArrow(against_all, self._sums_schema()))
-        stand_in = self._moment_sums(self.rows, root=True)
-        represents = F.when(drawn, F.col("weight") / chance).otherwise(0.0)
-        both = exact.withColumn("weight", represents).unionByName(
-            stand_in.withColumn("weight", F.col("weight") - represents)
+        sample = self.rows.where(stable_uniform("id", seed) < chance).toArrow()
+        sums = self._spread_over_cores().mapInArrow(partial(_sample_sums, self.sizes, sample), self._sums_schema())
+        key = ["cohort", "labelling", "id"]
+        exact = self._scores(self._added_up(sums)).selectExpr(*key, "silhouette AS exact")
+        stand_in = self._scores(self._moment_sums(self.rows, root=True))
+        correction = F.zeroifnull(F.col("weight") / chance * (F.col("exact") - F.col("silhouette")))
+        figures = (
+            stand_in.join(lookup_side(exact, len(sample) * len(self.labellings)), key, "left")
+            .groupBy("cohort", "labelling")
+            .agg(
+                F.sum(F.col("weight") * F.col("silhouette") + correction) / F.sum("weight"),
+                F.sqrt(F.sum((1 - chance) * correction**2)) / F.sum("weight"),
+            )
         )
-        return _mean_scores(self._scores(both))
+        return {(cohort, name): Estimate(_clipped(mean), error) for cohort, name, mean, error in figures.collect()}
+
+    def estimated_means(self, sample_rows: int = SAMPLE_ROWS) -> Means:
+        """The means of `estimates`."""
+        return {key: estimate.mean for key, estimate in self.estimates(sample_rows).items()}
 
     def means(self, exact: bool = True) -> Means:
         """`exact_means` or `estimated_means`."""
@@ -145,9 +164,13 @@ class Silhouettes:
         return summed.mapInArrow(partial(_score_rows, self.sizes), _SCORES)
 
 
+def _clipped(mean: float | None) -> float | None:
+    return mean and max(-1.0, min(1.0, mean))
+
+
 def _mean_scores(scores: DataFrame) -> Means:
     means = scores.groupBy("cohort", "labelling").agg(F.expr("sum(weight * silhouette) / sum(weight)"))
-    return {(cohort, name): mean and max(-1.0, min(1.0, mean)) for cohort, name, mean in means.collect()}
+    return {(cohort, name): _clipped(mean) for cohort, name, mean in means.collect()}
 
 
 def _score_rows(sizes: Sizes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from adstrata.operators.features import FEATURE_COLUMNS, FeatureInputs, build_features
+from adstrata.operators.features import FeatureInputs, build_features
 from adstrata.operators.joins import KeySet
 from adstrata.schema import ADVERTISER, CALIFORNIA, Region
 
@@ -23,37 +23,32 @@ def latest_versions(updates: DataFrame) -> DataFrame:
 
 
 class AdMerge:
-    """An ad table and a set of updates. Rows from earlier updates compete as versions like any other."""
+    """A set of updates to merge into ads. Rows from earlier updates compete as versions like any other."""
 
-    def __init__(self, ads: DataFrame, updates: DataFrame):
-        ads = ads.unionByName(updates.limit(0), allowMissingColumns=True)
-        updated = KeySet.of(updates, AD)
-        self.kept = updated.drop(ads)
-        self.replaced = updated.keep(ads)
-        self.winners = latest_versions(self.replaced.where("update_id IS NOT NULL").unionByName(updates))
+    def __init__(self, updates: DataFrame):
+        self.updates = updates
+        self.updated = KeySet.of(updates, AD)
 
-    def merged(self) -> DataFrame:
-        """The whole table afterwards; ``update_id`` and ``reported_at`` are null on original rows."""
-        return self.kept.unionByName(self.winners)
+    def merged(self, ads: DataFrame) -> DataFrame:
+        """The ads afterwards; ``update_id`` and ``reported_at`` are null on original rows."""
+        return self.updated.drop(ads).unionByName(self._winners(ads), allowMissingColumns=True)
 
-    def touched_advertisers(self) -> KeySet:
+    def touched_advertisers(self, ads: DataFrame) -> KeySet:
         """The advertisers that gain or lose an ad row."""
-        return KeySet.of(self.winners.select(ADVERTISER).union(self.replaced.select(ADVERTISER)), ADVERTISER)
+        gaining, losing = self._winners(ads), self.updated.keep(ads)
+        return KeySet.of(gaining.unionByName(losing, allowMissingColumns=True), ADVERTISER)
 
+    def _winners(self, ads: DataFrame) -> DataFrame:
+        versions = self.updated.keep(ads).unionByName(self.updates, allowMissingColumns=True)
+        return latest_versions(versions.where("update_id IS NOT NULL"))
 
-def refresh_features(
-    stored: DataFrame, inputs: FeatureInputs, merge: AdMerge, region: Region = CALIFORNIA
-) -> DataFrame:
-    """The feature table after a merge. Only the rows marked ``touched`` differ from the stored ones."""
-    touched = merge.touched_advertisers()
-    current = inputs._replace(creative_stats=merge.merged())
+
+def rebuilt_features(inputs: FeatureInputs, touched: KeySet, region: Region = CALIFORNIA) -> DataFrame:
+    """The feature rows of some advertisers alone."""
     if touched.is_small:
-        rebuilt = build_features(FeatureInputs(*map(touched.keep, current)), region)
-    else:
-        # Filtering first would shuffle raw rows by advertiser, which costs more than it saves and has hot keys.
-        rebuilt = touched.keep(build_features(current, region))
-    unchanged = touched.drop(stored.select(*FEATURE_COLUMNS))
-    return unchanged.withColumn("touched", F.lit(False)).unionByName(rebuilt.withColumn("touched", F.lit(True)))
+        return build_features(FeatureInputs(*map(touched.keep, inputs)), region)
+    # Filtering first would shuffle raw rows by advertiser, which costs more than it saves and has hot keys.
+    return touched.keep(build_features(inputs, region))
 
 
 def segment_movements(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -61,7 +56,7 @@ def segment_movements(before: DataFrame, after: DataFrame) -> DataFrame:
     movement = """CASE WHEN segment_before IS NULL THEN 'new' WHEN segment_after IS NULL THEN 'gone'
                        WHEN segment_before = segment_after THEN 'same' ELSE 'moved' END"""
     return (
-        before.selectExpr(ADVERTISER, "segment AS segment_before")
-        .join(after.selectExpr(ADVERTISER, "segment AS segment_after"), ADVERTISER, "full")
+        before.withColumnRenamed("segment", "segment_before")
+        .join(after.withColumnRenamed("segment", "segment_after"), ADVERTISER, "full")
         .withColumn("movement", F.expr(movement))
     )

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from functools import cached_property, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adstrata.functions.vectors import lookup
 from adstrata.operators import archetypes, forest, outliers, projection, segmentation, validity
 from adstrata.operators.centroids import stack_labels
+from adstrata.operators.dashboard import OUTLIER_CLUSTER
 from adstrata.operators.density import Density
 from adstrata.operators.points import Points
 from adstrata.operators.scaling import Scaler
@@ -16,21 +19,23 @@ from adstrata.operators.segmentation import IS_CLEAN
 from adstrata.plans.phases import METHOD_COLUMNS
 from adstrata.plans.run import PHASES, Run
 from adstrata.plans.settings import FEATURE_TABLE
-from adstrata.runtime import small_frame
-from adstrata.schema import ADVERTISER
+from adstrata.runtime import in_parallel, small_frame
+from adstrata.schema import ADVERTISER, readable_name
 from adstrata.sources.store import TableStore
 
-FIGURES = (
+_RUN_FIGURES = (
     "k_distance_curve",
     "outlier_scatter",
     "outlier_reasons",
     "k_selection",
-    "cluster_scatter",
-    "cluster_heatmap",
     "dendrogram",
     "method_comparison",
 )
+_CLUSTER_FIGURES = ("cluster_scatter", "cluster_heatmap", "cluster_labels")
+FIGURES = _RUN_FIGURES + _CLUSTER_FIGURES
 
+_LABELLINGS = list(METHOD_COLUMNS.values())
+_LABELS_SCHEMA = "method string, kind string, position int, label string, members bigint"
 _COMPARED = {
     "k": "int",
     "silhouette": "double",
@@ -40,6 +45,44 @@ _COMPARED = {
 }
 
 
+class _Clusters(NamedTuple):
+    """What the cluster plots are drawn from. Segments, names and rankings are by labelling."""
+
+    rows: DataFrame
+    features: tuple[str, ...]
+    segments: validity.Labellings
+    names: dict[str, dict[int, str]]
+    rankings: dict[str, forest.Ranking]
+    axes: list[projection.Axis]
+
+    @classmethod
+    def of(cls, table: DataFrame) -> _Clusters:
+        scaler = Scaler.fit(table, on=IS_CLEAN)
+        rows = scaler.vectorize(table)
+        clean = rows.where(IS_CLEAN)
+        segments = validity.measure_labellings(clean, _LABELLINGS, scaler.width)
+
+        def names_of(labelling: str) -> dict[int, str]:
+            return dict(clean.select(labelling, f"{_method(labelling)}_archetype").distinct().collect())
+
+        found = in_parallel(
+            table.sparkSession,
+            lambda: {labelling: names_of(labelling) for labelling in segments},
+            lambda: forest.overall_importance(clean, segments, scaler.features),
+            lambda: projection.principal_axes(clean, scaler),
+        )
+        return cls(rows, scaler.features, segments, *found)
+
+    def named(self, plot: DataFrame) -> DataFrame:
+        """Add the ``archetype`` of each row's ``labelling`` and ``segment``."""
+        names = lookup(self.names, "labelling", "map<string,string>")
+        return plot.withColumn("archetype", F.try_element_at(names, F.col("segment").cast("string")))
+
+
+def _method(labelling: str) -> str:
+    return labelling.removesuffix("_cluster")
+
+
 class Figures:
     """One method per plot. The two cluster plots cover both methods, told apart by ``labelling``."""
 
@@ -51,13 +94,19 @@ class Figures:
         self.table = run.store.read(FEATURE_TABLE)
 
     def store_all(self) -> dict[str, DataFrame]:
-        """Store every figure's table in the run's ``figures`` folder."""
+        """Store every figure's table in the run's ``figures`` folder, in place of those of an earlier run."""
         folder = TableStore(self.run.spark, self.run.store.path("figures"))
-        return folder.replace_all({name: getattr(self, name) for name in FIGURES})
+
+        def store_cluster_figures() -> dict[str, DataFrame]:
+            return {name: folder.replace(name, getattr(self, name)()) for name in _CLUSTER_FIGURES}
+
+        builders = {name: getattr(self, name) for name in _RUN_FIGURES}
+        of_run, of_clusters = in_parallel(self.run.spark, lambda: folder.replace_all(builders), store_cluster_figures)
+        return of_run | of_clusters
 
     @cached_property
-    def _clean_scaler(self) -> Scaler:
-        return Scaler.fit(self.table, on=IS_CLEAN)
+    def _clusters(self) -> _Clusters:
+        return _Clusters.of(self.table)
 
     def k_distance_curve(self) -> DataFrame:
         """The descending k-distances, with the elbow and the radius that was chosen."""
@@ -81,23 +130,42 @@ class Figures:
         return small_frame(self.run.spark, rows, segmentation.CANDIDATE_SCHEMA)
 
     def cluster_scatter(self) -> DataFrame:
-        """All advertisers on the non-outliers' first two principal components, with their segments."""
-        rows = self._clean_scaler.vectorize(self.table)
-        projected = projection.project(rows, projection.principal_axes(rows.where(IS_CLEAN), self._clean_scaler))
+        """All advertisers on the non-outliers' first two principal components, with their named segments."""
+        projected = projection.project(self._clusters.rows, self._clusters.axes)
         shown = (ADVERTISER, "is_outlier", "pc1", "pc2", "pc1_share", "pc2_share")
-        return stack_labels(projected, list(METHOD_COLUMNS.values()), *shown)
+        return self._clusters.named(stack_labels(projected, _LABELLINGS, *shown))
 
     def cluster_heatmap(self) -> DataFrame:
-        """Each segment's ratio to the average on the ten features that matter most for its method."""
-        features = self._clean_scaler.features
-        clean = self._clean_scaler.vectorize(self.table).where(IS_CLEAN)
-        labellings = validity.measure_labellings(clean, list(METHOD_COLUMNS.values()), len(features))
-        rankings = forest.overall_importance(clean, labellings, features)
-        maps = (
-            archetypes.heatmap(clean, name, rankings.get(name, []), features).selectExpr(f"'{name}' AS labelling", "*")
-            for name in METHOD_COLUMNS.values()
-        )
-        return reduce(DataFrame.unionByName, maps)
+        """Each named segment's ratio to the average on the ten features that matter most for its method."""
+        clusters = self._clusters
+
+        def heatmap(labelling: str) -> DataFrame:
+            ranking = clusters.rankings.get(labelling, [])
+            cells = archetypes.heatmap(clusters.rows.where(IS_CLEAN), labelling, ranking, clusters.features)
+            return cells.select(F.lit(labelling).alias("labelling"), "*")
+
+        readable = lookup({name: self._readable(name) for name in clusters.features}, "feature", "string")
+        return clusters.named(reduce(DataFrame.unionByName, map(heatmap, _LABELLINGS))).withColumn("readable", readable)
+
+    def cluster_labels(self) -> DataFrame:
+        """The texts of the cluster plots: the scatter's legend and axes, and the heatmap's rows and columns."""
+        clusters, outlier_count, rows = self._clusters, self.reports["outliers"]["outliers"], []
+        for labelling, segments in clusters.segments.items():
+            titles = {number: f"C{number}: {name}" for number, name in clusters.names[labelling].items()}
+            ranking = clusters.rankings[labelling][: archetypes.HEATMAP_FEATURES]
+            legend = [(number, titles[number], segment.size) for number, segment in segments.items()]
+            legend += [(OUTLIER_CLUSTER, "Outliers", outlier_count)] if outlier_count else []
+            labels = [
+                *(("legend", number, f"{title} (n={size})", size) for number, title, size in legend),
+                *(("axis", n, f"PC{n} ({100 * axis.share:.1f}%)", None) for n, axis in enumerate(clusters.axes, 1)),
+                *(("heatmap_row", number, title, None) for number, title in sorted(titles.items())),
+                *(("heatmap_column", n, self._readable(name), None) for n, (name, _) in enumerate(ranking, 1)),
+            ]
+            rows += [(_method(labelling), *label) for label in labels]
+        return small_frame(self.run.spark, rows, _LABELS_SCHEMA)
+
+    def _readable(self, feature: str) -> str:
+        return readable_name(feature, self.run.settings.region)
 
     def dendrogram(self) -> DataFrame:
         """The top of the Ward hierarchy, with the height at which it was cut."""

@@ -32,7 +32,8 @@ _REPORT_SCHEMA = (
 def load_export(spark: SparkSession, input_folder: str, output_folder: str) -> DataFrame:
     """Replace one stored table per source that has files, log the load and report on each source.
 
-    Missing sources and columns are warned of. Records with too many fields go to ``rejected_records``.
+    Missing sources and columns are warned of. Records with too many fields or an unclosed quote go to
+    ``rejected_records``.
     """
     store = TableStore(spark, output_folder)
     export = Export.from_folder(spark, input_folder)
@@ -81,9 +82,7 @@ def report_date(tables: TableStore) -> str:
 
 def snapshot_log(store: TableStore) -> DataFrame:
     """The log of loads; empty before the first."""
-    if not store.exists(SNAPSHOT_LOG):
-        return small_frame(store.spark, [], _SNAPSHOT_SCHEMA)
-    return store.spark.read.schema(_SNAPSHOT_SCHEMA).parquet(store.location(SNAPSHOT_LOG))
+    return store.read(SNAPSHOT_LOG) if store.exists(SNAPSHOT_LOG) else small_frame(store.spark, [], _SNAPSHOT_SCHEMA)
 
 
 def log_snapshot(store: TableStore, date_of_report: str) -> None:
@@ -91,4 +90,4 @@ def log_snapshot(store: TableStore, date_of_report: str) -> None:
     last_number, last_time = snapshot_log(store).agg(F.max("load_no"), F.max("snapshot_taken_at")).first()
     now = datetime.now(UTC).isoformat(timespec="microseconds")
     entry = ((last_number or 0) + 1, max(now, last_time or now), date_of_report)
-    small_frame(store.spark, [entry], _SNAPSHOT_SCHEMA).write.parquet(store.location(SNAPSHOT_LOG), mode="append")
+    store.append(SNAPSHOT_LOG, small_frame(store.spark, [entry], _SNAPSHOT_SCHEMA))

@@ -6,7 +6,6 @@ Every phase returns a small report that can be saved as JSON.
 from __future__ import annotations
 
 import logging
-import math
 from collections.abc import Mapping, Sequence
 from typing import Any
 
@@ -14,12 +13,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adstrata.functions.vectors import lookup
-from adstrata.operators import archetypes, dashboard, outliers, profiling, segmentation, validity
-from adstrata.operators.agreement import Overlaps
+from adstrata.operators import archetypes, dashboard, outliers, profiling, regional, segmentation, validity
+from adstrata.operators.agreement import Overlaps, PairCounts
+from adstrata.operators.centroids import centres_of
+from adstrata.operators.creatives import region_ads
 from adstrata.operators.features import FeatureInputs, build_features
 from adstrata.operators.points import ONLY_COHORT
 from adstrata.operators.scaling import Scaler
-from adstrata.operators.segmentation import IS_CLEAN, Candidate, CleanSpace, Segmentation
+from adstrata.operators.segmentation import IS_CLEAN, CleanSpace, Segmentation
+from adstrata.plans.models import SegmentModel
 from adstrata.plans.settings import (
     DASHBOARD_CSV,
     FEATURE_TABLE,
@@ -31,6 +33,7 @@ from adstrata.plans.settings import (
     RunSettings,
 )
 from adstrata.plans.summaries import Summary
+from adstrata.plans.workspace import Workspace
 from adstrata.runtime import in_parallel
 from adstrata.sources import files
 from adstrata.sources.store import TableStore
@@ -57,20 +60,27 @@ def feature_phase(tables: TableStore, run: TableStore, settings: RunSettings = R
     """
     quality = Observation()
     features = store_features(tables, run, settings, quality)
-    (advertisers, with_share), nulls_left, _ = in_parallel(
+
+    def check_input() -> Report:
+        advertisers, with_share = features.selectExpr("count(*)", "count_if(pct_spend_ca != 0)").first()
+        # Spark drops an empty branch from the plan, and its observation with it.
+        ads = quality.get if advertisers else {}
+        if unreadable := ads.get("impressions_unreadable"):
+            examples = regional.unreadable_impressions(region_ads(tables.input("creative_stats"), settings.region))
+            ads["unreadable_examples"] = examples
+            log.warning("%d ads have unreadable impressions, such as %r", unreadable, examples)
+        if not with_share:
+            log.warning("pct_spend_ca is 0 for every advertiser; check how the geographic spend names states")
+        return {"advertisers": advertisers, "with_region_spend": with_share, "region_ads": ads}
+
+    report, nulls_left, _ = in_parallel(
         run.spark,
-        lambda: features.selectExpr("count(*)", "count_if(pct_spend_ca != 0)").first(),
+        check_input,
         lambda: dict(profiling.null_counts(features).collect()),
         lambda: files.write_csv(features, run.path(FEATURES_CSV)),
     )
-    # Spark drops an empty branch from the plan, and its observation with it.
-    ads = quality.get if advertisers else {}
-    log.info("nulls among the region's ads: %s; nulls left in the features: %s", ads.get("nulls"), nulls_left)
-    if ads.get("impressions_unreadable"):
-        log.warning("%(impressions_unreadable)d ads have unreadable impressions, such as %(unreadable_example)r", ads)
-    if not with_share:
-        log.warning("pct_spend_ca is 0 for every advertiser; check how the geographic spend names states")
-    return {"advertisers": advertisers, "with_region_spend": with_share, "nulls_left": nulls_left, "region_ads": ads}
+    log.info("nulls among the region's ads: %s; left in features: %s", report["region_ads"].get("nulls"), nulls_left)
+    return {**report, "nulls_left": nulls_left}
 
 
 def outlier_phase(run: TableStore, settings: RunSettings = RunSettings()) -> Report:
@@ -98,49 +108,35 @@ def _flagged_features(run: TableStore) -> DataFrame:
 
 
 def _store_segments(run: TableStore, prefix: str, found: Segmentation, summary: Summary) -> None:
-    names = {number: archetype.name for number, archetype in summary.archetypes.items()}
     results = found.rows.select(
         "advertiser_id",
         F.col("segment").alias(f"{prefix}_cluster"),
         F.col("segment").alias(f"{prefix}_nearest_centroid"),
-        lookup(names, "segment", "string").alias(f"{prefix}_archetype"),
+        lookup(summary.names, "segment", "string").alias(f"{prefix}_archetype"),
     )
     run.merge_columns(FEATURE_TABLE, results, "advertiser_id")
 
 
-def clean_space(run: TableStore) -> CleanSpace:
-    """The scaled advertisers that both clustering phases start from; a caller may share it between them."""
-    return CleanSpace.of(_flagged_features(run))
-
-
-def _known_silhouette(found: Segmentation, candidates: Sequence[Candidate]) -> float | None:
-    """The further starts often end in the very partition that was scored when k was chosen."""
-    segments = found.segments.get(ONLY_COHORT, {}).values()
-    sizes, inertia = [segment.size for segment in segments], sum(segment.scatter for segment in segments)
-    same = (c for c in candidates if c.cluster_sizes == sizes and math.isclose(c.inertia, inertia, rel_tol=1e-11))
-    return next((candidate.silhouette for candidate in same), None)
+def workspace_of(run: TableStore, settings: RunSettings, with_ward: bool = False) -> Workspace:
+    """What both clustering phases start from; a caller that runs both may share it between them."""
+    return Workspace(CleanSpace.of(_flagged_features(run)), settings, with_ward)
 
 
-def kmeans_phase(run: TableStore, settings: RunSettings = RunSettings(), space: CleanSpace | None = None) -> Report:
-    """Choose k, segment by K-Means, name the segments, and store them with a summary document."""
-    space = space or clean_space(run)
-    candidates = segmentation.score_candidates(space.points, settings.selection, settings.exact)
-    if not candidates:
-        log.warning("too few distinct advertisers for K-Means; its columns stay null")
-    ks = {cohort: segmentation.chosen(scored).k for cohort, scored in candidates.items()}
-    found = segmentation.kmeans_segments(space, ks, settings.selection)
-    scored = candidates.get(ONLY_COHORT, [])
-    silhouette = _known_silhouette(found, scored)
-    summary = Summary.of(found, space.scaler.features, archetypes.FULL_WORDING, settings, silhouette)
-    _store_segments(run, "kmeans", found, summary)
-    document = summary.document(
-        method="K-Means", k_selection=settings.selection.describe(), k_min_floor=min(settings.selection.ks)
+def kmeans_phase(run: TableStore, settings: RunSettings = RunSettings(), shared: Workspace | None = None) -> Report:
+    """Choose k, segment by K-Means and name the segments; store them, the model and a summary document."""
+    shared = shared or workspace_of(run, settings)
+    (found, silhouette), candidates = shared.kmeans()
+    summary, scaler = in_parallel(
+        run.spark,
+        lambda: Summary.of(found, shared.space.scaler.features, archetypes.FULL_WORDING, settings, silhouette),
+        lambda: shared.space.scaler.with_medians(found.clean),
     )
-    files.write_json(run.spark, run.path(KMEANS_SUMMARY), document)
-    return {
-        "quality": summary.quality,
-        "candidates": [candidate._asdict() for candidate in scored],
-    }
+    _store_segments(run, "kmeans", found, summary)
+    SegmentModel(scaler, centres_of(found.segments), summary.names).save(run)
+    selection = settings.selection
+    about = {"method": "K-Means", "k_selection": selection.describe(), "k_min_floor": min(selection.ks)}
+    files.write_json(run.spark, run.path(KMEANS_SUMMARY), summary.document(about, count_outliers=True))
+    return {"quality": summary.quality, "candidates": [candidate._asdict() for candidate in candidates]}
 
 
 def _ward_k(table: DataFrame, settings: RunSettings) -> int:
@@ -151,15 +147,19 @@ def _ward_k(table: DataFrame, settings: RunSettings) -> int:
     return table.agg(F.count_distinct("kmeans_cluster")).first()[0] or segmentation.DEFAULT_WARD_K
 
 
-def ward_phase(run: TableStore, settings: RunSettings = RunSettings(), space: CleanSpace | None = None) -> Report:
-    """Segment by Ward's method at the caller's k, else that of K-Means, else 5; otherwise as K-Means."""
-    space, k = space or clean_space(run), _ward_k(run.read(FEATURE_TABLE), settings)
-    found, last_merges = segmentation.ward_segments(space, k, settings.density.cells, settings.exact)
-    summary = Summary.of(found, space.scaler.features, archetypes.BRIEF_WORDING, settings)
+def ward_phase(run: TableStore, settings: RunSettings = RunSettings(), shared: Workspace | None = None) -> Report:
+    """Segment by Ward's method at the caller's k, else that of K-Means, else 5; name and store the segments."""
+    shared, k = shared or workspace_of(run, settings), _ward_k(run.read(FEATURE_TABLE), settings)
+    found, silhouette = shared.ward(k)
+    summary, last_merges = in_parallel(
+        run.spark,
+        lambda: Summary.of(found, shared.space.scaler.features, archetypes.BRIEF_WORDING, settings, silhouette),
+        lambda: shared.hierarchy.last_merges(segmentation.DENDROGRAM_GROUPS - 1),
+    )
     if summary.quality.get("degenerate"):
         log.warning("degenerate split: the smallest Ward cluster has %d members", min(summary.clean_sizes.values()))
     _store_segments(run, "hier", found, summary)
-    files.write_json(run.spark, run.path(WARD_SUMMARY), summary.document(method="Agglomerative (Ward)"))
+    files.write_json(run.spark, run.path(WARD_SUMMARY), summary.document({"method": "Agglomerative (Ward)"}))
     return {
         "quality": summary.quality,
         "dendrogram": segmentation.dendrogram(last_merges, k),
@@ -185,9 +185,13 @@ def validate(
         for column, quality in _score(scored, list(unscored), settings.exact).items():
             metrics[unscored[column]] = quality
     compared = [column for method, column in stored.items() if metrics[method]]
-    overlaps = Overlaps.count(scored, *compared) if len(compared) == 2 else None
-    metrics["ari"] = overlaps and overlaps.adjusted_rand()
-    metrics["verdict"] = overlaps and overlaps.verdict()
+    pairs = overlaps = None
+    if len(compared) == 2:
+        pairs, overlaps = in_parallel(
+            run.spark, lambda: PairCounts.of(scored, *compared), lambda: Overlaps.count(scored, *compared)
+        )
+    metrics["ari"] = pairs and pairs.adjusted_rand()
+    metrics["verdict"] = pairs and pairs.verdict()
     metrics["pct_agreement"] = overlaps and overlaps.agreement()
     files.write_json(run.spark, run.path(VALIDATION_METRICS), metrics)
     return metrics

@@ -1,31 +1,28 @@
-"""Jobs between full runs: applying ad updates, refreshing features and scoring with a saved model."""
+"""Jobs between full runs: applying ad updates, and refreshing the features that they touch."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from adstrata.operators.centroids import Centres, centres_of, measure_segments, nearest_segment
 from adstrata.operators.features import FeatureInputs
-from adstrata.operators.scaling import Scaler
-from adstrata.operators.updates import AdMerge, refresh_features
+from adstrata.operators.updates import AD, AdMerge, rebuilt_features
 from adstrata.plans.settings import FEATURE_TABLE
 from adstrata.schema import CALIFORNIA, Region
-from adstrata.sources import files
 from adstrata.sources.store import TableStore
 
 AD_TABLE = "creative_stats"
-SCALER_DOCUMENT = "models/scaler.json"
-CENTRES_DOCUMENT = "models/segment_centres.json"
 
 
 def apply_ad_updates(tables: TableStore, updates: DataFrame, target: TableStore | None = None) -> DataFrame:
-    """Merge updates into the loaded ad table, or into a copy of it in another store.
+    """Merge updates into the loaded ad table, or into a copy in another store that shares its unaffected files.
 
-    The earlier table stays in force until the merged one is complete.
+    Only the files that hold an updated ad are rewritten, and the earlier table stays in force until they all are.
     """
-    return (target or tables).replace(AD_TABLE, AdMerge(tables.read(AD_TABLE), updates).merged())
+    merge = AdMerge(updates)
+    return (target or tables).update(
+        AD_TABLE, lambda ads: merge.updated.keep(_with_ids(ads)), lambda ads: merge.merged(_with_ids(ads)), tables
+    )
 
 
 def refresh_stored_features(
@@ -33,54 +30,21 @@ def refresh_stored_features(
 ) -> DataFrame:
     """Insert, replace and delete the stored feature rows of the advertisers that the updates touch.
 
-    Call it before `apply_ad_updates`, which forgets whose ads were replaced. Either can be repeated.
+    Returns the table with those rows marked ``touched``. The columns of later phases are null in them, and stay
+    as they are in all others. Call it before `apply_ad_updates`, which forgets whose ads were replaced. Either
+    can be repeated.
     """
-    merge = AdMerge(tables.read(AD_TABLE), updates)
-    refreshed = refresh_features(run.read(FEATURE_TABLE), FeatureInputs.read(tables), merge, region)
-    return run.replace(FEATURE_TABLE, refreshed)
-
-
-def _document(run: TableStore, name: str) -> dict:
-    document = files.read_json(run.spark, run.path(name))
-    if document is None:
-        raise FileNotFoundError(run.path(name))
-    return document
-
-
-def save_scaler(run: TableStore, scaler: Scaler) -> None:
-    """Keep a scaler, so that other rows can be scaled with it later."""
-    files.write_json(run.spark, run.path(SCALER_DOCUMENT), scaler.to_document())
-
-
-def load_scaler(run: TableStore) -> Scaler:
-    """The scaler that `save_scaler` kept."""
-    return Scaler.from_document(_document(run, SCALER_DOCUMENT))
-
-
-class SegmentModel(NamedTuple):
-    """A scaler and segment centres, which together place any feature row in a segment."""
-
-    scaler: Scaler
-    centres: Centres
-
-    @classmethod
-    def fit(cls, features: DataFrame, label: str) -> SegmentModel:
-        """Learn from the rows whose label is set."""
-        labelled = features.dropna(subset=label)
-        scaler = Scaler.fit(labelled, reusable=True)
-        segments = measure_segments(scaler.vectorize(labelled), [label], scaler.width)[label]
-        return cls(scaler, centres_of(segments))
-
-    def save(self, run: TableStore) -> None:
-        save_scaler(run, self.scaler)
-        files.write_json(run.spark, run.path(CENTRES_DOCUMENT), self.centres)
-
-    @classmethod
-    def load(cls, run: TableStore) -> SegmentModel:
-        saved = _document(run, CENTRES_DOCUMENT)
-        centres = {cohort: {int(n): centre for n, centre in found.items()} for cohort, found in saved.items()}
-        return cls(load_scaler(run), centres)
-
-    def score(self, features: DataFrame) -> DataFrame:
-        """Each advertiser with the ``segment`` of its nearest centre."""
-        return self.scaler.vectorize(features).select("advertiser_id", nearest_segment(self.centres).alias("segment"))
+    merge, inputs = AdMerge(updates), FeatureInputs.read(tables)
+    ads = _with_ids(tables.read(AD_TABLE))
+    touched = merge.touched_advertisers(ads)
+    rebuilt = rebuilt_features(inputs._replace(creative_stats=merge.merged(ads)), touched, region)
+    stored = run.update(
+        FEATURE_TABLE, touched.keep, lambda rows: touched.drop(rows).unionByName(rebuilt, allowMissingColumns=True)
+    )
+    unchanged = touched.drop(stored).withColumn("touched", F.lit(False))
+    return unchanged.unionByName(touched.keep(stored).withColumn("touched", F.lit(True)))
+
+
+def _with_ids(ads: DataFrame) -> DataFrame:
+    """An export may have come without the id column."""
+    return ads if AD in ads.columns else ads.withColumn(AD, F.lit(None).cast("string"))

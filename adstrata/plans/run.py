@@ -12,10 +12,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.operators.dashboard import dashboard_view
-from adstrata.operators.features import FeatureInputs
-from adstrata.operators.segmentation import CleanSpace
+from adstrata.operators.features import FEATURE_COLUMNS, FeatureInputs
 from adstrata.plans import phases, refresh
-from adstrata.plans.settings import FEATURE_TABLE, FEATURES_CSV, RUN_SUMMARY, RunSettings
+from adstrata.plans.load import load_export
+from adstrata.plans.models import SegmentModel
+from adstrata.plans.settings import FEATURE_TABLE, FEATURES_CSV, LOAD_REPORT, LOADED_TABLES, RUN_SUMMARY, RunSettings
+from adstrata.plans.workspace import Workspace
 from adstrata.runtime import in_parallel, small_frame
 from adstrata.sources import files
 from adstrata.sources.store import TableStore
@@ -44,7 +46,7 @@ class Run:
     Each phase keeps a record in ``phases/<name>.json``. The record is blanked before the phase starts and
     filled in after its last output is written, and it names the execution of the phase before it. A phase
     therefore counts as finished only if it completed, with these settings, on the latest result of its
-    predecessor.
+    predecessor, and the first phase only as long as no file of its input tables has changed.
     """
 
     def __init__(
@@ -55,6 +57,24 @@ class Run:
         self.store = TableStore(spark, output_folder)
         self.settings = settings
 
+    @classmethod
+    def from_download(
+        cls, spark: SparkSession, download_folder: str, output_folder: str, settings: RunSettings = RunSettings()
+    ) -> Run:
+        """Load a downloaded report into the output folder, and run all phases on the tables just loaded.
+
+        A download that lacks one of the four sources of the features is refused, since the table of an earlier
+        download would stand in for it.
+        """
+        run = cls(spark, f"{output_folder}/{LOADED_TABLES}", output_folder, settings)
+        sources = load_export(spark, download_folder, run.tables.root).collect()
+        loaded = {row.source_name: row.asDict() for row in sources}
+        files.write_json(spark, run.store.path(LOAD_REPORT), loaded)
+        log.info("rows loaded: %s", {source: report["row_count"] for source, report in loaded.items()})
+        if missing := [source for source in FeatureInputs._fields if loaded[source]["status"] != "loaded"]:
+            raise FileNotFoundError(f"{download_folder} has no file of {', '.join(missing)}")
+        return run.start()
+
     def start(self, stop_after: str = PHASES[-1]) -> Run:
         """Run the phases from the beginning, whatever is stored."""
         self.run_phase(PHASES[0])
@@ -62,9 +82,10 @@ class Run:
 
     def resume(self, stop_after: str = PHASES[-1]) -> Run:
         """Run the phases that are not finished yet."""
-        shared_space = cache(partial(phases.clean_space, self.store))
-        for name in PHASES[len(self.finished()) : PHASES.index(stop_after) + 1]:
-            self._execute(name, self._steps(shared_space)[name])
+        open_phases = PHASES[len(self.finished()) : PHASES.index(stop_after) + 1]
+        shared = cache(partial(phases.workspace_of, self.store, self.settings, with_ward="ward" in open_phases))
+        for name in open_phases:
+            self._execute(name, self._steps(shared)[name])
         return self
 
     def finished(self) -> dict[str, dict[str, Any]]:
@@ -79,7 +100,7 @@ class Run:
 
     def run_phase(self, name: str) -> phases.Report:
         """Run one phase on what is stored, replacing its earlier columns and files."""
-        return self._execute(name, self._steps(partial(phases.clean_space, self.store))[name])
+        return self._execute(name, self._steps(partial(phases.workspace_of, self.store, self.settings))[name])
 
     def apply_updates(self, updates: DataFrame) -> phases.Report:
         """Merge ad updates into the loaded tables and the stored features; `resume` then redoes the rest."""
@@ -87,12 +108,16 @@ class Run:
         def step() -> phases.Report:
             features = refresh.refresh_stored_features(self.tables, self.store, updates, self.settings.region)
             refresh.apply_ad_updates(self.tables, updates)
-            files.write_csv(features.drop("touched"), self.store.path(FEATURES_CSV))
+            files.write_csv(features.select(*FEATURE_COLUMNS), self.store.path(FEATURES_CSV))
             return features.selectExpr("count(*) AS advertisers", "count_if(touched) AS touched").first().asDict()
 
         if not self.finished():
             raise ValueError(f"{self.store.root} holds no features of these tables and this region")
-        return self._execute("features", step)
+        return self._execute("features", step, changes_input=True)
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """Place the rows of any feature table in this run's K-Means segments, by the model as it was saved."""
+        return SegmentModel.load(self.store).score(features)
 
     def dashboard(self) -> DataFrame:
         """The dashboard's table, as stored."""
@@ -102,21 +127,22 @@ class Run:
         """The run in one row; the figures of unfinished phases are null."""
         return small_frame(self.spark, [tuple(_key_figures(self.finished()).values())], _SUMMARY_SCHEMA)
 
-    def _steps(self, space: Callable[[], CleanSpace]) -> dict[str, Callable[[], phases.Report]]:
+    def _steps(self, shared: Callable[[], Workspace]) -> dict[str, Callable[[], phases.Report]]:
         return {
             "features": lambda: phases.feature_phase(self.tables, self.store, self.settings),
             "outliers": lambda: phases.outlier_phase(self.store, self.settings),
-            "kmeans": lambda: phases.kmeans_phase(self.store, self.settings, space()),
-            "ward": lambda: phases.ward_phase(self.store, self.settings, space()),
+            "kmeans": lambda: phases.kmeans_phase(self.store, self.settings, shared()),
+            "ward": lambda: phases.ward_phase(self.store, self.settings, shared()),
             "validation": self._validate_and_export,
         }
 
-    def _execute(self, name: str, step: Callable[[], phases.Report]) -> phases.Report:
-        started = time.perf_counter()
+    def _execute(self, name: str, step: Callable[[], phases.Report], changes_input: bool = False) -> phases.Report:
+        """The basis is noted first, so that files which arrive meanwhile count as a change."""
+        started, basis = time.perf_counter(), self._basis(name)
         files.write_json(self.spark, self._record_path(name), {})
         report = step()
-        seconds = time.perf_counter() - started
-        record = {"execution": uuid.uuid4().hex, "basis": self._basis(name), "seconds": seconds, "report": report}
+        seconds, basis = time.perf_counter() - started, self._basis(name) if changes_input else basis
+        record = {"execution": uuid.uuid4().hex, "basis": basis, "seconds": seconds, "report": report}
         files.write_json(self.spark, self._record_path(name), record)
         log.info("phase %s took %.1f s", name, seconds)
         if name == PHASES[-1]:
@@ -146,7 +172,7 @@ class Run:
         if place:
             source = self._record(PHASES[place - 1]).get("execution")
         else:
-            source = [self.tables.location(table) for table in FeatureInputs._fields]
+            source = [self.tables.fingerprint(table) for table in FeatureInputs._fields]
         return {"settings": {key: repr(getattr(self.settings, key)) for key in _SETTINGS_OF[name]}, "source": source}
 
     def _record(self, name: str) -> dict[str, Any]:

@@ -11,6 +11,8 @@ from adstrata.operators.outliers import DEFAULT_RULES, Rule
 from adstrata.operators.segmentation import SelectionSettings
 from adstrata.schema import CALIFORNIA, Region
 
+LOADED_TABLES = "tables"
+LOAD_REPORT = "exports/load_report.json"
 FEATURE_TABLE = "advertiser_features"
 FEATURES_CSV = "exports/advertiser_features.csv"
 OUTLIERS_CSV = "exports/outlier_advertisers.csv"

@@ -40,8 +40,7 @@ def segment_states(run: TableStore, settings: RunSettings = RunSettings()) -> Da
     """Store each state's own k and K-Means segments; both are null in a state with too few advertisers."""
     flagged = run.read(STATE_OUTLIERS)
     space = segmentation.CleanSpace.of(flagged)
-    candidates = segmentation.score_candidates(space.points, settings.selection, settings.exact)
-    ks = {state: segmentation.chosen(scored).k for state, scored in candidates.items()}
+    ks = segmentation.choose_ks(space.points, settings.selection, settings.exact)
     kept = [STATE, ADVERTISER, "is_outlier"]
     space = space._replace(rows=space.rows.select(*kept, "cohort", "id", "vec"))
     segmented = segmentation.kmeans_segments(space, ks, settings.selection).rows.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,7 +67,12 @@ class Summary(NamedTuple):
         quality = {"silhouette": silhouette, **separation["segment"]._asdict()} if segments else {}
         return cls(features, quality, names, sizes, outliers, spenders)
 
-    def document(self, **about: Any) -> dict[str, Any]:
+    @property
+    def names(self) -> dict[int, str]:
+        """The name of each cluster."""
+        return {number: archetype.name for number, archetype in self.archetypes.items()}
+
+    def document(self, about: Mapping[str, Any], count_outliers: bool = False) -> dict[str, Any]:
         """The nested summary: metadata, which begins with ``about``, and one entry per cluster."""
         quality = self.quality
         metadata = {
@@ -78,17 +83,18 @@ class Summary(NamedTuple):
             "n_outliers": sum(self.outliers.values()),
             "features_used": list(self.features),
         }
-        return {METADATA: metadata, **{str(number): self._entry(number) for number in self.clean_sizes}}
+        return {METADATA: metadata, **{str(number): self._entry(number, count_outliers) for number in self.clean_sizes}}
 
-    def _entry(self, number: int) -> dict[str, Any]:
-        archetype = self.archetypes[number]
+    def _entry(self, number: int, count_outliers: bool) -> dict[str, Any]:
+        archetype, sizes = self.archetypes[number], {"size_clean": self.clean_sizes[number]}
+        if count_outliers:
+            sizes["size_with_outliers"] = self.clean_sizes[number] + self.outliers.get(number, 0)
         return {
             "cluster_id": number,
             "archetype_name": archetype.name,
             "archetype_description": archetype.description,
             "key_metrics_display": archetype.key_metrics,
-            "size_clean": self.clean_sizes[number],
-            "size_with_outliers": self.clean_sizes[number] + self.outliers.get(number, 0),
+            **sizes,
             "top_rf_features": [_trait_entry(trait) for trait in archetype.traits],
             "top_spenders": self.top_spenders.get(number, []),
         }
@@ -121,7 +127,7 @@ def summary_table(spark: SparkSession, document: dict[str, Any]) -> DataFrame:
         (
             entry["cluster_id"],
             *shared,
-            *(entry[name] for name in own),
+            *map(entry.get, own),
             [trait["feature"] for trait in entry["top_rf_features"]],
             entry["top_spenders"],
         )

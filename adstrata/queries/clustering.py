@@ -130,6 +130,11 @@ def full_run_scatter(spark: SparkSession, folder: str) -> DataFrame:
     return Figures(_full_run(spark, folder)).cluster_scatter()
 
 
+def export_run_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Run all five phases, store the data behind all figures, and return the labels of the segment plots."""
+    return Figures(_full_run(spark, folder)).store_all()["cluster_labels"]
+
+
 def resume_stopped_run(spark: SparkSession, folder: str) -> DataFrame:
     """Stop a run after the outliers, resume it, repeat its last phase, and return what is stored."""
     output = fresh_folder(spark, "run")

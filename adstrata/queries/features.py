@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adstrata.functions.ads import AGE_GROUPS, impressions_midpoint
 from adstrata.operators import creatives, features, scaling
 from adstrata.operators.scaling import Scaler
-from adstrata.plans import phases, refresh, states
+from adstrata.plans import models, phases, states
 from adstrata.plans.settings import FEATURE_TABLE
 from adstrata.queries.inputs import LabelledSpace, feature_inputs, feature_table, scratch_store, table
 from adstrata.runtime import materialize, small_frame
@@ -73,8 +73,8 @@ def features_by_state(spark: SparkSession, folder: str) -> DataFrame:
 def scaler_parameters(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save the scaler, and return each model feature's median, mean and deviation as saved."""
     run = scratch_store(spark, "model")
-    refresh.save_scaler(run, Scaler.fit(feature_table(spark, folder), reusable=True))
-    scaler = refresh.load_scaler(run)
+    models.save_scaler(run, Scaler.fit(feature_table(spark, folder), reusable=True))
+    scaler = models.load_scaler(run)
     rows = [
         (name, i + 1, name in LOGGED_FEATURES, scaler.medians[cohort][i], fitted.means[i], fitted.deviations[i])
         for cohort, fitted in scaler.moments.items()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.numeric import flag
 from adstrata.operators import archetypes, forest, projection, regional, silhouette, validity
-from adstrata.operators.agreement import Overlaps
+from adstrata.operators.agreement import Overlaps, PairCounts, contingency
 from adstrata.operators.centroids import centre_distance, centres_of, measure_segments, nearest_segment
 from adstrata.operators.features import advertiser_totals
 from adstrata.plans import phases
@@ -150,28 +150,23 @@ def segment_separation(spark: SparkSession, folder: str) -> DataFrame:
     return small_frame(spark, rows, schema)
 
 
-def _overlaps(spark: SparkSession, folder: str) -> Overlaps:
-    return Overlaps.count(table(spark, folder, "advertiser_labels"), *LABELLINGS)
-
-
 def segment_contingency(spark: SparkSession, folder: str) -> DataFrame:
     """The two labellings cross-tabulated, zeros included."""
-    return small_frame(spark, _overlaps(spark, folder).table(), "segment_a int, segment_b int, advertisers bigint")
+    return contingency(table(spark, folder, "advertiser_labels"), *LABELLINGS).withColumnRenamed("count", "advertisers")
 
 
 def adjusted_rand_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """The agreement of the two labellings beyond chance, with a verdict."""
-    overlaps = _overlaps(spark, folder)
-    row = (overlaps.total, overlaps.adjusted_rand(), overlaps.verdict())
+    pairs = PairCounts.of(table(spark, folder, "advertiser_labels"), *LABELLINGS)
+    row = (pairs.rows, pairs.adjusted_rand(), pairs.verdict())
     return small_frame(spark, [row], "advertisers bigint, ari double, verdict string")
 
 
 def segment_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """Each advertiser's second segment in the numbering of the first, and whether the two agree."""
-    aligned = _overlaps(spark, folder).aligned("segment_b")
-    return table(spark, folder, "advertiser_labels").withColumns(
-        {"aligned_b": aligned, "methods_agree": flag(aligned == F.col("segment_a"))}
-    )
+    labels = table(spark, folder, "advertiser_labels")
+    aligned = Overlaps.count(labels, *LABELLINGS).aligned("segment_b")
+    return labels.withColumns({"aligned_b": aligned, "methods_agree": flag(aligned == F.col("segment_a"))})
 
 
 def validate_segmentations(spark: SparkSession, folder: str) -> DataFrame:

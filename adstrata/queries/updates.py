@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adstrata.operators.updates import segment_movements
-from adstrata.plans import refresh
-from adstrata.plans.refresh import SegmentModel
+from adstrata.plans import phases, refresh
+from adstrata.plans.models import SegmentModel
 from adstrata.plans.settings import FEATURE_TABLE
-from adstrata.queries.inputs import LABELLINGS, run_with_features, scratch_store, table
+from adstrata.queries.inputs import LABELLINGS, run_with_features, run_with_outliers, scratch_store, table
 from adstrata.runtime import in_parallel
 from adstrata.schema import ADVERTISER
 from adstrata.sources.store import TableStore
@@ -48,7 +48,28 @@ def rescore_after_updates(spark: SparkSession, folder: str) -> DataFrame:
         lambda: refresh.refresh_stored_features(tables, run, tables.input("creative_updates")),
     )
     model = SegmentModel.load(run)
-    return segment_movements(model.score(before), model.score(after))
+    return segment_movements(*(model.score(features).select(ADVERTISER, "segment") for features in (before, after)))
+
+
+def score_with_run_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Place the advertisers after the ad updates in the named K-Means segments that a run learned before them."""
+    tables, run, latest = TableStore(spark, folder), run_with_outliers(spark, folder), scratch_store(spark, "latest")
+    latest.replace(FEATURE_TABLE, run.read(FEATURE_TABLE))
+    _, refreshed = in_parallel(
+        spark,
+        lambda: phases.kmeans_phase(run),
+        lambda: refresh.refresh_stored_features(tables, latest, tables.input("creative_updates")),
+    )
+    before = run.read(FEATURE_TABLE).selectExpr(ADVERTISER, "is_outlier", "kmeans_cluster AS segment")
+    return segment_movements(before, SegmentModel.load(run).score(refreshed)).selectExpr(
+        ADVERTISER,
+        "is_outlier AS run_outlier",
+        "segment_before AS run_cluster",
+        "segment_after AS scored_cluster",
+        "archetype AS scored_archetype",
+        "centre_distance",
+        "movement",
+    )
 
 
 def _feed(spark: SparkSession, folder: str, name: str) -> DataFrame:

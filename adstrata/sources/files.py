@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from typing import Any
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,22 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def plain_path(uri: str) -> str:
+    """A URI that Spark reported, in one spelling and without escapes, as Spark's readers take it."""
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}"
+
+
+def walk(spark: SparkSession, path: str) -> Iterator[tuple[str, int, int]]:
+    """The name, size and modification time of a file, or of every file under a folder."""
+    file_system, location = _locate(spark, path)
+    for status in file_system.listStatus(location):
+        if status.isDirectory():
+            yield from walk(spark, status.getPath().toString())
+        else:
+            yield status.getPath().toString(), status.getLen(), status.getModificationTime()
+
+
 def stored_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files under a folder."""
     file_system, location = _locate(spark, path)
@@ -47,9 +65,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that this process wrote."""
-    file_system, location = _locate(spark, folder)
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder that this process wrote."""
+    file_system, location = _locate(spark, path)
     file_system.delete(location, True)
 
 

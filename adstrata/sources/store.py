@@ -1,82 +1,169 @@
-"""A folder of Parquet tables that can be replaced safely, even by a query that reads them."""
+"""A folder of Parquet tables that can be replaced, appended to and updated safely, even by a query that reads them."""
 
 from __future__ import annotations
 
+import hashlib
 import re
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adstrata.runtime import in_parallel
 from adstrata.schema import INPUT_TABLES
 from adstrata.sources import files
 
-_VERSION = re.compile(r"v[0-9]{8}")
+_VERSION = re.compile(r"v([0-9]{8})\.json")
+_GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{},])")
+_FILE = "_stored_file"
+
+
+class _Version(NamedTuple):
+    """The folders and files that make up a table, relative to the root where they lie under it.
+
+    ``lineage`` names the replacement that the version goes back to. ``batches`` holds the last batch that each
+    stream has appended. A table that was never written here has no ``schema`` of its own.
+    """
+
+    parts: list[str]
+    lineage: str
+    batches: dict[str, int]
+    schema: dict | None
 
 
 class TableStore:
     """Tables under one root folder.
 
-    A table starts as ``<name>.parquet`` or as nothing. Each replacement goes to a new folder
-    ``<name>/v<number>`` and takes effect once Spark has marked it with ``_SUCCESS``, so a write that
-    stops halfway leaves the earlier table in force. One job at a time may write a table.
+    A table starts as ``<name>.parquet`` or as nothing. Every change writes new files under ``<name>/`` and then a
+    small ``v<number>.json`` that lists the table's files. A write that stops halfway thus leaves the earlier table
+    in force, and no file is ever changed. One job at a time may write a table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._written: dict[str, dict[str, StructType]] = {}
+        self._written: dict[str, dict[str, _Version]] = {}
 
     def path(self, name: str) -> str:
         """The path of anything kept under the root."""
         return f"{self.root}/{name}"
 
-    def location(self, name: str) -> str:
-        """Where the table's current files are."""
-        for version in reversed(self._versions(name)):
-            if files.exists(self.spark, self.path(f"{name}/{version}/_SUCCESS")):
-                return self.path(f"{name}/{version}")
-        return self.path(f"{name}.parquet")
-
     def exists(self, name: str) -> bool:
         """Whether the table has been stored."""
-        return files.exists(self.spark, self.location(name))
+        return bool(self._current(name).parts)
 
     def read(self, name: str) -> DataFrame:
         """The table with the columns that it was stored with."""
-        location = self.location(name)
-        known = self._written.get(name, {}).get(location)
-        return (self.spark.read.schema(known) if known else self.spark.read).parquet(location)
+        version = self._current(name)
+        return self._read(version.parts or [f"{name}.parquet"], version.schema)
 
     def input(self, name: str) -> DataFrame:
         """An input table under its declared schema; a column that was not loaded reads as null."""
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.location(name))
+        return self._read(self._current(name).parts or [f"{name}.parquet"], INPUT_TABLES[name].jsonValue())
+
+    def arrivals(self, name: str) -> str:
+        """A pattern for the table's files and for all that are appended to it from now on."""
+        version = self._current(name)
+        if any("://" in part for part in version.parts):
+            raise ValueError(f"the table {name} shares files with another store")
+        appended = f"{name}/{version.lineage}-"
+        earlier = [part for part in version.parts or [f"{name}.parquet"] if not part.startswith(appended)]
+        root, *choices = (_GLOB_CHARACTERS.sub(r"\\\1", path) for path in [self.root, *earlier, appended])
+        return root + "/{" + ",".join(choices) + "*}"
+
+    def fingerprint(self, name: str) -> str:
+        """A digest of the names, sizes and times of the table's files, which changes whenever the table does."""
+        listing = [entry for part in self._current(name).parts for entry in files.walk(self.spark, self._full(part))]
+        return hashlib.sha256(repr(sorted(listing)).encode()).hexdigest()
 
     def replace(self, name: str, frame: DataFrame) -> DataFrame:
-        """Store a frame as the table's next version and return it as stored."""
-        latest = max((int(version[1:]) for version in self._versions(name)), default=0)
-        target = self.path(f"{name}/v{latest + 1:08d}")
-        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(target)
-        self._written.setdefault(name, {})[target] = frame.schema
-        return self.spark.read.schema(frame.schema).parquet(target)
+        """Store a frame as the whole table and return it as stored. This also packs many small files into few."""
+        return self._rewrite(name, frame, kept=[])
 
     def replace_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and store several independent tables at the same time."""
         writes = [lambda name=name: self.replace(name, builders[name]()) for name in builders]
         return dict(zip(builders, in_parallel(self.spark, *writes)))
 
+    def append(self, name: str, frame: DataFrame, stream: str | None = None, batch: int = 0) -> None:
+        """Add rows, whose new columns read as null in earlier rows. A ``batch`` that a stream repeats is skipped."""
+        version = self._current(name)
+        if version.batches.get(stream, -1) >= batch:
+            return
+        part = f"{name}/{version.lineage}-{stream or uuid.uuid4().hex}-{batch}"
+        if not files.exists(self.spark, self.path(f"{part}/_SUCCESS")):
+            self._write(frame, part, "overwrite")
+        whole = self.read(name).unionByName(frame, allowMissingColumns=True) if version.parts else frame
+        batches = version.batches | ({stream: batch} if stream else {})
+        self._commit(name, _Version([*version.parts, part], version.lineage, batches, whole.schema.jsonValue()))
+
+    def update(
+        self,
+        name: str,
+        affected: Callable[[DataFrame], DataFrame],
+        change: Callable[[DataFrame], DataFrame],
+        origin: TableStore | None = None,
+    ) -> DataFrame:
+        """Replace the files that hold an ``affected`` row by ``change`` of their rows; other files stay as they are.
+
+        ``change`` may add, alter and drop rows, and add columns. With an ``origin``, that store's table is left
+        alone and this one gets the result, which shares the unaffected files.
+        """
+        stored = (origin or self).read(name)
+        hits = affected(stored.withColumn(_FILE, F.col("_metadata.file_path"))).select(_FILE).distinct()
+        outdated = {files.plain_path(uri) for (uri,) in hits.collect()}
+        inside = f"{files.plain_path(files.qualified(self.spark, self.root))}/"
+        kept = sorted(path.removeprefix(inside) for path in set(map(files.plain_path, stored.inputFiles())) - outdated)
+        return self._rewrite(name, change(self._read(sorted(outdated), stored.schema.jsonValue())), kept)
+
     def merge_columns(self, name: str, results: DataFrame, key: str) -> DataFrame:
         """Add result columns to a table by a key that is unique in the results, replacing earlier ones."""
         stored = self.read(name).drop(*(column for column in results.columns if column != key))
         return self.replace(name, stored.join(results, key, "left"))
 
     def discard_superseded(self, name: str, keep: int = 3) -> None:
-        """Remove older versions that this very object wrote, keeping the last few for their readers."""
+        """Remove what this very object wrote and its last few versions no longer list; those stay for readers."""
         written = self._written.get(name, {})
-        for folder in list(written)[: -max(1, keep)]:
-            files.remove_folder(self.spark, folder)
-            del written[folder]
-
-    def _versions(self, name: str) -> list[str]:
-        return [child for child in files.child_names(self.spark, self.path(name)) if _VERSION.fullmatch(child)]
+        recent = list(written.values())[-max(1, keep) :]
+        in_use = {"/".join(part.split("/")[:2]) for version in recent for part in version.parts}
+        for listing, version in list(written.items()):
+            if version.parts[-1] not in in_use:
+                files.remove_own(self.spark, listing)
+                files.remove_own(self.spark, self.path(version.parts[-1]))
+                del written[listing]
+
+    def _rewrite(self, name: str, frame: DataFrame, kept: list[str]) -> DataFrame:
+        lineage = uuid.uuid4().hex
+        self._write(frame, f"{name}/{lineage}", "error")
+        version = _Version([*kept, f"{name}/{lineage}"], lineage, self._current(name).batches, frame.schema.jsonValue())
+        self._commit(name, version)
+        return self._read(version.parts, version.schema)
+
+    def _write(self, frame: DataFrame, part: str, mode: str) -> None:
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.path(part), mode)
+
+    def _commit(self, name: str, version: _Version) -> None:
+        listing = self.path(f"{name}/v{max(self._numbers(name), default=0) + 1:08d}.json")
+        files.write_json(self.spark, listing, version._asdict())
+        self._written.setdefault(name, {})[listing] = version
+
+    def _current(self, name: str) -> _Version:
+        for number in reversed(self._numbers(name)):
+            if document := files.read_json(self.spark, self.path(f"{name}/v{number:08d}.json")):
+                return _Version(**document)
+        given = f"{name}.parquet"
+        return _Version([given] if files.exists(self.spark, self.path(given)) else [], "first", {}, None)
+
+    def _numbers(self, name: str) -> list[int]:
+        children = files.child_names(self.spark, self.path(name))
+        return [int(match[1]) for match in map(_VERSION.fullmatch, children) if match]
+
+    def _full(self, part: str) -> str:
+        return part if "://" in part else self.path(part)
+
+    def _read(self, parts: Iterable[str], schema: dict | None) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(schema)) if schema else self.spark.read
+        return reader.parquet(*map(self._full, parts))

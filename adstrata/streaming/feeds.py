@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,17 +9,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.runtime import materialize
 from adstrata.schema import INPUT_TABLES
+from adstrata.sources import files
 from adstrata.sources.store import TableStore
 
 
 def read_feed(tables: TableStore, name: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream of the Parquet files that arrive in it."""
-    # The file source takes a plain path for a folder. As a pattern it also matches a single file.
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", tables.location(name))
     reader = tables.spark.readStream.schema(INPUT_TABLES[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{literal[:-1]}[{literal[-1]}]")
+    return reader.parquet(tables.arrivals(name))
 
 
 def start(
@@ -37,23 +35,35 @@ def start(
     )
 
 
+def stream_id(store: TableStore, name: str) -> str:
+    """The id of a stream that was started, which stays the same as long as its progress is kept."""
+    return files.read_json(store.spark, store.path(f"progress/{name}/metadata"))["id"]
+
+
 def keep_current(
     changes: DataFrame,
     store: TableStore,
     name: str,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+    key: str,
     every: str | None = None,
+    resolve: Callable[[DataFrame, DataFrame], DataFrame] = lambda _, batch: batch,
 ) -> StreamingQuery:
-    """Replace a stored table by ``merge(table, batch)`` for each batch; at first the table is ``None``.
+    """Upsert each batch into a stored table by a key, rewriting only the files that hold one of its keys.
 
-    A batch is replayed if the job stops before it is acknowledged, so ``merge`` must be idempotent.
+    ``resolve(stored, batch)`` gives the rows that take the place of the stored rows with those keys. A batch is
+    replayed if the job stops before it is acknowledged, so it must be idempotent.
     """
 
     def write(batch: DataFrame, _: int) -> None:
-        if store.exists(name):
-            store.replace(name, merge(store.read(name), materialize(batch)))
-        else:
-            store.replace(name, merge(None, batch))
+        if not store.exists(name):
+            store.replace(name, resolve(batch.limit(0), batch))
+            return
+        batch = materialize(batch)
+
+        def by_key(stored: DataFrame, how: str = "left_semi") -> DataFrame:
+            return stored.join(batch, stored[key].eqNullSafe(batch[key]), how)
+
+        store.update(name, by_key, lambda rows: by_key(rows, "left_anti").unionByName(resolve(by_key(rows), batch)))
         store.discard_superseded(name)
 
     return start(changes, store, name, write, every)

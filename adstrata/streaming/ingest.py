@@ -12,7 +12,7 @@ from adstrata.runtime import in_parallel
 from adstrata.schema import REPORT_SOURCES
 from adstrata.sources.csv_export import Export
 from adstrata.sources.store import TableStore
-from adstrata.streaming.feeds import start
+from adstrata.streaming.feeds import start, stream_id
 
 SEEN_FILES = "ingested_files"
 REJECTED_RECORDS = "rejected_records"
@@ -21,13 +21,12 @@ REJECTED_RECORDS = "rejected_records"
 def ingest_export(arriving: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append the records of arriving files (``file_id``, ``source_name``, ``csv_text``) to their tables.
 
-    Each batch has its own partition in every table. A replayed batch rewrites that partition, so no file
-    is lost or repeated, wherever the job stopped.
+    The tables may be those of a batch load. Each remembers the last batch that it took, so no file is lost or
+    repeated, wherever the job stopped.
     """
 
     def append(batch_id: int, name: str, rows: DataFrame) -> None:
-        partition = store.path(f"{name}.parquet/batch={batch_id}")
-        rows.withColumnRenamed("file", "file_id").write.parquet(partition, mode="overwrite")
+        store.append(name, rows.withColumnRenamed("file", "file_id"), stream_id(store, SEEN_FILES), batch_id)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         export = Export.from_texts(batch)
@@ -42,8 +41,10 @@ def ingest_report(store: TableStore) -> DataFrame:
     """One row per file that has arrived, with its records counted in the stored tables."""
 
     def tally(name: str, *columns: str) -> DataFrame:
-        stored = store.spark.read.schema("file_id bigint, source_name string").parquet(store.location(name))
-        return stored.selectExpr("file_id", *columns)
+        stored = store.read(name)
+        # A table that only a batch load has written has no row of any arriving file.
+        arrived = stored if "file_id" in stored.columns else stored.limit(0).selectExpr("0L AS file_id")
+        return arrived.selectExpr("file_id", *columns)
 
     parts = [tally(SEEN_FILES, "0 AS stored", "0 AS rejected"), tally(REJECTED_RECORDS, "0", "1")]
     parts += [tally(source, "1", "0") for source in REPORT_SOURCES if store.exists(source)]

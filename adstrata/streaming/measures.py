@@ -6,8 +6,6 @@ and emits the keys that a batch changed. There is no watermark, because a row co
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,24 +23,18 @@ WEEKLY_CADENCE = "weekly_cadence"
 REGION_WEEKLY_SPEND = "region_weekly_spend"
 
 
-def _replace_rows(key: str, stored: DataFrame | None, changed: DataFrame) -> DataFrame:
-    if stored is None:
-        return changed
-    return stored.join(changed, stored[key].eqNullSafe(changed[key]), "left_anti").unionByName(changed)
-
-
 def track_creative_rollup(
     ads: DataFrame, store: TableStore, region: Region = CALIFORNIA, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per advertiser with the measures over its ads in the region."""
     rollup = features.creative_rollup(ads, region)
-    return keep_current(rollup, store, CREATIVE_ROLLUP, partial(_replace_rows, ADVERTISER), every)
+    return keep_current(rollup, store, CREATIVE_ROLLUP, ADVERTISER, every)
 
 
 def track_weekly_cadence(weekly: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep one row per advertiser with its burstiness and peak-week share."""
     cadence = features.weekly_cadence(weekly)
-    return keep_current(cadence, store, WEEKLY_CADENCE, partial(_replace_rows, ADVERTISER), every)
+    return keep_current(cadence, store, WEEKLY_CADENCE, ADVERTISER, every)
 
 
 def track_region_weekly_spend(
@@ -55,4 +47,4 @@ def track_region_weekly_spend(
         .groupBy(week_start(F.col("week_start_date")).alias("week_start"))
         .agg(F.count("*").alias("report_rows"), F.sum("spend").alias("spend_usd"))
     )
-    return keep_current(totals, store, REGION_WEEKLY_SPEND, partial(_replace_rows, "week_start"), every)
+    return keep_current(totals, store, REGION_WEEKLY_SPEND, "week_start", every)

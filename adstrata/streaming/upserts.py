@@ -5,18 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from adstrata.operators.updates import AdMerge, latest_versions
+from adstrata.operators.updates import AD, latest_versions
 from adstrata.sources.store import TableStore
 from adstrata.streaming.feeds import keep_current
 
 LATEST_ADS = "latest_ad_versions"
 
 
-def _keep_newer(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    merged = latest_versions(batch) if stored is None else AdMerge(stored, batch).merged()
-    return merged.select(*batch.columns)
+def _keep_newer(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    return latest_versions(batch.unionByName(stored))
 
 
 def track_latest_ads(updates: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Upsert each batch by ``ad_id``. Stored versions compete with arriving ones, so order is irrelevant."""
-    return keep_current(updates, store, LATEST_ADS, _keep_newer, every)
+    return keep_current(updates, store, LATEST_ADS, AD, every, _keep_newer)

@@ -18,6 +18,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def small_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

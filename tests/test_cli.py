@@ -1,18 +1,22 @@
 """The command line, from a folder of CSV files to the dashboard, for a region other than the default."""
 
-from adstrata.cli import main
+import pytest
+
+from adstrata.cli import SCORES, main
 from adstrata.schema import REPORT_SOURCES
 from adstrata.sources.files import write_csv
 from adstrata.sources.store import TableStore
 
 
 def test_from_download_to_dashboard(spark, small_tables, tmp_path, capsys):
-    download, tables, output = (str(tmp_path / name) for name in ("download", "tables", "output"))
+    download, tables, output = (str(tmp_path / name) for name in ("download", "output/tables", "output"))
     for source in REPORT_SOURCES:
         write_csv(TableStore(spark, small_tables).input(source), f"{download}/{source}")
     main(["audit", download])
-    main(["load", download, tables])
-    main(["run", tables, output, "--region", "TX", "Texas", "--approximate"])
+    main(["load", f"{download}/geo_spend", tables])
+    main(["dashboard", download, output, "--region", "TX", "Texas", "--approximate"])
+    main(["run", tables, output, "--region", "TX", "Texas", "--approximate", "--resume"])
+    main(["score", tables, output, "--region", "TX", "Texas", "--run", output])
     main(["stream", tables, output, "cadence"])
     assert "kmeans_silhouette" in capsys.readouterr().out
     given, loaded = (TableStore(spark, folder).input("creative_stats") for folder in (small_tables, tables))
@@ -22,3 +26,7 @@ def test_from_download_to_dashboard(spark, small_tables, tmp_path, capsys):
     dashboard = TableStore(spark, output).read("advertiser_features")
     assert dashboard.where("display_archetype IS NOT NULL").count() == expected.count()
     assert TableStore(spark, output).exists("weekly_cadence")
+    scored = dashboard.join(TableStore(spark, output).read(SCORES), "advertiser_id")
+    assert scored.where("segment = kmeans_cluster").count() == expected.count()
+    with pytest.raises(FileNotFoundError, match="no file of advertiser_stats"):
+        main(["dashboard", f"{download}/geo_spend", output])

@@ -3,9 +3,11 @@
 import numpy as np
 import pytest
 
-from adstrata.operators.kmeans import KMeansSettings, fit_kmeans
+from adstrata.operators import kmeans
+from adstrata.operators.kmeans import KMeansSettings, Start, fit_kmeans, seed_starts
 from adstrata.operators.points import ONLY_COHORT, Points
-from adstrata.operators.segmentation import score_candidates
+from adstrata.operators.segmentation import SelectionSettings, choose_ks, score_candidates, winners
+from adstrata.operators.silhouette import Silhouettes
 from tests import brute_force as brute
 
 
@@ -23,6 +25,27 @@ def test_partitions_are_settled_and_no_worse_than_ward(spark, coreset_points):
         assert partition.inertia <= 1.1 * brute.inertia(matrix, brute.ward_labels(merges, k))
 
 
+def test_result_is_the_best_of_all_starts_run_to_the_end(spark):
+    matrix = np.random.default_rng(3).normal(size=(400, 3))
+    points, settings, ks = brute.as_points(spark, matrix), KMeansSettings(coreset_points=25), {ONLY_COHORT: [6]}
+    ends = []
+    for start in seed_starts(points, ks, 12, settings):
+        labels, previous = brute.nearest_mean(matrix, start.centres), None
+        while not np.array_equal(labels, previous):
+            labels, previous = brute.nearest_mean(matrix, brute.means_of(matrix, labels)), labels
+        ends.append(labels)
+    best = min(ends, key=lambda labels: brute.inertia(matrix, labels))
+    assert len({round(brute.inertia(matrix, labels), 6) for labels in ends}) > 5
+    assert (brute.nearest_mean(matrix, fit_kmeans(points, ks, 12, settings)[ONLY_COHORT, 6].centres) == best).all()
+
+
+def test_a_centre_without_rows_moves_to_the_worst_row(spark, monkeypatch):
+    start = Start((ONLY_COHORT, 3), np.array([[0.0], [5.0], [-100.0]]))
+    monkeypatch.setattr(kmeans, "seed_starts", lambda *_: [start])
+    points = brute.as_points(spark, np.array([[0.0], [1.0], [5.0], [6.0], [20.0]]))
+    assert fit_kmeans(points, {ONLY_COHORT: [3]}, 1)[ONLY_COHORT, 3].centres.tolist() == [[0.5], [5.5], [20.0]]
+
+
 def test_result_depends_on_neither_partitioning_nor_other_cohorts(spark):
     own, other = brute.as_rows(spark, brute.blobs(200), "A"), brute.as_rows(spark, brute.blobs(90, seed=8), "B")
     settings = KMeansSettings(coreset_points=100)
@@ -38,10 +61,21 @@ def test_fewer_distinct_points_than_k(spark):
     assert partition.inertia == pytest.approx(0)
 
 
-def test_selection_finds_six_equal_clumps(spark):
+def test_selection_finds_six_equal_clumps_without_needing_all_pairs(spark, monkeypatch):
     matrix = np.repeat(np.eye(6) * 10, 30, axis=0) + np.random.default_rng(6).normal(0, 0.3, (180, 6))
     candidates = score_candidates(brute.as_points(spark, matrix))[ONLY_COHORT]
     assert [(c.k, c.cluster_sizes) for c in candidates if c.chosen] == [(6, [30] * 6)]
+    monkeypatch.delattr(Silhouettes, "exact_means")
+    assert choose_ks(brute.as_points(spark, matrix), SelectionSettings(), sample_rows=40) == {ONLY_COHORT: 6}
+
+
+def test_a_doubtful_estimate_is_settled_exactly(spark, monkeypatch):
+    points = brute.as_points(spark, np.random.default_rng(7).random((300, 3)))
+    settings = SelectionSettings(trial_starts=2, k_reward_weight=0)
+    expected, exact_means, passes = winners(score_candidates(points, settings)), Silhouettes.exact_means, []
+    monkeypatch.setattr(Silhouettes, "exact_means", lambda scored: passes.append(scored) or exact_means(scored))
+    assert choose_ks(points, settings, sample_rows=8) == expected
+    assert len(passes) == 1
 
 
 def test_selection_skips_a_cohort_with_too_few_distinct_points(spark):

@@ -1,12 +1,17 @@
 """The queries that SQL cannot state, against brute force over the given tables."""
 
+import os
+from collections import Counter
+
 import numpy as np
 import pytest
 
 from adstrata.operators import outliers as outlier_rules
 from adstrata.operators.archetypes import BRIEF_WORDING, Archetype, Trait
+from adstrata.operators.features import geo_concentration
 from adstrata.operators.outliers import Check, Percentile, Rule
 from adstrata.queries import clustering, features_sql, inspection, outliers, outliers_sql, segments
+from adstrata.runtime import small_frame
 from adstrata.schema import MODEL_FEATURES, Region
 from tests import brute_force as brute
 from tests.comparing import run_sql
@@ -79,6 +84,70 @@ def test_ward_merge_tree(spark, small_tables, features, merges):
     assert found == {ids[b]: (ids[a], ids[b], pytest.approx(height), size) for a, b, height, size in merges}
 
 
+def test_ward_dendrogram_top(spark, small_tables, merges):
+    found = clustering.ward_dendrogram_top(spark, small_tables).toPandas()
+    _, _, heights, sizes = zip(*merges[:-40:-1])
+    assert found.height.tolist() == pytest.approx(heights)
+    assert tuple(found.left_size + found.right_size) == sizes
+    assert found.cut_height.tolist() == pytest.approx([(heights[3] + heights[4]) / 2] * 39)
+
+
+@pytest.fixture(scope="module")
+def larger(small_tables):
+    """The next larger tables, on which the approximate queries really approximate, and their feature rows."""
+    folder = os.path.join(os.path.dirname(small_tables), "sf0.1")
+    labelled = f"({features_sql.ADVERTISER_FEATURES}) LEFT JOIN advertiser_labels USING (advertiser_id)"
+    return folder, read(folder, f"SELECT * FROM {labelled} ORDER BY advertiser_id")
+
+
+def test_approximate_neighbours_and_outliers(spark, larger):
+    folder, table = larger
+    distances = brute.distances(brute.standardized(raw(table)))
+    fifth = np.partition(distances, 4, axis=1)[:, 4]
+    found = outliers.nearest_neighbours_approx(spark, folder).where("neighbour_rank > 1").toPandas()
+    own, other = (table.advertiser_id.searchsorted(found[name]) for name in ("advertiser_id", "neighbour_id"))
+    assert found.distance.tolist() == pytest.approx(distances[own, other], abs=1e-9)
+    assert (found.distance <= fifth[own] + 1e-9).sum() >= 0.9 * 4 * len(table)
+
+    flags = by_advertiser(outliers.outlier_flags_approx(spark, folder))
+    limit = flags.eps[0] + 1e-9
+    assert (fifth <= limit).mean() == pytest.approx(0.95, abs=0.01)
+    assert (flags.is_outlier == ~(distances[:, fifth <= limit] <= limit).any(axis=1)).all()
+
+
+def test_approximate_ward_is_nearly_as_tight(spark, larger):
+    folder, table = larger
+    # Each merge adds half of its squared height to the sum of squares.
+    heights = np.sort(clustering.ward_merge_tree(spark, folder).toPandas().height)
+    for k, cut in by_advertiser(clustering.ward_segments_approx(spark, folder)).groupby("k"):
+        labels = cut.hier_cluster.to_numpy()
+        assert (brute.numbered(labels) == labels).all() and labels.max() == k - 1
+        assert brute.inertia(brute.standardized(raw(table)), labels) <= 1.15 * (heights[: 1 - k] ** 2).sum() / 2
+
+
+def test_estimated_silhouettes(spark, small_tables, labelled):
+    for name, n, k, estimate in segments.silhouette_approx(spark, small_tables).collect():
+        exact = brute.silhouettes(brute.standardized(raw(labelled)), labelled[name].to_numpy()).mean()
+        assert (n, k, estimate) == (len(labelled), labelled[name].nunique(), pytest.approx(exact, abs=0.002))
+
+
+def test_heatmap_of_the_given_segments(spark, small_tables, labelled):
+    found = segments.segment_heatmap(spark, small_tables).toPandas()
+    means = labelled.groupby("segment_a")[list(MODEL_FEATURES)].mean()
+    expected = [means[cell.feature][cell.segment] / labelled[cell.feature].mean() for cell in found.itertuples()]
+    assert found.ratio.tolist() == pytest.approx(expected)
+    ranking = segments.forest_global_importance(spark, small_tables).where("labelling = 'segment_a'").toPandas()[:10]
+    columns = Counter(zip(found.importance_rank, found.feature))
+    assert columns == dict.fromkeys(enumerate(ranking.feature, 1), len(means))
+
+
+@pytest.mark.parametrize("spend", ["1e200", "1e-200", "1.7e308", "5e-324", "3"])
+def test_concentration_at_extreme_spends(spark, spend):
+    schema = "advertiser_id string, country_subdivision_primary string, spend_usd string"
+    rows = small_frame(spark, [("a", "CA", spend), ("a", "TX", spend), ("a", "OH", "0")], schema)
+    assert geo_concentration(rows).first().geo_hhi == pytest.approx(0.5)
+
+
 def test_every_state_is_segmented_on_its_own(spark, small_tables):
     found = clustering.segmentation_by_state(spark, small_tables).toPandas()
     expected = read(small_tables, features_sql.FEATURES_BY_STATE)

@@ -8,22 +8,26 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from adstrata.operators.dashboard import DASHBOARD_COLUMNS
 from adstrata.operators.features import FEATURE_COLUMNS
+from adstrata.operators.points import ONLY_COHORT
+from adstrata.operators.silhouette import Silhouettes
 from adstrata.plans import phases
 from adstrata.plans import settings as names
 from adstrata.plans.figures import FIGURES, Figures
 from adstrata.plans.run import PHASES, Run
 from adstrata.plans.settings import FEATURE_TABLE, RunSettings
 from adstrata.plans.summaries import summary_table
-from adstrata.queries import inspection_sql, updates_sql
-from adstrata.schema import MODEL_FEATURES, Region
+from adstrata.queries import clustering, inspection_sql, updates_sql
+from adstrata.queries.updates import score_with_run_model
+from adstrata.schema import MODEL_FEATURES, Region, readable_name
 from adstrata.sources import files
 from adstrata.sources.store import TableStore
 from tests import brute_force as brute
 from tests.comparing import assert_same_rows, run_sql
-from tests.odd_tables import write_odd_tables
+from tests.odd_tables import odd_rows, write_odd_tables, write_rows
 
 
 @pytest.fixture(scope="module")
@@ -63,6 +67,7 @@ def test_input_quality_is_reported(run, small_tables):
     (expected,) = run_sql(small_tables, inspection_sql.REGION_PARSE_QUALITY).to_pylist()
     assert ads["impressions_unreadable"] == expected["impressions_unparsed"]
     assert all(ads[name] == expected[name] for name in expected if name.endswith("ads"))
+    assert len(set(ads["unreadable_examples"])) == len(expected["unparsed_examples"]) == 5
     nulls = run_sql(small_tables, inspection_sql.REGION_NULL_COUNTS).to_pydict()
     assert {name: count for name, count in ads["nulls"].items() if count} == dict(zip(*nulls.values()))
 
@@ -120,7 +125,8 @@ def test_summary_documents(spark, run, table, clean, prefix, name):
     for cluster in summary_table(spark, document).collect():
         members = table[table[f"{prefix}_cluster"] == cluster.cluster_id]
         normal = members[members.is_outlier == 0]
-        assert (cluster.size_clean, cluster.size_with_outliers) == (len(normal), len(members))
+        assert cluster.size_clean == len(normal)
+        assert cluster.size_with_outliers == (len(members) if prefix == "kmeans" else None)
         assert (cluster.n_clean, cluster.n_outliers) == (clean.sum(), (~clean).sum())
         assert {cluster.archetype_name} == set(normal[f"{prefix}_archetype"])
         top = normal.nlargest(5, "total_spend")
@@ -138,11 +144,41 @@ def test_csv_exports_read_back(run, table, clean):
     assert spends == sorted(table.total_spend[~clean], reverse=True)
 
 
-def test_figures(run, table, clean, matrix):
-    figures = {name: frame.toPandas() for name, frame in Figures(run).store_all().items()}
+@pytest.fixture(scope="module")
+def stored_figures(run):
+    return Figures(run).store_all()
+
+
+@pytest.fixture(scope="module")
+def figures(stored_figures):
+    return {name: frame.toPandas() for name, frame in stored_figures.items()}
+
+
+@pytest.mark.parametrize("method", ["kmeans", "hier"])
+def test_cluster_plots_and_their_labels(figures, table, clean, matrix, method):
+    normal, own = table[clean], f"labelling == '{method}_cluster'"
+    clusters = normal.groupby(f"{method}_cluster")
+    sizes, titles = clusters.size(), clusters[f"{method}_archetype"].first()
+    heatmap, scatter = figures["cluster_heatmap"].query(own), figures["cluster_scatter"].query(own)
+    ratios = [clusters[name].mean()[n] / normal[name].mean() for n, name in zip(heatmap.segment, heatmap.feature)]
+    assert len(ratios) == 10 * len(sizes) and heatmap.ratio.tolist() == pytest.approx(ratios)
+    assert all((plot.archetype == plot.segment.map(titles)).all() for plot in (heatmap, scatter))
+    assert (heatmap.readable == heatmap.feature.map(readable_name)).all()
+
+    labels = figures["cluster_labels"].query(f"method == '{method}'")
+    assert dict(zip(zip(labels.kind, labels.position), labels.label)) == {
+        ("legend", -1): f"Outliers (n={(~clean).sum()})",
+        **{("legend", n): f"C{n}: {title} (n={sizes[n]})" for n, title in titles.items()},
+        **{("axis", n): f"PC{n} ({share:.1%})" for n, share in enumerate(brute.principal_axes(matrix[clean])[1], 1)},
+        **{("heatmap_row", n): f"C{n}: {title}" for n, title in titles.items()},
+        **{("heatmap_column", rank): name for rank, name in zip(heatmap.importance_rank, heatmap.readable)},
+    }
+    assert labels.members.sum() == len(table)
+
+
+def test_figures(figures, table, clean, matrix):
     assert tuple(figures) == FIGURES
     assert len(figures["k_distance_curve"]) == len(figures["outlier_scatter"]) == len(table)
-    assert len(figures["cluster_heatmap"]) == 2 * 10 * table.kmeans_cluster.nunique()
     assert [len(figures[name]) for name in ("k_selection", "dendrogram", "method_comparison")] == [5, 39, 2]
     scatter = figures["cluster_scatter"].query("labelling == 'hier_cluster'").sort_values("advertiser_id")
     axes, shares = brute.principal_axes(matrix[clean])
@@ -150,15 +186,88 @@ def test_figures(run, table, clean, matrix):
     np.testing.assert_allclose(scatter[["pc1_share", "pc2_share"]].iloc[0], shares)
 
 
+def stored_columns(run, _, columns):
+    """The dashboard's columns, but for the mark that only the last phase gives to the names of outliers."""
+    marked = [] if "display_archetype" in columns else [name for name in columns if name.endswith("_archetype")]
+    return run.dashboard().withColumns({name: F.regexp_replace(name, "^Outlier: ", "") for name in marked})
+
+
+# The queries that repeat a part of the run, each with the way to that part.
+PARTS_OF_THE_RUN = {
+    clustering.resume_stopped_run: stored_columns,
+    clustering.kmeans_segmentation: stored_columns,
+    clustering.full_run_summary: lambda run, *_: run.summary(),
+    clustering.kmeans_summary_document: lambda run, *_: summary_table(run.spark, read_json(run, names.KMEANS_SUMMARY)),
+    clustering.kmeans_k_selection: lambda _, figures, __: figures["k_selection"],
+    clustering.full_run_scatter: lambda _, figures, __: figures["cluster_scatter"],
+    clustering.full_run_heatmaps: lambda _, figures, __: figures["cluster_heatmap"],
+    clustering.export_run_figures: lambda _, figures, __: figures["cluster_labels"],
+}
+
+
+def on_small_tables(*queries):
+    return pytest.mark.parametrize(("query", "tables"), [(query, "small_tables") for query in queries])
+
+
+@on_small_tables(*PARTS_OF_THE_RUN)
+def test_queries_repeat_the_run(run, stored_figures, query, query_result):
+    expected = PARTS_OF_THE_RUN[query](run, stored_figures, query_result.column_names)
+    assert_same_rows(query_result, expected.select(*query_result.column_names).toArrow())
+
+
+@on_small_tables(clustering.ward_segmentation, clustering.ward_summary_document)
+def test_ward_on_its_own_cuts_at_five(clean, matrix, query, query_result):
+    labels, found = brute.ward_labels(brute.greedy_ward(matrix[clean]), 5), query_result.to_pandas()
+    if query is clustering.ward_segmentation:
+        assert (found.sort_values("advertiser_id").hier_cluster[clean] == labels).all()
+    else:
+        assert found.size_clean.tolist() == np.bincount(labels).tolist()
+        assert set(found.silhouette) == {round(brute.silhouettes(matrix[clean], labels).mean(), 4)}
+
+
+@on_small_tables(clustering.full_run_summary_approx)
+def test_the_approximate_run_is_close(run, query_result):
+    assert query_result.to_pylist() == [pytest.approx(run.summary().first().asDict(), abs=0.02)]
+
+
+@on_small_tables(score_with_run_model)
+def test_refreshed_advertisers_are_scored_by_the_saved_model(small_tables, table, clean, matrix, query_result):
+    refreshed = run_sql(small_tables, updates_sql.REFRESHED_FEATURES).to_pandas()
+    both = np.vstack([rows[list(MODEL_FEATURES)].to_numpy(float) for rows in (table, refreshed)])
+    scaled = brute.standardized(both, np.flatnonzero(clean))[len(table) :]
+    means = brute.means_of(matrix[clean], table.kmeans_cluster[clean].to_numpy())
+    nearest, found = brute.nearest_mean(scaled, means), query_result.to_pandas().set_index("advertiser_id")
+    scored = found.loc[refreshed.advertiser_id]
+    assert set(found.index) == {*table.advertiser_id, *refreshed.advertiser_id}
+    assert found.run_cluster[table.advertiser_id].tolist() == table.kmeans_cluster.tolist()
+    assert scored.scored_cluster.tolist() == nearest.tolist()
+    assert scored.centre_distance.tolist() == pytest.approx(np.linalg.norm(scaled - means[nearest], axis=1))
+    titles = table[clean].groupby("kmeans_cluster").kmeans_archetype.first()
+    assert scored.scored_archetype.tolist() == titles[nearest].tolist()
+    assert ((found.movement == "same") == (found.run_cluster == found.scored_cluster)).all()
+
+
+@pytest.mark.parametrize(("misled", "expected_passes"), [(False, 1), (True, 2)])
+def test_all_pairs_are_met_once_unless_k_was_guessed_wrong(spark, run, tmp_path, monkeypatch, misled, expected_passes):
+    copy = Run(spark, run.tables.root, str(shutil.copytree(run.store.root, tmp_path / "copy")))
+    files.write_json(spark, copy.store.path("phases/kmeans.json"), {})
+    exact_scores, passes = Silhouettes.exact_scores, []
+    monkeypatch.setattr(Silhouettes, "exact_scores", lambda scored: passes.append(scored) or exact_scores(scored))
+    if misled:
+        wrong_k = max({7, 8} - {run.summary().first().kmeans_k})
+        means = {(ONLY_COHORT, f"k{k}"): float(k == wrong_k) for k in range(4, 9)}
+        monkeypatch.setattr(Silhouettes, "estimated_means", lambda _: means)
+    assert_same_rows(copy.resume().summary().toArrow(), run.summary().toArrow())
+    assert len(passes) == expected_passes
+
+
 def test_a_crashed_run_resumes_to_the_same_result(spark, run, small_tables, tmp_path, monkeypatch):
     stopped = Run(spark, small_tables, str(tmp_path)).start(stop_after="outliers")
     kept = stopped.finished()
     assert stopped.summary().first().kmeans_k is None
 
     def crash(store, *_):
-        half_written = Path(store.path(f"{FEATURE_TABLE}/v00000003"))
-        half_written.mkdir()
-        (half_written / "part-0.parquet").write_text("deliberately cut short")
+        Path(store.path(f"{FEATURE_TABLE}/v00000003.json")).write_text('{"parts": ["deliberately cut sh')
         raise ConnectionError
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
@@ -189,9 +298,18 @@ def test_ad_updates_keep_the_features_finished_and_reopen_the_rest(spark, tmp_pa
     updates = updated.tables.input("creative_updates")
     with pytest.raises(ValueError, match="holds no features"):
         updated.apply_updates(updates)
-    updated.start(stop_after="outliers").apply_updates(updates)
+    flags_before = updated.start(stop_after="outliers").store.read(FEATURE_TABLE).select("advertiser_id", "is_outlier")
+    updated.apply_updates(updates)
     assert tuple(updated.finished()) == PHASES[:1]
-    assert_same_rows(updated.store.read(FEATURE_TABLE).toArrow(), run_sql(tables, updates_sql.REFRESHED_FEATURES))
+    stored, expected = updated.store.read(FEATURE_TABLE), run_sql(tables, updates_sql.REFRESHED_FEATURES)
+    assert_same_rows(stored.select(*FEATURE_COLUMNS).toArrow(), expected.drop_columns("touched"))
+    before = dict(flags_before.collect())
+    touched = dict(zip(expected["advertiser_id"].to_pylist(), expected["touched"].to_pylist()))
+    carried = {advertiser: None if touched[advertiser] else before[advertiser] for advertiser in touched}
+    assert dict(stored.select(*flags_before.columns).collect()) == carried
+
+    write_rows(Path(tables) / "weekly_spend.parquet", "weekly_spend", odd_rows()["weekly_spend"] * 2)
+    assert updated.finished() == {}
 
 
 def test_later_phases_cope_with_absent_columns(spark, run, tmp_path, caplog):

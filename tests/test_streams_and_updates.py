@@ -3,11 +3,16 @@
 import random
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from adstrata.plans import phases, refresh
+from adstrata.plans.load import load_export
 from adstrata.queries import features_sql, updates_sql
+from adstrata.queries.updates import stream_export_ingest
+from adstrata.runtime import small_frame
+from adstrata.schema import REPORT_SOURCES
 from adstrata.sources.store import TableStore
 from adstrata.streaming import ingest, measures, upserts
 from adstrata.streaming.feeds import read_feed
@@ -22,7 +27,7 @@ def deliver(spark, folder: Path, source: str, rows: list[dict], start_job) -> Ta
     inbox, store = TableStore(spark, folder / "inbox"), TableStore(spark, folder / "store")
     for parts in ([0, 1], [2]):
         for part in parts:
-            write_rows(Path(inbox.location(source)) / f"{part}.parquet", source, rows[part::3])
+            write_rows(Path(inbox.path(f"{source}.parquet")) / f"{part}.parquet", source, rows[part::3])
         start_job(read_feed(inbox, source, files_per_batch=1), store).awaitTermination()
         for acknowledgement in folder.glob("store/progress/*/commits/*1*"):
             acknowledgement.unlink()
@@ -41,7 +46,6 @@ def deliver(spark, folder: Path, source: str, rows: list[dict], start_job) -> Ta
 def test_stream_equals_batch(spark, tmp_path, odd_tables, source, job, table, sql):
     store = deliver(spark, tmp_path, source, odd_rows()[source], job)
     assert_same_rows(store.read(table).toArrow(), run_sql(odd_tables, sql))
-    assert len(list((tmp_path / "store" / table).iterdir())) == 3
 
 
 def test_late_weeks_are_corrected(spark, tmp_path, odd_tables):
@@ -68,6 +72,57 @@ def test_each_file_is_ingested_once(spark, tmp_path):
     assert store.input("geo_spend").select("country", "spend_usd").collect() == [("US", None)]
 
 
+def test_the_given_export_as_a_stream(spark, small_tables):
+    expected = []
+    for file in pq.read_table(f"{small_tables}/export_files.parquet").to_pylist():
+        source, is_known = file["source_name"], file["source_name"] in REPORT_SOURCES
+        rows, rejected = parse_with_python(file["csv_text"], source) if is_known else ([], 0)
+        expected.append((file["file_id"], source, "loaded" if is_known else "ignored", len(rows), rejected))
+    assert sorted(stream_export_ingest(spark, small_tables).collect()) == sorted(expected)
+
+
+def test_loads_streams_and_updates_share_one_table(spark, tmp_path):
+    inbox, store = TableStore(spark, tmp_path / "inbox"), TableStore(spark, tmp_path / "my tables")
+    (tmp_path / "download").mkdir()
+    (tmp_path / "download" / "ads-creative-stats.csv").write_text("Ad_ID,Ad_Type\nloaded,TEXT\nalso loaded,TEXT\n")
+    (tmp_path / "download" / "ads-geo-spend.csv").write_text("Country\nUS\n")
+
+    def arrive(file_id: int, text: str) -> None:
+        row = {"file_id": file_id, "source_name": "creative_stats", "csv_text": text}
+        write_rows(Path(inbox.path(f"export_files.parquet/{file_id}.parquet")), "export_files", [row])
+        ingest.ingest_export(read_feed(inbox, "export_files"), store).awaitTermination()
+
+    load_export(spark, str(tmp_path / "download"), store.root)
+    feed = store.arrivals("creative_stats")
+    arrive(1, "Ad_ID,Regions\nstreamed,US\nalso streamed,US\n")
+    assert spark.read.parquet(feed).count() == 4
+    changes = [("loaded", "VIDEO", 1, 1), ("new", "IMAGE", 2, 1)]
+    updates = small_frame(spark, changes, "ad_id string, ad_type string, update_id int, reported_at int")
+    refresh.apply_ad_updates(store, updates)
+    arrive(2, "Ad_ID\nlate\n")
+    assert sorted(store.input("creative_stats").select("ad_id", "ad_type", "regions").collect()) == [
+        ("also loaded", "TEXT", None),
+        ("also streamed", None, "US"),
+        ("late", None, None),
+        ("loaded", "VIDEO", None),
+        ("new", "IMAGE", None),
+        ("streamed", None, "US"),
+    ]
+    assert sorted(ingest.ingest_report(store).select("file_id", "stored_rows").collect()) == [(1, 2), (2, 1)]
+
+
+def test_a_small_update_leaves_other_files_alone_and_old_ones_are_pruned(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    original = set(store.replace("numbers", spark.range(0, 100, 1, 10).selectExpr("id", "0 AS hits")).inputFiles())
+    hit = "hits + int(id = 42) AS hits"
+    for _ in range(4):
+        updated = store.update("numbers", lambda rows: rows.where("id = 42"), lambda rows: rows.selectExpr("id", hit))
+        store.discard_superseded("numbers", keep=2)
+    assert len(original & set(updated.inputFiles())) == 9
+    assert store.read("numbers").selectExpr("count(*)", "sum(hits)").first() == (100, 4)
+    assert sum(path.is_dir() for path in (tmp_path / "numbers").iterdir()) == 3
+
+
 def test_updates_may_come_in_any_order_and_twice(spark, tmp_path, odd_tables):
     tables, run = TableStore(spark, write_odd_tables(tmp_path / "tables")), TableStore(spark, tmp_path / "run")
     updates = tables.input("creative_updates")
@@ -87,7 +142,8 @@ def test_a_failed_replacement_leaves_the_table_intact(spark, tmp_path):
     with pytest.raises(Exception, match="stopped halfway"):
         store.replace("numbers", store.read("numbers").where(fails_late))
     assert store.read("numbers").count() == 10
+    (tmp_path / "numbers" / "v00000002.json").write_text('{"parts": ["deliberately cut sh')
     store.replace("numbers", store.read("numbers").where("id < 3"))
     TableStore(spark, tmp_path).discard_superseded("numbers", keep=1)
     assert store.read("numbers").count() == 3
-    assert (tmp_path / "numbers" / "v00000001").exists()
+    assert (tmp_path / "numbers" / "v00000001.json").exists()

@@ -1,17 +1,20 @@
 """Silhouettes, separation indices and agreement, including their edge cases."""
 
 from itertools import combinations, permutations
+from math import comb
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from adstrata.operators import validity
-from adstrata.operators.agreement import Overlaps
+from adstrata.operators.agreement import MAX_MATCHED_LABELS, Overlaps, PairCounts, contingency
 from adstrata.operators.centroids import nearest_segment
 from adstrata.operators.points import ONLY_COHORT
 from adstrata.operators.silhouette import Silhouettes
+from adstrata.runtime import small_frame
 from tests import brute_force as brute
 
 LABEL_PAIRS = st.lists(st.tuples(st.sampled_from([-3, 0, 1, 8]), st.integers(0, 4)), min_size=1, max_size=25)
@@ -36,8 +39,8 @@ def test_exact_and_squared_scores(spark, count, max_block_rows):
 def test_estimate_from_a_small_sample(spark):
     matrix = brute.blobs(2000)
     labels = brute.nearest_mean(matrix, np.unique(matrix, axis=0)[[300, 900, 1200, 1700]])
-    estimate = Silhouettes.of(brute.as_rows(spark, matrix, s=labels), ["s"], 4).estimated_means(sample_rows=400)
-    assert estimate[ONLY_COHORT, "s"] == pytest.approx(brute.silhouettes(matrix, labels).mean(), abs=0.02)
+    mean, error = Silhouettes.of(brute.as_rows(spark, matrix, s=labels), ["s"], 4).estimates(400)[ONLY_COHORT, "s"]
+    assert 0 < abs(mean - brute.silhouettes(matrix, labels).mean()) <= min(4 * error, 0.02)
 
 
 def test_degenerate_labellings(spark):
@@ -73,8 +76,8 @@ def test_balance_and_degeneracy(sizes, balance, degenerate):
     assert (validity.balance(sizes), validity.is_degenerate(sizes)) == (balance, degenerate)
 
 
-def overlaps_of(pairs, factor=1):
-    return Overlaps({pair: pairs.count(pair) * factor for pair in pairs})
+def overlaps_of(pairs):
+    return Overlaps({pair: pairs.count(pair) for pair in pairs})
 
 
 @settings(database=None, deadline=None, max_examples=300)
@@ -87,18 +90,31 @@ def test_matching_is_the_first_of_the_best(pairs):
     assert overlaps_of(pairs).partners == {b: a for a, b in zip(best, seconds) if a != nobody}
 
 
-@settings(database=None, deadline=None)
+@settings(database=None, deadline=None, max_examples=15)
 @given(LABEL_PAIRS)
-def test_adjusted_rand_counts_pairs(pairs):
+def test_adjusted_rand_counts_pairs(spark, pairs):
     together = np.array([(x[0] == y[0], x[1] == y[1]) for x, y in combinations(pairs, 2)]).reshape(-1, 2)
     (a, b), both = together.sum(axis=0), together.all(axis=1).sum()
     chance = a * b / max(1, len(together))
-    expected = 1 if a == b == both else (both - chance) / ((a + b) / 2 - chance)
-    assert overlaps_of(pairs).adjusted_rand() == pytest.approx(expected)
+    counts = PairCounts.of(small_frame(spark, pairs, "a int, b int"), "a", "b")
+    assert counts == (len(pairs), a, b, both)
+    assert counts.adjusted_rand() == pytest.approx(1 if a == b == both else (both - chance) / ((a + b) / 2 - chance))
 
 
 def test_adjusted_rand_beyond_64_bits():
-    overlaps = overlaps_of([(0, 0)] * 9 + [(0, 1), (1, 0)] + [(1, 1)] * 9, factor=10**11)
-    assert (overlaps.adjusted_rand(), overlaps.verdict()) == (pytest.approx(0.64), "MODERATE")
-    assert overlaps.agreement() == 0.9
-    assert (Overlaps({}).adjusted_rand(), Overlaps({}).agreement()) == (1.0, None)
+    unit = 10**11
+    halves, cells = 2 * comb(10 * unit, 2), 2 * (comb(9 * unit, 2) + comb(unit, 2))
+    counts = PairCounts(20 * unit, halves, halves, cells)
+    assert (counts.adjusted_rand(), counts.verdict()) == (pytest.approx(0.64), "MODERATE")
+    assert Overlaps({(0, 0): 9 * unit, (0, 1): unit, (1, 0): unit, (1, 1): 9 * unit}).agreement() == 0.9
+    assert (PairCounts(0, 0, 0, 0).adjusted_rand(), Overlaps({}).agreement()) == (1.0, None)
+
+
+def test_hundreds_of_labels_a_side(spark):
+    labels = spark.range(6000).selectExpr("int(id % 600) AS a", "int((7 * id + int(id >= 4800)) % 600) AS b")
+    cells = contingency(labels, "a", "b").groupBy(F.col("count").alias("rows")).count()
+    assert dict(cells.collect()) == {8: 600, 2: 600, 0: 600 * 598}
+    assert PairCounts.of(labels, "a", "b") == (6000, 600 * 45, 600 * 45, 600 * 29)
+    assert Overlaps.count(labels, "a", "b").partners == {7 * a % 600: a for a in range(600)}
+    with pytest.raises(ValueError, match="labels to match"):
+        Overlaps({(label, 0): 1 for label in range(MAX_MATCHED_LABELS + 1)}).agreement()
