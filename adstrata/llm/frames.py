@@ -78,15 +78,16 @@ def attach(frame: DataFrame, results: DataFrame, /, **keys: Column) -> DataFrame
 
 
 def bounded_sample(frame: DataFrame, limit: int, stratum: str | None = None) -> pa.Table:
-    """Collect at most ``limit`` rows, shared evenly among the strata, to fit a model on.
+    """Collect at most ``limit`` rows, shared evenly among the non-null strata, to fit a model on.
 
     The rows with the lowest ``draw`` (see `uniform_draw`) are taken. The strata are counted first, so that
     tasks send little more than the sample itself.
     """
-    key = F.col(stratum) if stratum else F.lit("all")
-    sizes, strata = store_observing(frame.groupBy(key.alias("stratum")).count(), "count(*)", write_aside)
-    quota = limit / max(strata, 1)
-    ranked = attach(frame, F.broadcast(sizes) if strata <= MAX_BROADCAST_ROWS else sizes, stratum=key)
+    if stratum is None:
+        counted, quota = frame.withColumn("count", F.lit(frame.count())), limit
+    else:
+        sizes = lookup_table(frame.groupBy(stratum).count())
+        counted, quota = frame.join(sizes, stratum), limit / max(sizes.count(), 1)
     expected_rank = F.col("draw") * F.col("count")
-    likely = ranked.where(expected_rank < quota + 4 * math.sqrt(quota))
+    likely = counted.where(expected_rank < quota + 4 * math.sqrt(quota))
     return likely.orderBy(expected_rank, "draw").limit(limit).drop("count").toArrow()
