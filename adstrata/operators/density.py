@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from adstrata.functions import arrays
 from adstrata.functions.numeric import flag
+from adstrata.functions.patches import Patches
 from adstrata.functions.vectors import lookup, stable_uniform
 from adstrata.operators import cells
 from adstrata.operators.cells import CellSettings
@@ -223,32 +224,40 @@ def _flagged(points: Points, graph: DataFrame, eps: Mapping[str, float]) -> Data
     return marked.withColumns({"is_outlier": flag(F.col("noise")), "eps": radius}).drop("noise", "point")
 
 
+def _united(sides: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray, np.ndarray], radius: float) -> np.ndarray:
+    """Unite the numbered groups of two sides' points wherever two points touch; each gets its union's least number.
+
+    A point is not tested against a patch that it is already united with as a whole.
+    """
+    labels = np.arange(max(numbers.max() for numbers in groups) + 1, dtype=np.int32)
+    for near, members in Patches(*sides).within(radius):
+        theirs = labels[groups[1][members]]
+        near = near[(labels[groups[0][near]] != theirs[0]) | (theirs != theirs[0]).any()]
+        for rows, inside in arrays.within_chunks(sides[0][near], sides[1][members], radius):
+            mine = labels[groups[0][near[rows]]]
+            left, right = np.nonzero(inside & (mine[:, None] != labels[theirs]))
+            labels = arrays.merge_labels(labels, mine[left], theirs[right])
+    return labels
+
+
 def _link_at_home(eps: Mapping[str, float], block: pa.RecordBatch) -> dict[str, np.ndarray | pa.Array]:
     """Give each core point of a block a ``leader``, the smallest id that it is linked to there."""
     radius = eps[block["cohort"][0].as_py()] + TOLERANCE
-    vectors = arrays.matrix(block["vec"])
-    leaders = np.arange(len(vectors), dtype=np.int32)
-    for rows, inside in arrays.within_chunks(vectors, vectors, radius):
-        near, far = np.divmod(np.flatnonzero(inside & (leaders[rows, None] != leaders)), len(vectors))
-        leaders = arrays.merge_labels(leaders, near + rows.start, far)
+    vectors, numbers = arrays.matrix(block["vec"]), np.arange(len(block))
+    leaders = _united((vectors, vectors), (numbers, numbers), radius)
     return {"radius": np.full(len(vectors), radius), "leader": block["id"].take(leaders)}
 
 
 def _link_leaders(residents: pa.RecordBatch, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """At home, each point with its leader; on a visit, the distinct pairs of leaders that touch."""
+    """At home, each point with its leader; on a visit, just enough pairs of leaders to unite those that touch."""
     if visitors is residents:
         ids, sources, targets = residents["id"], residents["leader"], residents["leader"]
     else:
-        residents = residents.sort_by("leader")
-        hosts, guests = residents["leader"].dictionary_encode(), visitors["leader"].dictionary_encode()
-        _, group_starts = np.unique(hosts.indices.to_numpy(), return_index=True)
-        here, there = arrays.matrix(residents["vec"]), arrays.matrix(visitors["vec"])
-        touching = []
-        for rows, inside in arrays.within_chunks(there, here, visitors["radius"][0].as_py()):
-            visitor, host = np.nonzero(np.logical_or.reduceat(inside, group_starts, axis=1))
-            touching.append(guests.indices.to_numpy()[rows][visitor] * np.int64(len(group_starts)) + host)
-        guest, host = np.divmod(np.unique(np.concatenate(touching)), len(group_starts))
-        sources, targets = guests.dictionary.take(guest), hosts.dictionary.take(host)
+        leaders = pa.concat_arrays([visitors["leader"], residents["leader"]]).dictionary_encode()
+        sides = arrays.matrix(visitors["vec"]), arrays.matrix(residents["vec"])
+        labels = _united(sides, np.split(leaders.indices.to_numpy(), [len(visitors)]), visitors["radius"][0].as_py())
+        joined = np.flatnonzero(labels != np.arange(len(labels)))
+        sources, targets = leaders.dictionary.take(joined), leaders.dictionary.take(labels[joined])
         ids = pa.nulls(len(sources), sources.type)
     cohorts = pa.repeat(residents["cohort"][0], len(ids))
     yield pa.record_batch({"cohort": cohorts, "id": ids, "source": sources, "target": targets})

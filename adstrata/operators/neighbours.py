@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions import arrays
+from adstrata.functions.patches import pairs_within
 from adstrata.functions.vectors import stable_uniform
 from adstrata.operators import cells
 from adstrata.operators.cells import CellSettings
@@ -182,10 +183,10 @@ def radius_counts(
         here, there = arrays.matrix(residents["vec"]), arrays.matrix(visitors["vec"])
         weights_here, weights_there = residents["weight"].to_numpy(), visitors["weight"].to_numpy()
         found_here, found_there = np.zeros_like(weights_here), np.zeros_like(weights_there)
-        for rows, inside in arrays.within_chunks(there, here, visitors["radius"][0].as_py()):
-            found_there[rows] = arrays.weighted_counts(inside, weights_here)
+        for guests, hosts, inside in pairs_within(there, here, visitors["radius"][0].as_py()):
+            found_there[guests] += arrays.weighted_counts(inside, weights_here[hosts])
             if visitors is not residents:
-                found_here += arrays.weighted_counts(inside.T, weights_there[rows])
+                found_here[hosts] += arrays.weighted_counts(inside.T, weights_there[guests])
         for side, found in ((visitors, found_there), (residents, found_here)):
             yield side.select(["cohort", "id"]).append_column("found", pa.array(found)).filter(found > 0)
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions import arrays
+from adstrata.functions.patches import Patches
 from adstrata.functions.vectors import elementwise, lookup
 from adstrata.operators import cells
 from adstrata.operators.cells import CellSettings
@@ -73,21 +74,48 @@ class _Clusters(NamedTuple):
     def heights_to(self, partners: _Clusters) -> np.ndarray:
         return np.sqrt(arrays.squared_norms(self.means - partners.means) / (0.5 / self.sizes + 0.5 / partners.sizes))
 
-    def nearest(self, others: _Clusters, own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    def distance_at(self, heights: np.ndarray) -> np.ndarray:
+        """How far away a cluster can be at these heights, which is farthest for a single point."""
+        return heights * np.sqrt(0.5 / self.sizes + 0.5)
+
+    def nearest(
+        self, others: _Clusters, own: np.ndarray | None = None, limits: np.ndarray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
         """For each cluster the first of the others of least height, not counting its ``own`` index there.
 
+        The search ends at the ``limits`` on height, if given; a result above its limit only says that none is below.
+        """
+        patches = Patches(self.means, others.means)
+        best, heights = np.zeros(len(self.sizes), int), np.full(len(self.sizes), np.inf)
+        own = np.full(len(best), -1) if own is None else own
+
+        def search(pairings: Iterator[tuple[np.ndarray, np.ndarray]]) -> None:
+            for rows, members in pairings:
+                found, measured = self.at(rows)._nearest_of(others.at(members), own[rows], members)
+                new, old = _level(measured), _level(heights[rows])
+                better = (new < old) | ((new == old) & (members[found] < best[rows]))
+                best[rows[better]], heights[rows[better]] = members[found[better]], measured[better]
+
+        if limits is None:
+            search(patches.closest())
+        if limits is not None or len(patches.members) > 1:
+            search(patches.within(self.distance_at((heights if limits is None else limits) + TOLERANCE)))
+        return best, heights
+
+    def _nearest_of(self, others: _Clusters, own: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """`nearest` among a few others, whose ascending ``numbers`` may include a cluster's ``own``.
+
         Single-precision lower bounds pick a favourite. Only if the runner-up's bound comes near the
         favourite's true height are all contenders measured.
         """
-        if own is not None and len(others.sizes) == 1:
-            return own, np.full(len(own), np.inf)
+        own_places = np.searchsorted(numbers, own).clip(max=len(numbers) - 1)
+        is_among = numbers[own_places] == own
         best, heights = np.empty(len(self.sizes), int), np.empty(len(self.sizes))
         mine, theirs = ((0.5 / side.sizes).astype(np.float32) for side in (self, others))
         for rows, bounds in arrays.lower_bound_chunks(self.means, others.means):
             each = np.arange(len(bounds))
             bounds /= np.add.outer(mine[rows], theirs)
-            if own is not None:
-                bounds[each, own[rows]] = np.inf
+            bounds[is_among[rows], own_places[rows][is_among[rows]]] = np.inf
             best[rows] = bounds.argmin(axis=1)
             heights[rows] = self.at(rows).heights_to(others.at(best[rows]))
             limits = (heights[rows] * (1 + 1e-6) + TOLERANCE) ** 2
@@ -98,21 +126,21 @@ class _Clusters(NamedTuple):
                 measured = self.at(row).heights_to(others.at(contenders))
                 winner = _level(measured).argmin()
                 best[row], heights[row] = contenders[winner], measured[winner]
-        return best, heights
+        return best, np.where(numbers[best] == own, np.inf, heights)
 
 
 def _horizon(block: pa.RecordBatch) -> dict[str, np.ndarray]:
     """How high each cluster looks, and the distance at which a single point would be that high."""
     clusters = _Clusters.of(block)
     horizon = LOOK_AHEAD * clusters.nearest(clusters, own=np.arange(len(block)))[1] + TOLERANCE
-    return {"radius": horizon * np.sqrt(0.5 / clusters.sizes + 0.5), "horizon": horizon}
+    return {"radius": clusters.distance_at(horizon), "horizon": horizon}
 
 
 def _sight_rivals(residents: pa.RecordBatch, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     """At home, each cluster with its horizon; on a visit, its nearest resident if that is lower."""
     vectors, outside, rivals = visitors["vec"], visitors["horizon"], pa.nulls(len(visitors), pa.string())
     if visitors is not residents:
-        nearest, outside = _Clusters.of(visitors).nearest(_Clusters.of(residents))
+        nearest, outside = _Clusters.of(visitors).nearest(_Clusters.of(residents), limits=outside.to_numpy())
         vectors, rivals = pa.nulls(len(visitors), vectors.type), residents["id"].take(nearest)
     columns = {name: visitors[name] for name in ("home", "cohort", "id", "weight")}
     sightings = pa.record_batch({**columns, "vec": vectors, "outside": outside, "rival": rivals})

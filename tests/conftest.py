@@ -28,6 +28,13 @@ def odd_tables(tmp_path_factory):
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture
+def tiny_patches(monkeypatch):
+    """Divide even the smallest blocks. Tasks see the change, since they get the library's code by value."""
+    monkeypatch.setattr("adstrata.functions.patches.PATCH_POINTS", 4)
+    monkeypatch.setattr("adstrata.functions.patches.PARTNERS_PER_PATCH", 1)
+
+
 @pytest.fixture(scope="module")
 def _running_queries(spark, request):
     """Start all of a module's selected queries, a few at a time; one alone leaves most cores idle."""

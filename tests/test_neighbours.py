@@ -3,12 +3,15 @@
 import numpy as np
 import pytest
 
+from adstrata.functions.patches import pairs_within
 from adstrata.operators import density, neighbours
 from adstrata.operators.cells import CellSettings
 from adstrata.operators.density import ELBOW, Density, DensitySettings, Trial, choose_radius
 from adstrata.operators.points import ONLY_COHORT, Points
 from tests import brute_force as brute
 
+pytestmark = pytest.mark.usefixtures("tiny_patches")
+
 SMALL_CELLS = CellSettings(cell_points=12)
 CROWDED_CELLS = CellSettings(cell_points=4, max_cells=3)
 
@@ -77,6 +80,16 @@ def test_counts_flags_and_clusters(shape, level):
     assert clusters == list(zip(ids, kinds, (None if label is None else ids[label] for label in labels)))
 
 
+def test_patches_skip_most_pairs_and_lose_none():
+    matrix = brute.blobs(600, width=20)
+    tested, found = np.zeros((2, len(matrix), len(matrix)), int)
+    for near, members, inside in pairs_within(matrix, matrix, 3.0):
+        tested[np.ix_(near, members)] += 1
+        found[np.ix_(near, members)] += inside
+    assert (found == (brute.distances(matrix) <= 3.0)).all()
+    assert tested[found == 0].mean() < 0.1
+
+
 def test_cohorts_do_not_see_each_other(spark):
     parts = {"A": brute.blobs(60, 3, seed=4), "B": brute.lattice(), "tiny": brute.lattice()[:4]}
     first, second, third = (brute.as_rows(spark, matrix, cohort) for cohort, matrix in parts.items())

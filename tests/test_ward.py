@@ -10,6 +10,8 @@ from adstrata.operators.segmentation import dendrogram
 from adstrata.operators.ward import Hierarchy
 from tests import brute_force as brute
 
+pytestmark = pytest.mark.usefixtures("tiny_patches")
+
 LAYOUTS = {
     "one block": CellSettings(),
     "many cells": CellSettings(cell_points=24),
