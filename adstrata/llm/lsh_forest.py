@@ -4,13 +4,17 @@ Each text gets one path of MinHash labels per tree. Sorting the paths lays out a
 texts part late. The search starts at the leaves and shortens the matched prefix until the target recall is
 reached; every pair that it meets on the way is verified on the full shingle sets.
 
-Spark cuts the tries at the shortest prefix that can be needed. Subtrees that hold much the same texts form a
-*family*, so that a text travels about once and not once per tree, and a large family is cut into tiles.
+Spark cuts the tries at the shortest prefix that can be needed. Similar texts share several of the resulting
+subtrees, so each text can stay out of its most crowded few, which is where boilerplate gathers unrelated texts.
+Subtrees that hold much the same texts form a *family*, so that a text travels about once and not once per tree,
+and a large family is cut into tiles.
 """
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -33,27 +37,31 @@ _STEP_VALUES = 1 << 18
 class Forest:
     """What counts as similar, and the forest that finds it.
 
-    A pair exactly at the ``threshold`` is found with a chance of at least ``recall``, a closer pair more surely.
+    A pair exactly at the ``threshold`` is found with a chance of at least ``recall``, a closer pair more surely,
+    although each text stays out of its ``spare_trees`` most crowded subtrees.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
     recall: float = 0.99999
-    trees: int = 32
-    depth: int = 8
+    trees: int = 64
+    spare_trees: int = 5
+    depth: int = 7
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or self.shingle_words < 1 or not 1 <= self.trees <= 63:
-            raise ValueError("a forest needs a threshold in (0, 1], shingles of a word or more and 1 to 63 trees")
+        if not 0 < self.threshold <= 1 or self.shingle_words < 1 or not 1 <= self.trees <= 64:
+            raise ValueError("a forest needs a threshold in (0, 1], shingles of a word or more and 1 to 64 trees")
         if self.recall_at(1) < self.recall:
             raise ValueError(f"{self.trees} trees cannot reach a recall of {self.recall} at {self.threshold}")
 
     def recall_at(self, prefix: int) -> float:
-        """The chance that a pair at the threshold shares a prefix of this length in some tree."""
-        return 1 - (1 - self.threshold**prefix) ** self.trees
+        """The chance that a pair at the threshold shares a prefix of this length in more than the spare trees."""
+        match = self.threshold**prefix
+        too_few = range(self.spare_trees + 1)
+        return 1 - sum(math.comb(self.trees, n) * match**n * (1 - match) ** (self.trees - n) for n in too_few)
 
-    @property
+    @cached_property
     def shortest_prefix(self) -> int:
         """The prefix length at which every search has reached the target recall."""
         return max(prefix for prefix in range(1, self.depth + 1) if self.recall_at(prefix) >= self.recall)
@@ -101,9 +109,10 @@ def _digest() -> Column:
 
 
 def _families(items: DataFrame, forest: Forest) -> DataFrame:
-    """For each item that shares a subtree: each ``family`` that it must visit, and for which ``trees`` (bits).
+    """Each ``family`` that an item must visit, with the trees that it uses ``here`` and ``anywhere``, as bits.
 
-    Any grouping of the subtrees would be correct. A subtree joins the smallest item that one of its own items
+    All items rank their subtrees alike, so of more shared subtrees than are spare, both keep the least crowded.
+    Any grouping into families would be correct. A subtree joins the smallest item that one of its own items
     shares any subtree with, which gathers a group of near copies without following long chains.
     """
     path_bytes, prefix_bytes = forest.depth * _LABEL.itemsize, forest.shortest_prefix * _LABEL.itemsize
@@ -111,11 +120,20 @@ def _families(items: DataFrame, forest: Forest) -> DataFrame:
         "item", "tree", f"xxhash64(tree, substring(signature, tree * {path_bytes} + 1, {prefix_bytes})) AS subtree"
     )
     subtrees = leaves.groupBy("subtree").agg(F.min("item").alias("smallest"), F.count("*").alias("size"))
-    shared = leaves.join(lookup_table(subtrees.where("size > 1").drop("size")), "subtree")
-    shared = write_aside(shared.withColumn("smallest", F.min("smallest").over(Window.partitionBy("item"))))
-    families = lookup_table(shared.groupBy("subtree").agg(F.min("smallest").alias("family")))
-    visits = shared.join(families, "subtree").groupBy("item", "family")
-    return visits.agg(F.expr("bit_or(shiftleft(1L, tree)) AS trees"))
+    of_item = Window.partitionBy("item")
+    used = write_aside(
+        leaves.join(lookup_table(subtrees.where("size > 1")), "subtree")
+        .withColumn("crowding", F.row_number().over(of_item.orderBy(F.desc("size"), "tree")))
+        .where(F.col("crowding") > forest.spare_trees)
+        .select("item", "tree", "subtree", F.min("smallest").over(of_item).alias("smallest"))
+    )
+    families = used.groupBy("subtree").agg(F.min("smallest").alias("family"), F.count("*").alias("size"))
+    return (
+        used.join(lookup_table(families.where("size > 1")), "subtree")
+        .groupBy("item", "family")
+        .agg(F.expr("bit_or(shiftleft(1L, tree)) AS here"))
+        .withColumn("anywhere", F.bit_or("here").over(of_item))
+    )
 
 
 def _in_tiles(members: DataFrame, block_texts: int) -> DataFrame:
@@ -167,10 +185,11 @@ def _search_tile(tile: pa.Table, forest: Forest) -> pa.Table:
         if (forest.recall_at(prefix) if unmet.any() else 1) >= forest.recall:
             break
 
-    # Two texts may meet in several families. The one with the first subtree that they share counts the link.
+    # Two texts may meet in several families. The one with the first subtree that both use counts the link.
     left, right = np.nonzero(linked)
-    first_tree = tries.first_shared(left, right, forest.shortest_prefix)
-    counted_here = tile["trees"].to_numpy()[left] >> first_tree & 1 == 1
+    here, anywhere = (tile[name].to_numpy() for name in ("here", "anywhere"))
+    usable = tries.shared_trees(left, right, forest.shortest_prefix) & anywhere[left] & anywhere[right]
+    counted_here = usable & -usable & here[left] != 0
     return tally(tile, left[counted_here], right[counted_here])
 
 
@@ -197,14 +216,15 @@ class _Tries:
             met[np.repeat(texts[part], counts), texts[ranges(starts[part], counts)]] = True
         return met | met.T
 
-    def first_shared(self, left: np.ndarray, right: np.ndarray, prefix: int) -> np.ndarray:
-        """The first tree in which each pair shares a prefix of this length."""
+    def shared_trees(self, left: np.ndarray, right: np.ndarray, prefix: int) -> np.ndarray:
+        """The trees in which each pair shares a prefix of this length, as bits."""
         subtrees = np.empty(self.order.shape, np.int32)
         np.put_along_axis(subtrees, self.order, self._subtree_starts(prefix).reshape(self.order.shape), axis=1)
-        subtrees, trees = np.ascontiguousarray(subtrees.T), np.empty(len(left), np.int64)
+        subtrees, bits = np.ascontiguousarray(subtrees.T), np.zeros((len(left), 8), np.uint8)
         for part in portions(np.full(len(left), len(self.order)), _STEP_VALUES):
-            trees[part] = (subtrees[left[part]] == subtrees[right[part]]).argmax(axis=1)
-        return trees
+            packed = np.packbits(subtrees[left[part]] == subtrees[right[part]], axis=1, bitorder="little")
+            bits[part, : packed.shape[1]] = packed
+        return bits.view("<i8").ravel()
 
 
 class _ShingleSets:

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from adstrata.llm import frames, queries
+from adstrata.llm import frames, lsh_forest, queries
 from adstrata.llm.lsh_forest import Forest, drop_near_duplicates, jaccard_classes
 from tests.llm.corpora import bag, classes_of, documents, edited, prose, rows_of, words_of
 
@@ -41,6 +41,15 @@ def test_large_groups_are_counted_exactly_across_tiles(spark, monkeypatch):
     assert bag(found, "doc_id", "class_id", "n_links") == all_pairs(range(len(texts)), texts)
 
 
+def test_boilerplate_brings_no_unrelated_texts_together(spark, monkeypatch):
+    texts = [f"{prose('footer', 60)} {prose(seed, 140)}" for seed in range(1500)]
+    in_tiles, compared = lsh_forest._in_tiles, []
+    monkeypatch.setattr(lsh_forest, "_in_tiles", lambda rows, size: compared.append(rows) or in_tiles(rows, size))
+    found = jaccard_classes(documents(spark, [*texts, edited(texts[7], 0, 3)]))
+    assert bag(found.where("n_links > 0"), "doc_id", "class_id") == {(7, 7): 1, (1500, 7): 1}
+    assert compared[0].count() < 30
+
+
 def test_the_threshold_itself_links_and_other_settings_hold(spark):
     texts = ["a b c d", "a b c d e f g", "a b c d e f g h", "x", "x ", "X", "p q r", "p q r s t u"]
     found = jaccard_classes(documents(spark, texts), Forest(threshold=0.5, shingle_words=2))
@@ -58,6 +67,6 @@ def test_exactly_one_row_of_each_class_stays(spark):
 
 
 def test_prefixes_shorten_as_the_target_recall_rises():
-    assert [Forest(recall=recall).shortest_prefix for recall in (0.99, 0.999, 0.9999, 0.99999)] == [8, 7, 6, 5]
+    assert [Forest(recall=recall).shortest_prefix for recall in (0.99, 0.999, 0.99999, 0.9999999)] == [7, 6, 5, 4]
     with pytest.raises(ValueError, match="cannot reach"):
-        Forest(threshold=0.1, trees=4)
+        Forest(threshold=0.1, trees=8)
