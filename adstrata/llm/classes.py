@@ -3,6 +3,9 @@
 A search first merges exact copies into one *item*: a row with a unique ``item`` number, the ``digest`` of the
 content, the ``first_id`` among the copies and the number of ``copies``. It then compares items in tiles of
 bounded size, and each tile reports one *tally* per linked item, however many links the item has there.
+
+A hot group of near copies would need a tile for every two of its blocks. Its members that provably all link with
+each other form a *clique*, whose links are counted and whose blocks never meet.
 """
 
 from __future__ import annotations
@@ -36,6 +39,23 @@ def tally(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
     return pa.table({"item": items[linked], "links": links[linked].astype(np.int64), "parent": parents[linked]})
 
 
+def clique_tallies(members: DataFrame, *clique: str) -> DataFrame:
+    """The tallies of the links within cliques, for items with the columns that name their clique."""
+    totals = members.groupBy(*clique).agg(F.sum("copies").alias("total"), F.min("item").alias("parent"))
+    return members.join(lookup_table(totals), list(clique)).selectExpr("item", "total - copies AS links", "parent")
+
+
+def own_block(blocks: str) -> Column:
+    """An item's block among so many, or a negative one among ``clique_blocks`` if the item is ``in_clique``."""
+    return F.expr(f"if(in_clique, -1 - pmod(xxhash64(item), clique_blocks), pmod(xxhash64(item), {blocks}))")
+
+
+def partner_blocks(blocks: str) -> Column:
+    """One row for each block on the other side that an item must meet, numbered as by `own_block`."""
+    first = "if(in_clique, 0L, -clique_blocks)"
+    return F.explode(F.expr(f"if({first} < {blocks}, sequence({first}, {blocks} - 1), NULL)"))
+
+
 def with_classes(rows: DataFrame, id_column: str, digest: Column, items: DataFrame, tallies: DataFrame) -> DataFrame:
     """Add ``n_links``, ``class_id`` and ``kept`` to the rows that the items were made from.
 

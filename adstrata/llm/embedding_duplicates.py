@@ -1,7 +1,8 @@
 """Near-duplicate embeddings, found through inverted lists of product codes and confirmed by exact cosines.
 
 Every vector is a member of one list and visits the few lists that may hold a partner. A list's visitors and
-members are cut into tiles of bounded size, so neither a hot label nor a dense cluster ends up in one task.
+members are cut into tiles of bounded size, so neither a hot label nor a dense cluster ends up in one task. The
+members within half the threshold's angle of a list's centre all link; where they fill a tile, they form a clique.
 """
 
 from __future__ import annotations
@@ -15,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.arrays import matrix
+from adstrata.llm import classes
 from adstrata.llm.batches import changes, limit_batches, list_column, offsets_of, portions, struct_column
-from adstrata.llm.classes import TALLY_SCHEMA, distinct_items, tally, with_classes
 from adstrata.llm.frames import bounded_sample, lookup_table, uniform_draw, with_fields
 from adstrata.llm.quantiser import Quantiser, train_quantiser, unit_rows
 from adstrata.runtime import write_aside
@@ -25,7 +26,7 @@ TRAINING_ROWS = 32_768
 TILE_SIDE = 1024
 
 _LIST = ("label", "dimension", "list")
-_ENTRY_TYPE = "struct<home: bigint, probes: array<bigint>, code: array<tinyint>, error: double>"
+_ENTRY_TYPE = "struct<home: bigint, probes: array<bigint>, code: array<tinyint>, error: double, is_central: boolean>"
 _VALUES_AT_ONCE = 1 << 21
 # Covers the rounding of squared distances that are summed in single precision.
 _ROUNDING_SLACK = 1e-4
@@ -54,23 +55,27 @@ def embedding_classes(
         raise ValueError("the threshold lies in (0, 1]")
     limit_batches(vectors)
     rows = vectors.where(_is_comparable()).select("vec_id", "label", "embedding", _digest().alias("digest"))
-    items = write_aside(distinct_items(rows, "vec_id"))
+    items = write_aside(classes.distinct_items(rows, "vec_id"))
     sample = bounded_sample(items.select("embedding", uniform_draw(seed, "digest").alias("draw")), training_rows)
     if not sample.num_rows:
         tallies = items.selectExpr("item", "0L AS links", "item AS parent")
-        return with_classes(vectors, "vec_id", _digest(), items, tallies)
+        return classes.with_classes(vectors, "vec_id", _digest(), items, tallies)
 
     lists = math.isqrt(items.groupBy("label").count().agg(F.max("count")).first()[0])
     fitted = train_quantiser(list(sample["embedding"].to_numpy()), lists, subspaces, threshold, recall, seed)
     quantiser = vectors.sparkSession.sparkContext.broadcast(fitted)
 
     def entries(embeddings: pa.Array) -> pa.Array:
-        return _index_entries(embeddings, quantiser.value)
+        return _index_entries(embeddings, quantiser.value, threshold)
 
     index = write_aside(with_fields(items.drop("digest", "first_id"), F.arrow_udf(entries, _ENTRY_TYPE)("embedding")))
-    tiles = _in_tiles(index, tile_side).groupBy(*_LIST, "member_block", "visitor_block")
-    tallies = tiles.applyInArrow(lambda tile: _search_tile(tile, quantiser.value, threshold), TALLY_SCHEMA)
-    return with_classes(vectors, "vec_id", _digest(), items, tallies)
+    visits = _visits(index, tile_side)
+    tiles = _dealt(visits.where("list = home"), "member", "visitor").unionByName(_dealt(visits, "visitor", "member"))
+    searched = tiles.groupBy(*_LIST, "member_block", "visitor_block").applyInArrow(
+        lambda tile: _search_tile(tile, quantiser.value, threshold), classes.TALLY_SCHEMA
+    )
+    tallies = searched.unionByName(classes.clique_tallies(visits.where("in_clique"), *_LIST))
+    return classes.with_classes(vectors, "vec_id", _digest(), items, tallies)
 
 
 def _is_comparable() -> Column:
@@ -83,7 +88,8 @@ def _digest() -> Column:
     return F.when(_is_comparable(), F.array(*(F.xxhash64(F.lit(half), "label", "embedding") for half in range(2))))
 
 
-def _index_entries(embeddings: pa.Array, quantiser: Quantiser) -> pa.Array:
+def _index_entries(embeddings: pa.Array, quantiser: Quantiser, threshold: float) -> pa.Array:
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
     dimensions = pc.list_value_length(embeddings).to_numpy()
     order = dimensions.argsort(kind="stable")
     entries = []
@@ -94,25 +100,35 @@ def _index_entries(embeddings: pa.Array, quantiser: Quantiser) -> pa.Array:
             codes, errors = quantiser.encode(vectors, homes)
             probes = list_column(offsets_of(probed.sum(axis=1)), np.nonzero(probed)[1])
             codes = list_column(np.arange(len(codes) + 1) * codes.shape[1], codes.view(np.int8).ravel())
-            entries.append(struct_column(home=homes, probes=probes, code=codes, error=errors))
+            central = (vectors * unit_rows(quantiser.centres[homes])).sum(axis=1) > half_angle_cosine
+            entries.append(struct_column(home=homes, probes=probes, code=codes, error=errors, is_central=central))
     return pa.concat_arrays(entries).take(order.argsort())
 
 
-def _in_tiles(index: DataFrame, side: int) -> DataFrame:
-    """Copy the members and visitors of each list so that each block of the one meets each block of the other."""
+def _visits(index: DataFrame, side: int) -> DataFrame:
+    """Each item with each ``list`` in which it can meet another, and the numbers of blocks that the list needs."""
     visits = index.select("*", F.size("embedding").alias("dimension"), F.explode("probes").alias("list")).drop("probes")
-    sizes = visits.groupBy(*_LIST).agg(F.expr("count_if(list = home) AS members"), F.count("*").alias("visitors"))
-    visits = visits.join(lookup_table(sizes.where("members > 0 AND visitors > 1")), list(_LIST))
-
-    def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.selectExpr(
-            "* EXCEPT (members, visitors)",
-            f"{own == 'member'} AS is_member",
-            f"pmod(xxhash64(item), ceil({own}s / {side})) AS {own}_block",
-            f"explode(sequence(0L, ceil({other}s / {side}) - 1)) AS {other}_block",
-        )
-
-    return dealt(visits.where("list = home"), "member", "visitor").unionByName(dealt(visits, "visitor", "member"))
+    central = "count_if(list = home AND is_central)"
+    clique = f"if({central} > {side}, {central}, 0)"
+    grids = visits.groupBy(*_LIST).agg(
+        F.expr(f"ceil({clique} / {side}) AS clique_blocks"),
+        F.expr(f"ceil((count_if(list = home) - {clique}) / {side}) AS member_blocks"),
+        F.expr(f"ceil((count(*) - {clique}) / {side}) AS visitor_blocks"),
+        F.expr("bool_or(list = home) AND count(*) > 1 AS has_pairs"),
+    )
+    planned = visits.join(lookup_table(grids.where("has_pairs").drop("has_pairs")), list(_LIST))
+    return planned.withColumn("in_clique", F.expr("list = home AND is_central AND clique_blocks > 0"))
+
+
+def _dealt(visits: DataFrame, role: str, other_role: str) -> DataFrame:
+    """Copy the members, or the visitors, of each list into one tile per block of the others."""
+    return visits.select(
+        *_LIST,
+        *("item", "copies", "embedding", "home", "code", "error"),
+        F.lit(role == "member").alias("is_member"),
+        classes.own_block(f"{role}_blocks").alias(f"{role}_block"),
+        classes.partner_blocks(f"{other_role}_blocks").alias(f"{other_role}_block"),
+    )
 
 
 def _search_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
@@ -139,4 +155,4 @@ def _search_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.T
         wins_tie = (outward[guests] == back) & (items[visitors[guests]] < items[members, None])
         linked[:, guests] &= (outward[guests] < back) | wins_tie
     rows, columns = np.nonzero(linked)
-    return tally(tile, members[rows], visitors[columns])
+    return classes.tally(tile, members[rows], visitors[columns])

@@ -21,15 +21,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adstrata.llm.batches import Texts, map_texts, ngram_hashes, offsets_of, owners_of, portions, ranges
-from adstrata.llm.classes import TALLY_SCHEMA, distinct_items, tally, with_classes
+from adstrata.llm import classes
+from adstrata.llm.batches import Texts, map_texts, portions, ranges
 from adstrata.llm.frames import WORD, attach, lookup_table, unused_name, whole_text
+from adstrata.llm.shingles import LABEL, ShingleSets, min_hash_labels
 from adstrata.runtime import write_aside
 
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 3 << 20
 
-_LABEL = np.dtype("<u2")
+_VOTERS = 15
 _STEP_VALUES = 1 << 18
 
 
@@ -74,13 +75,13 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int
     is one shingle, and a text without words links with nothing. Every row counts as a document, so a repeated
     row links with its twin. See `with_classes` for the columns, ties and null ids.
 
-    Exact copies cost no comparison. Counting the links within a group of near copies takes time in the square
-    of its distinct texts, spread over tiles of about ``block_texts`` by ``block_texts``.
+    Exact copies cost no comparison, and neither do the members of a hot group that differ little from its
+    consensus. Any other member is compared with all of its group, in tiles of ``block_texts`` by ``block_texts``.
     """
     worded = docs.select("doc_id", "text").where(F.col("text").rlike(WORD))
     signature = map_texts(worded, lambda texts: _signatures(Texts.of(texts), forest), "binary")
     signed = worded.select("doc_id", _digest().alias("digest"), signature.alias("signature"))
-    items = write_aside(distinct_items(signed, "doc_id"))
+    items = write_aside(classes.distinct_items(signed, "doc_id"))
 
     places = write_aside(_families(items, forest).join(items, "item"))
     wanted = lookup_table(places.selectExpr("first_id AS doc_id", "digest", "item").distinct())
@@ -90,9 +91,7 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int
             texts.select("item", whole_text().alias("text")).dropDuplicates(["item"]), "item"
         )
     )
-    tiles = _in_tiles(members, block_texts).groupBy("family", "low_block", "high_block")
-    tallies = tiles.applyInArrow(lambda tile: _search_tile(tile, forest), TALLY_SCHEMA)
-    return with_classes(docs, "doc_id", _digest(), items, tallies)
+    return classes.with_classes(docs, "doc_id", _digest(), items, _tallies(members, forest, block_texts))
 
 
 def drop_near_duplicates(docs: DataFrame, forest: Forest = Forest()) -> DataFrame:
@@ -115,7 +114,7 @@ def _families(items: DataFrame, forest: Forest) -> DataFrame:
     Any grouping into families would be correct. A subtree joins the smallest item that one of its own items
     shares any subtree with, which gathers a group of near copies without following long chains.
     """
-    path_bytes, prefix_bytes = forest.depth * _LABEL.itemsize, forest.shortest_prefix * _LABEL.itemsize
+    path_bytes, prefix_bytes = forest.depth * LABEL.itemsize, forest.shortest_prefix * LABEL.itemsize
     leaves = items.selectExpr("item", "signature", f"explode(sequence(0, {forest.trees - 1})) AS tree").selectExpr(
         "item", "tree", f"xxhash64(tree, substring(signature, tree * {path_bytes} + 1, {prefix_bytes})) AS subtree"
     )
@@ -136,37 +135,60 @@ def _families(items: DataFrame, forest: Forest) -> DataFrame:
     )
 
 
-def _in_tiles(members: DataFrame, block_texts: int) -> DataFrame:
-    """Cut each family into blocks of bounded size, and copy each block into one tile per partner block."""
-    by_size = f"sum(least(octet_length(text), {BLOCK_BYTES})) / {BLOCK_BYTES}"
-    needed = F.expr(f"ceil(greatest(count(*) / {block_texts}, {by_size})) AS blocks")
-    large = lookup_table(members.groupBy("family").agg(needed).where("blocks > 1"))
-    return (
-        members.join(large, "family", "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.expr("pmod(xxhash64(item), blocks)"))
-        .withColumn("partner", F.expr("explode(sequence(0L, blocks - 1))"))
+def _signatures(texts: Texts, forest: Forest) -> pa.Array:
+    """Each text's paths, tree after tree."""
+    labels = min_hash_labels(texts, forest.shingle_words, forest.trees * forest.depth, forest.seed)
+    return pa.array([row.tobytes() for row in labels], pa.binary())
+
+
+def _tallies(members: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
+    """Cut each family into blocks of bounded size, and search each pair of blocks that are not of one clique."""
+    load = F.expr(f"least(1, greatest(1 / {block_texts}, octet_length(text) / {BLOCK_BYTES}))")
+    large = lookup_table(members.groupBy("family").agg(F.ceil(F.sum(load)).alias("blocks")).where("blocks > 1"))
+    cliques = write_aside(_cliques(members.join(large, "family"), forest))
+
+    members = members.join(cliques.drop("copies"), "item", "left").withColumn("in_clique", F.expr("clique <=> family"))
+    grids = (
+        members.join(large, "family", "left_semi")
+        .groupBy("family")
+        .agg(
+            F.ceil(F.sum(F.when(F.col("in_clique"), 0).otherwise(load))).alias("blocks"),
+            F.ceil(F.sum(F.when(F.col("in_clique"), load).otherwise(0))).alias("clique_blocks"),
+        )
+    )
+    searched = (
+        members.join(lookup_table(grids), "family", "left")
+        .fillna({"blocks": 1, "clique_blocks": 0})
+        .select("*", classes.own_block("blocks").alias("block"), classes.partner_blocks("blocks").alias("partner"))
         .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .drop("blocks", "partner")
+        .groupBy("family", "low_block", "high_block")
+        .applyInArrow(lambda tile: _search_tile(tile, forest), classes.TALLY_SCHEMA)
     )
+    return searched.unionByName(classes.clique_tallies(cliques, "clique"))
 
 
-def _shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of each text's shingles, repeats included, and how many each text has."""
-    words = texts.words()
-    missing = np.maximum(width - words.counts, 0)
-    padded = np.insert(texts.hashes(words), np.repeat(words.offsets[1:], missing), 0)
-    return ngram_hashes(padded, words.counts + missing, width)
+def _cliques(members: DataFrame, forest: Forest) -> DataFrame:
+    """The items of large families that are close to their family's consensus, each with one such as its ``clique``.
 
+    The same few voters go to every block of a family, so that all blocks find the same consensus.
+    """
 
-def _signatures(texts: Texts, forest: Forest) -> pa.Array:
-    """Each text's paths, tree after tree: its least shingle under each of many orders, folded to a label."""
-    hashes, counts = _shingles(texts, forest.shingle_words)
-    hashes, firsts = hashes.astype(np.uint32), offsets_of(counts)[:-1]
-    orders = np.random.default_rng(forest.seed).integers(1 << 32, size=forest.trees * forest.depth, dtype=np.uint32)
-    minima = np.column_stack([np.minimum.reduceat(hashes * order, firsts) for order in orders | 1])
-    labels = (minima ^ minima >> 16).astype(_LABEL)
-    return pa.array([row.tobytes() for row in labels], pa.binary())
+    def near_consensus(block: pa.Table) -> pa.Table:
+        sets, voters = ShingleSets(Texts.of(block["text"]), forest.shingle_words), block["votes"].to_numpy()
+        close = block.filter(sets.near_consensus(voters, forest.threshold) & ~voters)
+        return close.select(["item", "copies", "family"])
+
+    turn = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("item")))
+    voters = members.where(F.octet_length("text") <= BLOCK_BYTES).withColumn("turn", turn).where(f"turn <= {_VOTERS}")
+    shown = ("family", "item", "copies", "text")
+    return (
+        members.selectExpr(*shown, "false AS votes", "pmod(xxhash64(item), blocks) AS block")
+        .union(voters.selectExpr(*shown, "true", "explode(sequence(0L, blocks - 1))"))
+        .groupBy("family", "block")
+        .applyInArrow(near_consensus, "item bigint, copies bigint, family bigint")
+        .groupBy("item", "copies")
+        .agg(F.min("family").alias("clique"))
+    )
 
 
 def _search_tile(tile: pa.Table, forest: Forest) -> pa.Table:
@@ -174,9 +196,10 @@ def _search_tile(tile: pa.Table, forest: Forest) -> pa.Table:
     size, blocks = tile.num_rows, tile["block"].to_numpy()
     # A tile on the diagonal holds one block, which meets itself; in any other, only different blocks meet.
     sides = np.arange(size) if tile["low_block"][0] == tile["high_block"][0] else blocks
-    unmet = sides[:, None] < sides
-    tries = _Tries(Texts.of(tile["signature"]).data.view(_LABEL).reshape(size, forest.trees, forest.depth))
-    sets = _ShingleSets(Texts.of(tile["text"]), forest.shingle_words)
+    cliques = tile["clique"].fill_null(-1).to_numpy()
+    unmet = (sides[:, None] < sides) & ((cliques[:, None] != cliques) | (cliques < 0))
+    tries = _Tries(Texts.of(tile["signature"]).data.view(LABEL).reshape(size, forest.trees, forest.depth))
+    sets = ShingleSets(Texts.of(tile["text"]), forest.shingle_words)
     linked = np.zeros_like(unmet)
     for prefix in range(forest.depth, 0, -1):
         met = tries.parting_at(prefix) & unmet
@@ -190,7 +213,7 @@ def _search_tile(tile: pa.Table, forest: Forest) -> pa.Table:
     here, anywhere = (tile[name].to_numpy() for name in ("here", "anywhere"))
     usable = tries.shared_trees(left, right, forest.shortest_prefix) & anywhere[left] & anywhere[right]
     counted_here = usable & -usable & here[left] != 0
-    return tally(tile, left[counted_here], right[counted_here])
+    return classes.tally(tile, left[counted_here], right[counted_here])
 
 
 class _Tries:
@@ -225,25 +248,3 @@ class _Tries:
             packed = np.packbits(subtrees[left[part]] == subtrees[right[part]], axis=1, bitorder="little")
             bits[part, : packed.shape[1]] = packed
         return bits.view("<i8").ravel()
-
-
-class _ShingleSets:
-    """The shingle sets of a tile, as bit masks over the shingles that two or more of its texts have."""
-
-    def __init__(self, texts: Texts, width: int):
-        hashes, counts = _shingles(texts, width)
-        numbers = np.unique(hashes, return_inverse=True)[1]
-        entries = np.sort(numbers * len(counts) + owners_of(counts))
-        shingles, holders = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(counts))
-        self.sizes = np.bincount(holders)
-        shared = np.bincount(shingles) > 1
-        held = shared[shingles]
-        bits = (np.cumsum(shared) - 1)[shingles[held]].astype(np.uint64)
-        self.masks = np.zeros((len(counts), shared.sum() // 64 + 1), np.uint64)
-        np.bitwise_or.at(self.masks, (holders[held], bits // 64), 1 << bits % 64)
-
-    def jaccard(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        common = np.empty(len(left), np.int64)
-        for part in portions(np.full(len(left), self.masks.shape[1]), _STEP_VALUES):
-            common[part] = np.bitwise_count(self.masks[left[part]] & self.masks[right[part]]).sum(axis=1)
-        return common / (self.sizes[left] + self.sizes[right] - common)

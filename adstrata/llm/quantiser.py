@@ -90,6 +90,10 @@ def train_quantiser(
         return lloyd(np.ascontiguousarray(points), np.ones(len(points)), starts, _LLOYD_STEPS)
 
     centres = k_means(training, max(1, min(lists, len(training) // _ROWS_PER_LIST)))
+    # Many lists within one cluster of near copies would all have to visit each other, so it gets a single one.
+    units = unit_rows(centres).astype(np.float32)
+    distinct = centres[~np.tril(units @ units.T >= threshold, -1).any(axis=1)]
+    centres = lloyd(training, np.ones(len(training)), distinct, 1)
     residuals = training - centres[nearest_rows(training, centres)]
     parts = np.split(residuals[: CODEWORDS * _ROWS_PER_CODEWORD], subspaces, axis=1)
     quantiser = Quantiser(centres, np.stack([k_means(part, CODEWORDS) for part in parts]), margin=0.0)

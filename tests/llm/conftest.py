@@ -26,6 +26,18 @@ def corpus(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture
+def inputs_of(monkeypatch):
+    """Watches a function of a module, and gives the list that fills with the first argument of each call."""
+
+    def watch(module, name):
+        function, seen = getattr(module, name), []
+        monkeypatch.setattr(module, name, lambda first, *rest: seen.append(first) or function(first, *rest))
+        return seen
+
+    return watch
+
+
 @pytest.fixture(scope="session")
 def encoder():
     return default_encoder()

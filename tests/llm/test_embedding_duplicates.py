@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from adstrata.llm import queries
+from adstrata.llm import classes, queries
 from adstrata.llm.embedding_duplicates import embedding_classes
 from adstrata.llm.quantiser import train_quantiser, unit_rows
 from tests.llm.corpora import bag, classes_of, rows_of
@@ -50,14 +50,15 @@ def test_recall_at_the_threshold_and_no_link_below_it(spark):
     assert found.sum() >= 0.99 * expected.sum() > 1000
 
 
-def test_dense_clusters_are_counted_once_across_lists_and_tiles(spark):
-    random = np.random.default_rng(1)
+def test_dense_clusters_are_counted_once_across_lists_and_tiles(spark, inputs_of):
+    random, cliques = np.random.default_rng(1), inputs_of(classes, "clique_tallies")
     centre = np.tile(unit_rows(random.normal(size=(1, 30))), (500, 1))
-    cluster = neighbours(centre, random.uniform(0.985, 1, 500), random)
+    cluster = neighbours(centre, random.uniform(0.95, 1, 500), random)
     vectors = np.vstack([cluster, centre[:50], random.normal(size=(200, 30))])
     rows = [(number, vector.tolist(), min(number % 5, 1)) for number, vector in enumerate(vectors)]
     found = embedding_classes(spark.createDataFrame(rows, SCHEMA), tile_side=16)
     assert bag(found, "vec_id", "n_links", "class_id") == Counter(all_pairs(rows))
+    assert 50 < cliques[0].count() < 300
 
 
 def test_table_distances_are_within_the_stored_error_and_few_lists_are_probed():

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from adstrata.llm import frames, lsh_forest, queries
+from adstrata.llm import classes, frames, lsh_forest, queries
 from adstrata.llm.lsh_forest import Forest, drop_near_duplicates, jaccard_classes
 from tests.llm.corpora import bag, classes_of, documents, edited, prose, rows_of, words_of
 
@@ -30,21 +30,23 @@ def test_query_equals_all_pairs(spark, corpus):
     assert any(links for _, _, links in expected)
 
 
-def test_large_groups_are_counted_exactly_across_tiles(spark, monkeypatch):
+def test_large_groups_are_counted_exactly_across_tiles(spark, monkeypatch, inputs_of):
+    cliques = inputs_of(classes, "clique_tallies")
     monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
     base, chained = prose("hot", 150), [prose("chain", 200)]
     for step in range(30):
         chained.append(edited(chained[-1], step, 3))
     texts = [edited(base, seed, seed % 5) for seed in range(300)] + chained
     texts += [f"{base[:400]} {prose(seed, 25)}" for seed in range(100)]
+    texts += [edited(prose("template", 130), seed, 1) for seed in range(200)]
     found = jaccard_classes(documents(spark, texts), block_texts=40)
     assert bag(found, "doc_id", "class_id", "n_links") == all_pairs(range(len(texts)), texts)
+    assert 200 < cliques[0].count() < 300
 
 
-def test_boilerplate_brings_no_unrelated_texts_together(spark, monkeypatch):
+def test_boilerplate_brings_no_unrelated_texts_together(spark, inputs_of):
     texts = [f"{prose('footer', 60)} {prose(seed, 140)}" for seed in range(1500)]
-    in_tiles, compared = lsh_forest._in_tiles, []
-    monkeypatch.setattr(lsh_forest, "_in_tiles", lambda rows, size: compared.append(rows) or in_tiles(rows, size))
+    compared = inputs_of(lsh_forest, "_tallies")
     found = jaccard_classes(documents(spark, [*texts, edited(texts[7], 0, 3)]))
     assert bag(found.where("n_links > 0"), "doc_id", "class_id") == {(7, 7): 1, (1500, 7): 1}
     assert compared[0].count() < 30
