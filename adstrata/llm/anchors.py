@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.llm.batches import Texts, chain, changes, octets, owners_of, ranges, slide, stir
+from adstrata.functions.arrays import merge_labels
+from adstrata.llm.batches import Spans, Texts, chain, changes, octets, owners_of, ranges, slide, stir
 
 # A fragment is an excerpt from byte ``start`` on; ``variant`` tells apart different texts with one doc_id.
 FRAGMENT_SCHEMA = "doc_id bigint, variant bigint, start bigint, data binary"
@@ -55,6 +56,30 @@ def shared_fragments(fragments: DataFrame, routing: Routing) -> DataFrame:
     )
 
 
+def related_runs(texts: Texts, documents: np.ndarray, width: int) -> tuple[Spans, np.ndarray]:
+    """The same routing within one task: the runs of windows that another document may have, and their groups.
+
+    A shared anchor drags along the unique windows that overlap it, and an owner lumps together passages that
+    have nothing in common. Whole windows serve as anchors here, so equal windows still end up in one group.
+    """
+    starts = ranges(texts.offsets[:-1], texts.lengths - width + 1)
+    hashes = stir(slide(stir(octets(texts.data)), width, chain, span=8)[starts]).view(np.int64)
+    bits = len(texts.data).bit_length()
+    ordered = np.sort(hashes >> bits << bits | starts)
+    twins = np.flatnonzero(~changes(ordered >> bits))
+    pairs = ordered[np.stack([twins - 1, twins])] & (1 << bits) - 1
+
+    marks = np.zeros(len(texts.data), bool)
+    marks[pairs] = True
+    runs = texts.runs(marks)
+    run_at = np.zeros(len(texts.data), np.int32)
+    run_at[marks] = owners_of(runs.lengths)
+    groups = merge_labels(np.arange(len(runs.starts), dtype=np.int32), *run_at[pairs])
+    holders = documents[runs.owners]
+    is_shared = np.isin(groups, groups[holders != holders[groups]])
+    return runs.where(is_shared), groups[is_shared]
+
+
 class _Stretches(NamedTuple):
     """Runs of windows that have one anchor; ``keys`` holds the bucket above the anchor's 32 bits."""
 

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adstrata.llm.anchors import FRAGMENT_SCHEMA, Routing, shared_fragments
+from adstrata.llm.anchors import FRAGMENT_SCHEMA, Routing, related_runs, shared_fragments
 from adstrata.llm.batches import Texts, changes, limit_batches, ranges
 from adstrata.llm.frames import attach, lookup_table, whole_text
 from adstrata.llm.run_index import RunIndex
@@ -38,7 +38,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes:
 
     Strings are judged on the input, overlaps count, and no match crosses documents. Repeats within a document,
     or between rows with one doc_id, remove nothing. A row with a null doc_id neither loses nor removes anything.
-    A task holds about ``block_bytes`` of text, or one document if that is longer.
+    A task holds about ``block_bytes`` of text, or all text of one doc_id if that is more.
     """
     if min_bytes < _SHORTEST_ANCHOR or block_bytes < 64 * min_bytes:
         raise ValueError(f"passages need at least {_SHORTEST_ANCHOR} bytes, and blocks 64 times their length")
@@ -85,17 +85,18 @@ def _in_shards(fragments: DataFrame, size: int, shard_bytes: int, seed: int) ->
     needed = fragments.groupBy("owner").agg(F.expr(f"ceil(2 * sum(length(data)) / {shard_bytes}) AS parts"))
     salted = fragments.join(lookup_table(needed.where("parts > 1")), "owner", "left").fillna({"parts": 1})
     part = F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), "parts")
-    return salted.withColumn("shard", F.pmod(F.xxhash64("owner", part), F.lit(shards)))
+    sharded = salted.withColumn("shard", F.pmod(F.xxhash64("owner", part), F.lit(shards)).cast("int"))
+    # Matching is much work on few bytes, so adaptive execution, which goes by bytes, must not merge these tasks.
+    partitions = int(fragments.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sharded.repartitionById(min(shards, max(partitions, task_slots(fragments))), "shard")
 
 
 def _match(shard: pa.Table, width: int) -> pa.Table:
     """The shard's repeated spans, without ``data``, and the unmatched fragments of its split groups, with it."""
-    shard = shard.sort_by([("owner", "ascending"), ("doc_id", "ascending")])
     texts = Texts.of(shard["data"])
-    windows = np.ones(len(texts.data), bool)
-    windows[ranges(texts.offsets[1:] - width + 1, np.full(shard.num_rows, width - 1))] = False
-    fresh = _first_occurrences(texts, windows, shard["owner"].to_numpy(), shard["doc_id"].to_numpy(), width)
-    is_split = np.repeat(shard["parts"].to_numpy() > 1, texts.lengths)
+    repeated = _repeated_windows(texts, shard["doc_id"].to_numpy(), width)
+    is_split, of_split_groups = shard["parts"].to_numpy() > 1, np.zeros_like(repeated)
+    of_split_groups[ranges(texts.offsets[:-1][is_split], texts.lengths[is_split] - width + 1)] = True
 
     def report(marked: np.ndarray, with_data: bool) -> pa.Table:
         runs = texts.runs(marked)
@@ -105,34 +106,50 @@ def _match(shard: pa.Table, width: int) -> pa.Table:
         identity = {name: shard[name].take(rows) for name in ("doc_id", "variant")}
         return pa.table({**identity, "start": starts, "data": data, "end": starts + lengths})
 
-    return pa.concat_tables([report(windows & ~fresh, with_data=False), report(fresh & is_split, with_data=True)])
+    return pa.concat_tables([report(repeated, with_data=False), report(of_split_groups & ~repeated, with_data=True)])
 
 
-def _first_occurrences(
-    texts: Texts, windows: np.ndarray, groups: np.ndarray, documents: np.ndarray, width: int
-) -> np.ndarray:
-    """Marks the windows that no earlier document of their group has. Texts are sorted by group and document.
+def _repeated_windows(texts: Texts, documents: np.ndarray, width: int) -> np.ndarray:
+    """Marks the windows that an earlier document among these fragments has.
 
-    The documents of a group are paired off as in a merge sort: the earlier of each pair is indexed, the later
-    one is streamed and loses its matched windows, and the two then count as one.
+    All documents of a group are first streamed through an index of its earliest one, which settles plain copies.
+    What is left of them is paired off as in a merge sort: the earlier of each pair is indexed, the later one is
+    streamed and loses its matched windows, and the two then count as one.
     """
-    fresh = windows.copy()
-    seats = np.cumsum(changes(groups) | changes(documents))
-    first_seats = np.maximum.accumulate(seats * changes(groups))
+    runs, groups = related_runs(texts, documents, width)
+    order = np.lexsort([documents[runs.owners], groups])
+    starts, lengths, opens_group = runs.starts[order], runs.lengths[order], changes(groups[order])
+    seats = np.cumsum(opens_group | changes(documents[runs.owners[order]]))
+    first_seats = np.maximum.accumulate(seats * opens_group)
     seats -= first_seats
+
+    related = texts.excerpts(starts, lengths + width - 1)
+    windows, fresh = ranges(related.offsets[:-1], lengths), np.zeros(len(related.data), bool)
+    fresh[windows] = True
+    fresh[_matched(related, fresh, first_seats, seats > 0, width)] = False
+    takes_part, seats = np.repeat(seats > 0, related.lengths), np.maximum(seats - 1, 0)
     while seats.any():
-        runs = texts.runs(fresh)
-        pairs, is_later = (first_seats + seats // 2)[runs.owners], seats[runs.owners] % 2 == 1
-        contested = np.intersect1d(pairs[is_later], pairs[~is_later])
-        if len(contested):
-            plays, collections = np.isin(pairs, contested), np.searchsorted(contested, pairs)
-            earlier, later, lengths = plays & ~is_later, plays & is_later, runs.lengths + width - 1
-            index = RunIndex(texts.excerpts(runs.starts[earlier], lengths[earlier]), collections[earlier])
-            patterns = texts.excerpts(runs.starts[later], lengths[later])
-            matched = index.matching_statistics(patterns, collections[later], width) == width
-            fresh[ranges(runs.starts[later], lengths[later])[matched]] = False
+        fresh[_matched(related, fresh & takes_part, first_seats + seats // 2, seats % 2 == 1, width)] = False
         seats //= 2
-    return fresh
+
+    repeated = np.zeros(len(texts.data), bool)
+    repeated[ranges(starts, lengths)] = ~fresh[windows]
+    return repeated
+
+
+def _matched(texts: Texts, windows: np.ndarray, pairings: np.ndarray, is_later: np.ndarray, width: int) -> np.ndarray:
+    """Where the marked windows of each pairing's later texts start, if its earlier texts have them too."""
+    runs = texts.runs(windows)
+    pairings, is_later, lengths = pairings[runs.owners], is_later[runs.owners], runs.lengths + width - 1
+    contested = np.intersect1d(pairings[is_later], pairings[~is_later])
+    if not len(contested):
+        return contested
+    plays, collections = np.isin(pairings, contested), np.searchsorted(contested, pairings)
+    earlier, later = plays & ~is_later, plays & is_later
+    index = RunIndex(texts.excerpts(runs.starts[earlier], lengths[earlier]), collections[earlier])
+    patterns = texts.excerpts(runs.starts[later], lengths[later])
+    statistics = index.matching_statistics(patterns, collections[later], width)
+    return ranges(runs.starts[later], lengths[later])[statistics == width]
 
 
 def _merged(spans: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from adstrata.llm.batches import Texts, changes, octets, offsets_of, owners_of,
 _END_OF_TEXT, _END_OF_COLLECTION = 0xFF, 0xFE
 _ROW_BITS = 32
 # Patterns are cut into about this many lanes, which advance together by one byte per numpy step.
-_LANES = 2048
+_LANES = 4096
 
 
 def suffix_array(symbols: np.ndarray, collections: np.ndarray) -> np.ndarray:
