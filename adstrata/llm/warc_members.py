@@ -31,6 +31,7 @@ _FOLDED_LINE = re.compile(r"\r\n[ \t]+")
 _DIGEST_ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 _READ_BYTES = 1 << 14
 _INFLATE_BYTES = 1 << 20
+_MAX_HEADER_BYTES = 1 << 26
 
 
 class DamagedRecord(Exception):
@@ -70,10 +71,11 @@ def _inflate(archive: io.BufferedReader) -> Iterator[bytes]:
 
 def _read_record(archive: io.BufferedReader) -> tuple[dict[str, str], bytes]:
     """The headers and block of the next record. No more is inflated than the record says that it holds."""
-    chunks, content = _inflate(archive), bytearray()
-    while (header_end := content.find(_BLANK_LINE)) < 0:
-        if len(content) > _INFLATE_BYTES or (chunk := next(chunks, None)) is None:
+    chunks, content, searched = _inflate(archive), bytearray(), 0
+    while (header_end := content.find(_BLANK_LINE, searched)) < 0:
+        if len(content) > _MAX_HEADER_BYTES or (chunk := next(chunks, None)) is None:
             raise DamagedRecord("record has no header")
+        searched = max(len(content) - len(_BLANK_LINE), 0)
         content += chunk
     headers = _parse_headers(content[:header_end].decode(errors="replace"))
     start = header_end + len(_BLANK_LINE)

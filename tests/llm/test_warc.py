@@ -27,7 +27,7 @@ def test_payloads_come_back_and_each_record_is_its_own_member(spark, odd_corpus,
     records = write_aside(read_archives(spark, str(folder)))
     expected = Counter((row["page_id"], (row["html"] or "").encode(), None) for row in rows_of(odd_corpus, "pages"))
     assert bag(resolve_revisits(records), "page_id", "payload", "problem") == expected
-    assert bag(records, "page_id", "offset", "length") == Counter((row.page_id, row.offset, row.length) for row in index)
+    assert bag(records, "page_id", "offset", "length") == Counter((row.page_id, *row[2:]) for row in index)
     for row in index:
         record = gzip.decompress((folder / row.archive).read_bytes()[row.offset : row.offset + row.length])
         assert record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n")
