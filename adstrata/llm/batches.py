@@ -141,7 +141,8 @@ class Texts(NamedTuple):
 
     def excerpts(self, starts: np.ndarray, lengths: np.ndarray) -> Texts:
         """Copy stretches of the data, which may overlap, as texts of their own."""
-        return Texts(self.data[ranges(starts, lengths)], offsets_of(lengths))
+        views = pa.LargeListViewArray.from_arrays(starts, lengths, pa.array(self.data))
+        return Texts(views.flatten().to_numpy(), offsets_of(lengths))
 
     def runs(self, inside: np.ndarray) -> Spans:
         """The longest stretches of marked bytes that stay within one text."""
