@@ -72,8 +72,9 @@ class ByteNetwork(NamedTuple):
 def train_network(
     windows: np.ndarray, classes: np.ndarray, widths: Sequence[int], filters_per_width: int, steps: int, seed: int
 ) -> ByteNetwork:
-    """Fit a network by Adam to windows of classes numbered from 0, drawing all classes equally often.
+    """Fit a network by Adam to windows of classes numbered from 0.
 
+    Classes are drawn by the square root of their size, so a rare one is learned but a stray label does no harm.
     Examples are cut short at random, so that the network learns from weak evidence and is modest on short texts.
     """
     random, sizes = np.random.default_rng(seed), np.bincount(classes)
@@ -86,7 +87,7 @@ def train_network(
 
     for step in range(1, steps + 1):
         np.multiply(network.filters, in_width, out=network.filters)
-        drawn = random.integers(len(sizes), size=_BATCH_WINDOWS)
+        drawn = random.choice(len(sizes), _BATCH_WINDOWS, p=np.sqrt(sizes) / np.sqrt(sizes).sum())
         batch = windows[by_class[class_starts[drawn] + random.integers(sizes[drawn])]]
         lengths = _SHORTEST_EXAMPLE * (2 * windows.shape[1] / _SHORTEST_EXAMPLE) ** random.random((len(batch), 1))
         batch[np.arange(windows.shape[1]) >= lengths] = PADDING
