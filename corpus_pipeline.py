@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, all documents that the stage before it kept, and the folder of tables. All but the last
-return the columns that they were given. The operators' docstrings say what becomes of nulls and repeated rows.
+return the columns that they were given, extra ones included. An empty table stays empty, and no text is too long.
 """
 
 from __future__ import annotations
@@ -18,17 +18,26 @@ from adstrata.runtime import write_aside
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop those that are in none of them with even odds."""
+    """Learn the languages from the labelled documents, and drop those that are in none of them with even odds.
+
+    Texts that are null or have no letter go. A null ``lang`` only keeps a row out of the training.
+    """
     return language.keep_identified(docs, language.train_language_model(docs))
 
 
 def drop_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null ids sort last, and of repeated rows one stays. Texts without words are in no group, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets by a placeholder, and bring ``n_chars`` up to date where a text's length has changed."""
+    """Replace secrets by a placeholder, and bring ``n_chars`` up to date where a text's length has changed.
+
+    Every row stays, and a text without secrets, null included, stays as it is.
+    """
     length_before = unused_name(docs)
     redacted = redact_secrets(docs.withColumn(length_before, F.length("text")))
     n_chars = F.when(F.length("text") != F.col(length_before), F.length("text")).otherwise(F.col("n_chars"))
@@ -36,14 +45,18 @@ def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop and repeat documents until the sources have their target shares; copies keep their doc_id."""
+    """Drop and repeat documents until the sources have their target shares; copies keep their doc_id.
+
+    Null is a source of its own, and a text without words is taken once.
+    """
     return mixing.mixed_documents(docs, mixing.cycling_weights(docs, SOURCE_WEIGHT_CYCLE))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay every document, each copy on its own, into sequences of 1,024 tokens; one row per piece.
 
-    The rows hold the token ids, and `packing.assemble_sequences` joins them into one row per sequence.
+    The rows hold the token ids, and `packing.assemble_sequences` joins them into one row per sequence. A null or
+    empty text is just the end-of-document id.
     """
     placed = packing.place_pieces(packing.cut_pieces(docs, default_encoder(), END_OF_DOCUMENT_ID))
     return placed.selectExpr("* EXCEPT (ids)", "ids")
