@@ -94,8 +94,12 @@ class TableStore:
         if version.batches.get(stream, -1) >= batch:
             return
         part = f"{name}/{version.lineage}-{stream or uuid.uuid4().hex}-{batch}"
-        if not files.exists(self.spark, self.path(f"{part}/_SUCCESS")):
-            self._write(frame, part, "overwrite")
+        # An earlier attempt at this batch is taken over if it is complete, and passed over if it is not.
+        while not files.exists(self.spark, self.path(f"{part}/_SUCCESS")):
+            if files.exists(self.spark, self.path(part)):
+                part += "-again"
+            else:
+                self._write(frame, part)
         whole = self.read(name).unionByName(frame, allowMissingColumns=True) if version.parts else frame
         batches = version.batches | ({stream: batch} if stream else {})
         self._commit(name, _Version([*version.parts, part], version.lineage, batches, whole.schema.jsonValue()))
@@ -137,13 +141,13 @@ class TableStore:
 
     def _rewrite(self, name: str, frame: DataFrame, kept: list[str]) -> DataFrame:
         lineage = uuid.uuid4().hex
-        self._write(frame, f"{name}/{lineage}", "error")
+        self._write(frame, f"{name}/{lineage}")
         version = _Version([*kept, f"{name}/{lineage}"], lineage, self._current(name).batches, frame.schema.jsonValue())
         self._commit(name, version)
         return self._read(version.parts, version.schema)
 
-    def _write(self, frame: DataFrame, part: str, mode: str) -> None:
-        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.path(part), mode)
+    def _write(self, frame: DataFrame, part: str) -> None:
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.path(part))
 
     def _commit(self, name: str, version: _Version) -> None:
         listing = self.path(f"{name}/v{max(self._numbers(name), default=0) + 1:08d}.json")
