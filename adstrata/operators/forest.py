@@ -9,7 +9,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +46,17 @@ class _Target(NamedTuple):
     classes: int
 
 
+class _GroveModel(RandomForestClassificationModel):
+    """The standard model wraps every tree in a Python object at once, which takes longer than a small training."""
+
+    trees = property(RandomForestClassificationModel.trees.func)
+
+
+class _Grove(RandomForestClassifier):
+    def _create_model(self, java_model) -> _GroveModel:
+        return _GroveModel(java_model)
+
+
 def overall_importance(
     rows: DataFrame, labellings: Labellings, features: Sequence[str], settings: ForestSettings = OVERALL_FOREST
 ) -> dict[str, Ranking]:
@@ -99,7 +110,7 @@ def _grow_grove(training: DataFrame, target: _Target, settings: ForestSettings,
     # Declaring the number of classes spares MLlib a pass to find it.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, target.classes)}}
     examples = training.select("features", target.label.cast("double").alias("label", metadata=classes))
-    grove = RandomForestClassifier(
+    grove = _Grove(
         numTrees=math.ceil(settings.trees / settings.groves),
         maxDepth=settings.depth,
         maxBins=settings.bins,
