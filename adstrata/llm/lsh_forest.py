@@ -212,7 +212,7 @@ def _search_tile(tile: pa.Table, forest: Forest) -> pa.Table:
     left, right = np.nonzero(linked)
     here, anywhere = (tile[name].to_numpy() for name in ("here", "anywhere"))
     usable = tries.shared_trees(left, right, forest.shortest_prefix) & anywhere[left] & anywhere[right]
-    counted_here = usable & -usable & here[left] != 0
+    counted_here = (usable & -usable & here[left]) != 0
     return classes.tally(tile, left[counted_here], right[counted_here])
 
 

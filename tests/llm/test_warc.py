@@ -8,7 +8,7 @@ from collections import Counter
 import duckdb
 import pytest
 
-from adstrata.llm import queries
+from adstrata.llm import queries, warc
 from adstrata.llm.queries_sql import ARCHIVED_PAGES
 from adstrata.llm.warc import read_archives, resolve_revisits, write_archives
 from adstrata.runtime import write_aside
@@ -38,6 +38,20 @@ def test_payloads_come_back_and_each_record_is_its_own_member(spark, odd_corpus,
         write_archives(pages, str(folder))
 
 
+def test_a_task_that_dies_or_runs_twice_leaves_each_record_once(spark, tmp_path, monkeypatch):
+    write = warc._write_archive
+
+    def three_attempts(batches, *settings):
+        batches = list(batches)
+        next(write(iter(batches), *settings))
+        list(write(iter(batches), *settings))
+        return write(iter(batches), *settings)
+
+    monkeypatch.setattr(warc, "_write_archive", three_attempts)
+    write_archives(spark.range(0, 40, 1, 2).selectExpr("id AS page_id", "'' AS url", "'<p>' AS html"), str(tmp_path))
+    assert bag(read_archives(spark, str(tmp_path)), "page_id", "problem") == {(page, None): 1 for page in range(40)}
+
+
 def member(payload, length=None, digest_field="WARC-Payload-Digest", digest_of=None):
     digest = base64.b32encode(hashlib.sha1(digest_of or payload).digest()).decode()
     header = f"WARC/1.0\r\nwarc-type: resource\r\nNote: two\r\n  lines\r\n{digest_field}: sha1:{digest}\r\n"
