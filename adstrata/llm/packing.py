@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.vectors import constant
-from adstrata.llm.batches import BATCH_BYTES, Texts, list_column, map_texts, offsets_of, ranges, struct_column
+from adstrata.llm.batches import Texts, list_column, map_texts, offsets_of, ranges, struct_column
 from adstrata.llm.frames import attach, lookup_table, unused_name
-from adstrata.llm.tokens import ID_TYPE, Encoder
+from adstrata.llm.tokens import ENCODED_BYTES, ID_TYPE, Encoder
 from adstrata.operators.joins import lookup_side
 from adstrata.runtime import small_frame, write_aside
 
@@ -62,7 +62,7 @@ def cut_pieces(docs: DataFrame, encoder: Encoder, end_id: int, capacity: int = C
         packed = Texts(ids.view(np.uint8), bounds * ID_TYPE.itemsize).column()
         return list_column(offsets_of(counts), struct_column(start=starts, length=np.diff(bounds), ids=packed))
 
-    pieces = map_texts(docs, cut, "array<struct<start: bigint, length: bigint, ids: binary>>", BATCH_BYTES)
+    pieces = map_texts(docs, cut, "array<struct<start: bigint, length: bigint, ids: binary>>", ENCODED_BYTES)
     # A plain explode would make the optimizer add a filter on the list's size, and so encode each text twice.
     exploded = docs.select("doc_id", F.posexplode_outer(pieces).alias("piece", "content"))
     return exploded.select("doc_id", "piece", "content.*").withColumn("ids_crc32", F.crc32("ids"))

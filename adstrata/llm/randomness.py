@@ -8,9 +8,7 @@ from string import ascii_lowercase, ascii_uppercase, digits
 import numpy as np
 import pyarrow as pa
 
-from adstrata.llm.batches import Texts, list_column, owners_of, struct_column
-
-SCORES_TYPE = "array<struct<start: bigint, end: bigint, encoding: string, p_value: double, hash: bigint>>"
+from adstrata.llm.batches import Texts, owners_of
 
 # The encodings that keys are written in, narrowest first: the alphabet, and whether a token must have a digit.
 # Letters of one case without any digit are far more often a long word than a key.
@@ -39,8 +37,8 @@ _NEEDS_DIGIT = np.array([needs_digit for _, needs_digit in ENCODINGS.values()])
 _TAILS = 6
 
 
-def score_tokens(texts: Texts, min_length: int) -> pa.Array:
-    """For each text, its runs of key characters, with code point offsets, inferred encoding, p-value and hash.
+def score_tokens(texts: Texts, min_length: int) -> tuple[np.ndarray, pa.RecordBatch]:
+    """For each run of key characters: its text, and its code point offsets, inferred encoding, hash and p-value.
 
     The p-value is about uniform for random tokens, and close to zero for words, names, paths and counters.
     """
@@ -54,8 +52,8 @@ def score_tokens(texts: Texts, min_length: int) -> pa.Array:
     skipped = np.searchsorted(continuations, tokens.starts) - np.searchsorted(continuations, origins)
     starts = tokens.starts - origins - skipped
     names, hashes = pa.array(list(ENCODINGS)).take(encodings), texts.hashes(tokens).view(np.int64)
-    scores = struct_column(start=starts, end=starts + tokens.lengths, encoding=names, p_value=p_values, hash=hashes)
-    return list_column(tokens.offsets, scores)
+    scores = {"start": starts, "end": starts + tokens.lengths, "encoding": names, "hash": hashes, "p_value": p_values}
+    return tokens.owners, pa.record_batch(scores)
 
 
 def _battery(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

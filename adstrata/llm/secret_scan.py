@@ -7,7 +7,8 @@ corpus, separately for each encoding and length, because short words pass by luc
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adstrata.llm.batches import Texts, map_texts
-from adstrata.llm.frames import unused_name, whole_text
-from adstrata.llm.randomness import SCORES_TYPE, score_tokens
+from adstrata.llm.batches import Texts, list_column, map_texts
+from adstrata.llm.randomness import score_tokens
 
 
 class Pattern(NamedTuple):
@@ -42,8 +42,12 @@ PATTERNS = (
 )
 RANDOM_KIND = "random"
 
+Span = tuple[int, int, str]
+
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}))
 _SPANS_TYPE = "array<struct<start: bigint, end: bigint, kind: string>>"
-_ARROW_SPANS_TYPE = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}))
+_TOKENS_TYPE = "array<struct<start: long, end: long, encoding: string, hash: long, grade: long, length_class: long>>"
+_STRATUM = ("encoding", "length_class")
 # P-values are graded in quarters of a decade. Ordinary text next to never reaches the grades below the first
 # doubtful one (p > 0.1), and no token is reported from the first failing one on (p <= 0.001).
 _GRADES_PER_DECADE, _FIRST_DOUBTFUL_GRADE, _FIRST_FAILING_GRADE = 4, 4, 12
@@ -59,7 +63,8 @@ def find_secrets(
     the share ``false_discoveries`` of them is ordinary text. Spans of different kinds may overlap. A text without
     secrets, a null one included, gets an empty list.
     """
-    return docs.withColumn("secrets", _secrets(docs, patterns, min_length, false_discoveries))
+    scan = _scanner(docs, patterns, min_length, false_discoveries)
+    return docs.withColumn("secrets", map_texts(docs, lambda texts: pa.array(scan(texts), _SPANS), _SPANS_TYPE))
 
 
 def redact_secrets(
@@ -70,70 +75,73 @@ def redact_secrets(
     false_discoveries: float = 0.05,
 ) -> DataFrame:
     """Replace each stretch of ``text`` that the spans of `find_secrets` cover. Other texts stay as they are."""
-    name = unused_name(docs)
-    scanned = docs.withColumn(name, _secrets(docs, patterns, min_length, false_discoveries))
-    spans = F.col(name)
-    has_secrets = F.size(spans) > 0
+    scan = _scanner(docs, patterns, min_length, false_discoveries)
 
-    def replace(texts: pa.Array, found: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), found.to_pylist())
-        return pa.array([text and _without(text, secrets, placeholder) for text, secrets in pairs], pa.string())
+    def changed_texts(texts: pa.Array) -> pa.Array:
+        found = zip(texts, scan(texts))
+        return pa.array([_without(text.as_py(), spans, placeholder) if spans else None for text, spans in found], "str")
 
-    redacted = F.arrow_udf(replace, "string")(F.when(has_secrets, whole_text()), spans)
-    return scanned.withColumn("text", F.coalesce(redacted, "text")).drop(name)
+    return docs.withColumn("text", F.coalesce(map_texts(docs, changed_texts, "string"), "text"))
 
 
-def passing_grades(tokens: DataFrame, false_discoveries: float) -> dict[str, int]:
-    """The worst grade that is still reported in each stratum of the scored tokens (a column ``token``).
+def passing_grades(tokens: DataFrame, false_discoveries: float) -> dict[tuple[str, int], int]:
+    """The worst ``grade`` that is still reported for each ``encoding`` and ``length_class`` of some tokens.
 
     Random tokens have uniform p-values, so those beyond doubt tell how many of them a stratum has (Storey, 2002)
     and how many of them should reach any grade. What reaches it beyond that number is a false discovery. Each
-    stratum takes the laxest grade at which these stay within the allowed share. A token that recurs is evidence
-    only once, so that one much-copied text cannot hide or expose the others.
+    stratum takes the laxest grade at which these stay within the allowed share. A token that recurs, as told by
+    its ``hash``, is evidence only once, so that one much-copied text cannot hide or expose the others.
     """
-    token = F.col("token")
-    distinct = tokens.select(_stratum(token).alias("stratum"), _grade(token).alias("grade"), token["hash"])
-    histogram = distinct.where(F.col("grade") < _FIRST_FAILING_GRADE).distinct().groupBy("stratum", "grade").count()
+    histogram = tokens.select(*_STRATUM, "grade", "hash").distinct().groupBy(*_STRATUM, "grade").count()
 
     def share_reaching(grade: Column) -> Column:
         return 1 - F.pow(10, -(grade + 1) / _GRADES_PER_DECADE)
 
-    stratum, is_clear = Window.partitionBy("stratum"), F.col("grade") < _FIRST_DOUBTFUL_GRADE
+    stratum, is_clear = Window.partitionBy(*_STRATUM), F.col("grade") < _FIRST_DOUBTFUL_GRADE
     clear = F.sum(F.when(is_clear, F.col("count")).otherwise(0)).over(stratum)
     expected = (clear + 1) / share_reaching(F.lit(_FIRST_DOUBTFUL_GRADE - 1)) * share_reaching(F.col("grade"))
     rated = histogram.withColumn("false_share", 1 - expected / F.sum("count").over(stratum.orderBy("grade")))
-    return dict(rated.where(F.col("false_share") <= false_discoveries).groupBy("stratum").max("grade").collect())
+    laxest = rated.where(F.col("false_share") <= false_discoveries).groupBy(*_STRATUM).max("grade")
+    return {(encoding, length_class): grade for encoding, length_class, grade in laxest.collect()}
 
 
-def _secrets(docs: DataFrame, patterns: Sequence[Pattern], min_length: int, false_discoveries: float) -> Column:
+def _scanner(
+    docs: DataFrame, patterns: Sequence[Pattern], min_length: int, false_discoveries: float
+) -> Callable[[pa.Array], list[list[Span]]]:
+    """Read the corpus for its passing grades, and return a function from a batch of texts to their spans."""
     if min_length < 2 or not 0 <= false_discoveries < 1:
         raise ValueError("tokens need two characters or more, and the share of false discoveries lies in [0, 1)")
-    scores = map_texts(docs, lambda texts: score_tokens(Texts.of(texts), min_length), SCORES_TYPE)
+    candidates = map_texts(docs, lambda texts: _graded_tokens(texts, min_length), _TOKENS_TYPE)
     # A plain explode would make the optimizer add a filter on the list's size, and so score each text twice.
-    tokens = docs.select(F.explode_outer(scores).alias("token")).where("token IS NOT NULL")
+    tokens = docs.select(F.explode_outer(candidates).alias("token")).where("token IS NOT NULL").select("token.*")
     grades = passing_grades(tokens, false_discoveries)
-    limits = F.create_map(*(F.lit(part) for entry in grades.items() for part in entry)).cast("map<string, int>")
-
-    discoveries = F.transform(
-        F.filter(scores, lambda token: _grade(token) <= F.try_element_at(limits, _stratum(token))),
-        lambda token: F.struct(token["start"], token["end"], F.lit(RANDOM_KIND)),
-    )
-    matches = map_texts(docs, lambda texts: _pattern_matches(texts, patterns), _SPANS_TYPE)
-    # The sort is stable, and the spans are listed kind after kind.
-    spans = F.concat(matches, discoveries.cast(_SPANS_TYPE))
-    return F.array_sort(spans, lambda first, second: F.signum(first["start"] - second["start"]).cast("int"))
 
+    def scan(texts: pa.Array) -> list[list[Span]]:
+        spans = _pattern_matches(texts, patterns)
+        for own_spans, own_tokens in zip(spans, _graded_tokens(texts, min_length).to_pylist()):
+            own_spans += [
+                (token["start"], token["end"], RANDOM_KIND)
+                for token in own_tokens
+                if token["grade"] <= grades.get((token["encoding"], token["length_class"]), -1)
+            ]
+            own_spans.sort(key=itemgetter(0))
+        return spans
 
-def _stratum(token: Column) -> Column:
-    """The encoding and the length in half octaves; no corpus has more than a few hundred such strata."""
-    return F.concat_ws(":", token["encoding"], F.floor(2 * F.log2(token["end"] - token["start"])))
+    return scan
 
 
-def _grade(token: Column) -> Column:
-    return F.least(F.floor(-_GRADES_PER_DECADE * F.log10(token["p_value"])), F.lit(_FIRST_FAILING_GRADE))
+def _graded_tokens(texts: pa.Array, min_length: int) -> pa.Array:
+    """Each text's tokens that do not fail outright. Lengths are classed by half octaves, so strata are few."""
+    rows, scores = score_tokens(Texts.of(texts), min_length)
+    grades = (-_GRADES_PER_DECADE * np.log10(np.maximum(scores["p_value"], 1e-99))).astype(np.int64)
+    length_classes = (2 * np.log2(np.subtract(scores["end"], scores["start"]))).astype(np.int64)
+    graded = scores.drop_columns("p_value").append_column("grade", grades).append_column("length_class", length_classes)
+    hopeful = grades < _FIRST_FAILING_GRADE
+    offsets = np.searchsorted(rows[hopeful], np.arange(len(texts) + 1))
+    return list_column(offsets, graded.filter(hopeful).to_struct_array())
 
 
-def _pattern_matches(texts: pa.Array, patterns: Sequence[Pattern]) -> pa.Array:
+def _pattern_matches(texts: pa.Array, patterns: Sequence[Pattern]) -> list[list[Span]]:
     """Arrow's automaton picks out the few texts that match at all; only those are searched for positions."""
     spans = [[] for _ in range(len(texts))]
     for pattern in patterns:
@@ -143,13 +151,13 @@ def _pattern_matches(texts: pa.Array, patterns: Sequence[Pattern]) -> pa.Array:
                 for match in re.finditer(pattern.regex, texts[row].as_py(), re.ASCII)
                 if len(match[pattern.group]) >= pattern.min_length
             ]
-    return pa.array(spans, _ARROW_SPANS_TYPE)
+    return spans
 
 
-def _without(text: str, spans: list[dict], placeholder: str) -> str:
+def _without(text: str, spans: list[Span], placeholder: str) -> str:
     parts, reach = [], 0
-    for span in spans:
-        if span["start"] > reach or not parts:
-            parts += [text[reach : span["start"]], placeholder]
-        reach = max(reach, span["end"])
+    for start, end, _ in spans:
+        if start > reach or not parts:
+            parts += [text[reach:start], placeholder]
+        reach = max(reach, end)
     return "".join(parts) + text[reach:]

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 from array import array
-from functools import cached_property, lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -20,11 +20,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from adstrata.llm.batches import BATCH_BYTES, Texts, changes, map_texts, ranges, sums_between
+from adstrata.llm.batches import Texts, changes, map_texts, ranges, sums_between
 
 ID_TYPE = np.dtype("<u4")
-REMEMBERED_MERGES = 1 << 18
+# A task encodes this much text at once, and keeps the ids of this many pre-tokens, the whole tokens among them.
+ENCODED_BYTES = 2 << 20
+KNOWN_PRE_TOKENS = 250_000
 
+_LONGEST_KNOWN_BYTES = 32
 # The endings that the byte-level split pattern keeps together with an apostrophe.
 _CONTRACTIONS = (b"s", b"t", b"re", b"ve", b"m", b"ll", b"d")
 # The kinds of characters that the pattern tells apart, and one character of each but white space.
@@ -38,7 +41,7 @@ _SPELLING = {byte: byte for byte in range(256)} | {byte: 256 + rank for rank, by
 def count_tokens(docs: DataFrame, encoder: Encoder) -> DataFrame:
     """Add ``n_tokens``, the length of each whole text's ids; 0 for a null or empty text. Nothing is shuffled."""
     shared = docs.sparkSession.sparkContext.broadcast(encoder)
-    counts = map_texts(docs, lambda texts: pa.array(shared.value.count(Texts.of(texts))), "bigint", BATCH_BYTES)
+    counts = map_texts(docs, lambda texts: pa.array(shared.value.count(Texts.of(texts))), "bigint", ENCODED_BYTES)
     return docs.withColumn("n_tokens", counts)
 
 
@@ -55,11 +58,13 @@ class Encoder:
         _check_supported(settings)
         model, unspelling = Tokenizer.from_str(definition).model, {code: byte for byte, code in _SPELLING.items()}
         added = {token["content"].encode(): token["id"] for token in settings["added_tokens"]}
-        self.whole_tokens = {
+        whole = {
             string.translate(unspelling).encode("latin-1"): token_id
             for string, token_id in settings["model"]["vocab"].items()
             if [token.id for token in model.tokenize(string)] == [token_id]
         } | added
+        self.whole_tokens = pa.array(list(whole), pa.binary())
+        self._known = self.whole_tokens, _packed(np.array(list(whole.values())), np.arange(len(whole) + 1))
         self._added = re.compile(b"|".join(map(re.escape, sorted(added, key=len, reverse=True))) or b"(?!)")
         self._definition = definition
 
@@ -69,7 +74,7 @@ class Encoder:
         return cls(Path(path).read_text(encoding="utf-8"))
 
     def __getstate__(self) -> dict:
-        return {name: getattr(self, name) for name in ("whole_tokens", "_added", "_definition")}
+        return {name: getattr(self, name) for name in ("whole_tokens", "_known", "_added", "_definition")}
 
     def count(self, texts: Texts) -> np.ndarray:
         """The number of tokens of each text."""
@@ -86,13 +91,24 @@ class Encoder:
         """The packed ids of the distinct pre-tokens, the texts as numbers of those, and each text's offset."""
         bounds = self._pre_token_bounds(texts)
         pre_tokens = Texts(texts.data, bounds).column().dictionary_encode()
-        strings, ids = self._whole_token_table
+        strings, ids = self._known
         packed = ids.take(pc.index_in(pre_tokens.dictionary, strings))
-        rest = packed.is_null()
-        merged = pa.array(map(self._merge, pre_tokens.dictionary.filter(rest).to_numpy(False)), pa.large_binary())
-        packed = pc.replace_with_mask(packed, rest, merged)
+        rest = pre_tokens.dictionary.filter(packed.is_null())
+        merged = self._merged(rest)
+        packed = pc.replace_with_mask(packed, packed.is_null(), merged)
+        if (room := KNOWN_PRE_TOKENS - len(strings)) > 0:
+            short = np.flatnonzero(pc.binary_length(rest).to_numpy() <= _LONGEST_KNOWN_BYTES)[:room]
+            self._known = pa.concat_arrays([strings, rest.take(short)]), pa.concat_arrays([ids, merged.take(short)])
         return packed, pre_tokens.indices.to_numpy(), np.searchsorted(bounds, texts.offsets)
 
+    def _merged(self, pre_tokens: pa.Array) -> pa.Array:
+        """The packed ids that the model's merges give for each pre-token."""
+        tokenize, ids, ends = self._tokenizer.model.tokenize, array("I"), array("q", [0])
+        for pre_token in pre_tokens.to_numpy(zero_copy_only=False):
+            ids.extend([token.id for token in tokenize(pre_token.decode("latin-1").translate(_SPELLING))])
+            ends.append(len(ids))
+        return _packed(np.asarray(ids), np.asarray(ends))
+
     def _pre_token_bounds(self, texts: Texts) -> np.ndarray:
         """Where the byte-level split pattern would cut, worked out for all bytes at once."""
         data, kinds = texts.data, self._kinds(texts.data)
@@ -134,7 +150,7 @@ class Encoder:
         wanted = np.concatenate([np.arange(0x80), points])
         for point in np.unique(wanted[known[wanted] == _UNKNOWN]).tolist():
             known[point] = self._ask_kind(chr(point))
-        kinds = known.take(data)
+        kinds = known[data]
         kinds[beyond_ascii] = np.repeat(known[points], 2 + (points >= 0x800) + (points >= 0x10000))
         return kinds
 
@@ -151,22 +167,10 @@ class Encoder:
     def _tokenizer(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
-    @cached_property
-    def _whole_token_table(self) -> tuple[pa.Array, pa.Array]:
-        ids = [token_id.to_bytes(ID_TYPE.itemsize, "little") for token_id in self.whole_tokens.values()]
-        return pa.array(list(self.whole_tokens), pa.binary()), pa.array(ids, pa.large_binary())
-
-    @cached_property
-    def _merge(self):
-        """A function from a pre-token to its packed ids, which remembers its latest results."""
-        tokenize = self._tokenizer.model.tokenize
-
-        @lru_cache(REMEMBERED_MERGES)
-        def merge(pre_token: bytes) -> bytes:
-            tokens = tokenize(pre_token.decode("latin-1").translate(_SPELLING))
-            return array("I", [token.id for token in tokens]).tobytes()
 
-        return merge
+def _packed(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Lists of ids as binary values."""
+    return Texts(ids.astype(ID_TYPE).view(np.uint8), offsets * ID_TYPE.itemsize).column().cast(pa.large_binary())
 
 
 def _check_supported(settings: dict) -> None:

@@ -34,7 +34,7 @@ def random_tokens(encoding, length, count):
 
 
 def scores_of(tokens):
-    return score_tokens(Texts.of(pa.array(tokens)), 16).flatten().to_pylist()
+    return score_tokens(Texts.of(pa.array(tokens)), 16)[1].to_pylist()
 
 
 def test_query_keeps_every_pattern_match(spark, corpus):

@@ -48,7 +48,7 @@ def test_a_vocabulary_string_that_merges_otherwise_is_no_whole_token():
     tokenizer = Tokenizer(models.BPE({string: number for number, string in enumerate(strings)}, merges))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
     encoder = Encoder(tokenizer.to_str())
-    assert b"ab" in encoder.whole_tokens and b"abc" not in encoder.whole_tokens
+    assert {token for token in encoder.whole_tokens.to_pylist() if len(token) > 1} == {b"ab", b"bc"}
     assert_same_ids(encoder, tokenizer, ["abc", "ab abc,bc"])
 
 
