@@ -121,7 +121,7 @@ def _families(items: DataFrame, forest: Forest) -> DataFrame:
     subtrees = leaves.groupBy("subtree").agg(F.min("item").alias("smallest"), F.count("*").alias("size"))
     of_item = Window.partitionBy("item")
     used = write_aside(
-        leaves.join(lookup_table(subtrees.where("size > 1")), "subtree")
+        leaves.join(write_aside(subtrees.where("size > 1")), "subtree")
         .withColumn("crowding", F.row_number().over(of_item.orderBy(F.desc("size"), "tree")))
         .where(F.col("crowding") > forest.spare_trees)
         .select("item", "tree", "subtree", F.min("smallest").over(of_item).alias("smallest"))
