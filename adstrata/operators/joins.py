@@ -6,14 +6,16 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from adstrata.runtime import materialize, store_observing
+from adstrata.runtime import materialize, store_observing, write_aside
 
 MAX_BROADCAST_ROWS = 250_000
 MAX_BROADCAST_BYTES = 64 << 20
 SALTS = 64
 
 _ROW_OVERHEAD_BYTES = 24
+_NARROW_ROW_BYTES = MAX_BROADCAST_BYTES // MAX_BROADCAST_ROWS
 
 
 def lookup_side(frame: DataFrame, rows: int) -> DataFrame:
@@ -25,6 +27,37 @@ def lookup_side(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if rows <= MAX_BROADCAST_ROWS else materialize(frame)
 
 
+def lookup_table(results: DataFrame) -> DataFrame:
+    """Like `lookup_side` for a frame of unknown size, which is stored and measured in rows and in bytes."""
+    stored, rows = store_measured(results)
+    return F.broadcast(stored) if rows <= MAX_BROADCAST_ROWS else stored
+
+
+def store_measured(frame: DataFrame) -> tuple[DataFrame, int]:
+    """Store a frame and count its rows for `lookup_side`; a row with long values counts as several narrow ones."""
+    narrow_rows = f"sum(ceil(({_bytes_of_fields('', frame.schema)}) / {_NARROW_ROW_BYTES}))"
+    return store_observing(frame, narrow_rows, write_aside)
+
+
+def _bytes_of_fields(prefix: str, struct: StructType) -> str:
+    sizes = (_bytes_of(f"{prefix}`{field.name.replace('`', '``')}`", field.dataType) for field in struct)
+    return " + ".join(["8L", *sizes])
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for about the bytes that a value takes in memory."""
+    match kind:
+        case StringType() | BinaryType():
+            return f"8L + coalesce(octet_length({value}), 0)"
+        case StructType():
+            return _bytes_of_fields(f"{value}.", kind)
+        case ArrayType(elementType=element):
+            return f"coalesce(aggregate({value}, 8L, (so_far, one) -> so_far + {_bytes_of('one', element)}), 8L)"
+        case MapType(keyType=key, valueType=item):
+            return _bytes_of(f"map_entries({value})", ArrayType(StructType().add("key", key).add("value", item)))
+    return "8L"
+
+
 class KeySet(NamedTuple):
     """A column's distinct non-null values, stored and measured, to filter other tables with."""
 

@@ -1,23 +1,21 @@
 """Exact ranks and percentiles without sending a column through one task.
 
 An unpartitioned window, or the ``percentile`` aggregate, holds all values in a single task. Here rows
-are range-partitioned into slices, only the slice totals are collected, and each slice is numbered on its
-own from its offset.
+are range-partitioned into slices, only the slice totals of a group meet in one task, and each slice is numbered
+on its own from its offset.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
-from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions.vectors import constant
-from adstrata.runtime import collect_bounded, materialize, small_frame, store_observing
+from adstrata.operators.joins import lookup_table
+from adstrata.runtime import materialize, store_observing
 
-MAX_SLICES = 1_000_000
 ROWS_PER_SLICE = 50_000
 
 
@@ -26,8 +24,8 @@ def with_positions(
 ) -> DataFrame:
     """Add ``position``, the weight that sorts before a row in its group, and the group's ``total``.
 
-    ``by`` names a few groups of any size, and ``weight`` is a whole-number SQL expression. The rows are
-    counted first, and are only cut into ranges if they do not fit one slice.
+    ``by`` names groups of any size, null being one, and ``weight`` is a whole-number SQL expression. The rows
+    are counted first, and are only cut into ranges if they do not fit one slice.
     """
     size, piece = F.expr(f"sum({weight})"), Window.partitionBy("slice", *by)
     frame, rows = store_observing(frame.withColumn("slice", F.lit(0)), "count(*)")
@@ -42,17 +40,13 @@ def with_positions(
 def _in_slices(frame: DataFrame, order: Sequence[Column | str], by: Sequence[str], size: Column) -> DataFrame:
     """Add ``slice``, ``slice_start`` and ``total``. Range bounds are sampled, so the slices are stored."""
     sliced = materialize(frame.repartitionByRange(*by, *order).withColumn("slice", F.spark_partition_id()))
-    sizes = collect_bounded(sliced.groupBy("slice", *by).agg(size), MAX_SLICES, "slices")
-    totals, starts = Counter(), {}
-    for row in sorted(sizes, key=itemgetter(0)):
-        starts[row[:-1]] = totals[row[1:-1]]
-        totals[row[1:-1]] += row[-1]
-    offsets = small_frame(
-        frame.sparkSession,
-        [(*key, start, totals[key[1:]]) for key, start in starts.items()],
-        f"{sliced.select('slice', *by).schema.toDDL()}, slice_start bigint, total bigint",
-    )
-    return sliced.join(F.broadcast(offsets), [*by, "slice"])
+    sizes = sliced.groupBy("slice", *by).agg(size.alias("slice_size"))
+    group, summed = Window.partitionBy(*by), F.sum("slice_size")
+    # The keys are joined as one struct, in which null equals null.
+    key = F.struct("slice", *by).alias("slice_key")
+    start = summed.over(group.orderBy("slice")) - F.col("slice_size")
+    offsets = sizes.select(key, start.alias("slice_start"), summed.over(group).alias("total"))
+    return sliced.select("*", key).join(lookup_table(offsets), "slice_key").drop("slice_key")
 
 
 def value_distribution(values: DataFrame, by: Sequence[str], weight: str = "1") -> DataFrame:

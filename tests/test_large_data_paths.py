@@ -2,6 +2,7 @@
 
 import pytest
 
+from adstrata.operators.joins import lookup_table
 from adstrata.queries import features, inspection, outliers, segments, updates
 from adstrata.runtime import collect_bounded
 from tests.comparing import assert_same_rows, run_sql
@@ -45,6 +46,15 @@ def test_top_rows_are_chosen_before_the_shuffle(plan_of, query):
     assert "WindowGroupLimit" in plan and ", Partial" in plan
 
 
+@pytest.mark.parametrize("shape", ["{}", "binary({})", "array(array({}), NULL)", "map(1, named_struct('a.b', {}))"])
+def test_few_rows_with_long_values_are_not_broadcast(spark, monkeypatch, capsys, shape):
+    monkeypatch.setattr("adstrata.operators.joins.MAX_BROADCAST_ROWS", 20)
+    for length, is_broadcast in ((10, True), (5000, False)):
+        value = shape.format(f"if(id = 0, NULL, repeat('x', {length}))")
+        lookup_table(spark.range(10).selectExpr("id", f"{value} AS `odd``name`")).explain("extended")
+        assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
+
+
 def test_oversized_collect_is_refused(spark):
     assert len(collect_bounded(spark.range(3), 3, "rows")) == 3
     with pytest.raises(ValueError, match="more than 3 rows"):

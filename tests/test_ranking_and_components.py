@@ -27,6 +27,14 @@ def test_positions_run_on_across_slices(spark, many_slices):
     assert (found.total == found.groupby("g").w.transform("sum")).all()
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_a_null_group_is_numbered_like_any_other(spark, many_slices, monkeypatch, broadcast_rows):
+    monkeypatch.setattr("adstrata.operators.joins.MAX_BROADCAST_ROWS", broadcast_rows)
+    frame = spark.range(300).selectExpr("id", "nullif(string(id % 3), '0') AS g")
+    found = with_positions(frame, ["id"], ["g"]).select("id", "position", "total").collect()
+    assert sorted(found) == [(row, row // 3, 100) for row in range(300)]
+
+
 def test_percentiles_interpolate_like_numpy(spark, many_slices):
     draw = random.Random(1)
     groups = {
