@@ -16,8 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions.arrays import merge_labels
-from adstrata.llm.frames import attach, lookup_table
+from adstrata.llm.frames import attach
 from adstrata.operators.components import connected_components
+from adstrata.operators.joins import lookup_table
 from adstrata.runtime import write_aside
 
 TALLY_SCHEMA = "item bigint, links bigint, parent bigint"

@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from adstrata.functions.arrays import matrix
 from adstrata.llm import classes
 from adstrata.llm.batches import changes, limit_batches, list_column, offsets_of, portions, struct_column
-from adstrata.llm.frames import bounded_sample, lookup_table, uniform_draw, with_fields
+from adstrata.llm.frames import bounded_sample, uniform_draw, with_fields
 from adstrata.llm.quantiser import Quantiser, train_quantiser, unit_rows
+from adstrata.operators.joins import lookup_table
 from adstrata.runtime import write_aside
 
 TRAINING_ROWS = 32_768

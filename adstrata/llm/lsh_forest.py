@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from adstrata.llm import classes
 from adstrata.llm.batches import Texts, map_texts, portions, ranges
-from adstrata.llm.frames import WORD, attach, lookup_table, unused_name, whole_text
+from adstrata.llm.frames import WORD, attach, unused_name, whole_text
 from adstrata.llm.shingles import LABEL, ShingleSets, min_hash_labels
+from adstrata.operators.joins import lookup_table
 from adstrata.runtime import write_aside
 
 BLOCK_TEXTS = 1024

@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adstrata.llm.frames import WORD, attach, lookup_table, uniform_draw
-from adstrata.operators.joins import lookup_side
+from adstrata.llm.frames import WORD, attach, uniform_draw
+from adstrata.operators.joins import lookup_side, lookup_table, store_measured
 from adstrata.operators.ranking import with_positions
 from adstrata.runtime import store_observing, write_aside
 
@@ -69,8 +69,8 @@ def mix_sources(
     sized = write_aside(docs.select("source", size.alias("size"), draw.alias("draw")))
     histogram = write_aside(sized.groupBy("source", "size").count().hint("rebalance"))
     targets = _with_targets(histogram, weights, budget_share, max_copies)
-    tilts, source_count = _solve_dual(histogram, targets, max_copies)
-    plan = _rounding_plan(attach(sized, lookup_side(tilts, source_count), source=F.col("source")), max_copies)
+    tilts, source_rows = _solve_dual(histogram, targets, max_copies)
+    plan = _rounding_plan(attach(sized, lookup_side(tilts, source_rows), source=F.col("source")), max_copies)
 
     planned = attach(docs.withColumn("size", size), lookup_table(plan), source=F.col("source"))
     rounding = F.col("copies")
@@ -118,7 +118,7 @@ def _with_targets(histogram: DataFrame, weights: DataFrame, budget_share: float,
 
 
 def _solve_dual(histogram: DataFrame, sources: DataFrame, max_copies: int) -> tuple[DataFrame, int]:
-    """Each source's ``tilt``, and the number of sources. A step that leaves its bracket halves that instead."""
+    """Each source's ``tilt``, and their size for `lookup_side`. A step that leaves its bracket halves that instead."""
     bounded = F.when(F.col("target") <= 0, -_STEEP).when(F.col("target") >= max_copies * F.col("source_size"), _STEEP)
 
     def even_tilt(size: Column | str) -> Column:
@@ -126,15 +126,13 @@ def _solve_dual(histogram: DataFrame, sources: DataFrame, max_copies: int) -> tu
         return bounded.otherwise(F.try_divide(F.log(F.try_divide("target", "source_size")), size))
 
     facts = ("source", "source_size", "target")
-    state, source_count = store_observing(
+    state, source_rows = store_measured(
         sources.select(
             *facts,
             even_tilt(2 * F.col("source_size") / F.col("documents")).alias("tilt"),
             F.least(even_tilt("shortest"), even_tilt("longest")).alias("low"),
             F.greatest(even_tilt("shortest"), even_tilt("longest")).alias("high"),
-        ),
-        "count(*)",
-        write_aside,
+        )
     )
     rate, tilt, low, high = _rate(F.col("tilt"), max_copies), F.col("tilt"), F.col("low"), F.col("high")
     tokens = rate * F.col("size") * F.col("count")
@@ -145,7 +143,7 @@ def _solve_dual(histogram: DataFrame, sources: DataFrame, max_copies: int) -> tu
     next_tilt = F.when((newton > low) & (newton < high), newton).otherwise(F.signum(high) * F.sqrt(low * high))
     for _ in range(MAX_NEWTON_STEPS):
         stepped = (
-            attach(histogram, lookup_side(state, source_count), source=F.col("source"))
+            attach(histogram, lookup_side(state, source_rows), source=F.col("source"))
             .groupBy(*facts, "tilt", "low", "high")
             .agg(gradient.alias("gradient"), curvature.alias("curvature"))
             .withColumn("low", F.greatest(low, F.when(F.col("gradient") < 0, tilt)))
@@ -156,7 +154,7 @@ def _solve_dual(histogram: DataFrame, sources: DataFrame, max_copies: int) -> tu
         state, still_open = store_observing(stepped, "count_if(is_open)", write_aside)
         if not still_open:
             break
-    return state.select(*facts, "tilt"), source_count
+    return state.select(*facts, "tilt"), source_rows
 
 
 def _exact_sum(values: Column) -> Column:

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.vectors import constant
 from adstrata.llm.batches import Texts, list_column, map_texts, offsets_of, ranges, struct_column
-from adstrata.llm.frames import attach, lookup_table, unused_name
+from adstrata.llm.frames import attach, unused_name
 from adstrata.llm.tokens import ENCODED_BYTES, ID_TYPE, Encoder
-from adstrata.operators.joins import lookup_side
+from adstrata.operators.joins import lookup_side, lookup_table
 from adstrata.runtime import small_frame, write_aside
 
 CAPACITY = 1024

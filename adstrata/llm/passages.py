@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from adstrata.llm.anchors import FRAGMENT_SCHEMA, Routing, related_runs, shared_fragments
 from adstrata.llm.batches import Texts, changes, limit_batches, ranges
-from adstrata.llm.frames import attach, lookup_table, whole_text
+from adstrata.llm.frames import attach, whole_text
 from adstrata.llm.run_index import RunIndex
+from adstrata.operators.joins import lookup_table
 from adstrata.runtime import store_observing, task_slots, write_aside
 
 BLOCK_BYTES = 4 << 20

@@ -24,8 +24,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from adstrata.llm.batches import BATCH_BYTES, limit_batches, offsets_of
-from adstrata.llm.frames import attach, lookup_table, whole_text
+from adstrata.llm.frames import attach, whole_text
 from adstrata.llm.warc_members import GZIP_FORMAT, MEMBER_SCHEMA, read_members
+from adstrata.operators.joins import lookup_table
 from adstrata.sources import files
 
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from adstrata.llm import classes, frames, lsh_forest, queries
+from adstrata.llm import classes, lsh_forest, queries
 from adstrata.llm.lsh_forest import Forest, drop_near_duplicates, jaccard_classes
 from tests.llm.corpora import bag, classes_of, documents, edited, prose, rows_of, words_of
 
@@ -32,7 +32,7 @@ def test_query_equals_all_pairs(spark, corpus):
 
 def test_large_groups_are_counted_exactly_across_tiles(spark, monkeypatch, inputs_of):
     cliques = inputs_of(classes, "clique_tallies")
-    monkeypatch.setattr(frames, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr("adstrata.operators.joins.MAX_BROADCAST_ROWS", -1)
     base, chained = prose("hot", 150), [prose("chain", 200)]
     for step in range(30):
         chained.append(edited(chained[-1], step, 3))
