@@ -6,7 +6,7 @@ its constraint in the convex dual. The dual's gradient is the tokens taken less
 diagonal, so each Newton step is one aggregation, for any number of sources. A document that brings more tokens
 moves its source further, so long documents are tilted most.
 
-The documents themselves are never shuffled unless there are too many sources to broadcast.
+Of the documents themselves, only much-repeated rows are shuffled, unless there are too many sources to broadcast.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adstrata.llm.frames import WORD, attach, uniform_draw
+from adstrata.llm.frames import WORD, attach, uniform_draw, unused_name
 from adstrata.operators.joins import lookup_side, lookup_table, store_measured
 from adstrata.operators.ranking import with_positions
 from adstrata.runtime import store_observing, write_aside
@@ -27,6 +27,8 @@ MAX_NEWTON_STEPS = 60
 # Documents of about one size are dealt into this many lots, which the rounding corrects as a whole.
 _LOTS = 256
 _CORRECTIONS = ("coarse", "fine")
+# Repeated rows that hold more than this share of their source are rounded one by one.
+_HEAVY_SHARE = 1e-3
 # A tilt so steep that even a document of one token reaches its bound.
 _STEEP = 1000.0
 
@@ -60,26 +62,35 @@ def mix_sources(
 
     Adds ``size``, the source's ``source_size`` and ``target``, the document's ``rate``, and ``copies``: the rate
     rounded up or down by a hash of doc_id and text. A document of size 0 costs nothing and is taken once. Repeated
-    rows each count, and are rounded alike. The same rows and seed give the same mix, however they are partitioned.
+    rows each count, and are rounded alike unless they hold over a thousandth of their source. The same rows and
+    seed give the same mix, however they are partitioned.
     """
     if max_copies < 1 or budget_share < 0:
         raise ValueError("a mix needs max_copies of at least 1 and a budget that is not negative")
     size = F.coalesce(word_count() if size is None else size, F.lit(0)).cast("bigint")
-    draw = uniform_draw(seed, "doc_id", "text")
-    sized = write_aside(docs.select("source", size.alias("size"), draw.alias("draw")))
+    draw_name = unused_name(docs)
+    drawn, draw = docs.withColumns({"size": size, draw_name: uniform_draw(seed, "doc_id", "text")}), F.col(draw_name)
+    sized = write_aside(drawn.select("source", "size", draw_name))
     histogram = write_aside(sized.groupBy("source", "size").count().hint("rebalance"))
     targets = _with_targets(histogram, weights, budget_share, max_copies)
     tilts, source_rows = _solve_dual(histogram, targets, max_copies)
-    plan = _rounding_plan(attach(sized, lookup_side(tilts, source_rows), source=F.col("source")), max_copies)
 
-    planned = attach(docs.withColumn("size", size), lookup_table(plan), source=F.col("source"))
+    heavy, heavy_rows = store_measured(_heavy_draws(sized, targets, draw_name))
+    if heavy_rows:
+        heavy = lookup_side(heavy, heavy_rows)
+        spread = _spread_draws(drawn.join(heavy, draw_name, "left_semi"), draw_name)
+        drawn = drawn.join(heavy, draw_name, "left_anti").union(spread)
+        sized = sized.join(heavy, draw_name, "left_anti").unionByName(spread.select(sized.columns))
+    tilted = attach(sized.withColumnRenamed(draw_name, "draw"), lookup_side(tilts, source_rows), source=F.col("source"))
+
+    planned = attach(drawn, lookup_table(_rounding_plan(tilted, max_copies)), source=F.col("source"))
     rounding = F.col("copies")
     rate = _rate(rounding["tilt"], max_copies)
     copies = F.floor(rate + draw)
     for correction in (rounding[name] for name in _CORRECTIONS):
         corrected = F.when(correction["upward"], F.ceil(rate)).otherwise(F.floor(rate))
         copies = F.when(_lot(draw) <= correction["last_lot"], corrected).otherwise(copies)
-    return planned.withColumns({"copies": copies, "rate": rate})
+    return planned.withColumns({"copies": copies, "rate": rate}).drop(draw_name)
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, **options: float) -> DataFrame:
@@ -97,6 +108,21 @@ def _lot(draw: Column) -> Column:
     return F.floor(F.log2(F.col("size") + 1)) * _LOTS + F.pmod(F.xxhash64(draw), F.lit(_LOTS))
 
 
+def _heavy_draws(sized: DataFrame, sources: DataFrame, draw_name: str) -> DataFrame:
+    """The draws that so many rows share that rounding them alike would upset a source; under 1,000 for each."""
+    repeated = sized.groupBy("source", "size", draw_name).count().where("count > 1")
+    weighed = attach(repeated, sources.select("source", "source_size"), source=F.col("source"))
+    return weighed.where(f"count * size > {_HEAVY_SHARE} * source_size").select(draw_name).distinct()
+
+
+def _spread_draws(repeated: DataFrame, draw_name: str) -> DataFrame:
+    """Space the rows that share a draw evenly over [0, 1). ``tie`` lets equal rows be numbered in many tasks."""
+    rows = repeated.select(F.struct("*").alias("row"), draw_name, F.monotonically_increasing_id().alias("tie"))
+    numbered = with_positions(rows, [F.xxhash64(F.col("row").cast("string")), "tie"], [draw_name])
+    own_draw = (F.col(draw_name) + F.col("position") / F.col("total")) % 1
+    return numbered.select(F.col("row").withField(draw_name, own_draw).alias("row")).select("row.*")
+
+
 def _with_targets(histogram: DataFrame, weights: DataFrame, budget_share: float, max_copies: int) -> DataFrame:
     """One row per source, with its sizes and ``target``. The tokens per weight rise until the budget is spent."""
     totals = histogram.groupBy("source").agg(

@@ -64,3 +64,19 @@ def test_own_weights_and_budget_hold_and_partitioning_does_not_matter(spark, ske
     documents = mixed_documents(skewed.repartition(13), weights, budget_share=0.2, max_copies=4)
     assert documents.dtypes == skewed.dtypes
     assert bag(documents, "doc_id") == +Counter({(row.doc_id,): row.copies for row in mix.collect()})
+
+
+@pytest.mark.parametrize("rows_per_slice", [1, 50_000])
+def test_a_row_that_fills_its_source_is_rounded_copy_by_copy(spark, monkeypatch, rows_per_slice):
+    monkeypatch.setattr("adstrata.operators.ranking.ROWS_PER_SLICE", rows_per_slice)
+    docs = spark.range(3000).selectExpr(
+        "if(id % 3 = 0, 0, id) AS doc_id",
+        "'four words a text' AS text",
+        "if(id % 3 = 0, 'repeated', NULL) AS source",
+        "map('half', id % 2) AS `extra.column`",
+    )
+    weights = spark.createDataFrame([("repeated", 1), (None, 1)], "source string, weight int")
+    mixes = [mix_sources(dealt, weights).where("doc_id = 0") for dealt in (docs, docs.repartition(5))]
+    first, second = (bag(mix, "copies", F.col("`extra.column`")["half"]) for mix in mixes)
+    assert mixes[0].columns[:4] == docs.columns and first == second
+    assert Counter(copies for copies, _ in first.elements()) == {1: 500, 2: 500}
