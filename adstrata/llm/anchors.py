@@ -11,6 +11,7 @@ text. The most frequent anchor therefore costs one record per block.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -21,11 +22,15 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.arrays import merge_labels
 from adstrata.llm.batches import Spans, Texts, chain, changes, octets, owners_of, ranges, slide, stir
+from adstrata.operators.joins import lookup_table
+from adstrata.operators.ranking import with_positions
+from adstrata.runtime import store_observing, task_slots, write_aside
 
 # A fragment is an excerpt from byte ``start`` on; ``variant`` tells apart different texts with one doc_id.
 FRAGMENT_SCHEMA = "doc_id bigint, variant bigint, start bigint, data binary"
 
 _PARCEL_SCHEMA = "block bigint, bucket bigint, records binary"
+_SIGHTINGS_SCHEMA = f"{_PARCEL_SCHEMA}, first_doc_id bigint"
 _SIGHTING = np.dtype([("anchor", "<u4"), ("piece", "<u2"), ("shared", "?")])
 _VERDICT = np.dtype([("anchor", "<u4"), ("owner", "<i8")])
 _HASHED_AT_ONCE = 1 << 15
@@ -33,23 +38,49 @@ _HASHED_AT_ONCE = 1 << 15
 
 @dataclass(frozen=True)
 class Routing:
-    """The window and anchor widths in bytes, the windows in a piece, and the number of blocks and of buckets."""
+    """The window and anchor widths in bytes, the windows in a piece, and the number of buckets for anchors."""
 
     window: int
     anchor: int
     piece: int
-    blocks: int
+    buckets: int
     seed: int
 
 
+def in_blocks(fragments: DataFrame, width: int, block_bytes: int) -> tuple[DataFrame, int]:
+    """Deal fragments out to a ``block`` each, and tell how many blocks of about ``block_bytes`` they would fill.
+
+    A doc_id either lies wholly in one block or, if it has more text than that, gets several blocks to itself. Its
+    repeated fragments are then merged, and its long ones are cut so that every window lies in one cut.
+    """
+    sizes = fragments.groupBy("doc_id").agg(F.sum(F.length("data")).alias("size"))
+    heavy, size = store_observing(sizes, "sum(size)", lambda every: write_aside(every.where(f"size > {block_bytes}")))
+    blocks = max(math.ceil(size / block_bytes), task_slots(fragments))
+    dealt = fragments.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)))
+    if heavy.isEmpty():
+        return dealt, blocks
+
+    needs = heavy.selectExpr("doc_id", f"ceil(size / {block_bytes}) AS parts")
+    places, stride = lookup_table(with_positions(needs, ["doc_id"], weight="parts")), block_bytes // 8
+    cuts = (
+        fragments.join(places, "doc_id")
+        .distinct()
+        .withColumn("skipped", F.expr(f"explode(sequence(0, length(data) - {width}, {stride}))"))
+        .withColumn("data", F.expr(f"substring(data, skipped + 1, {stride + width - 1})"))
+        .withColumn("start", F.expr("start + skipped"))
+        .withColumn("block", F.expr(f"{blocks} + position + pmod(xxhash64(variant, start), parts)"))
+    )
+    return dealt.join(places, "doc_id", "left_anti").union(cuts.select(dealt.columns)), blocks
+
+
 def shared_fragments(fragments: DataFrame, routing: Routing) -> DataFrame:
     """The parts of the fragments that may recur in another document, each with its ``owner``.
 
     Every window that two documents share lies in a part, and equal windows lie in parts with the same owner.
-    The given fragments must be at least a window long.
+    The given fragments must be at least a window long, and dealt out by `in_blocks`.
     """
-    blocks = fragments.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(routing.blocks))).groupBy("block")
-    sightings = blocks.applyInArrow(lambda block: _sight(block, routing), _PARCEL_SCHEMA)
+    blocks = fragments.groupBy("block")
+    sightings = blocks.applyInArrow(lambda block: _sight(block, routing), _SIGHTINGS_SCHEMA)
     verdicts = sightings.groupBy("bucket").applyInArrow(_judge, _PARCEL_SCHEMA)
     return blocks.cogroup(verdicts.groupBy("block")).applyInArrow(
         lambda block, parcels: _cut(block, parcels, routing), f"{FRAGMENT_SCHEMA}, owner bigint"
@@ -114,7 +145,7 @@ def _stretches(texts: Texts, routing: Routing) -> _Stretches:
         anchors.append(stir(least[opens]))
     starts, anchors = np.concatenate(starts), np.concatenate(anchors)
 
-    keys = ((anchors >> 32) % routing.blocks << 32 | anchors & 0xFFFFFFFF).view(np.int64)
+    keys = ((anchors >> 32) % routing.buckets << 32 | anchors & 0xFFFFFFFF).view(np.int64)
     pieces = np.searchsorted(piece_starts, starts, "right") - 1
     real = starts < piece_ends[pieces]
     return _Stretches(starts[real], np.append(starts[1:], total)[real], keys[real], pieces[real], rows[pieces[real]])
@@ -128,9 +159,11 @@ def _parcels(addresses: np.ndarray, layout: np.dtype, *fields: np.ndarray) -> tu
     return addresses[firsts], packed.column()
 
 
-def _unpack(parcels: pa.Table, layout: np.dtype, sender: str) -> tuple[np.ndarray, np.ndarray]:
+def _unpack(parcels: pa.Table, layout: np.dtype, *labels: str) -> tuple[np.ndarray, ...]:
+    """All records, and for each the values that its parcel has in some columns."""
     packed = Texts.of(parcels["records"])
-    return packed.data.view(layout), np.repeat(parcels[sender].to_numpy(), packed.lengths // layout.itemsize)
+    counts = packed.lengths // layout.itemsize
+    return packed.data.view(layout), *(np.repeat(parcels[label].to_numpy(), counts) for label in labels)
 
 
 def _sight(block: pa.Table, routing: Routing) -> pa.Table:
@@ -143,18 +176,23 @@ def _sight(block: pa.Table, routing: Routing) -> pa.Table:
     keys, documents = stretches.keys[first], block["doc_id"].to_numpy()[stretches.rows]
     shared = documents[first] != documents[last]
     buckets, records = _parcels(keys >> 32, _SIGHTING, keys, stretches.pieces[first], shared)
-    return pa.table({"block": pa.repeat(block["block"][0], len(buckets)), "bucket": buckets, "records": records})
+    number, first_doc_id = (pa.repeat(block[name][0], len(buckets)) for name in ("block", "doc_id"))
+    return pa.table({"block": number, "bucket": buckets, "records": records, "first_doc_id": first_doc_id})
 
 
 def _judge(parcels: pa.Table) -> pa.Table:
-    """Tell each block which of its anchors in this bucket are shared, and their owners."""
-    sightings, blocks = _unpack(parcels, _SIGHTING, "block")
+    """Tell each block which of its anchors in this bucket are shared, and their owners.
+
+    Blocks with the same ``first_doc_id`` hold that document alone, so what only they have is not shared.
+    """
+    sightings, blocks, senders = _unpack(parcels, _SIGHTING, "block", "first_doc_id")
     by_anchor = sightings["anchor"].argsort()
-    sightings, blocks = sightings.take(by_anchor), blocks[by_anchor]
+    sightings, blocks, senders = sightings.take(by_anchor), blocks[by_anchor], senders[by_anchor]
     firsts = np.flatnonzero(changes(sightings["anchor"]))
     counts = np.diff(firsts, append=len(sightings))
     owners = np.repeat(np.minimum.reduceat(blocks << 16 | sightings["piece"], firsts), counts)
-    shared = np.flatnonzero(np.repeat(counts > 1, counts) | sightings["shared"])
+    has_several = np.minimum.reduceat(senders, firsts) < np.maximum.reduceat(senders, firsts)
+    shared = np.flatnonzero(np.repeat(has_several, counts) | sightings["shared"])
     shared = shared[blocks[shared].argsort()]
     blocks, records = _parcels(blocks[shared], _VERDICT, sightings["anchor"][shared], owners[shared])
     return pa.table({"block": blocks, "bucket": pa.repeat(parcels["bucket"][0], len(blocks)), "records": records})

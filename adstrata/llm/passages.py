@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adstrata.llm.anchors import FRAGMENT_SCHEMA, Routing, related_runs, shared_fragments
+from adstrata.llm.anchors import FRAGMENT_SCHEMA, Routing, in_blocks, related_runs, shared_fragments
 from adstrata.llm.batches import Texts, changes, limit_batches, ranges
 from adstrata.llm.frames import attach, whole_text
 from adstrata.llm.run_index import RunIndex
@@ -39,7 +39,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes:
 
     Strings are judged on the input, overlaps count, and no match crosses documents. Repeats within a document,
     or between rows with one doc_id, remove nothing. A row with a null doc_id neither loses nor removes anything.
-    A task holds about ``block_bytes`` of text, or all text of one doc_id if that is more.
+    The search holds about ``block_bytes`` of text in a task, however long a text or frequent a doc_id is.
     """
     if min_bytes < _SHORTEST_ANCHOR or block_bytes < 64 * min_bytes:
         raise ValueError(f"passages need at least {_SHORTEST_ANCHOR} bytes, and blocks 64 times their length")
@@ -57,16 +57,16 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50, block_bytes:
 def _repeats(fragments: DataFrame, width: int, block_bytes: int) -> DataFrame:
     """Spans (doc_id, variant, start, end), which may overlap, that cover exactly the repeated windows."""
     found, anchor = [], max(_SHORTEST_ANCHOR, width * 16 // 25)
-    size = fragments.agg(F.sum(F.length("data"))).first()[0] or 0
-    while size or not found:
-        blocks = max(math.ceil(size / block_bytes), task_slots(fragments))
+    while True:
+        dealt, blocks = in_blocks(fragments, width, block_bytes)
         routing = Routing(width, anchor, block_bytes // 64, blocks, seed=len(found))
-        shared, size = _stored(shared_fragments(fragments, routing))
+        shared, size = _stored(shared_fragments(dealt, routing))
         shards = _in_shards(shared, size, block_bytes // 2, routing.seed).groupBy("shard")
         results, size = _stored(shards.applyInArrow(lambda rows: _match(rows, width), f"{FRAGMENT_SCHEMA}, end bigint"))
         found.append(results.where("data IS NULL").drop("data"))
+        if not size:
+            return reduce(DataFrame.unionByName, found)
         fragments, anchor = results.where("data IS NOT NULL").drop("end"), width
-    return reduce(DataFrame.unionByName, found)
 
 
 def _stored(fragments: DataFrame) -> tuple[DataFrame, int]:
@@ -85,7 +85,7 @@ def _in_shards(fragments: DataFrame, size: int, shard_bytes: int, seed: int) ->
     shards = max(math.ceil(size / shard_bytes), task_slots(fragments))
     needed = fragments.groupBy("owner").agg(F.expr(f"ceil(2 * sum(length(data)) / {shard_bytes}) AS parts"))
     salted = fragments.join(lookup_table(needed.where("parts > 1")), "owner", "left").fillna({"parts": 1})
-    part = F.pmod(F.xxhash64("doc_id", "start", F.lit(seed)), "parts")
+    part = F.pmod(F.xxhash64("doc_id", "variant", "start", F.lit(seed)), "parts")
     sharded = salted.withColumn("shard", F.pmod(F.xxhash64("owner", part), F.lit(shards)).cast("int"))
     # Matching is much work on few bytes, so adaptive execution, which goes by bytes, must not merge these tasks.
     partitions = int(fragments.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -10,8 +10,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from adstrata.llm import queries
+from adstrata.llm import passages, queries
 from adstrata.llm.batches import Texts
 from adstrata.llm.passages import remove_repeated_passages
 from adstrata.llm.run_index import RunIndex
@@ -56,6 +57,18 @@ def test_groups_larger_than_a_task_are_split_without_loss(spark):
     assert_exact(spark, texts, 50, block_bytes=20_000)
 
 
+def test_long_texts_and_a_hot_doc_id_are_spread_over_blocks(spark, inputs_of):
+    dealt, book, block_bytes = inputs_of(passages, "shared_fragments"), prose("book", 20_000), 16_000
+    rows = [(1, book[5000:9000]), (2, book), (3, f"{prose(0, 50, 'de')} {book[30_000:]}")]
+    rows += [(4, f"{prose('own', 12)} {prose(seed, 60, 'el')} {book[seed * 70 :][:60]}") for seed in range(200)]
+    rows += [(5, book[:1000])] * 150 + [(6, prose("own", 30))]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string"), 50, block_bytes)
+    results = Counter((row.doc_id, tuple(map(tuple, row.removed_spans)), row.kept_bytes) for row in found.collect())
+    assert results == Counter((doc_id, spans, kept) for doc_id, _, spans, kept in by_dictionary(*zip(*rows)))
+    sizes = dealt[0].groupBy("block").agg(F.sum(F.length("data"))).collect()
+    assert max(size for _, size in sizes) < 3 * block_bytes < len(book) / 2
+
+
 def test_matches_of_just_the_width_count_and_do_not_cross_documents(spark):
     draw = random.Random(1)
     texts = ["".join(draw.choices("abé", k=draw.randrange(120))) for _ in range(150)]
