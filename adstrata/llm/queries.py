@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adstrata.llm import language, mixing, packing, quality, secret_scan, warc
+from adstrata.llm import filter_audit, language, mixing, packing, quality, secret_scan, warc
 from adstrata.llm.embedding_duplicates import embedding_classes
 from adstrata.llm.frames import read_table, whole_text
 from adstrata.llm.lsh_forest import jaccard_classes
@@ -124,3 +124,11 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
         "n_tokens",
         (F.col("n_tokens") > packing.CAPACITY).alias("over_limit"),
     )
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What four text filters and the removal of exact copies take from each language, in each of their 120 orders."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    judged = filter_audit.judge_documents(docs, filter_audit.default_filters(), part="lang", copy_filter="E")
+    marked = filter_audit.with_marks(judged, labels, {"good": F.col("quality") == 1, "toxic": F.col("toxic") == 1})
+    return filter_audit.audit_orders(filter_audit.build_postings(marked))
