@@ -32,7 +32,9 @@ TASK_BYTES = 64 << 20
 _BYTE_ORDER_MARK = "\ufeff"
 _HEAD_BYTES = 200
 _IS_REJECTED = "unclosed OR field_count > header_fields"
-_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
+# Outside quotes, from_csv takes this code point for the end of the line.
+_PARSER_LINE_END = "\uffff"
+_FIELD = r',((?:"(?:[^"]++|"")*+")?[^,]*+)'
 _WANTED = {source: schema.names for source, schema in REPORT_SOURCES.items()}
 
 
@@ -76,17 +78,17 @@ class Export(NamedTuple):
     @classmethod
     def _of_records(cls, cut: DataFrame, source: Column | None = None) -> Export:
         """Take each file's first record for its header, and hand that to the file's other records."""
-        first = F.min(F.when(F.col("number") == 0, F.struct("part", "record"))).alias("head")
-        heads = cut.where("number IS NULL OR number = 0").groupBy("file", "source_name").agg(first)
+        first = F.min(F.when(F.isnotnull("record"), F.struct("place", "record"))).alias("head")
+        heads = cut.where("may_be_first").groupBy("file", "source_name").agg(first)
         named = heads if source is None else heads.withColumn("source_name", source)
         heads, size = store_observing(
             _with_header(named, F.col("head.record")), f"sum(octet_length(string(file)) + {_HEAD_BYTES})"
         )
-        per_file = heads.selectExpr("file", "source_name", "header_fields", "places", "head.part AS head_part")
+        per_file = heads.selectExpr("file", "source_name", "header_fields", "places", "head.place AS head_place")
         # Both sides are stored, so that beyond the broadcast adaptive execution splits the key of a large file.
         strategy = "broadcast" if size <= joins.MAX_BROADCAST_BYTES else "merge"
         records = cut.where("record IS NOT NULL").drop("source_name").join(per_file.hint(strategy), "file")
-        after_header = records.where("part > head_part OR number > 0").drop("part", "number", "head_part")
+        after_header = records.where("place > head_place").drop("place", "may_be_first", "head_place")
         return cls(heads.select("file", "source_name", "header"), after_header)
 
     def layouts(self) -> dict[str, SourceLayout]:
@@ -105,7 +107,7 @@ class Export(NamedTuple):
     def accepted(self, source: str, width: int) -> DataFrame:
         """A source's records under its declared schema, with their ``file``. Absent fields are null."""
         # Padding narrower files to one width keeps the parser off its slow path for malformed input.
-        padded = F.expr(f"concat(record, repeat(',', {width} + 1 - header_fields))")
+        padded = F.concat(_shielded(F.col("record")), F.expr(f"repeat(',', {width} + 1 - header_fields)"))
         parsed = F.from_csv(padded, ", ".join(f"c{i} string" for i in range(width + 1)), CSV_DIALECT)
         null_words = ", ".join(f"'{word}'" for word in NULL_WORDS)
         picked = f"transform(places, i -> if(get(fields, i) IN ({null_words}), NULL, get(fields, i))) AS picked"
@@ -165,6 +167,21 @@ def _of_report(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("source_name").isin(list(REPORT_SOURCES)))
 
 
+def _fields(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
+
+
+def _shielded(record: Column) -> Column:
+    """Quote all fields of the rare record in which the parser would take text for a line's end or a file's start."""
+
+    def quoted(field: Column) -> Column:
+        in_quotes = F.concat(F.lit('"'), F.replace(field, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(field.startswith('"'), field).otherwise(in_quotes)
+
+    is_at_risk = record.contains(_PARSER_LINE_END) | record.startswith(_BYTE_ORDER_MARK)
+    return F.when(is_at_risk, F.array_join(F.transform(_fields(record), quoted), ",")).otherwise(record)
+
+
 def _with_header(files: DataFrame, record: Column) -> DataFrame:
     """Read each file's first record, if any. Names lose quotes and parentheses, and become snake case."""
 
@@ -172,7 +189,6 @@ def _with_header(files: DataFrame, record: Column) -> DataFrame:
         unquoted = F.replace(F.regexp_replace(name, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
         return ascii_lower(F.translate(unquoted, " ()", "_"))
 
-    names = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD))
     places = F.transform(_wanted(), lambda name: F.array_position("header", name).cast("int") - 1)
-    headed = files.withColumn("header", F.coalesce(F.transform(names, clean), F.array()))
+    headed = files.withColumn("header", F.coalesce(F.transform(_fields(record), clean), F.array()))
     return headed.withColumns({"header_fields": F.size("header"), "places": places})

@@ -1,18 +1,20 @@
 """Cutting CSV text into records, in parallel and by one rule, whether it comes as whole texts or as file splits.
 
-A quote opens a field only at the field's start; anywhere else it is text. A field may run over several lines if
-it closes properly, before a comma or a line's end, and the record has at most `MAX_RECORD_LINES`. Otherwise the
-line with the open quote is a record by itself, marked ``unclosed``, and reading goes on with the next line.
-
-A split is cut from its first line that certainly starts a record. Only the few lines before that one, and those
-of the unfinished record at the end of the split before, are brought together as a *seam*.
+A quote opens a field only at the field's start; anywhere else it is text. A field may run over any number of lines
+if it closes properly, before a comma or a line's end. Otherwise the line with the open quote is a record by itself,
+marked ``unclosed``, and reading goes on with the next line.
+
+A task that reads a *stretch* of lines from the middle of a file cannot know whether it starts inside a quoted field.
+So it reads the stretch both ways, and reports for each whether a field is still open at the end. A prefix scan over
+these reports, one row per stretch, then picks the reading that holds (after Ge and others, 2019). Only the lines of
+records that cross a border are shuffled, each record under a key of its own.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
+from collections import Counter
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +24,8 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.arrays import split_by
 from adstrata.functions.text import list_length
-from adstrata.runtime import materialize
-
-MAX_RECORD_LINES = 1_000
+from adstrata.operators.joins import lookup_table
+from adstrata.runtime import materialize, store_observing
 
 _INSIDE = '(?:[^"]|"")*'
 _FIELD = f'(?:"{_INSIDE}")?(?:[^",][^,]*)?'
@@ -34,137 +35,189 @@ _STAYS = f'{_INSIDE}(?:",{_OPENS})?'
 _CLOSES = f'{_INSIDE}"(?:\r|(?:,{_FIELD})*)'
 _QUOTED_FIELD = '"(?<![^,]")(?:[^"]++|"")*+"'
 
-# Records are numbered within parts, which are in file order. A row without a record holds lines for a seam.
-_CUT = "part bigint, number bigint, record binary, unclosed boolean, lines array<binary>"
-_NO_LINES = pa.array([], pa.binary())
+# Stands for the first line of a record that began before the stretch.
+_EARLIER = -1
+_RECORD_COLUMNS = ("file", "source_name", "place", "may_be_first", "record", "unclosed", "field_count")
+_SEGMENT = "place bigint, may_be_first boolean, record binary, has_return boolean, unclosed boolean"
+_READINGS = "stretch bigint, if_outside bigint, if_inside bigint, closes boolean"
 
 
 def cut_texts(texts: DataFrame, only_first: bool = False) -> DataFrame:
     """The stored records of whole files (``file``, ``source_name``, ``text``), spread evenly over tasks.
 
-    Columns: ``file``, ``source_name``, ``part``, ``number``, ``record``, ``unclosed`` and ``field_count``. Every
-    file also has a row with a null record. ``only_first`` keeps just the first record of each part.
+    Columns: ``file``, ``source_name``, ``record``, ``unclosed``, ``field_count`` and a ``place`` that grows through
+    the file. Every file also has a row with a null record. ``may_be_first`` marks a few records of each file, its
+    first among them, and ``only_first`` keeps just those.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
-            yield _cut_wholes(batch, pc.split_pattern(batch["text"], "\n"))
+            files = enumerate(pc.split_pattern(batch["text"], "\n"))
+            yield pa.concat_batches(_of_file(batch[row:], _Stretch(lines.values).records()) for row, lines in files)
 
-    wholes = texts.selectExpr("file", "source_name", "0L AS part", "binary(coalesce(text, '')) AS text")
-    records = wholes.mapInArrow(cut, _schema(texts))
-    return _stored(records if only_first else records.hint("rebalance"), only_first).drop("lines")
+    wholes = texts.selectExpr("file", "source_name", "binary(coalesce(text, '')) AS text")
+    records = _without_blanks(wholes.mapInArrow(cut, _schema(texts, _SEGMENT)))
+    wanted = records.where("may_be_first") if only_first else records.hint("rebalance")
+    return materialize(_decoded(wanted).select(*_RECORD_COLUMNS))
 
 
 def cut_splits(lines: DataFrame, only_first: bool = False) -> DataFrame:
     """Like `cut_texts`, for each ``line`` as the text source reads it, with the byte offset of its ``split``."""
     own_columns = lines.selectExpr("file", "source_name", "split", "binary(line) AS line")
-    inner = _stored(own_columns.mapInArrow(_cut_splits, _schema(lines)), only_first)
-
-    # The end of a split is an odd part, and begins a seam. Even parts go on with the latest seam.
-    edges = inner.where("record IS NULL").select("file", "source_name", "part", "lines")
-    latest_end = F.max(F.expr("if(part % 2 = 1, part, NULL)")).over(Window.partitionBy("file").orderBy("part"))
-    seams = (
-        edges.where("size(lines) > 0")
-        .join(edges.select("file", "part", latest_end.alias("seam")), ["file", "part"])
-        .groupBy("file", "source_name", "seam")
-        .agg(F.flatten(F.sort_array(F.collect_list(F.struct("part", "lines")))["lines"]).alias("lines"))
-        .withColumnRenamed("seam", "part")
-        .mapInArrow(lambda batches: (_cut_wholes(rows, rows["lines"]) for rows in filter(len, batches)), _schema(lines))
-    )
-    return inner.unionByName(_stored(seams, only_first)).drop("lines")
+    cut = _decoded(own_columns.mapInArrow(_cut_stretches, _schema(lines, f"{_SEGMENT}, {_READINGS}")))
+    stored, unsettled = store_observing(cut.where("may_be_first") if only_first else cut, "count(if_outside)")
+    if not unsettled:
+        return _without_blanks(stored).select(*_RECORD_COLUMNS)
 
+    first_line = f"""CASE WHEN place >= left_open THEN left_open WHEN carried_in IS NULL THEN if_outside
+                          WHEN if_inside = {_EARLIER} THEN carried_in ELSE if_inside END"""
+    crossings = lookup_table(_crossings(stored.where("record IS NULL")))
 
-def _schema(rows: DataFrame) -> str:
-    return f"file {rows.schema['file'].dataType.simpleString()}, source_name string, {_CUT}"
+    def placed(segments: DataFrame) -> DataFrame:
+        joined = segments.join(crossings, ["file", "stretch"], "left")
+        return joined.withColumn("first_line", F.when(F.isnotnull("record"), F.expr(first_line)))
 
+    whole = _without_blanks(placed(stored).where("first_line IS NULL")).select(*_RECORD_COLUMNS)
+    fragments = placed(cut if only_first else stored).where("first_line IS NOT NULL")
+    return whole.unionByName(materialize(_stitched(fragments)))
 
-def _stored(cut: DataFrame, only_first: bool) -> DataFrame:
-    wanted = cut.where("number IS NULL OR number = 0") if only_first else cut
-    repaired = wanted.withColumn("record", F.make_valid_utf8(F.col("record").cast("string")))
-    return materialize(repaired.withColumn("field_count", list_length(F.regexp_replace("record", _QUOTED_FIELD, ""))))
 
+def _crossings(reports: DataFrame) -> DataFrame:
+    """The stretches at whose borders a field is open, with the first line of its record.
 
-def _matching(lines: pa.Array, pattern: str) -> np.ndarray:
-    return pc.match_substring_regex(lines, f"^(?:{pattern})$").to_numpy(zero_copy_only=False)
+    That is ``carried_in`` at the start, and ``left_open`` at the end if the field goes on to close properly.
+    A stretch either sets the quote state whatever it was, keeps it, or flips it. So the state after it is the last
+    one that was set, flipped as often as has happened since.
+    """
+    forward = Window.partitionBy("file").orderBy("stretch")
+    later = Window.partitionBy("file").orderBy(F.desc("stretch")).rowsBetween(Window.unboundedPreceding, -1)
+    flips = F.count_if(F.expr("if_outside IS NOT NULL AND if_inside IS NULL")).over(forward)
+    set_to = F.expr("if(isnull(if_outside) = isnull(if_inside), int(if_outside IS NOT NULL) - flips, NULL)")
+    ends_inside = (F.zeroifnull(F.last(set_to, ignorenulls=True).over(forward)) + F.col("flips")) % 2 == 1
+    opened = F.when(F.lag("ends_inside").over(forward), F.col("if_inside")).otherwise(F.col("if_outside"))
+    return (
+        reports.withColumn("flips", flips)
+        .withColumn("ends_inside", ends_inside)
+        .withColumn("opened", opened)
+        .withColumn("open_record", F.when(F.col("ends_inside"), F.max("opened").over(forward)))
+        .withColumn("carried_in", F.lag("open_record").over(forward))
+        .withColumn("left_open", F.when(F.last("closes", ignorenulls=True).over(later), F.col("open_record")))
+        .where("carried_in IS NOT NULL OR left_open IS NOT NULL")
+        .select("file", "stretch", "carried_in", "left_open")
+    )
 
 
-def _join_lines(lines: pa.Array, more_may_follow: bool) -> tuple[pa.RecordBatch, pa.Array]:
-    """The records of lines that begin with one, and the last lines if it takes more to decide on them."""
-    starts, unclosed, decided = np.ones(len(lines), bool), np.zeros(len(lines), bool), len(lines)
-    openers = np.flatnonzero(_matching(lines, _OPENS))
-    if len(openers):
-        stops = np.append(np.flatnonzero(~_matching(lines, _STAYS)), len(lines))
-        stops = stops[np.searchsorted(stops, openers, "right")]
-        closes = _matching(lines.take(stops.clip(max=len(lines) - 1)), _CLOSES) & (stops < len(lines))
-        for opener, stop, is_closed in zip(openers, stops, closes):
-            is_short = stop - opener < MAX_RECORD_LINES
-            if not starts[opener]:
-                continue
-            if is_short and is_closed:
-                starts[opener + 1 : stop + 1] = False
-            elif is_short and stop == len(lines) and more_may_follow:
-                decided = opener
-                break
-            else:
-                unclosed[opener] = True
-    firsts = np.flatnonzero(starts[:decided])
-    records = pc.binary_join(pa.ListArray.from_arrays(np.append(firsts, decided).astype(np.int32), lines), b"\n")
-    records = pc.if_else(pc.ends_with(records, "\r"), pc.binary_slice(records, 0, -1), records)
-    found = pa.record_batch({"record": records, "unclosed": unclosed[firsts]})
-    return found.filter(pc.not_equal(records, b"")), lines[decided:]
-
-
-def _certain_start(lines: pa.Array) -> int | None:
-    """The first line that starts a record whatever came before these lines."""
-    opens, stays, closes = (_matching(lines, pattern) for pattern in (_OPENS, _STAYS, _CLOSES))
-    numbers = np.arange(len(lines))
-    out_of_reach = numbers - np.maximum.accumulate(np.where(opens, numbers, -1)) >= MAX_RECORD_LINES
-    follows_an_end = np.append(False, ~opens & ~stays)[:-1]
-    certain = np.flatnonzero((~stays & ~closes) | follows_an_end | out_of_reach)
-    return certain[0] if len(certain) else None
-
-
-def _rows(origin: pa.RecordBatch, part: int, content: pa.RecordBatch | pa.Array, earlier: int = 0) -> pa.RecordBatch:
-    """Rows of the file in the first row of ``origin``: one for each of some records, or one for some lines."""
-    if isinstance(content, pa.RecordBatch):
-        size = len(content)
-        own = [earlier + np.arange(size), *content.columns, pa.nulls(size, pa.list_(pa.binary()))]
-    else:
-        size, lines = 1, pa.ListArray.from_arrays([0, len(content)], content)
-        own = [*(pa.nulls(1, kind) for kind in ("int64", "binary", "bool")), lines]
-    shared = [pa.repeat(value, size) for value in (origin["file"][0], origin["source_name"][0], part)]
-    return pa.record_batch([*shared, *own], ["file", "source_name", "part", "number", "record", "unclosed", "lines"])
-
-
-def _cut_wholes(batch: pa.RecordBatch, texts: pa.ListArray) -> pa.RecordBatch:
-    """The records of stretches of lines that begin and end with whole records."""
-    return pa.concat_batches(
-        _rows(batch[row:], part, content)
-        for row, (part, lines) in enumerate(zip(batch["part"].to_pylist(), texts))
-        for content in (_join_lines(lines.values, more_may_follow=False)[0], _NO_LINES)
+def _stitched(fragments: DataFrame) -> DataFrame:
+    """Join the segments of each record, which share their ``first_line``."""
+    with_ending = F.expr(r"if(has_return, concat(record, '\r'), record) AS text")
+    text = F.array_join(F.sort_array(F.collect_list(F.struct("place", with_ending)))["text"], "\n")
+    records = fragments.groupBy("file", "source_name", "first_line").agg(
+        F.regexp_replace(text, r"\r\z", "").alias("record")
     )
+    marked = records.selectExpr("*", "first_line AS place", "true AS may_be_first", "false AS unclosed")
+    return _decoded(marked).select(*_RECORD_COLUMNS)
 
 
-def _cut_splits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = (
-        ((file, split), rows)
-        for batch in batches
-        for file, of_file in split_by(batch, "file")
-        for split, rows in split_by(of_file, "split")
-    )
-    for (_, split), run in groupby(pieces, itemgetter(0)):
-        yield from _cut_split(split, map(itemgetter(1), run))
-
-
-def _cut_split(split: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pending, has_start, count = _NO_LINES, split == 0, 0
-    for batch in batches:
-        pending = pa.concat_arrays([pending, batch["line"]])
-        if not has_start and (start := _certain_start(pending)) is not None:
-            yield _rows(batch, 2 * split, pending[:start])
-            pending, has_start = pending[start:], True
-        if has_start:
-            records, pending = _join_lines(pending, more_may_follow=True)
-            yield _rows(batch, 2 * split, records, count)
-            count += len(records)
-    yield _rows(batch, 2 * split + has_start, pending)
+def _schema(rows: DataFrame, columns: str) -> str:
+    return f"file {rows.schema['file'].dataType.simpleString()}, source_name string, {columns}"
+
+
+def _without_blanks(records: DataFrame) -> DataFrame:
+    return records.where("record IS NULL OR octet_length(record) > 0")
+
+
+def _decoded(cut: DataFrame) -> DataFrame:
+    repaired = cut.withColumn("record", F.make_valid_utf8(F.col("record").cast("string")))
+    return repaired.withColumn("field_count", list_length(F.regexp_replace("record", _QUOTED_FIELD, "")))
+
+
+def _of_file(origin: pa.RecordBatch, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows with the ``file`` and ``source_name`` of the first row of ``origin`` before them."""
+    shared = {name: pa.repeat(origin[name][0], len(rows)) for name in ("file", "source_name")}
+    return pa.record_batch(shared | dict(zip(rows.column_names, rows.columns)))
+
+
+def _cut_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch of each split is a stretch. A line takes a byte or more, so places never reach the next split's."""
+    lines_read = Counter()
+    for file, of_file in (piece for batch in batches for piece in split_by(batch, "file")):
+        for split, rows in split_by(of_file, "split"):
+            # A line that starts exactly at a border belongs to the split before it.
+            place = split + (split > 0) + lines_read[file, split]
+            lines_read[file, split] += len(rows)
+            yield _of_file(rows, _Stretch(rows["line"], place).segments())
+
+
+def _matching(lines: pa.Array, pattern: str) -> np.ndarray:
+    return pc.match_substring_regex(lines, f"^(?:{pattern})$").to_numpy(zero_copy_only=False)
+
+
+class _Reading(NamedTuple):
+    """The lines that start a record if no later stretch closes a field, and the first line of the open record."""
+
+    starts: np.ndarray
+    left_open: int | None
+
+
+class _Stretch:
+    """Consecutive lines of a file, the first of which has the given place."""
+
+    def __init__(self, lines: pa.Array, place: int = 0):
+        self.lines, self.place, self.opens = lines, place, _matching(lines, _OPENS)
+        # For every line that may open a field: the line where that would end, and whether it would end properly.
+        self.openers = np.flatnonzero(np.append(place > 0, self.opens)) + _EARLIER
+        self.stops = self.closes = self.openers
+        if len(self.openers):
+            stops = np.append(np.flatnonzero(~_matching(lines, _STAYS)), len(lines))
+            self.stops = stops[np.searchsorted(stops, self.openers, "right")]
+            self.closes = _matching(lines.take(self.stops.clip(max=len(lines) - 1)), _CLOSES)
+
+    def read(self, from_inside: bool) -> _Reading:
+        starts = np.ones(len(self.lines), bool)
+        for opener, stop, closes in zip(self.openers.tolist(), self.stops.tolist(), self.closes.tolist()):
+            if from_inside if opener == _EARLIER else starts[opener]:
+                if stop == len(starts):
+                    return _Reading(starts, opener)
+                starts[opener + 1 : stop + 1] = not closes
+        return _Reading(starts, None)
+
+    def records(self) -> pa.RecordBatch:
+        """The records of a stretch that is a whole file."""
+        return self._joined(np.flatnonzero(self.read(from_inside=False).starts))
+
+    def segments(self) -> pa.RecordBatch:
+        """The runs of lines that both readings keep together, and last the stretch's report.
+
+        ``if_outside`` and ``if_inside`` hold the first line of a segment's record, or null if it is all of that
+        record. In the report they hold the first line of the record that is left open. There, ``closes`` says
+        whether a field that is open at the start ends properly, and is null if it does not end here.
+        """
+        readings = {"if_outside": self.read(from_inside=False), "if_inside": self.read(from_inside=True)}
+        firsts = np.union1d([0], np.flatnonzero(readings["if_outside"].starts | readings["if_inside"].starts))
+        rows = self._joined(firsts).append_column("stretch", pa.repeat(self.place, len(firsts) + 1))
+        for name, (starts, left_open) in readings.items():
+            begins = starts[firsts]
+            lines = np.append(np.maximum.accumulate(np.where(begins, firsts, _EARLIER)), left_open or 0)
+            is_null = np.append(begins & np.append(begins[1:], True), left_open is None)
+            places = np.where(lines == _EARLIER, _EARLIER, self.place + lines)
+            rows = rows.append_column(name, pa.array(places, mask=is_null))
+        closes = bool(self.closes[0]) if self.place and self.stops[0] < len(self.lines) else None
+        return rows.append_column("closes", pa.repeat(pa.scalar(closes, pa.bool_()), len(rows)))
+
+    def _joined(self, firsts: np.ndarray) -> pa.RecordBatch:
+        """The lines from each of some first lines up to the next, and one more row that has a null record."""
+        bounds, is_last = np.append(firsts, [len(self.lines)] * 2), np.arange(len(firsts) + 1) == len(firsts)
+        runs = pa.ListArray.from_arrays(bounds.astype(np.int32), self.lines, mask=pa.array(is_last))
+        texts = pc.binary_join(runs, b"\n")
+        has_return = pc.ends_with(texts, "\r")
+        records = pc.if_else(has_return, pc.binary_slice(texts, 0, -1), texts)
+        first_filled = pc.index(pc.not_equal(records, b""), True).as_py()
+        return pa.record_batch(
+            {
+                "place": self.place + bounds[:-1],
+                "may_be_first": is_last | (np.arange(len(records)) == first_filled),
+                "record": records,
+                "has_return": has_return,
+                "unclosed": np.append(self.opens[firsts], False) & (np.diff(bounds) == 1),
+            }
+        )

@@ -15,12 +15,11 @@ from adstrata.queries import loading
 from adstrata.runtime import small_frame
 from adstrata.schema import REPORT_SOURCES
 from adstrata.sources.csv_export import NULL_WORDS, Export, source_of
-from adstrata.sources.csv_records import MAX_RECORD_LINES
 from adstrata.sources.store import TableStore
 
 AWKWARD_FIELDS = ["plain", "", " padded ", "a,b", 'say "hi"', '"', '""', "line\nbreak"]
 AWKWARD_FIELDS += ["crlf\r\nbreak", "\n\n", "back\\", '\\"']
-AWKWARD_FIELDS += ["N/A", " N/A", "null", "#comment", "東京", 'x",\n"y', "\t", "'"]
+AWKWARD_FIELDS += ["N/A", " N/A", "null", "#comment", "東京", 'x",\n"y', "\t", "'", "x\uffffy", '\uffff,"']
 
 
 def read_with_python(text: str):
@@ -101,15 +100,54 @@ def test_stray_quotes_and_bad_bytes_cost_no_record(load_weekly):
 
 
 def test_an_unclosed_quote_rejects_its_own_line_only(load_weekly):
-    plain = [f"r{number},name,{number}" for number in range(MAX_RECORD_LINES)]
-    unclosed = ['a,"closed too late,1', 'c,"closed wrongly,3', 'f,"never closed,6']
-    lines = [unclosed[0], *plain, 'b,5",2', unclosed[1], 'd,"x, y",4', 'e,"Big" Deal,5', unclosed[2], "g,last,7"]
+    plain = [f"r{number},name,{number}" for number in range(1_000)]
+    unclosed = ['a,"closed wrongly much later,1', 'c,"closed wrongly,3', 'f,"never closed,6']
+    lines = [unclosed[0], *plain, 'b,5" wide,2', unclosed[1], 'd,"x, y",4', 'e,"Big" Deal,5', unclosed[2], "g,last,7"]
     accepted, rejected = load_weekly(["\n".join(["Advertiser_ID,Advertiser_Name,Spend_USD", *lines]).encode()])
     assert sorted((row.record, row.reason) for row in rejected) == [(line, "unclosed quote") for line in unclosed]
     assert accepted.total() == len(lines) - len(unclosed)
     assert {("b", "2"), ("d", "4"), ("e", "5"), ("g", "7")} < {(row[0], row[-1]) for row in accepted}
 
 
+def written(rows, ending="\n") -> str:
+    out = io.StringIO(newline="")
+    csv.writer(out, lineterminator=ending).writerows([["Advertiser_ID", "Advertiser_Name", "Spend_USD"], *rows])
+    return out.getvalue()
+
+
+def test_fields_of_thousands_of_lines_and_every_code_point_load_unchanged(load_weekly):
+    lookalikes = "\n".join(f"l{number},inner,{number}" for number in range(5_000))
+    long_fields = [["a", lookalikes, "1"], ["b", '\r\n\n"",\n' * 900, "\n" * 2_000], ["c", "plain", "3"]]
+    # Read from the wrong state, these lines open the fields that they should close, and the reading never recovers.
+    mirrored = [[f"m{number}", ",\n,", ",\n" * (number % 3)] for number in range(400)] + [["\n"]] * 600
+    code_points = [chr(code) for code in (*range(0x300), *range(0x2000, 0x2070), *range(0xFE00, 0x10010))]
+    unquoted = [[f"{letter}a", f"x{letter}y", letter] for letter in code_points if letter != "\r"]
+    texts = [written(long_fields), written(long_fields, "\r\n"), written(mirrored), written(unquoted)]
+    accepted, rejected = load_weekly([text.encode() for text in texts])
+    assert accepted == Counter(row for text in texts for row in parse_with_python(text, "weekly_spend")[0])
+    assert accepted.total() == 6 + len(mirrored) + len(unquoted) and not rejected
+
+
+def test_splits_cut_broken_quoting_as_one_pass_does(spark, tmp_path):
+    draw, session = random.Random(0), spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 97)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
+    bits = ['"', '""', ',"', '",', ",", "a", "\n", "\n", "\r\n"]
+    texts = ["".join(draw.choices(bits, [draw.random() for _ in bits], k=500)) for _ in range(30)]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode())
+    whole = export_of(spark, [(number, "", text) for number, text in enumerate(texts)])
+    split = Export.from_folder(session, str(tmp_path))
+
+    def rows(frame, *columns):
+        number = F.regexp_extract(F.col("file").cast("string"), r"([0-9]+)(\.csv)?$", 1)
+        return Counter(frame.select(number, *columns).collect())
+
+    assert rows(split.records, "record", "unclosed") == rows(whole.records, "record", "unclosed")
+    headers, names = Export.from_folder(session, str(tmp_path), only_headers=True), F.to_json("header")
+    assert rows(headers.files, names) == rows(split.files, names) == rows(whole.files, names)
+
+
 def test_files_are_assigned_to_sources_by_name_or_folder(spark):
     sources = {
         "/d/ads-advertiser-geo-spend.csv": "advertiser_geo_spend",
