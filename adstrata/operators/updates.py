@@ -31,15 +31,16 @@ class AdMerge:
 
     def merged(self, ads: DataFrame) -> DataFrame:
         """The ads afterwards; ``update_id`` and ``reported_at`` are null on original rows."""
-        return self.updated.drop(ads).unionByName(self._winners(ads), allowMissingColumns=True)
+        return self.updated.drop(ads).unionByName(self.winners(self.updated.keep(ads)), allowMissingColumns=True)
 
     def touched_advertisers(self, ads: DataFrame) -> KeySet:
         """The advertisers that gain or lose an ad row."""
-        gaining, losing = self._winners(ads), self.updated.keep(ads)
-        return KeySet.of(gaining.unionByName(losing, allowMissingColumns=True), ADVERTISER)
+        losing = self.updated.keep(ads)
+        return KeySet.of(self.winners(losing).unionByName(losing, allowMissingColumns=True), ADVERTISER)
 
-    def _winners(self, ads: DataFrame) -> DataFrame:
-        versions = self.updated.keep(ads).unionByName(self.updates, allowMissingColumns=True)
+    def winners(self, replaced: DataFrame) -> DataFrame:
+        """The rows that take the place of the stored rows of the updated ads."""
+        versions = replaced.unionByName(self.updates, allowMissingColumns=True)
         return latest_versions(versions.where("update_id IS NOT NULL"))
 
 

@@ -15,14 +15,13 @@ AD_TABLE = "creative_stats"
 
 
 def apply_ad_updates(tables: TableStore, updates: DataFrame, target: TableStore | None = None) -> DataFrame:
-    """Merge updates into the loaded ad table, or into a copy in another store that shares its unaffected files.
+    """Merge updates into the loaded ad table, or into a copy in another store that shares its files.
 
-    Only the files that hold an updated ad are rewritten, and the earlier table stays in force until they all are.
+    Only the winning versions and the addresses of the rows that they replace are written, and the earlier table
+    stays in force until both are.
     """
     merge = AdMerge(updates)
-    return (target or tables).update(
-        AD_TABLE, lambda ads: merge.updated.keep(_with_ids(ads)), lambda ads: merge.merged(_with_ids(ads)), tables
-    )
+    return (target or tables).update(AD_TABLE, lambda ads: merge.updated.keep(_with_ids(ads)), merge.winners, tables)
 
 
 def refresh_stored_features(
@@ -38,9 +37,7 @@ def refresh_stored_features(
     ads = _with_ids(tables.read(AD_TABLE))
     touched = merge.touched_advertisers(ads)
     rebuilt = rebuilt_features(inputs._replace(creative_stats=merge.merged(ads)), touched, region)
-    stored = run.update(
-        FEATURE_TABLE, touched.keep, lambda rows: touched.drop(rows).unionByName(rebuilt, allowMissingColumns=True)
-    )
+    stored = run.update(FEATURE_TABLE, touched.keep, lambda _: rebuilt)
     unchanged = touched.drop(stored).withColumn("touched", F.lit(False))
     return unchanged.unionByName(touched.keep(stored).withColumn("touched", F.lit(True)))
 

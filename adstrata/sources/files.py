@@ -82,6 +82,15 @@ def write_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None
         stream.close()
 
 
+def publish_json(spark: SparkSession, path: str, document: dict[str, Any]) -> None:
+    """Like `write_json` for a new file, which appears complete or not at all."""
+    folder, name = path.rsplit("/", 1)
+    write_json(spark, f"{folder}/_{name}", document)
+    file_system, draft = _locate(spark, f"{folder}/_{name}")
+    if not file_system.rename(draft, _locate(spark, path)[1]):
+        raise OSError(f"could not publish {path}")
+
+
 def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
     """Read one small JSON document; ``None`` if it is absent or was only partly written."""
     file_system, location = _locate(spark, path)

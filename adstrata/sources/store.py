@@ -6,46 +6,81 @@ import hashlib
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from adstrata.runtime import in_parallel
+from adstrata.runtime import in_parallel, store_observing
 from adstrata.schema import INPUT_TABLES
 from adstrata.sources import files
 
+FIRST_LINEAGE = "first"
+# An update ends by compacting the table if it leaves more retractions than can be broadcast, or too many lists of them.
+MAX_RETRACTED_ROWS = 2_000_000
+MAX_RETRACTION_LISTS = 16
+# Compacting rewrites a file if at least this share of its rows is retracted.
+WORN_SHARE = 0.25
+
 _VERSION = re.compile(r"v([0-9]{8})\.json")
 _GLOB_CHARACTERS = re.compile(r"([\\*?\[\]{},])")
-_FILE = "_stored_file"
+_FILE, _ROW = _ADDRESS = ["_stored_file", "_stored_row"]
 
 
-class _Version(NamedTuple):
+@dataclass(frozen=True)
+class _Version:
     """The folders and files that make up a table, relative to the root where they lie under it.
 
-    ``lineage`` names the replacement that the version goes back to. ``batches`` holds the last batch that each
-    stream has appended. A table that was never written here has no ``schema`` of its own.
+    ``retractions`` are folders that list rows of the ``parts`` which no longer count, each with their number.
+    ``lineage`` stays the same as long as rows are only appended. ``batches`` holds the last batch that each stream
+    has written. A table that was never written here has no ``schema`` of its own.
     """
 
-    parts: list[str]
-    lineage: str
-    batches: dict[str, int]
-    schema: dict | None
+    parts: list[str] = field(default_factory=list)
+    lineage: str = FIRST_LINEAGE
+    batches: dict[str, int] = field(default_factory=dict)
+    schema: dict | None = None
+    retractions: dict[str, int] = field(default_factory=dict)
+    is_compaction: bool = False
+
+    def after(self, stream: str | None, batch: int) -> dict[str, int]:
+        return self.batches | ({stream: batch} if stream else {})
+
+
+class Feed(NamedTuple):
+    """A stream of rows. Two feeds of one ``lineage`` go on from each other; any other starts from the beginning."""
+
+    rows: DataFrame
+    lineage: str = FIRST_LINEAGE
+
+    def transform(self, step: Callable[..., DataFrame], *arguments) -> Feed:
+        return self._replace(rows=step(self.rows, *arguments))
+
+
+class Turnover(NamedTuple):
+    """The rows that a version stored and those that it took out, or ``None``. A row may be in both."""
+
+    stored: DataFrame | None
+    taken_out: DataFrame | None
 
 
 class TableStore:
     """Tables under one root folder.
 
-    A table starts as ``<name>.parquet`` or as nothing. Every change writes new files under ``<name>/`` and then a
-    small ``v<number>.json`` that lists the table's files. A write that stops halfway thus leaves the earlier table
-    in force, and no file is ever changed. One job at a time may write a table.
+    A table starts as ``<name>.parquet``, which is its version 0, or as nothing. Every change writes new files under
+    ``<name>/`` and then a small ``v<number>.json`` that lists the table's files. A write that stops halfway thus
+    leaves the earlier table in force, and no file is ever changed. One job at a time may write a table.
+
+    A writer that names a ``stream`` and a ``batch`` has that number committed with its rows; see `last_batch`.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._written: dict[str, dict[str, _Version]] = {}
+        self._written: dict[str, dict[str, tuple[_Version, set[str]]]] = {}
 
     def path(self, name: str) -> str:
         """The path of anything kept under the root."""
@@ -57,31 +92,68 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table with the columns that it was stored with."""
-        version = self._current(name)
-        return self._read(version.parts or [f"{name}.parquet"], version.schema)
+        return self._rows(name, self._current(name))
 
     def input(self, name: str) -> DataFrame:
         """An input table under its declared schema; a column that was not loaded reads as null."""
-        return self._read(self._current(name).parts or [f"{name}.parquet"], INPUT_TABLES[name].jsonValue())
+        return self._rows(name, self._declared(name, self._current(name)))
 
-    def arrivals(self, name: str) -> str:
-        """A pattern for the table's files and for all that are appended to it from now on."""
+    def arrivals(self, name: str, **options: object) -> Feed:
+        """An input table as a stream of its rows and of all that are appended to it, until it changes otherwise."""
         version = self._current(name)
         if any("://" in part for part in version.parts):
             raise ValueError(f"the table {name} shares files with another store")
         appended = f"{name}/{version.lineage}-"
         earlier = [part for part in version.parts or [f"{name}.parquet"] if not part.startswith(appended)]
-        root, *choices = (_GLOB_CHARACTERS.sub(r"\\\1", path) for path in [self.root, *earlier, appended])
-        return root + "/{" + ",".join(choices) + "*}"
+        pattern = _literally(self.root) + "/{" + ",".join(map(_literally, [*earlier, appended])) + "*}"
+        rows = self.spark.readStream.schema(INPUT_TABLES[name]).options(**options).parquet(pattern)
+        return Feed(self._in_force(name, rows, version).drop(*_ADDRESS), version.lineage)
+
+    def commits(self, name: str) -> DataFrame:
+        """A stream with a row for each version of the table that has been or will be written here."""
+        return self.spark.readStream.text(f"{_literally(self.path(name))}/v*.json", wholetext=True)
+
+    def versions(self, name: str, after: int = -1) -> list[int]:
+        """The numbers of the table's finished versions, ascending."""
+        numbers = (number for number in (0, *self._numbers(name)) if number > after)
+        return [number for number in numbers if self._version(name, number)]
+
+    def turnover(self, name: str, number: int) -> Turnover:
+        """What a version did to the one before it. Only a replacement makes this read the whole table."""
+        old, new = (self._declared(name, self._current(name, up_to)) for up_to in (number - 1, number))
+        if new.is_compaction:
+            return Turnover(None, None)
+        if not {*old.parts, *old.retractions} <= {*new.parts, *new.retractions}:
+            return Turnover(self._rows(name, new), self._rows(name, old))
+        parts = sorted(set(new.parts) - set(old.parts))
+        stored = self._read(parts, new.schema) if parts else None
+        lists = {part: rows for part, rows in new.retractions.items() if part not in old.retractions}
+        if not lists:
+            return Turnover(stored, None)
+        retracted = self._addresses(lists)
+        hit = F.col(_FILE).isin([file for (file,) in self._read(lists).select(_FILE).distinct().collect()])
+        candidates = _addressed(name, self._read(old.parts, old.schema)).where(hit)
+        return Turnover(stored, candidates.join(retracted, _ADDRESS, "left_semi").drop(*_ADDRESS))
+
+    def last_batch(self, name: str, stream: str) -> int:
+        """The last batch that a stream has written to the table, or -1."""
+        return self._current(name).batches.get(stream, -1)
 
     def fingerprint(self, name: str) -> str:
-        """A digest of the names, sizes and times of the table's files, which changes whenever the table does."""
-        listing = [entry for part in self._current(name).parts for entry in files.walk(self.spark, self._full(part))]
-        return hashlib.sha256(repr(sorted(listing)).encode()).hexdigest()
+        """A digest that changes whenever the table does. Only files that others may change are listed for it."""
+        version = self._current(name)
+        given = (self._full(part) for part in version.parts if not part.startswith(f"{name}/"))
+        listing = sorted(entry for path in given for entry in files.walk(self.spark, path))
+        return hashlib.sha256(repr([version.parts, version.retractions, listing]).encode()).hexdigest()
 
-    def replace(self, name: str, frame: DataFrame) -> DataFrame:
+    def replace(self, name: str, frame: DataFrame, stream: str | None = None, batch: int = 0) -> DataFrame:
         """Store a frame as the whole table and return it as stored. This also packs many small files into few."""
-        return self._rewrite(name, frame, kept=[])
+        lineage = uuid.uuid4().hex
+        part = f"{name}/{lineage}"
+        self._write(part, frame)
+        version = _Version([part], lineage, self._current(name).after(stream, batch), frame.schema.jsonValue())
+        self._commit(name, version, part)
+        return self._rows(name, version)
 
     def replace_all(self, builders: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Build and store several independent tables at the same time."""
@@ -90,19 +162,19 @@ class TableStore:
 
     def append(self, name: str, frame: DataFrame, stream: str | None = None, batch: int = 0) -> None:
         """Add rows, whose new columns read as null in earlier rows. A ``batch`` that a stream repeats is skipped."""
-        version = self._current(name)
-        if version.batches.get(stream, -1) >= batch:
+        old = self._current(name)
+        if old.batches.get(stream, -1) >= batch:
             return
-        part = f"{name}/{version.lineage}-{stream or uuid.uuid4().hex}-{batch}"
+        part = f"{name}/{old.lineage}-{stream or uuid.uuid4().hex}-{batch}"
         # An earlier attempt at this batch is taken over if it is complete, and passed over if it is not.
         while not files.exists(self.spark, self.path(f"{part}/_SUCCESS")):
             if files.exists(self.spark, self.path(part)):
                 part += "-again"
             else:
-                self._write(frame, part)
-        whole = self.read(name).unionByName(frame, allowMissingColumns=True) if version.parts else frame
-        batches = version.batches | ({stream: batch} if stream else {})
-        self._commit(name, _Version([*version.parts, part], version.lineage, batches, whole.schema.jsonValue()))
+                self._write(part, frame)
+        whole = self._rows(name, old).unionByName(frame, allowMissingColumns=True) if old.parts else frame
+        parts, schema = [*old.parts, part], whole.schema.jsonValue()
+        self._commit(name, _Version(parts, old.lineage, old.after(stream, batch), schema, old.retractions), part)
 
     def update(
         self,
@@ -110,18 +182,57 @@ class TableStore:
         affected: Callable[[DataFrame], DataFrame],
         change: Callable[[DataFrame], DataFrame],
         origin: TableStore | None = None,
+        stream: str | None = None,
+        batch: int = 0,
     ) -> DataFrame:
-        """Replace the files that hold an ``affected`` row by ``change`` of their rows; other files stay as they are.
+        """Replace the rows that ``affected`` picks by ``change`` of them, which may add and drop rows and add columns.
 
-        ``change`` may add, alter and drop rows, and add columns. With an ``origin``, that store's table is left
-        alone and this one gets the result, which shares the unaffected files.
+        No file is rewritten: the new rows are appended, and the old ones are retracted by a list of their files and
+        row numbers. So the bytes written follow the size of the update, however scattered it is. With an ``origin``,
+        that store's table is left alone and this one gets the result, which shares its files.
+        """
+        old = self._current(name) if origin is None or origin.root == self.root else origin._for_sharing(name)
+        live = self._in_force(name, self._read(old.parts or [f"{name}.parquet"], old.schema), old)
+        stored = live.drop(*_ADDRESS)
+        added = stored.limit(0).unionByName(change(affected(stored)), allowMissingColumns=True)
+        lineage = uuid.uuid4().hex
+        part, listed = f"{name}/{lineage}", f"{name}/retracted-{lineage}"
+        _, retracted = in_parallel(
+            self.spark, partial(self._write, part, added), partial(self._write_addresses, listed, affected(live))
+        )
+        batches, retractions = self._current(name).after(stream, batch), old.retractions | retracted
+        version = _Version([*old.parts, part], lineage, batches, added.schema.jsonValue(), retractions)
+        self._commit(name, version, part, listed)
+        if sum(retractions.values()) > MAX_RETRACTED_ROWS or len(retractions) > MAX_RETRACTION_LISTS:
+            return self.compact(name)
+        return self._rows(name, version)
+
+    def compact(self, name: str) -> DataFrame:
+        """Rewrite the files that are worn out by retractions, and gather the other files' retractions in one list.
+
+        Further files follow, the most worn first, until that list is at most half of `MAX_RETRACTED_ROWS`. Reading
+        the table therefore never takes a shuffle.
         """
-        stored = (origin or self).read(name)
-        hits = affected(stored.withColumn(_FILE, F.col("_metadata.file_path"))).select(_FILE).distinct()
-        outdated = {files.plain_path(uri) for (uri,) in hits.collect()}
-        inside = f"{files.plain_path(files.qualified(self.spark, self.root))}/"
-        kept = sorted(path.removeprefix(inside) for path in set(map(files.plain_path, stored.inputFiles())) - outdated)
-        return self._rewrite(name, change(self._read(sorted(outdated), stored.schema.jsonValue())), kept)
+        old = self._current(name)
+        if not old.retractions:
+            return self._rows(name, old)
+        addresses, left = self._read(old.retractions), sum(old.retractions.values())
+        rows = _addressed(name, self._read(old.parts, old.schema))
+        sizes = rows.groupBy(_FILE, F.col("_metadata.file_path")).count()
+        wear = sizes.join(addresses.groupBy(_FILE).agg(F.count("*").alias("retracted")), _FILE, "left").fillna(0)
+        inside, kept, worn = f"{self._qualified(self.root)}/", [], {}
+        for file, uri, size, retracted in wear.orderBy(F.expr("retracted / count").desc(), _FILE).collect():
+            if retracted >= WORN_SHARE * size or 2 * left > MAX_RETRACTED_ROWS:
+                worn[file], left = files.plain_path(uri), left - retracted
+            else:
+                kept.append(files.plain_path(uri).removeprefix(inside))
+        lineage = uuid.uuid4().hex
+        part, listed = f"{name}/{lineage}", f"{name}/retracted-{lineage}"
+        self._write(part, self._in_force(name, self._read(worn.values(), old.schema), old).drop(*_ADDRESS))
+        retractions = self._write_addresses(listed, addresses.where(~F.col(_FILE).isin(list(worn))))
+        version = _Version([*sorted(kept), part], lineage, old.batches, old.schema, retractions, is_compaction=True)
+        self._commit(name, version, part, listed)
+        return self._rows(name, version)
 
     def merge_columns(self, name: str, results: DataFrame, key: str) -> DataFrame:
         """Add result columns to a table by a key that is unique in the results, replacing earlier ones."""
@@ -131,43 +242,81 @@ class TableStore:
     def discard_superseded(self, name: str, keep: int = 3) -> None:
         """Remove what this very object wrote and its last few versions no longer list; those stay for readers."""
         written = self._written.get(name, {})
-        recent = list(written.values())[-max(1, keep) :]
-        in_use = {"/".join(part.split("/")[:2]) for version in recent for part in version.parts}
-        for listing, version in list(written.items()):
-            if version.parts[-1] not in in_use:
+        recent = [version for version, _ in written.values()][-max(1, keep) :]
+        listed = (part for version in recent for part in (*version.parts, *version.retractions))
+        in_use = {"/".join(part.split("/")[:2]) for part in listed}
+        for listing, (_, folders) in list(written.items()):
+            for folder in folders - in_use:
+                files.remove_own(self.spark, self.path(folder))
+            folders &= in_use
+            if not folders:
                 files.remove_own(self.spark, listing)
-                files.remove_own(self.spark, self.path(version.parts[-1]))
                 del written[listing]
 
-    def _rewrite(self, name: str, frame: DataFrame, kept: list[str]) -> DataFrame:
-        lineage = uuid.uuid4().hex
-        self._write(frame, f"{name}/{lineage}")
-        version = _Version([*kept, f"{name}/{lineage}"], lineage, self._current(name).batches, frame.schema.jsonValue())
-        self._commit(name, version)
-        return self._read(version.parts, version.schema)
-
-    def _write(self, frame: DataFrame, part: str) -> None:
+    def _write(self, part: str, frame: DataFrame) -> None:
         frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.path(part))
 
-    def _commit(self, name: str, version: _Version) -> None:
+    def _write_addresses(self, part: str, rows: DataFrame) -> dict[str, int]:
+        _, count = store_observing(rows.select(*_ADDRESS), "count(*)", partial(self._write, part))
+        return {part: count} if count else {}
+
+    def _commit(self, name: str, version: _Version, *new_folders: str) -> None:
         listing = self.path(f"{name}/v{max(self._numbers(name), default=0) + 1:08d}.json")
-        files.write_json(self.spark, listing, version._asdict())
-        self._written.setdefault(name, {})[listing] = version
+        files.publish_json(self.spark, listing, asdict(version))
+        self._written.setdefault(name, {})[listing] = version, set(new_folders)
 
-    def _current(self, name: str) -> _Version:
-        for number in reversed(self._numbers(name)):
-            if document := files.read_json(self.spark, self.path(f"{name}/v{number:08d}.json")):
-                return _Version(**document)
-        given = f"{name}.parquet"
-        return _Version([given] if files.exists(self.spark, self.path(given)) else [], "first", {}, None)
+    def _current(self, name: str, up_to: int | None = None) -> _Version:
+        numbers = (number for number in (*reversed(self._numbers(name)), 0) if up_to is None or number <= up_to)
+        return next(filter(None, (self._version(name, number) for number in numbers)), _Version())
+
+    def _version(self, name: str, number: int) -> _Version | None:
+        if number == 0:
+            return _Version([f"{name}.parquet"]) if files.exists(self.spark, self.path(f"{name}.parquet")) else None
+        document = files.read_json(self.spark, self.path(f"{name}/v{number:08d}.json"))
+        return _Version(**document) if document else None
 
     def _numbers(self, name: str) -> list[int]:
         children = files.child_names(self.spark, self.path(name))
         return [int(match[1]) for match in map(_VERSION.fullmatch, children) if match]
 
+    def _declared(self, name: str, version: _Version) -> _Version:
+        return replace(version, schema=INPUT_TABLES[name].jsonValue()) if name in INPUT_TABLES else version
+
+    def _for_sharing(self, name: str) -> _Version:
+        version = self._current(name)
+        parts = [self._qualified(self._full(part)) for part in version.parts or [f"{name}.parquet"]]
+        lists = {self._qualified(self._full(part)): rows for part, rows in version.retractions.items()}
+        return replace(version, parts=parts, retractions=lists)
+
+    def _qualified(self, path: str) -> str:
+        return files.plain_path(files.qualified(self.spark, path))
+
     def _full(self, part: str) -> str:
         return part if "://" in part else self.path(part)
 
-    def _read(self, parts: Iterable[str], schema: dict | None) -> DataFrame:
+    def _read(self, parts: Iterable[str], schema: dict | None = None) -> DataFrame:
         reader = self.spark.read.schema(StructType.fromJson(schema)) if schema else self.spark.read
         return reader.parquet(*map(self._full, parts))
+
+    def _addresses(self, lists: Mapping[str, int]) -> DataFrame:
+        addresses = self._read(lists, StructType().add(_FILE, "long").add(_ROW, "long").jsonValue())
+        return addresses.hint("broadcast" if sum(lists.values()) <= MAX_RETRACTED_ROWS else "merge")
+
+    def _in_force(self, name: str, rows: DataFrame, version: _Version) -> DataFrame:
+        """The rows of a scan that a version has not retracted, with their addresses."""
+        rows = _addressed(name, rows)
+        return rows.join(self._addresses(version.retractions), _ADDRESS, "left_anti") if version.retractions else rows
+
+    def _rows(self, name: str, version: _Version) -> DataFrame:
+        rows = self._read(version.parts or [f"{name}.parquet"], version.schema)
+        return self._in_force(name, rows, version).drop(*_ADDRESS) if version.retractions else rows
+
+
+def _addressed(name: str, scan: DataFrame) -> DataFrame:
+    """Add each row's file and number. A file goes by its path below the table, so that a store can be moved."""
+    below_table = F.substring_index("_metadata.file_path", f"/{name}", -1)
+    return scan.withColumns({_FILE: F.xxhash64(below_table), _ROW: F.col("_metadata.row_index")})
+
+
+def _literally(path: str) -> str:
+    return _GLOB_CHARACTERS.sub(r"\\\1", path)

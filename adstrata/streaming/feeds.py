@@ -5,20 +5,22 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from adstrata.operators.joins import lookup_table
 from adstrata.runtime import materialize
-from adstrata.schema import INPUT_TABLES
 from adstrata.sources import files
-from adstrata.sources.store import TableStore
+from adstrata.sources.store import Feed, TableStore
 
 
-def read_feed(tables: TableStore, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream of the Parquet files that arrive in it."""
-    reader = tables.spark.readStream.schema(INPUT_TABLES[name])
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(tables.arrivals(name))
+def read_feed(tables: TableStore, name: str, files_per_batch: int | None = None) -> Feed:
+    """An input table as a stream of the Parquet files that arrive in it.
+
+    A running stream does not see an update or a reload. Restarted after one, it gets the whole new table under a
+    new lineage. To follow such changes as they happen, and at their own cost, see `streaming.changes`.
+    """
+    return tables.arrivals(name, **({} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}))
 
 
 def start(
@@ -41,29 +43,31 @@ def stream_id(store: TableStore, name: str) -> str:
 
 
 def keep_current(
-    changes: DataFrame,
+    changes: Feed,
     store: TableStore,
     name: str,
     key: str,
     every: str | None = None,
     resolve: Callable[[DataFrame, DataFrame], DataFrame] = lambda _, batch: batch,
 ) -> StreamingQuery:
-    """Upsert each batch into a stored table by a key, rewriting only the files that hold one of its keys.
+    """Upsert each batch into a stored table by a key.
 
     ``resolve(stored, batch)`` gives the rows that take the place of the stored rows with those keys. A batch is
-    replayed if the job stops before it is acknowledged, so it must be idempotent.
+    replayed if the job stops before it is acknowledged, so it must be idempotent. Each lineage of the feed has
+    progress and state of its own, and its first batch replaces the table, so nothing is counted twice.
     """
 
-    def write(batch: DataFrame, _: int) -> None:
-        if not store.exists(name):
+    def write(batch: DataFrame, number: int) -> None:
+        if number == 0:
             store.replace(name, resolve(batch.limit(0), batch))
             return
         batch = materialize(batch)
+        keys = lookup_table(batch.select(F.col(key).alias("arriving_key")).distinct())
 
-        def by_key(stored: DataFrame, how: str = "left_semi") -> DataFrame:
-            return stored.join(batch, stored[key].eqNullSafe(batch[key]), how)
+        def by_key(stored: DataFrame) -> DataFrame:
+            return stored.join(keys, F.col(key).eqNullSafe(F.col("arriving_key")), "left_semi")
 
-        store.update(name, by_key, lambda rows: by_key(rows, "left_anti").unionByName(resolve(by_key(rows), batch)))
+        store.update(name, by_key, lambda rows: resolve(rows, batch))
         store.discard_superseded(name)
 
-    return start(changes, store, name, write, every)
+    return start(changes.rows, store, f"{name}-{changes.lineage}", write, every)

@@ -11,30 +11,34 @@ from pyspark.sql.streaming import StreamingQuery
 from adstrata.runtime import in_parallel
 from adstrata.schema import REPORT_SOURCES
 from adstrata.sources.csv_export import Export
-from adstrata.sources.store import TableStore
+from adstrata.sources.store import Feed, TableStore
 from adstrata.streaming.feeds import start, stream_id
 
 SEEN_FILES = "ingested_files"
 REJECTED_RECORDS = "rejected_records"
 
 
-def ingest_export(arriving: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def ingest_export(arriving: Feed, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Append the records of arriving files (``file_id``, ``source_name``, ``csv_text``) to their tables.
 
     The tables may be those of a batch load. Each remembers the last batch that it took, so no file is lost or
-    repeated, wherever the job stopped.
+    repeated, wherever the job stopped. A file whose id was ingested before is passed over, so the table of arriving
+    files may be rewritten too.
     """
 
     def append(batch_id: int, name: str, rows: DataFrame) -> None:
         store.append(name, rows.withColumnRenamed("file", "file_id"), stream_id(store, SEEN_FILES), batch_id)
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        if store.exists(SEEN_FILES):
+            batch = batch.join(store.read(SEEN_FILES), "file_id", "left_anti")
         export = Export.from_texts(batch)
         tables = {source: export.accepted(source, layout.width) for source, layout in export.layouts().items()}
-        tables |= {REJECTED_RECORDS: export.rejected(), SEEN_FILES: export.files.drop("header")}
+        tables[REJECTED_RECORDS] = export.rejected()
         in_parallel(batch.sparkSession, *(partial(append, batch_id, *table) for table in tables.items()))
+        append(batch_id, SEEN_FILES, export.files.drop("header"))
 
-    return start(arriving, store, SEEN_FILES, write, every)
+    return start(arriving.rows, store, SEEN_FILES, write, every)
 
 
 def ingest_report(store: TableStore) -> DataFrame:

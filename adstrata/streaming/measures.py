@@ -2,6 +2,7 @@
 
 These are the batch aggregations, run as stateful streams: Spark keeps one fixed-size state row per key
 and emits the keys that a batch changed. There is no watermark, because a row counts however late it is.
+Restarted after its input was updated or reloaded, a stream builds its table anew.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from adstrata.operators import features
 from adstrata.operators.creatives import region_ads
 from adstrata.operators.joins import KeySet
 from adstrata.schema import ADVERTISER, CALIFORNIA, Region
-from adstrata.sources.store import TableStore
+from adstrata.sources.store import Feed, TableStore
 from adstrata.streaming.feeds import keep_current
 
 CREATIVE_ROLLUP = "creative_rollup"
@@ -24,27 +25,27 @@ REGION_WEEKLY_SPEND = "region_weekly_spend"
 
 
 def track_creative_rollup(
-    ads: DataFrame, store: TableStore, region: Region = CALIFORNIA, every: str | None = None
+    ads: Feed, store: TableStore, region: Region = CALIFORNIA, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per advertiser with the measures over its ads in the region."""
-    rollup = features.creative_rollup(ads, region)
+    rollup = ads.transform(features.creative_rollup, region)
     return keep_current(rollup, store, CREATIVE_ROLLUP, ADVERTISER, every)
 
 
-def track_weekly_cadence(weekly: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def track_weekly_cadence(weekly: Feed, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Keep one row per advertiser with its burstiness and peak-week share."""
-    cadence = features.weekly_cadence(weekly)
+    cadence = weekly.transform(features.weekly_cadence)
     return keep_current(cadence, store, WEEKLY_CADENCE, ADVERTISER, every)
 
 
 def track_region_weekly_spend(
-    weekly: DataFrame, ads: DataFrame, store: TableStore, region: Region = CALIFORNIA, every: str | None = None
+    weekly: Feed, ads: DataFrame, store: TableStore, region: Region = CALIFORNIA, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per week with the spend of the advertisers that the fixed ``ads`` place in the region."""
     totals = (
         KeySet.of(region_ads(ads, region), ADVERTISER)
-        .keep(features.with_spend(weekly))
+        .keep(features.with_spend(weekly.rows))
         .groupBy(week_start(F.col("week_start_date")).alias("week_start"))
         .agg(F.count("*").alias("report_rows"), F.sum("spend").alias("spend_usd"))
     )
-    return keep_current(totals, store, REGION_WEEKLY_SPEND, "week_start", every)
+    return keep_current(weekly._replace(rows=totals), store, REGION_WEEKLY_SPEND, "week_start", every)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from adstrata.operators.updates import AD, latest_versions
-from adstrata.sources.store import TableStore
+from adstrata.sources.store import Feed, TableStore
 from adstrata.streaming.feeds import keep_current
 
 LATEST_ADS = "latest_ad_versions"
@@ -16,6 +16,6 @@ def _keep_newer(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_versions(batch.unionByName(stored))
 
 
-def track_latest_ads(updates: DataFrame, store: TableStore, every: str | None = None) -> StreamingQuery:
+def track_latest_ads(updates: Feed, store: TableStore, every: str | None = None) -> StreamingQuery:
     """Upsert each batch by ``ad_id``. Stored versions compete with arriving ones, so order is irrelevant."""
     return keep_current(updates, store, LATEST_ADS, AD, every, _keep_newer)

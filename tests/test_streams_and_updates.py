@@ -15,7 +15,7 @@ from adstrata.runtime import small_frame
 from adstrata.schema import REPORT_SOURCES
 from adstrata.sources.store import TableStore
 from adstrata.streaming import ingest, measures, upserts
-from adstrata.streaming.feeds import read_feed
+from adstrata.streaming.feeds import read_feed, start
 from tests.comparing import assert_same_rows, run_sql
 from tests.odd_tables import odd_rows, write_odd_tables, write_rows
 from tests.test_loading import awkward_file, parse_with_python
@@ -70,6 +70,10 @@ def test_each_file_is_ingested_once(spark, tmp_path):
     expected += [(7, "keywords", "ignored", 0, 0), (8, "geo_spend", "loaded", 1, 0)]
     assert sorted(ingest.ingest_report(store).collect()) == expected
     assert store.input("geo_spend").select("country", "spend_usd").collect() == [("US", None)]
+    inbox = TableStore(spark, tmp_path / "inbox")
+    inbox.replace("export_files", inbox.read("export_files"))
+    ingest.ingest_export(read_feed(inbox, "export_files"), store).awaitTermination()
+    assert sorted(ingest.ingest_report(store).collect()) == expected
 
 
 def test_the_given_export_as_a_stream(spark, small_tables):
@@ -93,9 +97,10 @@ def test_loads_streams_and_updates_share_one_table(spark, tmp_path):
         ingest.ingest_export(read_feed(inbox, "export_files"), store).awaitTermination()
 
     load_export(spark, str(tmp_path / "download"), store.root)
-    feed = store.arrivals("creative_stats")
+    feed, counts = read_feed(store, "creative_stats"), []
     arrive(1, "Ad_ID,Regions\nstreamed,US\nalso streamed,US\n")
-    assert spark.read.parquet(feed).count() == 4
+    start(feed.rows, store, "count", lambda batch, _: counts.append(batch.count()), None).awaitTermination()
+    assert counts == [4]
     changes = [("loaded", "VIDEO", 1, 1), ("new", "IMAGE", 2, 1)]
     updates = small_frame(spark, changes, "ad_id string, ad_type string, update_id int, reported_at int")
     refresh.apply_ad_updates(store, updates)
@@ -111,16 +116,17 @@ def test_loads_streams_and_updates_share_one_table(spark, tmp_path):
     assert sorted(ingest.ingest_report(store).select("file_id", "stored_rows").collect()) == [(1, 2), (2, 1)]
 
 
-def test_a_small_update_leaves_other_files_alone_and_old_ones_are_pruned(spark, tmp_path):
+def test_a_small_update_leaves_other_files_alone_and_old_ones_are_pruned(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("adstrata.sources.store.MAX_RETRACTION_LISTS", 3)
     store = TableStore(spark, tmp_path)
     original = set(store.replace("numbers", spark.range(0, 100, 1, 10).selectExpr("id", "0 AS hits")).inputFiles())
-    hit = "hits + int(id = 42) AS hits"
+    hit = "hits + 1 AS hits"
     for _ in range(4):
         updated = store.update("numbers", lambda rows: rows.where("id = 42"), lambda rows: rows.selectExpr("id", hit))
-        store.discard_superseded("numbers", keep=2)
-    assert len(original & set(updated.inputFiles())) == 9
+        store.discard_superseded("numbers", keep=1)
+    assert original <= set(updated.inputFiles())
     assert store.read("numbers").selectExpr("count(*)", "sum(hits)").first() == (100, 4)
-    assert sum(path.is_dir() for path in (tmp_path / "numbers").iterdir()) == 3
+    assert sum(path.is_dir() for path in (tmp_path / "numbers").iterdir()) == 4
 
 
 def test_updates_may_come_in_any_order_and_twice(spark, tmp_path, odd_tables):
