@@ -13,13 +13,14 @@ from adstrata.plans import states
 from adstrata.plans.figures import Figures
 from adstrata.plans.inspection import inspect_tables
 from adstrata.plans.load import load_export
+from adstrata.plans.refresh import AD_TABLE
 from adstrata.plans.run import PHASES, Run
 from adstrata.plans.settings import RunSettings
 from adstrata.runtime import build_session
 from adstrata.schema import CALIFORNIA, STATE, Region
 from adstrata.sources.csv_export import Export
 from adstrata.sources.store import TableStore
-from adstrata.streaming import ingest, measures, upserts
+from adstrata.streaming import changes, ingest, measures, upserts
 from adstrata.streaming.feeds import read_feed
 
 STREAM_FEEDS = {
@@ -114,11 +115,22 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     jobs[args.job]().awaitTermination()
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the ads that each load or update adds and retracts, and keep the creative rollup from them."""
+    store = TableStore(spark, args.output)
+    publishing = changes.publish_changes(TableStore(spark, args.input), AD_TABLE, store, args.every)
+    if args.every is None:
+        publishing.awaitTermination()
+    spark.streams.resetTerminated()
+    changes.track_rollup_of_changes(store, store, Region(*args.region), args.every)
+    spark.streams.awaitAnyTermination()
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="adstrata", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for action in (_audit, _load, _inspect, _run, _dashboard, _score, _states, _refresh, _stream):
+    for action in (_audit, _load, _inspect, _run, _dashboard, _score, _states, _refresh, _stream, _changes):
         command = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action, ward_k=None, approximate=False, region=CALIFORNIA)
         command.add_argument("input", help="the folder to read")
@@ -136,7 +148,8 @@ def _parser() -> argparse.ArgumentParser:
     commands[_run].add_argument("--figures", action="store_true", help="also store the data behind the plots")
     commands[_score].add_argument("--run", required=True, help="the output folder of the run whose model is used")
     commands[_stream].add_argument("job", choices=STREAM_FEEDS)
-    commands[_stream].add_argument("--every", help="keep polling at this interval, such as '1 minute'")
+    for action in (_stream, _changes):
+        commands[action].add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     commands[_stream].add_argument("--files-per-batch", type=int)
     return parser
 

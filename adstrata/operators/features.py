@@ -22,7 +22,7 @@ from adstrata.sources.store import TableStore
 
 SUBDIVISION = "country_subdivision_primary"
 
-_AD_MEANS = {
+AD_MEANS = {
     "avg_ad_spend": "spend_midpoint_usd",
     "avg_impressions": "impressions_midpoint",
     "avg_cpi": "cost_per_impression",
@@ -42,7 +42,7 @@ _AD_MEANS = {
     "has_district_targeting": "int(ca_districts > 0)",
 }
 # The means share one count; ``avg`` would shuffle a count for each of them.
-AD_MEASURES = {"ca_ad_count": "count(ad_id)"} | {name: f"sum({x}) / count(*)" for name, x in _AD_MEANS.items()}
+AD_MEASURES = {"ca_ad_count": "count(ad_id)"} | {name: f"sum({x}) / count(*)" for name, x in AD_MEANS.items()}
 _AD_QUALITY = {
     "ads": "count(*)",
     "impressions_unreadable": "sum(int(NOT impressions_readable))",
@@ -104,7 +104,8 @@ def with_spend(rows: DataFrame) -> DataFrame:
     return creatives.attributed(rows).withColumn("spend", or_zero(to_number(F.col("spend_usd"))))
 
 
-def _measured(ads: DataFrame, state_code: Column) -> DataFrame:
+def measured_ads(ads: DataFrame, state_code: Column) -> DataFrame:
+    """The ads that name their advertiser, with all the columns that `AD_MEANS` averages."""
     return (
         creatives.attributed(ads)
         .transform(creatives.with_cost_metrics)
@@ -124,7 +125,7 @@ def creative_rollup(ads: DataFrame, region: Region = CALIFORNIA, quality: Observ
     A ``quality`` observation counts those ads' nulls, unreadable impressions and targeting in passing,
     which spares a second scan of the largest table.
     """
-    measured = _measured(creatives.region_ads(ads, region), F.lit(region.code))
+    measured = measured_ads(creatives.region_ads(ads, region), F.lit(region.code))
     if quality is not None:
         measured = _watched(measured, ads.columns, quality)
     return measured.groupBy(ADVERTISER).agg(*_aggregates(AD_MEASURES))
@@ -190,7 +191,7 @@ def build_features_by_region(inputs: FeatureInputs, regions: Sequence[Region]) -
         .agg(F.sum("spend").alias("region_spend"))
     )
     return (
-        _measured(creatives.ads_by_region(inputs.creative_stats, regions), F.col(STATE))
+        measured_ads(creatives.ads_by_region(inputs.creative_stats, regions), F.col(STATE))
         .groupBy(STATE, ADVERTISER)
         .agg(*_aggregates(AD_MEASURES))
         .join(region_spend, [STATE, ADVERTISER], "left")

@@ -11,8 +11,8 @@ from adstrata.plans.settings import FEATURE_TABLE
 from adstrata.queries.inputs import LABELLINGS, run_with_features, run_with_outliers, scratch_store, table
 from adstrata.runtime import in_parallel
 from adstrata.schema import ADVERTISER
-from adstrata.sources.store import TableStore
-from adstrata.streaming import ingest, measures, upserts
+from adstrata.sources.store import Feed, TableStore
+from adstrata.streaming import changes, ingest, measures, upserts
 from adstrata.streaming.feeds import read_feed
 
 
@@ -72,7 +72,7 @@ def score_with_run_model(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def _feed(spark: SparkSession, folder: str, name: str) -> Feed:
     return read_feed(TableStore(spark, folder), name)
 
 
@@ -109,3 +109,20 @@ def stream_creative_upserts(spark: SparkSession, folder: str) -> DataFrame:
     store = scratch_store(spark, "stream")
     upserts.track_latest_ads(_feed(spark, folder, "creative_updates"), store).awaitTermination()
     return store.read(upserts.LATEST_ADS)
+
+
+def creative_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The ads that a load, an update and a second load add and retract; the creative rollup is kept from them."""
+    given, store = TableStore(spark, folder), scratch_store(spark, "tables")
+
+    def load() -> None:
+        store.replace(refresh.AD_TABLE, given.input(refresh.AD_TABLE))
+
+    def update() -> None:
+        refresh.apply_ad_updates(store, given.input("creative_updates"))
+
+    for write_version in (load, update, load):
+        write_version()
+        changes.publish_changes(store, refresh.AD_TABLE, store).awaitTermination()
+        changes.track_rollup_of_changes(store, store).awaitTermination()
+    return store.read(changes.feed_of(refresh.AD_TABLE))

@@ -17,6 +17,14 @@ SELECT *, NULL::BIGINT AS update_id FROM creative_stats ANTI JOIN creative_updat
 UNION ALL BY NAME
 SELECT * EXCLUDE reported_at FROM ({LATEST_AD_VERSIONS})"""
 
+AD_CHANGES = f"""
+WITH updated AS (SELECT * EXCLUDE update_id FROM ({UPDATED_ADS})),
+    gained AS (FROM updated EXCEPT ALL FROM creative_stats),
+    lost AS (FROM creative_stats EXCEPT ALL FROM updated)
+SELECT 1 AS table_version, 1 AS change, * FROM creative_stats
+UNION ALL SELECT 2, 1, * FROM gained UNION ALL SELECT 2, -1, * FROM lost
+UNION ALL SELECT 3, 1, * FROM lost UNION ALL SELECT 3, -1, * FROM gained"""
+
 REFRESHED_FEATURES = f"""
 SELECT *, coalesce(advertiser_id IN (
     SELECT advertiser_id FROM ({LATEST_AD_VERSIONS})

@@ -74,6 +74,7 @@ STATEMENTS = {
     updates.stream_weekly_cadence: features_sql.WEEKLY_CADENCE,
     updates.stream_region_weekly_spend: updates_sql.REGION_WEEKLY_SPEND,
     updates.stream_creative_upserts: updates_sql.LATEST_AD_VERSIONS,
+    updates.creative_change_feed: updates_sql.AD_CHANGES,
 }
 
 
