@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 from typing import Any
 
 import numpy as np
@@ -33,6 +35,13 @@ def split_by(batch: pa.RecordBatch, column: str) -> Iterator[tuple[Any, pa.Recor
         yield value.as_py(), batch if len(values) == 1 else batch.filter(pc.equal(batch[column], value))
 
 
+def runs(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[Any, Iterator[pa.RecordBatch]]]:
+    """Each value of a column that the batches are sorted by, with a stream of its rows."""
+    pieces = (piece for batch in batches for piece in split_by(batch, column))
+    for value, run in groupby(pieces, itemgetter(0)):
+        yield value, map(itemgetter(1), run)
+
+
 def squared_norms(rows: np.ndarray) -> np.ndarray:
     """The squared length of each row."""
     return np.square(rows).sum(axis=1)
@@ -79,10 +88,12 @@ def _origin(points: np.ndarray) -> np.ndarray:
 
 def within_chunks(left: np.ndarray, right: np.ndarray, radius: float) -> Iterator[tuple[slice, np.ndarray]]:
     """Which right rows lie within a radius of successive left rows; borderline pairs are re-measured."""
-    farthest_partner = np.sqrt(squared_norms(left - _origin(right))) + radius
+    origin = _origin(right)
+    offsets = left - origin
+    farthest_partner = np.sqrt(squared_norms(offsets)) + radius
     possibly = np.float32(radius**2 * (1 + 1e-6))
     certainly = (radius**2 - 5 * _relative_error(left, np.float32) * farthest_partner**2).astype(np.float32)
-    for rows, bounds in lower_bound_chunks(left, right):
+    for rows, bounds in squared_distance_chunks(offsets, right - origin, np.float32):
         inside = bounds <= possibly
         near, far = np.divmod(np.flatnonzero(inside & (bounds > certainly[rows, None])), len(right))
         inside[near, far] = np.sqrt(squared_norms(left[rows][near] - right[far])) <= radius

@@ -7,6 +7,7 @@ comes nearer than its foremost point. That bound is far tighter in many dimensio
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -15,13 +16,15 @@ from adstrata.functions import arrays
 PATCH_POINTS = 160
 # A patch is not worth its fixed cost unless the other side has this many points for it.
 PARTNERS_PER_PATCH = 16
+# Counting uses this many times as many patches, since a small one is more often wholly inside or outside a radius.
+COUNTING_FINENESS = 2
 
 _LLOYD_STEPS = 2
 
 
-def _divide(points: np.ndarray, partners: int) -> tuple[np.ndarray, np.ndarray]:
+def _divide(points: np.ndarray, partners: int, fineness: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """The centres of some patches, and each point's patch."""
-    count = min(len(points) // PATCH_POINTS, partners // PARTNERS_PER_PATCH)
+    count = min(fineness * len(points) // PATCH_POINTS, partners // PARTNERS_PER_PATCH)
     if count < 2:
         return points.mean(axis=0, keepdims=True), np.zeros(len(points), int)
     centres = arrays.lloyd(points, np.ones(len(points)), points[:: len(points) // count], _LLOYD_STEPS)
@@ -32,33 +35,79 @@ def _divide(points: np.ndarray, partners: int) -> tuple[np.ndarray, np.ndarray]:
 class Patches:
     """Pairs up seekers with patches of points. Both come as ascending row numbers, and neither is ever empty."""
 
-    def __init__(self, seekers: np.ndarray, points: np.ndarray):
+    def __init__(self, seekers: np.ndarray, points: np.ndarray, fineness: int = 1):
         self.seekers, self.points = seekers, points
-        self.centres, self.owners = _divide(points, len(seekers))
+        self.centres, self.owners = _divide(points, len(seekers), fineness)
         self.members = np.split(self.owners.argsort(kind="stable"), np.bincount(self.owners).cumsum()[:-1])
 
     def closest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each seeker with the one patch whose centre is nearest to it."""
-        return self._paired(arrays.nearest_rows(self.seekers, self.centres) == np.arange(len(self.centres))[:, None])
+        return self.paired(arrays.nearest_rows(self.seekers, self.centres) == np.arange(len(self.centres))[:, None])
 
     def within(self, radii: np.ndarray | float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each seeker with every patch that may hold a point within its radius."""
+        return self.paired(self.reached(radii))
+
+    def reached(self, radii: np.ndarray | float) -> np.ndarray:
+        """By patch and seeker, whether the patch may hold a point within the seeker's radius."""
         origins, groups = _divide(self.seekers, len(self.points))
         along_points = (self.points * self.centres[self.owners]).sum(axis=1, keepdims=True) - self.points @ origins.T
         along_seekers = self.centres @ self.seekers.T - (self.seekers * origins[groups]).sum(axis=1)
         foremost = np.array([along_points[members].min(axis=0) for members in self.members])
         lengths = np.linalg.norm(self.centres[:, None] - origins, axis=2) + np.finfo(float).tiny
         rounding = 1e-12 * max(arrays.squared_norms(side).max() for side in (self.seekers, self.points))
-        return self._paired(foremost[:, groups] - along_seekers <= radii * lengths[:, groups] + rounding)
-
-    def _paired(self, reaches: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        return ((np.flatnonzero(marks), members) for marks, members in zip(reaches, self.members) if marks.any())
-
-
-def pairs_within(
-    seekers: np.ndarray, points: np.ndarray, radius: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Seekers, points and marks on those of their pairs that lie within a radius; each such pair comes once."""
-    for near, members in Patches(seekers, points).within(radius):
-        for rows, inside in arrays.within_chunks(seekers[near], points[members], radius):
-            yield near[rows], members, inside
+        return foremost[:, groups] - along_seekers <= radii * lengths[:, groups] + rounding
+
+    def covered(self, radius: float) -> np.ndarray:
+        """By patch and seeker, whether the ball around the whole patch lies within the seeker's radius."""
+        spreads, marks = np.zeros(len(self.centres)), np.zeros((len(self.centres), len(self.seekers)), bool)
+        np.maximum.at(spreads, self.owners, np.linalg.norm(self.points - self.centres[self.owners], axis=1))
+        leeway = radius * (1 - 1e-12) - spreads
+        if len(narrow := np.flatnonzero(leeway > 0)):
+            limits = leeway[narrow] ** 2 - arrays.rounding_slack(self.centres[narrow], self.seekers)
+            for rows, squares in arrays.squared_distance_chunks(self.centres[narrow], self.seekers):
+                marks[narrow[rows]] = squares <= limits[rows, None]
+        return marks
+
+    def paired(self, marks: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Each patch that has any marked seekers, as those seekers and its own points."""
+        return ((np.flatnonzero(row), members) for row, members in zip(marks, self.members) if row.any())
+
+
+class Weighted(NamedTuple):
+    """Points that each stand for a whole number of rows."""
+
+    vectors: np.ndarray
+    weights: np.ndarray
+
+
+class Counts(NamedTuple):
+    """The weight that each seeker and each point found on the other side, and the pairs that had to be tested."""
+
+    of_seekers: np.ndarray
+    of_points: np.ndarray
+    tested: int
+
+
+def count_within(seekers: Weighted, points: Weighted, radius: float) -> Counts:
+    """Credit both ends of every pair within a radius with the other's weight.
+
+    A patch that lies wholly within a seeker's radius counts by its weight, and only one that the radius may cut
+    through is tested point by point. If both sides are the same object, two patches meet in one direction only, and
+    what a point finds, itself included, is the sum of its two counts.
+    """
+    patches = Patches(seekers.vectors, points.vectors, COUNTING_FINENESS)
+    numbers = np.arange(len(patches.centres))[:, None]
+    own_patch = patches.owners if seekers is points else np.full(len(seekers.weights), len(numbers))
+    covered = patches.covered(radius) & (own_patch >= numbers)
+    of_seekers = np.bincount(patches.owners, points.weights).astype(np.int64) @ covered
+    of_points, tested = ((covered & (own_patch > numbers)) @ seekers.weights)[patches.owners], 0
+    if (cut := ~covered & (own_patch >= numbers)).any():
+        cut &= patches.reached(radius)
+    for near, members in patches.paired(cut):
+        for rows, inside in arrays.within_chunks(seekers.vectors[near], points.vectors[members], radius):
+            foreign = own_patch[near[rows]] != patches.owners[members[0]]
+            of_seekers[near[rows]] += arrays.weighted_counts(inside, points.weights[members])
+            of_points[members] += arrays.weighted_counts(inside[foreign].T, seekers.weights[near[rows]][foreign])
+            tested += inside.size
+    return Counts(of_seekers, of_points, tested)

@@ -1,13 +1,12 @@
 """An exact spatial self-join that never compares all pairs.
 
-Each cohort's space is divided into Voronoi cells around sampled pivots, and a crowded cell is split by
-hash into several blocks, so that a block is small whatever the data looks like. A search then takes two
+Each cohort's space is divided into the cells of a tree of pivots, and a crowded cell is split by hash
+into several blocks, so that a block is small whatever the data looks like. A search then takes two
 shuffles:
 
 1. Points go to their own block, where each works out the radius that it still has to search.
-2. Each point visits only the blocks whose cell reaches into that radius. A cell lies wholly behind the
-   plane that bisects its pivot and the point's own, so the distance to that plane bounds the distance to
-   everything in it, and no partner is missed.
+2. Each point visits only the blocks whose cell reaches into that radius. The tree bounds the distance
+   to everything in a cell, so no partner is missed.
 
 A task holds one block's residents and one Arrow batch of visitors at a time.
 """
@@ -18,8 +17,6 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -28,28 +25,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions import arrays
-from adstrata.functions.vectors import lookup, stable_uniform
+from adstrata.functions.pivot_tree import PivotTree
+from adstrata.functions.vectors import lookup
+from adstrata.operators.pivots import MAX_CELLS, grow_trees
 from adstrata.runtime import task_slots
 
-SAMPLE_PER_CELL = 32
-MIN_SAMPLE = 1_024
-PIVOT_STEPS = 8
 CELLS_PER_BLOCK = 3
 ROWS_PER_TASK = 16_384
 MAX_CELL_GROWTH = 4
 
+_SLACK = 1e-6
+
 Prepare = Callable[[pa.RecordBatch], Mapping[str, np.ndarray | pa.Array]]
 Meet = Callable[[pa.RecordBatch, pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
 class CellSettings:
-    """How space is divided. Only ``max_visits`` affects results: it makes a search approximate."""
+    """How space is divided. Only ``max_visits`` affects results: it makes a search approximate.
+
+    A node of the tree has at most ``fan_out`` children. A cell is split into blocks of about ``block_points`` at
+    most, by default `CELLS_PER_BLOCK` times ``cell_points``.
+    """
 
     cell_points: int = 2_048
-    max_cells: int = 8_192
+    max_cells: int = MAX_CELLS
     seed: int = 0
     max_visits: int | None = None
+    fan_out: int = 256
+    block_points: int | None = None
 
     def cell_count(self, points: int) -> int:
         return min(self.max_cells, max(1, round(points / self.cell_points)))
@@ -61,9 +65,9 @@ class CellSettings:
 
 
 class _Cells(NamedTuple):
-    """One cohort's pivots; cell ``c`` owns the blocks from ``bounds[c]`` up to ``bounds[c + 1]``."""
+    """One cohort's tree; its node ``n`` owns the blocks from ``bounds[n]`` up to ``bounds[n + 1]``."""
 
-    pivots: np.ndarray | None
+    tree: PivotTree
     bounds: np.ndarray
 
 
@@ -91,14 +95,7 @@ def search(
     blocks meet only once.
     """
     layout = _lay_out(points, counts, settings)
-    blocks = max((int(cells.bounds[-1]) for cells in layout.values()), default=1)
-    tasks = task_count(points, blocks, sum(counts.values()))
-    if blocks <= len(layout):
-        homes = {cohort: int(cells.bounds[0]) for cohort, cells in layout.items()}
-        placed = points.withColumn("home", lookup(homes, "cohort", "int"))
-    else:
-        hashed = points.withColumn("home", F.hash("id", F.lit(settings.seed)))
-        placed = hashed.mapInArrow(partial(_place, layout), hashed.schema)
+    placed, tasks = _placed(points, layout, settings), task_count(points, _block_count(layout), sum(counts.values()))
     send_out = partial(_send_out, layout, prepare, settings.max_visits, one_way)
     return (
         placed.repartitionById(tasks, "home")
@@ -110,79 +107,64 @@ def search(
     )
 
 
+def with_homes(points: DataFrame, counts: Mapping[str, int], settings: CellSettings) -> DataFrame:
+    """Add the number of each point's block as ``home``."""
+    return _placed(points, _lay_out(points, counts, settings), settings)
+
+
 def visits_needed(points: DataFrame, counts: Mapping[str, int], settings: CellSettings, pairs: pa.Table) -> list[int]:
     """For some pairs (``cohort``, ``vec``, ``partner``), the least ``max_visits`` with which `search` finds each."""
     layout, needed = _lay_out(points, counts, settings), []
-    for pair in pairs.to_pylist():
-        pivots, vectors = layout[pair["cohort"]].pivots, np.array([pair["vec"], pair["partner"]])
-        if pivots is None:
-            needed.append(0)
-            continue
-        own, other = arrays.nearest_rows(vectors, pivots)
-        to_plane = _to_planes(vectors[:1], pivots, own)[0]
-        needed.append(int((to_plane < to_plane[other]).sum()))
+    for cohort, own in (part for batch in pairs.to_batches() for part in arrays.split_by(batch, "cohort")):
+        tree, vectors, partners = layout[cohort].tree, arrays.matrix(own["vec"]), arrays.matrix(own["partner"])
+        goals, to_goals, nearer = tree.cells_of(partners), np.zeros(len(own)), np.zeros(len(own), int)
+        reached = list(tree.cells_within(vectors, np.linalg.norm(vectors - partners, axis=1)))
+        for cell, rows, gaps in reached:
+            to_goals[rows] += gaps * (goals[rows] == cell)
+        for _, rows, gaps in reached:
+            nearer[rows] += gaps < to_goals[rows]
+        needed += nearer.tolist()
     return needed
 
 
 def task_count(points: DataFrame, blocks: int, rows: int) -> int:
     """Tasks for a stage over blocks. It is set here, as adaptive execution sizes by bytes, not by work."""
     full_tasks = math.ceil(rows / ROWS_PER_TASK)
-    return min(blocks, max(task_slots(points), full_tasks))
+    return max(1, min(blocks, max(task_slots(points), full_tasks)))
 
 
 def _lay_out(points: DataFrame, counts: Mapping[str, int], settings: CellSettings) -> _Layout:
-    """Choose each cohort's pivots from a sample, which also shows how many blocks each cell needs."""
+    """Grow each cohort's tree, whose samples also show how many blocks each cell needs."""
     wanted = {cohort: settings.cell_count(count) for cohort, count in counts.items()}
-    fractions = {
-        cohort: min(1.0, max(MIN_SAMPLE, SAMPLE_PER_CELL * cells) / counts[cohort])
-        for cohort, cells in wanted.items()
-        if cells > 1
-    }
-
-    def choose_pivots(sample: pa.Table) -> pa.Table:
-        cohort = sample["cohort"][0].as_py()
-        vectors = arrays.matrix(sample.sort_by("draw")["vec"])
-        pivots = arrays.lloyd(vectors, np.ones(len(vectors)), vectors[: wanted[cohort]], PIVOT_STEPS)
-        used, drawn = np.unique(arrays.nearest_rows(vectors, pivots), return_counts=True)
-        blocks = np.ceil(drawn / fractions[cohort] / (CELLS_PER_BLOCK * settings.cell_points))
-        columns = [[cohort] * len(used), arrays.vector_column(pivots[used]), blocks.astype(np.int32)]
-        return pa.table(columns, ["cohort", "pivot", "blocks"])
-
-    chosen = {}
-    if fractions:
-        found = (
-            points.select("cohort", "vec", stable_uniform("id", settings.seed).alias("draw"))
-            .where(F.col("draw") < lookup(fractions, "cohort", "double"))
-            .groupBy("cohort")
-            .applyInArrow(choose_pivots, "cohort string, pivot array<double>, blocks int")
-        )
-        chosen = {cohort: list(rows) for cohort, rows in groupby(sorted(found.collect()), itemgetter(0))}
-    layout, used_blocks = {}, 0
-    for cohort in counts:
-        pivots = np.array([row.pivot for row in chosen[cohort]]) if cohort in chosen else None
-        blocks = [row.blocks for row in chosen.get(cohort, ())] or [1]
-        layout[cohort] = _Cells(pivots, np.cumsum([used_blocks, *blocks], dtype=np.int32))
-        used_blocks += sum(blocks)
+    block_points, layout = settings.block_points or CELLS_PER_BLOCK * settings.cell_points, {}
+    for cohort, tree in grow_trees(points, counts, wanted, settings.fan_out, settings.seed).items():
+        blocks = np.ceil(tree.sizes / block_points).clip(1) * tree.is_cell()
+        layout[cohort] = _Cells(tree, np.append(_block_count(layout), blocks).cumsum().astype(np.int32))
     return layout
 
 
+def _block_count(layout: _Layout) -> int:
+    return int(next(reversed(layout.values())).bounds[-1]) if layout else 0
+
+
+def _placed(points: DataFrame, layout: _Layout, settings: CellSettings) -> DataFrame:
+    if _block_count(layout) == len(layout):
+        homes = {cohort: int(cells.bounds[0]) for cohort, cells in layout.items()}
+        return points.withColumn("home", lookup(homes, "cohort", "int"))
+    hashed = points.withColumn("home", F.hash("id", F.lit(settings.seed)))
+    return hashed.mapInArrow(partial(_place, layout), hashed.schema)
+
+
 def _place(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the hash in ``home`` into one of the blocks of the point's nearest pivot."""
+    """Turn the hash in ``home`` into one of the blocks of the point's cell."""
     for batch in batches:
         for cohort, rows in arrays.split_by(batch, "cohort"):
-            pivots, bounds = layout[cohort]
-            cell = 0 if pivots is None else arrays.nearest_rows(arrays.matrix(rows["vec"]), pivots)
+            tree, bounds = layout[cohort]
+            cell = tree.cells_of(arrays.matrix(rows["vec"]))
             home = bounds[cell] + rows["home"].to_numpy() % (bounds[cell + 1] - bounds[cell])
             yield rows.drop_columns("home").append_column("home", pa.array(home, pa.int32()))
 
 
-def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
-    """Each value of a column that the partition is sorted by, with a stream of its rows."""
-    pieces = (piece for batch in batches for piece in arrays.split_by(batch, column))
-    for value, run in groupby(pieces, itemgetter(0)):
-        yield value, map(itemgetter(1), run)
-
-
 def _with_stop(rows: pa.RecordBatch, block: int, visiting: bool) -> pa.RecordBatch:
     """Address rows to a block, so that its residents sort just before its visitors."""
     return rows.append_column("stop", pa.array(np.full(len(rows), 2 * block + visiting, np.int32)))
@@ -192,52 +174,30 @@ def _send_out(
     layout: _Layout, prepare: Prepare, max_visits: int | None, one_way: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Prepare each block, then emit its residents and a copy for every other block that they visit."""
-    for home, pieces in _runs(batches, "home"):
+    for home, pieces in arrays.runs(batches, "home"):
         block = pa.concat_batches(list(pieces))
         for name, values in prepare(block).items():
             block = block.append_column(name, pa.array(values))
         yield _with_stop(block, home, visiting=False)
-        pivots, bounds = layout[block["cohort"][0].as_py()]
-        if pivots is None:
-            continue
-        reached = _cells_in_reach(arrays.matrix(block["vec"]), block["radius"].to_numpy(), pivots, max_visits)
-        for cell in np.flatnonzero(reached.any(axis=0)):
-            visitors = block.filter(reached[:, cell])
+        tree, bounds = layout[block["cohort"][0].as_py()]
+        vectors, radii = arrays.matrix(block["vec"]), block["radius"].to_numpy()
+        if max_visits is not None and max_visits < len(bounds):
+            radii = tree.gaps_to_nth(vectors, radii, max_visits + 1)
+        for cell, rows, _ in tree.cells_within(vectors, radii + _SLACK):
+            visitors = block.take(rows)
             for target in range(bounds[cell], bounds[cell + 1]):
                 # Between two blocks the direction alternates, so that all blocks get visitors alike.
                 if target != home and not (one_way and (target < home) == (target + home) % 2):
                     yield _with_stop(visitors, target, visiting=True)
 
 
-def _to_planes(vectors: np.ndarray, pivots: np.ndarray, own: int) -> np.ndarray:
-    """How far points of one cell are from the plane that bisects its pivot and each other pivot."""
-    offsets = pivots - pivots[own]
-    gaps = np.sqrt(arrays.squared_norms(offsets))
-    return gaps / 2 - (vectors - pivots[own]) @ offsets.T / np.where(gaps > 0, gaps, 1)
-
-
-def _cells_in_reach(
-    vectors: np.ndarray, radii: np.ndarray, pivots: np.ndarray, max_visits: int | None
-) -> np.ndarray:
-    """For each point of one block and each cell, whether the cell may reach into the point's radius."""
-    own = arrays.nearest_rows(vectors.mean(axis=0, keepdims=True), pivots)[0]
-    reached = np.empty((len(vectors), len(pivots)), bool)
-    step = max(arrays.MIN_CHUNK_ROWS, arrays.CHUNK_PAIRS // len(pivots))
-    for rows in (slice(start, start + step) for start in range(0, len(vectors), step)):
-        to_plane = _to_planes(vectors[rows], pivots, own)
-        limit = radii[rows, None] + 1e-6
-        if max_visits is not None and max_visits < len(pivots):
-            limit = np.minimum(limit, np.partition(to_plane, max_visits, axis=1)[:, [max_visits]])
-        reached[rows] = (to_plane <= limit) & (radii[rows, None] >= 0)
-    return reached
-
-
 def _receive(meet: Meet, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hold each block's residents while its visitors stream past."""
-    residents = None
-    for stop, pieces in _runs(batches, "stop"):
+    """Hold each block's residents while its visitors stream past. Visitors of an empty block meet nobody."""
+    home, residents = None, None
+    for stop, pieces in arrays.runs(batches, "stop"):
         if stop % 2 == 0:
-            residents = pa.concat_batches(list(pieces))
-            pieces = [residents]
-        for visitors in pieces:
-            yield from meet(residents, visitors)
+            home, residents = stop // 2, pa.concat_batches(list(pieces))
+            yield from meet(residents, residents)
+        elif stop // 2 == home:
+            for visitors in pieces:
+                yield from meet(residents, visitors)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adstrata.functions import arrays
-from adstrata.functions.patches import pairs_within
+from adstrata.functions.patches import Weighted, count_within
 from adstrata.functions.vectors import stable_uniform
 from adstrata.operators import cells
 from adstrata.operators.cells import CellSettings
@@ -173,21 +173,16 @@ def radius_counts(
 ) -> DataFrame:
     """For each point the exact number of rows within its cohort's ``eps``, its own included.
 
-    Tasks return one count per visit, never the pairs.
+    Tasks return one count per visit, never the pairs, and a crowd that lies within ``eps`` is counted untested.
     """
 
     def prepare(block: pa.RecordBatch) -> dict[str, np.ndarray]:
         return {"radius": np.full(len(block), eps[block["cohort"][0].as_py()] + TOLERANCE)}
 
     def meet(residents: pa.RecordBatch, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        here, there = arrays.matrix(residents["vec"]), arrays.matrix(visitors["vec"])
-        weights_here, weights_there = residents["weight"].to_numpy(), visitors["weight"].to_numpy()
-        found_here, found_there = np.zeros_like(weights_here), np.zeros_like(weights_there)
-        for guests, hosts, inside in pairs_within(there, here, visitors["radius"][0].as_py()):
-            found_there[guests] += arrays.weighted_counts(inside, weights_here[hosts])
-            if visitors is not residents:
-                found_here[hosts] += arrays.weighted_counts(inside.T, weights_there[guests])
-        for side, found in ((visitors, found_there), (residents, found_here)):
+        here, radius = _weighted(residents), visitors["radius"][0].as_py()
+        counts = count_within(here if visitors is residents else _weighted(visitors), here, radius)
+        for side, found in ((visitors, counts.of_seekers), (residents, counts.of_points)):
             yield side.select(["cohort", "id"]).append_column("found", pa.array(found)).filter(found > 0)
 
     points = points.only(eps)
@@ -201,3 +196,7 @@ def radius_counts(
         one_way=True,
     )
     return visits.groupBy("cohort", "id").agg(F.sum("found").alias("neighbours"))
+
+
+def _weighted(rows: pa.RecordBatch) -> Weighted:
+    return Weighted(arrays.matrix(rows["vec"]), rows["weight"].to_numpy())

@@ -3,7 +3,6 @@
 import numpy as np
 import pytest
 
-from adstrata.functions.patches import pairs_within
 from adstrata.operators import density, neighbours
 from adstrata.operators.cells import CellSettings
 from adstrata.operators.density import ELBOW, Density, DensitySettings, Trial, choose_radius
@@ -14,6 +13,7 @@ pytestmark = pytest.mark.usefixtures("tiny_patches")
 
 SMALL_CELLS = CellSettings(cell_points=12)
 CROWDED_CELLS = CellSettings(cell_points=4, max_cells=3)
+NESTED_CELLS = CellSettings(cell_points=5, fan_out=4)
 
 
 @pytest.fixture(scope="module", params=brute.SHAPES)
@@ -26,7 +26,7 @@ def column(frame, name):
     return [row[name] for row in sorted(frame.select("id", name).collect())]
 
 
-@pytest.mark.parametrize("settings", [SMALL_CELLS, CROWDED_CELLS], ids=["small", "crowded"])
+@pytest.mark.parametrize("settings", [SMALL_CELLS, CROWDED_CELLS, NESTED_CELLS], ids=["small", "crowded", "nested"])
 def test_nearest_neighbours_break_ties_by_id(shape, settings):
     matrix, measured = shape
     ids, all_distances = brute.names(len(matrix)), brute.distances(matrix)
@@ -80,16 +80,6 @@ def test_counts_flags_and_clusters(shape, level):
     assert clusters == list(zip(ids, kinds, (None if label is None else ids[label] for label in labels)))
 
 
-def test_patches_skip_most_pairs_and_lose_none():
-    matrix = brute.blobs(600, width=20)
-    tested, found = np.zeros((2, len(matrix), len(matrix)), int)
-    for near, members, inside in pairs_within(matrix, matrix, 3.0):
-        tested[np.ix_(near, members)] += 1
-        found[np.ix_(near, members)] += inside
-    assert (found == (brute.distances(matrix) <= 3.0)).all()
-    assert tested[found == 0].mean() < 0.1
-
-
 def test_cohorts_do_not_see_each_other(spark):
     parts = {"A": brute.blobs(60, 3, seed=4), "B": brute.lattice(), "tiny": brute.lattice()[:4]}
     first, second, third = (brute.as_rows(spark, matrix, cohort) for cohort, matrix in parts.items())
@@ -100,11 +90,13 @@ def test_cohorts_do_not_see_each_other(spark):
         assert values == pytest.approx(np.sort(brute.k_distances(parts[cohort])))
 
 
-@pytest.mark.parametrize(("width", "cell_points"), [(10, 100), (20, 10)])
-def test_approximate_neighbours_miss_few(spark, width, cell_points):
+@pytest.mark.parametrize(
+    ("width", "cells"), [(10, CellSettings(100)), (20, CellSettings(10)), (10, CellSettings(40, fan_out=8))]
+)
+def test_approximate_neighbours_miss_few(spark, width, cells):
     matrix = np.random.default_rng(5).normal(size=(2000, width))
     points = brute.as_points(spark, matrix)
-    settings = neighbours.approximate_settings(points, CellSettings(cell_points))
+    settings = neighbours.approximate_settings(points, cells)
     found = neighbours.nearest_neighbours(points, settings=settings).toPandas().sort_values(["id", "neighbour_rank"])
     distances = found.distance.to_numpy().reshape(-1, 5)[:, 1:]
     assert 0.9 <= (distances <= brute.k_distances(matrix)[:, None] + 1e-9).mean() < 1
