@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import product
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +15,7 @@ from adstrata.operators.centroids import Segment, centres_of, nearest_segment, n
 from adstrata.operators.kmeans import KMeansSettings, Partition, fit_kmeans
 from adstrata.operators.points import Points
 from adstrata.operators.scaling import Scaler
-from adstrata.operators.silhouette import SAMPLE_ROWS, Estimate, Means, Silhouettes
+from adstrata.operators.silhouette import Bounds, Means, Silhouettes
 from adstrata.operators.validity import balance
 from adstrata.operators.ward import Hierarchy
 from adstrata.runtime import materialize
@@ -25,16 +24,22 @@ IS_CLEAN = "is_outlier = 0"
 _IS_NOT_CLEAN = "is_outlier IS DISTINCT FROM 0"
 DEFAULT_WARD_K = 5
 DENDROGRAM_GROUPS = 40
+# With fewer points than this to a micro-cluster, bounding a silhouette saves too little of the exact work.
+POINTS_PER_MICRO_CLUSTER = 64
 
 # Added to a range before dividing by it, so that equal candidates all rescale to 0.
 _RANGE_GUARD = 1e-9
-# An estimated silhouette is trusted to within this many standard errors.
-_STANDARD_ERRORS = 4
+# A lead in score that rounding cannot undo.
+_CLEAR_LEAD = 1e-9
 
 
 @dataclass(frozen=True)
 class SelectionSettings:
-    """The values of k to try, the starts to spend, and the weights of the score that chooses k."""
+    """The values of k to try, the starts to spend, and the weights of the score that chooses k, none negative.
+
+    ``micro_clusters`` are the ever finer summaries from which `choose_ks` tries to prove the winner. They change
+    the work, never the result.
+    """
 
     ks: tuple[int, ...] = (4, 5, 6, 7, 8)
     trial_starts: int = 10
@@ -43,6 +48,7 @@ class SelectionSettings:
     balance_weight: float = 0.3
     k_reward_weight: float = 0.2
     kmeans: KMeansSettings = KMeansSettings()
+    micro_clusters: tuple[int, ...] = (1_024, 8_192, 65_536)
 
     def describe(self) -> str:
         return (
@@ -122,6 +128,17 @@ def _weigh_up(
     ]
 
 
+def least_lead(leader: Bounds, rival: Bounds, others: Sequence[Bounds]) -> float:
+    """The least by which one rescaled silhouette exceeds another, wherever all of them lie within their bounds.
+
+    The difference is divided by the range of all. That hurts most if a lead is divided by the widest range, and a
+    deficit by the narrowest.
+    """
+    pair, lead = (leader.lower, rival.upper), leader.lower - rival.upper
+    lowers, uppers = [*pair, *(other.lower for other in others)], [*pair, *(other.upper for other in others)]
+    return lead / ((max(uppers) - min(lowers) if lead >= 0 else max(lowers) - min(uppers)) + _RANGE_GUARD)
+
+
 @dataclass(frozen=True)
 class Trials:
     """K-Means at every candidate k, for each cohort that has more distinct points than the largest k."""
@@ -136,6 +153,10 @@ class Trials:
         ks = dict.fromkeys(points.sizes, settings.ks)
         return cls(points, settings, fit_kmeans(points, ks, settings.trial_starts, settings.kmeans))
 
+    def only(self, cohorts: Iterable[str]) -> Trials:
+        """The same trials without the other cohorts."""
+        return replace(self, points=self.points.only(cohorts))
+
     def silhouettes(self, **also: Segmentation) -> Silhouettes:
         """All trials, and any further segmentations under their keywords, to be scored from the same distances."""
         cohorts, frame = list(self.points.sizes), self.points.frame
@@ -159,11 +180,19 @@ class Trials:
             for cohort in self.points.sizes
         }
 
-    def is_in_doubt(self, cohort: str, estimates: Mapping[tuple[str, str], Estimate]) -> bool:
-        """Whether the errors of the estimates could change which k wins."""
-        own = (estimates[cohort, f"k{k}"] for k in self.settings.ks)
-        extremes = ({mean - _STANDARD_ERRORS * error, mean + _STANDARD_ERRORS * error} for mean, error in own)
-        return len({_winner(self._weighed(cohort, means)) for means in product(*extremes)}) > 1
+    def certain_winners(self, bounds: Mapping[tuple[str, str], Bounds]) -> dict[str, int]:
+        """The cohorts in which one k wins wherever the mean silhouettes lie within their bounds, and that k."""
+        ks, found = self.settings.ks, {}
+        for cohort in self.points.sizes:
+            ranges = {k: bounds[cohort, f"k{k}"] for k in ks}
+            known = {candidate.k: candidate.score for candidate in self._weighed(cohort, [0.0] * len(ks))}
+            found |= {cohort: k for k in ks if all(self._beats(k, rival, ranges, known) for rival in ks if rival != k)}
+        return found
+
+    def _beats(self, k: int, rival: int, ranges: Mapping[int, Bounds], known: Mapping[int, float]) -> bool:
+        """``known`` holds each score but for its silhouette."""
+        lead = least_lead(ranges[k], ranges[rival], [ranges[other] for other in ranges if other not in (k, rival)])
+        return self.settings.silhouette_weight * lead + known[k] - known[rival] > _CLEAR_LEAD
 
     def _weighed(self, cohort: str, silhouettes: Sequence[float]) -> list[Candidate]:
         return _weigh_up([self.fits[cohort, k] for k in self.settings.ks], silhouettes, self.settings)
@@ -184,16 +213,20 @@ def score_candidates(points: Points, settings: SelectionSettings = SelectionSett
     return trials.candidates(trials.silhouettes().exact_means())
 
 
-def choose_ks(
-    points: Points, settings: SelectionSettings, exact: bool = True, sample_rows: int = SAMPLE_ROWS
-) -> dict[str, int]:
-    """The winners of `score_candidates` from estimates. If ``exact``, all pairs settle the cohorts in doubt."""
-    trials = Trials.fit(points, settings)
-    estimates = trials.silhouettes().estimates(sample_rows)
-    means = {key: estimate.mean for key, estimate in estimates.items()}
-    if doubtful := [cohort for cohort in trials.points.sizes if exact and trials.is_in_doubt(cohort, estimates)]:
-        means |= replace(trials, points=trials.points.only(doubtful)).silhouettes().exact_means()
-    return winners(trials.candidates(means))
+def choose_ks(points: Points, settings: SelectionSettings, exact: bool = True) -> dict[str, int]:
+    """The winners of `score_candidates`, or if not ``exact`` those by estimated silhouettes.
+
+    An exact winner needs no exact scores. Large cohorts are first tried with bounds on their silhouettes, which take
+    linear time, and all pairs are met only in a cohort whose winner the finest bounds worth having leave open.
+    """
+    undecided, chosen = Trials.fit(points, settings), {}
+    for groups in settings.micro_clusters if exact else ():
+        counts = undecided.points.counts
+        if large := [cohort for cohort, count in counts.items() if count >= POINTS_PER_MICRO_CLUSTER * groups]:
+            tried = undecided.only(large)
+            chosen |= tried.certain_winners(tried.silhouettes().bounds(groups))
+            undecided = undecided.only(cohort for cohort in counts if cohort not in chosen)
+    return chosen | winners(undecided.candidates(undecided.silhouettes().means(exact)))
 
 
 def kmeans_segments(

@@ -1,4 +1,4 @@
-"""Silhouette scores: exact Euclidean, squared in closed form, and a linear-time Euclidean estimate.
+"""Silhouette scores: exact Euclidean, squared in closed form, and in linear time Euclidean bounds or an estimate.
 
 Each variant gives a row its summed distance to every segment, and one scorer does the rest. All
 labellings share the same distances, so scoring five costs little more than scoring one.
@@ -6,26 +6,26 @@ labellings share the same distances, so scoring five costs little more than scor
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions import arrays
 from adstrata.functions.vectors import elementwise, lookup, stable_uniform
+from adstrata.operators.blocks import BLOCK_ROWS, Blocks
 from adstrata.operators.centroids import MAX_SEGMENTS, stack_labels
 from adstrata.operators.joins import lookup_side
-from adstrata.runtime import collect_bounded, task_slots
+from adstrata.operators.micro_clusters import MAX_MEMBERS, MICRO_CLUSTERS, MicroClusters, summarise
+from adstrata.runtime import collect_bounded, in_parallel, task_slots
 
-MIN_BLOCK_ROWS = 1_024
-MAX_BLOCK_ROWS = 65_536
-TILES_PER_CORE = 4
 STRIP_ROWS = 512
+GROUPS_PER_BLOCK = 256
 SAMPLE_ROWS = 4_096
 
 # A slot is a labelling and one of its segments. Sizes holds the rows of every slot of every cohort.
@@ -33,10 +33,9 @@ Slot = tuple[str, int]
 Sizes = Mapping[str, Mapping[Slot, int]]
 Means = dict[tuple[str, str], float | None]
 
-_SCORES = (
-    "cohort string, id string, weight double, labelling string, segment int, own_distance double,"
-    " other_distance double, silhouette double"
-)
+_SCORED = "cohort string, id string, weight double, labelling string, segment int"
+_SCORES = f"{_SCORED}, own_distance double, other_distance double, silhouette double"
+_BOUNDED_SCORES = f"{_SCORED}, lower double, upper double"
 
 
 class Estimate(NamedTuple):
@@ -46,6 +45,13 @@ class Estimate(NamedTuple):
     error: float
 
 
+class Bounds(NamedTuple):
+    """The least and the greatest that a mean can be; ``None`` if it is not defined."""
+
+    lower: float | None
+    upper: float | None
+
+
 class Silhouettes:
     """Rows with ``cohort``, ``id``, ``vec``, one integer column per labelling and perhaps a ``weight``."""
 
@@ -65,32 +71,30 @@ class Silhouettes:
             sizes.setdefault(cohort, {})[name, number] = size
         return cls(rows, labellings, sizes, width)
 
-    def exact_scores(self, max_block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+    def exact_scores(self, block_rows: int = BLOCK_ROWS) -> DataFrame:
         """Every row's Euclidean ``own_distance``, ``other_distance`` and ``silhouette`` per labelling.
 
-        The definition involves every pair, so the work is quadratic; `estimated_means` is for very many
-        rows. Rows are hashed into bounded blocks, each pair of blocks is one tile, and a tile returns one
-        short row of sums per point. No pair is ever shuffled.
+        The definition involves every pair, so the arithmetic is quadratic; `bounds` and `estimates` are for very
+        many rows. Each vector is shuffled once, into its stored block. A task streams all blocks past its own rows
+        and scores them itself, so no sums are shuffled either.
         """
-        cores = task_slots(self.rows)
-        grids, tiles, full_tasks = {}, 0, 0.0
-        for cohort, count in self.counts.items():
-            for_all_cores = min(math.isqrt(2 * TILES_PER_CORE * cores), count // MIN_BLOCK_ROWS)
-            blocks = int(max(for_all_cores, math.ceil(count / max_block_rows)))
-            grids[cohort] = {"blocks": blocks, "first_tile": tiles}
-            tiles += blocks * (blocks + 1) // 2
-            full_tasks += (count / (4 * MIN_BLOCK_ROWS)) ** 2
-        high, low = "greatest(block, other)", "least(block, other)"
-        sizes = self.sizes
-        parts = (
-            self.rows.withColumn("grid", lookup(grids, "cohort", "struct<blocks:int,first_tile:int>"))
-            .selectExpr("*", "pmod(hash(id), grid.blocks) AS block", "explode(sequence(0, grid.blocks - 1)) AS other")
-            .selectExpr(*self.rows.columns, "block", f"int(grid.first_tile + {high} * ({high} + 1) DIV 2 + {low}) tile")
-            .repartitionById(max(1, min(tiles, max(cores, int(full_tasks)))), "tile")
-            .groupBy("tile")
-            .applyInArrow(lambda tile: _tile_sums(sizes, tile), self._sums_schema())
-        )
-        return self._scores(self._added_up(parts))
+        blocks = Blocks.store(self.rows, self.counts, self.labellings, block_rows)
+        return blocks.sweep(self.rows.sparkSession, blocks, partial(_score_exactly, self.sizes), _SCORES)
+
+    def bounded_scores(self, groups: int = MICRO_CLUSTERS) -> DataFrame:
+        """For every row and labelling a ``lower`` and an ``upper`` bound that its Euclidean silhouette cannot pass.
+
+        Rows meet only the summaries of about so many micro-clusters per cohort, and more of them give closer bounds.
+        """
+        spark = self.rows.sparkSession
+
+        def store_summaries() -> Blocks:
+            expected = {cohort: min(count, groups + count / MAX_MEMBERS) for cohort, count in self.counts.items()}
+            summaries = summarise(self.rows, self.counts, self.labellings, groups)
+            return Blocks.store(summaries, expected, ["id"], GROUPS_PER_BLOCK)
+
+        rows, summaries = in_parallel(spark, lambda: Blocks.store(self.rows, self.counts), store_summaries)
+        return rows.sweep(spark, summaries, partial(_score_within_bounds, self.sizes), _BOUNDED_SCORES)
 
     def squared_scores(self) -> DataFrame:
         """Every row's silhouette on squared distances: exact, in two linear passes."""
@@ -100,6 +104,13 @@ class Silhouettes:
         """The mean Euclidean silhouette by cohort and labelling."""
         return _mean_scores(self.exact_scores()) if self.sizes else {}
 
+    def bounds(self, groups: int = MICRO_CLUSTERS) -> dict[tuple[str, str], Bounds]:
+        """The means of `bounded_scores` by cohort and labelling, between which the exact mean is certain to lie."""
+        if not self.sizes:
+            return {}
+        means = self.bounded_scores(groups).groupBy("cohort", "labelling").agg(*map(_weighted_mean, Bounds._fields))
+        return {(cohort, name): Bounds(*map(_clipped, ends)) for cohort, name, *ends in means.collect()}
+
     def estimates(self, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> dict[tuple[str, str], Estimate]:
         """The mean Euclidean silhouette by cohort and labelling, within a few thousandths, in linear time.
 
@@ -135,7 +146,7 @@ class Silhouettes:
 
     def _spread_over_cores(self) -> DataFrame:
         cores = task_slots(self.rows)
-        return self.rows.repartition(max(cores, int(sum(self.counts.values()) // MAX_BLOCK_ROWS)), "id")
+        return self.rows.repartition(max(cores, int(sum(self.counts.values()) // BLOCK_ROWS)), "id")
 
     def _sums_schema(self) -> str:
         return f"{self.rows.drop('vec').schema.toDDL()}, sums array<double>"
@@ -168,15 +179,19 @@ def _clipped(mean: float | None) -> float | None:
     return mean and max(-1.0, min(1.0, mean))
 
 
+def _weighted_mean(column: str) -> Column:
+    return F.expr(f"sum(weight * {column}) / sum(weight)")
+
+
 def _mean_scores(scores: DataFrame) -> Means:
-    means = scores.groupBy("cohort", "labelling").agg(F.expr("sum(weight * silhouette) / sum(weight)"))
+    means = scores.groupBy("cohort", "labelling").agg(_weighted_mean("silhouette"))
     return {(cohort, name): _clipped(mean) for cohort, name, mean in means.collect()}
 
 
-def _score_rows(sizes: Sizes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _score_rows(sizes: Sizes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for cohort, rows in arrays.split_by(batch, "cohort"):
-            for labelling in {name for name, _ in sizes[cohort]}:
+            for labelling in dict.fromkeys(name for name, _ in sizes[cohort]):
                 if len(labelled := rows.filter(rows[labelling].is_valid())):
                     yield _score_labelling(labelled, labelling, sizes[cohort])
 
@@ -205,45 +220,54 @@ def _score_labelling(rows: pa.RecordBatch, labelling: str, sizes: Mapping[Slot,
     )
 
 
-def _memberships(rows: pa.Table | pa.RecordBatch, slots: Sequence[Slot]) -> np.ndarray:
-    """Each row's weight under the slots that it belongs to, and 0 under the others."""
-    labels = {name: rows[name].to_numpy(zero_copy_only=False) for name, _ in slots}
-    belongs = np.column_stack([labels[name] == number for name, number in slots])
-    return belongs * rows["weight"].to_numpy()[:, None].astype(float)
+def _memberships(rows: pa.RecordBatch, slots: Sequence[Slot]) -> np.ndarray:
+    """For each row and slot, whether the row belongs to it."""
+    labels = {name: rows[name].to_numpy(zero_copy_only=False) for name in dict(slots)}
+    return np.column_stack([labels[name] == number for name, number in slots])
 
 
-def _add_distances(sums: np.ndarray, distances: np.ndarray, members: np.ndarray) -> None:
-    """Add up distances by slot. Rows that are sorted by their labels occupy only a few slots at a time."""
-    occupied = np.flatnonzero(members.any(axis=0))
-    sums[:, occupied] += distances @ members[:, occupied]
+def _distance_sums(vectors: np.ndarray, others: pa.RecordBatch, slots: Sequence[Slot]) -> np.ndarray:
+    """Each vector's weighted distances to some rows, added up by slot.
 
+    The rows are sorted by their labels, and are taken in strips with equal labels. A distance is therefore added
+    once, however many labellings there are.
+    """
+    theirs, weights = arrays.matrix(others["vec"]), others["weight"].to_numpy().astype(float)
+    members, sums = _memberships(others, slots), np.zeros((len(slots), len(vectors)))
+    changes = np.flatnonzero((members[1:] != members[:-1]).any(axis=1)) + 1
+    for start, stop in pairwise(np.union1d(changes, [*range(0, len(others), STRIP_ROWS), len(others)])):
+        floor, totals = np.zeros(stop - start), np.empty(len(vectors))
+        for rows, squares in arrays.squared_distance_chunks(vectors, theirs[start:stop]):
+            totals[rows] = np.sqrt(np.maximum(squares, floor, out=squares), out=squares) @ weights[start:stop]
+        sums[members[start]] += totals
+    return sums.T
 
-def _distance_chunks(left: np.ndarray, right: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
-    floor = np.zeros(len(right))
-    for rows, squares in arrays.squared_distance_chunks(left, right):
-        yield rows, np.sqrt(np.maximum(squares, floor, out=squares), out=squares)
 
-
-def _with_sums(rows: pa.Table | pa.RecordBatch, sums: np.ndarray) -> pa.Table | pa.RecordBatch:
+def _with_sums(rows: pa.RecordBatch, sums: np.ndarray) -> pa.RecordBatch:
     return rows.drop_columns("vec").append_column("sums", arrays.vector_column(sums))
 
 
-def _tile_sums(sizes: Sizes, tile: pa.Table) -> pa.Table:
-    """Distance sums between the two blocks of a tile, or within its only block; each pair is met once."""
-    slots = list(sizes[tile["cohort"][0].as_py()])
-    tile = tile.sort_by([(name, "ascending") for name in ("block", *dict(slots))])
-    vectors, members = arrays.matrix(tile["vec"]), _memberships(tile, slots)
-    second_block = int(np.searchsorted(tile["block"].to_numpy(), tile["block"][-1].as_py()))
-    sums = np.zeros_like(members)
-    for start in range(second_block, len(vectors), STRIP_ROWS):
-        strip = slice(start, start + STRIP_ROWS)
-        for rows, distances in _distance_chunks(vectors[: second_block or start], vectors[strip]):
-            _add_distances(sums[rows], distances, members[strip])
-            _add_distances(sums[strip], distances.T, members[rows])
-        if not second_block:
-            for rows, distances in _distance_chunks(vectors[strip], vectors[strip]):
-                _add_distances(sums[strip][rows], distances, members[strip])
-    return _with_sums(tile.drop_columns(["block", "tile"]), sums)
+def _score_exactly(sizes: Sizes, rows: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    vectors, slots = arrays.matrix(rows["vec"]), list(sizes[rows["cohort"][0].as_py()])
+    return _score_rows(sizes, [_with_sums(rows, sum(_distance_sums(vectors, block, slots) for block in blocks))])
+
+
+def _score_within_bounds(
+    sizes: Sizes, rows: pa.RecordBatch, summaries: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A score is lowest if the row's own segment is as far as it can be and all others are as near, and vice versa."""
+    vectors, slots = arrays.matrix(rows["vec"]), list(sizes[rows["cohort"][0].as_py()])
+    near, far = np.zeros((2, len(rows), len(slots)))
+    for groups in summaries:
+        weights = _memberships(groups, slots) * groups["weight"].to_numpy()[:, None]
+        for part, least, greatest in MicroClusters.of_rows(groups).mean_distance_bounds(vectors):
+            near[part] += least @ weights
+            far[part] += greatest @ weights
+    is_own = _memberships(rows, slots)
+    extremes = (np.where(is_own, far, near), np.where(is_own, near, far))
+    for worst, best in zip(*(_score_rows(sizes, [_with_sums(rows, sums)]) for sums in extremes)):
+        scored = worst.drop_columns(["own_distance", "other_distance", "silhouette"])
+        yield scored.append_column("lower", worst["silhouette"]).append_column("upper", best["silhouette"])
 
 
 def _sample_sums(sizes: Sizes, sample: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,11 +276,9 @@ def _sample_sums(sizes: Sizes, sample: pa.Table, batches: Iterator[pa.RecordBatc
     sums = {}
     for batch in batches:
         for cohort, rows in arrays.split_by(batch, "cohort"):
-            vectors, members = arrays.matrix(rows["vec"]), _memberships(rows, list(sizes[cohort]))
-            total = sums.setdefault(cohort, np.zeros((len(drawn[cohort]), members.shape[1])))
-            for strip in (slice(start, start + STRIP_ROWS) for start in range(0, len(rows), STRIP_ROWS)):
-                for part, distances in _distance_chunks(arrays.matrix(drawn[cohort]["vec"]), vectors[strip]):
-                    total[part] += distances @ members[strip]
+            vectors, slots = arrays.matrix(drawn[cohort]["vec"]), list(sizes[cohort])
+            by_labels = rows.sort_by([(name, "ascending") for name in dict(slots)])
+            sums[cohort] = sums.get(cohort, 0) + _distance_sums(vectors, by_labels, slots)
     for cohort, total in sums.items():
         yield _with_sums(drawn[cohort], total)
 

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from adstrata.functions.arrays import squared_norms
 from adstrata.operators.centroids import Segment, centre_distance, centres_of, measure_segments, stack_labels
+from adstrata.operators.micro_clusters import MICRO_CLUSTERS
 from adstrata.operators.points import ONLY_COHORT
-from adstrata.operators.silhouette import Silhouettes
+from adstrata.operators.silhouette import Bounds, Silhouettes
 
 # A segment is small under 3% of the rows and degenerate under 1%, and both under five rows.
 MIN_MEMBERS = 5
@@ -70,10 +71,24 @@ def _is_scorable(segments: Mapping[int, Segment]) -> bool:
 
 def silhouettes(rows: DataFrame, labellings: Labellings, width: int, exact: bool = True) -> dict[str, float | None]:
     """Each labelling's mean Euclidean silhouette; ``None`` unless 2 <= k < n."""
+    scored = _scorable(rows, labellings, width)
+    means = scored.means(exact) if scored else {}
+    return {name: means.get((ONLY_COHORT, name)) for name in labellings}
+
+
+def silhouette_bounds(
+    rows: DataFrame, labellings: Labellings, width: int, groups: int = MICRO_CLUSTERS
+) -> dict[str, Bounds]:
+    """Certain bounds on each of `silhouettes` in linear time, from about so many micro-clusters."""
+    scored = _scorable(rows, labellings, width)
+    bounds = scored.bounds(groups) if scored else {}
+    return {name: bounds.get((ONLY_COHORT, name), Bounds(None, None)) for name in labellings}
+
+
+def _scorable(rows: DataFrame, labellings: Labellings, width: int) -> Silhouettes | None:
     scorable = {name: segments for name, segments in labellings.items() if _is_scorable(segments)}
     slots = {(name, n): segment.size for name, found in scorable.items() for n, segment in found.items()}
-    means = Silhouettes(rows, list(scorable), {ONLY_COHORT: slots}, width).means(exact) if slots else {}
-    return {name: means.get((ONLY_COHORT, name)) for name in labellings}
+    return Silhouettes(rows, list(scorable), {ONLY_COHORT: slots}, width) if slots else None
 
 
 class Separation(NamedTuple):

@@ -7,6 +7,8 @@ from collections.abc import Iterator
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
 # Standard CSV: quotes are doubled, backslashes are ordinary and nothing is trimmed.
@@ -17,6 +19,9 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Hadoop's names for file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -35,6 +40,21 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def arrow_uri(uri: str) -> str:
+    """A qualified URI under the scheme by which Arrow knows its file system."""
+    scheme, rest = uri.split(":", 1)
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
+def arrow_reaches(uri: str) -> bool:
+    """Whether Arrow, with which tasks open files by themselves, finds what is at a qualified URI."""
+    try:
+        file_system, path = FileSystem.from_uri(arrow_uri(uri))
+        return file_system.get_file_info(path).type != FileType.NotFound
+    except (pa.ArrowException, OSError, ValueError, ImportError):
+        return False
+
+
 def plain_path(uri: str) -> str:
     """A URI that Spark reported, in one spelling and without escapes, as Spark's readers take it."""
     parts = urlsplit(uri)

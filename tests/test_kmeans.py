@@ -1,13 +1,18 @@
 """K-Means obeys its laws, whether or not the coreset holds every point."""
 
+from dataclasses import replace
+
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import settings as trial_settings
+from hypothesis import strategies as st
 
 from adstrata.operators import kmeans
 from adstrata.operators.kmeans import KMeansSettings, Start, fit_kmeans, seed_starts
 from adstrata.operators.points import ONLY_COHORT, Points
-from adstrata.operators.segmentation import SelectionSettings, choose_ks, score_candidates, winners
-from adstrata.operators.silhouette import Silhouettes
+from adstrata.operators.segmentation import SelectionSettings, choose_ks, least_lead, score_candidates, winners
+from adstrata.operators.silhouette import Bounds, Silhouettes
 from tests import brute_force as brute
 
 
@@ -61,21 +66,41 @@ def test_fewer_distinct_points_than_k(spark):
     assert partition.inertia == pytest.approx(0)
 
 
+def six_clumps(size):
+    return np.repeat(np.eye(6) * 10, size, axis=0) + np.random.default_rng(6).normal(0, 0.3, (6 * size, 6))
+
+
 def test_selection_finds_six_equal_clumps_without_needing_all_pairs(spark, monkeypatch):
-    matrix = np.repeat(np.eye(6) * 10, 30, axis=0) + np.random.default_rng(6).normal(0, 0.3, (180, 6))
-    candidates = score_candidates(brute.as_points(spark, matrix))[ONLY_COHORT]
-    assert [(c.k, c.cluster_sizes) for c in candidates if c.chosen] == [(6, [30] * 6)]
-    monkeypatch.delattr(Silhouettes, "exact_means")
-    assert choose_ks(brute.as_points(spark, matrix), SelectionSettings(), sample_rows=40) == {ONLY_COHORT: 6}
-
-
-def test_a_doubtful_estimate_is_settled_exactly(spark, monkeypatch):
-    points = brute.as_points(spark, np.random.default_rng(7).random((300, 3)))
-    settings = SelectionSettings(trial_starts=2, k_reward_weight=0)
-    expected, exact_means, passes = winners(score_candidates(points, settings)), Silhouettes.exact_means, []
-    monkeypatch.setattr(Silhouettes, "exact_means", lambda scored: passes.append(scored) or exact_means(scored))
-    assert choose_ks(points, settings, sample_rows=8) == expected
-    assert len(passes) == 1
+    points, settings = brute.as_points(spark, six_clumps(130)), SelectionSettings(micro_clusters=(12,))
+    candidates = score_candidates(points)[ONLY_COHORT]
+    assert [(c.k, c.cluster_sizes) for c in candidates if c.chosen] == [(6, [130] * 6)]
+    monkeypatch.delattr(Silhouettes, "exact_scores")
+    assert choose_ks(points, settings) == choose_ks(points, settings, exact=False) == {ONLY_COHORT: 6}
+
+
+def test_a_near_tie_in_a_large_cohort_is_settled_exactly(spark, monkeypatch):
+    sizes, random = [1400, 1300, 1200, 700, 400], np.random.default_rng(7)
+    close = np.repeat(np.eye(6)[:5] * 9, sizes, axis=0) + random.normal(0, 1, (sum(sizes), 6))
+    points = Points.of(brute.as_rows(spark, close, "close").union(brute.as_rows(spark, six_clumps(800), "clear")))
+    settings = SelectionSettings(ks=(2, 5, 6), trial_starts=2, balance_weight=0, micro_clusters=(48,))
+    _, five, six = score_candidates(points, replace(settings, k_reward_weight=0))["close"]
+    tying_weight = (five.score - six.score) / (six.k_reward - five.k_reward)
+    exact_scores, passes = Silhouettes.exact_scores, []
+    monkeypatch.setattr(Silhouettes, "exact_scores", lambda of: passes.append(list(of.sizes)) or exact_scores(of))
+    for nudge, k in ((-1e-7, 5), (1e-7, 6)):
+        assert choose_ks(points, replace(settings, k_reward_weight=tying_weight + nudge)) == {"close": k, "clear": 6}
+    assert passes == [["close"], ["close"]]
+
+
+@trial_settings(database=None, deadline=None, max_examples=1000)
+@given(st.lists(st.lists(st.integers(-5, 5), min_size=3, max_size=3).map(sorted), min_size=2, max_size=5))
+def test_no_values_within_their_bounds_undercut_the_least_lead(triples):
+    lowers, values, uppers = np.array(triples).T / 5
+    lead = (values[0] - values[1]) / (np.ptp(values) + 1e-9)
+    leader, rival, *others = map(Bounds, lowers, uppers)
+    assert least_lead(leader, rival, others) <= lead + 1e-12
+    leader, rival, *others = map(Bounds, values, values)
+    assert least_lead(leader, rival, others) == pytest.approx(lead)
 
 
 def test_selection_skips_a_cohort_with_too_few_distinct_points(spark):

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from adstrata.operators import validity
 from adstrata.operators.agreement import MAX_MATCHED_LABELS, Overlaps, PairCounts, contingency
 from adstrata.operators.centroids import nearest_segment
+from adstrata.operators.micro_clusters import MicroClusters
 from adstrata.operators.points import ONLY_COHORT
 from adstrata.operators.silhouette import Silhouettes
 from adstrata.runtime import small_frame
+from adstrata.sources import files
 from tests import brute_force as brute
 
 LABEL_PAIRS = st.lists(st.tuples(st.sampled_from([-3, 0, 1, 8]), st.integers(0, 4)), min_size=1, max_size=25)
@@ -24,18 +26,65 @@ def scores_by_id(frame, labelling):
     return [row.silhouette for row in sorted(frame.collect(), key=lambda row: row.id) if row.labelling == labelling]
 
 
-@pytest.mark.parametrize(("count", "max_block_rows"), [(200, 40), (1300, 65_536)])
-def test_exact_and_squared_scores(spark, count, max_block_rows):
+@pytest.mark.parametrize(("count", "block_rows"), [(200, 40), (1300, 65_536)])
+def test_exact_and_squared_scores(spark, count, block_rows):
     matrix = brute.blobs(count)
     tidy = brute.nearest_mean(matrix, matrix[[0, 3, 5, 8]] + 0.01)
     noisy = np.append(99, np.random.default_rng(0).integers(-1, 2, len(matrix) - 1))
     scored = Silhouettes.of(brute.as_rows(spark, matrix, tidy=tidy, noisy=noisy), ["tidy", "noisy"], 4)
-    exact, squared = scored.exact_scores(max_block_rows), scored.squared_scores()
+    exact, squared = scored.exact_scores(block_rows), scored.squared_scores()
     for name, labels in {"tidy": tidy, "noisy": noisy}.items():
         assert scores_by_id(exact, name) == pytest.approx(brute.silhouettes(matrix, labels), abs=1e-10)
         assert scores_by_id(squared, name) == pytest.approx(brute.silhouettes(matrix, labels, 2), abs=1e-10)
 
 
+@pytest.mark.parametrize("arrow_reaches", [True, False])
+def test_stored_blocks_meet_within_their_cohort_and_need_no_shuffle(spark, monkeypatch, capsys, arrow_reaches):
+    monkeypatch.setattr("adstrata.operators.blocks.MIN_SLICE_ROWS", 10)
+    monkeypatch.setattr(files, "arrow_reaches", lambda _: arrow_reaches)
+    parts = {"A": brute.blobs(150, 3), "B": brute.lattice(), "tiny": brute.lattice()[:3]}
+    first, second, third = (brute.as_rows(spark, m, cohort, s=np.arange(len(m)) % 2) for cohort, m in parts.items())
+    scores = Silhouettes.of(first.union(second).union(third), ["s"], 3).exact_scores(block_rows=100)
+    scores.explain()
+    assert capsys.readouterr().out.count("Exchange") == (0 if arrow_reaches else 1)
+    found = scores.toPandas().sort_values("id").groupby("cohort").silhouette.apply(list)
+    for cohort, matrix in parts.items():
+        assert found[cohort] == pytest.approx(brute.silhouettes(matrix, np.arange(len(matrix)) % 2), abs=1e-10)
+
+
+def test_which_folders_tasks_can_open(tmp_path):
+    assert files.arrow_uri("s3a://bucket/a:b") == "s3://bucket/a:b"
+    assert files.arrow_reaches(tmp_path.as_uri())
+    assert not files.arrow_reaches(f"{tmp_path.as_uri()}/absent") and not files.arrow_reaches("unknown://host/folder")
+
+
+COORDINATES = st.sampled_from([0.0, 1e-9, 0.1, 1.0, 1.0 + 1e-8, -3.0, 40.0]) | st.floats(-5, 5)
+VECTORS = st.lists(st.tuples(COORDINATES, COORDINATES, COORDINATES), min_size=1, max_size=8).map(np.array)
+
+
+@settings(database=None, deadline=None, max_examples=1000)
+@given(VECTORS, VECTORS, st.lists(st.sampled_from([1, 2, 10**6]), min_size=8, max_size=8))
+def test_a_micro_cluster_bounds_the_mean_distance_to_its_members(members, others, weights):
+    weights, points = np.array(weights[: len(members)], float), np.vstack([members, others])
+    ((_, least, greatest),) = MicroClusters.of_members(members, weights).mean_distance_bounds(points)
+    means = np.linalg.norm(points[:, None] - members, axis=2) @ weights / weights.sum()
+    assert (least[:, 0] - 1e-12 <= means).all() and (means <= greatest[:, 0] + 1e-12).all()
+
+
+@pytest.mark.parametrize("shape", ["blobs", "lattice"])
+def test_every_score_lies_within_bounds_that_close_in(spark, shape):
+    matrix, widths = brute.SHAPES[shape](), []
+    tidy = brute.nearest_mean(matrix, np.unique(matrix, axis=0)[[10, 60, 110, 150]] + 0.01)
+    noisy = np.append(99, np.random.default_rng(0).integers(-1, 2, len(matrix) - 1))
+    scored = Silhouettes.of(brute.as_rows(spark, matrix, tidy=tidy, noisy=noisy), ["tidy", "noisy"], matrix.shape[1])
+    for groups in (1, 40):
+        found = scored.bounded_scores(groups).toPandas().sort_values(["labelling", "id"])
+        exact = np.concatenate([brute.silhouettes(matrix, labels) for labels in (noisy, tidy)])
+        assert ((found.lower <= exact) & (exact <= found.upper)).all()
+        widths.append((found.upper - found.lower).mean())
+    assert widths[1] < min(0.02, widths[0] / 5)
+
+
 def test_estimate_from_a_small_sample(spark):
     matrix = brute.blobs(2000)
     labels = brute.nearest_mean(matrix, np.unique(matrix, axis=0)[[300, 900, 1200, 1700]])
