@@ -106,25 +106,20 @@ def _reach(points: Points, graph: DataFrame, of: DataFrame) -> DataFrame:
     )
 
 
-class Density:
-    """The neighbour graph of some points, and everything that DBSCAN derives from it.
-
-    Cohorts with fewer than ``min_points`` rows cannot be judged and are left out.
-    """
+class KDistances:
+    """The k-distances of some cohorts, as stored rows of ``cohort``, ``value`` and a ``weight`` in rows."""
 
-    def __init__(self, points: Points, settings: DensitySettings = DensitySettings()):
-        self.points = _large_enough(points, settings)
-        self.settings = settings
-        self.graph = materialize(neighbour_graph(self.points, settings.min_points, settings.cells))
+    def __init__(self, values: DataFrame):
+        self.values = values
 
     @cached_property
     def distribution(self) -> DataFrame:
         """The distinct k-distances in ascending order, weighted by their rows."""
-        return value_distribution(_k_distances(self.graph), ["cohort"], "weight")
+        return value_distribution(self.values, ["cohort"], "weight")
 
-    def _elbows(self) -> DataFrame:
+    def elbows(self) -> DataFrame:
         """Where each descending k-distance curve first sags furthest below the line between its ends."""
-        ends = _k_distances(self.graph).groupBy("cohort").agg(F.expr("max(value) top"), F.expr("min(value) bottom"))
+        ends = self.values.groupBy("cohort").agg(F.expr("max(value) top"), F.expr("min(value) bottom"))
         # The broadcasts here have a row per cohort. A run of equal values sags most at its first position, so
         # runs stand in for their rows.
         first = "(total - position - weight)"
@@ -142,15 +137,37 @@ class Density:
             pieces.repartition("position", "skip")
             .selectExpr("*", places)
             .selectExpr("cohort", "total - position - weight + place AS curve_position", "value AS k_distance")
-            .join(F.broadcast(self._elbows()), "cohort")
+            .join(F.broadcast(self.elbows()), "cohort")
             .selectExpr("cohort", "curve_position", "k_distance", "curve_position = elbow_position AS is_elbow")
         )
 
+
+class Density:
+    """The neighbour graph of some points, and everything that DBSCAN derives from it.
+
+    Cohorts with fewer than ``min_points`` rows cannot be judged and are left out.
+    """
+
+    def __init__(self, points: Points, settings: DensitySettings = DensitySettings()):
+        self.points = _large_enough(points, settings)
+        self.settings = settings
+        self.graph = materialize(neighbour_graph(self.points, settings.min_points, settings.cells))
+        self.k_distances = KDistances(_k_distances(self.graph))
+
+    def curve(self) -> DataFrame:
+        """The `KDistances.curve` of these points."""
+        return self.k_distances.curve()
+
+    def neighbourhoods(self) -> DataFrame:
+        """Every row with the radii from which on it is core (``k_distance``) and no longer noise (``reach``)."""
+        reach = _reach(self.points, self.graph, self.graph).drop("weight")
+        return self.points.spread(reach).drop("point")
+
     def trials(self) -> dict[str, dict[int | None, Trial]]:
         """For each cohort, the outcome at its `ELBOW` and at every candidate percentile."""
-        at_levels = percentiles(self.distribution, ["cohort"], self.settings.levels)
+        at_levels = percentiles(self.k_distances.distribution, ["cohort"], self.settings.levels)
         radii = at_levels.selectExpr("cohort", "int(percent) AS level", "value AS eps").unionByName(
-            self._elbows().selectExpr("cohort", "int(NULL) AS level", "elbow_value AS eps")
+            self.k_distances.elbows().selectExpr("cohort", "int(NULL) AS level", "elbow_value AS eps")
         )
         counted = (
             _reach(self.points, self.graph, self.graph)

@@ -46,6 +46,9 @@ AD_MEASURES = {"ca_ad_count": "count(ad_id)"} | {name: f"sum({x}) / count(*)" fo
 _AD_QUALITY = {
     "ads": "count(*)",
     "impressions_unreadable": "sum(int(NOT impressions_readable))",
+    # The five commonest such texts, from a sketch of fixed size in which null may take a sixth place.
+    "unreadable_examples": """slice(array_compact(
+        approx_top_k(if(impressions_readable, NULL, impressions), 6, 1000).item), 1, 5)""",
     "age_targeted_ads": "sum(age_targeted)",
     "gender_targeted_ads": "sum(gender_targeted)",
     "district_targeted_ads": "sum(int(ca_districts > 0))",

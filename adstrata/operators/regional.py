@@ -58,13 +58,6 @@ def ad_type_mix(region_ads: DataFrame) -> DataFrame:
     return region_ads.groupBy("ad_type").agg(F.count("*").alias("ads")).orderBy(F.desc("ads"), "ad_type")
 
 
-def unreadable_impressions(region_ads: DataFrame, examples: int = 5) -> list[str]:
-    """The first few different impression texts that spell no number or range."""
-    texts = attributed(region_ads).select("impressions").dropna().distinct()
-    unreadable = texts.where(ad.impressions_midpoint(F.col("impressions")).isNull())
-    return [text for (text,) in unreadable.orderBy("impressions").limit(examples).collect()]
-
-
 def parse_quality(region_ads: DataFrame, region: Region = CALIFORNIA, examples: int = 5) -> DataFrame:
     """How well impressions parse, and how often each kind of targeting occurs, in one row."""
     marked = attributed(region_ads).select(

@@ -12,8 +12,8 @@ from adstrata.functions.vectors import lookup
 from adstrata.operators import archetypes, forest, outliers, projection, segmentation, validity
 from adstrata.operators.centroids import stack_labels
 from adstrata.operators.dashboard import OUTLIER_CLUSTER
-from adstrata.operators.density import Density
-from adstrata.operators.points import Points
+from adstrata.operators.density import KDistances
+from adstrata.operators.points import cohort_of
 from adstrata.operators.scaling import Scaler
 from adstrata.operators.segmentation import IS_CLEAN
 from adstrata.plans.phases import METHOD_COLUMNS
@@ -110,8 +110,9 @@ class Figures:
 
     def k_distance_curve(self) -> DataFrame:
         """The descending k-distances, with the elbow and the radius that was chosen."""
-        density = Density(Points.of(Scaler.fit(self.table).vectorize(self.table)), self.run.settings.density)
-        return density.curve().drop("cohort").withColumn("eps", F.lit(self.reports["outliers"]["eps"]).cast("double"))
+        stored, eps = self.run.neighbourhoods(), F.lit(self.reports["outliers"]["eps"]).cast("double")
+        values = stored.select(cohort_of(stored), F.col("k_distance").alias("value"), F.lit(1).alias("weight"))
+        return KDistances(values).curve().drop("cohort").withColumn("eps", eps)
 
     def outlier_scatter(self) -> DataFrame:
         """All advertisers on their own first two principal components."""

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adstrata.functions.vectors import lookup
-from adstrata.operators import archetypes, dashboard, outliers, profiling, regional, segmentation, validity
+from adstrata.operators import archetypes, dashboard, outliers, profiling, segmentation, validity
 from adstrata.operators.agreement import Overlaps, PairCounts
 from adstrata.operators.centroids import centres_of
-from adstrata.operators.creatives import region_ads
 from adstrata.operators.features import FeatureInputs, build_features
 from adstrata.operators.points import ONLY_COHORT
 from adstrata.operators.scaling import Scaler
@@ -27,6 +26,7 @@ from adstrata.plans.settings import (
     FEATURE_TABLE,
     FEATURES_CSV,
     KMEANS_SUMMARY,
+    NEIGHBOURHOODS_TABLE,
     OUTLIERS_CSV,
     VALIDATION_METRICS,
     WARD_SUMMARY,
@@ -35,6 +35,7 @@ from adstrata.plans.settings import (
 from adstrata.plans.summaries import Summary
 from adstrata.plans.workspace import Workspace
 from adstrata.runtime import in_parallel
+from adstrata.schema import ADVERTISER
 from adstrata.sources import files
 from adstrata.sources.store import TableStore
 
@@ -66,9 +67,7 @@ def feature_phase(tables: TableStore, run: TableStore, settings: RunSettings = R
         # Spark drops an empty branch from the plan, and its observation with it.
         ads = quality.get if advertisers else {}
         if unreadable := ads.get("impressions_unreadable"):
-            examples = regional.unreadable_impressions(region_ads(tables.input("creative_stats"), settings.region))
-            ads["unreadable_examples"] = examples
-            log.warning("%d ads have unreadable impressions, such as %r", unreadable, examples)
+            log.warning("%d ads have unreadable impressions, such as %r", unreadable, ads["unreadable_examples"])
         if not with_share:
             log.warning("pct_spend_ca is 0 for every advertiser; check how the geographic spend names states")
         return {"advertisers": advertisers, "with_region_spend": with_share, "region_ads": ads}
@@ -84,14 +83,14 @@ def feature_phase(tables: TableStore, run: TableStore, settings: RunSettings = R
 
 
 def outlier_phase(run: TableStore, settings: RunSettings = RunSettings()) -> Report:
-    """Store ``is_outlier`` and ``outlier_reasons`` with the features, and export the list of outliers."""
+    """Store ``is_outlier`` and ``outlier_reasons`` with the features, and export the list of outliers.
+
+    What the neighbour search found out about each advertiser is stored as well, so that neither the k-distance
+    figure nor the outliers at another radius need a second search.
+    """
     found = outliers.flag_outliers(run.read(FEATURE_TABLE), settings.density, settings.rules, settings.region)
-    flagged = found.flagged.drop("eps").fillna({"is_outlier": 0, "outlier_reasons": ""})
-    listed = run.replace(FEATURE_TABLE, flagged).where("is_outlier = 1")
-    if "total_spend" in listed.columns:
-        listed = listed.orderBy(*outliers.by_descending_spend())
-    shown = [name for name in outliers.SPEND_LIST_COLUMNS if name in listed.columns]
-    files.write_csv(listed.select(*shown), run.path(OUTLIERS_CSV))
+    searched = found.density.neighbourhoods().select(ADVERTISER, "k_distance", "reach")
+    in_parallel(run.spark, lambda: _store_flags(run, found), lambda: run.replace(NEIGHBOURHOODS_TABLE, searched))
     if not found.choices:
         log.warning("too few advertisers to judge; none is flagged")
         return {"eps": None, "outliers": 0}
@@ -100,6 +99,15 @@ def outlier_phase(run: TableStore, settings: RunSettings = RunSettings()) -> Rep
     return {"eps": trial.eps, "outliers": trial.noise_count, "chosen_by": chosen_by, "percentile_level": level}
 
 
+def _store_flags(run: TableStore, found: outliers.Outliers) -> None:
+    flagged = found.flagged.drop("eps").fillna({"is_outlier": 0, "outlier_reasons": ""})
+    listed = run.replace(FEATURE_TABLE, flagged).where("is_outlier = 1")
+    if "total_spend" in listed.columns:
+        listed = listed.orderBy(*outliers.by_descending_spend())
+    shown = [name for name in outliers.SPEND_LIST_COLUMNS if name in listed.columns]
+    files.write_csv(listed.select(*shown), run.path(OUTLIERS_CSV))
+
+
 def _flagged_features(run: TableStore) -> DataFrame:
     table = run.read(FEATURE_TABLE)
     if "is_outlier" not in table.columns:

@@ -10,13 +10,23 @@ from functools import cache, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adstrata.operators.dashboard import dashboard_view
 from adstrata.operators.features import FEATURE_COLUMNS, FeatureInputs
+from adstrata.operators.points import TOLERANCE
 from adstrata.plans import phases, refresh
 from adstrata.plans.load import load_export
 from adstrata.plans.models import SegmentModel
-from adstrata.plans.settings import FEATURE_TABLE, FEATURES_CSV, LOAD_REPORT, LOADED_TABLES, RUN_SUMMARY, RunSettings
+from adstrata.plans.settings import (
+    FEATURE_TABLE,
+    FEATURES_CSV,
+    LOAD_REPORT,
+    LOADED_TABLES,
+    NEIGHBOURHOODS_TABLE,
+    RUN_SUMMARY,
+    RunSettings,
+)
 from adstrata.plans.workspace import Workspace
 from adstrata.runtime import in_parallel, small_frame
 from adstrata.sources import files
@@ -119,6 +129,14 @@ class Run:
         """Place the rows of any feature table in this run's K-Means segments, by the model as it was saved."""
         return SegmentModel.load(self.store).score(features)
 
+    def neighbourhoods(self) -> DataFrame:
+        """Each advertiser's ``k_distance`` and ``reach``, as the outlier phase's search found them."""
+        return self.store.read(NEIGHBOURHOODS_TABLE)
+
+    def outliers_at(self, eps: float) -> DataFrame:
+        """The advertisers that any other radius would flag, without another search."""
+        return self.neighbourhoods().where(F.col("reach") > eps + TOLERANCE)
+
     def dashboard(self) -> DataFrame:
         """The dashboard's table, as stored."""
         return dashboard_view(self.store.read(FEATURE_TABLE))

@@ -14,6 +14,7 @@ from adstrata.schema import CALIFORNIA, Region
 LOADED_TABLES = "tables"
 LOAD_REPORT = "exports/load_report.json"
 FEATURE_TABLE = "advertiser_features"
+NEIGHBOURHOODS_TABLE = "advertiser_neighbourhoods"
 FEATURES_CSV = "exports/advertiser_features.csv"
 OUTLIERS_CSV = "exports/outlier_advertisers.csv"
 DASHBOARD_CSV = "exports/dashboard.csv"

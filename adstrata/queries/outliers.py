@@ -11,7 +11,7 @@ from adstrata.operators.features import build_features
 from adstrata.operators.points import Points
 from adstrata.operators.scaling import Scaler
 from adstrata.plans import phases, states
-from adstrata.plans.settings import FEATURE_TABLE
+from adstrata.plans.settings import FEATURE_TABLE, NEIGHBOURHOODS_TABLE
 from adstrata.queries.inputs import (
     advertiser_points,
     feature_inputs,
@@ -86,6 +86,11 @@ def flag_outlier_advertisers(spark: SparkSession, folder: str) -> DataFrame:
     return run.read(FEATURE_TABLE).select(ADVERTISER, "is_outlier", "outlier_reasons", eps.alias("eps"))
 
 
+def advertiser_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the second phase, and return the stored radii from which on each advertiser is core, and no outlier."""
+    return run_with_outliers(spark, folder).read(NEIGHBOURHOODS_TABLE)
+
+
 def outlier_flags_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Density outliers at a sampled estimate of the 95th percentile radius."""
     return density.estimated_flags(advertiser_points(spark, folder)).select(ADVERTISER, "is_outlier", "eps")

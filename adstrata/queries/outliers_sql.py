@@ -127,3 +127,10 @@ WITH {ALL_SCALED}, {_FLAGS}
 SELECT row_number() OVER (ORDER BY total_spend DESC, advertiser_id) AS spend_rank,
     advertiser_id, advertiser_name, total_spend, avg_cpi, outlier_reasons
 FROM flagged WHERE is_outlier = 1"""
+
+ADVERTISER_NEIGHBOURHOODS = f"""
+WITH {ALL_SCALED}, {_DENSITY}
+SELECT own.advertiser_id, own.k_distance, min(greatest(distance, other.k_distance)) AS reach
+FROM k_distances AS own JOIN pairs ON pairs.advertiser_id = own.advertiser_id
+JOIN k_distances AS other ON other.advertiser_id = neighbour_id
+GROUP BY ALL"""

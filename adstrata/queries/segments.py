@@ -136,6 +136,14 @@ def silhouette_approx(spark: SparkSession, folder: str) -> DataFrame:
     return small_frame(spark, rows, "labelling string, n bigint, k int, silhouette_estimate double")
 
 
+def silhouette_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Two numbers between which each labelling's mean Euclidean silhouette is certain to lie, in linear time."""
+    space = LabelledSpace.read(spark, folder)
+    bounds = validity.silhouette_bounds(space.labelled, space.segments(*LABELLINGS), space.width)
+    rows = [(name, *ends) for name, ends in bounds.items()]
+    return small_frame(spark, rows, "labelling string, silhouette_lower double, silhouette_upper double")
+
+
 def segment_separation(spark: SparkSession, folder: str) -> DataFrame:
     """The Calinski-Harabasz and Davies-Bouldin indices of each labelling."""
     space = LabelledSpace.read(spark, folder)

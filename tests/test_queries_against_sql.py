@@ -49,6 +49,7 @@ STATEMENTS = {
     outliers.eps_choice: outliers_sql.EPS_CHOICE,
     outliers.radius_neighbour_counts: outliers_sql.RADIUS_NEIGHBOUR_COUNTS,
     outliers.flag_outlier_advertisers: outliers_sql.OUTLIER_FLAGS,
+    outliers.advertiser_neighbourhoods: outliers_sql.ADVERTISER_NEIGHBOURHOODS,
     outliers.outliers_by_state: outliers_sql.OUTLIERS_BY_STATE,
     outliers.outlier_thresholds: outliers_sql.OUTLIER_THRESHOLDS,
     outliers.outlier_rule_hits: outliers_sql.OUTLIER_RULE_HITS,
@@ -84,3 +85,13 @@ def test_query_matches_its_sql(request, query, tables, query_result):
     expected = run_sql(request.getfixturevalue(tables), STATEMENTS[query])
     assert expected.num_rows > 0
     assert_same_rows(query_result, expected)
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "odd_tables"])
+@pytest.mark.parametrize("query", [segments.silhouette_bounds])
+def test_silhouette_bounds_enclose_the_mean_that_sql_computes(request, query, tables, query_result):
+    exact = run_sql(request.getfixturevalue(tables), segments_sql.SEGMENTATION_VALIDITY).to_pydict()
+    means = dict(zip(exact["labelling"], exact["silhouette"]))
+    assert sorted(query_result["labelling"].to_pylist()) == sorted(means) != []
+    for labelling, lower, upper in zip(*query_result.to_pydict().values()):
+        assert lower <= means[labelling] <= upper < lower + 0.01

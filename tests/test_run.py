@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from adstrata.operators import cells
 from adstrata.operators.dashboard import DASHBOARD_COLUMNS
 from adstrata.operators.features import FEATURE_COLUMNS
 from adstrata.operators.points import ONLY_COHORT
@@ -20,7 +21,7 @@ from adstrata.plans.figures import FIGURES, Figures
 from adstrata.plans.run import PHASES, Run
 from adstrata.plans.settings import FEATURE_TABLE, RunSettings
 from adstrata.plans.summaries import summary_table
-from adstrata.queries import clustering, inspection_sql, updates_sql
+from adstrata.queries import clustering, inspection_sql, outliers_sql, updates_sql
 from adstrata.queries.updates import score_with_run_model
 from adstrata.schema import MODEL_FEATURES, Region, readable_name
 from adstrata.sources import files
@@ -186,6 +187,16 @@ def test_figures(figures, table, clean, matrix):
     np.testing.assert_allclose(scatter[["pc1_share", "pc2_share"]].iloc[0], shares)
 
 
+def test_the_curve_and_other_radii_need_no_second_search(run, table, small_tables, monkeypatch):
+    monkeypatch.delattr(cells, "search")
+    curve = Figures(run).k_distance_curve().drop("eps")
+    assert_same_rows(curve.toArrow(), run_sql(small_tables, outliers_sql.K_DISTANCE_CURVE))
+    scaled, chosen = brute.standardized(table[list(MODEL_FEATURES)].to_numpy(float)), run.summary().first().eps
+    for eps in (0.7 * chosen, chosen):
+        is_noise = np.array(brute.dbscan(scaled, eps)[1]) == "noise"
+        assert {row.advertiser_id for row in run.outliers_at(eps).collect()} == set(table.advertiser_id[is_noise])
+
+
 def stored_columns(run, _, columns):
     """The dashboard's columns, but for the mark that only the last phase gives to the names of outliers."""
     marked = [] if "display_archetype" in columns else [name for name in columns if name.endswith("_archetype")]
