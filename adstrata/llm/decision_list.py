@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.llm.frames import bounded_sample, uniform_draw
+from adstrata.llm.frames import proportional_sample
 
 TRAINING_ROWS = 100_000
 
@@ -74,12 +74,12 @@ def learn_decision_list(
 
     Each rule is grown on two thirds of the rows that no earlier rule covers and pruned on the other third. It is
     kept if it is significantly more often right than wrong. Rows with a null label or feature are not used;
-    without any row, the list accepts everything.
+    without any row, the list accepts everything. Repeated rows count each time, and keep their share of the sample.
     """
     places = {name: f"feature_{number}" for number, name in enumerate(features)}
     values = (F.col(name).cast("double").alias(place) for name, place in places.items())
     examples = labelled.select(*values, (~accepted).alias("rejected")).dropna()
-    sample = bounded_sample(examples.withColumn("draw", uniform_draw(seed, *examples.columns)), training_rows)
+    sample = proportional_sample(examples, training_rows, seed)
     remaining = _Examples({name: sample[places[name]].to_numpy() for name in places}, sample["rejected"].to_numpy())
 
     random, rules, failures = np.random.default_rng(seed), [], 0

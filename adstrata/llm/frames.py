@@ -5,17 +5,19 @@ from __future__ import annotations
 import math
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adstrata.operators.joins import lookup_table
-from adstrata.runtime import task_slots
+from adstrata.runtime import store_observing, task_slots, write_aside
 from adstrata.sources import files
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SPREAD_BYTES_PER_TASK = (1 << 19, 1 << 25)
 _DRAW_STEPS = 1 << 40
+# The standard error of a sketched count of different rows, as a share.
+_SKETCH_ERROR = 0.05
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,17 +69,44 @@ def attach(frame: DataFrame, results: DataFrame, /, **keys: Column) -> DataFrame
     return joined.withColumns(added).drop(*own_keys, *hidden.columns)
 
 
-def bounded_sample(frame: DataFrame, limit: int, stratum: str | None = None) -> pa.Table:
-    """Collect at most ``limit`` rows, shared evenly among the non-null strata, to fit a model on.
+def _with_margin(wanted: float) -> float:
+    """How many rows to expect from a random cut, so that it next to never leaves fewer than those wanted."""
+    return wanted + 4 * math.sqrt(wanted)
 
-    The rows with the lowest ``draw`` (see `uniform_draw`) are taken. The strata are counted first, so that
-    tasks send little more than the sample itself.
+
+def bounded_sample(frame: DataFrame, limit: int) -> pa.Table:
+    """Collect at most ``limit`` of some distinct rows, to fit a model on.
+
+    The rows with the lowest ``draw`` (see `uniform_draw`) are taken. They are counted first, so that tasks send
+    little more than the sample itself.
+    """
+    return frame.where(F.col("draw") * frame.count() < _with_margin(limit)).orderBy("draw").limit(limit).toArrow()
+
+
+def proportional_sample(frame: DataFrame, limit: int, seed: int) -> pa.Table:
+    """Collect at most ``limit`` rows, among which a repeated row has the share that it has among all.
+
+    The copies of a row get evenly spaced draws, so they are neither all taken nor all left out.
+    """
+    different = frame.selectExpr("struct(*) AS row").groupBy("row").count()
+    counted, rows = store_observing(different, "sum(count)", write_aside)
+    share = min(1.0, _with_margin(limit) / max(rows, 1))
+    copies = counted.withColumn("copy", F.explode(F.sequence(F.lit(0), F.ceil(F.col("count") * share) - 1)))
+    drawn = copies.select("row", ((F.col("copy") + uniform_draw(seed, "row")) / F.col("count")).alias("draw"))
+    return drawn.where(F.col("draw") < share).orderBy("draw", "row").limit(limit).select("row.*").toArrow()
+
+
+def stratified_sample(frame: DataFrame, limit: int, stratum: str) -> pa.Table:
+    """Collect at most ``limit`` different rows, shared evenly among the non-null strata.
+
+    A repeated row counts once. Each stratum gives its rows of the lowest ``draw`` and never more than its share.
+    Only if there are more strata than the limit are some left out, the smallest first.
     """
-    if stratum is None:
-        counted, quota = frame.withColumn("count", F.lit(frame.count())), limit
-    else:
-        sizes = lookup_table(frame.groupBy(stratum).count())
-        counted, quota = frame.join(sizes, stratum), limit / max(sizes.count(), 1)
-    expected_rank = F.col("draw") * F.col("count")
-    likely = counted.where(expected_rank < quota + 4 * math.sqrt(quota))
-    return likely.orderBy(expected_rank, "draw").limit(limit).drop("count").toArrow()
+    different = F.approx_count_distinct("draw", _SKETCH_ERROR).alias("different")
+    sizes = lookup_table(frame.dropna(subset=stratum).groupBy(stratum).agg(different))
+    quota = max(1, limit // max(sizes.count(), 1))
+    enough = _with_margin(max(quota, 16)) * (1 + 5 * _SKETCH_ERROR)
+    likely = frame.join(sizes, stratum).where(F.col("draw") * F.col("different") < enough).distinct()
+    ranked = likely.withColumn("place", F.row_number().over(Window.partitionBy(stratum).orderBy("draw", F.hash("*"))))
+    taken = ranked.where(F.col("place") <= quota).orderBy("place", F.desc("different"), stratum).limit(limit)
+    return taken.select(frame.columns).toArrow()

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from adstrata.functions.arrays import group_sums
 from adstrata.llm.batches import Texts, map_texts, owners_of, ranges, struct_column
 from adstrata.llm.byte_network import PADDING, ByteNetwork, train_network
-from adstrata.llm.frames import bounded_sample, uniform_draw, whole_text, with_fields
+from adstrata.llm.frames import stratified_sample, uniform_draw, whole_text, with_fields
 
 UNDETERMINED = "und"
 TRAINING_DOCUMENTS = 8_000
@@ -40,22 +40,25 @@ def train_language_model(
     filters_per_width: int = 16,
     steps: int = 500,
     seed: int = 0,
+    windows_per_document: int | None = WINDOWS_PER_DOCUMENT,
 ) -> LanguageModel:
     """Learn ``lang`` from ``text``; rows with a null language or without a letter are not used.
 
-    The network is fitted on at most ``training_documents``, shared evenly among the languages, and on up to
-    `WINDOWS_PER_DOCUMENT` windows spread over the whole of each. Dozens of languages need more filters and steps.
+    The network is fitted on at most ``training_documents`` different texts, shared evenly among the languages. A
+    repeated text counts once, so copies can neither crowd out nor hide a language. Each text gives up to
+    ``windows_per_document`` windows, spread over the whole of it; with ``None`` they cover it all, and the sample is
+    bounded in texts but not in bytes. Dozens of languages need more filters and steps.
     """
     usable = labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
     contents = usable.select("lang", whole_text().cast("binary").alias("content"))
     size = F.length("content").cast("bigint")
-    count = F.least(F.ceil(size / WINDOW_BYTES), F.lit(WINDOWS_PER_DOCUMENT))
+    count = F.least(F.ceil(size / WINDOW_BYTES), F.lit(windows_per_document))
     spacing = F.greatest(size - WINDOW_BYTES, F.lit(0)) / F.greatest(count - 1, F.lit(1))
     excerpts = F.transform(
         F.sequence(F.lit(0), count - 1), lambda step: F.substring("content", F.floor(step * spacing) + 1, WINDOW_BYTES)
     )
     examples = contents.select("lang", excerpts.alias("excerpts"), uniform_draw(seed, "lang", "content").alias("draw"))
-    sample = bounded_sample(examples, training_documents, stratum="lang").combine_chunks()
+    sample = stratified_sample(examples, training_documents, "lang").combine_chunks()
     if not sample.num_rows:
         return LanguageModel((), None)
 

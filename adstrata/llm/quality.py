@@ -51,7 +51,8 @@ def with_statistics(docs: DataFrame, min_words: int = 20, max_repeat_percent: in
     Words are the stretches between ASCII white space, and ``word_chars`` counts their code points. Lines end at
     line feeds and count only if they have a word; ``n_dup_lines`` are those equal to an earlier one.
     ``n_repeat_words`` counts the words in runs of eight that the text has more than once, the first time included.
-    Capitals and digits are those of ASCII. A text without words has zeros throughout, and fails.
+    Capitals and digits are those of ASCII. A text without words has zeros throughout, and fails. A long text is
+    measured in one piece, which takes about 45 times its size in memory.
     """
     counts_type = f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}>"
     counted = with_fields(docs, map_texts(docs, lambda texts: _counts(Texts.of(texts)), counts_type))

@@ -1,12 +1,14 @@
 """Language identification on held-out documents, and the network's gradients against finite differences."""
 
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from adstrata.llm import queries
-from adstrata.llm.byte_network import ByteNetwork
+from adstrata.llm import language, queries
+from adstrata.llm.byte_network import PADDING, ByteNetwork
+from adstrata.llm.frames import stratified_sample, uniform_draw
 from adstrata.llm.language import identify_languages, keep_identified, train_language_model
 from tests.llm.corpora import bag, documents, prose, rows_of
 
@@ -63,6 +65,50 @@ def test_training_does_not_depend_on_partitioning(labelled, model):
     assert not model.network.filters[2:, :, :16].any() and model.network.filters[3, :, 32:].any()
 
 
+def test_a_language_of_few_much_repeated_texts_is_learned(spark):
+    rows = [(prose(seed, 60, "de"), "de", 10_000) for seed in range(10)]
+    rows += [(prose(seed, 60, lang), lang, 1) for seed in range(200) for lang in ("en", "el")]
+    repeated = spark.createDataFrame(rows, "text string, lang string, n int").selectExpr("*", "explode(sequence(1, n))")
+    learned = train_language_model(repeated, training_documents=300, steps=150)
+    assert learned.languages == ("de", "el", "en")
+    assert identify_languages(documents(spark, [prose(99, 50, "de")]), learned).first().lang_pred == "de"
+
+
+@pytest.mark.parametrize(("limit", "expected"), [(300, {0: 100, 1: 100, 2: 3}), (2, {0: 1, 1: 1})])
+def test_no_stratum_exceeds_its_share_and_a_repeated_row_is_drawn_once(spark, limit, expected):
+    rows = spark.range(4003).selectExpr("id", "id DIV 2000 AS kind").withColumn("draw", uniform_draw(0, "id"))
+    luckiest = rows.orderBy("draw").limit(1).selectExpr("*", "explode(sequence(1, 10000)) AS copy").drop("copy")
+    sample = stratified_sample(rows.union(luckiest), limit, "kind").to_pydict()
+    assert Counter(sample["kind"]) == expected and len(set(sample["id"])) == len(sample["id"])
+
+
+@pytest.mark.parametrize(("windows", "expected"), [(3, 3), (None, 40)])
+def test_training_windows_may_cover_the_whole_text(spark, inputs_of, windows, expected):
+    trained_on = inputs_of(language, "train_network")
+    docs = documents(spark, ["word " * 1024]).selectExpr("*", "'en' AS lang")
+    train_language_model(docs, steps=1, windows_per_document=windows)
+    assert len(trained_on[0]) == expected
+
+
+def plain_prediction(text, model):
+    filters, filter_biases, weights, class_biases = model.network
+    content, votes = text.encode().lower(), 0
+    for start in range(0, len(content), language.WINDOW_BYTES - len(filters) + 1):
+        own = content[start : start + language.WINDOW_BYTES]
+        window = own.ljust(language.WINDOW_BYTES, bytes([PADDING]))
+        places = range(len(window) - len(filters) + 1)
+        responses = [sum(table[byte] for table, byte in zip(filters, window[place:])) for place in places]
+        odds = np.exp((np.max(responses, axis=0) + filter_biases).clip(0) @ weights.astype(float) + class_biases)
+        votes += odds / odds.sum() * sum(byte >= 0x80 or chr(byte).isalpha() for byte in own)
+    return model.languages[votes.argmax()], pytest.approx(votes.max() / votes.sum(), abs=1e-5)
+
+
+def test_predictions_equal_plain_loops(spark, model):
+    texts = ["a", "ß 1", "x" * 125, "Y" * 126, prose(1, 90).upper(), f"{prose(2, 70, 'el')}\n12 {prose(3, 150, 'de')}"]
+    found = identify_languages(documents(spark, texts), model).orderBy("doc_id").collect()
+    assert [(row.lang_pred, row.score) for row in found] == [plain_prediction(text, model) for text in texts]
+
+
 def test_gradients_equal_finite_differences():
     random = np.random.default_rng(0)
     network = ByteNetwork(*(random.normal(size=shape) for shape in [(3, 256, 5), 5, (5, 2), 2]))

@@ -4,10 +4,12 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from adstrata.llm import quality, queries
 from adstrata.llm.decision_list import Condition, DecisionList, learn_decision_list
+from adstrata.llm.frames import proportional_sample
 from tests.llm.corpora import bag, rows_of, words_of
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
@@ -50,6 +52,15 @@ def test_conjunctions_are_recovered_from_noisy_labels(spark):
     assert spark.createDataFrame(table[4000:]).where(rules.verdict() != F.col("good")).count() < 30
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_a_rule_is_learned_from_three_much_repeated_rows(spark, seed):
+    table = spark.range(600_000).selectExpr("id < 200000 AS good", "if(good, id / 200000, 2 + id % 3) AS a")
+    drawn = Counter(proportional_sample(table, 900, seed)["a"].to_pylist())
+    assert drawn.total() == 900 and [drawn[value] for value in (2, 3, 4)] == pytest.approx([200] * 3, abs=20)
+    rules = learn_decision_list(table, "a", F.col("good"), training_rows=900, seed=seed)
+    assert table.where(rules.verdict() != F.col("good")).count() == 0
+
+
 def test_nothing_is_learned_from_noise_or_from_one_class(spark):
     table = spark.range(2000).selectExpr("rand(1) AS a", "rand(200) AS b", "rand(30000) < 0.9 AS noise")
     assert learn_decision_list(table, "ab", F.col("noise")) == DecisionList(())
