@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
 
-from adstrata.llm.batches import Texts, owners_of
+from adstrata.llm.batches import Texts, owners_of, portions
 
 # The encodings that keys are written in, narrowest first: the alphabet, and whether a token must have a digit.
 # Letters of one case without any digit are far more often a long word than a key.
@@ -35,6 +36,8 @@ _VALUES = np.array([[alphabet.find(symbol) for symbol in _SYMBOLS] for alphabet,
 _NEEDS_DIGIT = np.array([needs_digit for _, needs_digit in ENCODINGS.values()])
 # The two chi-squared tests fail in one direction; the runs and the correlation fail in both.
 _TAILS = 6
+# The battery holds over a hundred bytes for each character, so it takes only about this many at a time.
+_CHARACTERS_AT_ONCE = 1 << 17
 
 
 def score_tokens(texts: Texts, min_length: int) -> tuple[np.ndarray, pa.RecordBatch]:
@@ -44,23 +47,33 @@ def score_tokens(texts: Texts, min_length: int) -> tuple[np.ndarray, pa.RecordBa
     """
     runs = texts.runs(_SYMBOL_OF_BYTE.take(texts.data) >= 0)
     tokens = runs.where(runs.lengths >= min_length)
-    symbols = _SYMBOL_OF_BYTE[texts.excerpts(tokens.starts, tokens.lengths).data]
-    encodings, p_values = _battery(symbols, tokens.lengths)
+    lengths = tokens.lengths
+    encodings, p_values = np.empty(len(lengths), np.int8), np.empty(len(lengths))
+    for some in portions(lengths, _CHARACTERS_AT_ONCE):
+        encodings[some], p_values[some] = _battery(texts.excerpts(tokens.starts[some], lengths[some]))
 
     continuations = np.flatnonzero(texts.data & 0xC0 == 0x80)
     origins = texts.offsets[tokens.owners]
     skipped = np.searchsorted(continuations, tokens.starts) - np.searchsorted(continuations, origins)
     starts = tokens.starts - origins - skipped
     names, hashes = pa.array(list(ENCODINGS)).take(encodings), texts.hashes(tokens).view(np.int64)
-    scores = {"start": starts, "end": starts + tokens.lengths, "encoding": names, "hash": hashes, "p_value": p_values}
+    scores = {"start": starts, "end": starts + lengths, "encoding": names, "hash": hashes, "p_value": p_values}
     return tokens.owners, pa.record_batch(scores)
 
 
-def _battery(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _stretches(tokens: Texts, overlap: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The token and the symbol of each character, in bounded stretches, even if one token is huge."""
+    for start in range(0, len(tokens.data), _CHARACTERS_AT_ONCE):
+        stop = start + _CHARACTERS_AT_ONCE + overlap
+        yield owners_of(np.diff(tokens.offsets.clip(start, stop))), _SYMBOL_OF_BYTE[tokens.data[start:stop]]
+
+
+def _battery(tokens: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Each token's encoding, and the p-value of its worst test, corrected for the number of tests."""
-    tokens, count = owners_of(lengths), len(lengths)
-    counts = np.bincount(tokens * len(_SYMBOLS) + symbols, minlength=count * len(_SYMBOLS))
-    counts = counts.reshape(count, len(_SYMBOLS)).astype(float)
+    lengths, count = tokens.lengths, len(tokens.lengths)
+    counts = np.zeros((count, len(_SYMBOLS)))
+    for owners, symbols in _stretches(tokens, overlap=0):
+        counts += np.bincount(owners * len(_SYMBOLS) + symbols, minlength=counts.size).reshape(counts.shape)
     kind_counts = counts @ _IS_OF_KIND
     has_digit = kind_counts[:, [_KINDS.index(digits)]] > 0
     encodings = ((counts @ (_VALUES < 0).T == 0) & (has_digit | ~_NEEDS_DIGIT)).argmax(axis=1)
@@ -68,18 +81,18 @@ def _battery(symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.n
     allowed = _VALUES[encodings] >= 0
     sizes = allowed.sum(axis=1)
     expected = allowed * (lengths / sizes)[:, None]
-    values = (_VALUES[encodings[tokens], symbols] - (sizes[tokens] - 1) / 2) / np.sqrt((sizes**2 - 1) / 12)[tokens]
-    products = values[:-1] * values[1:] * (tokens[:-1] == tokens[1:])
-
-    def over_neighbours(terms: np.ndarray) -> np.ndarray:
-        return np.abs(np.bincount(tokens[1:], terms, count)) / np.sqrt(lengths - 1)
+    middles, deviations = (sizes - 1) / 2, np.sqrt((sizes**2 - 1) / 12)
+    over_neighbours = np.zeros((2, count))
+    for owners, symbols in _stretches(tokens, overlap=1):
+        values = (_VALUES[encodings[owners], symbols] - middles[owners]) / deviations[owners]
+        products = values[:-1] * values[1:] * (owners[:-1] == owners[1:])
+        over_neighbours += [np.bincount(owners[1:], terms, count) for terms in (np.sign(products), products)]
 
     uniformity = _chi_squared_score(counts, expected)
     pooled_uniformity = _chi_squared_score(kind_counts, expected @ _IS_OF_KIND)
-    runs_about_the_median = over_neighbours(np.sign(products))
-    serial_correlation = over_neighbours(products)
+    runs_about_the_median, serial_correlation = np.abs(over_neighbours) / np.sqrt(lengths - 1)
     worst = np.max([uniformity, pooled_uniformity, runs_about_the_median, serial_correlation], axis=0)
-    tails = np.array([math.erfc(score / math.sqrt(2)) / 2 for score in worst])
+    tails = np.fromiter(map(math.erfc, (worst / math.sqrt(2)).tolist()), float) / 2
     return encodings, -np.expm1(_TAILS * np.log1p(-tails))
 
 

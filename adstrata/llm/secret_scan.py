@@ -6,9 +6,9 @@ corpus, separately for each encoding and length, because short words pass by luc
 
 from __future__ import annotations
 
+import io
 import re
-from collections.abc import Callable, Sequence
-from operator import itemgetter
+from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -17,8 +17,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adstrata.llm.batches import Texts, list_column, map_texts
-from adstrata.llm.randomness import score_tokens
+from adstrata.llm.batches import Texts, list_column, map_texts, owners_of, struct_column
+from adstrata.llm.randomness import ENCODINGS, score_tokens
 
 
 class Pattern(NamedTuple):
@@ -42,9 +42,6 @@ PATTERNS = (
 )
 RANDOM_KIND = "random"
 
-Span = tuple[int, int, str]
-
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()}))
 _SPANS_TYPE = "array<struct<start: bigint, end: bigint, kind: string>>"
 _TOKENS_TYPE = "array<struct<start: long, end: long, encoding: string, hash: long, grade: long, length_class: long>>"
 _STRATUM = ("encoding", "length_class")
@@ -61,10 +58,11 @@ def find_secrets(
     Each pattern gives its leftmost, non-overlapping, whole matches, with case folded in ASCII only. The kind
     ``random``, which sorts last, marks runs of at least ``min_length`` key characters that look random; about
     the share ``false_discoveries`` of them is ordinary text. Spans of different kinds may overlap. A text without
-    secrets, a null one included, gets an empty list.
+    secrets, a null one included, gets an empty list. A long text is scanned in one piece, which takes about 20 times
+    its size in memory if it holds nothing but keys.
     """
     scan = _scanner(docs, patterns, min_length, false_discoveries)
-    return docs.withColumn("secrets", map_texts(docs, lambda texts: pa.array(scan(texts), _SPANS), _SPANS_TYPE))
+    return docs.withColumn("secrets", map_texts(docs, scan, _SPANS_TYPE))
 
 
 def redact_secrets(
@@ -90,7 +88,9 @@ def passing_grades(tokens: DataFrame, false_discoveries: float) -> dict[tuple[st
     Random tokens have uniform p-values, so those beyond doubt tell how many of them a stratum has (Storey, 2002)
     and how many of them should reach any grade. What reaches it beyond that number is a false discovery. Each
     stratum takes the laxest grade at which these stay within the allowed share. A token that recurs, as told by
-    its ``hash``, is evidence only once, so that one much-copied text cannot hide or expose the others.
+    its ``hash``, is evidence only once, so that one much-copied text cannot hide or expose the others. One doubtful
+    token, which may be a lone key, gets the benefit of the doubt, unless failing tokens show that the stratum also
+    holds ordinary text.
     """
     histogram = tokens.select(*_STRATUM, "grade", "hash").distinct().groupBy(*_STRATUM, "grade").count()
 
@@ -99,15 +99,17 @@ def passing_grades(tokens: DataFrame, false_discoveries: float) -> dict[tuple[st
 
     stratum, is_clear = Window.partitionBy(*_STRATUM), F.col("grade") < _FIRST_DOUBTFUL_GRADE
     clear = F.sum(F.when(is_clear, F.col("count")).otherwise(0)).over(stratum)
-    expected = (clear + 1) / share_reaching(F.lit(_FIRST_DOUBTFUL_GRADE - 1)) * share_reaching(F.col("grade"))
+    is_hopeful = F.col("grade") < _FIRST_FAILING_GRADE
+    benefit = F.every(is_hopeful).over(stratum).cast("int")
+    expected = (clear + benefit) / share_reaching(F.lit(_FIRST_DOUBTFUL_GRADE - 1)) * share_reaching(F.col("grade"))
     rated = histogram.withColumn("false_share", 1 - expected / F.sum("count").over(stratum.orderBy("grade")))
-    laxest = rated.where(F.col("false_share") <= false_discoveries).groupBy(*_STRATUM).max("grade")
+    laxest = rated.where(is_hopeful & (F.col("false_share") <= false_discoveries)).groupBy(*_STRATUM).max("grade")
     return {(encoding, length_class): grade for encoding, length_class, grade in laxest.collect()}
 
 
 def _scanner(
     docs: DataFrame, patterns: Sequence[Pattern], min_length: int, false_discoveries: float
-) -> Callable[[pa.Array], list[list[Span]]]:
+) -> Callable[[pa.Array], pa.Array]:
     """Read the corpus for its passing grades, and return a function from a batch of texts to their spans."""
     if min_length < 2 or not 0 <= false_discoveries < 1:
         raise ValueError("tokens need two characters or more, and the share of false discoveries lies in [0, 1)")
@@ -115,49 +117,58 @@ def _scanner(
     # A plain explode would make the optimizer add a filter on the list's size, and so score each text twice.
     tokens = docs.select(F.explode_outer(candidates).alias("token")).where("token IS NOT NULL").select("token.*")
     grades = passing_grades(tokens, false_discoveries)
+    kinds = [*(pattern.kind for pattern in patterns), RANDOM_KIND]
 
-    def scan(texts: pa.Array) -> list[list[Span]]:
-        spans = _pattern_matches(texts, patterns)
-        for own_spans, own_tokens in zip(spans, _graded_tokens(texts, min_length).to_pylist()):
-            own_spans += [
-                (token["start"], token["end"], RANDOM_KIND)
-                for token in own_tokens
-                if token["grade"] <= grades.get((token["encoding"], token["length_class"]), -1)
-            ]
-            own_spans.sort(key=itemgetter(0))
-        return spans
+    def scan(texts: pa.Array) -> pa.Array:
+        by_kind = [*(_matches(texts, pattern) for pattern in patterns), _passing_tokens(texts, min_length, grades)]
+        numbers = owners_of([len(spans) for spans in by_kind])
+        rows, starts, ends = np.concatenate(by_kind).T
+        order = np.lexsort((starts, rows))
+        spans = struct_column(start=starts[order], end=ends[order], kind=pa.array(kinds).take(numbers[order]))
+        return list_column(np.searchsorted(rows, np.arange(len(texts) + 1), sorter=order), spans)
 
     return scan
 
 
 def _graded_tokens(texts: pa.Array, min_length: int) -> pa.Array:
-    """Each text's tokens that do not fail outright. Lengths are classed by half octaves, so strata are few."""
+    """Each text's tokens, of those that fail outright only one per stratum. Lengths are classed by half octaves."""
     rows, scores = score_tokens(Texts.of(texts), min_length)
     grades = (-_GRADES_PER_DECADE * np.log10(np.maximum(scores["p_value"], 1e-99))).astype(np.int64)
     length_classes = (2 * np.log2(np.subtract(scores["end"], scores["start"]))).astype(np.int64)
     graded = scores.drop_columns("p_value").append_column("grade", grades).append_column("length_class", length_classes)
-    hopeful = grades < _FIRST_FAILING_GRADE
-    offsets = np.searchsorted(rows[hopeful], np.arange(len(texts) + 1))
-    return list_column(offsets, graded.filter(hopeful).to_struct_array())
-
-
-def _pattern_matches(texts: pa.Array, patterns: Sequence[Pattern]) -> list[list[Span]]:
-    """Arrow's automaton picks out the few texts that match at all; only those are searched for positions."""
-    spans = [[] for _ in range(len(texts))]
-    for pattern in patterns:
-        for row in np.flatnonzero(pc.match_substring_regex(texts, pattern.regex)):
-            spans[row] += [
-                (*match.span(), pattern.kind)
-                for match in re.finditer(pattern.regex, texts[row].as_py(), re.ASCII)
-                if len(match[pattern.group]) >= pattern.min_length
-            ]
-    return spans
-
-
-def _without(text: str, spans: list[Span], placeholder: str) -> str:
-    parts, reach = [], 0
-    for start, end, _ in spans:
-        if start > reach or not parts:
-            parts += [text[reach:start], placeholder]
+    kept, encodings = grades < _FIRST_FAILING_GRADE, scores["encoding"].dictionary_encode().indices.to_numpy()
+    failing = np.flatnonzero(~kept)
+    kept[failing[np.unique(length_classes[failing] * len(ENCODINGS) + encodings[failing], return_index=True)[1]]] = True
+    offsets = np.searchsorted(rows[kept], np.arange(len(texts) + 1))
+    return list_column(offsets, graded.filter(kept).to_struct_array())
+
+
+def _passing_tokens(texts: pa.Array, min_length: int, grades: Mapping[tuple[str, int], int]) -> np.ndarray:
+    """The text, start and end of each token that reaches the passing grade of its stratum."""
+    listed = _graded_tokens(texts, min_length)
+    field, passes = listed.values.field, np.zeros(len(listed.values), bool)
+    length_classes, own_grades = field("length_class").to_numpy(), field("grade").to_numpy()
+    for (encoding, length_class), grade in grades.items():
+        in_stratum = np.asarray(pc.equal(field("encoding"), encoding)) & (length_classes == length_class)
+        passes |= in_stratum & (own_grades <= grade)
+    return np.column_stack([pc.list_parent_indices(listed), field("start"), field("end")])[passes]
+
+
+def _matches(texts: pa.Array, pattern: Pattern) -> np.ndarray:
+    """The text, start and end of each match. Arrow's automaton picks out the few texts that are worth searching."""
+    spans = (
+        (row, *match.span())
+        for row in np.flatnonzero(pc.match_substring_regex(texts, pattern.regex))
+        for match in re.finditer(pattern.regex, texts[row].as_py(), re.ASCII)
+        if len(match[pattern.group]) >= pattern.min_length
+    )
+    return np.fromiter(spans, np.dtype((np.int64, 3)))
+
+
+def _without(text: str, spans: pa.ListScalar, placeholder: str) -> str:
+    redacted, reach = io.StringIO(newline=""), 0
+    for start, end in zip(spans.values.field("start").to_numpy(), spans.values.field("end").to_numpy()):
+        if start > reach or not reach:
+            redacted.write(text[reach:start] + placeholder)
         reach = max(reach, end)
-    return "".join(parts) + text[reach:]
+    return redacted.getvalue() + text[reach:]

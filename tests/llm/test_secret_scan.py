@@ -1,15 +1,17 @@
 """The secret scan against plain regular expressions and planted tokens. Every credential here is made up."""
 
 import hashlib
+import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from adstrata.llm import queries
+from adstrata.llm import queries, randomness, secret_scan
 from adstrata.llm.batches import Texts
 from adstrata.llm.randomness import ENCODINGS, score_tokens
 from adstrata.llm.secret_scan import find_secrets, redact_secrets
@@ -72,6 +74,52 @@ def test_p_values_of_random_tokens_are_about_uniform(encoding, length):
     assert length < 500 or {score["encoding"] for score in scores} == {encoding}
 
 
+def plain_p_value(token, alphabet):
+    def chi_squared(groups):
+        expected = [len(token) * len(group) / len(alphabet) for group in groups]
+        statistic = sum((sum(map(token.count, group)) - n) ** 2 / n for group, n in zip(groups, expected))
+        freedom = max(len(groups) - 1, 1)
+        return (math.cbrt(statistic / freedom) - 1 + 2 / (9 * freedom)) / math.sqrt(2 / (9 * freedom))
+
+    kinds = [group for kind in randomness._KINDS if (group := set(kind) & set(alphabet))]
+    places = range(len(alphabet))
+    values = [(alphabet.index(character) - np.mean(places)) / np.std(places) for character in token]
+    products = [left * right for left, right in zip(values, values[1:])]
+    in_order = [abs(sum(terms)) / math.sqrt(len(products)) for terms in (np.sign(products), products)]
+    worst = max(chi_squared(alphabet), chi_squared(kinds), *in_order)
+    return 1 - (1 - math.erfc(worst / math.sqrt(2)) / 2) ** 6
+
+
+@pytest.mark.parametrize("characters_at_once", [7, 100, 1 << 17])
+def test_the_battery_equals_plain_formulas_in_stretches_of_any_size(monkeypatch, characters_at_once):
+    monkeypatch.setattr(randomness, "_CHARACTERS_AT_ONCE", characters_at_once)
+    tokens = [token for name in ENCODINGS for length in (16, 45, 300) for token in random_tokens(name, length, 2)]
+    for token, score in zip(tokens, scores_of(tokens), strict=True):
+        assert score["p_value"] == pytest.approx(plain_p_value(token, ENCODINGS[score["encoding"]][0]))
+
+
+@pytest.mark.parametrize("key_bytes", [8, 10_000_000])
+def test_a_huge_hash_dump_is_scanned_whole_in_bounded_memory(spark, key_bytes):
+    dump = random.Random(0).randbytes(10_000_000).hex(" ", key_bytes)
+    scan = secret_scan._scanner(documents(spark, [dump]), secret_scan.PATTERNS[:2], 16, 0.05)
+    texts = pa.array([dump])
+    tracemalloc.start()
+    (spans,), (_, peak) = scan(texts), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert len(spans) > 0.98 * 10_000_000 / key_bytes
+    assert peak < 20 * len(dump)
+
+
+def test_a_corpus_without_keys_has_no_doubtful_token_reported(spark):
+    draw = random.Random(1)
+    names = sorted({"_" * (n % 2) + "".join(map(str.title, draw.choices(PARTS, k=3 + n % 3))) for n in range(3000)})
+    names = [name for name in names if len(name) >= 16]
+    p_values = np.array([score["p_value"] for score in scores_of(names)])
+    reported = find_secrets(documents(spark, names)).where("size(secrets) > 0").collect()
+    assert (p_values > 0.001).sum() > 3
+    assert len(reported) == (p_values > 0.1).sum() <= 1
+
+
 def test_each_kind_of_order_fails_the_battery():
     lopsided, ascending, alternating = "0a000b00c0000d000e0000f0", "0123456789abcdef" * 2, "0f1e2d3c4b5a6978" * 2
     for score in scores_of([lopsided, ascending, alternating, "a" * 40, "internationalization", "x" * 100_000]):
