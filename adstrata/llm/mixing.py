@@ -63,7 +63,7 @@ def mix_sources(
     Adds ``size``, the source's ``source_size`` and ``target``, the document's ``rate``, and ``copies``: the rate
     rounded up or down by a hash of doc_id and text. A document of size 0 costs nothing and is taken once. Repeated
     rows each count, and are rounded alike unless they hold over a thousandth of their source. The same rows and
-    seed give the same mix, however they are partitioned.
+    seed give the same mix, however they are partitioned. If some source's rates do not converge, that is an error.
     """
     if max_copies < 1 or budget_share < 0:
         raise ValueError("a mix needs max_copies of at least 1 and a budget that is not negative")
@@ -179,8 +179,8 @@ def _solve_dual(histogram: DataFrame, sources: DataFrame, max_copies: int) -> tu
         )
         state, still_open = store_observing(stepped, "count_if(is_open)", write_aside)
         if not still_open:
-            break
-    return state.select(*facts, "tilt"), source_rows
+            return state.select(*facts, "tilt"), source_rows
+    raise ArithmeticError(f"the rates of {still_open} sources have not converged in {MAX_NEWTON_STEPS} Newton steps")
 
 
 def _exact_sum(values: Column) -> Column:

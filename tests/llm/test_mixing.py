@@ -66,6 +66,12 @@ def test_own_weights_and_budget_hold_and_partitioning_does_not_matter(spark, ske
     assert bag(documents, "doc_id") == +Counter({(row.doc_id,): row.copies for row in mix.collect()})
 
 
+def test_rates_that_have_not_converged_are_refused(spark, skewed, monkeypatch):
+    monkeypatch.setattr("adstrata.llm.mixing.MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ArithmeticError, match="have not converged"):
+        mix_sources(skewed, spark.createDataFrame([("hot", 1)], "source string, weight int"))
+
+
 @pytest.mark.parametrize("rows_per_slice", [1, 50_000])
 def test_a_row_that_fills_its_source_is_rounded_copy_by_copy(spark, monkeypatch, rows_per_slice):
     monkeypatch.setattr("adstrata.operators.ranking.ROWS_PER_SLICE", rows_per_slice)
