@@ -1,7 +1,8 @@
 """Web archives (WARC 1.1) with one gzip member per record: a deduplicating writer and a verifying reader.
 
 An archive can only be read from its start, so the unit of work is the file. Tasks stream their files through
-Arrow's file systems and hold one batch of records at a time.
+Arrow's file systems and hold one batch of records at a time; a very long page costs a few copies of itself. A folder
+that Arrow cannot open is refused before any task starts.
 """
 
 from __future__ import annotations
@@ -53,7 +54,7 @@ def write_archives(
     if files.child_names(spark, folder):
         raise FileExistsError(f"{folder} is not empty")
     limit_batches(pages)
-    target = files.qualified(spark, folder)
+    target = _arrow_folder(spark, folder)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     payloads = pages.select(F.col("page_id").cast("bigint"), "url", whole_text("html").cast("binary").alias("payload"))
@@ -77,6 +78,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     `resolve_revisits`. Damage never stops the job: a record that fails a digest, or a stretch that cannot be
     read as records, gives one row whose ``problem`` says so.
     """
+    _arrow_folder(spark, folder)
     listing = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.gz", recursiveFileLookup=True)
     archives = listing.load(folder).select("_metadata.file_path")
     headers = F.col("headers")
@@ -143,6 +145,15 @@ def _as_records(pages: DataFrame, date: str) -> DataFrame:
     return blocks.select("page_id", F.concat(header("WARC/1.1", fields), "block", F.lit(b"\r\n\r\n")).alias("record"))
 
 
+def _arrow_folder(spark: SparkSession, folder: str) -> str:
+    uri = files.arrow_uri(files.qualified(spark, folder))
+    try:
+        FileSystem.from_uri(uri)
+    except (pa.ArrowException, OSError) as error:
+        raise ValueError(f"archives need a file system that Arrow can open, which {folder} is not") from error
+    return uri
+
+
 def _write_archive(batches: Iterator[pa.RecordBatch], folder: str, level: int) -> Iterator[pa.RecordBatch]:
     if (first := next(batches, None)) is None:
         return
@@ -162,7 +173,7 @@ def _write_archive(batches: Iterator[pa.RecordBatch], folder: str, level: int) -
 def _read_files(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for uri in (uri for batch in listing for uri in batch["file_path"].to_pylist()):
-        file_system, path = FileSystem.from_uri(quote(uri, safe=punctuation))
+        file_system, path = FileSystem.from_uri(files.arrow_uri(quote(uri, safe=punctuation)))
         with io.BufferedReader(file_system.open_input_file(path), _FILE_BUFFER_BYTES) as archive:
             for member in read_members(archive):
                 rows.append({"archive": uri, **member})

@@ -4,14 +4,17 @@ import base64
 import gzip
 import hashlib
 from collections import Counter
+from types import SimpleNamespace
 
 import duckdb
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from adstrata.llm import queries, warc
 from adstrata.llm.queries_sql import ARCHIVED_PAGES
 from adstrata.llm.warc import read_archives, resolve_revisits, write_archives
 from adstrata.runtime import write_aside
+from adstrata.sources import files
 from tests.llm.corpora import bag, prose, rows_of
 
 
@@ -79,3 +82,19 @@ def test_damage_is_reported_and_reading_goes_on(spark, tmp_path):
     assert [(row.payload, row.problem, row.headers["note"]) for row in rows[::2]] == [(payload, None, "two lines")] * 9
     assert all(problem in row.problem for row, problem in zip(rows[1::2], damaged.values(), strict=True))
     assert sum(row.length for row in rows) == len(content)
+
+
+def test_folders_go_by_the_schemes_that_arrow_knows(spark, tmp_path, monkeypatch):
+    pages, opened = spark.createDataFrame([(1, "u", "<p>")], "page_id bigint, url string, html string"), []
+    monkeypatch.setattr(files, "qualified", lambda _, folder: f"unknown://host{folder}")
+    with pytest.raises(ValueError, match="that Arrow can open"):
+        write_archives(pages, str(tmp_path))
+
+    def open_locally(uri):
+        opened.append(uri)
+        return LocalFileSystem(), uri.removeprefix("s3://bucket")
+
+    monkeypatch.setattr(files, "qualified", lambda _, folder: f"s3a://bucket{folder}")
+    monkeypatch.setattr("adstrata.llm.warc.FileSystem", SimpleNamespace(from_uri=open_locally))
+    assert write_archives(pages, str(tmp_path)).count() == len(list(tmp_path.glob("*.warc.gz"))) == 1
+    assert opened == [f"s3://bucket{tmp_path}"]
