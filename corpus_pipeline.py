@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, all documents that the stage before it kept, and the folder of tables. All but the last
-return the columns that they were given, extra ones included. An empty table stays empty, and no text is too long.
+return the columns that they were given, extra ones included. An empty table stays empty. Texts are taken whole;
+`adstrata.llm` says what a very long one costs in memory.
 """
 
 from __future__ import annotations
