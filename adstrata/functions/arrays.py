@@ -57,6 +57,13 @@ def rounding_slack(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return 4 * _relative_error(left, np.float64) * (squared_norms(left) + squared_norms(right).max())
 
 
+def _widened(left: np.ndarray, right: np.ndarray, precision: type) -> tuple[np.ndarray, np.ndarray]:
+    """Two matrices whose product holds the squared distances, erring downward."""
+    lean = 1 - _relative_error(left, precision)
+    wide_left = np.column_stack([left, squared_norms(left) * lean, np.ones(len(left))]).astype(precision)
+    return wide_left, np.vstack([-2 * right.T, np.ones(len(right)), squared_norms(right) * lean]).astype(precision)
+
+
 def squared_distance_chunks(
     left: np.ndarray, right: np.ndarray, precision: type = np.float64
 ) -> Iterator[tuple[slice, np.ndarray]]:
@@ -66,9 +73,7 @@ def squared_distance_chunks(
     equal points never get a positive one. Callers that compare distances draw up a shortlist and measure
     that directly. Each chunk is overwritten by the next.
     """
-    lean = 1 - _relative_error(left, precision)
-    wide_left = np.column_stack([left, squared_norms(left) * lean, np.ones(len(left))]).astype(precision)
-    wide_right = np.vstack([-2 * right.T, np.ones(len(right)), squared_norms(right) * lean]).astype(precision)
+    wide_left, wide_right = _widened(left, right, precision)
     step = max(MIN_CHUNK_ROWS, CHUNK_PAIRS // len(right))
     buffer = np.empty((min(step, len(left)), len(right)), precision)
     for start in range(0, len(left), step):
@@ -86,18 +91,25 @@ def _origin(points: np.ndarray) -> np.ndarray:
     return np.median(points[:64], axis=0)
 
 
-def within_chunks(left: np.ndarray, right: np.ndarray, radius: float) -> Iterator[tuple[slice, np.ndarray]]:
-    """Which right rows lie within a radius of successive left rows; borderline pairs are re-measured."""
-    origin = _origin(right)
-    offsets = left - origin
-    farthest_partner = np.sqrt(squared_norms(offsets)) + radius
-    possibly = np.float32(radius**2 * (1 + 1e-6))
-    certainly = (radius**2 - 5 * _relative_error(left, np.float32) * farthest_partner**2).astype(np.float32)
-    for rows, bounds in squared_distance_chunks(offsets, right - origin, np.float32):
-        inside = bounds <= possibly
-        near, far = np.divmod(np.flatnonzero(inside & (bounds > certainly[rows, None])), len(right))
-        inside[near, far] = np.sqrt(squared_norms(left[rows][near] - right[far])) <= radius
-        yield rows, inside
+class RadiusTest:
+    """Tells exactly which pairs of two sides lie within a radius, re-measuring those that single precision cannot."""
+
+    def __init__(self, left: np.ndarray, right: np.ndarray, radius: float):
+        self.left, self.right, self.radius, origin = left, right, radius, _origin(right)
+        self.wide_left, self.wide_right = _widened(left - origin, right - origin, np.float32)
+        farthest_partner = np.sqrt(squared_norms(left - origin)) + radius
+        self.possibly = np.float32(radius**2 * (1 + 1e-6))
+        self.certainly = (radius**2 - 5 * _relative_error(left, np.float32) * farthest_partner**2).astype(np.float32)
+
+    def chunks(self, lefts: np.ndarray, rights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Successive parts of some left rows, each with marks on those of some right rows that lie within reach."""
+        wide_right, step = self.wide_right[:, rights], max(MIN_CHUNK_ROWS, CHUNK_PAIRS // len(rights))
+        for rows in (lefts[start : start + step] for start in range(0, len(lefts), step)):
+            bounds = self.wide_left.take(rows, axis=0) @ wide_right
+            inside = bounds <= self.possibly
+            near, far = np.divmod(np.flatnonzero(inside & (bounds > self.certainly[rows, None])), len(rights))
+            inside[near, far] = np.sqrt(squared_norms(self.left[rows[near]] - self.right[rights[far]])) <= self.radius
+            yield rows, inside
 
 
 def weighted_counts(marks: np.ndarray, weights: np.ndarray) -> np.ndarray:

@@ -32,13 +32,17 @@ def _divide(points: np.ndarray, partners: int, fineness: int = 1) -> tuple[np.nd
     return centres[used], owners
 
 
+def _members(owners: np.ndarray) -> list[np.ndarray]:
+    return np.split(owners.argsort(kind="stable"), np.bincount(owners).cumsum()[:-1])
+
+
 class Patches:
     """Pairs up seekers with patches of points. Both come as ascending row numbers, and neither is ever empty."""
 
     def __init__(self, seekers: np.ndarray, points: np.ndarray, fineness: int = 1):
         self.seekers, self.points = seekers, points
         self.centres, self.owners = _divide(points, len(seekers), fineness)
-        self.members = np.split(self.owners.argsort(kind="stable"), np.bincount(self.owners).cumsum()[:-1])
+        self.members = _members(self.owners)
 
     def closest(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Each seeker with the one patch whose centre is nearest to it."""
@@ -52,11 +56,14 @@ class Patches:
         """By patch and seeker, whether the patch may hold a point within the seeker's radius."""
         origins, groups = _divide(self.seekers, len(self.points))
         along_points = (self.points * self.centres[self.owners]).sum(axis=1, keepdims=True) - self.points @ origins.T
-        along_seekers = self.centres @ self.seekers.T - (self.seekers * origins[groups]).sum(axis=1)
         foremost = np.array([along_points[members].min(axis=0) for members in self.members])
         lengths = np.linalg.norm(self.centres[:, None] - origins, axis=2) + np.finfo(float).tiny
         rounding = 1e-12 * max(arrays.squared_norms(side).max() for side in (self.seekers, self.points))
-        return foremost[:, groups] - along_seekers <= radii * lengths[:, groups] + rounding
+        marks = np.empty((len(self.seekers), len(self.centres)), bool)
+        for group, rows in enumerate(_members(groups)):
+            spans = (radii[rows, None] if np.ndim(radii) else radii) * lengths[:, group] + rounding
+            marks[rows] = self.seekers[rows] @ (self.centres - origins[group]).T >= foremost[:, group] - spans
+        return np.ascontiguousarray(marks.T)
 
     def covered(self, radius: float) -> np.ndarray:
         """By patch and seeker, whether the ball around the whole patch lies within the seeker's radius."""
@@ -100,14 +107,16 @@ def count_within(seekers: Weighted, points: Weighted, radius: float) -> Counts:
     numbers = np.arange(len(patches.centres))[:, None]
     own_patch = patches.owners if seekers is points else np.full(len(seekers.weights), len(numbers))
     covered = patches.covered(radius) & (own_patch >= numbers)
-    of_seekers = np.bincount(patches.owners, points.weights).astype(np.int64) @ covered
-    of_points, tested = ((covered & (own_patch > numbers)) @ seekers.weights)[patches.owners], 0
-    if (cut := ~covered & (own_patch >= numbers)).any():
-        cut &= patches.reached(radius)
-    for near, members in patches.paired(cut):
-        for rows, inside in arrays.within_chunks(seekers.vectors[near], points.vectors[members], radius):
-            foreign = own_patch[near[rows]] != patches.owners[members[0]]
-            of_seekers[near[rows]] += arrays.weighted_counts(inside, points.weights[members])
-            of_points[members] += arrays.weighted_counts(inside[foreign].T, seekers.weights[near[rows]][foreign])
+    of_seekers, covering = np.zeros_like(seekers.weights), np.flatnonzero(covered.any(axis=0))
+    of_seekers[covering] = np.bincount(patches.owners, points.weights) @ covered[:, covering]
+    of_points = ((covered[:, covering] & (own_patch[covering] > numbers)) @ seekers.weights[covering])[patches.owners]
+    if not (cut := ~covered & (own_patch >= numbers)).any():
+        return Counts(of_seekers, of_points, 0)
+    test, tested = arrays.RadiusTest(seekers.vectors, points.vectors, radius), 0
+    for near, members in patches.paired(cut & patches.reached(radius)):
+        for rows, inside in test.chunks(near, members):
+            foreign = own_patch[rows] != patches.owners[members[0]]
+            of_seekers[rows] += arrays.weighted_counts(inside, points.weights[members])
+            of_points[members] += arrays.weighted_counts(inside[foreign].T, seekers.weights[rows[foreign]])
             tested += inside.size
     return Counts(of_seekers, of_points, tested)

@@ -247,11 +247,12 @@ def _united(sides: tuple[np.ndarray, np.ndarray], groups: tuple[np.ndarray, np.n
     A point is not tested against a patch that it is already united with as a whole.
     """
     labels = np.arange(max(numbers.max() for numbers in groups) + 1, dtype=np.int32)
+    test = arrays.RadiusTest(*sides, radius)
     for near, members in Patches(*sides).within(radius):
         theirs = labels[groups[1][members]]
         near = near[(labels[groups[0][near]] != theirs[0]) | (theirs != theirs[0]).any()]
-        for rows, inside in arrays.within_chunks(sides[0][near], sides[1][members], radius):
-            mine = labels[groups[0][near[rows]]]
+        for rows, inside in test.chunks(near, members):
+            mine = labels[groups[0][rows]]
             left, right = np.nonzero(inside & (mine[:, None] != labels[theirs]))
             labels = arrays.merge_labels(labels, mine[left], theirs[right])
     return labels

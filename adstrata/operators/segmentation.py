@@ -24,8 +24,6 @@ IS_CLEAN = "is_outlier = 0"
 _IS_NOT_CLEAN = "is_outlier IS DISTINCT FROM 0"
 DEFAULT_WARD_K = 5
 DENDROGRAM_GROUPS = 40
-# With fewer points than this to a micro-cluster, bounding a silhouette saves too little of the exact work.
-POINTS_PER_MICRO_CLUSTER = 64
 
 # Added to a range before dividing by it, so that equal candidates all rescale to 0.
 _RANGE_GUARD = 1e-9
@@ -37,8 +35,9 @@ _CLEAR_LEAD = 1e-9
 class SelectionSettings:
     """The values of k to try, the starts to spend, and the weights of the score that chooses k, none negative.
 
-    ``micro_clusters`` are the ever finer summaries from which `choose_ks` tries to prove the winner. They change
-    the work, never the result.
+    ``micro_clusters`` are the ever finer summaries from which `choose_ks` tries to prove the winner. Each is
+    only tried in a cohort with ``points_per_micro_cluster``, where it costs about a quarter of the exact scores or
+    less. Both change the work, never the result.
     """
 
     ks: tuple[int, ...] = (4, 5, 6, 7, 8)
@@ -49,6 +48,7 @@ class SelectionSettings:
     k_reward_weight: float = 0.2
     kmeans: KMeansSettings = KMeansSettings()
     micro_clusters: tuple[int, ...] = (1_024, 8_192, 65_536)
+    points_per_micro_cluster: int = 256
 
     def describe(self) -> str:
         return (
@@ -222,7 +222,7 @@ def choose_ks(points: Points, settings: SelectionSettings, exact: bool = True) -
     undecided, chosen = Trials.fit(points, settings), {}
     for groups in settings.micro_clusters if exact else ():
         counts = undecided.points.counts
-        if large := [cohort for cohort, count in counts.items() if count >= POINTS_PER_MICRO_CLUSTER * groups]:
+        if large := [cohort for cohort in counts if counts[cohort] >= settings.points_per_micro_cluster * groups]:
             tried = undecided.only(large)
             chosen |= tried.certain_winners(tried.silhouettes().bounds(groups))
             undecided = undecided.only(cohort for cohort in counts if cohort not in chosen)

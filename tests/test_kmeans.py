@@ -71,7 +71,8 @@ def six_clumps(size):
 
 
 def test_selection_finds_six_equal_clumps_without_needing_all_pairs(spark, monkeypatch):
-    points, settings = brute.as_points(spark, six_clumps(130)), SelectionSettings(micro_clusters=(12,))
+    points = brute.as_points(spark, six_clumps(130))
+    settings = SelectionSettings(micro_clusters=(12,), points_per_micro_cluster=64)
     candidates = score_candidates(points)[ONLY_COHORT]
     assert [(c.k, c.cluster_sizes) for c in candidates if c.chosen] == [(6, [130] * 6)]
     monkeypatch.delattr(Silhouettes, "exact_scores")
@@ -82,7 +83,7 @@ def test_a_near_tie_in_a_large_cohort_is_settled_exactly(spark, monkeypatch):
     sizes, random = [1400, 1300, 1200, 700, 400], np.random.default_rng(7)
     close = np.repeat(np.eye(6)[:5] * 9, sizes, axis=0) + random.normal(0, 1, (sum(sizes), 6))
     points = Points.of(brute.as_rows(spark, close, "close").union(brute.as_rows(spark, six_clumps(800), "clear")))
-    settings = SelectionSettings(ks=(2, 5, 6), trial_starts=2, balance_weight=0, micro_clusters=(48,))
+    settings = SelectionSettings(ks=(2, 5, 6), trial_starts=2, balance_weight=0, micro_clusters=(2, 18))
     _, five, six = score_candidates(points, replace(settings, k_reward_weight=0))["close"]
     tying_weight = (five.score - six.score) / (six.k_reward - five.k_reward)
     exact_scores, passes = Silhouettes.exact_scores, []
