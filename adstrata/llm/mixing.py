@@ -6,7 +6,7 @@ its constraint in the convex dual. The dual's gradient is the tokens taken less
 diagonal, so each Newton step is one aggregation, for any number of sources. A document that brings more tokens
 moves its source further, so long documents are tilted most.
 
-Of the documents themselves, only much-repeated rows are shuffled, unless there are too many sources to broadcast.
+Of the documents themselves, only repeated rows are shuffled, unless those or the sources are too many to broadcast.
 """
 
 from __future__ import annotations
@@ -27,8 +27,6 @@ MAX_NEWTON_STEPS = 60
 # Documents of about one size are dealt into this many lots, which the rounding corrects as a whole.
 _LOTS = 256
 _CORRECTIONS = ("coarse", "fine")
-# Repeated rows that hold more than this share of their source are rounded one by one.
-_HEAVY_SHARE = 1e-3
 # A tilt so steep that even a document of one token reaches its bound.
 _STEEP = 1000.0
 
@@ -62,7 +60,7 @@ def mix_sources(
 
     Adds ``size``, the source's ``source_size`` and ``target``, the document's ``rate``, and ``copies``: the rate
     rounded up or down by a hash of doc_id and text. A document of size 0 costs nothing and is taken once. Repeated
-    rows each count, and are rounded alike unless they hold over a thousandth of their source. The same rows and
+    rows each count, and their draws are spaced evenly, so that together they meet their rate. The same rows and
     seed give the same mix, however they are partitioned. If some source's rates do not converge, that is an error.
     """
     if max_copies < 1 or budget_share < 0:
@@ -75,12 +73,13 @@ def mix_sources(
     targets = _with_targets(histogram, weights, budget_share, max_copies)
     tilts, source_rows = _solve_dual(histogram, targets, max_copies)
 
-    heavy, heavy_rows = store_measured(_heavy_draws(sized, targets, draw_name))
-    if heavy_rows:
-        heavy = lookup_side(heavy, heavy_rows)
-        spread = _spread_draws(drawn.join(heavy, draw_name, "left_semi"), draw_name)
-        drawn = drawn.join(heavy, draw_name, "left_anti").union(spread)
-        sized = sized.join(heavy, draw_name, "left_anti").unionByName(spread.select(sized.columns))
+    repeats = sized.groupBy("source", "size", draw_name).count().where("count > 1")
+    shared, shared_rows = store_measured(repeats.select(draw_name))
+    if shared_rows:
+        shared = lookup_side(shared, shared_rows)
+        spread = _spread_draws(drawn.join(shared, draw_name, "left_semi"), draw_name)
+        drawn = drawn.join(shared, draw_name, "left_anti").union(spread)
+        sized = sized.join(shared, draw_name, "left_anti").unionByName(spread.select(sized.columns))
     tilted = attach(sized.withColumnRenamed(draw_name, "draw"), lookup_side(tilts, source_rows), source=F.col("source"))
 
     planned = attach(drawn, lookup_table(_rounding_plan(tilted, max_copies)), source=F.col("source"))
@@ -108,13 +107,6 @@ def _lot(draw: Column) -> Column:
     return F.floor(F.log2(F.col("size") + 1)) * _LOTS + F.pmod(F.xxhash64(draw), F.lit(_LOTS))
 
 
-def _heavy_draws(sized: DataFrame, sources: DataFrame, draw_name: str) -> DataFrame:
-    """The draws that so many rows share that rounding them alike would upset a source; under 1,000 for each."""
-    repeated = sized.groupBy("source", "size", draw_name).count().where("count > 1")
-    weighed = attach(repeated, sources.select("source", "source_size"), source=F.col("source"))
-    return weighed.where(f"count * size > {_HEAVY_SHARE} * source_size").select(draw_name).distinct()
-
-
 def _spread_draws(repeated: DataFrame, draw_name: str) -> DataFrame:
     """Space the rows that share a draw evenly over [0, 1). ``tie`` lets equal rows be numbered in many tasks."""
     rows = repeated.select(F.struct("*").alias("row"), draw_name, F.monotonically_increasing_id().alias("tie"))
