@@ -1,14 +1,17 @@
 """How far two segmentations agree.
 
 The contingency table and the adjusted Rand index stay in Spark, for any number of labels. Matching labels one to
-one is sequential work on a matrix of all label pairs, so that matrix is measured before it is built.
+one is sequential work on a matrix of the labels that can take part, which is measured before it is built.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby, islice
 from math import comb
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -94,15 +97,15 @@ class Overlaps:
 
         Among equally good matchings, lower second labels get lower partners, and 'no partner' comes last.
         """
-        pairs = np.array(list(self.counts), np.int64).reshape(-1, 2)
-        (firsts, columns), (seconds, rows) = (np.unique(side, return_inverse=True) for side in pairs.T)
+        firsts, seconds = _contenders(self.counts), _contenders({(b, a): n for (a, b), n in self.counts.items()})
         size = max(len(firsts), len(seconds))
         if size > MAX_MATCHED_LABELS:
             raise ValueError(f"more than {MAX_MATCHED_LABELS} labels to match")
         costs = np.zeros((size, size), np.int64)
-        costs[rows, columns] = [-count for count in self.counts.values()]
-        matched = zip(seconds.tolist(), _first_matching(*_cheapest_matching(costs)))
-        return {second: int(firsts[column]) for second, column in matched if column < len(firsts)}
+        for row, second in enumerate(seconds):
+            costs[row, : len(firsts)] = [-self.counts.get((first, second), 0) for first in firsts]
+        matched = zip(seconds, _first_matching(*_cheapest_matching(costs)))
+        return {second: firsts[column] for second, column in matched if column < len(firsts)}
 
     def agreement(self) -> float | None:
         """The share of rows whose two labels are partners."""
@@ -114,6 +117,17 @@ class Overlaps:
         return lookup(self.partners, second, "int")
 
 
+def _contenders(counts: Mapping[tuple[int, int], int]) -> list[int]:
+    """The first labels that can get a partner, ascending.
+
+    Each of m second labels finds one of its m best first labels free. Among those that it never meets, the lowest
+    are the best.
+    """
+    enough, ranked = len({b for _, b in counts}), sorted(counts, key=lambda pair: (pair[1], -counts[pair], pair[0]))
+    best = (a for _, pairs in groupby(ranked, itemgetter(1)) for a, _ in islice(pairs, enough))
+    return sorted({*best, *sorted({a for a, _ in counts})[:enough]})
+
+
 def _cheapest_matching(costs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's column in one cheapest matching, and marks on the cells that all cheapest ones are made of.
 

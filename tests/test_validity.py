@@ -166,4 +166,10 @@ def test_hundreds_of_labels_a_side(spark):
     assert PairCounts.of(labels, "a", "b") == (6000, 600 * 45, 600 * 45, 600 * 29)
     assert Overlaps.count(labels, "a", "b").partners == {7 * a % 600: a for a in range(600)}
     with pytest.raises(ValueError, match="labels to match"):
-        Overlaps({(label, 0): 1 for label in range(MAX_MATCHED_LABELS + 1)}).agreement()
+        Overlaps({(label, label): 1 for label in range(MAX_MATCHED_LABELS + 1)}).agreement()
+
+
+def test_few_labels_are_matched_with_very_many():
+    counts = {(label, label % 2): 1 for label in range(50_000)} | {(40_000, 0): 5, (40_000, 1): 6, (7, 0): 3}
+    assert Overlaps(counts).partners == {0: 7, 1: 40_000}
+    assert Overlaps({(b, a): n for (a, b), n in counts.items()}).partners == {7: 0, 40_000: 1}
