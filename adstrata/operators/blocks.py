@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 import math
+import re
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import accumulate
@@ -70,8 +71,9 @@ class Blocks(NamedTuple):
             .write.option("maxRecordsPerFile", 0)
             .parquet(folder, partitionBy="block")
         )
-        paths = (path.split("/")[-2:] for path, *_ in files.walk(spark, folder) if path.endswith(".parquet"))
-        names = {int(parent.removeprefix("block=")): f"{parent}/{name}" for parent, name in paths}
+        # The pattern passes over what a failed attempt at a task may have left in a subfolder.
+        committed = re.compile(rf"/{folder.rpartition('/')[2]}/(block=([0-9]+)/[^/]+\.parquet)$")
+        names = {int(found[2]): found[1] for path, *_ in files.walk(spark, folder) if (found := committed.search(path))}
         numbers = {name: [n for n in range(first, first + size) if n in names] for name, (first, size) in spans.items()}
         return cls(files.qualified(spark, folder), names, numbers, counts)
 
