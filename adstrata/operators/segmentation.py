@@ -36,7 +36,7 @@ class SelectionSettings:
     """The values of k to try, the starts to spend, and the weights of the score that chooses k, none negative.
 
     ``micro_clusters`` are the ever finer summaries from which `choose_ks` tries to prove the winner. Each is
-    only tried in a cohort with ``points_per_micro_cluster``, where it costs about a quarter of the exact scores or
+    only tried in a cohort with ``points_per_micro_cluster``, where it costs about a third of the exact scores or
     less. Both change the work, never the result.
     """
 

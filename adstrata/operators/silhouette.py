@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,8 @@ from adstrata.runtime import collect_bounded, in_parallel, task_slots
 STRIP_ROWS = 512
 GROUPS_PER_BLOCK = 256
 SAMPLE_ROWS = 4_096
+# The samples go to every task, so only as many cohorts are estimated together as have about this many rows in them.
+MAX_SAMPLED_ROWS = 250_000
 
 # A slot is a labelling and one of its segments. Sizes holds the rows of every slot of every cohort.
 Slot = tuple[str, int]
@@ -117,8 +119,12 @@ class Silhouettes:
         Every row gets a stand-in score from its root mean squared distances. About ``sample_rows`` of each cohort
         are also scored exactly, against all rows, and correct the stand-in's bias (a difference estimator).
         """
-        if not self.sizes:
-            return {}
+        found = {}
+        for some in batched(self.sizes.items(), max(1, MAX_SAMPLED_ROWS // sample_rows)):
+            found |= Silhouettes(self.rows, self.labellings, dict(some), self.width)._estimates(sample_rows, seed)
+        return found
+
+    def _estimates(self, sample_rows: int, seed: int) -> dict[tuple[str, str], Estimate]:
         chance = F.least(F.lit(1.0), F.col("weight") * sample_rows / lookup(self.counts, "cohort", "double"))
         sample = self.rows.where(stable_uniform("id", seed) < chance).toArrow()
         sums = self._spread_over_cores().mapInArrow(partial(_sample_sums, self.sizes, sample), self._sums_schema())

@@ -92,6 +92,14 @@ def test_estimate_from_a_small_sample(spark):
     assert 0 < abs(mean - brute.silhouettes(matrix, labels).mean()) <= min(4 * error, 0.02)
 
 
+def test_many_cohorts_are_estimated_a_few_at_a_time(spark, monkeypatch):
+    monkeypatch.setattr("adstrata.operators.silhouette.MAX_SAMPLED_ROWS", 1)
+    parts, labels = {"A": brute.lattice(), "B": brute.lattice(seed=3)}, np.arange(220) % 3
+    first, second = (brute.as_rows(spark, matrix, cohort, s=labels) for cohort, matrix in parts.items())
+    expected = {(cohort, "s"): brute.silhouettes(matrix, labels).mean() for cohort, matrix in parts.items()}
+    assert Silhouettes.of(first.union(second), ["s"], 3).estimated_means() == pytest.approx(expected)
+
+
 def test_degenerate_labellings(spark):
     matrix = np.repeat([[0.1, 0.7], [3.3, 0.2]], 3, axis=0)
     labels = {"one": [0] * 6, "all": range(6), "pure": [0, 0, 0, 1, 1, 1], "twins": [0, 0, 1, 2, 2, 2]}
