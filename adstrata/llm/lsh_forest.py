@@ -2,28 +2,35 @@
 
 Each text gets one path of MinHash labels per tree. Sorting the paths lays out a prefix trie, in which similar
 texts part late. The search starts at the leaves and shortens the matched prefix until the target recall is
-reached; every pair that it meets on the way is verified on the full shingle sets.
+reached; every pair that it meets on the way is verified on the full shingle sets. A text stops sooner, with full
+recall, once it has met all that could still link with it, and the tries are laid out anew without it.
 
 Spark cuts the tries at the shortest prefix that can be needed. Similar texts share several of the resulting
 subtrees, so each text can stay out of its most crowded few, which is where boilerplate gathers unrelated texts.
 Subtrees that hold much the same texts form a *family*, so that a text travels about once and not once per tree,
-and a large family is cut into tiles.
+and a large family is cut into tiles. Where a template crowds a family, its texts get one more label (see
+`adstrata.llm.branches`) and meet only in the small branches below it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adstrata.functions.arrays import matrix
 from adstrata.llm import classes
 from adstrata.llm.batches import Texts, map_texts, portions, ranges
+from adstrata.llm.branches import branch_labels, first_agree_at, in_branches
 from adstrata.llm.frames import WORD, attach, unused_name, whole_text
+from adstrata.llm.shelves import Shelves, can_shelve
 from adstrata.llm.shingles import LABEL, ShingleSets, min_hash_labels
 from adstrata.operators.joins import lookup_table
 from adstrata.runtime import write_aside
@@ -31,6 +38,12 @@ from adstrata.runtime import write_aside
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 3 << 20
 
+_BRANCH = ("family", "place", "branch")
+_TILE = (*_BRANCH, "low_block", "high_block")
+_PARTNER_RULE = ("in_clique", "apart", "clique_blocks", "blocks", "apart_blocks")
+_SEARCHED = ("block", "item", "copies", "clique", "here", "anywhere", "labels", "signature", "text")
+# Finding branches or storing blocks moves a text twice, which pays only if its tiles would move it more often.
+_CROWD_BLOCKS = 4
 _VOTERS = 15
 _STEP_VALUES = 1 << 18
 
@@ -69,6 +82,13 @@ class Forest:
         return max(prefix for prefix in range(1, self.depth + 1) if self.recall_at(prefix) >= self.recall)
 
 
+class _Blocks(NamedTuple):
+    """Members with their ``block``, and whether any is ``is_busy``: among blocks that have many partners each."""
+
+    rows: DataFrame
+    any_busy: bool
+
+
 def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int = BLOCK_TEXTS) -> DataFrame:
     """Link documents whose sets of word shingles are similar; add ``n_links``, ``class_id`` and ``kept``.
 
@@ -77,7 +97,9 @@ def jaccard_classes(docs: DataFrame, forest: Forest = Forest(), block_texts: int
     row links with its twin. See `with_classes` for the columns, ties and null ids.
 
     Exact copies cost no comparison, and neither do the members of a hot group that differ little from its
-    consensus. Any other member is compared with all of its group, in tiles of ``block_texts`` by ``block_texts``.
+    consensus. Members with so much text of their own that they can barely link meet each other in small branches.
+    Any other member meets all of its group, in tiles of ``block_texts`` by ``block_texts`` that read stored blocks. A
+    long text is handled in one piece, which takes about 20 times its size in memory.
     """
     worded = docs.select("doc_id", "text").where(F.col("text").rlike(WORD))
     signature = map_texts(worded, lambda texts: _signatures(Texts.of(texts), forest), "binary")
@@ -143,31 +165,79 @@ def _signatures(texts: Texts, forest: Forest) -> pa.Array:
 
 
 def _tallies(members: DataFrame, forest: Forest, block_texts: int) -> DataFrame:
-    """Cut each family into blocks of bounded size, and search each pair of blocks that are not of one clique."""
+    """Count the links within cliques, and search for all others in tiles."""
     load = F.expr(f"least(1, greatest(1 / {block_texts}, octet_length(text) / {BLOCK_BYTES}))")
-    large = lookup_table(members.groupBy("family").agg(F.ceil(F.sum(load)).alias("blocks")).where("blocks > 1"))
+    members, blocks = members.withColumn("load", load), F.expr("ceil(sum(load)) AS blocks")
+    large = lookup_table(members.groupBy("family").agg(blocks).where("blocks > 1"))
     cliques = write_aside(_cliques(members.join(large, "family"), forest))
 
     members = members.join(cliques.drop("copies"), "item", "left").withColumn("in_clique", F.expr("clique <=> family"))
-    grids = (
-        members.join(large, "family", "left_semi")
-        .groupBy("family")
-        .agg(
-            F.ceil(F.sum(F.when(F.col("in_clique"), 0).otherwise(load))).alias("blocks"),
-            F.ceil(F.sum(F.when(F.col("in_clique"), load).otherwise(0))).alias("clique_blocks"),
-        )
-    )
-    searched = (
-        members.join(lookup_table(grids), "family", "left")
-        .fillna({"blocks": 1, "clique_blocks": 0})
-        .select("*", classes.own_block("blocks").alias("block"), classes.partner_blocks("blocks").alias("partner"))
-        .withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
-        .groupBy("family", "low_block", "high_block")
-        .applyInArrow(lambda tile: _search_tile(tile, forest), classes.TALLY_SCHEMA)
-    )
+    loose = members.join(large, "family", "left_semi").where("NOT in_clique")
+    crowded = lookup_table(loose.groupBy("family").agg(blocks).where(f"blocks >= {_CROWD_BLOCKS}"))
+    searched = _search(_blocks(_seats(members, crowded, forest), large), forest)
     return searched.unionByName(classes.clique_tallies(cliques, "clique"))
 
 
+def _seats(members: DataFrame, crowded: DataFrame, forest: Forest) -> DataFrame:
+    """Seat each member in its family's trunk, and those of `branch_labels` also in one branch per label.
+
+    Members that sit ``apart`` do not meet each other: in the trunk those that meet in branches instead, and in a
+    branch those that have no slack.
+    """
+    trunk = members.selectExpr("*", "-1 AS place", "0L AS branch", "CAST(NULL AS array<bigint>) AS labels")
+    if crowded.isEmpty():
+        return trunk.withColumn("apart", F.lit(False))
+    crowd = members.where("NOT in_clique").join(crowded, "family")
+    labelled = lookup_table(branch_labels(crowd, forest.shingle_words, forest.threshold))
+    trunk = trunk.join(labelled.selectExpr("family", "item", "true AS apart"), ["family", "item"], "left")
+    branches = in_branches(crowd.join(labelled, ["family", "item"])).withColumn("apart", F.col("slack") < 0)
+    return trunk.fillna({"apart": False}).union(branches.select(trunk.columns))
+
+
+def _blocks(seats: DataFrame, large: DataFrame) -> _Blocks:
+    """Cut each trunk and branch into blocks of bounded size.
+
+    Blocks are numbered with the clique's first and those that sit apart last, so a block's partners are one range.
+    """
+    kinds = {"clique_blocks": "in_clique", "blocks": "NOT in_clique AND NOT apart", "apart_blocks": "apart"}
+    sizes = (F.expr(f"ceil(sum(if({kind}, load, 0))) AS {name}") for name, kind in kinds.items())
+    total = f"({' + '.join(kinds)})"
+    mean_partners = F.expr(f"{total} - (pow(clique_blocks, 2) + pow(apart_blocks, 2)) / {total}")
+    grids = seats.join(large, "family", "left_semi").groupBy(*_BRANCH).agg(*sizes)
+    grids = lookup_table(grids.withColumn("is_busy", mean_partners > _CROWD_BLOCKS))
+    apart_block = F.expr("blocks + pmod(xxhash64(item), apart_blocks)")
+    rows = (
+        seats.join(grids, list(_BRANCH), "left")
+        .fillna({"clique_blocks": 0, "blocks": 1, "apart_blocks": 0, "is_busy": False})
+        .withColumn("block", F.when(F.col("apart"), apart_block).otherwise(classes.own_block("blocks")))
+    )
+    return _Blocks(rows, any_busy=not grids.where("is_busy").isEmpty())
+
+
+def _search(blocks: _Blocks, forest: Forest) -> DataFrame:
+    """Search all tiles. Blocks that have many partners are stored once, if tasks can open the shared folder."""
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, forest)
+
+    def through_shuffle(rows: DataFrame) -> DataFrame:
+        tiles = _tiles(rows).select(*_TILE, *_SEARCHED)
+        return tiles.groupBy(*_TILE).applyInArrow(search, classes.TALLY_SCHEMA)
+
+    if not (blocks.any_busy and can_shelve(blocks.rows.sparkSession)):
+        return through_shuffle(blocks.rows)
+    shelves = Shelves.store(blocks.rows.where("is_busy").withColumn("shelf", F.concat_ws("_", *_BRANCH, "block")))
+    stored = shelves.rows.select(*_BRANCH, "shelf", "block", *_PARTNER_RULE).distinct()
+    tiles = _tiles(stored).groupBy(*_TILE).agg(F.collect_set("shelf").alias("shelves")).drop(*_BRANCH)
+    return through_shuffle(blocks.rows.where("NOT is_busy")).union(shelves.search(tiles, search, classes.TALLY_SCHEMA))
+
+
+def _tiles(rows: DataFrame) -> DataFrame:
+    """Copy each row into one tile for each block that its own must meet."""
+    paired = rows.withColumn("partner", classes.partner_blocks("(blocks + if(apart, 0, apart_blocks))"))
+    return paired.withColumns({"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")})
+
+
 def _cliques(members: DataFrame, forest: Forest) -> DataFrame:
     """The items of large families that are close to their family's consensus, each with one such as its ``clique``.
 
@@ -199,15 +269,13 @@ def _search_tile(tile: pa.Table, forest: Forest) -> pa.Table:
     sides = np.arange(size) if tile["low_block"][0] == tile["high_block"][0] else blocks
     cliques = tile["clique"].fill_null(-1).to_numpy()
     unmet = (sides[:, None] < sides) & ((cliques[:, None] != cliques) | (cliques < 0))
+    if (place := tile["place"][0].as_py()) >= 0:
+        unmet &= first_agree_at(matrix(tile["labels"]), place)
     tries = _Tries(Texts.of(tile["signature"]).data.view(LABEL).reshape(size, forest.trees, forest.depth))
     sets = ShingleSets(Texts.of(tile["text"]), forest.shingle_words)
     linked = np.zeros_like(unmet)
-    for prefix in range(forest.depth, 0, -1):
-        met = tries.parting_at(prefix) & unmet
-        linked[met] = sets.jaccard(*np.nonzero(met)) >= forest.threshold
-        unmet &= ~met
-        if (forest.recall_at(prefix) if unmet.any() else 1) >= forest.recall:
-            break
+    for left, right in _climb(tries, unmet & sets.may_link(forest.threshold), forest):
+        linked[left, right] = sets.jaccard(left, right) >= forest.threshold
 
     # Two texts may meet in several families. The one with the first subtree that both use counts the link.
     left, right = np.nonzero(linked)
@@ -217,11 +285,27 @@ def _search_tile(tile: pa.Table, forest: Forest) -> pa.Table:
     return classes.tally(tile, left[counted_here], right[counted_here])
 
 
+def _climb(tries: _Tries, unmet: np.ndarray, forest: Forest) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The marked pairs that meet at each prefix, longest first, for as long as some text is short of the recall."""
+    climbing = np.arange(tries.size)
+    for prefix in range(forest.depth, 0, -1):
+        if not (is_open := unmet.any(axis=0) | unmet.any(axis=1)).any():
+            return
+        if 2 * is_open.sum() <= len(climbing):
+            climbing, tries, unmet = climbing[is_open], _Tries(tries.paths[is_open]), unmet[np.ix_(is_open, is_open)]
+        met = tries.parting_at(prefix) & unmet
+        left, right = np.nonzero(met)
+        yield climbing[left], climbing[right]
+        if forest.recall_at(prefix) >= forest.recall:
+            return
+        unmet = unmet & ~met
+
+
 class _Tries:
     """One prefix trie per tree, as the sorted paths and the prefix length that each shares with the one before."""
 
     def __init__(self, paths: np.ndarray):
-        self.size = len(paths)
+        self.paths, self.size = paths, len(paths)
         self.order = np.lexsort(paths.transpose(2, 1, 0)[::-1])
         ordered = np.take_along_axis(paths.transpose(1, 0, 2), self.order[:, :, None], axis=1)
         self.common = np.zeros(self.order.shape, np.int64)

@@ -30,12 +30,18 @@ def min_hash_labels(texts: Texts, width: int, count: int, seed: int) -> np.ndarr
     return (minima ^ minima >> 16).astype(LABEL)
 
 
+def slack(sizes: np.ndarray, shared: np.ndarray, threshold: float) -> np.ndarray:
+    """Two texts link only if their shared shingles differ by at most the sum of their slacks, which err upwards."""
+    return sizes * (1 - threshold) / (1 + threshold) - (sizes - shared) + 1e-6
+
+
 class ShingleSets:
     """The texts' sets of shingles, as the distinct pairs of a numbered shingle and a text that holds it."""
 
     def __init__(self, texts: Texts, width: int):
         hashes, counts = shingle_hashes(texts, width)
-        entries = np.sort(np.unique(hashes, return_inverse=True)[1] * len(counts) + owners_of(counts))
+        self.hashes, numbers = np.unique(hashes, return_inverse=True)
+        entries = np.sort(numbers * len(counts) + owners_of(counts))
         self.shingles, self.holders = np.divmod(entries[changes(entries)], len(counts))
         self.sizes = np.bincount(self.holders)
 
@@ -46,6 +52,13 @@ class ShingleSets:
             common[part] = np.bitwise_count(self._masks[left[part]] & self._masks[right[part]]).sum(axis=1)
         return common / (self.sizes[left] + self.sizes[right] - common)
 
+    def may_link(self, threshold: float) -> np.ndarray:
+        """Marks the pairs that can still reach the threshold, given the shingles that only one of all texts has."""
+        shared = np.bincount(self.holders, (np.bincount(self.shingles) > 1)[self.shingles])
+        spare = slack(self.sizes, shared, threshold)
+        reaches = (shared + spare)[:, None] >= shared - spare
+        return reaches & reaches.T
+
     def near_consensus(self, voters: np.ndarray, threshold: float) -> np.ndarray:
         """Marks the texts so close to the shingles that most voters have that any two such reach the threshold.
 

@@ -3,10 +3,13 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from adstrata.llm import classes, lsh_forest, queries
+from adstrata.llm.batches import Texts
 from adstrata.llm.lsh_forest import Forest, drop_near_duplicates, jaccard_classes
+from adstrata.llm.shingles import ShingleSets, min_hash_labels
 from tests.llm.corpora import bag, classes_of, documents, edited, prose, rows_of, words_of
 
 
@@ -44,6 +47,41 @@ def test_large_groups_are_counted_exactly_across_tiles(spark, monkeypatch, input
     assert 200 < cliques[0].count() < 300
 
 
+def test_templated_pages_that_cannot_link_enter_no_tile_together(spark, inputs_of):
+    texts = [f"{prose('form', 150)} {prose(seed, 22)}" for seed in range(1200)]
+    tiles, tiled = lsh_forest._tiles, inputs_of(lsh_forest, "_tiles")
+    found = jaccard_classes(documents(spark, [*texts, f"{texts[7]} more"]), block_texts=50)
+    assert bag(found, "doc_id", "class_id", "n_links") == all_pairs(range(1201), [*texts, f"{texts[7]} more"])
+    (shuffled,) = tiled
+    assert tiles(shuffled).count() < 2 * len(texts)
+
+
+@pytest.mark.parametrize("tasks_open_files", [True, False])
+def test_a_crowd_of_every_slack_loses_no_link(spark, inputs_of, monkeypatch, tasks_open_files):
+    monkeypatch.setattr(lsh_forest, "can_shelve", lambda _: tasks_open_files)
+    template, planned = prose("form", 150).replace("\n", " "), inputs_of(lsh_forest, "_search")
+    texts = [edited(template, seed, seed % 6 if seed < 240 else 3) for seed in range(640)]
+    texts += [f"{template} {prose(seed, 10 + seed % 25)}" for seed in range(100)]
+    texts += [f"{text} {prose('shared ending', 6)}" for text in texts[::17]] + texts[::50]
+    found = jaccard_classes(documents(spark, texts), block_texts=30)
+    assert bag(found, "doc_id", "class_id", "n_links") == all_pairs(range(len(texts)), texts)
+    seats = bag(planned[0].rows, "place")
+    assert planned[0].any_busy and len(seats) > 3 and seats.total() < 6 * len(texts)
+
+
+def test_a_search_shortens_prefixes_only_while_a_link_may_be_missing():
+    def levels_climbed(texts):
+        forest, batch = Forest(), Texts.of(pa.array(texts))
+        paths = min_hash_labels(batch, 5, forest.trees * forest.depth, 0).reshape(-1, forest.trees, forest.depth)
+        possible = np.triu(ShingleSets(batch, 5).may_link(0.8), 1)
+        return len(list(lsh_forest._climb(lsh_forest._Tries(paths), possible, forest)))
+
+    first, second = prose(1, 200), prose(2, 200)
+    assert levels_climbed([first, second]) == 0
+    assert levels_climbed([first, edited(first, 0, 1), second]) == 1
+    assert levels_climbed([first, edited(first, 0, 1), second, edited(second, 0, 1)]) == 3
+
+
 def test_boilerplate_brings_no_unrelated_texts_together(spark, inputs_of):
     texts = [f"{prose('footer', 60)} {prose(seed, 140)}" for seed in range(1500)]
     compared = inputs_of(lsh_forest, "_tallies")
