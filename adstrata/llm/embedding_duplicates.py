@@ -1,23 +1,27 @@
 """Near-duplicate embeddings, found through inverted lists of product codes and confirmed by exact cosines.
 
-Every vector is a member of one list and visits the few lists that may hold a partner. A list's visitors and
-members are cut into tiles of bounded size, so neither a hot label nor a dense cluster ends up in one task. The
-members within half the threshold's angle of a list's centre all link; where they fill a tile, they form a clique.
+Every vector is a member of one list, and its code visits the few lists that may hold a partner. There the members
+look up their distances to the codes, and only the vectors that this shortlists travel again, for the exact cosines.
+
+A list's visitors and members are cut into tiles of bounded size, so neither a hot label nor a dense cluster ends up
+in one task. The members within half the threshold's angle of a list's centre all link; where they fill a tile, they
+form a clique.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from adstrata.functions.arrays import matrix
 from adstrata.llm import classes
-from adstrata.llm.batches import changes, limit_batches, list_column, offsets_of, portions, struct_column
+from adstrata.llm.batches import Texts, changes, limit_batches, list_column, offsets_of, portions, struct_column
 from adstrata.llm.frames import bounded_sample, uniform_draw, with_fields
 from adstrata.llm.quantiser import Quantiser, train_quantiser, unit_rows
 from adstrata.operators.joins import lookup_table
@@ -27,7 +31,12 @@ TRAINING_ROWS = 32_768
 TILE_SIDE = 1024
 
 _LIST = ("label", "dimension", "list")
-_ENTRY_TYPE = "struct<home: bigint, probes: array<bigint>, code: array<tinyint>, error: double, is_central: boolean>"
+_ENTRY_TYPE = "struct<home: bigint, probes: array<bigint>, code: binary, error: float, is_central: boolean>"
+_SEAT_SCHEMA = "item bigint, list bigint, is_member boolean, in_clique boolean"
+# Screening keeps no matrix of pairs, so its tiles hold this many times the members and the visitors.
+_SCREENING_SIDES = (4, 64)
+# The codes and the queries of one lookup, whose distances should stay in the processor's cache.
+_LOOKUP_SHAPE = (2048, 128)
 _VALUES_AT_ONCE = 1 << 21
 # Covers the rounding of squared distances that are summed in single precision.
 _ROUNDING_SLACK = 1e-4
@@ -70,12 +79,15 @@ def embedding_classes(
         return _index_entries(embeddings, quantiser.value, threshold)
 
     index = write_aside(with_fields(items.drop("digest", "first_id"), F.arrow_udf(entries, _ENTRY_TYPE)("embedding")))
-    visits = _visits(index, tile_side)
-    tiles = _dealt(visits.where("list = home"), "member", "visitor").unionByName(_dealt(visits, "visitor", "member"))
-    searched = tiles.groupBy(*_LIST, "member_block", "visitor_block").applyInArrow(
-        lambda tile: _search_tile(tile, quantiser.value, threshold), classes.TALLY_SCHEMA
+    index = index.withColumn("dimension", F.size("embedding"))
+    seats = _seats(index, tile_side)
+    screened = _tiles(_as_codes(seats), *(tile_side * factor for factor in _SCREENING_SIDES)).applyInArrow(
+        lambda tile: _screen_tile(tile, quantiser.value, threshold), _SEAT_SCHEMA
+    )
+    reranked = _tiles(_with_vectors(screened, index), tile_side, tile_side).applyInArrow(
+        lambda tile: _rerank_tile(tile, quantiser.value, threshold), classes.TALLY_SCHEMA
     )
-    tallies = searched.unionByName(classes.clique_tallies(visits.where("in_clique"), *_LIST))
+    tallies = reranked.unionByName(classes.clique_tallies(seats.where("in_clique AND is_member"), *_LIST))
     return classes.with_classes(vectors, "vec_id", _digest(), items, tallies)
 
 
@@ -100,52 +112,87 @@ def _index_entries(embeddings: pa.Array, quantiser: Quantiser, threshold: float)
             homes, probed = quantiser.probes(vectors)
             codes, errors = quantiser.encode(vectors, homes)
             probes = list_column(offsets_of(probed.sum(axis=1)), np.nonzero(probed)[1])
-            codes = list_column(np.arange(len(codes) + 1) * codes.shape[1], codes.view(np.int8).ravel())
+            codes = Texts(codes.ravel(), np.arange(len(codes) + 1) * codes.shape[1]).column()
+            errors = errors.astype(np.float32)
             central = (vectors * unit_rows(quantiser.centres[homes])).sum(axis=1) > half_angle_cosine
             entries.append(struct_column(home=homes, probes=probes, code=codes, error=errors, is_central=central))
     return pa.concat_arrays(entries).take(order.argsort())
 
 
-def _visits(index: DataFrame, side: int) -> DataFrame:
-    """Each item with each ``list`` in which it can meet another, and the numbers of blocks that the list needs."""
-    visits = index.select("*", F.size("embedding").alias("dimension"), F.explode("probes").alias("list")).drop("probes")
-    central = "count_if(list = home AND is_central)"
-    clique = f"if({central} > {side}, {central}, 0)"
-    grids = visits.groupBy(*_LIST).agg(
-        F.expr(f"ceil({clique} / {side}) AS clique_blocks"),
-        F.expr(f"ceil((count_if(list = home) - {clique}) / {side}) AS member_blocks"),
-        F.expr(f"ceil((count(*) - {clique}) / {side}) AS visitor_blocks"),
+def _seats(index: DataFrame, side: int) -> DataFrame:
+    """Each item as a visitor of each ``list`` in which it can meet another, and once more where it ``is_member``."""
+    visits = index.withColumn("list", F.explode("probes")).drop("probes")
+    lists = visits.groupBy(*_LIST).agg(
+        F.expr(f"count_if(list = home AND is_central) > {side} AS has_clique"),
         F.expr("bool_or(list = home) AND count(*) > 1 AS has_pairs"),
     )
-    planned = visits.join(lookup_table(grids.where("has_pairs").drop("has_pairs")), list(_LIST))
-    return planned.withColumn("in_clique", F.expr("list = home AND is_central AND clique_blocks > 0"))
+    return (
+        visits.join(lookup_table(lists.where("has_pairs").drop("has_pairs")), list(_LIST))
+        .withColumn("in_clique", F.expr("list = home AND is_central AND has_clique"))
+        .withColumn("is_member", F.expr("explode(if(list = home, array(false, true), array(false)))"))
+    )
 
 
-def _dealt(visits: DataFrame, role: str, other_role: str) -> DataFrame:
-    """Copy the members, or the visitors, of each list into one tile per block of the others."""
-    return visits.select(
+def _as_codes(seats: DataFrame) -> DataFrame:
+    """Seats in which only the members have their vectors, and only the visitors their codes."""
+    return seats.selectExpr(
         *_LIST,
-        *("item", "copies", "embedding", "home", "code", "error"),
-        F.lit(role == "member").alias("is_member"),
-        classes.own_block(f"{role}_blocks").alias(f"{role}_block"),
-        classes.partner_blocks(f"{other_role}_blocks").alias(f"{other_role}_block"),
+        *("item", "is_member", "in_clique", "home", "error"),
+        *("if(is_member, embedding, NULL) AS embedding", "if(is_member, NULL, code) AS code"),
+    )
+
+
+def _with_vectors(shortlisted: DataFrame, index: DataFrame) -> DataFrame:
+    """Give the shortlisted seats their vectors, by a join that moves a vector once however many seats it has."""
+    wanted = shortlisted.groupBy("item").agg(F.expr("collect_set(struct(list, is_member, in_clique)) AS seats"))
+    fetched = index.join(lookup_table(wanted), "item")
+    return fetched.select("label", "dimension", "item", "copies", "home", "embedding", F.inline("seats"))
+
+
+def _tiles(seats: DataFrame, member_side: int, visitor_side: int) -> GroupedData:
+    """Cut each list's members and visitors into blocks, and copy each into one tile per block of the others."""
+    clique = "greatest(count_if(in_clique AND is_member), count_if(in_clique AND NOT is_member))"
+    grids = seats.groupBy(*_LIST).agg(
+        F.expr(f"ceil({clique} / {member_side}) AS clique_blocks"),
+        F.expr(f"ceil(count_if(is_member AND NOT in_clique) / {member_side}) AS member_blocks"),
+        F.expr(f"ceil(count_if(NOT is_member AND NOT in_clique) / {visitor_side}) AS visitor_blocks"),
+    )
+    dealt = seats.join(lookup_table(grids), list(_LIST)).select(
+        "*",
+        classes.own_block("if(is_member, member_blocks, visitor_blocks)").alias("own"),
+        classes.partner_blocks("if(is_member, visitor_blocks, member_blocks)").alias("partner"),
     )
+    sides = ("if(is_member, own, partner) AS member_block", "if(is_member, partner, own) AS visitor_block")
+    return dealt.selectExpr(*seats.columns, *sides).groupBy(*_LIST, "member_block", "visitor_block")
 
 
-def _search_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
+def _screen_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
+    """The seats that may have a link in this tile, by the distances from the members to the visitors' codes."""
+    is_member, items, homes = (tile[name].to_numpy() for name in ("is_member", "item", "home"))
+    members, visitors = np.flatnonzero(is_member), np.flatnonzero(~is_member)
+    shortlisted = np.zeros(tile.num_rows, bool)
+    if len(members) and len(visitors):
+        queries = quantiser.fit_width(unit_rows(matrix(tile["embedding"].take(members)).astype(float)))
+        codes = Texts.of(tile["code"].take(visitors)).data.reshape(len(visitors), -1)
+        # By the triangle inequality, a partner's code is within the radius plus that code's own error.
+        reach = np.square(math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()) + _ROUNDING_SLACK
+        steps = (portions(np.ones(len(side), int), step) for side, step in zip((visitors, members), _LOOKUP_SHAPE))
+        for coded, exact in product(*steps):
+            rows, columns = visitors[coded], members[exact]
+            near = quantiser.distances(queries[exact], codes[coded], homes[rows]) <= reach[rows, None]
+            near &= items[rows, None] != items[columns]
+            shortlisted[rows] |= near.any(axis=1)
+            shortlisted[columns] |= near.any(axis=0)
+    return tile.select(["item", "list", "is_member", "in_clique"]).filter(shortlisted)
+
+
+def _rerank_tile(tile: pa.Table, quantiser: Quantiser, threshold: float) -> pa.Table:
+    """Link the shortlisted members and visitors of a list by their exact cosines."""
     is_member, items, homes = (tile[name].to_numpy() for name in ("is_member", "item", "home"))
     members, visitors = np.flatnonzero(is_member), np.flatnonzero(~is_member)
     vectors = unit_rows(matrix(tile["embedding"]).astype(float))
     fitted = quantiser.fit_width(vectors)
-
-    # By the triangle inequality, a partner's code is within the radius plus that code's own error.
-    codes = matrix(tile["code"]).view(np.uint8)[members]
-    reach = np.square(math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()[members]) + _ROUNDING_SLACK
-    shortlist = quantiser.distances(fitted[visitors], codes, tile["list"][0].as_py()) <= reach[:, None]
-    shortlist &= items[members, None] != items[visitors]
-    rows, columns = shortlist.any(axis=1), shortlist.any(axis=0)
-    members, visitors, shortlist = members[rows], visitors[columns], shortlist[rows][:, columns]
-    linked = shortlist & (vectors[members] @ vectors[visitors].T >= threshold)
+    linked = (vectors[members] @ vectors[visitors].T >= threshold) & (items[members, None] != items[visitors])
 
     # Two vectors may each visit the other's list. The link counts where the visitor has the shorter detour.
     visited = np.full(len(visitors), tile["list"][0].as_py())

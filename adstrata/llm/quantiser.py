@@ -56,13 +56,15 @@ class Quantiser:
         errors = sum(squared_norms(part - codebook[code]) for part, codebook, code in zip(parts, self.codebooks, codes))
         return np.column_stack(codes).astype(np.uint8), np.sqrt(errors)
 
-    def distances(self, queries: np.ndarray, codes: np.ndarray, inverted_list: int) -> np.ndarray:
-        """Squared distances from the coded members of a list (rows) to exact queries (columns), by table lookup."""
-        residuals = (queries - self.centres[inverted_list]).astype(np.float32)
-        totals = np.tile(squared_norms(residuals), (len(codes), 1))
-        for part, codebook, code in zip(self._split(residuals), self.codebooks.astype(np.float32), codes.T):
-            table = squared_norms(codebook)[:, None] - 2 * codebook @ part.T
-            totals += table[code]
+    def distances(self, queries: np.ndarray, codes: np.ndarray, homes: np.ndarray | int) -> np.ndarray:
+        """Squared distances from coded vectors of some lists (rows) to exact queries (columns), by table lookup."""
+        lists, homes = np.unique(np.broadcast_to(homes, len(codes)), return_inverse=True)
+        queries, centres, codebooks = (a.astype(np.float32) for a in (queries, self.centres[lists], self.codebooks))
+        decoded = centres[homes] + codebooks[np.arange(len(codebooks)), codes].reshape(len(codes), -1)
+        totals = (squared_norms(queries) - 2 * centres @ queries.T)[homes]
+        totals += squared_norms(decoded)[:, None]
+        for part, codebook, code in zip(self._split(queries), codebooks, codes.T):
+            totals += (-2 * codebook @ part.T)[code]
         return totals
 
     def _split(self, vectors: np.ndarray) -> list[np.ndarray]:

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from adstrata.llm import classes, queries
+from adstrata.llm import classes, embedding_duplicates, queries
 from adstrata.llm.embedding_duplicates import embedding_classes
 from adstrata.llm.quantiser import train_quantiser, unit_rows
 from tests.llm.corpora import bag, classes_of, rows_of
@@ -61,6 +61,18 @@ def test_dense_clusters_are_counted_once_across_lists_and_tiles(spark, inputs_of
     assert 50 < cliques[0].count() < 300
 
 
+def test_visitors_travel_as_codes_and_only_the_shortlist_is_reranked(spark, inputs_of):
+    random, tiled = np.random.default_rng(3), inputs_of(embedding_duplicates, "_tiles")
+    originals = unit_rows(random.normal(size=(2000, 64)))
+    vectors = np.vstack([originals, neighbours(originals[:20], np.full(20, 0.97), random)])
+    rows = [(number, vector.tolist(), 0) for number, vector in enumerate(vectors)]
+    found = embedding_classes(spark.createDataFrame(rows, SCHEMA))
+    assert bag(found, "vec_id", "n_links", "class_id") == Counter(all_pairs(rows))
+    screened, reranked = tiled
+    assert screened.where("embedding IS NOT NULL").count() == len(rows) < screened.count() / 3
+    assert len(bag(reranked, "item")) == 40
+
+
 def test_table_distances_are_within_the_stored_error_and_few_lists_are_probed():
     vectors = unit_rows(np.random.default_rng(2).normal(size=(2000, 64)))
     quantiser = train_quantiser(list(vectors), lists=64, subspaces=16, threshold=0.93, recall=0.999, seed=0)
@@ -71,3 +83,5 @@ def test_table_distances_are_within_the_stored_error_and_few_lists_are_probed():
     exact = np.linalg.norm(members[:, None] - vectors, axis=2)
     assert (np.abs(np.sqrt(quantiser.distances(vectors, codes, 0)) - exact) <= errors[:, None] + 1e-5).all()
     assert errors.mean() == pytest.approx(0.28, abs=0.08)
+    codes, errors = quantiser.encode(vectors, homes)
+    assert (np.abs(np.sqrt(quantiser.distances(members, codes, homes)) - exact.T) <= errors[:, None] + 1e-5).all()
