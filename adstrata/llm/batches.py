@@ -15,6 +15,7 @@ from adstrata.llm.frames import whole_text
 BATCH_BYTES = 4 << 20
 SLICE_BYTES = 1 << 19
 
+_EIGHTS_AT_ONCE = 1 << 16
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Odd multipliers with evenly spread bits: the golden ratio, and the two of the SplitMix64 generator.
 _GOLDEN, _FIRST_STIR, _SECOND_STIR = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
@@ -161,12 +162,21 @@ class Texts(NamedTuple):
         return self.runs((self.data != ord(" ")) & ~self.between("\t", "\r"))
 
     def hashes(self, spans: Spans) -> np.ndarray:
-        """A 64-bit hash of each span's bytes; no span may be empty."""
-        counts = (spans.lengths + 7) // 8
-        positions = np.repeat(spans.starts, counts) + 8 * ranges(0, counts)
-        remaining = np.repeat(spans.ends, counts) - positions
-        blocks = octets(self.data)[positions] & _LOW_BYTES[np.minimum(remaining, 8)]
-        return np.add.reduceat(stir(blocks + remaining.view(np.uint64) * _GOLDEN), offsets_of(counts)[:-1])
+        """A 64-bit hash of each span's bytes; no span may be empty.
+
+        It is a sum over the span's groups of eight bytes, so these can be taken a bounded number at a time.
+        """
+        offsets, eights = offsets_of((spans.lengths + 7) // 8), octets(self.data)
+        hashes = np.zeros(len(spans.starts), np.uint64)
+        for first in range(0, offsets[-1], _EIGHTS_AT_ONCE):
+            end = min(first + _EIGHTS_AT_ONCE, offsets[-1])
+            part = slice(np.searchsorted(offsets, first, "right") - 1, np.searchsorted(offsets, end))
+            bounds = offsets[part.start : part.stop + 1].clip(first, end)
+            positions = np.repeat(spans.starts[part] - 8 * offsets[part], np.diff(bounds)) + 8 * np.arange(first, end)
+            remaining = np.repeat(spans.ends[part], np.diff(bounds)) - positions
+            groups = eights[positions] & _LOW_BYTES[np.minimum(remaining, 8)]
+            hashes[part] += np.add.reduceat(stir(groups + remaining.view(np.uint64) * _GOLDEN), bounds[:-1] - first)
+        return hashes
 
 
 def struct_column(**fields: np.ndarray | pa.Array) -> pa.Array:

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.llm.batches import Spans, Texts, changes, map_texts, ngram_hashes, ranges, struct_column, sums_between
+from adstrata.llm.batches import (
+    Spans,
+    Texts,
+    changes,
+    map_texts,
+    ngram_hashes,
+    ranges,
+    slide,
+    struct_column,
+    sums_between,
+)
 from adstrata.llm.decision_list import TRAINING_ROWS, DecisionList, learn_decision_list
 from adstrata.llm.frames import with_fields
 
@@ -52,7 +64,7 @@ def with_statistics(docs: DataFrame, min_words: int = 20, max_repeat_percent: in
     line feeds and count only if they have a word; ``n_dup_lines`` are those equal to an earlier one.
     ``n_repeat_words`` counts the words in runs of eight that the text has more than once, the first time included.
     Capitals and digits are those of ASCII. A text without words has zeros throughout, and fails. A long text is
-    measured in one piece, which takes about 45 times its size in memory.
+    measured in one piece, which takes about 10 times its size in memory, and up to 30 if all words are one letter.
     """
     counts_type = f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}>"
     counted = with_fields(docs, map_texts(docs, lambda texts: _counts(Texts.of(texts)), counts_type))
@@ -83,7 +95,7 @@ def _counts(texts: Texts) -> pa.Array:
         return np.diff(np.searchsorted(np.flatnonzero(marked), texts.offsets))
 
     def any_of(characters: bytes) -> np.ndarray:
-        return np.logical_or.reduce([texts.data == character for character in characters])
+        return reduce(np.logical_or, (texts.data == character for character in characters))
 
     words = texts.words()
     word_hashes = _salted_hashes(texts, words)
@@ -114,12 +126,18 @@ def _distinct_counts(hashes: np.ndarray, spans: Spans) -> np.ndarray:
     return np.bincount(spans.owners[order[changes(hashes[order])]], minlength=len(spans.counts))
 
 
-def _in_repeated_windows(hashes: np.ndarray, words: Spans) -> np.ndarray:
+def _repeated_windows(hashes: np.ndarray, words: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """Marks the windows that their text has more than once; also returns how many windows each text has."""
     windows, counts = ngram_hashes(hashes, words.counts, REPEAT_WINDOW)
     order = windows.argsort()
     again = ~changes(windows[order])
-    first_words = ranges(words.offsets[:-1], counts)[order[again | np.roll(again, -1)]]
-    covered = np.zeros(len(hashes), bool)
-    for step in range(REPEAT_WINDOW):
-        covered[first_words + step] = True
-    return covered
+    repeated = np.empty(len(windows), bool)
+    repeated[order] = again | np.roll(again, -1)
+    return repeated, counts
+
+
+def _in_repeated_windows(hashes: np.ndarray, words: Spans) -> np.ndarray:
+    repeated, counts = _repeated_windows(hashes, words)
+    starts_one = np.zeros(REPEAT_WINDOW - 1 + len(hashes), bool)
+    starts_one[ranges(REPEAT_WINDOW - 1 + words.offsets[:-1], counts)] = repeated
+    return slide(starts_one, REPEAT_WINDOW, np.logical_or)

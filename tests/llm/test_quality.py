@@ -1,16 +1,20 @@
 """Text statistics against plain Python, and decision lists on held-out rows."""
 
+import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from adstrata.llm import quality, queries
+from adstrata.llm.batches import Texts
 from adstrata.llm.decision_list import Condition, DecisionList, learn_decision_list
 from adstrata.llm.frames import proportional_sample
-from tests.llm.corpora import bag, rows_of, words_of
+from tests.llm.corpora import bag, prose, rows_of, words_of
 
 BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
 
@@ -32,6 +36,27 @@ def test_query_statistics_equal_plain_python(spark, corpus):
     assert set(bag(verdicts, F.expr("kept = (NOT base_failed AND rule IS NULL)"))) == {(True,)}
 
 
+@pytest.mark.parametrize("step", [1, 3, 64])
+def test_statistics_do_not_depend_on_where_hashing_pauses(monkeypatch, step):
+    monkeypatch.setattr("adstrata.llm.batches._EIGHTS_AT_ONCE", step)
+    texts = ["", f"{prose(1, 30)}\n" * 3 + prose(2, 40), "x" * 999, " ", f"{'y' * 70}\n" * 2 + "y" * 71, "a " * 9]
+    for text, counts in zip(texts, quality._counts(Texts.of(pa.array(texts))).to_pylist(), strict=True):
+        assert tuple(counts[name] for name in BASE_COLUMNS[:-1]) == base_statistics(text)[:-1]
+
+
+@pytest.mark.parametrize("kind", ["prose", "hash dump", "one word"])
+def test_a_text_of_20_mb_is_measured_in_bounded_memory(kind):
+    hashes = random.Random(0).randbytes(8000).hex(" ", 8)
+    piece = {"prose": f"{prose(1, 9000)}\n", "hash dump": f"{hashes} ", "one word": "A"}[kind]
+    text = piece * (20_000_000 // len(piece))
+    texts = Texts.of(pa.array([text]))
+    tracemalloc.start()
+    (counts,), (_, peak) = quality._counts(texts).to_pylist(), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert counts["n_words"] == len(text.split())
+    assert peak < 15 * len(text)
+
+
 def test_learned_rules_judge_unseen_documents(spark, small_tables):
     docs, labels = (spark.read.parquet(f"{small_tables}/{name}.parquet") for name in ("documents", "labels"))
     statistics = quality.with_statistics(docs)
