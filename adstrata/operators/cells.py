@@ -9,6 +9,9 @@ shuffles:
    to everything in a cell, so no partner is missed.
 
 A task holds one block's residents and one Arrow batch of visitors at a time.
+
+If very many points all lie within one radius of each other, each would visit all their blocks. A search with a
+`CommonRadius` gives such a crowd blocks of its own, which send each other one row instead of all.
 """
 
 from __future__ import annotations
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions import arrays
+from adstrata.functions.crowds import Crowds
 from adstrata.functions.pivot_tree import PivotTree
 from adstrata.functions.vectors import lookup
 from adstrata.operators.pivots import MAX_CELLS, grow_trees
@@ -33,6 +37,7 @@ from adstrata.runtime import task_slots
 CELLS_PER_BLOCK = 3
 ROWS_PER_TASK = 16_384
 MAX_CELL_GROWTH = 4
+CELLS_PER_CROWD = 2
 
 _SLACK = 1e-6
 
@@ -64,12 +69,27 @@ class CellSettings:
         return replace(self, cell_points=min(max(points // cells, self.cell_points), largest))
 
 
+class CommonRadius(NamedTuple):
+    """Says that all points of a cohort search as far, at least its ``width``, so that each pair need meet only once.
+
+    Between the blocks of a crowd no point travels. Each of them is instead visited by the ``envoy`` of every other:
+    one row, made from that prepared block, that stands for all its points.
+    """
+
+    widths: Mapping[str, float]
+    envoy: Callable[[pa.RecordBatch], pa.RecordBatch]
+
+
 class _Cells(NamedTuple):
-    """One cohort's tree; its node ``n`` owns the blocks from ``bounds[n]`` up to ``bounds[n + 1]``."""
+    """One cohort's places, its tree's nodes and then its crowds; place ``n`` has the blocks from ``bounds[n]`` on."""
 
     tree: PivotTree
+    crowds: Crowds
     bounds: np.ndarray
 
+    def blocks(self, place: int) -> range:
+        return range(self.bounds[place], self.bounds[place + 1])
+
 
 _Layout = dict[str, _Cells]
 
@@ -83,7 +103,7 @@ def search(
     prepared_columns: str = "radius double",
     meet: Meet,
     schema: str,
-    one_way: bool = False,
+    common: CommonRadius | None = None,
 ) -> DataFrame:
     """Bring every point together with all points within its radius.
 
@@ -91,12 +111,12 @@ def search(
     sees each block, sorted by id, and returns the ``prepared_columns``; a negative ``radius`` keeps a
     point at home. ``meet(residents, visitors)`` yields batches of ``schema``. It is called once with the
     residents as their own visitors, and then for each batch of visitors from other blocks. Rows carry
-    the number of their ``home`` block. If all radii are equal, ``one_way`` lets two points of different
-    blocks meet only once.
+    the number of their ``home`` block. With a ``common`` radius, two points of different blocks meet
+    only once.
     """
-    layout = _lay_out(points, counts, settings)
+    layout = _lay_out(points, counts, settings, common)
     placed, tasks = _placed(points, layout, settings), task_count(points, _block_count(layout), sum(counts.values()))
-    send_out = partial(_send_out, layout, prepare, settings.max_visits, one_way)
+    send_out = partial(_send_out, layout, prepare, settings.max_visits, common)
     return (
         placed.repartitionById(tasks, "home")
         .sortWithinPartitions("home", "id")
@@ -133,13 +153,17 @@ def task_count(points: DataFrame, blocks: int, rows: int) -> int:
     return max(1, min(blocks, max(task_slots(points), full_tasks)))
 
 
-def _lay_out(points: DataFrame, counts: Mapping[str, int], settings: CellSettings) -> _Layout:
-    """Grow each cohort's tree, whose samples also show how many blocks each cell needs."""
+def _lay_out(
+    points: DataFrame, counts: Mapping[str, int], settings: CellSettings, common: CommonRadius | None = None
+) -> _Layout:
+    """Grow each cohort's tree, whose samples also show the crowds, and how many blocks each cell or crowd needs."""
     wanted = {cohort: settings.cell_count(count) for cohort, count in counts.items()}
     block_points, layout = settings.block_points or CELLS_PER_BLOCK * settings.cell_points, {}
     for cohort, tree in grow_trees(points, counts, wanted, settings.fan_out, settings.seed).items():
-        blocks = np.ceil(tree.sizes / block_points).clip(1) * tree.is_cell()
-        layout[cohort] = _Cells(tree, np.append(_block_count(layout), blocks).cumsum().astype(np.int32))
+        crowds = Crowds.find(tree, common.widths[cohort] if common else 0, CELLS_PER_CROWD * settings.cell_points)
+        of_cells = np.ceil(tree.sizes / block_points).clip(1) * tree.is_cell()
+        blocks = np.concatenate([[_block_count(layout)], of_cells, np.ceil(crowds.sizes(tree) / block_points)])
+        layout[cohort] = _Cells(tree, crowds, blocks.cumsum().astype(np.int32))
     return layout
 
 
@@ -156,22 +180,26 @@ def _placed(points: DataFrame, layout: _Layout, settings: CellSettings) -> DataF
 
 
 def _place(layout: _Layout, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn the hash in ``home`` into one of the blocks of the point's cell."""
+    """Turn the hash in ``home`` into one of the blocks of the point's cell or crowd."""
     for batch in batches:
         for cohort, rows in arrays.split_by(batch, "cohort"):
-            tree, bounds = layout[cohort]
-            cell = tree.cells_of(arrays.matrix(rows["vec"]))
-            home = bounds[cell] + rows["home"].to_numpy() % (bounds[cell + 1] - bounds[cell])
+            (tree, crowds, bounds), vectors = layout[cohort], arrays.matrix(rows["vec"])
+            place = crowds.places(vectors, tree.cells_of(vectors))
+            home = bounds[place] + rows["home"].to_numpy() % (bounds[place + 1] - bounds[place])
             yield rows.drop_columns("home").append_column("home", pa.array(home, pa.int32()))
 
 
-def _with_stop(rows: pa.RecordBatch, block: int, visiting: bool) -> pa.RecordBatch:
-    """Address rows to a block, so that its residents sort just before its visitors."""
+def _with_stop(rows: pa.RecordBatch, block: int | np.ndarray, visiting: bool) -> pa.RecordBatch:
+    """Address rows to a block, or each to its own, so that its residents sort just before its visitors."""
     return rows.append_column("stop", pa.array(np.full(len(rows), 2 * block + visiting, np.int32)))
 
 
 def _send_out(
-    layout: _Layout, prepare: Prepare, max_visits: int | None, one_way: bool, batches: Iterator[pa.RecordBatch]
+    layout: _Layout,
+    prepare: Prepare,
+    max_visits: int | None,
+    common: CommonRadius | None,
+    batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     """Prepare each block, then emit its residents and a copy for every other block that they visit."""
     for home, pieces in arrays.runs(batches, "home"):
@@ -179,15 +207,24 @@ def _send_out(
         for name, values in prepare(block).items():
             block = block.append_column(name, pa.array(values))
         yield _with_stop(block, home, visiting=False)
-        tree, bounds = layout[block["cohort"][0].as_py()]
+        space = layout[block["cohort"][0].as_py()]
         vectors, radii = arrays.matrix(block["vec"]), block["radius"].to_numpy()
-        if max_visits is not None and max_visits < len(bounds):
-            radii = tree.gaps_to_nth(vectors, radii, max_visits + 1)
-        for cell, rows, _ in tree.cells_within(vectors, radii + _SLACK):
+        place = np.searchsorted(space.bounds, home, "right") - 1
+        # A crowd is visited from the cells and from earlier crowds, and so never has to visit those.
+        for crowd, rows in space.crowds.reached(vectors, radii + _SLACK, after=place):
+            visitors = block.take(rows)
+            yield from (_with_stop(visitors, target, visiting=True) for target in space.blocks(crowd))
+        if place >= len(space.tree.sizes):
+            fellows = np.setdiff1d(space.blocks(place), [home])
+            yield _with_stop(common.envoy(block).take(np.zeros_like(fellows)), fellows, visiting=True)
+            continue
+        if max_visits is not None and max_visits < len(space.bounds):
+            radii = space.tree.gaps_to_nth(vectors, radii, max_visits + 1)
+        for cell, rows, _ in space.tree.cells_within(vectors, radii + _SLACK):
             visitors = block.take(rows)
-            for target in range(bounds[cell], bounds[cell + 1]):
+            for target in space.blocks(cell):
                 # Between two blocks the direction alternates, so that all blocks get visitors alike.
-                if target != home and not (one_way and (target < home) == (target + home) % 2):
+                if target != home and not (common and (target < home) == (target + home) % 2):
                     yield _with_stop(visitors, target, visiting=True)
 
 

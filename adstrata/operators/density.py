@@ -201,7 +201,8 @@ class Density:
         """Every row with its ``point_kind``, and as ``cluster_label`` its cluster's smallest core id.
 
         Core points are linked inside their block first, so only links between such local groups are
-        shuffled, however dense the neighbourhoods are.
+        shuffled, however dense the neighbourhoods are. A block of a crowd is one such group, so its first point
+        alone links it to the crowd's other blocks.
         """
         limit = lookup(eps, "cohort", "double") + TOLERANCE
         core_ids = _k_distances(self.graph).where(F.col("value") <= limit).select("cohort", "id")
@@ -213,7 +214,7 @@ class Density:
             prepared_columns="radius double, leader string",
             meet=_link_leaders,
             schema="cohort string, id string, source string, target string",
-            one_way=True,
+            common=cells.CommonRadius(dict(eps), envoy=lambda block: block[:1]),
         )
         links = materialize(links)
         roots = connected_components(links.where("id IS NULL")).withColumnRenamed("id", "source")

@@ -173,17 +173,24 @@ def radius_counts(
 ) -> DataFrame:
     """For each point the exact number of rows within its cohort's ``eps``, its own included.
 
-    Tasks return one count per visit, never the pairs, and a crowd that lies within ``eps`` is counted untested.
+    Tasks return one count per visit, never the pairs. A crowd that lies within ``eps`` is counted untested, and its
+    blocks tell each other only their weights.
     """
 
     def prepare(block: pa.RecordBatch) -> dict[str, np.ndarray]:
-        return {"radius": np.full(len(block), eps[block["cohort"][0].as_py()] + TOLERANCE)}
+        radius = eps[block["cohort"][0].as_py()] + TOLERANCE
+        return {"radius": np.full(len(block), radius), "is_point": np.ones(len(block), bool)}
+
+    def envoy(block: pa.RecordBatch) -> pa.RecordBatch:
+        whole = {"weight": int(block["weight"].to_numpy().sum()), "is_point": False}
+        return pa.RecordBatch.from_pylist([block[:1].to_pylist()[0] | whole], block.schema)
 
     def meet(residents: pa.RecordBatch, visitors: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         here, radius = _weighted(residents), visitors["radius"][0].as_py()
         counts = count_within(here if visitors is residents else _weighted(visitors), here, radius)
         for side, found in ((visitors, counts.of_seekers), (residents, counts.of_points)):
-            yield side.select(["cohort", "id"]).append_column("found", pa.array(found)).filter(found > 0)
+            credited = (found > 0) & side["is_point"].to_numpy(zero_copy_only=False)
+            yield side.select(["cohort", "id"]).append_column("found", pa.array(found)).filter(credited)
 
     points = points.only(eps)
     visits = cells.search(
@@ -191,9 +198,10 @@ def radius_counts(
         points.counts,
         settings.coarsened(points.total, task_slots(points.frame)),
         prepare=prepare,
+        prepared_columns="radius double, is_point boolean",
         meet=meet,
         schema="cohort string, id string, found bigint",
-        one_way=True,
+        common=cells.CommonRadius(eps, envoy),
     )
     return visits.groupBy("cohort", "id").agg(F.sum("found").alias("neighbours"))
 
