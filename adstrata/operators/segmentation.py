@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +16,7 @@ from adstrata.operators.centroids import Segment, centres_of, nearest_segment, n
 from adstrata.operators.kmeans import KMeansSettings, Partition, fit_kmeans
 from adstrata.operators.points import Points
 from adstrata.operators.scaling import Scaler
-from adstrata.operators.silhouette import Bounds, Means, Silhouettes
+from adstrata.operators.silhouette import Bounds, ClosingBounds, Means, Silhouettes
 from adstrata.operators.validity import balance
 from adstrata.operators.ward import Hierarchy
 from adstrata.runtime import materialize
@@ -37,7 +38,8 @@ class SelectionSettings:
 
     ``micro_clusters`` are the ever finer summaries from which `choose_ks` tries to prove the winner. Each is
     only tried in a cohort with ``points_per_micro_cluster``, where it costs about a third of the exact scores or
-    less. Both change the work, never the result.
+    less. After the finest, the ``closing_shares`` of the rows still open are scored exactly in turn, and then the
+    rest. All three change the work, never the result.
     """
 
     ks: tuple[int, ...] = (4, 5, 6, 7, 8)
@@ -49,6 +51,7 @@ class SelectionSettings:
     kmeans: KMeansSettings = KMeansSettings()
     micro_clusters: tuple[int, ...] = (1_024, 8_192, 65_536)
     points_per_micro_cluster: int = 256
+    closing_shares: tuple[float, ...] = (0.05, 0.1, 0.2, 0.3, 0.5)
 
     def describe(self) -> str:
         return (
@@ -217,18 +220,33 @@ def choose_ks(points: Points, settings: SelectionSettings, exact: bool = True) -
     """The winners of `score_candidates`, or if not ``exact`` those by estimated silhouettes.
 
     An exact winner needs no exact scores. Large cohorts are first tried with bounds on their silhouettes, which take
-    linear time, and all pairs are met only in a cohort whose winner the finest bounds worth having leave open.
+    linear time. Where the finest bounds worth having leave the winner open, the rows with the widest bounds are
+    scored exactly, more and more of them, until it is certain.
     """
     undecided, chosen = Trials.fit(points, settings), {}
-    for groups in settings.micro_clusters if exact else ():
+    for groups, finer in pairwise([*settings.micro_clusters, math.inf]) if exact else ():
         counts = undecided.points.counts
         if large := [cohort for cohort in counts if counts[cohort] >= settings.points_per_micro_cluster * groups]:
-            tried = undecided.only(large)
-            chosen |= tried.certain_winners(tried.silhouettes().bounds(groups))
+            at_finest = [cohort for cohort in large if counts[cohort] < settings.points_per_micro_cluster * finer]
+            chosen |= _proven_ks(undecided.only(large), groups, at_finest)
             undecided = undecided.only(cohort for cohort in counts if cohort not in chosen)
     return chosen | winners(undecided.candidates(undecided.silhouettes().means(exact)))
 
 
+def _proven_ks(trials: Trials, groups: int, to_settle: Sequence[str]) -> dict[str, int]:
+    """The winners that bounds from so many micro-clusters prove, and those of some cohorts whatever it takes."""
+    bounds = ClosingBounds(trials.silhouettes(), groups)
+    chosen = trials.certain_winners(bounds.means())
+    for share in trials.settings.closing_shares:
+        if left := [cohort for cohort in to_settle if cohort not in chosen]:
+            bounds.close(left, share)
+            chosen |= trials.only(left).certain_winners(bounds.means())
+    if left := [cohort for cohort in to_settle if cohort not in chosen]:
+        bounds.close(left, 1)
+        chosen |= winners(trials.only(left).candidates({key: mean.lower for key, mean in bounds.means().items()}))
+    return chosen
+
+
 def kmeans_segments(
     space: CleanSpace, ks: dict[str, int], settings: SelectionSettings = SelectionSettings()
 ) -> Segmentation:

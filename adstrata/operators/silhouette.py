@@ -7,7 +7,7 @@ labellings share the same distances, so scoring five costs little more than scor
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 from itertools import batched, pairwise
 from typing import NamedTuple
 
@@ -22,7 +22,7 @@ from adstrata.operators.blocks import BLOCK_ROWS, Blocks
 from adstrata.operators.centroids import MAX_SEGMENTS, stack_labels
 from adstrata.operators.joins import lookup_side
 from adstrata.operators.micro_clusters import MAX_MEMBERS, MICRO_CLUSTERS, MicroClusters, summarise
-from adstrata.runtime import collect_bounded, in_parallel, task_slots
+from adstrata.runtime import collect_bounded, in_parallel, task_slots, write_aside
 
 STRIP_ROWS = 512
 GROUPS_PER_BLOCK = 256
@@ -108,10 +108,7 @@ class Silhouettes:
 
     def bounds(self, groups: int = MICRO_CLUSTERS) -> dict[tuple[str, str], Bounds]:
         """The means of `bounded_scores` by cohort and labelling, between which the exact mean is certain to lie."""
-        if not self.sizes:
-            return {}
-        means = self.bounded_scores(groups).groupBy("cohort", "labelling").agg(*map(_weighted_mean, Bounds._fields))
-        return {(cohort, name): Bounds(*map(_clipped, ends)) for cohort, name, *ends in means.collect()}
+        return _mean_bounds(self.bounded_scores(groups)) if self.sizes else {}
 
     def estimates(self, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> dict[tuple[str, str], Estimate]:
         """The mean Euclidean silhouette by cohort and labelling, within a few thousandths, in linear time.
@@ -181,6 +178,42 @@ class Silhouettes:
         return summed.mapInArrow(partial(_score_rows, self.sizes), _SCORES)
 
 
+class ClosingBounds:
+    """Bounds on every row's silhouettes, which close in as the rows of the greatest doubt are scored exactly.
+
+    No row is scored twice, so closing them fully costs about as much as `Silhouettes.exact_scores`.
+    """
+
+    def __init__(self, silhouettes: Silhouettes, groups: int = MICRO_CLUSTERS):
+        self.silhouettes = silhouettes
+        self.scores = write_aside(silhouettes.bounded_scores(groups))
+
+    def means(self) -> dict[tuple[str, str], Bounds]:
+        """By cohort and labelling, the present bounds on the mean."""
+        return _mean_bounds(self.scores)
+
+    def close(self, cohorts: Sequence[str], share: float) -> None:
+        """Score about that share of these cohorts' open rows exactly, and all at 1. Other cohorts are dropped."""
+        whole, key = self.silhouettes, ["cohort", "id"]
+        scores = self.scores.where(F.col("cohort").isin(list(cohorts)))
+        doubts = scores.groupBy(*key).agg(F.expr("sum(weight * (upper - lower)) AS doubt")).where("doubt > 0")
+        figures = doubts.groupBy("cohort").agg(F.count("*"), F.percentile_approx("doubt", 1.0 - share)).collect()
+        if share < 1 and figures:
+            doubts = doubts.where(F.col("doubt") >= lookup({name: cut for name, _, cut in figures}, "cohort", "double"))
+        chosen = write_aside(doubts.select(*key))
+        if figures:
+            counts = {name: share * count for name, count, _ in figures}
+            held = Blocks.store(whole.rows.join(chosen, key, "left_semi"), counts)
+            exact = held.sweep(scores.sparkSession, self._all_rows, partial(_score_exactly, whole.sizes), _SCORES)
+            closed = exact.withColumns(dict.fromkeys(Bounds._fields, F.col("silhouette"))).select(scores.columns)
+            scores = write_aside(scores.join(chosen, key, "left_anti").unionByName(closed))
+        self.scores = scores
+
+    @cached_property
+    def _all_rows(self) -> Blocks:
+        return Blocks.store(self.silhouettes.rows, self.silhouettes.counts, self.silhouettes.labellings)
+
+
 def _clipped(mean: float | None) -> float | None:
     return mean and max(-1.0, min(1.0, mean))
 
@@ -194,6 +227,11 @@ def _mean_scores(scores: DataFrame) -> Means:
     return {(cohort, name): _clipped(mean) for cohort, name, mean in means.collect()}
 
 
+def _mean_bounds(scores: DataFrame) -> dict[tuple[str, str], Bounds]:
+    means = scores.groupBy("cohort", "labelling").agg(*map(_weighted_mean, Bounds._fields))
+    return {(cohort, name): Bounds(*map(_clipped, ends)) for cohort, name, *ends in means.collect()}
+
+
 def _score_rows(sizes: Sizes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for cohort, rows in arrays.split_by(batch, "cohort"):

@@ -12,7 +12,7 @@ from adstrata.operators import kmeans
 from adstrata.operators.kmeans import KMeansSettings, Start, fit_kmeans, seed_starts
 from adstrata.operators.points import ONLY_COHORT, Points
 from adstrata.operators.segmentation import SelectionSettings, choose_ks, least_lead, score_candidates, winners
-from adstrata.operators.silhouette import Bounds, Silhouettes
+from adstrata.operators.silhouette import Bounds, ClosingBounds, Silhouettes
 from tests import brute_force as brute
 
 
@@ -76,6 +76,7 @@ def test_selection_finds_six_equal_clumps_without_needing_all_pairs(spark, monke
     candidates = score_candidates(points)[ONLY_COHORT]
     assert [(c.k, c.cluster_sizes) for c in candidates if c.chosen] == [(6, [130] * 6)]
     monkeypatch.delattr(Silhouettes, "exact_scores")
+    monkeypatch.delattr(ClosingBounds, "close")
     assert choose_ks(points, settings) == choose_ks(points, settings, exact=False) == {ONLY_COHORT: 6}
 
 
@@ -86,11 +87,13 @@ def test_a_near_tie_in_a_large_cohort_is_settled_exactly(spark, monkeypatch):
     settings = SelectionSettings(ks=(2, 5, 6), trial_starts=2, balance_weight=0, micro_clusters=(2, 18))
     _, five, six = score_candidates(points, replace(settings, k_reward_weight=0))["close"]
     tying_weight = (five.score - six.score) / (six.k_reward - five.k_reward)
-    exact_scores, passes = Silhouettes.exact_scores, []
-    monkeypatch.setattr(Silhouettes, "exact_scores", lambda of: passes.append(list(of.sizes)) or exact_scores(of))
-    for nudge, k in ((-1e-7, 5), (1e-7, 6)):
-        assert choose_ks(points, replace(settings, k_reward_weight=tying_weight + nudge)) == {"close": k, "clear": 6}
-    assert passes == [["close"], ["close"]]
+    close, passes = ClosingBounds.close, []
+    monkeypatch.delattr(Silhouettes, "exact_scores")
+    monkeypatch.setattr(ClosingBounds, "close", lambda of, *step: passes.append(step) or close(of, *step))
+    for nudge, k, shares in ((-1e-7, 5, ()), (1e-7, 6, (0.3,))):
+        nudged = replace(settings, k_reward_weight=tying_weight + nudge, closing_shares=shares)
+        assert choose_ks(points, nudged) == {"close": k, "clear": 6}
+    assert passes == [(["close"], 1), (["close"], 0.3), (["close"], 1)]
 
 
 @trial_settings(database=None, deadline=None, max_examples=1000)

@@ -14,7 +14,7 @@ from adstrata.operators.agreement import MAX_MATCHED_LABELS, Overlaps, PairCount
 from adstrata.operators.centroids import nearest_segment
 from adstrata.operators.micro_clusters import MicroClusters
 from adstrata.operators.points import ONLY_COHORT
-from adstrata.operators.silhouette import Silhouettes
+from adstrata.operators.silhouette import ClosingBounds, Silhouettes
 from adstrata.runtime import small_frame
 from adstrata.sources import files
 from tests import brute_force as brute
@@ -85,6 +85,21 @@ def test_every_score_lies_within_bounds_that_close_in(spark, shape):
     assert widths[1] < min(0.02, widths[0] / 5)
 
 
+def test_bounds_close_on_the_exact_scores_the_widest_first(spark):
+    matrix = brute.blobs(400)
+    labels = brute.nearest_mean(matrix, np.unique(matrix, axis=0)[[10, 60, 210, 350]] + 0.01)
+    own, other = (brute.as_rows(spark, matrix, cohort, s=labels) for cohort in "AB")
+    bounds = ClosingBounds(Silhouettes.of(own.union(other), ["s"], 4), groups=3)
+    exact, widths = brute.silhouettes(matrix, labels), [np.ptp(bounds.means()["A", "s"])]
+    for share in (0.25, 1, 1):
+        bounds.close(["A"], share)
+        found, means = bounds.scores.toPandas().sort_values("id"), bounds.means()
+        assert list(means) == [("A", "s")]
+        assert ((found.lower - 1e-10 <= exact) & (exact <= found.upper + 1e-10)).all()
+        widths.append(np.ptp(means["A", "s"]))
+    assert 0 < widths[1] < 0.6 * widths[0] and widths[2:] == [0, 0]
+
+
 def test_estimate_from_a_small_sample(spark):
     matrix = brute.blobs(2000)
     labels = brute.nearest_mean(matrix, np.unique(matrix, axis=0)[[300, 900, 1200, 1700]])
