@@ -14,14 +14,15 @@ from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from adstrata.functions.arrays import split_by
 from adstrata.functions.vectors import constant
-from adstrata.llm.batches import list_column, struct_column
-from adstrata.llm.frames import WORD, whole_text
+from adstrata.llm.batches import changes, list_column, map_texts, struct_column
+from adstrata.llm.frames import WORD, whole_text, with_fields
 from adstrata.llm.postings import difference, union
 from adstrata.operators.joins import lookup_table
 from adstrata.runtime import small_frame, write_aside
@@ -32,11 +33,11 @@ MAX_FILTERS = 7
 
 def default_filters() -> dict[str, Column]:
     """Too few words (A), too few different ones (B), too many capitals (C), and symbols of markup or spam (D)."""
-    words, different = F.size("words").cast("bigint"), F.size(F.array_distinct("words")).cast("bigint")
-    capitals = F.regexp_count("text", F.lit("[A-Z]")).cast("bigint")
+    # Spark's regexp_count would hold every match as an object of its own.
+    capitals = (F.octet_length("text") - F.octet_length(F.regexp_replace("text", "[A-Z]+", ""))).cast("bigint")
     return {
-        "A": words < 100,
-        "B": 100 * different < 80 * words,
+        "A": F.col("n_words") < 100,
+        "B": 100 * F.col("n_distinct_words") < 80 * F.col("n_words"),
         "C": 100 * capitals > 10 * F.length("text").cast("bigint"),
         "D": F.col("text").rlike("[#$%&*|]"),
     }
@@ -47,12 +48,16 @@ def judge_documents(
 ) -> DataFrame:
     """For each row its ``part``, its ``doc_id``, and in the struct ``fails`` whether it fails each filter.
 
-    A filter is a condition on the row, in which a null ``text`` is empty and ``words`` holds its words. It does not
-    fail where it is null. A null part is ''. ``copy_filter`` names one more filter, which a row fails if one with a
-    smaller doc_id has the same text, in any part. So a null doc_id never fails it, and repeated rows, which all
-    count, get the same verdict. A text's words are held together, at about ten times its size.
+    A filter is a condition on the row, in which a null ``text`` is empty, ``words`` holds its words, and ``n_words``
+    and ``n_distinct_words`` count them. It does not fail where it is null. A null part is ''. ``copy_filter`` names
+    one more filter, which a row fails if one with a smaller doc_id has the same text, in any part. So a null doc_id
+    never fails it, and repeated rows, which all count, get the same verdict.
+
+    Only what some filter uses is computed. The counts of a long text take up to 15 times its size in a Python worker,
+    and its ``words``, which the `default_filters` do without, about 100 bytes each on the executor's heap.
     """
-    rows = docs.withColumn("text", whole_text()).withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
+    counted = with_fields(docs, map_texts(docs, _word_counts, "struct<n_words: bigint, n_distinct_words: bigint>"))
+    rows = counted.withColumn("text", whole_text()).withColumn("words", F.regexp_extract_all("text", F.lit(WORD), 0))
     verdicts = F.struct(*(F.coalesce(fails, F.lit(False)).alias(name) for name, fails in filters.items()))
     described = [F.coalesce(F.col(part).cast("string"), F.lit("")).alias("part"), "doc_id", verdicts.alias("fails")]
     if copy_filter is None:
@@ -141,6 +146,19 @@ def audit_orders(postings: DataFrame, separator: str = "") -> DataFrame:
     return described.join(F.broadcast(listed), ["earlier", "applied"]).select(*(f"`{name}`" for name in shown))
 
 
+def _word_counts(texts: pa.Array) -> pa.Array:
+    """How many words each text has, and how many different ones. Words are compared whole, not by a hash."""
+    pieces = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(texts))
+    offsets, numbered = pieces.offsets.to_numpy(), pieces.values.dictionary_encode()
+    entries = np.repeat(np.arange(len(texts)) << 32, np.diff(offsets))
+    entries |= numbered.indices.to_numpy()
+    entries.sort()
+    different = np.diff(np.searchsorted(np.flatnonzero(changes(entries)), offsets))
+    # A text without words is split into one empty piece.
+    has_words = pc.not_equal(pc.list_element(pieces, 0), "").cast("int64").to_numpy()
+    return struct_column(n_words=has_words * np.diff(offsets), n_distinct_words=has_words * different)
+
+
 def _names(frame: DataFrame, group: str) -> list[str]:
     return frame.schema[group].dataType.names if group in frame.columns else []
 

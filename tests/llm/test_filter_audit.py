@@ -82,6 +82,22 @@ def test_own_filters_over_many_ranges_of_a_hot_part_and_a_hot_id(spark):
     assert bag(audit, "part", "removed", "unique_fails") == Counter([("hot", 142, 142), ("", 0, 0)])
 
 
+@given(st.lists(st.text("aAé \t\n\x0b\x0c\r\x00\x1c\x85\xa0", max_size=12), min_size=1, max_size=6))
+def test_word_counts_equal_plain_splitting(texts):
+    expected = [{"n_words": len(words), "n_distinct_words": len(set(words))} for words in map(words_of, texts)]
+    assert filter_audit._word_counts(pa.array(["cut off", *texts])[1:]).to_pylist() == expected
+
+
+def test_huge_texts_are_judged_without_an_object_for_each_word_or_capital(spark, capsys):
+    text = "repeat(array('A ', 'AB', 'ab')[id], 10000000) AS text"
+    docs = spark.range(3).selectExpr("id AS doc_id", text, "'en' AS lang", "'clash' AS n_words")
+    judged = filter_audit.judge_documents(docs, filter_audit.default_filters(), "lang")
+    judged.explain()
+    assert "regexp_extract_all" not in capsys.readouterr().out
+    failed = ["".join(name for name in "ABCD" if row.fails[name]) for row in sorted(judged.collect())]
+    assert failed == ["BC", "AC", "A"]
+
+
 def test_too_many_filters_are_refused(spark):
     docs = small_frame(spark, [], "doc_id bigint, text string, lang string")
     judged = filter_audit.judge_documents(docs, dict.fromkeys("ABCDEFGH", F.lit(True)), "lang")
