@@ -6,6 +6,6 @@ are named like its results. A null text counts as empty, and bytes that are not
 An empty table gives an empty result. Intermediate tables go to the folder in ``spark.checkpoint.dir``.
 
 No text is ever cut short. Tasks hold a few megabytes of texts at a time, and a longer text alone. That text then
-costs a multiple of its size in one Python worker: about 45 for `quality`, and about 20 for `secret_scan`,
-`lsh_forest` and `tokens`. Size the executors' memory overhead by the longest text.
+costs a multiple of its size in one Python worker: up to about 20 for `quality`, `secret_scan`, `lsh_forest`,
+`filter_audit` and `tokens`. Size the executors' memory overhead by the longest text.
 """

@@ -15,6 +15,7 @@ from adstrata.llm.batches import (
     changes,
     map_texts,
     ngram_hashes,
+    owners_of,
     ranges,
     slide,
     struct_column,
@@ -64,7 +65,7 @@ def with_statistics(docs: DataFrame, min_words: int = 20, max_repeat_percent: in
     line feeds and count only if they have a word; ``n_dup_lines`` are those equal to an earlier one.
     ``n_repeat_words`` counts the words in runs of eight that the text has more than once, the first time included.
     Capitals and digits are those of ASCII. A text without words has zeros throughout, and fails. A long text is
-    measured in one piece, which takes about 10 times its size in memory, and up to 30 if all words are one letter.
+    measured in one piece, which takes about 10 times its size in memory, and about 20 if all words are one letter.
     """
     counts_type = f"struct<{', '.join(f'{name}: bigint' for name in COUNTS)}>"
     counted = with_fields(docs, map_texts(docs, lambda texts: _counts(Texts.of(texts)), counts_type))
@@ -97,23 +98,32 @@ def _counts(texts: Texts) -> pa.Array:
     def any_of(characters: bytes) -> np.ndarray:
         return reduce(np.logical_or, (texts.data == character for character in characters))
 
+    lines, distinct_lines = _line_counts(texts)
     words = texts.words()
-    word_hashes = _salted_hashes(texts, words)
+    counts = {
+        "n_words": words.counts,
+        "word_chars": sums_between(words.lengths, words.offsets) - per_text(texts.data & 0xC0 == 0x80),
+        "n_symbols": per_text(any_of(SYMBOLS)),
+        "n_dup_lines": lines - distinct_lines,
+        "n_lines": lines,
+        "n_short_words": sums_between(words.lengths <= SHORT_WORD_BYTES, words.offsets),
+        "n_capitals": per_text(texts.between("A", "Z")),
+        "n_digits": per_text(texts.between("0", "9")),
+        "n_punctuation": per_text(any_of(PUNCTUATION)),
+    }
+    hashes, offsets = _salted_hashes(texts, words), words.offsets
+    # The spans take twice the memory of the hashes, and the sorts below need room.
+    del words
+    counts["n_distinct_words"] = _distinct_counts(hashes, counts["n_words"])
+    counts["n_repeat_words"] = sums_between(_in_repeated_windows(hashes, offsets), offsets)
+    return struct_column(**{name: counts[name] for name in COUNTS})
+
+
+def _line_counts(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """How many lines with a word each text has, and how many different ones."""
     lines = texts.runs(texts.data != ord("\n"))
-    lines = lines.where(np.searchsorted(words.starts, lines.ends) > np.searchsorted(words.starts, lines.starts))
-    return struct_column(
-        n_words=words.counts,
-        word_chars=sums_between(words.lengths, words.offsets) - per_text(texts.data & 0xC0 == 0x80),
-        n_symbols=per_text(any_of(SYMBOLS)),
-        n_dup_lines=lines.counts - _distinct_counts(_salted_hashes(texts, lines), lines),
-        n_repeat_words=sums_between(_in_repeated_windows(word_hashes, words), words.offsets),
-        n_lines=lines.counts,
-        n_distinct_words=_distinct_counts(word_hashes, words),
-        n_short_words=sums_between(words.lengths <= SHORT_WORD_BYTES, words.offsets),
-        n_capitals=per_text(texts.between("A", "Z")),
-        n_digits=per_text(texts.between("0", "9")),
-        n_punctuation=per_text(any_of(PUNCTUATION)),
-    )
+    lines = lines.where(~np.logical_and.reduceat((texts.data == ord(" ")) | texts.between("\t", "\r"), lines.starts))
+    return lines.counts, _distinct_counts(_salted_hashes(texts, lines), lines.counts)
 
 
 def _salted_hashes(texts: Texts, spans: Spans) -> np.ndarray:
@@ -121,14 +131,15 @@ def _salted_hashes(texts: Texts, spans: Spans) -> np.ndarray:
     return texts.hashes(spans) + spans.owners.view(np.uint64)
 
 
-def _distinct_counts(hashes: np.ndarray, spans: Spans) -> np.ndarray:
+def _distinct_counts(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     order = hashes.argsort()
-    return np.bincount(spans.owners[order[changes(hashes[order])]], minlength=len(spans.counts))
+    firsts = order[changes(hashes[order])]
+    return np.bincount(owners_of(counts)[firsts], minlength=len(counts))
 
 
-def _repeated_windows(hashes: np.ndarray, words: Spans) -> tuple[np.ndarray, np.ndarray]:
+def _repeated_windows(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Marks the windows that their text has more than once; also returns how many windows each text has."""
-    windows, counts = ngram_hashes(hashes, words.counts, REPEAT_WINDOW)
+    windows, counts = ngram_hashes(hashes, np.diff(offsets), REPEAT_WINDOW)
     order = windows.argsort()
     again = ~changes(windows[order])
     repeated = np.empty(len(windows), bool)
@@ -136,8 +147,8 @@ def _repeated_windows(hashes: np.ndarray, words: Spans) -> tuple[np.ndarray, np.
     return repeated, counts
 
 
-def _in_repeated_windows(hashes: np.ndarray, words: Spans) -> np.ndarray:
-    repeated, counts = _repeated_windows(hashes, words)
+def _in_repeated_windows(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    repeated, counts = _repeated_windows(hashes, offsets)
     starts_one = np.zeros(REPEAT_WINDOW - 1 + len(hashes), bool)
-    starts_one[ranges(REPEAT_WINDOW - 1 + words.offsets[:-1], counts)] = repeated
+    starts_one[ranges(REPEAT_WINDOW - 1 + offsets[:-1], counts)] = repeated
     return slide(starts_one, REPEAT_WINDOW, np.logical_or)

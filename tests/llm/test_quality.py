@@ -57,6 +57,16 @@ def test_a_text_of_20_mb_is_measured_in_bounded_memory(kind):
     assert peak < 15 * len(text)
 
 
+@pytest.mark.parametrize("piece", ["a b ", "a\nb\n"], ids=["words", "lines"])
+def test_a_huge_text_of_single_letters_stays_under_half_a_gigabyte(piece):
+    texts = Texts.of(pa.array([piece * 5_000_000]))
+    tracemalloc.start()
+    (counts,), (_, peak) = quality._counts(texts).to_pylist(), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert (counts["n_words"], counts["n_repeat_words"], counts["n_distinct_words"]) == (10_000_000, 10_000_000, 2)
+    assert peak < 500_000_000
+
+
 def test_learned_rules_judge_unseen_documents(spark, small_tables):
     docs, labels = (spark.read.parquet(f"{small_tables}/{name}.parquet") for name in ("documents", "labels"))
     statistics = quality.with_statistics(docs)
