@@ -46,6 +46,7 @@ _SEARCHED = ("block", "item", "copies", "clique", "here", "anywhere", "labels",
 _CROWD_BLOCKS = 4
 _VOTERS = 15
 _STEP_VALUES = 1 << 18
+_LARGE_TABLE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -218,7 +219,9 @@ def _search(blocks: _Blocks, forest: Forest) -> DataFrame:
     """Search all tiles. Blocks that have many partners are stored once, if tasks can open the shared folder."""
 
     def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(tile, forest)
+        tallies = _search_tile(tile, forest)
+        _release_after(tile)
+        return tallies
 
     def through_shuffle(rows: DataFrame) -> DataFrame:
         tiles = _tiles(rows).select(*_TILE, *_SEARCHED)
@@ -232,6 +235,12 @@ def _search(blocks: _Blocks, forest: Forest) -> DataFrame:
     return through_shuffle(blocks.rows.where("NOT is_busy")).union(shelves.search(tiles, search, classes.TALLY_SCHEMA))
 
 
+def _release_after(rows: pa.Table) -> None:
+    """Give back what Arrow has freed since a large table came. Workers are reused, and would keep it for later jobs."""
+    if rows.get_total_buffer_size() >= _LARGE_TABLE_BYTES:
+        pa.default_memory_pool().release_unused()
+
+
 def _tiles(rows: DataFrame) -> DataFrame:
     """Copy each row into one tile for each block that its own must meet."""
     paired = rows.withColumn("partner", classes.partner_blocks("(blocks + if(apart, 0, apart_blocks))"))
@@ -247,6 +256,7 @@ def _cliques(members: DataFrame, forest: Forest) -> DataFrame:
     def near_consensus(block: pa.Table) -> pa.Table:
         sets, voters = ShingleSets(Texts.of(block["text"]), forest.shingle_words), block["votes"].to_numpy()
         close = block.filter(sets.near_consensus(voters, forest.threshold) & ~voters)
+        _release_after(block)
         return close.select(["item", "copies", "family"])
 
     turn = F.row_number().over(Window.partitionBy("family").orderBy(F.xxhash64("item")))
