@@ -57,15 +57,20 @@ class Blocks(NamedTuple):
 
     @classmethod
     def store(
-        cls, rows: DataFrame, counts: Mapping[str, float], order: Sequence[str] = (), block_rows: int = BLOCK_ROWS
+        cls,
+        rows: DataFrame,
+        counts: Mapping[str, float],
+        order: Sequence[str] = (),
+        block_rows: int = BLOCK_ROWS,
+        key: str = "id",
     ) -> Blocks:
-        """Deal the rows of each ``cohort`` into blocks by their ``id``, and sort each block by some columns."""
+        """Deal the rows of each ``cohort`` into blocks by their ``key``, and sort each block by some columns."""
         spark, wanted = rows.sparkSession, [math.ceil(count / block_rows) for count in counts.values()]
         spans = {name: (first, size) for name, first, size in zip(counts, accumulate(wanted, initial=0), wanted)}
         span, folder = lookup(spans, "cohort", "array<int>"), fresh_folder(spark, "blocks")
         tasks = min(sum(wanted), max(task_slots(rows), math.ceil(sum(counts.values()) / BLOCK_ROWS)))
         (
-            rows.withColumn("block", span[0] + F.pmod(F.hash("id"), span[1]))
+            rows.withColumn("block", span[0] + F.pmod(F.hash(key), span[1]))
             .repartitionById(max(1, tasks), "block")
             .sortWithinPartitions("block", *order)
             .write.option("maxRecordsPerFile", 0)

@@ -3,13 +3,17 @@
 MLlib would need one job sequence per cohort, k and start: 80 for a single region. Here a bounded coreset
 only supplies each start's first centres. Lloyd's algorithm then runs every start over all points until no
 row moves, each pass advancing all unsettled starts and shuffling only per-cluster sums.
+
+The slowest of many starts takes a hundred passes or more. So points are packed into matrices once, passes read
+little more than the cohorts that are still moving, and a cohort of bounded size takes all its steps in one task.
 """
 
 from __future__ import annotations
 
 import logging
+import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import product
@@ -17,27 +21,42 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adstrata.functions import arrays
 from adstrata.functions.vectors import elementwise, lookup
 from adstrata.operators.points import Points
-from adstrata.runtime import task_slots
+from adstrata.runtime import materialize, task_slots
 
 log = logging.getLogger(__name__)
 
 SPARE_CENTRES = 3
+PACK_POINTS = 1_024
+TASK_POINTS = 262_144
+LANES_PER_TASK = 4
+# Up to this many partial sums of a pass are collected as they are; more are first added up through a shuffle.
+MAX_PARTIAL_SUMS = 20_000
+
 _NO_SHIFT = 1e-22
 _EQUAL_INERTIA = 1e-10
+# An error below this share of the squared lengths that it is the difference of has lost too many digits.
+_CANCELLED = 1e-3
+_PACKS = "cohort string, pack binary"
+_SUMS = "start bigint, cluster bigint, sums array<double>, worst array<double>"
 
 
 @dataclass(frozen=True)
 class KMeansSettings:
-    """The seed, the size of the coreset that starts are seeded on, and the passes that a start may take."""
+    """The seed, the size of the coreset that starts are seeded on, and the passes that a start may take.
+
+    A cohort of at most ``block_points`` is settled by one task, which changes the work, never the result.
+    """
 
     seed: int = 42
     coreset_points: int = 8_192
     max_passes: int = 300
+    block_points: int = 131_072
 
 
 class Partition(NamedTuple):
@@ -64,14 +83,7 @@ def fit_kmeans(
     A cohort with fewer than k distinct points gets one cluster per point.
     """
     points = points.only(ks)
-    everyone = seed_starts(points, ks, starts, settings) if ks else []
-    for number in range(1, settings.max_passes + 1):
-        running = [place for place, start in enumerate(everyone) if start.centres is not None]
-        if not running:
-            break
-        log.debug("K-Means pass %d advances %d starts", number, len(running))
-        for place, found in zip(running, _cluster_sums(points, [everyone[place] for place in running])):
-            everyone[place] = _advance(everyone[place], *found)
+    everyone = _settle(points, seed_starts(points, ks, starts, settings), settings) if ks else []
     if any(start.centres is not None for start in everyone):
         log.warning("some K-Means starts have not settled in %d passes", settings.max_passes)
 
@@ -138,7 +150,7 @@ def _first_centres(
 def seed_starts(points: Points, ks: Mapping[str, Sequence[int]], starts: int, settings: KMeansSettings) -> list[Start]:
     """Every start's first centres, from its cohort's coreset; starts that would begin alike count once."""
     tasks = task_slots(points.frame)
-    lanes = min(starts, tasks)
+    lanes = min(starts, tasks, math.ceil(LANES_PER_TASK * tasks / len(ks)))
 
     def settle(lane: pa.Table) -> pa.Table:
         cohort, own, lane = lane["cohort"][0].as_py(), lane["lane"][0].as_py() % lanes, lane.sort_by("id")
@@ -165,43 +177,174 @@ def seed_starts(points: Points, ks: Mapping[str, Sequence[int]], starts: int, se
     return list(distinct.values())
 
 
-def _cluster_sums(points: Points, starts: Sequence[Start]) -> list[tuple[np.ndarray, np.ndarray]]:
-    """One pass over all points. Per start: each cluster's vector sum, rows and squared error, and the worst row."""
+def _settle(points: Points, starts: Sequence[Start], settings: KMeansSettings) -> list[Start]:
+    """Run every start over all points of its cohort, until it has settled or used up its passes."""
+    small = [cohort for cohort, count in points.counts.items() if count <= settings.block_points]
+    large, ended = [cohort for cohort in points.counts if cohort not in small], {}
+    for cohorts, run in ((small, _settle_in_tasks), (large, _settle_in_passes)):
+        if own := {place: start for place, start in enumerate(starts) if start.goal[0] in cohorts}:
+            ended |= run(points.only(cohorts), own, settings.max_passes)
+    return [ended[place] for place in range(len(starts))]
+
+
+def _running(starts: Mapping[int, Start]) -> dict[str, dict[int, np.ndarray]]:
+    """By cohort and number, the centres of the starts that have not settled."""
     by_cohort = defaultdict(dict)
-    for index, ((cohort, _), centres, _) in enumerate(starts):
-        by_cohort[cohort][index] = centres
-    schema = "start bigint, cluster bigint, sums array<double>, worst array<double>"
-    totals = (
-        points.frame.select("cohort", "weight", "vec")
-        .mapInArrow(partial(_partial_sums, by_cohort), schema)
-        .groupBy("start", "cluster")
-        .agg(elementwise("sum(sums[{i}])", points.width + 2).alias("sums"), F.max("worst").alias("worst"))
-        .toArrow()
-        .sort_by([("start", "ascending"), ("cluster", "ascending")])
+    for place, ((cohort, _), centres, _) in starts.items():
+        if centres is not None:
+            by_cohort[cohort][place] = centres
+    return dict(by_cohort)
+
+
+def _settle_in_tasks(points: Points, starts: Mapping[int, Start], max_passes: int) -> dict[int, Start]:
+    """A task takes all steps of a cohort's starts, and reports the centres and sums of each one's last."""
+    cohorts, width = list(points.counts), points.width
+
+    def settle(packs: pa.Table) -> pa.Table:
+        cohort, rows, last = packs["cohort"][0].as_py(), _unpacked(packs["pack"], width), {}
+        own, centres = {place: start for place, start in starts.items() if start.goal[0] == cohort}, {}
+        for _ in range(max_passes):
+            if not (running := _running(own).get(cohort)):
+                break
+            for place, sums, worst in _measure(rows, running):
+                centres[place], last[place] = running[place], (sums, worst)
+                own[place] = _advance(own[place], sums, np.array(worst[1:]))
+        tried = arrays.vector_column(np.concatenate(list(centres.values())))
+        return pa.Table.from_batches([_sums_batch(last).append_column("centre", tried)])
+
+    by_size = {cohort: rank for rank, cohort in enumerate(sorted(cohorts, key=points.counts.get, reverse=True))}
+    ends = (
+        _packed(points)
+        .withColumn("rank", lookup(by_size, "cohort", "int"))
+        .repartitionById(min(len(cohorts), _task_count(points)), "rank")
+        .groupBy("rank")
+        .applyInArrow(settle, f"{_SUMS}, centre array<double>")
     )
-    firsts = np.flatnonzero(totals["cluster"].to_numpy() == 0)
-    return list(zip(np.split(arrays.matrix(totals["sums"]), firsts[1:]), arrays.matrix(totals["worst"])[firsts, 1:]))
+    return {
+        place: _advance(starts[place]._replace(centres=centres), sums, worst[0, 1:])
+        for place, sums, worst, centres in _by_start(ends)
+    }
 
 
-def _partial_sums(by_cohort: Mapping, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    sums, worst = defaultdict(float), defaultdict(tuple)
-    for batch in batches:
-        for cohort, rows in arrays.split_by(batch, "cohort"):
-            vectors, weights = arrays.matrix(rows["vec"]), rows["weight"].to_numpy()
-            moments = np.column_stack([vectors, np.ones((len(vectors), 2))]) * weights[:, None]
-            for index, centres in by_cohort[cohort].items():
+def _settle_in_passes(points: Points, starts: Mapping[int, Start], max_passes: int) -> dict[int, Start]:
+    """Take one step per pass. Settled cohorts leave the stored packs once they make up half of them."""
+    starts, packs, stored = dict(starts), _packed(points), np.inf
+    for number in range(1, max_passes + 1):
+        if not (running := _running(starts)):
+            break
+        log.debug("K-Means pass %d advances %d starts", number, sum(map(len, running.values())))
+        if 2 * (moving := points.only(running)).total <= stored:
+            stored, tasks = moving.total, _task_count(moving)
+            packs = materialize(packs.where(F.col("cohort").isin(list(running))).repartition(tasks))
+        for place, sums, farthest in _cluster_sums(packs, running, points.width, tasks):
+            starts[place] = _advance(starts[place], sums, farthest)
+    return starts
+
+
+def _task_count(points: Points) -> int:
+    return max(1, min(task_slots(points.frame), points.total // PACK_POINTS), points.total // TASK_POINTS)
+
+
+def _packed(points: Points) -> DataFrame:
+    """Rows of ``cohort`` and ``pack``, a matrix of some points: each one's vector, squared length and weight."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cohort, rows in (part for batch in batches for part in arrays.split_by(batch, "cohort")):
+            vectors = arrays.matrix(rows["vec"])
+            whole = np.column_stack([vectors, arrays.squared_norms(vectors), rows["weight"].to_numpy()])
+            packs = [whole[first : first + PACK_POINTS].tobytes() for first in range(0, len(whole), PACK_POINTS)]
+            yield pa.record_batch({"cohort": [cohort] * len(packs), "pack": packs})
+
+    return points.frame.select("cohort", "weight", "vec").sortWithinPartitions("cohort").mapInArrow(pack, _PACKS)
+
+
+def _unpacked(packs: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(packs.to_pylist())).reshape(-1, width + 2)
+
+
+def _cluster_sums(packs: DataFrame, running: Mapping, width: int, tasks: int) -> list[tuple]:
+    """One pass over all packs. Per start: each cluster's vector sum, rows and squared error, and the worst row."""
+    counts = {place: len(centres) for own in running.values() for place, centres in own.items()}
+    parts = packs.mapInArrow(partial(_partial_sums, running, width), _SUMS)
+    if tasks * sum(counts.values()) > MAX_PARTIAL_SUMS:
+        totals = elementwise("sum(sums[{i}])", width + 2).alias("sums"), F.max("worst").alias("worst")
+        parts = parts.groupBy("start", "cluster").agg(*totals)
+    return [
+        (place, sums.reshape(counts[place], -1, width + 2).sum(axis=1), np.array(max(worst.tolist())[1:]))
+        for place, sums, worst in _by_start(parts)
+    ]
+
+
+def _by_start(clusters: DataFrame) -> Iterable[tuple]:
+    """Collect rows of ``start``, ``cluster`` and some vectors, as each start's number and a matrix per vector."""
+    found = clusters.toArrow().sort_by([("start", "ascending"), ("cluster", "ascending")])
+    places, firsts = np.unique(found["start"].to_numpy(), return_index=True)
+    return zip(places.tolist(), *(np.split(arrays.matrix(column), firsts[1:]) for column in found.columns[2:]))
+
+
+def _partial_sums(running: Mapping, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = {}
+    for cohort, packs in (part for batch in batches for part in arrays.split_by(batch, "cohort")):
+        for place, sums, worst in _measure(_unpacked(packs["pack"], width), running.get(cohort, {})):
+            sums_so_far, worst_so_far = totals.get(place, (0.0, ()))
+            totals[place] = sums_so_far + sums, max(worst_so_far, worst)
+    if totals:
+        yield _sums_batch(totals)
+
+
+def _sums_batch(by_start: Mapping[int, tuple[np.ndarray, tuple]]) -> pa.RecordBatch:
+    sums, worst = zip(*by_start.values())
+    counts = [len(part) for part in sums]
+    return pa.record_batch(
+        {
+            "start": np.repeat(list(by_start), counts),
+            "cluster": np.concatenate([np.arange(count) for count in counts]),
+            "sums": arrays.vector_column(np.concatenate(sums)),
+            "worst": arrays.vector_column(np.repeat(worst, counts, axis=0)),
+        }
+    )
+
+
+def _measure(rows: np.ndarray, starts: Mapping[int, np.ndarray]) -> Iterator[tuple[int, np.ndarray, tuple]]:
+    """For some unpacked rows, each start's number, its clusters' sums, and its worst row's error and vector.
+
+    Errors follow from the sums. Single rows are only measured where that would be inexact, or where a cluster gets
+    none of these rows, since the worst row is of no use otherwise.
+    """
+    vectors, weights, by_count = rows[:, :-2], rows[:, -1], defaultdict(dict)
+    for place, centres in starts.items():
+        by_count[len(centres)][place] = centres
+    for alike in by_count.values():
+        for (place, centres), moments in zip(alike.items(), _moments(rows, np.stack(list(alike.values()), axis=1))):
+            totals, energies, sizes = moments[:, :-2], moments[:, -2], moments[:, -1]
+            errors = energies + ((sizes[:, None] * centres - 2 * totals) * centres).sum(axis=1)
+            worst = (0.0, *vectors[0])
+            if not sizes.all() or errors.sum() < _CANCELLED * energies.sum():
                 owners = arrays.nearest_rows(vectors, centres)
-                errors = arrays.squared_norms(vectors - centres[owners])
-                moments[:, -1] = weights * errors
-                sums[index] += arrays.group_sums(moments, owners, len(centres))
-                worst[index] = max(worst[index], (errors.max(), *vectors[errors.argmax()]))
-    if sums:
-        counts = [len(part) for part in sums.values()]
-        yield pa.record_batch(
-            {
-                "start": np.repeat(list(sums), counts),
-                "cluster": np.concatenate([np.arange(count) for count in counts]),
-                "sums": arrays.vector_column(np.concatenate(list(sums.values()))),
-                "worst": arrays.vector_column(np.repeat(list(worst.values()), counts, axis=0)),
-            }
-        )
+                squares = arrays.squared_norms(vectors - centres[owners])
+                errors = np.bincount(owners, weights * squares, len(centres))
+                worst = (squares.max(), *vectors[squares.argmax()])
+            yield place, np.column_stack([totals, sizes, errors]), worst
+
+
+def _moments(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """By start and cluster, the weighted sum of its rows' vectors and squared lengths, and their weight.
+
+    ``centres`` is indexed by cluster and start. All starts share two matrix products: one finds each row's nearest
+    centres, the first of any that tie, and one adds the rows up.
+    """
+    count, starts, width = centres.shape
+    flat = centres.reshape(-1, width)
+    half_norms, sums = arrays.squared_norms(flat)[:, None] / 2, np.zeros((len(flat), width + 2))
+    step = min(PACK_POINTS, max(arrays.MIN_CHUNK_ROWS, arrays.CHUNK_PAIRS // len(flat)))
+    buffer = np.empty(len(flat) * step)
+    for chunk in (rows[first : first + step] for first in range(0, len(rows), step)):
+        scores = np.matmul(flat, chunk[:, :width].T, out=buffer[: len(flat) * len(chunk)].reshape(len(flat), -1))
+        by_cluster = np.subtract(half_norms, scores, out=scores).reshape(count, -1)
+        owned = by_cluster == by_cluster.min(axis=0)
+        if np.count_nonzero(owned) > owned.shape[1]:
+            owned &= owned.cumsum(axis=0) == 1
+        by_cluster[:], weighted = owned, chunk * chunk[:, -1:]
+        weighted[:, -1] = chunk[:, -1]
+        sums += scores @ weighted
+    return sums.reshape(count, starts, -1).swapaxes(0, 1)

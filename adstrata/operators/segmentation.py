@@ -39,7 +39,8 @@ class SelectionSettings:
     ``micro_clusters`` are the ever finer summaries from which `choose_ks` tries to prove the winner. Each is
     only tried in a cohort with ``points_per_micro_cluster``, where it costs about a third of the exact scores or
     less. After the finest, the ``closing_shares`` of the rows still open are scored exactly in turn, and then the
-    rest. All three change the work, never the result.
+    rest. A cohort whose number of points is in the range ``tight_points`` is tried with tight bounds before all
+    that. These four change the work, never the result.
     """
 
     ks: tuple[int, ...] = (4, 5, 6, 7, 8)
@@ -52,6 +53,7 @@ class SelectionSettings:
     micro_clusters: tuple[int, ...] = (1_024, 8_192, 65_536)
     points_per_micro_cluster: int = 256
     closing_shares: tuple[float, ...] = (0.05, 0.1, 0.2, 0.3, 0.5)
+    tight_points: tuple[int, int] = (32_768, 4_194_304)
 
     def describe(self) -> str:
         return (
@@ -222,8 +224,16 @@ def choose_ks(points: Points, settings: SelectionSettings, exact: bool = True) -
     An exact winner needs no exact scores. Large cohorts are first tried with bounds on their silhouettes, which take
     linear time. Where the finest bounds worth having leave the winner open, the rows with the widest bounds are
     scored exactly, more and more of them, until it is certain.
+
+    Up to a few million points, it is cheaper to start with tight bounds, for which only near pairs are measured.
+    They leave only the closest ties open.
     """
     undecided, chosen = Trials.fit(points, settings), {}
+    counts, (least, most) = undecided.points.counts, settings.tight_points
+    if exact and (middling := [cohort for cohort in counts if least <= counts[cohort] < most]):
+        trials = undecided.only(middling)
+        chosen |= trials.certain_winners(trials.silhouettes().tight_bounds())
+        undecided = undecided.only(cohort for cohort in counts if cohort not in chosen)
     for groups, finer in pairwise([*settings.micro_clusters, math.inf]) if exact else ():
         counts = undecided.points.counts
         if large := [cohort for cohort in counts if counts[cohort] >= settings.points_per_micro_cluster * groups]:

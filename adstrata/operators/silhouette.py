@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from adstrata.functions import arrays
 from adstrata.functions.vectors import elementwise, lookup, stable_uniform
 from adstrata.operators.blocks import BLOCK_ROWS, Blocks
+from adstrata.operators.cells import CellSettings, with_homes
 from adstrata.operators.centroids import MAX_SEGMENTS, stack_labels
 from adstrata.operators.joins import lookup_side
 from adstrata.operators.micro_clusters import MAX_MEMBERS, MICRO_CLUSTERS, MicroClusters, summarise
@@ -26,6 +27,8 @@ from adstrata.runtime import collect_bounded, in_parallel, task_slots, write_asi
 
 STRIP_ROWS = 512
 GROUPS_PER_BLOCK = 256
+TIGHT_CELLS = CellSettings(cell_points=256, max_cells=MICRO_CLUSTERS, block_points=BLOCK_ROWS // 4)
+TIGHT_TOLERANCE = 0.01
 SAMPLE_ROWS = 4_096
 # The samples go to every task, so only as many cohorts are estimated together as have about this many rows in them.
 MAX_SAMPLED_ROWS = 250_000
@@ -98,6 +101,17 @@ class Silhouettes:
         rows, summaries = in_parallel(spark, lambda: Blocks.store(self.rows, self.counts), store_summaries)
         return rows.sweep(spark, summaries, partial(_score_within_bounds, self.sizes), _BOUNDED_SCORES)
 
+    def tight_scores(self, tolerance: float = TIGHT_TOLERANCE, cells: CellSettings = TIGHT_CELLS) -> DataFrame:
+        """Like `bounded_scores`, but with every mean distance known to within a share ``tolerance`` of itself.
+
+        A row meets the members of a micro-cluster only where the summary leaves more doubt than that, which is
+        mostly in the few that lie near it.
+        """
+        placed = with_homes(self.rows, self.counts, cells)
+        blocks = Blocks.store(placed, self.counts, ["home", *self.labellings], key="home")
+        score = partial(_score_tightly, self.sizes, tolerance)
+        return blocks.sweep(self.rows.sparkSession, blocks, score, _BOUNDED_SCORES)
+
     def squared_scores(self) -> DataFrame:
         """Every row's silhouette on squared distances: exact, in two linear passes."""
         return self._scores(self._moment_sums(self.rows, root=False))
@@ -110,6 +124,10 @@ class Silhouettes:
         """The means of `bounded_scores` by cohort and labelling, between which the exact mean is certain to lie."""
         return _mean_bounds(self.bounded_scores(groups)) if self.sizes else {}
 
+    def tight_bounds(self) -> dict[tuple[str, str], Bounds]:
+        """Like `bounds`, from `tight_scores`."""
+        return _mean_bounds(self.tight_scores()) if self.sizes else {}
+
     def estimates(self, sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> dict[tuple[str, str], Estimate]:
         """The mean Euclidean silhouette by cohort and labelling, within a few thousandths, in linear time.
 
@@ -280,13 +298,17 @@ def _distance_sums(vectors: np.ndarray, others: pa.RecordBatch, slots: Sequence[
     members, sums = _memberships(others, slots), np.zeros((len(slots), len(vectors)))
     changes = np.flatnonzero((members[1:] != members[:-1]).any(axis=1)) + 1
     for start, stop in pairwise(np.union1d(changes, [*range(0, len(others), STRIP_ROWS), len(others)])):
-        floor, totals = np.zeros(stop - start), np.empty(len(vectors))
-        for rows, squares in arrays.squared_distance_chunks(vectors, theirs[start:stop]):
-            totals[rows] = np.sqrt(np.maximum(squares, floor, out=squares), out=squares) @ weights[start:stop]
-        sums[members[start]] += totals
+        sums[members[start]] += _distance_totals(vectors, theirs[start:stop], weights[start:stop])
     return sums.T
 
 
+def _distance_totals(vectors: np.ndarray, others: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    floor, totals = np.zeros(len(others)), np.empty(len(vectors))
+    for rows, squares in arrays.squared_distance_chunks(vectors, others):
+        totals[rows] = np.sqrt(np.maximum(squares, floor, out=squares), out=squares) @ weights
+    return totals
+
+
 def _with_sums(rows: pa.RecordBatch, sums: np.ndarray) -> pa.RecordBatch:
     return rows.drop_columns("vec").append_column("sums", arrays.vector_column(sums))
 
@@ -299,7 +321,6 @@ def _score_exactly(sizes: Sizes, rows: pa.RecordBatch, blocks: Iterator[pa.Recor
 def _score_within_bounds(
     sizes: Sizes, rows: pa.RecordBatch, summaries: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A score is lowest if the row's own segment is as far as it can be and all others are as near, and vice versa."""
     vectors, slots = arrays.matrix(rows["vec"]), list(sizes[rows["cohort"][0].as_py()])
     near, far = np.zeros((2, len(rows), len(slots)))
     for groups in summaries:
@@ -307,7 +328,43 @@ def _score_within_bounds(
         for part, least, greatest in MicroClusters.of_rows(groups).mean_distance_bounds(vectors):
             near[part] += least @ weights
             far[part] += greatest @ weights
-    is_own = _memberships(rows, slots)
+    return _score_extremes(sizes, rows, near, far)
+
+
+def _score_tightly(
+    sizes: Sizes, tolerance: float, rows: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each run of a block's rows with the same ``home`` and labels is a micro-cluster."""
+    vectors, slots = arrays.matrix(rows["vec"]), list(sizes[rows["cohort"][0].as_py()])
+    sums = np.zeros((2, len(rows), len(slots)))
+    for block in blocks:
+        theirs, weights = arrays.matrix(block["vec"]), block["weight"].to_numpy().astype(float)
+        members, homes = _memberships(block, slots), block["home"].to_numpy()
+        changes = np.flatnonzero((members[1:] != members[:-1]).any(axis=1) | (homes[1:] != homes[:-1])) + 1
+        for runs in batched(pairwise([0, *changes, len(block)]), GROUPS_PER_BLOCK):
+            groups = [(theirs[start:stop], weights[start:stop]) for start, stop in runs]
+            by_slot = np.array([members[start] * weights[start:stop].sum() for start, stop in runs])
+            sums += _tight_mean_distances(vectors, groups, tolerance) @ by_slot
+    return _score_extremes(sizes, rows, *sums)
+
+
+def _tight_mean_distances(
+    vectors: np.ndarray, groups: Sequence[tuple[np.ndarray, np.ndarray]], tolerance: float
+) -> np.ndarray:
+    """The least and the greatest mean distance from each vector to each group of weighted members."""
+    summaries = MicroClusters(*map(np.concatenate, zip(*(MicroClusters.of_members(*group) for group in groups))))
+    ends, is_doubtful = np.empty((2, len(vectors), len(groups))), np.empty((len(groups), len(vectors)), bool)
+    for part, least, greatest in summaries.mean_distance_bounds(vectors):
+        ends[0, part], ends[1, part], is_doubtful[:, part] = least, greatest, (least < (1 - tolerance) * greatest).T
+    for number, (members, weights) in enumerate(groups):
+        if len(doubtful := np.flatnonzero(is_doubtful[number])):
+            ends[:, doubtful, number] = _distance_totals(vectors[doubtful], members, weights) / weights.sum()
+    return ends
+
+
+def _score_extremes(sizes: Sizes, rows: pa.RecordBatch, near: np.ndarray, far: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A score is lowest if the row's own segment is as far as it can be and all others are as near, and vice versa."""
+    is_own = _memberships(rows, list(sizes[rows["cohort"][0].as_py()]))
     extremes = (np.where(is_own, far, near), np.where(is_own, near, far))
     for worst, best in zip(*(_score_rows(sizes, [_with_sums(rows, sums)]) for sums in extremes)):
         scored = worst.drop_columns(["own_distance", "other_distance", "silhouette"])

@@ -8,7 +8,8 @@ from hypothesis import given
 from hypothesis import settings as trial_settings
 from hypothesis import strategies as st
 
-from adstrata.operators import kmeans
+from adstrata.operators import kmeans, silhouette
+from adstrata.operators.cells import CellSettings
 from adstrata.operators.kmeans import KMeansSettings, Start, fit_kmeans, seed_starts
 from adstrata.operators.points import ONLY_COHORT, Points
 from adstrata.operators.segmentation import SelectionSettings, choose_ks, least_lead, score_candidates, winners
@@ -59,6 +60,47 @@ def test_result_depends_on_neither_partitioning_nor_other_cohorts(spark):
     np.testing.assert_allclose(alone["A", 6].centres, together["A", 6].centres, atol=1e-10)
 
 
+def test_a_small_cohort_takes_no_pass_over_the_data_for_each_step(spark, monkeypatch):
+    matrix = np.random.default_rng(3).normal(size=(400, 3))
+    monkeypatch.delattr(kmeans, "_cluster_sums")
+    fits = fit_kmeans(brute.as_points(spark, matrix), {ONLY_COHORT: [6]}, 4, KMeansSettings(coreset_points=25))
+    centres = fits[ONLY_COHORT, 6].centres
+    np.testing.assert_allclose(brute.means_of(matrix, brute.nearest_mean(matrix, centres)), centres, atol=1e-10)
+
+
+@pytest.mark.parametrize(("block_points", "max_passes", "partial_sums"), [(0, 300, 10_000), (100, 2, 0)])
+def test_passes_and_single_tasks_take_the_same_steps(spark, monkeypatch, block_points, max_passes, partial_sums):
+    random = np.random.default_rng(5)
+    cohorts = {
+        "slow": random.normal(size=(120, 3)).repeat(random.integers(1, 4, 120), axis=0),
+        "quick": np.repeat(np.eye(3) * 50, 100, axis=0) + random.normal(size=(300, 3)),
+        "tiny": np.eye(3)[:2],
+    }
+    first, second, third = (brute.as_rows(spark, matrix, name) for name, matrix in cohorts.items())
+    points, ks = Points.of(first.union(second).union(third)), {"slow": [3, 5], "quick": [3], "tiny": [4]}
+    settings = KMeansSettings(coreset_points=25, max_passes=max_passes)
+    in_tasks = fit_kmeans(points, ks, 3, settings)
+    monkeypatch.setattr(kmeans, "PACK_POINTS", 32)
+    monkeypatch.setattr(kmeans, "MAX_PARTIAL_SUMS", partial_sums)
+    in_passes = fit_kmeans(points, ks, 3, replace(settings, block_points=block_points))
+    assert list(in_passes) == list(in_tasks)
+    for (cohort, k), partition in in_passes.items():
+        labels = brute.nearest_mean(cohorts[cohort], partition.centres)
+        np.testing.assert_allclose(partition.centres, in_tasks[cohort, k].centres, atol=1e-10)
+        assert partition.sizes == in_tasks[cohort, k].sizes == np.bincount(labels).tolist()
+        assert partition.inertia == pytest.approx(brute.inertia(cohorts[cohort], labels), rel=1e-11)
+
+
+@pytest.mark.parametrize("block_points", [0, 100])
+def test_tied_rows_go_to_the_first_centre_and_the_other_moves_on(spark, monkeypatch, block_points):
+    start = Start((ONLY_COHORT, 3), np.array([[0.0], [5.0], [5.0]]))
+    monkeypatch.setattr(kmeans, "seed_starts", lambda *_: [start])
+    monkeypatch.setattr(kmeans, "PACK_POINTS", 2)
+    points = brute.as_points(spark, np.array([[0.0], [1.0], [5.0], [6.0], [20.0]]))
+    fits = fit_kmeans(points, {ONLY_COHORT: [3]}, 1, KMeansSettings(block_points=block_points))
+    assert fits[ONLY_COHORT, 3].centres.tolist() == [[0.5], [5.5], [20.0]]
+
+
 def test_fewer_distinct_points_than_k(spark):
     matrix = np.repeat([[0.0, 1.0], [2.0, 0.1]], [7, 3], axis=0)
     partition = fit_kmeans(brute.as_points(spark, matrix), {ONLY_COHORT: [5]}, 3)[ONLY_COHORT, 5]
@@ -96,6 +138,49 @@ def test_a_near_tie_in_a_large_cohort_is_settled_exactly(spark, monkeypatch):
     assert passes == [(["close"], 1), (["close"], 0.3), (["close"], 1)]
 
 
+def test_tight_bounds_prove_the_winner_without_scoring_any_row_exactly(spark, monkeypatch):
+    points = brute.as_points(spark, six_clumps(5_500))
+    monkeypatch.delattr(Silhouettes, "exact_scores")
+    monkeypatch.delattr(ClosingBounds, "close")
+    assert choose_ks(points, SelectionSettings(trial_starts=2)) == {ONLY_COHORT: 6}
+
+
+def test_a_tie_that_tight_bounds_leave_open_is_settled_exactly(spark):
+    sizes = [700, 650, 600, 350, 200]
+    matrix = np.repeat(np.eye(6)[:5] * 9, sizes, axis=0) + np.random.default_rng(7).normal(0, 1, (sum(sizes), 6))
+    points = brute.as_points(spark, matrix)
+    settings = SelectionSettings(ks=(2, 5, 6), trial_starts=2, balance_weight=0, tight_points=(1, 10_000))
+    _, five, six = score_candidates(points, replace(settings, k_reward_weight=0))[ONLY_COHORT]
+    tying_weight = (five.score - six.score) / (six.k_reward - five.k_reward)
+    for nudge, k in ((-1e-7, 5), (1e-7, 6)):
+        assert choose_ks(points, replace(settings, k_reward_weight=tying_weight + nudge)) == {ONLY_COHORT: k}
+
+
+@pytest.mark.parametrize("tolerance", [0.05, 0.002])
+def test_tight_bounds_enclose_every_exact_score(spark, tolerance):
+    matrix = brute.blobs(600)
+    labels = {"by_place": brute.nearest_mean(matrix, matrix[:4]).tolist(), "by_turn": np.arange(len(matrix)) % 3}
+    scorer = Silhouettes.of(brute.as_rows(spark, matrix, **labels), list(labels), matrix.shape[1])
+    bounded = scorer.tight_scores(tolerance, CellSettings(cell_points=40))
+    found = bounded.join(scorer.exact_scores(), ["id", "labelling"]).select("lower", "silhouette", "upper")
+    lower, exact, upper = np.array(found.collect()).T
+    assert len(exact) == 2 * len(matrix)
+    assert (lower - 1e-12 <= exact).all() and (exact <= upper + 1e-12).all()
+    assert 0 < (upper - lower).max() <= 4 * tolerance
+
+
+def test_tight_bounds_measure_only_near_pairs(monkeypatch):
+    matrix, totals, pairs = six_clumps(100), silhouette._distance_totals, []
+
+    def counted(vectors, others, weights):
+        pairs.append(len(vectors) * len(others))
+        return totals(vectors, others, weights)
+
+    monkeypatch.setattr(silhouette, "_distance_totals", counted)
+    silhouette._tight_mean_distances(matrix, [(clump, np.ones(100)) for clump in np.split(matrix, 6)], 0.01)
+    assert 0 < sum(pairs) <= len(matrix) ** 2 / 6
+
+
 @trial_settings(database=None, deadline=None, max_examples=1000)
 @given(st.lists(st.lists(st.integers(-5, 5), min_size=3, max_size=3).map(sorted), min_size=2, max_size=5))
 def test_no_values_within_their_bounds_undercut_the_least_lead(triples):
