@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+import os
+import shutil
+from collections.abc import Iterator, Sequence
+from contextlib import closing
+from itertools import accumulate
 from typing import Any
 from urllib.parse import unquote, urlsplit
 
@@ -11,6 +15,8 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 
+from adstrata.runtime import fresh_folder
+
 # Standard CSV: quotes are doubled, backslashes are ordinary and nothing is trimmed.
 CSV_DIALECT = {
     "quote": '"',
@@ -21,6 +27,7 @@ CSV_DIALECT = {
 
 # Hadoop's names for file systems that Arrow knows by another.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+_COPY_BYTES = 1 << 20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -125,6 +132,53 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         stream.close()
 
 
-def write_csv(frame: DataFrame, folder: str) -> None:
-    """Replace a folder of CSV parts, each with a header. Part names keep a sorted frame's order."""
-    frame.write.mode("overwrite").options(**CSV_DIALECT, header=True, emptyValue="").csv(folder)
+def write_csv(frame: DataFrame, folder: str, header: bool = True) -> None:
+    """Replace a folder of CSV parts, each with a header by default. Part names keep a sorted frame's order."""
+    frame.write.mode("overwrite").options(**CSV_DIALECT, header=header, emptyValue="").csv(folder)
+
+
+def write_csv_file(frame: DataFrame, path: str) -> None:
+    """Write a frame of any size as one new CSV file with one header, without passing its rows through one task.
+
+    Tasks write parts, whose sizes give each its place in the file. On a mounted file system, tasks also copy them
+    there side by side. Any other takes one writer per file, so there the finished bytes are streamed in order.
+    """
+    spark = frame.sparkSession
+    scratch = fresh_folder(spark, "csv-parts")
+    try:
+        write_csv(frame.limit(0), f"{scratch}/header")
+        write_csv(frame, f"{scratch}/rows", header=False)
+        parts, sizes = zip(*sorted((name, size) for name, size, _ in walk(spark, scratch) if name.endswith(".csv")))
+        if all(qualified(spark, place).startswith("file:") for place in (scratch, path)):
+            _place_parts(spark, parts, sizes, path)
+        else:
+            _append_parts(spark, parts, path)
+    finally:
+        remove_own(spark, scratch)
+
+
+def _place_parts(spark: SparkSession, parts: Sequence[str], sizes: Sequence[int], path: str) -> None:
+    """One task per part copies it to its offset. A task that is run again writes the same bytes to the same place."""
+    target, *sources = (unquote(urlsplit(qualified(spark, name)).path) for name in (path, *parts))
+    offsets = list(accumulate(sizes, initial=0))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in batch["id"].to_pylist():
+                with open(sources[part], "rb") as source, open(target, "r+b") as whole:
+                    whole.seek(offsets[part])
+                    shutil.copyfileobj(source, whole, _COPY_BYTES)
+            yield batch
+
+    os.makedirs(os.path.dirname(target), exist_ok=True)
+    with open(target, "xb") as empty:
+        empty.truncate(offsets[-1])
+    spark.range(0, len(parts), 1, len(parts)).mapInArrow(place, "id bigint").write.format("noop").mode("append").save()
+
+
+def _append_parts(spark: SparkSession, parts: Sequence[str], path: str) -> None:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as whole:
+        for holder, part in (_locate(spark, name) for name in parts):
+            with closing(holder.open(part)) as source:
+                spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, whole, _COPY_BYTES)
