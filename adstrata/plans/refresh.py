@@ -18,10 +18,14 @@ def apply_ad_updates(tables: TableStore, updates: DataFrame, target: TableStore
     """Merge updates into the loaded ad table, or into a copy in another store that shares its files.
 
     Only the winning versions and the addresses of the rows that they replace are written, and the earlier table
-    stays in force until both are.
+    stays in force until both are. The loaded table also keeps those rows, so that its change feed need not search
+    it for them, unless the update is so large that picking whole rows would shuffle the whole table.
     """
     merge = AdMerge(updates)
-    return (target or tables).update(AD_TABLE, lambda ads: merge.updated.keep(_with_ids(ads)), merge.winners, tables)
+    keep = target is None and merge.updated.is_small
+    return (target or tables).update(
+        AD_TABLE, lambda ads: merge.updated.keep(_with_ids(ads)), merge.winners, tables, keep_replaced=keep
+    )
 
 
 def refresh_stored_features(

@@ -36,7 +36,8 @@ class _Version:
 
     ``retractions`` are folders that list rows of the ``parts`` which no longer count, each with their number.
     ``lineage`` stays the same as long as rows are only appended. ``batches`` holds the last batch that each stream
-    has written. A table that was never written here has no ``schema`` of its own.
+    has written. A table that was never written here has no ``schema`` of its own. If a version ``keeps_replaced``,
+    the list that it adds holds the retracted rows themselves beside their addresses.
     """
 
     parts: list[str] = field(default_factory=list)
@@ -45,6 +46,7 @@ class _Version:
     schema: dict | None = None
     retractions: dict[str, int] = field(default_factory=dict)
     is_compaction: bool = False
+    keeps_replaced: bool = False
 
     def after(self, stream: str | None, batch: int) -> dict[str, int]:
         return self.batches | ({stream: batch} if stream else {})
@@ -119,7 +121,11 @@ class TableStore:
         return [number for number in numbers if self._version(name, number)]
 
     def turnover(self, name: str, number: int) -> Turnover:
-        """What a version did to the one before it. Only a replacement makes this read the whole table."""
+        """What a version did to the one before it.
+
+        A replacement makes this read both versions, and an update that did not keep its replaced rows the files that
+        hold them. Any other version costs only its own size.
+        """
         old, new = (self._declared(name, self._current(name, up_to)) for up_to in (number - 1, number))
         if new.is_compaction:
             return Turnover(None, None)
@@ -130,6 +136,8 @@ class TableStore:
         lists = {part: rows for part, rows in new.retractions.items() if part not in old.retractions}
         if not lists:
             return Turnover(stored, None)
+        if new.keeps_replaced:
+            return Turnover(stored, self._read(lists, old.schema).drop(*_ADDRESS))
         retracted = self._addresses(lists)
         hit = F.col(_FILE).isin([file for (file,) in self._read(lists).select(_FILE).distinct().collect()])
         candidates = _addressed(name, self._read(old.parts, old.schema)).where(hit)
@@ -184,24 +192,39 @@ class TableStore:
         origin: TableStore | None = None,
         stream: str | None = None,
         batch: int = 0,
+        keep_replaced: bool = False,
     ) -> DataFrame:
         """Replace the rows that ``affected`` picks by ``change`` of them, which may add and drop rows and add columns.
 
         No file is rewritten: the new rows are appended, and the old ones are retracted by a list of their files and
         row numbers. So the bytes written follow the size of the update, however scattered it is. With an ``origin``,
         that store's table is left alone and this one gets the result, which shares its files.
+
+        With ``keep_replaced`` that list also holds the old rows. ``change`` and `turnover` then read them from there,
+        so the table is scanned once for all three.
         """
-        old = self._current(name) if origin is None or origin.root == self.root else origin._for_sharing(name)
+        in_place = origin is None or origin.root == self.root
+        old = self._current(name) if in_place else origin._for_sharing(name)
         live = self._in_force(name, self._read(old.parts or [f"{name}.parquet"], old.schema), old)
         stored = live.drop(*_ADDRESS)
-        added = stored.limit(0).unionByName(change(affected(stored)), allowMissingColumns=True)
         lineage = uuid.uuid4().hex
         part, listed = f"{name}/{lineage}", f"{name}/retracted-{lineage}"
-        _, retracted = in_parallel(
-            self.spark, partial(self._write, part, added), partial(self._write_addresses, listed, affected(live))
-        )
+
+        def write_added(replaced: DataFrame) -> dict:
+            added = stored.limit(0).unionByName(change(replaced), allowMissingColumns=True)
+            self._write(part, added)
+            return added.schema.jsonValue()
+
+        if keep_replaced:
+            retracted = self._write_addresses(listed, affected(live).to(live.schema), with_rows=True)
+            schema = write_added(self._read([listed], stored.schema.jsonValue()))
+        else:
+            write_list = partial(self._write_addresses, listed, affected(live))
+            schema, retracted = in_parallel(self.spark, partial(write_added, affected(stored)), write_list)
         batches, retractions = self._current(name).after(stream, batch), old.retractions | retracted
-        version = _Version([*old.parts, part], lineage, batches, added.schema.jsonValue(), retractions)
+        # A copy also takes over the lists of its origin, which may hold addresses only.
+        kept = keep_replaced and in_place
+        version = _Version([*old.parts, part], lineage, batches, schema, retractions, keeps_replaced=kept)
         self._commit(name, version, part, listed)
         if sum(retractions.values()) > MAX_RETRACTED_ROWS or len(retractions) > MAX_RETRACTION_LISTS:
             return self.compact(name)
@@ -256,8 +279,9 @@ class TableStore:
     def _write(self, part: str, frame: DataFrame) -> None:
         frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.path(part))
 
-    def _write_addresses(self, part: str, rows: DataFrame) -> dict[str, int]:
-        _, count = store_observing(rows.select(*_ADDRESS), "count(*)", partial(self._write, part))
+    def _write_addresses(self, part: str, rows: DataFrame, with_rows: bool = False) -> dict[str, int]:
+        listed = rows if with_rows else rows.select(*_ADDRESS)
+        _, count = store_observing(listed, "count(*)", partial(self._write, part))
         return {part: count} if count else {}
 
     def _commit(self, name: str, version: _Version, *new_folders: str) -> None:

@@ -62,7 +62,14 @@ def track_rollup_of_changes(
             return
         sums = materialize(sums)
         changed = KeySet.of(sums, ADVERTISER)
-        store.update(CURRENT_ROLLUP, changed.keep, lambda rows: rollup_of(rows, sums), stream=_VERSIONS, batch=number)
+        store.update(
+            CURRENT_ROLLUP,
+            changed.keep,
+            lambda rows: rollup_of(rows, sums),
+            stream=_VERSIONS,
+            batch=number,
+            keep_replaced=True,
+        )
         store.discard_superseded(CURRENT_ROLLUP)
 
     return _follow(feeds, feed_of("creative_stats"), store, CURRENT_ROLLUP, apply, every)

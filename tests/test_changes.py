@@ -82,6 +82,35 @@ def test_the_feed_adds_up_to_every_version_through_all_kinds_of_writes(spark, tm
     assert {row.table_version for row in feed} == {0, 1, 2, 4, 6, 8}
 
 
+def test_the_changes_of_an_ad_update_are_read_without_the_table(spark, tmp_path):
+    tables = TableStore(spark, write_odd_tables(tmp_path / "tables"))
+    before = tables.input(AD_TABLE)
+    refresh.apply_ad_updates(tables, tables.input("creative_updates"))
+    stored, taken_out = tables.turnover(AD_TABLE, 1)
+    assert not set(before.inputFiles()) & {*stored.inputFiles(), *taken_out.inputFiles()}
+    assert Counter(before.union(stored).collect()) == Counter(tables.input(AD_TABLE).union(taken_out).collect())
+
+
+def test_keeping_the_replaced_rows_changes_nothing_for_null_repeated_or_no_rows(spark, tmp_path):
+    given = small_frame(spark, [("a", 1), ("a", 1), (None, 1), ("", 2), (None, None), ("b", 3)], "text string, id int")
+    ids = small_frame(spark, [(1,), (2,)], "id int")
+    picks = [
+        lambda rows: rows.join(ids, "id", "left_semi"),
+        lambda rows: rows.where("id IS NULL OR id = 1"),
+        lambda rows: rows.join(ids.where("id > 5"), "id", "left_semi"),
+    ]
+
+    def history(keep):
+        store = TableStore(spark, tmp_path / str(keep))
+        given.write.parquet(store.path("rows.parquet"))
+        for number, pick in enumerate(picks, 1):
+            table = store.update("rows", pick, lambda rows: rows.withColumn("seen", F.lit(True)), keep_replaced=keep)
+            for rows in (table, *store.turnover("rows", number)):
+                yield None if rows is None else (rows.columns, Counter(rows.collect()))
+
+    assert list(history(keep=True)) == list(history(keep=False))
+
+
 def test_compacting_rewrites_only_the_worn_files(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     original = set(store.replace("rows", spark.range(0, 100, 1, 10)).inputFiles())
