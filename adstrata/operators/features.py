@@ -193,6 +193,8 @@ def build_features_by_region(inputs: FeatureInputs, regions: Sequence[Region]) -
         .groupBy(STATE, ADVERTISER)
         .agg(F.sum("spend").alias("region_spend"))
     )
+    # There are few places, so they travel as a set; a distinct count would shuffle all the sums once for each of them.
+    spread = _SPREAD_MEASURES | {"num_states": f"bigint(size(collect_set({SUBDIVISION})))"}
     return (
         measured_ads(creatives.ads_by_region(inputs.creative_stats, regions), F.col(STATE))
         .groupBy(STATE, ADVERTISER)
@@ -200,7 +202,7 @@ def build_features_by_region(inputs: FeatureInputs, regions: Sequence[Region]) -
         .join(region_spend, [STATE, ADVERTISER], "left")
         .join(advertiser_totals(inputs.advertiser_stats), ADVERTISER)
         .join(weekly_cadence(inputs.weekly_spend), ADVERTISER, "left")
-        .join(geo.groupBy(ADVERTISER).agg(*_aggregates(_SPREAD_MEASURES)), ADVERTISER, "left")
+        .join(geo.groupBy(ADVERTISER).agg(*_aggregates(spread)), ADVERTISER, "left")
         .transform(_with_region_share)
         .select(STATE, *FEATURE_COLUMNS)
         .fillna(0, [*WEEKLY_MEASURES, *GEO_MEASURES])

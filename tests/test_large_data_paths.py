@@ -2,9 +2,12 @@
 
 import pytest
 
+from adstrata.operators.features import GEO_MEASURES, SUBDIVISION, build_features, build_features_by_region
 from adstrata.operators.joins import lookup_table
 from adstrata.queries import features, inspection, outliers, segments, updates
-from adstrata.runtime import collect_bounded
+from adstrata.queries.inputs import feature_inputs
+from adstrata.runtime import collect_bounded, small_frame
+from adstrata.schema import ADVERTISER, CALIFORNIA
 from tests.comparing import assert_same_rows, run_sql
 from tests.test_queries_against_sql import STATEMENTS
 
@@ -40,6 +43,22 @@ def test_rollup_is_one_pruned_scan_and_one_combined_shuffle(plan_of):
     assert "partial_sum" in plan and "geo_targeting_excluded" not in plan and "Python" not in plan
 
 
+def test_state_features_count_places_without_a_shuffle_by_place(spark, odd_tables, capsys):
+    inputs = feature_inputs(spark, odd_tables)
+    first, second, third = (row[ADVERTISER] for row in build_features(inputs).select(ADVERTISER).take(3))
+    # Made-up spend, with a repeated row, two spellings of one state, empty and null places and no advertiser.
+    spend = [(first, "CA", "5"), (first, "CA", "5"), (first, "California", "2"), (first, "", "x"), (first, None, "4")]
+    spend += [(second, None, "3"), (None, "TX", "9")]
+    geo = small_frame(spark, spend, f"{ADVERTISER} string, {SUBDIVISION} string, spend_usd string")
+    inputs = inputs._replace(advertiser_geo_spend=geo)
+    by_state = build_features_by_region(inputs, [CALIFORNIA]).select(ADVERTISER, *GEO_MEASURES)
+    by_state.explain()
+    assert not any(SUBDIVISION in line for line in capsys.readouterr().out.splitlines() if "Exchange hash" in line)
+    assert_same_rows(by_state.toArrow(), build_features(inputs).select(by_state.columns).toArrow())
+    counts = dict(by_state.select(ADVERTISER, "num_states").collect())
+    assert (counts[first], counts[second], counts[third]) == (3, 0, 0)
+
+
 @pytest.mark.parametrize("query", [segments.segment_top_spenders, inspection.text_column_profile])
 def test_top_rows_are_chosen_before_the_shuffle(plan_of, query):
     plan = plan_of(query)
