Skip segments that cannot be nearest in silhouette_by_advertiser

Symptom: silhouette_by_advertiser measured every advertiser against every segment, though a score needs only its own and the nearest other one.
Evidence: The pair stage is the part that outgrows the data: Python CPU went from 0.1 s for 3,337 advertisers to 4.3 s for 33,571.
Fix: One small aggregate bounds each row's mean distance to each segment. With a single labelling, segments that are provably farther than another are skipped, and the rest are measured in full.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 830 -> 827 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 514 -> 514 MB; at 6 GB of input CPU 15917 -> 8601 s, shuffle 3.62 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 3.09 GB, longest task 69 -> 48 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 932 -> 464 s, shuffle 0.45 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 514 -> 514 MB.

@@ -6,6 +6,7 @@ labellings share the same distances, so scoring five costs little more than scor
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property, partial
 from itertools import batched, pairwise
@@ -32,6 +33,10 @@ TIGHT_TOLERANCE = 0.01
 SAMPLE_ROWS = 4_096
 # The samples go to every task, so only as many cohorts are estimated together as have about this many rows in them.
 MAX_SAMPLED_ROWS = 250_000
+# The segments' outlines go to every task too, so they are only drawn if they cannot have more parts than this.
+MAX_OUTLINE_PARTS = 10_000
+# A segment is only ruled out by a lead of this share of the lengths involved, far more than rounding can cause.
+_CLEAR_LEAD = 1e-5
 
 # A slot is a labelling and one of its segments. Sizes holds the rows of every slot of every cohort.
 Slot = tuple[str, int]
@@ -57,6 +62,18 @@ class Bounds(NamedTuple):
     upper: float | None
 
 
+class _Part(NamedTuple):
+    """Some rows of one segment: their weight, their mean and their mean squared length."""
+
+    weight: float
+    centre: list[float]
+    energy: float
+
+
+# For every cohort and each of its slots in turn, the parts that together hold the slot's rows.
+_Outlines = Mapping[str, Sequence[Sequence[_Part]]]
+
+
 class Silhouettes:
     """Rows with ``cohort``, ``id``, ``vec``, one integer column per labelling and perhaps a ``weight``."""
 
@@ -82,9 +99,18 @@ class Silhouettes:
         The definition involves every pair, so the arithmetic is quadratic; `bounds` and `estimates` are for very
         many rows. Each vector is shuffled once, into its stored block. A task streams all blocks past its own rows
         and scores them itself, so no sums are shuffled either.
+
+        With a single labelling, a row skips the segments that provably are not the nearest other one. Several
+        labellings have different nearest segments, and share all distances instead.
         """
         blocks = Blocks.store(self.rows, self.counts, self.labellings, block_rows)
-        return blocks.sweep(self.rows.sparkSession, blocks, partial(_score_exactly, self.sizes), _SCORES)
+        segments = [len(slots) for slots in self.sizes.values()]
+        can_skip = len(self.labellings) == 1 and any(count > 2 for count in segments)
+        if can_skip and sum(segments) * self.width <= MAX_OUTLINE_PARTS:
+            score = partial(_score_against_near_segments, self.sizes, self._outlines())
+        else:
+            score = partial(_score_exactly, self.sizes)
+        return blocks.sweep(self.rows.sparkSession, blocks, score, _SCORES)
 
     def bounded_scores(self, groups: int = MICRO_CLUSTERS) -> DataFrame:
         """For every row and labelling a ``lower`` and an ``upper`` bound that its Euclidean silhouette cannot pass.
@@ -176,16 +202,32 @@ class Silhouettes:
         slots = max(map(len, self.sizes.values()), default=1)
         return parts.groupBy(*self.described).agg(elementwise("sum(get(sums, {i}))", slots).alias("sums"))
 
+    def _moments(self) -> list[Column]:
+        """The aggregates for a group's mean vector and mean squared length."""
+        squared_length = " + ".join(f"vec[{i}] * vec[{i}]" for i in range(self.width))
+        return [
+            elementwise("sum(weight * vec[{i}]) / sum(weight)", self.width),
+            F.expr(f"sum(weight * ({squared_length})) / sum(weight)"),
+        ]
+
+    def _outlines(self) -> _Outlines:
+        """Each segment divided by its rows' highest feature. Any division gives true bounds; this one needs no fit."""
+        parts = (
+            stack_labels(self.rows, self.labellings, "cohort", "weight", "vec")
+            .groupBy("cohort", "labelling", "segment", F.expr("array_position(vec, array_max(vec))"))
+            .agg(F.sum("weight"), *self._moments())
+        )
+        found = defaultdict(list)
+        for cohort, name, number, _, *figures in collect_bounded(parts, MAX_OUTLINE_PARTS, "parts of segments"):
+            found[cohort, name, number].append(_Part(*figures))
+        return {cohort: [found[cohort, *slot] for slot in slots] for cohort, slots in self.sizes.items()}
+
     def _moment_sums(self, rows: DataFrame, root: bool) -> DataFrame:
         """Sums of squared distances, or of their root mean, from each segment's first two moments alone."""
-        squared_length = " + ".join(f"vec[{i}] * vec[{i}]" for i in range(self.width))
         moments = (
             stack_labels(rows, self.labellings, "cohort", "weight", "vec")
             .groupBy("cohort", "labelling", "segment")
-            .agg(
-                elementwise("sum(weight * vec[{i}]) / sum(weight)", self.width),
-                F.expr(f"sum(weight * ({squared_length})) / sum(weight)"),
-            )
+            .agg(*self._moments())
         )
         found = {tuple(row[:3]): [*row[3], row[4]] for row in collect_bounded(moments, MAX_SEGMENTS, "segments")}
         by_cohort = {cohort: np.array([found[cohort, *slot] for slot in slots]) for cohort, slots in self.sizes.items()}
@@ -318,6 +360,42 @@ def _score_exactly(sizes: Sizes, rows: pa.RecordBatch, blocks: Iterator[pa.Recor
     return _score_rows(sizes, [_with_sums(rows, sum(_distance_sums(vectors, block, slots) for block in blocks))])
 
 
+def _score_against_near_segments(
+    sizes: Sizes, outlines: _Outlines, rows: pa.RecordBatch, blocks: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """`_score_exactly` for blocks sorted by their only labelling. A segment that is ruled out is infinitely far."""
+    cohort = rows["cohort"][0].as_py()
+    vectors, slots = arrays.matrix(rows["vec"]), list(sizes[cohort])
+    ruled_out = _ruled_out(vectors, _memberships(rows, slots), outlines[cohort], list(sizes[cohort].values()))
+    sums = np.where(ruled_out, np.inf, 0.0)
+    for block in blocks:
+        for place, is_member in enumerate(_memberships(block, slots).T):
+            near, members = np.flatnonzero(~ruled_out[:, place]), block.slice(is_member.argmax(), is_member.sum())
+            if len(near) and len(members):
+                sums[near, place] += _distance_sums(vectors[near], members, [slots[place]])[:, 0]
+    return _score_rows(sizes, [_with_sums(rows, sums)])
+
+
+def _ruled_out(
+    vectors: np.ndarray, is_own: np.ndarray, outline: Sequence[Sequence[_Part]], sizes: Sequence[int]
+) -> np.ndarray:
+    """For each vector and segment but its own, whether yet another segment is certain to be nearer on average.
+
+    The mean distance to a part's rows is at least the distance to their centre, and at most the root of the mean
+    squared distance (both by Jensen's inequality). A bound that is not a number rules nothing out.
+    """
+    norms = arrays.squared_norms(vectors)
+    least, greatest = np.zeros((2, *is_own.shape))
+    for place, parts in enumerate(outline):
+        for weight, centre, energy in parts:
+            shared = norms - 2 * (vectors @ centre)
+            least[:, place] += weight * np.sqrt((shared + np.dot(centre, centre)).clip(0))
+            greatest[:, place] += weight * np.sqrt((shared + energy).clip(0))
+    nearest = np.where(is_own, np.inf, greatest / sizes).min(axis=1)
+    reach = nearest + _CLEAR_LEAD * (nearest + np.sqrt(norms))
+    return ~is_own & (least / sizes > reach[:, None])
+
+
 def _score_within_bounds(
     sizes: Sizes, rows: pa.RecordBatch, summaries: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

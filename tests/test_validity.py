@@ -1,21 +1,26 @@
 """Silhouettes, separation indices and agreement, including their edge cases."""
 
+from functools import reduce
 from itertools import combinations, permutations
 from math import comb
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adstrata.operators import validity
+from adstrata.operators import silhouette, validity
 from adstrata.operators.agreement import MAX_MATCHED_LABELS, Overlaps, PairCounts, contingency
+from adstrata.operators.blocks import Blocks
 from adstrata.operators.centroids import nearest_segment
 from adstrata.operators.micro_clusters import MicroClusters
 from adstrata.operators.points import ONLY_COHORT
 from adstrata.operators.silhouette import ClosingBounds, Silhouettes
-from adstrata.runtime import small_frame
+from adstrata.runtime import materialize, small_frame
 from adstrata.sources import files
 from tests import brute_force as brute
 
@@ -52,6 +57,54 @@ def test_stored_blocks_meet_within_their_cohort_and_need_no_shuffle(spark, monke
         assert found[cohort] == pytest.approx(brute.silhouettes(matrix, np.arange(len(matrix)) % 2), abs=1e-10)
 
 
+def test_far_segments_are_not_measured(spark, monkeypatch):
+    labels = np.repeat(np.arange(6), 50)
+    matrix = 10 * 2.0 ** labels[:, None] + np.random.default_rng(0).normal(size=(len(labels), 3))
+    totals, pairs = silhouette._distance_totals, []
+
+    def counted(vectors, others, weights):
+        pairs.append(len(vectors) * len(others))
+        return totals(vectors, others, weights)
+
+    def sweep_in_this_process(held, _spark, others, meet, _schema):
+        return pa.Table.from_batches(meet(held.read(0), iter([others.read(0)])))
+
+    monkeypatch.setattr(silhouette, "_distance_totals", counted)
+    monkeypatch.setattr(Blocks, "sweep", sweep_in_this_process)
+    found = Silhouettes.of(brute.as_rows(spark, matrix, s=labels), ["s"], 3).exact_scores().sort_by("id")
+    assert found["silhouette"].to_pylist() == pytest.approx(brute.silhouettes(matrix, labels), abs=1e-10)
+    assert sum(pairs) == len(matrix) * 2 * 50
+
+
+def test_skipping_segments_changes_no_score_of_odd_rows(spark, monkeypatch):
+    blobs, lattice = brute.blobs(200, 3), brute.lattice()
+    tidy = brute.nearest_mean(blobs, np.unique(blobs, axis=0)[[10, 60, 110, 150]] + 0.01).tolist()
+    line = np.repeat(np.arange(4.0), 9).reshape(12, 3)
+    cohorts = {
+        "lone and unlabelled rows": (blobs, [99, None, None, *tidy[3:]]),
+        "overlapping": (lattice, np.arange(len(lattice)) % 5 - 2),
+        "tied": (line, np.arange(12) // 3),
+        "all equal": (np.zeros((6, 3)), np.arange(6) % 3),
+        "one segment": (line, [7] * 12),
+        "not a number": (np.vstack([line[:-1], [np.nan, 3, 3]]), np.arange(12) // 3),
+    }
+    frames = (brute.as_rows(spark, matrix, cohort, s=labels) for cohort, (matrix, labels) in cohorts.items())
+    rows = reduce(DataFrame.union, frames).withColumn("weight", F.expr("1L + pmod(hash(id), 3)"))
+    again = rows.where("cohort = 'overlapping' AND s = 0")
+    rows = materialize(rows.union(again).union(again.withColumn("id", F.lit(None).cast("string"))).coalesce(2))
+    sizes = {cohort: {} for cohort in cohorts}
+    for cohort, number, size in rows.dropna(subset="s").groupBy("cohort", "s").sum("weight").collect():
+        sizes[cohort]["s", number] = size
+
+    def scores():
+        found = Silhouettes(rows, ["s"], sizes, 3).exact_scores(block_rows=100).toPandas()
+        return found.sort_values(["cohort", "id", "weight", "own_distance"], ignore_index=True)
+
+    skipping = scores()
+    monkeypatch.setattr(silhouette, "MAX_OUTLINE_PARTS", 0)
+    pd.testing.assert_frame_equal(skipping, scores(), rtol=0, atol=1e-12)
+
+
 def test_which_folders_tasks_can_open(tmp_path):
     assert files.arrow_uri("s3a://bucket/a:b") == "s3://bucket/a:b"
     assert files.arrow_reaches(tmp_path.as_uri())
